@@ -1,0 +1,113 @@
+"""Streams that apply the change log to stored tables.
+
+Each batch is applied in the order of its stamps, on top of the batches before it. A change that is
+delivered again is recognised by its id, in whichever batch it comes. What has been applied is final:
+a change that arrives in a later batch than its stamp belongs in is applied then.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from campusworks.functions.grades import TOTALS, grade_totals, rounded_mean_grade, summed_totals
+from campusworks.functions.labels import first_label
+from campusworks.operators.changelog import INSERT, replay_changes
+from campusworks.operators.joins import lookup, without_known
+from campusworks.operators.mutations import with_serial_ids
+from campusworks.plans.reports.grades import student_totals
+from campusworks.sources.schemas import GRADE
+from campusworks.sources.scratch import checkpoint, materialize
+from campusworks.sources.store import Release, Store
+from campusworks.sources.tables import read_tables
+from campusworks.streaming.runner import Pace, read_feed, stream_to_store
+
+
+def _change_feed(spark: SparkSession, data_dir: str, entity: str, key: list[str], pace: Pace) -> DataFrame:
+    return read_feed(spark, data_dir, "record_changes", pace).where(F.col("entity") == entity).dropna(subset=key)
+
+
+def _first_deliveries(release: Release, seen_table: str, batch: DataFrame) -> DataFrame:
+    """The changes of a batch that were not delivered before. Their ids are added to ``seen_table``."""
+    release.create(seen_table, StructType([batch.schema["change_id"]]))
+    fresh = materialize(without_known(batch.distinct(), release.read(seen_table), "change_id"))
+    release.append(seen_table, fresh.select("change_id"))
+    return fresh
+
+
+def stream_enrollment_audit(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Apply streaming changes to the stored enrollments, and return the audit trail of those that took effect.
+
+    Inserts of an existing enrollment, or for an unknown student or course, go to ``refused_enrollments``.
+    """
+    enrollments, students, courses = read_tables(spark, data_dir, "enrollments", "students", "courses")
+    key = ["student_id", "course_id"]
+    feed = _change_feed(spark, data_dir, "enrollment", key, pace).select("change_id", "op", "stamp", "actor", *key, "grade")
+
+    def apply_batch(release: Release, batch: DataFrame) -> None:
+        changes = _first_deliveries(release, "seen_enrollment_changes", batch)
+        changes = lookup(changes, students.select("student_id"), "student_id", "known_student")
+        changes = lookup(changes, courses.select("course_id"), "course_id", "known_course")
+        unknown = first_label({"unknown_student": ~F.col("known_student"), "unknown_course": ~F.col("known_course")})
+        changes = changes.select(*feed.columns, F.when(F.col("op") == INSERT, unknown).alias("reason"))
+
+        stored = release.read("enrollments")
+        valid = changes.where(F.col("reason").isNull()).withColumn("modified_at", F.col("stamp"))
+        replay = replay_changes(stored, valid, key, updatable=["grade", "modified_at"])
+        clashes = replay.clashing_inserts.select(*feed.columns, F.lit("already_enrolled").alias("reason"))
+        release.append("refused_enrollments", changes.where(F.col("reason").isNotNull()).unionByName(clashes))
+        release.append("enrollment_audit", replay.effective.select(feed.columns))
+
+        final = checkpoint(replay.final_rows)
+        needs_id = F.col("enrollment_id").isNull() & ~F.col("deleted")
+        added = with_serial_ids(final.where(needs_id), "enrollment_id", key, stored)
+        release.merge("enrollments", final.where(~needs_id).unionByName(added), key)
+
+    store = Store(spark, output_dir)
+    with store.release() as release:
+        release.seed("enrollments", enrollments)
+        release.create("enrollment_audit", feed.schema)
+    stream_to_store(feed, store, "enrollment_changes", apply_batch, pace)
+    return store.read("enrollment_audit")
+
+
+def stream_grade_summary(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep each student's mean grade current as marks are added, corrected and withdrawn, and return them.
+
+    The stored summary keeps its sums and counts. A batch takes away the old values of the marks that it
+    touches and adds their new ones, so only those students are computed again.
+    """
+    evaluations, enrollments, students = read_tables(spark, data_dir, "evaluations", "enrollments", "students")
+    key = ["evaluation_id"]
+    feed = _change_feed(spark, data_dir, "evaluation", key, pace)
+
+    def per_enrollment(marks: DataFrame) -> DataFrame:
+        return marks.groupBy("enrollment_id").agg(*grade_totals())
+
+    def per_student(totals: DataFrame) -> DataFrame:
+        return student_totals(totals, enrollments).join(students, "student_id", "left_semi")
+
+    def apply_batch(release: Release, batch: DataFrame) -> None:
+        stored = release.read("evaluations")
+        changes = _first_deliveries(release, "seen_evaluation_changes", batch)
+        final = materialize(replay_changes(stored, changes, key, updatable=["grade"]).final_rows)
+        release.merge("evaluations", final, key)
+
+        withdrawn = per_enrollment(stored.join(final, key, "left_semi")).withColumns({name: -F.col(name) for name in TOTALS})
+        differences = materialize(per_student(per_enrollment(final.where(~F.col("deleted"))).unionByName(withdrawn)))
+        before = release.read("live_grade_summary").join(differences, "student_id", "left_semi")
+        after = differences.unionByName(before.select(differences.columns)).groupBy("student_id").agg(*summed_totals())
+        rows = after.select("*", rounded_mean_grade(), (F.col("row_count") == 0).alias("deleted"))
+        release.merge("live_grade_summary", rows, ["student_id"])
+
+    store = Store(spark, output_dir)
+    with store.release() as release:
+        # The log can carry wider grades than the delivered table, so the stored copy is widened to match.
+        release.seed("evaluations", evaluations.withColumn("grade", F.col("grade").cast(GRADE)))
+        release.seed("live_grade_summary", per_student(per_enrollment(evaluations)).select("*", rounded_mean_grade()))
+    marks = feed.select("change_id", "op", "stamp", *key, "enrollment_id", "grade")
+    stream_to_store(marks, store, "evaluation_changes", apply_batch, pace)
+    return store.read("live_grade_summary").select("student_id", "mean_grade", F.col("row_count").alias("evaluation_count"))
