@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 DateLike = date | str
 InstantLike = datetime | date | str
 
+_SECONDS_PER_DAY = 86_400
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -30,19 +31,15 @@ def instant(value: InstantLike) -> Column:
     return F.lit(as_instant(value))
 
 
-def _utc_clock(moment: Column | str) -> Column:
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", F.unix_seconds(moment), epoch)
-
-
 def utc_day(moment: Column | str) -> Column:
     """The calendar day of an instant."""
-    return _utc_clock(moment).cast("date")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
 
 
 def instant_text(moment: Column | str) -> Column:
     """An instant as ``yyyy-MM-dd HH:mm:ss``, with the fraction of the second dropped."""
-    return _utc_clock(moment).cast("string")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", F.unix_seconds(moment), epoch).cast("string")
 
 
 def parse_iso_date(text: Column) -> Column:

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 EQUATORIAL_RADIUS = 6_378_137.0
 POLAR_RADIUS = 6_356_752.314245
 
-_NUMBER = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)"
-_PAIR = rf"{_NUMBER}\s++{_NUMBER}"
-# The quantifiers are possessive so that a line of any length is matched in constant stack space.
+# Plain decimals up to 180 and up to 90. Nothing is backtracked into once it has matched, so that a line
+# of any length is checked in constant stack space.
+_LON = r"[+-]?(?=\.?[0-9])0*+(?>180(?:\.0*)?|(?:1[0-7][0-9]|[0-9]{0,2})(?:\.[0-9]*)?)"
+_LAT = r"[+-]?(?=\.?[0-9])0*+(?>90(?:\.0*)?|(?:[1-8][0-9]|[0-9]?)(?:\.[0-9]*)?)"
+_PAIR = rf"{_LON}\s++{_LAT}"
 _WKT_POINT = rf"POINT\s*+\(\s*+{_PAIR}\s*+\)"
 _WKT_LINE = rf"LINESTRING\s*+\(\s*+{_PAIR}(?:\s*+,\s*+{_PAIR})++\s*+\)"
 _WKT = rf"(?i)\A\s*+(?:{_WKT_POINT}|{_WKT_LINE})\s*+\z"
@@ -30,21 +32,32 @@ def is_valid_point(geom: Column) -> Column:
     return F.coalesce(geom["lon"].between(-180, 180) & geom["lat"].between(-90, 90), F.lit(False))
 
 
+def _wkt_pairs(wkt: Column) -> Column:
+    return F.substring_index(F.substring_index(wkt, "(", -1), ")", 1)
+
+
+def _parse_pair(pair: Column) -> Column:
+    numbers = F.trim(F.regexp_replace(pair, r"[^\S ]", " "))
+    return point(F.substring_index(numbers, " ", 1).try_cast("double"), F.substring_index(numbers, " ", -1).try_cast("double"))
+
+
 def parse_wkt(wkt: Column) -> Column:
     """The points of ``POINT(...)``, which has one, or of ``LINESTRING(...)``, which has more.
 
     Null for any other text, and if a coordinate has an exponent or is out of range.
     """
+    return F.when(is_wkt(wkt), F.transform(F.split(_wkt_pairs(wkt), ","), _parse_pair))
+
 
-    def parse_pair(pair: Column) -> Column:
-        lon, lat = (F.substring_index(pair, " ", end).try_cast("double") for end in (1, -1))
-        return point(lon, lat)
+def is_wkt(wkt: Column) -> Column:
+    """Whether text is a point or a line that :func:`parse_wkt` takes."""
+    return wkt.isNotNull() & wkt.rlike(_WKT)
 
-    def if_in_range(points: Column) -> Column:
-        return F.when(F.forall(points, is_valid_point), points)
 
-    pairs = F.regexp_extract_all(F.regexp_replace(wkt, r"[\s&&[^ ]]", " "), F.lit(_PAIR), 0)
-    return F.when(wkt.rlike(_WKT), F.transform(F.array(F.transform(pairs, parse_pair)), if_in_range)[0])
+def line_ends(wkt: Column) -> Column:
+    """The first and the last point of a line's text, without parsing those between; null if it is no line."""
+    ends = [_parse_pair(F.substring_index(_wkt_pairs(wkt), ",", side)) for side in (1, -1)]
+    return F.when(wkt.contains(",") & is_wkt(wkt), F.array(*ends))
 
 
 def _coordinates(geom: Column) -> Column:

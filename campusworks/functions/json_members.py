@@ -4,6 +4,8 @@ Parsing is strict: text that is not exactly one valid JSON object has no members
 case-sensitive, and the last of a repeated name counts.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
@@ -17,9 +19,9 @@ def members(document: Column) -> Column:
     A string is unescaped, JSON null is null, and any other value is compact JSON.
     """
     # Spark stops reading after the first value. To notice trailing text, the document goes into an
-    # array before a marker that it cannot contain, its own digest, which must then come out second.
-    marker = F.md5(document)
-    framed = F.concat(F.lit("["), document, F.lit(',{"end":"'), marker, F.lit('"}]'))
+    # array before a random marker, which must then come out second.
+    marker = uuid.uuid4().hex
+    framed = F.concat(F.lit("["), document, F.lit(f',{{"end":"{marker}"}}]'))
     parsed = F.from_json(framed, "array<map<string,string>>", _STRICT)
 
     def checked(pair: Column) -> Column:

@@ -1,5 +1,7 @@
 """Exact arithmetic, and strict parsing of typed-in numbers."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -23,14 +25,29 @@ def hundredths(amount: Column) -> Column:
     return (amount * 100).cast("long")
 
 
+def from_hundredths(count: Column, precision: int) -> Column:
+    """A whole number of hundredths as a decimal with two places and this many digits in all."""
+    return (count.cast(DecimalType(precision, 0)) * F.lit(Decimal("0.01"))).cast(DecimalType(precision, 2))
+
+
+def rounded_hundredths(amount: Column, precision: int) -> Column:
+    """A double, as it is written, rounded half away from zero to a whole number of hundredths.
+
+    Null if it is not finite or would have more than ``precision`` digits.
+    """
+    nearest = F.rint(amount * 100)
+    # Going through the written form is slow, and nearly all amounts have two places to begin with.
+    is_whole = (nearest / 100 == amount) & (F.abs(nearest) < 10**precision)
+    return F.when(is_whole, nearest.cast("long")).otherwise(hundredths(amount.try_cast(DecimalType(precision, 2))))
+
+
 def rounded_mean(total_hundredths: Column, count: Column) -> Column:
     """The mean of ``count`` values to two places, half away from zero; null for a count of zero.
 
     Rounding ``avg`` would round twice, since ``avg`` of a decimal is itself rounded to six places.
     """
     magnitude = quotient(2 * F.abs(total_hundredths) + count, 2 * count)
-    signed = F.when(total_hundredths < 0, -magnitude).otherwise(magnitude)
-    return (signed.cast("decimal(14,0)") / 100).cast("decimal(10,2)")
+    return from_hundredths(F.when(total_hundredths < 0, -magnitude).otherwise(magnitude), precision=10)
 
 
 def parse_decimal(text: Column, decimal_type: DecimalType) -> Column:

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusworks.operators.ordering import Groups, first_per_group, with_preceding
-from campusworks.sources.scratch import checkpoint
+from campusworks.operators.joins import rows_matching
+from campusworks.operators.ordering import Groups, Scan, first_per_group
+from campusworks.sources.scratch import materialize
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 _ORDER = ["stamp", "change_id"]
@@ -52,23 +53,31 @@ def replay_changes(table: DataFrame, changes: DataFrame, key: Sequence[str], upd
     No loop is needed: after an insert the key is present and after a delete it is absent, whether or
     not they took effect, so the last of them before a change tells what that change finds.
     """
-    op = F.col("op")
-    changes = checkpoint(changes)
-    keys = Groups(changes, key)
+    fixed = [name for name in table.columns if name not in (*key, *updatable)]
+
+    def resolve(history: DataFrame, scan: Scan) -> DataFrame:
+        return _with_whole_rows(_with_effective(history, scan), scan, fixed, updatable)
+
+    changes = materialize(changes)
     # The stored rows enter as inserts without a stamp, which sort first.
-    stored = table.join(changes.select(*key).distinct(), list(key), "left_semi").withColumn("op", F.lit(INSERT))
-    history = stored.unionByName(changes, allowMissingColumns=True)
+    stored = rows_matching(table, changes, key).withColumn("op", F.lit(INSERT))
+    resolved = Groups(changes, key).apply(stored.unionByName(changes, allowMissingColumns=True), resolve)
+    return Replay(materialize(resolved.where(F.col("change_id").isNotNull())), key, table.columns)
 
-    history = with_preceding(history, keys, _ORDER, latest={"_present": F.when(op.isin(INSERT, DELETE), op == INSERT)})
+
+def _with_effective(history: DataFrame, scan: Scan) -> DataFrame:
+    op = F.col("op")
+    history = scan(history, _ORDER, latest={"_present": F.when(op.isin(INSERT, DELETE), op == INSERT)})
     fits = F.when(F.col("_present"), op.isin(UPDATE, DELETE)).otherwise(op == INSERT)
-    history = history.withColumn("effective", F.coalesce(fits, F.lit(False))).drop("_present")
+    return history.withColumn("effective", F.coalesce(fits, F.lit(False))).drop("_present")
 
-    fixed = [name for name in table.columns if name not in (*key, *updatable)]
-    latest, images = {}, {}
+
+def _with_whole_rows(history: DataFrame, scan: Scan, fixed: Sequence[str], updatable: Sequence[str]) -> DataFrame:
+    """Fill in the columns that an effective change does not set from the last change that did."""
+    effective, latest, filled = F.col("effective"), {}, {}
     for source, columns, setters in (("_inserted", fixed, [INSERT]), ("_updated", updatable, [INSERT, UPDATE])):
+        sets = F.col("op").isin(setters)
         if columns:
-            latest[source] = F.when(F.col("effective") & op.isin(setters), F.struct(*columns))
-        inherits = F.col("effective") & ~op.isin(setters)
-        images |= {name: F.when(inherits, F.col(source)[name]).otherwise(F.col(name)) for name in columns}
-    history = with_preceding(history, keys, _ORDER, latest=latest).withColumns(images).drop(*latest)
-    return Replay(checkpoint(history.where(F.col("change_id").isNotNull())), key, table.columns)
+            latest[source] = F.when(effective & sets, F.struct(*columns))
+        filled |= {name: F.when(effective & ~sets, F.col(source)[name]).otherwise(F.col(name)) for name in columns}
+    return scan(history, _ORDER, latest=latest).withColumns(filled).drop(*latest)

@@ -17,21 +17,22 @@ from campusworks.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+# A link is only two numbers, so a task can take more of them than of ordinary rows.
+_LINKS_PER_TASK_ROW = 5
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label the graph whose undirected edges are the two integer columns of ``links``.
+    """Label the graph whose undirected edges are the two ``bigint`` columns of ``links``.
 
     Returns ``node`` and ``component`` for every node that is linked to another. A component is named
-    after one of its nodes.
+    after one of its nodes. ``links`` is read more than once, so it should be a stored result.
     """
-    return _components(links.toDF("a", "b"), depth=0)
+    return _components(links.toDF("a", "b").where(F.col("a") != F.col("b")), depth=0)
 
 
 def _components(links: DataFrame, depth: int) -> DataFrame:
-    ends = [F.least("a", "b").cast("long").alias("a"), F.greatest("a", "b").cast("long").alias("b")]
-    links = materialize(links.where(F.col("a") != F.col("b")).select(ends).distinct())
-    if links.count() <= task_rows(links.sparkSession):
-        return materialize(links.coalesce(1).mapInArrow(_label_remainder, "node long, component long"))
+    if links.count() <= _LINKS_PER_TASK_ROW * task_rows(links.sparkSession):
+        return materialize(links.repartition(1).mapInArrow(_label_remainder, "node long, component long"))
 
     rank_a, rank_b = (F.xxhash64(F.lit(depth), end) for end in ("a", "b"))
     offers = links.select(
@@ -41,7 +42,8 @@ def _components(links: DataFrame, depth: int) -> DataFrame:
     )
     leaders = materialize(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")))
     contracted = links.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
-    merged = _components(contracted.select("leader_a", "leader_b").toDF("a", "b"), depth + 1)
+    ends = contracted.select(F.least("leader_a", "leader_b"), F.greatest("leader_a", "leader_b")).toDF("a", "b")
+    merged = _components(materialize(ends.where(F.col("a") != F.col("b")).distinct()), depth + 1)
     labelled = leaders.join(merged.toDF("leader", "component"), "leader", "left")
     return materialize(labelled.select("node", F.coalesce("component", "leader").alias("component")))
 

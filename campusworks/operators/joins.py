@@ -25,12 +25,17 @@ def lookup(df: DataFrame, table: DataFrame, key: str | Sequence[str], found: str
     return joined.withColumn(found, F.col(found).isNotNull())
 
 
-def without_known(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
+def rows_matching(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a table whose key occurs in a batch, however often it occurs there."""
+    return table.join(batch.select(*key).distinct(), list(key), "left_semi")
+
+
+def without_known(batch: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a batch whose key is not in a history that may be far larger.
 
     The history is first cut down to the batch's keys, so a small batch scans it without shuffling it.
     """
-    return batch.join(history.select(key).join(batch, key, "left_semi"), key, "left_anti")
+    return batch.join(rows_matching(history.select(*key), batch, key), list(key), "left_anti")
 
 
 def spread_join(

@@ -15,7 +15,8 @@ depend on earlier verdicts, but most do not in fact:
 import itertools
 from collections import defaultdict
 from collections.abc import Iterator
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 
 from campusworks.operators.components import connected_components
 from campusworks.operators.joins import union_all
-from campusworks.operators.ordering import Groups, with_preceding
+from campusworks.operators.ordering import Groups, Scan
 from campusworks.session import ship_with_tasks, task_rows
-from campusworks.sources.scratch import checkpoint, materialize
+from campusworks.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -40,8 +41,8 @@ def settle(legs: DataFrame) -> DataFrame:
     """Decide all calls, in the order of ``called_at`` and then ``call_id``.
 
     A leg also has a ``leg_no`` within its call, an ``account``, that account's ``opening`` balance, the
-    ``delta`` to add, and the balance that it ``need``s, or null. If a call touches an account twice,
-    only the first of those legs may have a need.
+    ``delta`` to add, and the balance that it ``need``s, or null. Amounts are whole numbers. If a call
+    touches an account twice, only the first of those legs may have a need.
 
     Returns the legs with ``accepted``, and with the account's balance just ``before`` the leg.
     """
@@ -49,84 +50,95 @@ def settle(legs: DataFrame) -> DataFrame:
     pending = legs.withColumns({"settled": F.col("opening"), "accepted": F.lit(None).cast("boolean")})
     decided, finished = [], False
     while not finished:
-        judged = materialize(_judge_by_bounds(pending, accounts))
-        replayed, finished = _replay_contested(judged)
+        judged = materialize(_judge_calls(accounts.apply(pending, _bound_legs)))
+        replayed, finished = _replay_clusters(judged)
         pending = judged.join(replayed, "call_id", "left").select(
             *_LEG_COLUMNS, "settled", F.coalesce("accepted", "replayed").alias("accepted")
         )
         decided.append(pending.where(F.col("accepted").isNotNull()).drop("settled"))
 
-    booked = F.when(F.col("accepted"), F.col("delta"))
-    settled = with_preceding(union_all(decided), accounts, _TURN, sums={"before": booked})
-    return settled.withColumn("before", F.col("opening") + F.coalesce("before", F.lit(0)))
+    booked = {"before": F.when(F.col("accepted"), F.col("delta"))}
+    settled = accounts.apply(union_all(decided), lambda rows, scan: scan(rows, _TURN, sums=booked))
+    return settled.withColumn("before", F.col("opening") + F.col("before"))
 
 
-def _judge_by_bounds(legs: DataFrame, accounts: Groups) -> DataFrame:
-    """Fold the decided calls into ``settled``, drop them, and decide the others where bounds suffice."""
+def _bound_legs(legs: DataFrame, scan: Scan) -> DataFrame:
+    """Fold the decided legs into ``settled`` and drop them, and weigh each open leg against its bounds.
+
+    A leg is ``contested`` if its own need, or a later one on its account, could go either way.
+    """
     delta, need, is_open = F.col("delta"), F.col("need"), F.col("accepted").isNull()
     movements = {
         "booked": F.when(F.col("accepted"), delta),
         "open_debits": F.when(is_open & (delta < 0), delta),
         "open_credits": F.when(is_open & (delta > 0), delta),
     }
-    booked, open_debits, open_credits = (F.coalesce(name, F.lit(0)) for name in movements)
-    settled = (F.col("settled") + booked).cast("decimal(30,2)")
-    bounded = with_preceding(legs, accounts, _TURN, sums=movements).where(is_open)
-    bounded = bounded.select(
-        *_LEG_COLUMNS,
-        settled.alias("settled"),
-        F.coalesce(settled + open_debits < need, F.lit(False)).alias("at_risk"),
-        F.coalesce(settled + open_credits < need, F.lit(False)).alias("hopeless"),
-    )
-    call = Window.partitionBy("call_id")
-    verdict = F.when(F.max("hopeless").over(call), False).when(~F.max("at_risk").over(call), True)
-    return bounded.withColumn("accepted", verdict).drop("hopeless")
-
-
-def _replay_contested(legs: DataFrame) -> tuple[DataFrame, bool]:
-    """Verdicts, as ``replayed``, for the doubtful calls, and whether that covers all of them."""
-    doubtful, node = F.col("accepted").isNull(), F.xxhash64("account")
-    contested = legs.where(doubtful & F.col("at_risk")).groupBy("account").agg(F.max("called_at").alias("until"))
-    relevant = legs.where(doubtful | F.col("accepted")).join(materialize(contested), "account")
-    call = Window.partitionBy("call_id")
-    relevant = checkpoint(
-        relevant.where(F.col("called_at") <= F.col("until")).withColumns(
-            {"node": node, "call_node": F.min(node).over(call), "leg_count": F.count("*").over(call)}
-        )
-    )
+    settled = F.col("settled") + F.col("booked")
+    covered = F.when(need.isNull() | (settled + F.col("open_debits") >= need), True)
+    covered = covered.when(settled + F.col("open_credits") < need, False)
+    bounded = scan(legs, _TURN, sums=movements).where(is_open)
+    bounded = bounded.select(*_LEG_COLUMNS, settled.alias("settled"), covered.alias("covered"))
+
+    in_doubt = F.col("covered").isNull()
+    bounded = scan(bounded, [F.desc(name) for name in _TURN], sums={"later_doubts": in_doubt.cast("int")})
+    return bounded.withColumn("contested", in_doubt | (F.col("later_doubts") > 0)).drop("later_doubts")
+
+
+def _judge_calls(legs: DataFrame) -> DataFrame:
+    """Decide the calls whose bounds suffice, and note how the contested legs of each call hang together."""
+    call, covered = Window.partitionBy("call_id"), F.col("covered")
+    verdict = F.when(~F.min(covered).over(call), False).when(~F.max(covered.isNull()).over(call), True)
     # Two accounts with one hash merely share a cluster; the replay tells them apart by name.
-    clusters = connected_components(relevant.where(doubtful).select("node", "call_node"))
-    clustered = relevant.join(clusters, "node", "left").withColumn("cluster", F.coalesce("component", "node"))
+    node = F.when(F.col("contested"), F.xxhash64("account"))
+    links = {"node": node, "call_node": F.min(node).over(call), "leg_count": F.count(node).over(call)}
+    return legs.withColumns({"accepted": verdict, **links})
+
+
+def _replay_clusters(legs: DataFrame) -> tuple[DataFrame, bool]:
+    """Verdicts, as ``replayed``, for the doubtful calls, and whether that covers all of them."""
+    doubtful = F.col("accepted").isNull()
+    contested = legs.where(F.col("contested") & (doubtful | F.col("accepted")))
+    clusters = connected_components(contested.where(doubtful).select("node", "call_node"))
+    clustered = contested.join(clusters, "node", "left").withColumn("cluster", F.coalesce("component", "node"))
 
     limit = _REPLAYED_LEGS_PER_TASK_ROW * task_rows(legs.sparkSession)
     sizes = Groups(clustered, ["cluster"], limit)
     if sizes.any_hot:
-        clustered = with_preceding(clustered, sizes, _TURN, sums={"earlier": F.lit(1)})
-        clustered = clustered.where(F.coalesce("earlier", F.lit(0)) < limit)
-    in_turn = clustered.repartition("cluster").sortWithinPartitions("cluster", *_TURN)
-    in_turn = in_turn.select("cluster", "call_id", "leg_count", "accepted", "account", "settled", "delta", "need")
+        numbered = sizes.apply(clustered, lambda rows, scan: scan(rows, _TURN, sums={"earlier": F.lit(1)}))
+        clustered = numbered.where(F.col("earlier") < limit)
+    in_turn = clustered.repartition("cluster").sortWithinPartitions("cluster", *_TURN).select(*_Leg._fields)
     return materialize(in_turn.mapInArrow(_replay, "call_id long, replayed boolean")), not sizes.any_hot
 
 
+class _Leg(NamedTuple):
+    cluster: int
+    call_id: int
+    leg_count: int
+    accepted: bool | None
+    account: str
+    settled: int
+    delta: int
+    need: int | None
+
+
 def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    legs = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
-    clusters = itertools.groupby(legs, itemgetter("cluster"))
+    legs = itertools.chain.from_iterable(map(_Leg, *batch.to_pydict().values()) for batch in batches)
+    clusters = itertools.groupby(legs, attrgetter("cluster"))
     verdicts = itertools.chain.from_iterable(_serve_in_turn(cluster) for _, cluster in clusters)
     while chunk := list(itertools.islice(verdicts, _VERDICTS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk)
 
 
-def _serve_in_turn(cluster: Iterator[dict]) -> Iterator[dict]:
+def _serve_in_turn(cluster: Iterator[_Leg]) -> Iterator[dict]:
     moved = defaultdict(int)
-    for call_id, group in itertools.groupby(cluster, itemgetter("call_id")):
+    for call_id, group in itertools.groupby(cluster, attrgetter("call_id")):
         legs = list(group)
-        accepted = legs[0]["accepted"]
+        accepted = legs[0].accepted
         if accepted is None:
-            if len(legs) < legs[0]["leg_count"]:
+            if len(legs) < legs[0].leg_count:
                 return  # The cluster was cut in the middle of this call.
-            needs = (leg for leg in legs if leg["need"] is not None)
-            accepted = all(leg["settled"] + moved[leg["account"]] >= leg["need"] for leg in needs)
+            accepted = all(leg.need is None or leg.settled + moved[leg.account] >= leg.need for leg in legs)
             yield {"call_id": call_id, "replayed": accepted}
         if accepted:
             for leg in legs:
-                moved[leg["account"]] += leg["delta"]
+                moved[leg.account] += leg.delta

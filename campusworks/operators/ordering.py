@@ -5,17 +5,22 @@ consecutive slices instead. Each slice is handled on its own, and is told the to
 before it, which takes about one row per slice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import accumulate
+from types import MappingProxyType
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusworks.session import shuffle_partitions, task_rows
 from campusworks.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
+Values = Mapping[str, Column]
 
+_NOTHING: Values = MappingProxyType({})
 _SLICE = "_slice"
 _POSITION = "_position"
 _ORIGIN = "_origin"
@@ -23,6 +28,16 @@ _ORIGIN = "_origin"
 _SAMPLED_ROWS_PER_TASK = 100
 
 
+class Scan(Protocol):
+    """Adds columns that sum up the earlier rows of each row's group, not counting the row itself.
+
+    ``sums`` maps a new column to the whole number to add up. ``latest`` maps one to the value whose last
+    non-null occurrence is wanted; it is null while there has been none.
+    """
+
+    def __call__(self, df: DataFrame, order: Order, sums: Values = ..., latest: Values = ...) -> DataFrame: ...
+
+
 class Groups:
     """A grouping of rows, and which of its groups a sample shows to be too large for one task.
 
@@ -43,10 +58,13 @@ class Groups:
         """Whether there is a hot group."""
         return bool(self._hot)
 
-    @property
-    def is_hot(self) -> Column:
-        """Whether a row belongs to a hot group."""
-        return F.xxhash64(*self.columns).isin(self._hot)
+    def apply(self, df: DataFrame, steps: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+        """Run ``steps`` on the ordinary groups and on the hot ones, each with the scan that suits them."""
+        if not self._hot:
+            return steps(df, partial(_scan_whole_groups, self.columns))
+        is_hot = F.xxhash64(*self.columns).isin(self._hot)
+        ordinary = steps(df.where(~is_hot), partial(_scan_whole_groups, self.columns))
+        return ordinary.unionByName(steps(df.where(is_hot), partial(_scan_in_slices, self.columns)))
 
 
 def _slices(df: DataFrame, order: Order) -> DataFrame:
@@ -70,52 +88,35 @@ def number_rows(df: DataFrame, order: Order, name: str = "row_no", total: str |
     return sliced.withColumns(columns).drop(_SLICE, _POSITION)
 
 
-def _earlier_rows(group: Sequence[str], order: Order) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _scan_whole_groups(
+    group: Sequence[str], df: DataFrame, order: Order, sums: Values = _NOTHING, latest: Values = _NOTHING
+) -> DataFrame:
+    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = {name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in sums.items()}
+    lasts = {name: F.last(value, ignorenulls=True).over(earlier) for name, value in latest.items()}
+    return df.withColumns(totals | lasts)
 
 
-def with_preceding(
-    df: DataFrame,
-    groups: Groups,
-    order: Order,
-    sums: Mapping[str, Column] | None = None,
-    latest: Mapping[str, Column] | None = None,
+def _scan_in_slices(
+    group: Sequence[str], df: DataFrame, order: Order, sums: Values = _NOTHING, latest: Values = _NOTHING
 ) -> DataFrame:
-    """Add columns that sum up the earlier rows of each row's group, not counting the row itself.
-
-    ``sums`` maps a new column to the value to add up, and ``latest`` to the value whose last non-null
-    occurrence is wanted. Both are null while there is nothing to report.
-    """
-    sums, latest = sums or {}, latest or {}
-
-    def scan(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        totals = {name: F.sum(name).over(window) for name in sums}
-        lasts = {name: F.last(name, ignorenulls=True).over(window) for name in latest}
-        return rows.withColumns(totals | lasts)
-
-    rows = df.withColumns({**sums, **latest})
-    if not groups.any_hot:
-        return scan(rows, _earlier_rows(groups.columns, order))
-
-    cold = scan(rows.where(~groups.is_hot), _earlier_rows(groups.columns, order))
-    sliced = _slices(rows.where(groups.is_hot), [*groups.columns, *order])
-    slice_totals = sliced.groupBy(*groups.columns, _SLICE).agg(
-        *[F.sum(name).alias(name) for name in sums],
-        *[F.max_by(name, F.when(F.col(name).isNotNull(), F.col(_POSITION))).alias(name) for name in latest],
+    sliced = _slices(df.withColumns({**sums, **latest}), [*group, *order])
+    sums, latest = ({name: F.col(name) for name in values} for values in (sums, latest))
+    slice_totals = sliced.groupBy(*group, _SLICE).agg(
+        *[F.sum(value).alias(name) for name, value in sums.items()],
+        *[F.max_by(value, F.when(value.isNotNull(), F.col(_POSITION))).alias(name) for name, value in latest.items()],
     )
     # What came before a slice enters it as one extra row in front.
-    carried = scan(slice_totals, _earlier_rows(groups.columns, [_SLICE])).withColumn(_POSITION, F.lit(-1))
+    carried = _scan_whole_groups(group, slice_totals, [_SLICE], sums, latest).withColumn(_POSITION, F.lit(-1))
     extended = sliced.unionByName(carried, allowMissingColumns=True)
-    hot = scan(extended, _earlier_rows([*groups.columns, _SLICE], [_POSITION])).where(F.col(_POSITION) >= 0)
-    return cold.unionByName(hot.select([F.col(field.name).cast(field.dataType) for field in cold.schema]))
+    scanned = _scan_whole_groups([*group, _SLICE], extended, [_POSITION], sums, latest)
+    return scanned.where(F.col(_POSITION) >= 0).drop(_SLICE, _POSITION)
 
 
-def number_rows_per_group(
-    df: DataFrame, group: Sequence[str], order: Order, name: str = "row_no"
-) -> DataFrame:
+def number_rows_per_group(df: DataFrame, group: Sequence[str], order: Order, name: str = "row_no") -> DataFrame:
     """Number the rows of each group from 1 in ``order``."""
-    counted = with_preceding(df, Groups(df, group), order, sums={name: F.lit(1)})
-    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
+    counted = Groups(df, group).apply(df, lambda rows, scan: scan(rows, order, sums={name: F.lit(1)}))
+    return counted.withColumn(name, F.col(name) + 1)
 
 
 def top_k(df: DataFrame, order: Order, k: int, name: str = "row_no") -> DataFrame:

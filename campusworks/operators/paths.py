@@ -39,8 +39,9 @@ def shortest_paths(edges: DataFrame, trips: DataFrame) -> DataFrame:
     is left, the ``edge``, its ``step_cost`` and the ``cost_before`` it. Trips between equal or
     unconnected vertices have no row.
     """
+    edges = materialize(_cheapest_of_parallel(edges))
     pieces = connected_components(edges.select("source", "target"))
-    edges = checkpoint(_cheapest_of_parallel(edges).join(pieces.toDF("source", "piece"), "source"))
+    edges = edges.join(pieces.toDF("source", "piece"), "source")
     trips = checkpoint(
         trips.select("origin", "destination")
         .where(F.col("origin") != F.col("destination"))

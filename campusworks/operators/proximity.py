@@ -96,7 +96,7 @@ def cluster_points(points: DataFrame, tolerance: float) -> DataFrame:
             box_gap(F.col("box_b"), F.col("spot_a")) <= tolerance
         )
         witnesses = witnesses.join(spots.toDF("cell", "spot_b"), (F.col("cell") == F.col("cell_b")) & touching, "left_semi")
-        linked = linked.union(witnesses.select("cell_a", "cell_b"))
+        linked = linked.union(materialize(witnesses.select("cell_a", "cell_b").distinct()))
 
     clustered = points.join(connected_components(linked).toDF("_cell", "cluster"), "_cell", "left")
     return clustered.withColumn("cluster", F.coalesce("cluster", "_cell")).drop("_cell")

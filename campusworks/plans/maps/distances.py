@@ -14,6 +14,7 @@ from campusworks.functions.geometry import (
 )
 from campusworks.operators.ordering import number_rows_per_group
 from campusworks.operators.proximity import within_radius
+from campusworks.sources.scratch import materialize
 from campusworks.sources.tables import read_calls, read_table, read_tables
 
 DEFAULT_RADIUS_M = 1000.0
@@ -27,7 +28,7 @@ def nearby_places(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = read_calls(spark, data_dir, "nearby").select("call_id", F.struct("lon", "lat").alias("geom"), "radius_m")
     places = read_table(spark, data_dir, "places").select(*_PLACE, "geom")
     found = within_radius(calls, places, "call_id", "place_id", F.coalesce("radius_m", F.lit(DEFAULT_RADIUS_M)))
-    return number_rows_per_group(found.drop("radius_m"), ["call_id"], ["distance_m", "place_id"])
+    return number_rows_per_group(materialize(found.drop("radius_m")), ["call_id"], ["distance_m", "place_id"])
 
 
 def services_near_students(

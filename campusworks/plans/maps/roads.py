@@ -2,18 +2,17 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusworks.functions.geometry import is_valid_point, line_geojson, parse_wkt, point_geojson
+from campusworks.functions.geometry import is_valid_point, is_wkt, line_ends, line_geojson, parse_wkt, point_geojson
 from campusworks.functions.labels import first_label
 from campusworks.functions.numbers import is_finite
-from campusworks.operators.joins import union_all
 from campusworks.operators.nearest import nearest_site
-from campusworks.operators.ordering import number_rows
+from campusworks.operators.ordering import first_per_group, number_rows
 from campusworks.operators.proximity import cluster_points
 from campusworks.sources.scratch import materialize
-from campusworks.sources.store import Store
+from campusworks.sources.store import Store, publish
 from campusworks.sources.tables import read_table, read_tables
 
 # Line ends this close, in degrees, are one crossing.
@@ -23,19 +22,16 @@ MERGE_TOLERANCE = 0.0001
 class Network(NamedTuple):
     """A road network.
 
-    ``vertices`` has each ``vertex`` with its ``geom``. ``ways`` has the ways with a usable line: their
-    ``points``, their ``source`` and ``target`` (a vertex each), and their ``cost``, null if they are closed.
+    ``vertices`` has each ``vertex`` with its ``geom``. ``links`` has the ``way_id`` of each way with a
+    usable line, its ``source`` and ``target`` (a vertex each), and its ``cost``, null if it is closed.
     """
 
     vertices: DataFrame
-    ways: DataFrame
+    links: DataFrame
 
 
-def with_points(ways: DataFrame) -> DataFrame:
-    """The ways whose text is a valid point or line, with its ``points`` in place of the text."""
-    # Unlike a filter on the parsed value, exploding it does not parse the text a second time.
-    parsed = F.explode(F.array_compact(F.array(parse_wkt(F.col("wkt")))))
-    return ways.withColumn("points", parsed).drop("wkt")
+def _usable_cost(name: str) -> Column:
+    return F.when(is_finite(F.col(name)) & (F.col(name) >= 0), F.col(name))
 
 
 def road_network(ways: DataFrame, tolerance: float = MERGE_TOLERANCE) -> Network:
@@ -45,18 +41,16 @@ def road_network(ways: DataFrame, tolerance: float = MERGE_TOLERANCE) -> Network
     numbered from 1 in that order; so the network does not depend on the order of the input. A way can
     be walked in both directions at the lower of its usable costs.
     """
-    costs = [F.when(is_finite(F.col(name)) & (F.col(name) >= 0), F.col(name)) for name in ("forward_cost", "reverse_cost")]
-    outer_points = F.array(F.element_at("points", 1), F.element_at("points", -1))
-    lines = with_points(ways).where(F.size("points") > 1)
-    lines = materialize(lines.select("way_id", "points", F.least(*costs).alias("cost"), outer_points.alias("ends")))
-
-    ends = cluster_points(lines.select("way_id", F.posexplode("ends").alias("end_no", "geom")), tolerance)
-    earliest = ends.groupBy("cluster").agg(F.min(F.struct("way_id", "end_no", "geom")).alias("end"))
-    vertices = number_rows(earliest.select("cluster", "end.*"), ["way_id", "end_no"], "vertex")
+    cost = F.least(_usable_cost("forward_cost"), _usable_cost("reverse_cost")).alias("cost")
+    ends = ways.select("way_id", cost, F.posexplode(line_ends(F.col("wkt"))).alias("end_no", "geom"))
+    ends = cluster_points(materialize(ends), tolerance)
+
+    drawing_order = ["way_id", "end_no"]
+    vertices = number_rows(first_per_group(ends.drop("cost"), ["cluster"], drawing_order), drawing_order, "vertex")
     attached = ends.join(vertices.select("cluster", F.struct("vertex", "geom").alias("at")), "cluster")
     source, target = (F.max(F.when(F.col("end_no") == end_no, F.col("at"))) for end_no in (0, 1))
-    links = attached.groupBy("way_id").agg(source.alias("source"), target.alias("target"))
-    return Network(vertices.select("vertex", "geom"), lines.drop("ends").join(links, "way_id"))
+    links = attached.groupBy("way_id", "cost").agg(source.alias("source"), target.alias("target"))
+    return Network(vertices.select("vertex", "geom"), links)
 
 
 def load_way_geometry(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -64,15 +58,16 @@ def load_way_geometry(spark: SparkSession, data_dir: str, *, output_dir: str | N
 
     Text that is no valid point or line goes to ``invalid_ways`` and is reported with the shape invalid.
     """
-    ways = read_table(spark, data_dir, "ways")
-    store = Store(spark, output_dir)
-    with store.release() as release:
-        release.replace("way_geometry", with_points(ways))
-        release.replace("invalid_ways", ways.join(release.read("way_geometry"), "way_id", "left_anti"))
+    ways, wkt = read_table(spark, data_dir, "ways"), F.col("wkt")
+    tables = {
+        "way_geometry": ways.withColumn("points", parse_wkt(wkt)).drop("wkt"),
+        "invalid_ways": ways.where(~is_wkt(wkt)),
+    }
+    geometry = publish(spark, output_dir, tables).read("way_geometry")
 
     points, count = F.col("points"), F.array_size("points")
     start, end = F.element_at(points, 1), F.element_at(points, -1)
-    return union_all([store.read("way_geometry"), store.read("invalid_ways")]).select(
+    return geometry.select(
         "way_id",
         first_label({"Point": count == 1, "LineString": count > 1}, otherwise="invalid").alias("shape"),
         count.alias("point_count"),
@@ -96,7 +91,7 @@ def build_road_topology(
     store = Store(spark, output_dir)
     with store.release() as release:
         release.replace("road_vertices", network.vertices)
-        release.replace("road_ways", network.ways)
+        release.replace("road_ways", ways.join(network.links, "way_id"))
         release.replace("unusable_ways", ways.join(release.read("road_ways"), "way_id", "left_anti"))
     ends = ("source", "target")
     return store.read("road_ways").select(

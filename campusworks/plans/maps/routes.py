@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusworks.functions.geometry import is_valid_point, line_geojson
+from campusworks.functions.geometry import is_valid_point, line_geojson, parse_wkt
 from campusworks.functions.labels import first_label
-from campusworks.operators.joins import lookup
+from campusworks.operators.joins import lookup, rows_matching
 from campusworks.operators.nearest import nearest_site
 from campusworks.operators.paths import shortest_paths
 from campusworks.plans.maps.locations import id_of_kind, read_locations
@@ -40,9 +40,9 @@ def find_routes(located: DataFrame, network: Network) -> DataFrame:
     snapped = nearest_site(ends, network.vertices, "vertex").groupBy("call_id")
     origin, destination = (F.max(F.when(F.col("end") == end, F.col("nearest.vertex"))) for end in ("origin", "target"))
     trips = materialize(snapped.agg(origin.alias("origin"), destination.alias("destination")))
-    open_ways = network.ways.where(F.col("cost").isNotNull())
+    open_ways = network.links.where(F.col("cost").isNotNull())
     edges = open_ways.select("way_id", "source.vertex", "target.vertex", "cost").toDF("edge", "source", "target", "cost")
-    return trips.join(materialize(shortest_paths(materialize(edges), trips)), ["origin", "destination"])
+    return trips.join(materialize(shortest_paths(edges, trips)), ["origin", "destination"])
 
 
 def _located_calls(spark: SparkSession, data_dir: str, calls: DataFrame | None) -> DataFrame:
@@ -71,15 +71,9 @@ def plan_routes(
 
 def route_steps(spark: SparkSession, data_dir: str, *, calls: DataFrame | None = None) -> DataFrame:
     """List the least-cost path of every answerable route call, way by way, with the geometry to draw."""
-    network = road_network(read_table(spark, data_dir, "ways"))
-    routes = find_routes(_located_calls(spark, data_dir, calls), network)
-    steps = routes.select("call_id", F.posexplode("steps")).select("call_id", "pos", "col.*")
-    return steps.join(network.ways, F.col("edge") == F.col("way_id")).select(
-        "call_id",
-        (F.col("pos") + 1).alias("step_no"),
-        "vertex",
-        "way_id",
-        "step_cost",
-        "cost_before",
-        line_geojson(F.col("points")).alias("geojson"),
-    )
+    ways = read_table(spark, data_dir, "ways")
+    routes = find_routes(_located_calls(spark, data_dir, calls), road_network(ways))
+    steps = routes.select("call_id", F.posexplode("steps")).select("call_id", (F.col("pos") + 1).alias("step_no"), "col.*")
+    steps = materialize(steps.withColumnRenamed("edge", "way_id"))
+    drawn = rows_matching(ways, steps, ["way_id"]).select("way_id", line_geojson(parse_wkt(F.col("wkt"))).alias("geojson"))
+    return steps.join(materialize(drawn), "way_id").select(*steps.columns, "geojson")

@@ -41,7 +41,7 @@ def journal(books: Snapshot) -> DataFrame:
 def serve_calls(books: Release, calls: DataFrame, services: Collection[str]) -> None:
     """Serve the calls for these services in order of time. Calls that are in the journal are skipped."""
     if "accepted_calls" in books:
-        calls = without_known(calls, journal(books), "call_id")
+        calls = without_known(calls, journal(books), ["call_id"])
     accounts, proposals = books.read("accounts"), []
     if TRANSFER in services:
         proposals.append(propose_transfers(calls.where(F.col("service") == TRANSFER), accounts))

@@ -6,26 +6,27 @@ account, one of the course's seats, and the single place that the student can ha
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from campusworks.functions.labels import first_label
-from campusworks.operators.joins import lookup
+from campusworks.functions.numbers import from_hundredths, hundredths
+from campusworks.operators.joins import lookup, rows_matching
 from campusworks.operators.ledger import settle
-from campusworks.sources.scratch import checkpoint
+from campusworks.sources.scratch import checkpoint, materialize
 
 TRANSFER, ENROLL = "transfer", "enroll"
-BALANCE = "decimal(20,2)"
+BALANCE = DecimalType(20, 2)
 # Why a call is refused when its first, second or third leg is not covered.
 _SHORTFALLS = ["low_balance", "no_seat", "already_enrolled"]
 CALL_COLUMNS = ("call_id", "called_at", "service", "student_id", "other_student_id", "course_id")
 
 
 def _leg(kind: str, ids: list[str], opening: Column, delta: Column, needs_cover: bool = True) -> Column:
-    delta = delta.cast("decimal(12,2)")
     return F.struct(
-        F.concat_ws(":", F.lit(kind), *ids).alias("account"),
-        opening.cast(BALANCE).alias("opening"),
-        delta.alias("delta"),
-        F.when(F.lit(needs_cover), -delta).alias("need"),
+        F.concat_ws(":", *ids, F.lit(kind)).alias("account"),
+        hundredths(opening.cast(BALANCE)).alias("opening"),
+        hundredths(delta).alias("delta"),
+        F.when(F.lit(needs_cover), -hundredths(delta)).alias("need"),
     )
 
 
@@ -53,7 +54,7 @@ def propose_transfers(calls: DataFrame, accounts: DataFrame) -> DataFrame:
 def with_enrollment_facts(calls: DataFrame, accounts: DataFrame, courses: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Enrollment calls with the ``balance``, ``price`` and ``seats``, and whether they are ``enrolled``."""
     pair = ["student_id", "course_id"]
-    existing = enrollments.select(pair).join(calls, pair, "left_semi").distinct()
+    existing = materialize(rows_matching(enrollments.select(pair), calls, pair).distinct())
     calls = lookup(calls, existing, pair, "enrolled")
     calls = lookup(calls, accounts.select("student_id", "balance"), "student_id", "known_student")
     return lookup(calls, courses.select("course_id", "price", "seats"), "course_id", "known_course")
@@ -89,12 +90,13 @@ def decide(proposals: DataFrame) -> DataFrame:
     settled = settle(legs.select("call_id", "called_at", F.col("pos").alias("leg_no"), "col.*"))
 
     def after(leg_no: int) -> Column:
-        return F.max(F.when(F.col("accepted") & (F.col("leg_no") == leg_no), F.col("before") + F.col("delta")))
+        balance = F.when(F.col("accepted") & (F.col("leg_no") == leg_no), F.col("before") + F.col("delta"))
+        return from_hundredths(F.max(balance), BALANCE.precision)
 
     outcomes = settled.groupBy("call_id").agg(
         F.min(F.when(F.col("before") < F.col("need"), F.col("leg_no"))).alias("short_leg"),
-        after(0).cast(BALANCE).alias("after_debit"),
-        after(1).cast(BALANCE).alias("target_after"),
+        after(0).alias("after_debit"),
+        after(1).alias("target_after"),
     )
     to_oneself = (F.col("service") == TRANSFER) & (F.col("student_id") == F.col("other_student_id"))
     return proposals.join(outcomes, "call_id", "left").select(

@@ -1,28 +1,32 @@
-"""Revenue reports over the sales warehouse. Money is summed in decimals, never in floating point."""
+"""Revenue reports over the sales warehouse. Money is summed in whole cents, never in floating point."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from campusworks.functions.numbers import from_hundredths, rounded_hundredths
 from campusworks.sources.scratch import materialize
 from campusworks.sources.tables import read_table, read_tables
 
 PRODUCT_CATEGORIES = ("ECONOMY", "LARGE", "MEDIUM", "PROMO", "SMALL", "STANDARD")
-_REVENUE_TOTAL = "decimal(22,2)"
+# Digits of one sale's revenue, and of a sum of them.
+SALE_PRECISION = 12
+TOTAL_PRECISION = 22
 
 
 def sales(order_lines: DataFrame) -> DataFrame:
-    """Order lines with their ``sale_date`` and their ``revenue`` in cents; null if that is no amount."""
-    revenue = F.col("l_extendedprice").try_cast("decimal(12,2)")
-    return order_lines.withColumns({"sale_date": F.col("l_shipdate").cast("date"), "revenue": revenue})
+    """Order lines with their ``sale_date`` and their revenue in ``cents``; null if the price is no amount."""
+    cents = rounded_hundredths(F.col("l_extendedprice"), SALE_PRECISION)
+    return order_lines.withColumns({"sale_date": F.col("l_shipdate").cast("date"), "cents": cents})
 
 
 def daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the revenue of each day and product category. Sales of unknown products are left out."""
     order_lines, products = read_tables(spark, data_dir, "lineitem", "part")
     sold = sales(order_lines).join(products, F.col("l_partkey") == F.col("p_partkey"))
-    return sold.groupBy("sale_date", F.col("p_type").alias("category")).agg(F.sum("revenue").alias("revenue"))
+    revenue = from_hundredths(F.sum("cents"), TOTAL_PRECISION).alias("revenue")
+    return sold.groupBy("sale_date", F.col("p_type").alias("category")).agg(revenue)
 
 
 def product_categories(products: DataFrame) -> list[str]:
@@ -49,10 +53,12 @@ def revenue_pivot(
 def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show on every sale the revenue up to and including its day. Sales without a date come last.
 
-    The running sum is taken over the days, not the sales, which are never sorted.
+    The running sum is taken over the days, which the calendar bounds; the sales are never sorted.
     """
-    sold = sales(read_table(spark, data_dir, "lineitem")).select("l_orderkey", "l_linenumber", "sale_date", "revenue")
-    days = sold.groupBy(F.col("sale_date").alias("day")).agg(F.sum("revenue").alias("day_revenue"))
-    so_far = F.sum("day_revenue").over(Window.orderBy(F.asc_nulls_last("day")))
-    running = materialize(days.select("day", so_far.cast(_REVENUE_TOTAL).alias("cumulative_revenue")))
-    return sold.join(running, F.col("sale_date").eqNullSafe(F.col("day")), "left").drop("day")
+    sold = sales(read_table(spark, data_dir, "lineitem"))
+    days = sold.groupBy(F.col("sale_date").alias("day")).agg(F.sum("cents").cast("decimal(20,0)").alias("day_cents"))
+    so_far = from_hundredths(F.sum("day_cents").over(Window.orderBy(F.asc_nulls_last("day"))), TOTAL_PRECISION)
+    running = materialize(days.select("day", so_far.alias("cumulative_revenue")))
+    revenue = from_hundredths(F.col("cents"), SALE_PRECISION).alias("revenue")
+    dated = sold.join(running, F.col("sale_date").eqNullSafe(F.col("day")), "left")
+    return dated.select("l_orderkey", "l_linenumber", "sale_date", revenue, "cumulative_revenue")

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType
 
-from campusworks.plans.reports.revenue import sales
+from campusworks.functions.numbers import from_hundredths, hundredths
+from campusworks.plans.reports.revenue import SALE_PRECISION, sales
 from campusworks.sources.schemas import record
 from campusworks.sources.store import Release, Store
 from campusworks.sources.tables import read_table
@@ -20,7 +21,7 @@ FACT_CHANGE = record(before=FACT, after=FACT)
 SUMMARY = record(
     time_key=IntegerType(), amount_sold=DecimalType(15, 2), units_sold=LongType(), amount_cost=DecimalType(15, 2)
 )
-_MEASURES = SUMMARY.fields[1:]
+_AMOUNTS = ("amount_sold", "amount_cost")
 
 # Order lines carry no cost, so units are valued at a standard one.
 STANDARD_UNIT_COST = 700
@@ -37,18 +38,30 @@ def with_sales_fact(order_lines: DataFrame) -> DataFrame:
     """The order lines that have a date and plausible measures, each with its ``fact``."""
     units = F.col("l_quantity").try_cast("long")
     plausible = (F.abs("l_extendedprice") <= LARGEST_MEASURE) & (F.abs("l_quantity") <= LARGEST_MEASURE)
-    values = (time_key(F.col("sale_date")), F.col("revenue"), units, units * STANDARD_UNIT_COST)
+    values = (time_key(F.col("sale_date")), from_hundredths(F.col("cents"), SALE_PRECISION), units, units * STANDARD_UNIT_COST)
     fact = F.struct(*[value.cast(field.dataType).alias(field.name) for value, field in zip(values, FACT)])
     return sales(order_lines.where(F.col("l_shipdate").isNotNull() & plausible)).withColumn("fact", fact)
 
 
-def _per_day(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("time_key").agg(*[F.sum(m.name).cast(m.dataType).alias(m.name) for m in _MEASURES])
+def _whole_measures(fact: Column) -> dict[str, Column]:
+    """A fact's measures as whole numbers, which sum much faster than decimals; zeros for no fact."""
+    whole = {name: hundredths(fact[name]) for name in _AMOUNTS} | {"units_sold": fact["units_sold"]}
+    return {name: F.coalesce(value, F.lit(0)) for name, value in whole.items()}
+
+
+def _per_day(rows: DataFrame, day: Column, measures: dict[str, Column]) -> DataFrame:
+    totals = rows.groupBy(day.alias("time_key")).agg(*[F.sum(value).alias(name) for name, value in measures.items()])
+    amounts = {name: from_hundredths(F.col(name), SUMMARY[name].dataType.precision) for name in _AMOUNTS}
+    return totals.withColumns(amounts).select(SUMMARY.names)
+
+
+def _summarize(facts: DataFrame, fact: Column) -> DataFrame:
+    return _per_day(facts, fact["time_key"], _whole_measures(fact))
 
 
 def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the summary from all the facts: the amount sold, the units and their cost for each day."""
-    return _per_day(with_sales_fact(read_table(spark, data_dir, "lineitem")).select("fact.*"))
+    return _summarize(with_sales_fact(read_table(spark, data_dir, "lineitem")), F.col("fact"))
 
 
 def _moves_to_another_day() -> Column:
@@ -62,17 +75,12 @@ def add_fact_changes(release: Release, changes: DataFrame) -> None:
     day that loses all its facts stays with zeros. An update may not move a fact to another day; such
     changes go to ``rejected_fact_changes``.
     """
-
-    def measure(side: str, name: str) -> Column:
-        return F.coalesce(F.col(side)[name], F.lit(0))
-
     release.append("rejected_fact_changes", changes.where(_moves_to_another_day()))
-    differences = changes.where(~_moves_to_another_day()).select(
-        F.coalesce("after.time_key", "before.time_key").alias("time_key"),
-        *[(measure("after", m.name) - measure("before", m.name)).alias(m.name) for m in _MEASURES],
-    )
+    old, new = _whole_measures(F.col("before")), _whole_measures(F.col("after"))
+    day = F.coalesce("after.time_key", "before.time_key")
+    differences = _per_day(changes.where(~_moves_to_another_day()), day, {name: new[name] - old[name] for name in new})
     release.create("sales_summary", SUMMARY)
-    release.replace("sales_summary", _per_day(differences.unionByName(release.read("sales_summary"))))
+    release.replace("sales_summary", _summarize(differences.union(release.read("sales_summary")), F.struct(SUMMARY.names)))
 
 
 def apply_fact_changes(store: Store, changes: DataFrame, batch_id: int) -> DataFrame:

@@ -19,6 +19,13 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def create_temporary(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        if self._files.exists(self._path):
+            raise FileExistsError(self._path.toString())
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._files.open(self._path_type(self._path, name))

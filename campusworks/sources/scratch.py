@@ -8,8 +8,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from campusworks.sources.filesystem import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_tables_folders: dict[str, str] = {}
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -26,6 +30,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def _tables_folder(spark: SparkSession) -> str:
+    """The application's own folder for scratch tables, which goes when the application ends."""
+    application = spark.sparkContext.applicationId
+    if application not in _tables_folders:
+        folder = scratch_folder(spark, "tables")
+        Folder(spark, folder).create_temporary()
+        _tables_folders[application] = folder
+    return _tables_folders[application]
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and pin its rows and partitions, for a result that is used more than once."""
     _checkpoint_root(df.sparkSession)
@@ -40,6 +54,7 @@ def materialize(df: DataFrame) -> DataFrame:
     small enough and otherwise splits the hot partitions of a shuffle join, which it cannot do while
     one side is an aggregation in flight.
     """
-    folder = scratch_folder(df.sparkSession, "table")
+    spark = df.sparkSession
+    folder = f"{_tables_folder(spark)}/{uuid.uuid4().hex}"
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

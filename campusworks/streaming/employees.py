@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from campusworks.operators.joins import rows_matching
 from campusworks.plans.staff.documents import documents, field_versions, latest_versions
 from campusworks.sources.store import Release, Store
 from campusworks.streaming.runner import Pace, read_feed, stream_to_store
@@ -17,7 +18,7 @@ def build_employee_index(
     """
 
     def add_batch(release: Release, batch: DataFrame) -> None:
-        known = release.read("employees").join(batch, "employee_id", "left_semi")
+        known = rows_matching(release.read("employees"), batch, ["employee_id"])
         release.merge("employees", latest_versions(batch.unionByName(known)), ["employee_id"])
 
     versions = field_versions(read_feed(spark, data_dir, "employee_writes", pace))

@@ -29,7 +29,7 @@ def _change_feed(spark: SparkSession, data_dir: str, entity: str, key: list[str]
 def _first_deliveries(release: Release, seen_table: str, batch: DataFrame) -> DataFrame:
     """The changes of a batch that were not delivered before. Their ids are added to ``seen_table``."""
     release.create(seen_table, StructType([batch.schema["change_id"]]))
-    fresh = materialize(without_known(batch.distinct(), release.read(seen_table), "change_id"))
+    fresh = materialize(without_known(batch.distinct(), release.read(seen_table), ["change_id"]))
     release.append(seen_table, fresh.select("change_id"))
     return fresh
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from campusworks.functions.dates import InstantLike, as_instant, instant
 from campusworks.functions.labels import first_label
+from campusworks.operators.joins import rows_matching
 from campusworks.plans.logs.request_log import request_time
 from campusworks.plans.term import TERM_CLOSE
 from campusworks.sources.scratch import materialize
@@ -53,7 +54,7 @@ def stream_session_states(
     events = events.select(*_KEY, *[F.when(F.col("auth_event") == name, turn).alias(name) for name in _EVENTS])
 
     def add_batch(release: Release, batch: DataFrame) -> None:
-        known = release.read("sessions").join(batch, _KEY, "left_semi")
+        known = rows_matching(release.read("sessions"), batch, _KEY)
         latest = batch.unionByName(known).groupBy(_KEY).agg(*[F.max(name).alias(name) for name in _EVENTS])
         release.merge("sessions", latest, _KEY)
 
