@@ -88,6 +88,16 @@ def planar_distance(a: Column, b: Column) -> Column:
     return planar_length(a["lon"] - b["lon"], a["lat"] - b["lat"])
 
 
+def z_order(geom: Column) -> Column:
+    """A number by which valid points that lie close together mostly sort together."""
+
+    def spread(degrees: Column) -> Column:
+        # Reading binary digits in base 4 leaves a gap after each for the other coordinate's digits.
+        return F.conv(F.bin(F.floor((degrees + 180) * 2**16)), 4, 10).cast("long")
+
+    return spread(geom["lon"]) * 2 + spread(geom["lat"])
+
+
 def position(geom: Column) -> Column:
     """The position of a point; null unless the point is valid."""
     # Both names of longitude 180, and all longitudes at a pole, must give the very same position.

@@ -1,169 +1,176 @@
 """Least-cost paths for many trips over one undirected network.
 
 The network is first split into its connected pieces, which settles the unreachable trips without a
-search. A piece that fits a task is searched there, by several tasks if it has many origins. A larger
-piece stays a table and is searched by joins, one edge further per pass.
+search. Searching happens in regions of bounded size, each shared among tasks if it has many origins.
+A piece that fits a task is one region. A larger one is cut into compact regions that meet at gate
+vertices, and the best paths to the gates are handed from region to region until none improves. That
+takes about one pass per region that a path crosses, not one per edge.
 
-Both searches pick the same path: the cheapest, then the one with the fewest edges, then the one with
-the lowest edge ids, comparing from the last edge backwards.
+The path found is the cheapest, then the one with the fewest edges, then the one with the lowest edge
+ids, comparing from the last edge backwards. Steps are kept last first so that they compare that way.
 """
 
 import heapq
-import itertools
+import math
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from campusworks.operators.components import connected_components
+from campusworks.operators.joins import rows_matching, union_all
+from campusworks.operators.ordering import first_per_group, number_rows
 from campusworks.session import ship_with_tasks, shuffle_partitions, task_rows
 from campusworks.sources.schemas import DOUBLE, ID, record
-from campusworks.sources.scratch import checkpoint, materialize
+from campusworks.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-_ORIGINS_PER_TASK = 64
-_STEPS = ArrayType(record(vertex=ID, edge=ID, step_cost=DOUBLE, cost_before=DOUBLE))
-_PATH = record(origin=ID, destination=ID, total_cost=DOUBLE, steps=_STEPS)
+_ORIGINS_PER_TASK = 32
+_STEPS = ArrayType(record(edge=ID, vertex=ID, step_cost=DOUBLE, cost_before=DOUBLE))
+_PATH = record(region=ID, origin=ID, vertex=ID, cost=DOUBLE, steps=_STEPS)
 _ARROW_PATH = to_arrow_schema(_PATH)
 
 
 def shortest_paths(edges: DataFrame, trips: DataFrame) -> DataFrame:
     """Find a path for each distinct ``(origin, destination)`` of ``trips``.
 
-    ``edges`` has ``edge``, ``source``, ``target`` and a finite, non-negative ``cost``. The result has
-    ``origin``, ``destination``, ``total_cost`` and ``steps``: for each edge in turn the ``vertex`` that
-    is left, the ``edge``, its ``step_cost`` and the ``cost_before`` it. Trips between equal or
-    unconnected vertices have no row.
+    ``edges`` has ``edge``, ``source``, ``target``, a finite, non-negative ``cost``, and a ``locality``
+    that sorts nearby edges together. The result has ``origin``, ``destination``, ``total_cost`` and
+    ``steps``: for each ``edge`` in turn the ``vertex`` that it leaves, its ``step_cost`` and the
+    ``cost_before`` it. Trips between equal or unconnected vertices have no row.
     """
-    edges = materialize(_cheapest_of_parallel(edges))
+    ends = {"source": F.least("source", "target"), "target": F.greatest("source", "target")}
+    edges = edges.where(F.col("source") != F.col("target")).withColumns(ends)
+    edges = materialize(first_per_group(edges, ["source", "target"], ["cost", "edge"]))
     pieces = connected_components(edges.select("source", "target"))
-    edges = edges.join(pieces.toDF("source", "piece"), "source")
-    trips = checkpoint(
+    edges = edges.join(pieces.toDF("source", "region"), "source")
+    trips = materialize(
         trips.select("origin", "destination")
         .where(F.col("origin") != F.col("destination"))
         .distinct()
-        .join(pieces.toDF("origin", "piece"), "origin")
-        .join(pieces.toDF("destination", "piece"), ["destination", "piece"])
+        .join(pieces.toDF("origin", "region"), "origin")
+        .join(pieces.toDF("destination", "region"), ["destination", "region"])
     )
-    demand = trips.groupBy("piece").agg(F.ceil(F.count_distinct("origin") / _ORIGINS_PER_TASK).alias("shares"))
-    workload = materialize(demand.join(edges.groupBy("piece").count(), "piece"))
-    fits_task = F.col("count") <= task_rows(edges.sparkSession)
 
-    paths = _search_in_tasks(edges, trips, workload.where(fits_task).select("piece", "shares"))
-    large = workload.where(~fits_task)
-    if large.isEmpty():
-        return paths
-    large_edges, large_trips = (rows.join(large, "piece", "left_semi") for rows in (edges, trips))
-    return paths.unionByName(_search_by_joins(large_edges, large_trips))
-
-
-def _cheapest_of_parallel(edges: DataFrame) -> DataFrame:
-    ends = [F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")]
-    between = edges.where(F.col("source") != F.col("target")).groupBy(ends)
-    return between.agg(F.min(F.struct("cost", "edge")).alias("best")).select("source", "target", "best.*")
-
-
-def _search_in_tasks(edges: DataFrame, trips: DataFrame, workload: DataFrame) -> DataFrame:
-    partitions = shuffle_partitions(edges.sparkSession)
-
-    def by_share(rows: DataFrame, share, *columns: str):
-        shared = rows.join(workload, "piece").select(F.col("piece").alias("piece"), share.alias("share"), *columns)
-        return shared.repartition(partitions, "piece", "share").groupBy("piece", "share")
+    large = materialize(edges.groupBy("region").count().where(F.col("count") > task_rows(edges.sparkSession)))
+    paths = _search_whole_pieces(edges, trips.join(large, "region", "left_anti"))
+    if not large.isEmpty():
+        far_trips = trips.join(large, "region", "left_semi")
+        paths = paths.unionByName(_search_cut_pieces(rows_matching(edges, far_trips, ["region"]), far_trips))
+    return paths.withColumn("steps", F.reverse("steps")).toDF("origin", "destination", "total_cost", "steps")
+
+
+def _departures(trips: DataFrame, *columns: str) -> DataFrame:
+    """The empty path at each origin."""
+    empty = {"vertex": F.col("origin"), "cost": F.lit(0.0), "steps": F.array().cast(_STEPS)}
+    return trips.groupBy("origin", *columns).agg(F.count("*").alias("destination_count")).withColumns(empty)
+
+
+def _search_whole_pieces(edges: DataFrame, trips: DataFrame) -> DataFrame:
+    seeds = _departures(trips, "region").withColumn("limit", F.lit(math.inf))
+    gateless = edges.withColumn("gates", F.array().cast("array<long>"))
+    return _search_regions(gateless, seeds, trips.withColumnRenamed("destination", "vertex")).drop("region")
+
+
+def _search_cut_pieces(edges: DataFrame, trips: DataFrame) -> DataFrame:
+    edges, regions_at = _cut_into_regions(edges)
+    wanted = trips.select("origin", F.col("destination").alias("vertex"))
+    goals = materialize(wanted.join(regions_at, "vertex"))
+    best = _departures(trips).select(*_PATH.names[1:], F.lit(None).cast(ID).alias("via"), F.lit(True).alias("fresh"))
+    while True:
+        # A path that costs more than the dearest destination of its origin can improve none of them.
+        limit = F.max(F.coalesce("cost", F.lit(math.inf))).alias("limit")
+        limits = wanted.join(best, wanted.columns, "left").groupBy("origin")
+        limits = materialize(limits.agg(limit, F.count("*").alias("destination_count")))
+        seeds = best.where("fresh").join(regions_at, "vertex").join(limits, "origin")
+        seeds = materialize(seeds.where(~F.col("via").eqNullSafe(F.col("region")) & (F.col("cost") <= F.col("limit"))))
+        if seeds.isEmpty():
+            return best.join(wanted, wanted.columns, "left_semi").drop("via", "fresh")
+        offers = _search_regions(edges, seeds, rows_matching(goals, seeds, ["origin", "region"]))
+        offers = offers.withColumnRenamed("region", "via").withColumn("fresh", F.lit(True))
+        candidates = best.withColumn("fresh", F.lit(False)).unionByName(offers)
+        best = materialize(first_per_group(candidates, wanted.columns, ["cost", F.size("steps"), "steps", "fresh"]))
+
+
+def _cut_into_regions(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges with their new ``region`` and their ends that are ``gates``, and each vertex's regions."""
+    numbered = number_rows(edges, ["region", "locality", "edge"])
+    edges = numbered.withColumn("region", F.ceil(F.col("row_no") / task_rows(edges.sparkSession)))
+    regions_at = materialize(edges.select(F.explode(F.array("source", "target")).alias("vertex"), "region").distinct())
+    gates = materialize(regions_at.groupBy("vertex").count().where(F.col("count") > 1).select("vertex"))
+    for end in ("source", "target"):
+        edges = edges.join(gates.toDF(f"{end}_gate"), F.col(end) == F.col(f"{end}_gate"), "left")
+    marked = edges.withColumn("gates", F.array_compact(F.array("source_gate", "target_gate")))
+    return materialize(marked.select("region", "source", "target", "edge", "cost", "gates")), regions_at
+
+
+def _search_regions(edges: DataFrame, seeds: DataFrame, goals: DataFrame) -> DataFrame:
+    """Extend the paths in ``seeds`` through their regions, to the gates and to each origin's ``goals``."""
+    shares = F.ceil(F.count_distinct("origin") / _ORIGINS_PER_TASK).alias("shares")
+    workload = materialize(seeds.groupBy("region").agg(shares))
+
+    def by_share(rows: DataFrame, share: Column, *columns: str) -> GroupedData:
+        key = [F.col("region").alias("region"), share.alias("share")]
+        shared = rows.join(workload, "region").select(*key, *columns)
+        return shared.repartition(shuffle_partitions(rows.sparkSession), "region", "share").groupBy("region", "share")
 
     every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-    edge_groups = by_share(edges, every_share, "source", "target", "edge", "cost")
-    trip_groups = by_share(trips, F.pmod(F.xxhash64("origin"), F.col("shares")), "origin", "destination")
-    return edge_groups.cogroup(trip_groups).applyInArrow(_search_piece, _PATH)
+    own_share = F.pmod(F.xxhash64("origin"), F.col("shares"))
+    networks = by_share(edges, every_share, "source", "target", "edge", "cost", "gates")
+    orders = union_all([seeds, goals])
+    orders = by_share(orders, own_share, "origin", "vertex", "cost", "steps", "limit", "destination_count")
+    return networks.cogroup(orders).applyInArrow(_search_region, _PATH)
 
 
-def _search_piece(edges: pa.Table, trips: pa.Table) -> pa.Table:
-    arcs, wanted = defaultdict(list), defaultdict(set)
-    for source, target, edge, cost in zip(*edges.select(["source", "target", "edge", "cost"]).to_pydict().values()):
+def _search_region(edges: pa.Table, orders: pa.Table) -> pa.Table:
+    arcs, gates, columns = defaultdict(list), set(), edges.select(["source", "target", "edge", "cost", "gates"])
+    for source, target, edge, cost, gate_ends in zip(*columns.to_pydict().values()):
         arcs[source].append((target, edge, cost))
         arcs[target].append((source, edge, cost))
-    for origin, destination in zip(trips["origin"].to_pylist(), trips["destination"].to_pylist()):
-        wanted[origin].add(destination)
-
-    paths = []
-    for origin, destinations in wanted.items():
-        best = _dijkstra(arcs, origin, set(destinations))
-        for destination in destinations:
-            steps, vertex = [], destination
-            while vertex != origin:
-                _, _, edge, vertex, step_cost = best[vertex]
-                steps.append((vertex, edge, step_cost, best[vertex][0]))
-            paths.append(dict(zip(_ARROW_PATH.names, (origin, destination, best[destination][0], steps[::-1]))))
+        gates.update(gate_ends)
+    seeds, goals = defaultdict(dict), defaultdict(set)
+    for order in orders.to_pylist():
+        if order["cost"] is None:
+            goals[order["origin"]].add(order["vertex"])
+        else:
+            seeds[order["origin"]][order["vertex"]] = order
+    paths = [path for origin in seeds for path in _dijkstra(arcs, seeds[origin], goals[origin], gates)]
     return pa.Table.from_pylist(paths, _ARROW_PATH)
 
 
-def _dijkstra(arcs: dict[int, list], origin: int, unreached: set[int]) -> dict[int, tuple]:
-    """Map vertices to (cost, edge count, last edge, previous vertex, last edge's cost)."""
-    best = {origin: (0.0, 0)}
-    queue = [(0.0, 0, origin)]
-    while unreached:
+def _dijkstra(arcs: dict[int, list], seeds: dict[int, dict], goals: set[int], gates: set[int]) -> Iterator[dict]:
+    """The best extensions of one origin's seeds that end at a goal or a gate."""
+    search = next(iter(seeds.values()))
+    limit, unreached = search["limit"], search["destination_count"]
+    # A label is (cost, edge count, last edge, previous vertex, last edge's cost); a seed's lacks the last two.
+    best = {
+        vertex: (seed["cost"], len(seed["steps"]), *[step["edge"] for step in seed["steps"][:1]])
+        for vertex, seed in seeds.items()
+    }
+    queue = sorted((*label[:2], vertex) for vertex, label in best.items())
+    while queue and unreached:
         cost, hops, vertex = heapq.heappop(queue)
         if (cost, hops) != best[vertex][:2]:
             continue
-        unreached.discard(vertex)
+        if vertex in goals or vertex in gates:
+            unreached -= vertex in goals
+            yield {**search, "vertex": vertex, "cost": cost, "steps": _steps_to(vertex, best, seeds)}
         for neighbour, edge, step_cost in arcs[vertex]:
-            offer = (cost + step_cost, hops + 1, edge, vertex, step_cost)
-            if neighbour not in best or offer < best[neighbour]:
+            offer, held = (cost + step_cost, hops + 1, edge, vertex, step_cost), best.get(neighbour)
+            if offer[0] <= limit and (held is None or offer < held):
                 best[neighbour] = offer
-                heapq.heappush(queue, (offer[0], offer[1], neighbour))
-    return best
-
-
-def _search_by_joins(edges: DataFrame, trips: DataFrame) -> DataFrame:
-    """Bellman-Ford from all origins at once, on a table of the best label per origin and vertex."""
-    forward = edges.select("source", "target", "edge", "cost")
-    arcs = forward.union(edges.select("target", "source", "edge", "cost"))
-    arcs = materialize(arcs.toDF("vertex", "next_vertex", "next_edge", "step_cost"))
-
-    def first_labels(vertex: str, cost: float, hops: int) -> DataFrame:
-        return trips.select(
-            "origin",
-            F.col(vertex).alias("vertex"),
-            F.lit(vertex == "destination").alias("wanted"),
-            F.lit(cost).alias("cost"),
-            F.lit(hops).alias("hops"),
-            F.lit(None).cast("long").alias("edge"),
-            F.array().cast(_STEPS).alias("steps"),
-        )
-
-    labels = first_labels("origin", 0.0, 0).distinct().union(first_labels("destination", float("inf"), -1))
-    for hops in itertools.count():
-        labels = materialize(_extend_by_one_edge(labels, arcs, hops))
-        if labels.where(F.col("hops") > hops).isEmpty():
-            return labels.where("wanted").select("origin", "vertex", "cost", "steps").toDF(*_PATH.names)
-
-
-def _extend_by_one_edge(labels: DataFrame, arcs: DataFrame, hops: int) -> DataFrame:
-    wanted, on_frontier = F.col("wanted"), F.col("hops") == hops
-    # A path that already costs as much as the dearest destination of its origin can improve none of them.
-    searches = labels.where(wanted | on_frontier).groupBy("origin")
-    searches = searches.agg(F.max(F.when(wanted, F.col("cost"))).alias("limit"), F.max(on_frontier).alias("active"))
-    labels = labels.join(materialize(searches), "origin")
-
-    step = F.struct("vertex", "next_edge", "step_cost", "cost").cast(_STEPS.elementType)
-    offers = labels.where(on_frontier).join(arcs, "vertex").where(F.col("cost") + F.col("step_cost") < F.col("limit"))
-    offers = offers.select(
-        "origin",
-        F.col("next_vertex").alias("vertex"),
-        F.lit(False).alias("wanted"),
-        (F.col("cost") + F.col("step_cost")).alias("cost"),
-        F.lit(hops + 1).alias("hops"),
-        F.col("next_edge").alias("edge"),
-        F.array_append("steps", step).alias("steps"),
-    )
-    # Only destinations need their steps once the frontier has moved on, and finished searches nothing else.
-    known = labels.where(wanted | F.col("active")).withColumn("steps", F.when(wanted, F.col("steps")))
-    return (
-        offers.unionByName(known.select(offers.columns))
-        .groupBy("origin", "vertex")
-        .agg(F.max(wanted).alias("wanted"), F.min(F.struct("cost", "hops", "edge", "steps")).alias("best"))
-        .select("origin", "vertex", "wanted", "best.*")
-    )
+                if held is None or offer[:2] < held[:2]:
+                    heapq.heappush(queue, (offer[0], offer[1], neighbour))
+
+
+def _steps_to(vertex: int, best: dict[int, tuple], seeds: dict[int, dict]) -> list[dict]:
+    steps = []
+    while len(best[vertex]) > 3:
+        _, _, edge, vertex, step_cost = best[vertex]
+        steps.append({"edge": edge, "vertex": vertex, "step_cost": step_cost, "cost_before": best[vertex][0]})
+    return steps + seeds[vertex]["steps"]

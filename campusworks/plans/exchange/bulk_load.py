@@ -10,7 +10,8 @@ from campusworks.operators.mutations import conform
 from campusworks.plans.term import TERM_CLOSE
 from campusworks.sources.formats import read_files
 from campusworks.sources.schemas import SCHEMAS, SCHOOL_TABLES, id_column
-from campusworks.sources.store import Release, Store
+from campusworks.sources.scratch import materialize
+from campusworks.sources.store import Store
 from campusworks.sources.tables import table_path
 
 # Values for columns that a delivery does not have at all.
@@ -39,7 +40,10 @@ def load_school_tables(
     with store.release() as release:
         loaded: dict[str, DataFrame] = {}
         for table in SCHOOL_TABLES:
-            loaded[table] = _load(release, table, _read_delivery(spark, data_dir, table, defaults), loaded)
+            judged = _with_reason(table, _read_delivery(spark, data_dir, table, defaults), loaded)
+            loaded[table] = judged.where(F.col("reason").isNull()).drop("reason")
+            release.replace(table, loaded[table])
+            release.replace(f"rejected_{table}", judged.where(F.col("reason").isNotNull()))
     return union_all(_load_report(store, table) for table in SCHOOL_TABLES)
 
 
@@ -49,23 +53,17 @@ def _read_delivery(spark: SparkSession, data_dir: str, table: str, defaults: dic
     return conform(read_files(spark, [path], schema).drop(*absent), schema, defaults)
 
 
-def _load(release: Release, table: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
-    """Write a table and its refused rows, and return the rows that were accepted."""
+def _with_reason(table: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
+    """Add the ``reason`` for refusing each row, given the rows of its parents that were loaded."""
     checked = rows
     reasons = [first_violation({name: rows.schema[name].dataType for name in REQUIRED_COLUMNS[table]})]
     for parent in PARENTS.get(table, ()):
         link = id_column(parent)
-        checked = lookup(checked, loaded[parent].select(link), link, f"in_{parent}")
-        reasons.append(F.when(F.col(link).isNotNull() & ~F.col(f"in_{parent}"), f"{link}: unknown"))
-    judged = checked.select(*rows.columns, F.coalesce(*reasons).alias("reason"))
-    release.replace(f"rejected_{table}", judged.where(F.col("reason").isNotNull()))
-
-    accepted = rows.where(reasons[0].isNull())
-    if table in PARENTS:
-        # Taking away the refused rows, which are few, saves joining the parents a second time.
-        accepted = accepted.join(release.read(f"rejected_{table}"), id_column(table), "left_anti")
-    release.replace(table, accepted)
-    return accepted
+        # Only the distinct ids are matched with the parents; the rows themselves meet just the few misses.
+        orphans = materialize(rows.select(link).dropna().distinct().join(loaded[parent], link, "left_anti"))
+        checked = lookup(checked, orphans, link, f"not_in_{parent}")
+        reasons.append(F.when(F.col(f"not_in_{parent}"), f"{link}: unknown"))
+    return checked.select(*rows.columns, F.coalesce(*reasons).alias("reason"))
 
 
 def _load_report(store: Store, table: str) -> DataFrame:

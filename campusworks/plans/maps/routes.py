@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusworks.functions.geometry import is_valid_point, line_geojson, parse_wkt
+from campusworks.functions.geometry import is_valid_point, line_geojson, parse_wkt, z_order
 from campusworks.functions.labels import first_label
 from campusworks.operators.joins import lookup, rows_matching
 from campusworks.operators.nearest import nearest_site
@@ -41,7 +41,8 @@ def find_routes(located: DataFrame, network: Network) -> DataFrame:
     origin, destination = (F.max(F.when(F.col("end") == end, F.col("nearest.vertex"))) for end in ("origin", "target"))
     trips = materialize(snapped.agg(origin.alias("origin"), destination.alias("destination")))
     open_ways = network.links.where(F.col("cost").isNotNull())
-    edges = open_ways.select("way_id", "source.vertex", "target.vertex", "cost").toDF("edge", "source", "target", "cost")
+    edges = open_ways.select("way_id", "source.vertex", "target.vertex", "cost", z_order(F.col("source.geom")))
+    edges = edges.toDF("edge", "source", "target", "cost", "locality")
     return trips.join(materialize(shortest_paths(edges, trips)), ["origin", "destination"])
 
 
@@ -76,4 +77,5 @@ def route_steps(spark: SparkSession, data_dir: str, *, calls: DataFrame | None =
     steps = routes.select("call_id", F.posexplode("steps")).select("call_id", (F.col("pos") + 1).alias("step_no"), "col.*")
     steps = materialize(steps.withColumnRenamed("edge", "way_id"))
     drawn = rows_matching(ways, steps, ["way_id"]).select("way_id", line_geojson(parse_wkt(F.col("wkt"))).alias("geojson"))
-    return steps.join(materialize(drawn), "way_id").select(*steps.columns, "geojson")
+    shown = ["call_id", "step_no", "vertex", "way_id", "step_cost", "cost_before", "geojson"]
+    return steps.join(materialize(drawn), "way_id").select(shown)

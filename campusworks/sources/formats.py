@@ -20,11 +20,12 @@ _CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _OPTIONS = {"parquet": {}, "csv": _CSV, "json": {**_INSTANTS, "ignoreNullFields": "false"}}
+FILE_FORMATS = tuple(_OPTIONS)
 
 
 def _options(file_format: str) -> dict[str, str]:
     if file_format not in _OPTIONS:
-        raise ValueError(f"Unknown file format {file_format!r}; use one of {sorted(_OPTIONS)}.")
+        raise ValueError(f"Unknown file format {file_format!r}; use one of {FILE_FORMATS}.")
     return _OPTIONS[file_format]
 
 
