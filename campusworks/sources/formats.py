@@ -12,6 +12,8 @@ _CSV = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # Left at its default, which is the NUL character, this would drop NULs from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     # A fixed separator stops the parser from rewriting carriage returns inside quoted text.
     "lineSep": "\n",

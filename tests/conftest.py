@@ -48,3 +48,11 @@ def data_dir(tmp_path):
 def output_dir(tmp_path):
     """A folder for what a job publishes."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep Spark from merging the partitions of small inputs, so that their boundaries are exercised."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

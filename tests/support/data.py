@@ -1,13 +1,16 @@
 """Building small data folders, and reading a data folder's tables as plain Python rows."""
 
 import os
+from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from campusworks.sources.schemas import SCHEMAS
 
@@ -49,16 +52,24 @@ def as_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(filled, schema)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of a few rows."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+    return spark.createDataFrame(table)
+
+
 def deliver(data_dir: str | Path, **tables: list[dict]) -> str:
     """Add one file of rows to each of these tables, and return the data folder."""
     for name, rows in tables.items():
         folder = Path(data_dir, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         number = len(list(folder.iterdir()))
-        file = folder / f"delivery-{number}.parquet"
-        pq.write_table(as_table(name, rows), file)
-        # Streams take the oldest file first, and files written in one go may share their time.
-        os.utime(file, (START.timestamp() + number,) * 2)
+        # A running stream must not see half a file, and takes the files in the order of their times.
+        hidden = folder / "_incoming"
+        pq.write_table(as_table(name, rows), hidden)
+        os.utime(hidden, (START.timestamp() + number,) * 2)
+        hidden.rename(folder / f"delivery-{number}.parquet")
     return str(data_dir)
 
 

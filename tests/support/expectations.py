@@ -10,9 +10,10 @@ from urllib.parse import parse_qsl
 import pytest
 from pyspark.sql import DataFrame
 
+from campusworks.plain_sql import statements
 from tests.support import serial
 from tests.support.brute_maps import Roads, coordinates, geodesic, is_valid, pairs_within, wkt_points
-from tests.support.compare import assert_rows, rows
+from tests.support.compare import assert_matches_sql, assert_rows, rows
 from tests.support.data import by_id, load
 
 Check = Callable[[DataFrame, str], None]
@@ -25,6 +26,14 @@ def check(function: Check) -> Check:
     return function
 
 
+def assert_expected(name: str, result: DataFrame, data_dir: str) -> None:
+    """Assert that a job's result agrees with its check here or, failing that, with its SQL statement."""
+    if name in CHECKS:
+        CHECKS[name](result, data_dir)
+    else:
+        assert_matches_sql(result, statements()[name], data_dir)
+
+
 def _about(metres: float) -> object:
     return pytest.approx(metres, rel=2e-3 if metres > 100_000 else 1e-6, abs=1e-3)
 
