@@ -17,7 +17,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campusworks.jobs import JOBS, Job
+from campusworks.jobs import JOBS, Job, required_options
 from campusworks.session import build_session
 from campusworks.sources.formats import FILE_FORMATS, write_files
 from campusworks.streaming.runner import Pace
@@ -53,11 +53,13 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
             parser.add_argument("--files-per-batch", type=int, help="largest batch, in files")
             parser.add_argument("--follow", action="store_true", help="keep running until interrupted")
         elif parameter.kind is parameter.KEYWORD_ONLY and DataFrame not in _alternatives(parameter.annotation):
+            required = parameter.name in required_options(job)
             parser.add_argument(
                 "--" + parameter.name.replace("_", "-"),
                 type=partial(parse_option, parameter.annotation),
+                required=required,
                 default=argparse.SUPPRESS,
-                help=f"default: {parameter.default}".replace("%", "%%"),
+                help=None if required else f"default: {parameter.default}".replace("%", "%%"),
             )
 
 

@@ -38,7 +38,8 @@ def _wkt_pairs(wkt: Column) -> Column:
 
 def _parse_pair(pair: Column) -> Column:
     numbers = F.trim(F.regexp_replace(pair, r"[^\S ]", " "))
-    return point(F.substring_index(numbers, " ", 1).try_cast("double"), F.substring_index(numbers, " ", -1).try_cast("double"))
+    lon, lat = (F.substring_index(numbers, " ", side).try_cast("double") for side in (1, -1))
+    return point(lon, lat)
 
 
 def parse_wkt(wkt: Column) -> Column:

@@ -1,10 +1,11 @@
 """The jobs by subject and name, for the command line and for schedulers."""
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from campusworks.plans.audit import trails
+from campusworks.plans.audit import remote, trails
 from campusworks.plans.enrollment import assignment, courses, students, teachers
 from campusworks.plans.exchange import adhoc, bulk_load, exports, imports
 from campusworks.plans.logs import request_log, traffic
@@ -15,7 +16,7 @@ from campusworks.plans.payments import settlement
 from campusworks.plans.records import catalog, notes, overview, search
 from campusworks.plans.reports import dashboard, grades, revenue, sales_summary
 from campusworks.plans.staff import documents, payroll
-from campusworks.streaming import accounts, checkins, employees, record_changes, requests, sessions
+from campusworks.streaming import accounts, checkins, employees, record_changes, requests, sales, sessions
 
 Job = Callable[..., DataFrame]
 
@@ -91,6 +92,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         trails.student_histories,
         trails.recent_changes,
         trails.students_last_updated,
+        remote.remote_student_audit,
     ),
     "Staff": (
         documents.search_employees,
@@ -116,6 +118,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         locations.update_locations,
         locations.export_map_layers,
         distances.nearby_places,
+        distances.places_near_point,
         distances.services_near_students,
         distances.commute_distances,
         roads.load_way_geometry,
@@ -126,6 +129,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
     ),
     "Streams": (
         requests.ingest_request_logs,
+        requests.ingest_logs_through_outages,
         requests.route_auth_events,
         requests.stream_daily_requests,
         sessions.stream_session_states,
@@ -134,7 +138,14 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         record_changes.stream_enrollment_audit,
         record_changes.stream_grade_summary,
         accounts.stream_account_settlement,
+        sales.stream_fact_changes,
     ),
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in JOBS_BY_SUBJECT.values() for job in jobs}
+
+
+def required_options(job: Job) -> list[str]:
+    """The keyword parameters of a job that have no default."""
+    parameters = inspect.signature(job).parameters.values()
+    return [each.name for each in parameters if each.kind is each.KEYWORD_ONLY and each.default is each.empty]

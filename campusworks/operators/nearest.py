@@ -8,8 +8,8 @@ those cells whose bounding box could still hold the nearest site.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusworks.functions.geometry import planar_distance, planar_length
-from campusworks.operators.proximity import box_gap
+from campusworks.functions.boxes import bounding_box, gap_to_box, sure_reach
+from campusworks.functions.geometry import planar_distance
 from campusworks.session import shuffle_partitions
 from campusworks.sources.scratch import checkpoint, materialize
 
@@ -18,6 +18,7 @@ _BITS_PER_LEVEL = 4
 _LEVELS = 4
 _CELLS_ACROSS = 2 ** (_BITS_PER_LEVEL * _LEVELS)
 _CELL_DEGREES = 360 / _CELLS_ACROSS
+_NEIGHBOUR_OFFSETS = [dx * _CELLS_ACROSS + dy for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
 def nearest_site(probes: DataFrame, sites: DataFrame, site_id: str) -> DataFrame:
@@ -27,23 +28,19 @@ def nearest_site(probes: DataFrame, sites: DataFrame, site_id: str) -> DataFrame
     The sites of a neighbourhood are handled together, so they should keep a minimum spacing, as merged
     road vertices do. Without sites there are no rows.
     """
+
+    def measured(site: Column) -> Column:
+        distance = planar_distance(F.col("geom"), site["geom"]).alias("distance")
+        return F.struct(distance, site[site_id].alias(site_id), site["geom"].alias("geom"))
+
     keys = [name for name in probes.columns if name != "geom"]
-    site = F.struct(F.col(site_id).alias("id"), "geom")
-    closest = F.array_min(
-        F.transform(
-            "sites",
-            lambda candidate: F.struct(
-                planar_distance(F.col("geom"), candidate["geom"]).alias("distance"),
-                candidate["id"].alias(site_id),
-                candidate["geom"].alias("geom"),
-            ),
-        )
-    )
+    site = F.struct(site_id, "geom")
+    probes, sites = (points.withColumn("cell", _finest_cell()) for points in (probes, sites))
 
-    around = F.array(*[_cell_id(0) + (dx * _CELLS_ACROSS + dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    neighbourhoods = sites.withColumn("cell", F.explode(around)).groupBy("cell").agg(F.collect_list(site).alias("sites"))
-    tried = probes.withColumn("cell", _cell_id(0)).join(materialize(neighbourhoods), "cell", "left")
-    tried = checkpoint(tried.select(*keys, "geom", closest.alias("nearest")))
+    around = sites.withColumn("offset", F.explode(F.lit(_NEIGHBOUR_OFFSETS)))
+    neighbourhoods = around.groupBy((F.col("cell") + F.col("offset")).alias("cell"))
+    tried = probes.join(materialize(neighbourhoods.agg(F.collect_list(site).alias("sites"))), "cell", "left")
+    tried = checkpoint(tried.select(*keys, "geom", F.array_min(F.transform("sites", measured)).alias("nearest")))
     # Any site outside the nine cells is at least one cell away.
     proven = F.coalesce(F.col("nearest.distance") < _CELL_DEGREES * 0.999, F.lit(False))
     found = tried.where(proven).select(*keys, "nearest")
@@ -51,48 +48,52 @@ def nearest_site(probes: DataFrame, sites: DataFrame, site_id: str) -> DataFrame
     if remote.isEmpty():
         return found
 
-    cells = sites.groupBy(_cell_id(0).alias("cell")).agg(F.collect_list(site).alias("sites"))
-    candidates = _descend(remote.repartition(shuffle_partitions(probes.sparkSession), *keys), sites)
-    return found.unionByName(candidates.join(cells, "cell").groupBy(*keys).agg(F.min(closest).alias("nearest")))
+    candidates = _descend(remote.repartition(shuffle_partitions(probes.sparkSession), *keys), _pyramid(sites))
+    searched = (
+        candidates.join(sites.select("cell", site.alias("site")), "cell")
+        .withColumn("nearest", measured(F.col("site")))
+        .where(F.col("nearest.distance") <= F.col("bound"))
+        .groupBy(*keys)
+        .agg(F.min("nearest").alias("nearest"))
+    )
+    return found.unionByName(searched)
 
 
-def _cell_id(level: int) -> Column:
-    """The id, unique over all levels, of the cell that holds ``geom``."""
+def _finest_cell() -> Column:
+    """The cell of level 0 that holds ``geom``, with its two indices packed into one number."""
     x = F.least(F.floor((F.col("geom.lon") + 180) / _CELL_DEGREES), F.lit(_CELLS_ACROSS - 1))
-    y = F.floor((F.col("geom.lat") + 90) / _CELL_DEGREES)
-    x, y = (F.shiftright(index, level * _BITS_PER_LEVEL) for index in (x, y))
-    return (x + level * _CELLS_ACROSS) * _CELLS_ACROSS + y
+    return x * _CELLS_ACROSS + F.floor((F.col("geom.lat") + 90) / _CELL_DEGREES)
 
 
-def _descend(probes: DataFrame, sites: DataFrame) -> DataFrame:
-    """One row per probe and finest ``cell`` that may hold its nearest site."""
-    lon, lat = F.col("geom.lon"), F.col("geom.lat")
-    ancestry = [
-        F.struct(F.lit(level).alias("level"), _cell_id(level).alias("child"), _cell_id(level + 1).alias("cell"))
-        for level in range(_LEVELS)
-    ]
-    boxes = sites.select("geom", F.inline(F.array(*ancestry))).groupBy("level", "cell", "child")
-    boxes = boxes.agg(F.min(lon).alias("west"), F.max(lon).alias("east"), F.min(lat).alias("south"), F.max(lat).alias("north"))
-    box = F.struct("child", "west", "east", "south", "north")
-    pyramid = materialize(boxes.groupBy("level", "cell").agg(F.collect_list(box).alias("boxes")))
+def _level_mask(level: int) -> int:
+    """The bits of a finest cell that name the cell above it at a level."""
+    per_axis = _CELLS_ACROSS - 2 ** (level * _BITS_PER_LEVEL)
+    return per_axis * _CELLS_ACROSS + per_axis
+
 
+def _pyramid(sites: DataFrame) -> DataFrame:
+    """For each ``level`` from 1 and each occupied ``cell`` of it, the occupied ``children`` with their boxes."""
+    masks = F.lit([_level_mask(level) for level in range(_LEVELS + 1)])
+    parent, child = (F.col("cell").bitwiseAND(masks[F.col("level") - below]) for below in (0, 1))
+    return materialize(
+        sites.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(_LEVELS))))
+        .groupBy("level", parent.alias("cell"), child.alias("child"))
+        .agg(bounding_box(F.col("geom")).alias("box"))
+        .groupBy("level", "cell")
+        .agg(F.collect_list(F.struct("child", "box")).alias("children"))
+    )
+
+
+def _descend(probes: DataFrame, pyramid: DataFrame) -> DataFrame:
+    """One row per probe and finest ``cell`` that may hold its nearest site."""
     geom = F.col("geom")
-    bound = F.least("bound", F.array_min(F.transform("boxes", lambda box: _sure_reach(box, geom))))
-    promising = F.filter("boxes", lambda box: box_gap(box, geom) <= F.col("bound"))
-    for level in reversed(range(_LEVELS)):
-        children = pyramid.where(F.col("level") == level).drop("level")
-        if level == _LEVELS - 1:
-            probes = probes.withColumn("boxes", children.select("boxes").scalar())
+    bound = F.least("bound", F.array_min(F.transform("children", lambda child: sure_reach(child["box"], geom))))
+    promising = F.filter("children", lambda child: gap_to_box(child["box"], geom) <= F.col("bound"))["child"]
+    for level in range(_LEVELS, 0, -1):
+        cells = pyramid.where(F.col("level") == level).drop("level")
+        if level == _LEVELS:
+            probes = probes.withColumn("children", cells.select("children").scalar())
         else:
-            probes = probes.join(children, "cell")
-        probes = probes.withColumn("bound", bound).withColumn("cell", F.explode(promising["child"])).drop("boxes")
+            probes = probes.join(cells, "cell")
+        probes = probes.withColumn("bound", bound).withColumn("cell", F.explode(promising)).drop("children")
     return probes
-
-
-def _sure_reach(box: Column, geom: Column) -> Column:
-    """A distance within which a bounding box surely has a site, since a site lies on each of its sides."""
-    to_lon = [F.abs(box[side] - geom["lon"]) for side in ("west", "east")]
-    to_lat = [F.abs(box[side] - geom["lat"]) for side in ("south", "north")]
-    return F.least(
-        planar_length(F.least(*to_lon), F.greatest(*to_lat)), planar_length(F.greatest(*to_lon), F.least(*to_lat))
-    )

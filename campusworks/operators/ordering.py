@@ -109,6 +109,7 @@ def _scan_in_slices(
     # What came before a slice enters it as one extra row in front.
     carried = _scan_whole_groups(group, slice_totals, [_SLICE], sums, latest).withColumn(_POSITION, F.lit(-1))
     extended = sliced.unionByName(carried, allowMissingColumns=True)
+    extended = extended.repartitionById(shuffle_partitions(df.sparkSession), _SLICE)
     scanned = _scan_whole_groups([*group, _SLICE], extended, [_POSITION], sums, latest)
     return scanned.where(F.col(_POSITION) >= 0).drop(_SLICE, _POSITION)
 
@@ -135,6 +136,17 @@ def top_k_per_group(
     return numbered.where(F.col(name) <= k).withColumn(name, F.col(name).cast("long"))
 
 
+def distinct_top_k_per_group(df: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
+    """Like :func:`top_k_per_group`, but the copies of a row count once. Rows that tie must be copies.
+
+    Each input partition is trimmed first, so that only its few leading rows need to be made distinct.
+    """
+    rank = F.dense_rank().over(Window.partitionBy(*group, _ORIGIN).orderBy(*order))
+    ranked = df.withColumn(_ORIGIN, F.spark_partition_id()).withColumn(_POSITION, rank)
+    leading = ranked.where(F.col(_POSITION) <= k).select(df.columns)
+    return top_k_per_group(leading.distinct(), group, order, k)
+
+
 def first_per_group(df: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group in ``order``."""
     return top_k_per_group(df, group, order, 1, _POSITION).drop(_POSITION)

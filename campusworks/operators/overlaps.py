@@ -32,21 +32,23 @@ def top_overlaps(memberships: DataFrame, k: int, bucket_size: int = 64, list_siz
     ids. ``bucket_size`` and ``list_size`` say when a bucket is crowded and when a member has too many
     groups; they shift work between the methods and leave the result as it is.
     """
-    memberships = materialize(memberships.toDF("member", "group").distinct())
+    memberships = materialize(memberships.toDF("member", "group"))
     sizes = materialize(memberships.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1))
     busy = materialize(memberships.groupBy("member").count().where(F.col("count") > list_size).select("member"))
     lists = checkpoint(
         memberships.join(busy, "member", "left_anti")
         .join(sizes, "group")
         .groupBy("member")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "group")))["group"].alias("groups"))
+        .agg(F.sort_array(F.collect_list(F.struct("size", "group"))).alias("by_size"))
+        .select("member", F.array_distinct("by_size.group").alias("groups"))
     )
 
     seeds = lists.withColumn("shared", F.explode(F.slice("groups", 1, _SEED_GROUPS)))
     likely = _compare(_buckets(seeds, [F.size("groups").desc(), "member"], _SEED_MEMBERS))
     if not busy.isEmpty():
-        likely = likely.unionByName(_overlaps_of(busy, memberships))
-    best, floor = _keep_best(likely, k)
+        likely = likely.unionByName(_overlaps_of(busy, materialize(memberships.distinct())))
+    # No pair is among these more often than there are seed groups, so that many times k rows hold the best.
+    best, floor = _keep_best(likely.orderBy(_ranking()).limit(_SEED_GROUPS * k), k)
 
     bucket_size = max(bucket_size, k)
     entries = lists.withColumns({"shared": F.slice("groups", 1, 0), "used": F.lit(0)})

@@ -3,24 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusworks.functions.geometry import (
-    EQUATORIAL_RADIUS,
-    is_valid_point,
-    planar_distance,
-    planar_length,
-    position,
-    squared_chord,
-    surface_distance,
-)
-from campusworks.operators.components import connected_components
+from campusworks.functions.geometry import EQUATORIAL_RADIUS, is_valid_point, position, squared_chord, surface_distance
 from campusworks.operators.joins import spread_join
-from campusworks.sources.scratch import materialize
 
 # Cubes are 2**level metres wide. Smaller ones than this would only add copies of the sites.
 _FINEST_LEVEL = 6
-# Just under 1/sqrt(2), so that any two points of one cell are within the tolerance.
-_CELL_PER_TOLERANCE = 0.7
-_CELLS_PER_TILE = 8
 
 
 def within_radius(probes: DataFrame, sites: DataFrame, probe_id: str, site_id: str, radius: Column) -> DataFrame:
@@ -70,58 +57,3 @@ def _cube_id(x: Column, y: Column, z: Column) -> Column:
     """Pack the level and a cube's indices, which stay below 2**18 either way, into one number."""
     span = 2**19
     return ((F.col("_level") * span + x) * span + y) * span + z
-
-
-def cluster_points(points: DataFrame, tolerance: float) -> DataFrame:
-    """Add a ``cluster`` id, equal for points ``geom`` at most ``tolerance`` degrees apart, transitively.
-
-    Distance is planar. Cells are so small that the points of one cell always belong together, so it is
-    cells that are linked, however many points they hold. Their bounding boxes settle most links, and
-    single points are compared only where the boxes leave it open.
-    """
-    if tolerance < 1e-6:
-        raise ValueError("The tolerance must be at least a millionth of a degree.")
-    width = tolerance * _CELL_PER_TOLERANCE
-    lon, lat = F.col("geom.lon"), F.col("geom.lat")
-    points = points.withColumn("_cell", F.floor(lon / width) * 2**32 + F.floor(lat / width))
-    box = F.struct(F.min(lon).alias("west"), F.max(lon).alias("east"), F.min(lat).alias("south"), F.max(lat).alias("north"))
-    near = materialize(_nearby_cells(points.groupBy("_cell").agg(box.alias("box")), tolerance))
-
-    linked = near.where("certain").select("cell_a", "cell_b")
-    doubtful = near.where(~F.col("certain"))
-    if not doubtful.isEmpty():
-        spots = points.select("_cell", "geom").distinct()
-        touching = planar_distance(F.col("spot_a"), F.col("spot_b")) <= tolerance
-        witnesses = doubtful.join(spots.toDF("cell_a", "spot_a"), "cell_a").where(
-            box_gap(F.col("box_b"), F.col("spot_a")) <= tolerance
-        )
-        witnesses = witnesses.join(spots.toDF("cell", "spot_b"), (F.col("cell") == F.col("cell_b")) & touching, "left_semi")
-        linked = linked.union(materialize(witnesses.select("cell_a", "cell_b").distinct()))
-
-    clustered = points.join(connected_components(linked).toDF("_cell", "cluster"), "_cell", "left")
-    return clustered.withColumn("cluster", F.coalesce("cluster", "_cell")).drop("_cell")
-
-
-def box_gap(box: Column, geom: Column) -> Column:
-    """The planar distance from a point to the nearest spot of a box with the sides west to north."""
-    lon_gap = F.greatest(box["west"] - geom["lon"], geom["lon"] - box["east"], F.lit(0.0))
-    lat_gap = F.greatest(box["south"] - geom["lat"], geom["lat"] - box["north"], F.lit(0.0))
-    return planar_length(lon_gap, lat_gap)
-
-
-def _nearby_cells(cells: DataFrame, tolerance: float) -> DataFrame:
-    """Pairs of cells whose boxes come within the tolerance; ``certain`` if even their far corners do."""
-    tile_width = tolerance * _CELL_PER_TOLERANCE * _CELLS_PER_TILE
-    margin = tolerance * (1 + _CELL_PER_TOLERANCE) * 1.01
-    a, b = F.col("box_a"), F.col("box_b")
-    first, second = cells.toDF("cell_a", "box_a"), cells.toDF("cell_b", "box_b")
-    for tile, side in (("tile_x", "west"), ("tile_y", "south")):
-        around = F.sequence(F.floor((a[side] - margin) / tile_width), F.floor((a[side] + margin) / tile_width))
-        first = first.withColumn(tile, F.explode(around))
-        second = second.withColumn(tile, F.floor(b[side] / tile_width))
-
-    sides = (("west", "east"), ("south", "north"))
-    closest = planar_length(*(F.greatest(a[low] - b[high], b[low] - a[high], F.lit(0.0)) for low, high in sides))
-    farthest = planar_length(*(F.greatest(a[high] - b[low], b[high] - a[low]) for low, high in sides))
-    pairs = first.join(second, ["tile_x", "tile_y"]).where((F.col("cell_a") < F.col("cell_b")) & (closest <= tolerance))
-    return pairs.select("cell_a", "cell_b", "box_b", (farthest <= tolerance).alias("certain"))

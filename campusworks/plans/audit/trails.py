@@ -9,7 +9,7 @@ from campusworks.functions.criteria import all_of, contains, during_days, equals
 from campusworks.functions.dates import DateLike, instant_text, utc_day
 from campusworks.functions.labels import first_label
 from campusworks.functions.text import shares_token
-from campusworks.operators.ordering import number_rows_per_group, top_k_per_group
+from campusworks.operators.ordering import distinct_top_k_per_group, number_rows_per_group
 from campusworks.operators.paging import paginate_per_group
 from campusworks.sources.scratch import checkpoint
 from campusworks.sources.tables import read_table, read_tables
@@ -103,9 +103,9 @@ def student_histories(spark: SparkSession, data_dir: str, *, student_id: int | N
 
 def recent_changes(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """List the ``k`` latest changes of each audit trail."""
-    shown = ["op", "stamp", "actor", "student_id", "teacher_id", "course_id", "evaluation_id"]
-    changes = distinct_changes(read_table(spark, data_dir, "record_changes"), "entity", *shown)
-    return top_k_per_group(changes, ["entity"], _newest_first(), k).select("entity", "row_no", "change_id", *shown)
+    shown = ["change_id", "op", "stamp", "actor", "student_id", "teacher_id", "course_id", "evaluation_id"]
+    log = read_table(spark, data_dir, "record_changes").select("entity", *shown)
+    return distinct_top_k_per_group(log, ["entity"], _newest_first(), k).select("entity", "row_no", *shown)
 
 
 def students_last_updated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ ordered or split, and a task that is run again draws the same.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusworks.functions.numbers import quotient
 from campusworks.operators.ordering import Order, number_rows
+from campusworks.session import shuffle_partitions
 from campusworks.sources.store import publish
 from campusworks.sources.tables import read_tables
 
@@ -46,16 +48,34 @@ def sample_course_rosters(
     """Draw distinct random students for every course, and replace the roster table with them.
 
     The students stand in a ring in random order, and each course takes a run of them from a random
-    start. Everyone has the same chance, and the work grows with the seats to fill, not with courses
-    times students. The rosters of different courses are not independent.
+    start. Everyone has the same chance, and only courses and students are shuffled, never the seats.
+    The rosters of different courses are not independent.
     """
     if seats < 1:
         raise ValueError("A roster needs at least one seat.")
     courses, students = read_tables(spark, data_dir, "courses", "students")
     ring_size = max(students.count(), 1)
-    seat_numbers = F.explode(F.sequence(F.lit(1), F.lit(min(seats, ring_size)))).alias("seat_no")
-    position = (F.pmod(_lot(seed, "course_id"), F.lit(ring_size)) + F.col("seat_no")) % ring_size
-    # The seats far outnumber the courses that their size is estimated from, so they must not be broadcast.
-    ring = shuffled_ids(students, "student_id", seed).hint("shuffle_hash")
-    drawn = courses.select("course_id", seat_numbers).withColumn("position", position).join(ring, "position")
-    return publish(spark, output_dir, {"rosters": drawn.drop("position")}).read("rosters")
+    seats = min(seats, ring_size)
+    start = F.pmod(_lot(seed, "course_id"), F.lit(ring_size))
+    rosters = (
+        courses.select("course_id", quotient(start, seats).alias("stretch"), (start % seats).alias("offset"))
+        .repartition(shuffle_partitions(spark), "stretch")
+        .join(_stretches(shuffled_ids(students, "student_id", seed), ring_size, seats), "stretch")
+        .select("course_id", F.posexplode(F.slice("student_ids", F.col("offset").cast("int") + 1, seats)))
+        .select("course_id", (F.col("pos") + 1).alias("seat_no"), F.col("col").alias("student_id"))
+    )
+    return publish(spark, output_dir, {"rosters": rosters}).read("rosters")
+
+
+def _stretches(ring: DataFrame, ring_size: int, seats: int) -> DataFrame:
+    """Overlapping lists of two rosters' length, one every ``seats`` positions, so any run lies within one."""
+    position = F.col("position")
+    wrapped = ring.where(position < seats).withColumn("position", position + ring_size)
+    own = quotient(position, seats)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "student_id")))["student_id"]
+    return (
+        ring.unionByName(wrapped)
+        .withColumn("stretch", F.explode(F.array(own - 1, own)))
+        .groupBy("stretch")
+        .agg(in_order.alias("student_ids"))
+    )

@@ -104,8 +104,8 @@ def parse_request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     in_query = F.col("query_string").rlike("[^&]")
     pairs = F.when(in_query, query_pairs(F.col("query_string"))).otherwise(members(F.col("json_body")))
     origin = F.when(in_query, "query").otherwise("body").alias("origin")
-    written = requests.where(in_query | F.col("json_body").isNotNull()).select("request_id", origin, F.posexplode(pairs))
-    parameters = written.select(
+    with_parameters = requests.where(in_query | F.col("json_body").isNotNull())
+    parameters = with_parameters.select("request_id", origin, F.posexplode(pairs)).select(
         "request_id",
         F.col("col.key").alias("param_name"),
         F.col("col.value").alias("param_value"),

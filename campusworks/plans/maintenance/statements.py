@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusworks.functions.dates import InstantLike, instant
-from campusworks.functions.grades import grade_totals, mean_grade
-from campusworks.operators.joins import union_all
+from campusworks.functions.grades import grade_totals, mean_grade, summed_totals
+from campusworks.operators.joins import lookup, union_all
 from campusworks.operators.mutations import delete_keys, delete_where, insert_rows, update_where, with_serial_ids
 from campusworks.plans.term import TERM_CLOSE
 from campusworks.sources.scratch import materialize
@@ -15,6 +15,8 @@ from campusworks.sources.store import Store, publish
 from campusworks.sources.tables import read_calls, read_table, read_tables
 
 REGISTRAR = "registrar"
+# The stages of the enrollment life cycle.
+_ENROLLED, _GRADED, _LEAVERS_DELETED, _NEWEST_DELETED = 1, 2, 3, 4
 
 
 def bulk_statement_audit(
@@ -74,9 +76,9 @@ def enrollment_lifecycle(
         .join(courses, "course_id", "left_semi")
     )
     added = materialize(with_serial_ids(pairs, "enrollment_id", ["student_id", "course_id"], enrollments))
-    first_new_id = added.agg(F.min("enrollment_id")).first()[0]
+    is_new = F.col("enrollment_id") >= added.agg(F.min("enrollment_id")).first()[0]
     enrolled = insert_rows(enrollments, added, {"modified_at": instant(run_time)})
-    graded = update_where(enrolled.table, F.col("enrollment_id") >= first_new_id, {"grade": F.lit(grade)})
+    graded = update_where(enrolled.table, is_new, {"grade": F.lit(grade)})
 
     leavers = materialize(added.select("student_id").distinct())
     left, dropped = delete_keys(students, leavers), delete_keys(graded.table, leavers)
@@ -92,13 +94,29 @@ def enrollment_lifecycle(
         "lifecycle_enrollment_audit": union_all(statement.audit(run_time, actor) for statement in stages),
     }
     publish(spark, output_dir, tables)
-    return _course_figures(courses, [enrollments, *[statement.table for statement in stages]])
 
+    gone_at = F.when(F.col("leaves"), _LEAVERS_DELETED).when(is_newest, _NEWEST_DELETED)
+    fates = lookup(graded.table, leavers, "student_id", "leaves").withColumns({"is_new": is_new, "gone_at": gone_at})
+    return _course_figures(courses, fates)
 
-def _course_figures(courses: DataFrame, versions: list[DataFrame]) -> DataFrame:
-    """Every course's size and mean grade in each of several versions of the enrollments."""
-    staged = union_all(rows.withColumn("stage", F.lit(stage)) for stage, rows in enumerate(versions))
-    totals = staged.groupBy("course_id", "stage").agg(*grade_totals())
-    grid = courses.select("course_id", F.explode(F.lit(list(range(len(versions))))).alias("stage"))
-    enrolled = F.coalesce("row_count", F.lit(0)).alias("enrolled")
-    return grid.join(totals, ["course_id", "stage"], "left").select("course_id", "stage", enrolled, mean_grade())
+
+def _course_figures(courses: DataFrame, fates: DataFrame) -> DataFrame:
+    """Every course's size and mean grade at each stage, from when its enrollments come and go."""
+    stage, is_new = F.col("stage"), F.coalesce("is_new", F.lit(False))
+    every_stage = F.explode(F.sequence(F.lit(0), F.lit(_NEWEST_DELETED)))
+    present = (~is_new | (stage >= _ENROLLED)) & (F.col("gone_at").isNull() | (stage < F.col("gone_at")))
+    has_grade = ~is_new | (stage >= _GRADED)
+    totals = (
+        fates.groupBy("course_id", "is_new", "gone_at")
+        .agg(*grade_totals())
+        .withColumn("stage", every_stage)
+        .where(present)
+        .withColumns({name: F.when(has_grade, F.col(name)) for name in ("grade_count", "grade_hundredths")})
+        .groupBy("course_id", "stage")
+        .agg(*summed_totals())
+    )
+    return (
+        courses.withColumn("stage", every_stage)
+        .join(totals, ["course_id", "stage"], "left")
+        .select("course_id", "stage", F.coalesce("row_count", F.lit(0)).alias("enrolled"), mean_grade())
+    )

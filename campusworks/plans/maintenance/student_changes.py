@@ -12,6 +12,8 @@ from campusworks.sources.schemas import ID, MONEY
 from campusworks.sources.store import publish
 from campusworks.sources.tables import read_tables
 
+PUBLIC_COLUMNS = ("student_id", "first_name", "last_name", "street_address", "birthday", "balance", "modified_at")
+
 
 def apply_student_changes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Apply the logged inserts, updates and deletes of students in the order of their stamps.
@@ -37,4 +39,4 @@ def apply_student_changes(spark: SparkSession, data_dir: str, *, output_dir: str
         "rejected_student_changes": invalid.unionByName(clashes),
     }
     merged = publish(spark, output_dir, tables).read("students")
-    return merged.select("student_id", "first_name", "last_name", "street_address", "birthday", "balance", "modified_at")
+    return merged.select(*PUBLIC_COLUMNS)

@@ -12,7 +12,7 @@ from campusworks.functions.geometry import (
     position,
     surface_distance,
 )
-from campusworks.operators.ordering import number_rows_per_group
+from campusworks.operators.ordering import number_rows, number_rows_per_group
 from campusworks.operators.proximity import within_radius
 from campusworks.sources.scratch import materialize
 from campusworks.sources.tables import read_calls, read_table, read_tables
@@ -24,7 +24,11 @@ _PLACE = ("place_id", "place_name", "place_kind")
 
 
 def nearby_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for every proximity call the places within its radius, nearest first."""
+    """List for every proximity call the places within its radius, nearest first.
+
+    Also leaves the same search in the session for SQL users; see :func:`register_places_near`.
+    """
+    register_places_near(spark, data_dir)
     calls = read_calls(spark, data_dir, "nearby").select("call_id", F.struct("lon", "lat").alias("geom"), "radius_m")
     places = read_table(spark, data_dir, "places").select(*_PLACE, "geom")
     found = within_radius(calls, places, "call_id", "place_id", F.coalesce("radius_m", F.lit(DEFAULT_RADIUS_M)))
@@ -82,3 +86,12 @@ def register_places_near(spark: SparkSession, data_dir: str) -> None:
         )
         WHERE distance_m <= radius AND NOT isnan(radius) AND abs(lat) <= 90 AND abs(lon) <= 180
     """)
+
+
+def places_near_point(
+    spark: SparkSession, data_dir: str, *, lat: float = 39.6, lon: float = 0.0, radius_m: float = DEFAULT_RADIUS_M
+) -> DataFrame:
+    """List the places around one point, nearest first, through the SQL table function."""
+    register_places_near(spark, data_dir)
+    found = spark.sql("SELECT * FROM places_near(?, ?, ?)", args=[lat, lon, radius_m])
+    return number_rows(found, ["distance_m", "place_id"])

@@ -53,7 +53,8 @@ def update_locations(spark: SparkSession, data_dir: str, *, output_dir: str | No
     """
     kind = F.coalesce("subject_kind", F.lit(MOVABLE_KINDS[0]))
     key = ["kind", "record_id"]
-    calls = read_calls(spark, data_dir, "locate").withColumns({"kind": kind, "record_id": id_of_kind(kind, MOVABLE_KINDS)})
+    calls = read_calls(spark, data_dir, "locate")
+    calls = calls.withColumns({"kind": kind, "record_id": id_of_kind(kind, MOVABLE_KINDS)})
     refusals = {
         "bad_kind": ~kind.isin(*MOVABLE_KINDS),
         "missing_input": F.col("record_id").isNull() | F.col("lon").isNull() | F.col("lat").isNull(),
@@ -69,7 +70,8 @@ def update_locations(spark: SparkSession, data_dir: str, *, output_dir: str | No
 
     def moved(name: str, table: DataFrame) -> DataFrame:
         own = moves.where(F.col("kind") == name).withColumnRenamed("record_id", f"{name}_id")
-        return table.join(own, f"{name}_id", "left").withColumn("geom", F.coalesce("moved_to", "geom")).select(table.columns)
+        joined = table.join(own, f"{name}_id", "left")
+        return joined.withColumn("geom", F.coalesce("moved_to", "geom")).select(table.columns)
 
     tables = read_tables(spark, data_dir, *[f"{name}s" for name in MOVABLE_KINDS])
     publish(spark, output_dir, {f"{name}s": moved(name, table) for name, table in zip(MOVABLE_KINDS, tables)})

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from campusworks.functions.geometry import is_valid_point, is_wkt, line_ends, line_geojson, parse_wkt, point_geojson
 from campusworks.functions.labels import first_label
 from campusworks.functions.numbers import is_finite
+from campusworks.operators.clustering import cluster_points
 from campusworks.operators.nearest import nearest_site
 from campusworks.operators.ordering import first_per_group, number_rows
-from campusworks.operators.proximity import cluster_points
 from campusworks.sources.scratch import materialize
 from campusworks.sources.store import Store, publish
 from campusworks.sources.tables import read_table, read_tables

@@ -21,8 +21,10 @@ ORIGIN_KINDS = ("student", "teacher")
 TARGET_KINDS = ("place", "course")
 
 
-def locate_route_calls(spark: SparkSession, data_dir: str, calls: DataFrame) -> DataFrame:
+def locate_route_calls(spark: SparkSession, data_dir: str, calls: DataFrame | None = None) -> DataFrame:
     """Each call with its ``origin`` and ``target`` points, or the ``refusal`` that says why it has none."""
+    if calls is None:
+        calls = read_calls(spark, data_dir, "route")
     refusals: dict[str, Column] = {}
     for end, kind_column, kinds in (("origin", "subject_kind", ORIGIN_KINDS), ("target", "target_kind", TARGET_KINDS)):
         key = [f"{end}_is", f"{end}_id"]
@@ -46,10 +48,6 @@ def find_routes(located: DataFrame, network: Network) -> DataFrame:
     return trips.join(materialize(shortest_paths(edges, trips)), ["origin", "destination"])
 
 
-def _located_calls(spark: SparkSession, data_dir: str, calls: DataFrame | None) -> DataFrame:
-    return checkpoint(locate_route_calls(spark, data_dir, read_calls(spark, data_dir, "route") if calls is None else calls))
-
-
 def plan_routes(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, calls: DataFrame | None = None
 ) -> DataFrame:
@@ -58,7 +56,7 @@ def plan_routes(
     ``calls`` is a table of requests shaped like ``service_calls``; by default, those waiting there.
     The answers are published, refusals included.
     """
-    located = _located_calls(spark, data_dir, calls)
+    located = checkpoint(locate_route_calls(spark, data_dir, calls))
     routes = find_routes(located, road_network(read_table(spark, data_dir, "ways")))
     cost = F.col("total_cost")
     answers = located.join(routes.select("call_id", cost), "call_id", "left").select(
@@ -73,9 +71,13 @@ def plan_routes(
 def route_steps(spark: SparkSession, data_dir: str, *, calls: DataFrame | None = None) -> DataFrame:
     """List the least-cost path of every answerable route call, way by way, with the geometry to draw."""
     ways = read_table(spark, data_dir, "ways")
-    routes = find_routes(_located_calls(spark, data_dir, calls), road_network(ways))
-    steps = routes.select("call_id", F.posexplode("steps")).select("call_id", (F.col("pos") + 1).alias("step_no"), "col.*")
-    steps = materialize(steps.withColumnRenamed("edge", "way_id"))
-    drawn = rows_matching(ways, steps, ["way_id"]).select("way_id", line_geojson(parse_wkt(F.col("wkt"))).alias("geojson"))
+    routes = find_routes(locate_route_calls(spark, data_dir, calls), road_network(ways))
+    steps = materialize(
+        routes.select("call_id", F.posexplode("steps"))
+        .select("call_id", (F.col("pos") + 1).alias("step_no"), "col.*")
+        .withColumnRenamed("edge", "way_id")
+    )
+    geojson = line_geojson(parse_wkt(F.col("wkt"))).alias("geojson")
+    drawn = materialize(rows_matching(ways, steps, ["way_id"]).select("way_id", geojson))
     shown = ["call_id", "step_no", "vertex", "way_id", "step_cost", "cost_before", "geojson"]
-    return steps.join(materialize(drawn), "way_id").select(shown)
+    return steps.join(drawn, "way_id").select(shown)

@@ -51,7 +51,9 @@ def propose_transfers(calls: DataFrame, accounts: DataFrame) -> DataFrame:
     return _proposal(calls, amount, refusals, [debit, credit])
 
 
-def with_enrollment_facts(calls: DataFrame, accounts: DataFrame, courses: DataFrame, enrollments: DataFrame) -> DataFrame:
+def with_enrollment_facts(
+    calls: DataFrame, accounts: DataFrame, courses: DataFrame, enrollments: DataFrame
+) -> DataFrame:
     """Enrollment calls with the ``balance``, ``price`` and ``seats``, and whether they are ``enrolled``."""
     pair = ["student_id", "course_id"]
     existing = materialize(rows_matching(enrollments.select(pair), calls, pair).distinct())

@@ -37,7 +37,7 @@ def settle_enrollments(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 
 def screen_enrollment_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each enrollment call on its own against the current records, without seats, changing nothing."""
+    """Check each enrollment call on its own against the current records, without seats, changing nothing."""
     tables = read_tables(spark, data_dir, "students", "courses", "enrollments")
     calls = with_enrollment_facts(read_calls(spark, data_dir, ENROLL), *tables)
     shortfalls = {"low_balance": F.col("balance") < F.col("price"), "already_enrolled": F.col("enrolled")}

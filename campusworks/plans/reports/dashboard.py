@@ -37,7 +37,8 @@ def grade_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         cube.where((F.col("row_count") > 0) | (F.col("group_level") == "all"))
         .fillna(SUBTOTAL_LABEL, ["course_name", "teacher_name"])
-        .select("group_level", "course_name", "teacher_name", rounded_mean_grade(), F.col("row_count").alias("enrolled"))
+        .withColumnRenamed("row_count", "enrolled")
+        .select("group_level", "course_name", "teacher_name", rounded_mean_grade(), "enrolled")
     )
 
 
@@ -48,7 +49,9 @@ def course_ranking_charts(spark: SparkSession, data_dir: str, *, k: int = 10) ->
         "enrollment": top_k(names, [F.desc("enrolled"), "course_name"], k),
         "grade": top_k(names.where(F.col("enrolled") > 0), [F.desc_nulls_last("mean_grade"), "course_name"], k),
     }
-    return union_all(rows.select(F.lit(chart).alias("chart"), "row_no", *names.columns) for chart, rows in charts.items())
+    return union_all(
+        rows.select(F.lit(chart).alias("chart"), "row_no", *names.columns) for chart, rows in charts.items()
+    )
 
 
 def enrollment_rollup(courses: DataFrame, enrollments: DataFrame) -> DataFrame:

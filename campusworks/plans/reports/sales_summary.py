@@ -10,14 +10,10 @@ from pyspark.sql.types import DecimalType, IntegerType, LongType
 
 from campusworks.functions.numbers import from_hundredths, hundredths
 from campusworks.plans.reports.revenue import SALE_PRECISION, sales
-from campusworks.sources.schemas import record
+from campusworks.sources.schemas import SALES_FACT, record
 from campusworks.sources.store import Release, Store
 from campusworks.sources.tables import read_table
 
-FACT = record(
-    time_key=IntegerType(), amount_sold=DecimalType(12, 2), units_sold=LongType(), amount_cost=DecimalType(12, 2)
-)
-FACT_CHANGE = record(before=FACT, after=FACT)
 SUMMARY = record(
     time_key=IntegerType(), amount_sold=DecimalType(15, 2), units_sold=LongType(), amount_cost=DecimalType(15, 2)
 )
@@ -38,8 +34,13 @@ def with_sales_fact(order_lines: DataFrame) -> DataFrame:
     """The order lines that have a date and plausible measures, each with its ``fact``."""
     units = F.col("l_quantity").try_cast("long")
     plausible = (F.abs("l_extendedprice") <= LARGEST_MEASURE) & (F.abs("l_quantity") <= LARGEST_MEASURE)
-    values = (time_key(F.col("sale_date")), from_hundredths(F.col("cents"), SALE_PRECISION), units, units * STANDARD_UNIT_COST)
-    fact = F.struct(*[value.cast(field.dataType).alias(field.name) for value, field in zip(values, FACT)])
+    values = {
+        "time_key": time_key(F.col("sale_date")),
+        "amount_sold": from_hundredths(F.col("cents"), SALE_PRECISION),
+        "units_sold": units,
+        "amount_cost": units * STANDARD_UNIT_COST,
+    }
+    fact = F.struct(*[values[field.name].cast(field.dataType).alias(field.name) for field in SALES_FACT])
     return sales(order_lines.where(F.col("l_shipdate").isNotNull() & plausible)).withColumn("fact", fact)
 
 
@@ -80,7 +81,8 @@ def add_fact_changes(release: Release, changes: DataFrame) -> None:
     day = F.coalesce("after.time_key", "before.time_key")
     differences = _per_day(changes.where(~_moves_to_another_day()), day, {name: new[name] - old[name] for name in new})
     release.create("sales_summary", SUMMARY)
-    release.replace("sales_summary", _summarize(differences.union(release.read("sales_summary")), F.struct(SUMMARY.names)))
+    days = release.read("sales_summary").unionByName(differences)
+    release.replace("sales_summary", _summarize(days, F.struct(SUMMARY.names)))
 
 
 def apply_fact_changes(store: Store, changes: DataFrame, batch_id: int) -> DataFrame:

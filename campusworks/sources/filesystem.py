@@ -9,6 +9,7 @@ class Folder:
     """A folder on the file system that the cluster shares."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self.location = location
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_type(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -19,13 +20,6 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
-    def create_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._path):
-            raise FileExistsError(self._path.toString())
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
-
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._files.open(self._path_type(self._path, name))
@@ -45,3 +39,17 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name, which is removed when the application ends if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now, with everything in it."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -10,6 +10,7 @@ _INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXXXX"}
 _CSV = {
     **_INSTANTS,
     "header": "true",
+    "enforceSchema": "false",
     "encoding": "UTF-8",
     "escape": '"',
     # Left at its default, which is the NUL character, this would drop NULs from quoted text.

@@ -30,6 +30,9 @@ INSTANT = TimestampType()
 MONEY = DecimalType(10, 2)
 GRADE = DecimalType(10, 2)
 POINT = record(lon=DOUBLE, lat=DOUBLE)
+SALES_FACT = record(
+    time_key=INTEGER, amount_sold=DecimalType(12, 2), units_sold=LongType(), amount_cost=DecimalType(12, 2)
+)
 
 # Longest name or address that the school's tables accept, in code points.
 MAX_TEXT_LENGTH = 255
@@ -166,6 +169,7 @@ SCHEMAS = {
         l_shipdate=TimestampNTZType(),
     ),
     "part": record(p_partkey=ID, p_type=TEXT),
+    "fact_changes": record(before=SALES_FACT, after=SALES_FACT),
 }
 
 # The tables of records, parents before their children.

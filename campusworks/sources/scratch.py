@@ -1,18 +1,23 @@
 """Intermediate results that outlive the executors which computed them.
 
-Everything goes under the shared folder that the cluster names in ``spark.checkpoint.dir``.
+Everything goes under the shared folder that the cluster names in ``spark.checkpoint.dir``, into one
+folder that the application makes for itself and that is removed when the application ends.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campusworks.sources.filesystem import Folder
+from campusworks.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_tables_folders: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -25,19 +30,29 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    root = _checkpoint_root(spark)
+    if root not in _application_folders:
+        _application_folders[root] = TemporaryFolder(spark, root)
+    return _application_folders[root]
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, still absent folder in the shared scratch space."""
-    return f"{_checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    parent = _scope.get() or _application_folder(spark)
+    return f"{parent.location}/{label}-{uuid.uuid4().hex}"
 
 
-def _tables_folder(spark: SparkSession) -> str:
-    """The application's own folder for scratch tables, which goes when the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _tables_folders:
-        folder = scratch_folder(spark, "tables")
-        Folder(spark, folder).create_temporary()
-        _tables_folders[application] = folder
-    return _tables_folders[application]
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block takes as soon as it ends, as a long-running stream must."""
+    folder = TemporaryFolder(spark, _application_folder(spark).location)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -54,7 +69,6 @@ def materialize(df: DataFrame) -> DataFrame:
     small enough and otherwise splits the hot partitions of a shuffle join, which it cannot do while
     one side is an aggregation in flight.
     """
-    spark = df.sparkSession
-    folder = f"{_tables_folder(spark)}/{uuid.uuid4().hex}"
+    folder = scratch_folder(df.sparkSession, "table")
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -177,8 +177,8 @@ class Release(Snapshot):
 class Store(Snapshot):
     """A folder of published tables, seen at the version that was newest when it was opened.
 
-    Without a ``root`` it is a new folder in the shared scratch space. A store has one writer at a
-    time: publishing on top of a version that is no longer the newest raises ``FileExistsError``.
+    Without a ``root`` it lies in the scratch space and goes when the application ends. A store has one
+    writer at a time: publishing on top of a version that is no longer the newest raises ``FileExistsError``.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from campusworks.plans.payments.books import open_books, serve_calls
 from campusworks.plans.payments.rules import CALL_COLUMNS, ENROLL, TRANSFER
-from campusworks.streaming.runner import Pace, read_feed, stream_to_store
+from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_to_store
 
 
 def stream_account_settlement(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Settle transfers and enrollment calls against the same balances, and return every student's account.
 
@@ -20,6 +20,10 @@ def stream_account_settlement(
     """
     services = (TRANSFER, ENROLL)
     books = open_books(spark, data_dir, output_dir, services)
-    calls = read_feed(spark, data_dir, "service_calls", pace).where(F.col("service").isin(*services))
-    stream_to_store(calls.select(*CALL_COLUMNS, "amount"), books, "calls", partial(serve_calls, services=services), pace)
+    calls = (
+        read_feed(spark, data_dir, "service_calls", pace)
+        .where(F.col("service").isin(*services))
+        .select(*CALL_COLUMNS, "amount")
+    )
+    stream_to_store(calls, books, "calls", partial(serve_calls, services=services), pace)
     return books.read("accounts")

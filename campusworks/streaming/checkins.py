@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from campusworks.functions.geometry import is_valid_point, point
 from campusworks.functions.labels import first_label
-from campusworks.sources.scratch import scratch_folder
-from campusworks.streaming.runner import Pace, read_feed, stream_to_files
+from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_to_files
 
 
 def ingest_checkin_points(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Save the valid positions among the streaming check-in calls, and return the verdict on each call.
 
@@ -21,6 +20,6 @@ def ingest_checkin_points(
     geom = point(F.col("lon"), F.col("lat"))
     refusals = {"missing_input": F.col("lon").isNull() | F.col("lat").isNull(), "bad_point": ~is_valid_point(geom)}
     judged = calls.select("call_id", "called_at", geom.alias("geom"), first_label(refusals, "saved").alias("verdict"))
-    stored = stream_to_files(judged, output_dir or scratch_folder(spark, "checkins"), "checkins", "verdict", pace)
+    stored = stream_to_files(judged, output_dir, "checkins", "verdict", pace)
     saved = [F.when(F.col("verdict") == "saved", F.col("geom")[axis]).alias(axis) for axis in ("lon", "lat")]
     return stored.select("call_id", "called_at", "verdict", *saved)

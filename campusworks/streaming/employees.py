@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from campusworks.operators.joins import rows_matching
 from campusworks.plans.staff.documents import documents, field_versions, latest_versions
 from campusworks.sources.store import Release, Store
-from campusworks.streaming.runner import Pace, read_feed, stream_to_store
+from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_to_store
 
 
 def build_employee_index(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Merge puts and patches into the stored collection as they stream in, and return its documents.
 

@@ -19,11 +19,13 @@ from campusworks.sources.schemas import GRADE
 from campusworks.sources.scratch import checkpoint, materialize
 from campusworks.sources.store import Release, Store
 from campusworks.sources.tables import read_tables
-from campusworks.streaming.runner import Pace, read_feed, stream_to_store
+from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_to_store
 
 
-def _change_feed(spark: SparkSession, data_dir: str, entity: str, key: list[str], pace: Pace) -> DataFrame:
-    return read_feed(spark, data_dir, "record_changes", pace).where(F.col("entity") == entity).dropna(subset=key)
+def _changes_of(log: DataFrame, entity: str, key: list[str], values: list[str]) -> DataFrame:
+    """The changes of one entity that have a whole key."""
+    own = log.where(F.col("entity") == entity).dropna(subset=key)
+    return own.select("change_id", "op", "stamp", "actor", *key, *values)
 
 
 def _first_deliveries(release: Release, seen_table: str, batch: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def _first_deliveries(release: Release, seen_table: str, batch: DataFrame) -> Da
 
 
 def stream_enrollment_audit(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Apply streaming changes to the stored enrollments, and return the audit trail of those that took effect.
 
@@ -43,7 +45,7 @@ def stream_enrollment_audit(
     """
     enrollments, students, courses = read_tables(spark, data_dir, "enrollments", "students", "courses")
     key = ["student_id", "course_id"]
-    feed = _change_feed(spark, data_dir, "enrollment", key, pace).select("change_id", "op", "stamp", "actor", *key, "grade")
+    feed = _changes_of(read_feed(spark, data_dir, "record_changes", pace), "enrollment", key, ["grade"])
 
     def apply_batch(release: Release, batch: DataFrame) -> None:
         changes = _first_deliveries(release, "seen_enrollment_changes", batch)
@@ -73,7 +75,7 @@ def stream_enrollment_audit(
 
 
 def stream_grade_summary(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each student's mean grade current as marks are added, corrected and withdrawn, and return them.
 
@@ -81,8 +83,8 @@ def stream_grade_summary(
     touches and adds their new ones, so only those students are computed again.
     """
     evaluations, enrollments, students = read_tables(spark, data_dir, "evaluations", "enrollments", "students")
-    key = ["evaluation_id"]
-    feed = _change_feed(spark, data_dir, "evaluation", key, pace)
+    key, values = ["evaluation_id"], ["enrollment_id", "grade"]
+    feed = _changes_of(read_feed(spark, data_dir, "record_changes", pace), "evaluation", key, values)
 
     def per_enrollment(marks: DataFrame) -> DataFrame:
         return marks.groupBy("enrollment_id").agg(*grade_totals())
@@ -96,8 +98,9 @@ def stream_grade_summary(
         final = materialize(replay_changes(stored, changes, key, updatable=["grade"]).final_rows)
         release.merge("evaluations", final, key)
 
-        withdrawn = per_enrollment(stored.join(final, key, "left_semi")).withColumns({name: -F.col(name) for name in TOTALS})
-        differences = materialize(per_student(per_enrollment(final.where(~F.col("deleted"))).unionByName(withdrawn)))
+        old_marks, new_marks = stored.join(final, key, "left_semi"), final.where(~F.col("deleted"))
+        withdrawn = per_enrollment(old_marks).withColumns({name: -F.col(name) for name in TOTALS})
+        differences = materialize(per_student(per_enrollment(new_marks).unionByName(withdrawn)))
         before = release.read("live_grade_summary").join(differences, "student_id", "left_semi")
         after = differences.unionByName(before.select(differences.columns)).groupBy("student_id").agg(*summed_totals())
         rows = after.select("*", rounded_mean_grade(), (F.col("row_count") == 0).alias("deleted"))
@@ -108,6 +111,6 @@ def stream_grade_summary(
         # The log can carry wider grades than the delivered table, so the stored copy is widened to match.
         release.seed("evaluations", evaluations.withColumn("grade", F.col("grade").cast(GRADE)))
         release.seed("live_grade_summary", per_student(per_enrollment(evaluations)).select("*", rounded_mean_grade()))
-    marks = feed.select("change_id", "op", "stamp", *key, "enrollment_id", "grade")
-    stream_to_store(marks, store, "evaluation_changes", apply_batch, pace)
-    return store.read("live_grade_summary").select("student_id", "mean_grade", F.col("row_count").alias("evaluation_count"))
+    stream_to_store(feed, store, "evaluation_changes", apply_batch, pace)
+    summary = store.read("live_grade_summary")
+    return summary.select("student_id", "mean_grade", F.col("row_count").alias("evaluation_count"))

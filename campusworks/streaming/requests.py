@@ -6,14 +6,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from campusworks.plans.logs.request_log import LOG_FOLDER, enrich_with_users, normalize_requests, request_time
-from campusworks.sources.schemas import DATE, record
-from campusworks.sources.scratch import scratch_folder
 from campusworks.sources.store import Release, Store
 from campusworks.sources.tables import read_table
-from campusworks.streaming.runner import Pace, read_feed, run_stream, stream_to_files, stream_to_store
+from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, run_stream, stream_to_files, stream_to_store
 
 AUTH_EVENTS = ("register", "login", "logout")
 
@@ -21,7 +18,7 @@ logger = logging.getLogger(__name__)
 
 
 def ingest_request_logs(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Stream raw requests into the stored request log, normalized and with each user's record.
 
@@ -29,47 +26,58 @@ def ingest_request_logs(
     """
     requests = read_feed(spark, data_dir, "web_requests", pace)
     log = enrich_with_users(normalize_requests(requests), read_table(spark, data_dir, "students"))
-    output_dir = output_dir or scratch_folder(spark, "log")
     return stream_to_files(log, output_dir, LOG_FOLDER, "log_date", pace).drop("log_date")
 
 
 def route_auth_events(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Stream registrations, logins and logouts into a folder each, and return the three lists."""
-    events = read_feed(spark, data_dir, "web_requests", pace).where(F.col("auth_event").isin(*AUTH_EVENTS))
-    events = events.select("auth_event", "request_id", request_time().alias("ts"), "student_id", "session_id")
-    output_dir = output_dir or scratch_folder(spark, "auth")
-    return stream_to_files(events, output_dir, "auth_events", "auth_event", pace).select(events.columns)
+    events = (
+        read_feed(spark, data_dir, "web_requests", pace)
+        .where(F.col("auth_event").isin(*AUTH_EVENTS))
+        .select("auth_event", "request_id", request_time().alias("ts"), "student_id", "session_id")
+    )
+    return stream_to_files(events, output_dir, "auth_events", "auth_event", pace)
 
 
 def stream_daily_requests(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the stored number of requests per day current as requests stream in, and return it."""
+    """Keep the stored number of requests per day current as requests stream in, and return it.
 
-    def add_batch(release: Release, batch: DataFrame) -> None:
-        counts = release.read("daily_requests").unionByName(batch.withColumn("requests", F.lit(1)))
-        release.replace("daily_requests", counts.groupBy("log_date").agg(F.sum("requests").alias("requests")))
+    The stream's state is one count per day, so it can be kept for good.
+    """
+
+    def publish_counts(release: Release, counts: DataFrame) -> None:
+        release.replace("daily_requests", counts)
 
+    log = normalize_requests(read_feed(spark, data_dir, "web_requests", pace))
+    days = log.groupBy("log_date").agg(F.count("*").alias("requests"))
     store = Store(spark, output_dir)
     with store.release() as release:
-        release.create("daily_requests", record(log_date=DATE, requests=LongType()))
-    days = normalize_requests(read_feed(spark, data_dir, "web_requests", pace)).select("log_date")
-    stream_to_store(days, store, "daily_requests", add_batch, pace)
+        release.create("daily_requests", days.schema)
+    stream_to_store(days, store, "daily_requests", publish_counts, pace, output_mode="complete")
     return store.read("daily_requests")
 
 
-def ingest_with_fallback(requests: DataFrame, main: Store, fallback: Store, pace: Pace = Pace()) -> DataFrame:
-    """Stream raw requests into the ``log`` of the main store, and keep going while that store fails.
+def ingest_logs_through_outages(
+    spark: SparkSession, data_dir: str, *, output_dir: str, fallback_dir: str, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Stream raw requests into a log store, and into a fallback folder whenever that store fails.
+
+    Returns every stored request with its number of copies, and how many of them lie in the fallback.
+    """
+    requests = read_feed(spark, data_dir, "web_requests", pace)
+    return ingest_with_fallback(requests, Store(spark, output_dir), Store(spark, fallback_dir), pace)
+
+
+def ingest_with_fallback(requests: DataFrame, main: Store, fallback: Store, pace: Pace = CATCH_UP) -> DataFrame:
+    """Append each batch of raw requests to the ``log`` of the main store, and keep going if that fails.
 
     A batch that the main store does not take is saved whole, as JSON lines, in the fallback store, which
-    also holds the checkpoint. Returns the rows of both, with ``in_fallback`` saying where each one lies.
+    also holds the checkpoint. Returns each request of both with its ``copies`` and ``fallback_copies``.
     """
-    log = normalize_requests(requests).drop("log_date")
-    for store, file_format in ((main, "parquet"), (fallback, "json")):
-        with store.release() as release:
-            release.create("log", log.schema, file_format)
 
     def append(store: Store, batch: DataFrame, batch_id: int) -> None:
         with store.release() as release:
@@ -85,12 +93,16 @@ def ingest_with_fallback(requests: DataFrame, main: Store, fallback: Store, pace
             logger.warning("Batch %d goes to %s because the log store failed: %s", batch_id, fallback.root, error)
             append(fallback, batch, batch_id)
 
+    log = normalize_requests(requests).drop("log_date")
+    for store, file_format in ((main, "parquet"), (fallback, "json")):
+        with store.release() as release:
+            release.create("log", log.schema, file_format)
     run_stream(log.writeStream.foreachBatch(save_batch), fallback.root, "log", pace)
-    in_main, in_fallback = (store.read("log").withColumn("in_fallback", F.lit(store is fallback)) for store in (main, fallback))
-    return in_main.union(in_fallback)
-
 
-def stored_copies(stored: DataFrame) -> DataFrame:
-    """Account for every request of :func:`ingest_with_fallback`: its copies in all, and in the fallback."""
-    requests = stored.groupBy("request_id", "ts", "url_path", "latency_ms")
-    return requests.agg(F.count("*").alias("copies"), F.count_if("in_fallback").alias("fallback_copies"))
+    diverted = fallback.read("log").withColumn("in_fallback", F.lit(True))
+    return (
+        main.read("log")
+        .unionByName(diverted, allowMissingColumns=True)
+        .groupBy("request_id", "ts", "url_path", "latency_ms")
+        .agg(F.count("*").alias("copies"), F.count("in_fallback").alias("fallback_copies"))
+    )

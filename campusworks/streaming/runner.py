@@ -11,10 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from campusworks.sources.formats import read_files
 from campusworks.sources.schemas import SCHEMAS
+from campusworks.sources.scratch import scratch_folder, scratch_scope
 from campusworks.sources.store import Release, Store
 from campusworks.sources.tables import table_path
 
@@ -32,57 +32,60 @@ class Pace:
     interval_seconds: float = 5
 
 
-def read_file_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
-    """Stream a Parquet folder, or a single file, under a declared schema, oldest file first."""
-    reader = spark.readStream.schema(schema)
+CATCH_UP = Pace()
+
+
+def read_feed(spark: SparkSession, data_dir: str, name: str, pace: Pace = CATCH_UP) -> DataFrame:
+    """Stream one table of a data folder under its declared schema, oldest file first."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if pace.files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # The file source takes a single file only if it is named by a pattern, here one with one choice.
-    return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path))
-
-
-def read_feed(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
-    """Stream one table of a data folder."""
-    return read_file_stream(spark, table_path(data_dir, name), SCHEMAS[name], pace)
+    return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", table_path(data_dir, name)))
 
 
 def run_stream(writer: DataStreamWriter, output_dir: str, name: str, pace: Pace) -> None:
     """Run a stream to its end, and raise if it fails."""
-    writer = writer.option("checkpointLocation", f"{output_dir}/_streams/{name}")
-    if pace.until is None:
-        query = writer.trigger(availableNow=True).start()
-    else:
-        query = writer.trigger(processingTime=f"{pace.interval_seconds} seconds").start()
+    trigger = {"availableNow": True} if pace.until is None else {"processingTime": f"{pace.interval_seconds} seconds"}
+    query = writer.option("checkpointLocation", f"{output_dir}/_streams/{name}").trigger(**trigger).start()
     try:
-        if pace.until is None:
-            query.awaitTermination()
-        else:
-            while query.isActive and not pace.until.wait(timeout=1):
-                continue
-            query.processAllAvailable()
+        while not query.awaitTermination(timeout=1):
+            if pace.until is not None and pace.until.is_set():
+                query.processAllAvailable()
+                break
     finally:
         query.stop()
 
 
-def stream_to_files(stream: DataFrame, output_dir: str, name: str, partition_by: str, pace: Pace) -> DataFrame:
+def stream_to_files(stream: DataFrame, output_dir: str | None, name: str, partition_by: str, pace: Pace) -> DataFrame:
     """Append a stream to the partitioned Parquet table ``<output_dir>/<name>``, and return that table."""
+    output_dir = output_dir or scratch_folder(stream.sparkSession, "stream")
     folder = f"{output_dir}/{name}"
-    run_stream(stream.writeStream.format("parquet").partitionBy(partition_by).option("path", folder), output_dir, name, pace)
-    return read_files(stream.sparkSession, [folder], stream.schema)
+    writer = stream.writeStream.format("parquet").partitionBy(partition_by).option("path", folder)
+    run_stream(writer, output_dir, name, pace)
+    return read_files(stream.sparkSession, [folder], stream.schema).select(stream.columns)
 
 
 def stream_to_store(
-    stream: DataFrame, store: Store, name: str, apply_batch: Callable[[Release, DataFrame], None], pace: Pace
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply_batch: Callable[[Release, DataFrame], None],
+    pace: Pace,
+    output_mode: str = "append",
 ) -> None:
     """Publish one version of the store per batch, with whatever ``apply_batch`` writes.
 
-    The batch's number is published along with its effects, so a batch that Spark replays is skipped.
+    The batch's number is published along with its effects, so a batch that Spark replays is not applied
+    again. It is still run through, because Spark rebuilds the state of an aggregation from it.
     """
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        if not store.has_batch(name, batch_id):
-            with store.release() as release:
-                apply_batch(release, batch)
-                release.record_batch(name, batch_id)
-
-    run_stream(stream.writeStream.foreachBatch(publish_batch), store.root, name, pace)
+        if store.has_batch(name, batch_id):
+            batch.write.format("noop").mode("append").save()
+            return
+        with scratch_scope(store.spark), store.release() as release:
+            apply_batch(release, batch)
+            release.record_batch(name, batch_id)
+
+    run_stream(stream.writeStream.outputMode(output_mode).foreachBatch(publish_batch), store.root, name, pace)

@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campusworks.plans.reports.sales_summary import FACT_CHANGE, SUMMARY, add_fact_changes
+from campusworks.plans.reports.sales_summary import SUMMARY, add_fact_changes
 from campusworks.sources.store import Store
-from campusworks.streaming.runner import Pace, read_file_stream, stream_to_store
+from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_to_store
 
 
-def read_fact_changes(spark: SparkSession, changes_dir: str, pace: Pace = Pace()) -> DataFrame:
-    """Stream a Parquet folder of fact changes, each with the fact ``before`` and ``after``."""
-    return read_file_stream(spark, changes_dir, FACT_CHANGE, pace)
+def stream_fact_changes(spark: SparkSession, data_dir: str, *, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
+    """Keep the stored daily sales summary current from the feed ``fact_changes``, and return it."""
+    return follow_fact_changes(read_feed(spark, data_dir, "fact_changes", pace), Store(spark, output_dir), pace)
 
 
-def follow_fact_changes(changes: DataFrame, store: Store, pace: Pace = Pace()) -> DataFrame:
+def follow_fact_changes(changes: DataFrame, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
     """Add streaming fact changes, which may come in any order, to the stored summary, and return it."""
     with store.release() as release:
         release.create("sales_summary", SUMMARY)

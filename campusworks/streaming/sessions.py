@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusworks.functions.criteria import instants_between
 from campusworks.functions.dates import InstantLike, as_instant, instant
 from campusworks.functions.labels import first_label
 from campusworks.operators.joins import rows_matching
@@ -12,7 +13,7 @@ from campusworks.plans.logs.request_log import request_time
 from campusworks.plans.term import TERM_CLOSE
 from campusworks.sources.scratch import materialize
 from campusworks.sources.store import Release, Store
-from campusworks.streaming.runner import Pace, read_feed, stream_to_store
+from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_to_store
 
 SESSION_LIFETIME = timedelta(hours=24)
 
@@ -21,7 +22,7 @@ _EVENTS = ("login", "logout")
 
 
 def session_states(sessions: DataFrame, as_of: InstantLike) -> DataFrame:
-    """Judge the stored sessions at an instant, and count each student's open ones."""
+    """The state of each stored session at an instant, and how many its student has open."""
     endings = {
         "closed": F.col("logout") > F.col("login"),
         "expired": F.col("login.ts") <= instant(as_instant(as_of) - SESSION_LIFETIME),
@@ -39,7 +40,7 @@ def stream_session_states(
     *,
     output_dir: str | None = None,
     as_of: InstantLike | None = TERM_CLOSE,
-    pace: Pace = Pace(),
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the stored sessions current from logins and logouts, and return their states.
 
@@ -47,11 +48,13 @@ def stream_session_states(
     Events after ``as_of`` are passed over for good. For a live table give none: then all events count
     and the states are those at the end of the run.
     """
-    events = read_feed(spark, data_dir, "web_requests", pace).where(F.col("auth_event").isin(*_EVENTS)).dropna(subset=_KEY)
-    if as_of:
-        events = events.where(request_time() <= instant(as_of))
     turn = F.struct(request_time().alias("ts"), "request_id")
-    events = events.select(*_KEY, *[F.when(F.col("auth_event") == name, turn).alias(name) for name in _EVENTS])
+    events = (
+        read_feed(spark, data_dir, "web_requests", pace)
+        .where(F.col("auth_event").isin(*_EVENTS) & instants_between(request_time(), None, as_of))
+        .dropna(subset=_KEY)
+        .select(*_KEY, *[F.when(F.col("auth_event") == name, turn).alias(name) for name in _EVENTS])
+    )
 
     def add_batch(release: Release, batch: DataFrame) -> None:
         known = rows_matching(release.read("sessions"), batch, _KEY)

@@ -4,9 +4,10 @@ All names, secrets and broken texts here are made up for the tests.
 """
 
 import hashlib
+import itertools
 import math
 import random
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from tests.support.data import deliver, spot
@@ -33,16 +34,21 @@ TEXTS = [
     "😀" * 255,
     "ez" * 128,
 ]
+# Instants at which a default period starts or ends, and two around changes of daylight saving time.
+BOUNDARIES = "2023-04-01 2024-09-01 2024-09-30 2024-10-05 2024-12-01 2024-12-31 2025-01-01"
 MOMENTS = [
     datetime.fromisoformat(text).replace(tzinfo=timezone.utc) + timedelta(microseconds=nudge)
-    for text in "2023-04-01 2024-03-10T02:30 2024-09-01 2024-09-30 2024-10-05 2024-11-03T05:30 2024-12-01 2024-12-31 2025-01-01".split()
+    for text in [*BOUNDARIES.split(), "2024-03-10T02:30", "2024-11-03T05:30"]
     for nudge in (-1, 0, 1)
 ]
-BIRTHDAYS = [None, *map(date.fromisoformat, "0001-01-01 1990-01-01 2004-02-29 2005-02-28 2006-12-31 2025-06-01 2030-03-01".split())]
+BIRTH_DATES = "0001-01-01 1990-01-01 2004-02-29 2005-02-28 2006-12-31 2025-06-01 2030-03-01"
+BIRTHDAYS = [None, *map(date.fromisoformat, BIRTH_DATES.split())]
 AMOUNTS = ["0", "0", "-0.01", "0.5", "20", "50", "100", "1000", "1000.01", "5000", "5000.01", "99999999.99"]
+TEXTS_OR_NULL = [None, *TEXTS]
+AMOUNTS_OR_NULL = [None, *AMOUNTS]
 GRADES = [None, "-1.01", "0", "0.99", "4.5", "5", "6.99", "7", "7.5", "9", "10", "99.99"]
 NEAR_POINTS = [spot(0.0, 0.0), spot(0.001, 0.002), spot(0.0031, 0.001), spot(-0.002, -0.02), spot(0.002, 0.0005)]
-FAR_POINTS = [spot(180.0, 0.0), spot(-180.0, 0.0), spot(179.999, 0.001), spot(12.0, 90.0), spot(-170.0, 89.995), spot(0.0, -90.0)]
+FAR_POINTS = [spot(180, 0), spot(-180, 0), spot(179.999, 0.001), spot(12, 90), spot(-170, 89.995), spot(0, 39.6)]
 BAD_POINTS = [None, spot(None, 1.0), spot(math.nan, 0.0), spot(0.0, math.inf), spot(-200.0, 10.0), spot(10.0, 90.5)]
 POINTS = NEAR_POINTS * 4 + FAR_POINTS + BAD_POINTS
 DOCUMENTS = [
@@ -61,11 +67,14 @@ DOCUMENTS = [
     "{'esp': 'a', 'eng': 'b'}",
     '{"esp": "a", "eng": "cut',
 ]
-QUERIES = [None, None, "", "&&", "a=1&a=2&A=3", "=&b", "q=%zz%2&d=100%", "n+m=%C3%91+%2B&f=a%3D=b", "x=%FF%E2%82a%ED%A0%80ñ"]
+ESCAPED_QUERIES = ["q=%zz%2&d=100%", "n+m=%C3%91+%2B&f=a%3D=b", "x=%FF%E2%82a%ED%A0%80ñ"]
+QUERIES = [None, None, "", "&&", "a=1&a=2&A=3", "=&b", *ESCAPED_QUERIES]
 SECRETS = [None, "", "aula-abierta", "aula-abierta ", "contraseña"]
 DIGESTS = [None, *[hashlib.md5(secret.encode()).hexdigest() for secret in SECRETS[1:]]]
-NUMBER_CELLS = ["1", " 12.5 ", "+007", "-0.005"] * 4 + [None, "", "99999999.995", "2147483648", "1e3", "1.", ".5", "1,5", "1\n", "١"]
-DATE_CELLS = ["2004-02-29", " 1500-03-01 ", None, ""] * 3 + ["2003-02-29", "2001-5-4", "0000-01-01", "2001-05-04\n", "2001-05-04T00:00"]
+BAD_NUMBERS = [None, "", "99999999.995", "2147483648", "1e3", "1.", ".5", "1,5", "1\n", "١"]
+NUMBER_CELLS = ["1", " 12.5 ", "+007", "-0.005"] * 4 + BAD_NUMBERS
+BAD_DATES = ["2003-02-29", "2001-5-4", "0000-01-01", "2001-05-04\n", "2001-05-04T00:00"]
+DATE_CELLS = ["2004-02-29", " 1500-03-01 ", None, ""] * 3 + BAD_DATES
 COSTS = [0.0, 1.0, 1.0, 2.0, 250.25, None, -1.0, math.nan, math.inf]
 BAD_SHAPES = [
     None,
@@ -82,50 +91,77 @@ BAD_SHAPES = [
     "POINT(1800 1)",
     "POINT(- 1)",
 ]
-ODD_SHAPES = [" point ( -180.0  +90 ) ", "linestring (179.99999 0,180 0.00001)", "LINESTRING(-180 0, -0179.5 09)"]
+SHAPES = [*BAD_SHAPES, " point ( -180.0  +90 ) ", "linestring (179.99999 0,180 0)", "LINESTRING(-180 0, -0179.5 09)"]
 
 
-def build_awkward_school(data_dir: str, seed: int = 1) -> str:
-    """Deliver all tables to a data folder, and return it."""
-    chance = random.Random(seed)
+class Dealer(random.Random):
+    """Draws rows from pools of values."""
 
-    def rows(count: int, **choices: Sequence | Callable) -> list[dict]:
-        return [{name: pool() if callable(pool) else chance.choice(pool) for name, pool in choices.items()} for _ in range(count)]
+    def rows(self, count: int, **pools: Sequence) -> list[dict]:
+        """Rows with a random value from each column's pool."""
+        return [{name: self.choice(pool) for name, pool in pools.items()} for _ in range(count)]
 
-    def records(id_column: str, **choices: Sequence) -> list[dict]:
-        made = rows(len(IDS), modified_at=[None, *MOMENTS], geom=POINTS, **choices)
-        return [{id_column: key, **row} for key, row in zip(IDS, made)]
+    def records(self, id_column: str, **pools: Sequence) -> list[dict]:
+        """A row for each of the ids that the feeds speak of, and many more that only searches find."""
+        ids = [*IDS, *range(1000, 1150)]
+        made = self.rows(len(ids), modified_at=[None, *MOMENTS], geom=POINTS, **pools)
+        return [{id_column: key, **row} for key, row in zip(ids, made)]
 
-    def redelivered(id_column: str, made: list[dict]) -> list[dict]:
-        numbered = [{id_column: number, **row} for number, row in enumerate(made)]
-        return numbered + chance.choices(numbered, k=len(numbered) // 5)
-
-    def crossing() -> str:
-        return " ".join(f"{chance.randrange(4) / 1000 + chance.choice([0, 0, 0.00006, -0.00007]):.5f}" for _ in "xy")
+    def feed(self, id_column: str, count: int, **pools: Sequence) -> list[dict]:
+        """Numbered rows, some of which are delivered again."""
+        numbered = [{id_column: number, **row} for number, row in enumerate(self.rows(count, **pools))]
+        return numbered + self.choices(numbered, k=count // 5)
 
-    def uploads(kind: str, header: str, count: int, **cells: Sequence) -> list[dict]:
-        headers = [header] * 8 + [f"extra,{header}", header.replace(",", ", "), header.upper()]
-        return rows(count, upload_id=range(count // 2), sheet_kind=[kind], header_line=headers, **cells)
 
-    texts, amounts, actors = [None, *TEXTS], [None, *AMOUNTS], [None, "portal_web", "portal_web", "Tutor", ""]
-    pairs = chance.sample([(student, course) for student in [*IDS[2:], 99] for course in [*IDS[:-2], 99]], 45)
-    places = [point or spot(None, None) for point in chance.choices(POINTS, k=600)]
-    calls = rows(
-        len(places),
-        called_at=MOMENTS,
-        service=["transfer", "enroll", "unlock", "renumber", "locate", "checkin", "nearby", "route", "route", "Route"],
-        subject_kind=[None, "student", "teacher", "teacher", "course", "Student"],
-        target_kind=[None, "place", "course", "course", ""],
-        student_id=LINKS,
-        other_student_id=[*LINKS, 97, 98],
-        teacher_id=LINKS,
-        course_id=LINKS,
-        place_id=LINKS,
-        amount=amounts,
-        secret_text=SECRETS,
-        radius_m=[None, 0.0, -1.0, 300.0, 25_000.0, 1.5e7, math.inf, math.nan],
+def build_awkward_school(data_dir: str, seed: int = 1) -> str:
+    """Deliver all tables to a data folder, and return it."""
+    deal = Dealer(seed)
+    return deliver(
+        data_dir,
+        **_records(deal),
+        web_requests=_web_requests(deal),
+        record_changes=_record_changes(deal),
+        service_calls=_service_calls(deal),
+        employee_writes=_employee_writes(deal),
+        upload_rows=_upload_rows(deal),
+        ways=_ways(deal),
+        lineitem=_order_lines(deal),
+        part=[{"p_type": kind} for kind in ("PROMO", "promo", "SMALL", None)],
     )
-    requests = rows(
+
+
+def _records(deal: Dealer) -> dict[str, list[dict]]:
+    pairs = deal.sample(list(itertools.product([*IDS[2:], 99], [*IDS[:-2], 99])), 45)
+    enrollments = zip(pairs, deal.rows(len(pairs), modified_at=[None, *MOMENTS], grade=GRADES))
+    return {
+        "students": deal.records(
+            "student_id",
+            first_name=TEXTS,
+            last_name=TEXTS,
+            street_address=TEXTS,
+            birthday=BIRTHDAYS,
+            balance=AMOUNTS,
+            secret_md5=DIGESTS,
+            note_cipher=[None, b"", bytes(40)],
+        ),
+        "teachers": deal.records("teacher_id", teacher_name=TEXTS, note=TEXTS_OR_NULL, secret_md5=DIGESTS),
+        "courses": deal.records(
+            "course_id",
+            teacher_id=[None, 0, 1, 2, 3, 4, 5, 99],
+            course_name=TEXTS,
+            price=AMOUNTS_OR_NULL,
+            seats=[None, -1, 0, 1, 3, 50],
+            translations=DOCUMENTS,
+        ),
+        "places": deal.records("place_id", place_name=TEXTS, place_kind=["farmacia", "correos", "Farmacia"]),
+        "enrollments": [{"student_id": student, "course_id": course, **row} for (student, course), row in enrollments],
+        "evaluations": deal.rows(100, enrollment_id=[None, *range(50)], grade=GRADES),
+    }
+
+
+def _web_requests(deal: Dealer) -> list[dict]:
+    return deal.feed(
+        "request_id",
         300,
         event_time=[None, *MOMENTS],
         arrived_at=MOMENTS,
@@ -140,26 +176,53 @@ def build_awkward_school(data_dir: str, seed: int = 1) -> str:
         elapsed_us=[None, -1500, 0, 999, 1_000_999, 1_001_000, 2**50],
         auth_event=[None, "login", "login", "logout", "register", "Login"],
     )
-    changes = rows(
+
+
+def _record_changes(deal: Dealer) -> list[dict]:
+    return deal.feed(
+        "change_id",
         500,
         entity=["student", "teacher", "course", "enrollment", "evaluation", "Student"],
         op=["I", "I", "U", "U", "U", "D", "u", ""],
         stamp=MOMENTS,
-        actor=actors,
+        actor=[None, "portal_web", "portal_web", "Tutor", ""],
         student_id=LINKS,
         teacher_id=LINKS,
         course_id=[None, 0, 1, 2, 99],
         evaluation_id=[None, *range(95, 105)],
         enrollment_id=[None, *range(40, 50)],
-        first_name=texts,
-        last_name=texts,
-        street_address=texts,
-        balance=[*amounts, "-100000000"],
-        record_name=texts,
+        first_name=TEXTS_OR_NULL,
+        last_name=TEXTS_OR_NULL,
+        street_address=TEXTS_OR_NULL,
+        balance=[*AMOUNTS_OR_NULL, "-100000000"],
+        record_name=TEXTS_OR_NULL,
         grade=[*GRADES, "12345.67"],
         detail=[None, "", "beca/pago", "becario", "URGENTE!", "béca", "beca2", "a_beca"],
     )
-    writes = rows(
+
+
+def _service_calls(deal: Dealer) -> list[dict]:
+    calls = deal.rows(
+        600,
+        called_at=MOMENTS,
+        service=["transfer", "enroll", "unlock", "renumber", "locate", "checkin", "nearby", "route", "route", "Route"],
+        subject_kind=[None, "student", "teacher", "teacher", "course", "Student"],
+        target_kind=[None, "place", "course", "course", ""],
+        student_id=LINKS,
+        other_student_id=[*LINKS, 97, 98],
+        teacher_id=LINKS,
+        course_id=LINKS,
+        place_id=LINKS,
+        amount=AMOUNTS_OR_NULL,
+        secret_text=SECRETS,
+        radius_m=[None, 0.0, -1.0, 300.0, 25_000.0, 1.5e7, math.inf, math.nan],
+    )
+    return [call | (deal.choice(POINTS) or {}) for call in calls]
+
+
+def _employee_writes(deal: Dealer) -> list[dict]:
+    return deal.feed(
+        "write_id",
         80,
         written_at=MOMENTS[:5],
         write_kind=["put", "patch", "patch", "PUT"],
@@ -169,10 +232,33 @@ def build_awkward_school(data_dir: str, seed: int = 1) -> str:
         department=[None, "", "Secretaría", "secretaría", "Becas/Ayudas", "alumnos"],
         salary=[None, -1, 0, 900],
     )
-    student_cells = {"first_name": texts, "last_name": texts, "street_address": texts, "birthday": DATE_CELLS, "balance": NUMBER_CELLS}
-    course_cells = {"course_name": texts, "price": NUMBER_CELLS, "seats": ["3"] * 30 + NUMBER_CELLS}
-    ways = rows(30, forward_cost=COSTS, reverse_cost=COSTS, wkt=lambda: f"LINESTRING({crossing()}, 5 5, {crossing()})")
-    order_lines = rows(
+
+
+def _upload_rows(deal: Dealer) -> list[dict]:
+    def sheets(kind: str, count: int, **cells: Sequence) -> list[dict]:
+        header = ",".join(cells)
+        headers = [header] * 8 + [f"extra,{header}", header.replace(",", ", "), header.upper()]
+        ids = {"upload_id": range(count // 2), "student_id": [None, None, 0, 7, 99]}
+        return deal.rows(count, sheet_kind=[kind], header_line=headers, **ids, **cells)
+
+    names = dict.fromkeys(["first_name", "last_name", "street_address"], TEXTS_OR_NULL)
+    return [
+        *sheets("students", 150, **names, birthday=DATE_CELLS, balance=NUMBER_CELLS),
+        *sheets("courses", 80, course_name=TEXTS_OR_NULL, price=NUMBER_CELLS, seats=["3"] * 30 + NUMBER_CELLS),
+    ]
+
+
+def _ways(deal: Dealer) -> list[dict]:
+    def crossing() -> str:
+        return " ".join(f"{deal.randrange(4) / 1000 + deal.choice([0, 0, 0.00006, -0.00007]):.5f}" for _ in "xy")
+
+    lines = [f"LINESTRING({crossing()}, 5 5, {crossing()})" for _ in range(30)]
+    return [deal.rows(1, forward_cost=COSTS, reverse_cost=COSTS)[0] | {"wkt": wkt} for wkt in lines + SHAPES]
+
+
+def _order_lines(deal: Dealer) -> list[dict]:
+    return deal.feed(
+        "l_orderkey",
         120,
         l_partkey=[None, 1, 2, 3, 4, 5],
         l_linenumber=[None, 1],
@@ -182,20 +268,3 @@ def build_awkward_school(data_dir: str, seed: int = 1) -> str:
         l_linestatus=[None, "O", "F"],
         l_shipdate=[None, datetime(1969, 12, 31, 23, 59), datetime(2024, 2, 29), datetime(2024, 3, 10, 2, 30)],
     )
-    return deliver(
-        data_dir,
-        students=records("student_id", first_name=TEXTS, last_name=TEXTS, street_address=TEXTS, birthday=BIRTHDAYS, balance=AMOUNTS, secret_md5=DIGESTS, note_cipher=[None, b"", bytes(40)]),
-        teachers=records("teacher_id", teacher_name=TEXTS, note=texts, secret_md5=DIGESTS),
-        courses=records("course_id", teacher_id=[None, 0, 1, 2, 3, 99], course_name=TEXTS, price=amounts, seats=[None, -1, 0, 1, 3, 50], translations=DOCUMENTS),
-        places=records("place_id", place_name=TEXTS, place_kind=["farmacia", "correos", "Farmacia"]),
-        enrollments=[{"student_id": s, "course_id": c, **row} for (s, c), row in zip(pairs, rows(45, modified_at=[None, *MOMENTS], grade=GRADES))],
-        evaluations=rows(100, enrollment_id=[None, *range(50)], grade=GRADES),
-        web_requests=redelivered("request_id", requests),
-        record_changes=redelivered("change_id", changes),
-        employee_writes=redelivered("write_id", writes),
-        service_calls=[call | place for call, place in zip(calls, places)],
-        upload_rows=uploads("students", ",".join(student_cells), 150, student_id=[None, None, 0, 7, 99], **student_cells) + uploads("courses", ",".join(course_cells), 80, **course_cells),
-        ways=ways + [{"wkt": wkt, "forward_cost": 1.0} for wkt in BAD_SHAPES + ODD_SHAPES],
-        lineitem=redelivered("l_orderkey", order_lines),
-        part=[{"p_type": kind} for kind in ("PROMO", "promo", "SMALL", None)],
-    )

@@ -11,11 +11,14 @@ import numpy as np
 from tests.support.data import by_id, load
 
 _DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)")
+_ROUTE_ENDS = (("origin", "subject_kind", ("student", "teacher")), ("target", "target_kind", ("place", "course")))
 
 
 def is_valid(geom: dict | None) -> bool:
     """Whether a point has both coordinates, in range."""
-    return geom is not None and None not in (geom["lon"], geom["lat"]) and abs(geom["lon"]) <= 180 and abs(geom["lat"]) <= 90
+    if geom is None or None in (geom["lon"], geom["lat"]):
+        return False
+    return abs(geom["lon"]) <= 180 and abs(geom["lat"]) <= 90
 
 
 def geodesic(a: dict, b: dict) -> float | None:
@@ -126,7 +129,7 @@ class Roads:
 
         def answer(call: dict) -> str | list[tuple]:
             points = []
-            for end, column, kinds in (("origin", "subject_kind", ("student", "teacher")), ("target", "target_kind", ("place", "course"))):
+            for end, column, kinds in _ROUTE_ENDS:
                 kind = kinds[0] if call[column] is None else call[column]
                 if kind not in kinds:
                     return f"bad_{end}_kind"

@@ -1,6 +1,7 @@
 """What each job without a plain SQL statement must return for a data folder, checked in plain Python."""
 
 import hashlib
+import itertools
 import json
 import math
 from collections import Counter, defaultdict
@@ -14,7 +15,7 @@ from campusworks.plain_sql import statements
 from tests.support import serial
 from tests.support.brute_maps import Roads, coordinates, geodesic, is_valid, pairs_within, wkt_points
 from tests.support.compare import assert_matches_sql, assert_rows, rows
-from tests.support.data import by_id, load
+from tests.support.data import by_id, load, spot
 
 Check = Callable[[DataFrame, str], None]
 CHECKS: dict[str, Check] = {}
@@ -82,7 +83,7 @@ def assign_courses_round_robin(result, data_dir):
 def sample_course_rosters(result, data_dir):
     students, drawn = by_id(data_dir, "students"), rows(result)
     seats = range(1, min(50, len(students)) + 1)
-    assert sorted(row[:2] for row in drawn) == [(course, seat) for course in sorted(by_id(data_dir, "courses")) for seat in seats]
+    assert sorted(row[:2] for row in drawn) == sorted(itertools.product(by_id(data_dir, "courses"), seats))
     assert len({(course, student) for course, _, student in drawn if student in students}) == len(drawn)
 
 
@@ -187,10 +188,19 @@ def nearby_places(result, data_dir):
         assert [row_no for _, _, row_no in sorted(hits)] == list(range(1, len(hits) + 1))
 
 
+@check
+def places_near_point(result, data_dir):
+    places = [(row["place_id"], row["geom"]) for row in load(data_dir, "places")]
+    found = pairs_within([(0, spot(0, 39.6), 1000)], places)
+    ranked = enumerate(sorted((distance, place_id) for (_, place_id), distance in found.items()), 1)
+    expected = [(row_no, place_id, _about(distance)) for row_no, (distance, place_id) in ranked]
+    assert sorted(rows(result.select("row_no", "place_id", "distance_m"))) == expected
+
+
 @check
 def services_near_students(result, data_dir):
-    places = by_id(data_dir, "places")
-    services = [(key, row["geom"]) for key, row in places.items() if row["place_kind"] in ("clinica", "farmacia", "correos")]
+    places, kinds = by_id(data_dir, "places"), ("clinica", "farmacia", "correos")
+    services = [(key, row["geom"]) for key, row in places.items() if row["place_kind"] in kinds]
     expected = pairs_within([(row["student_id"], row["geom"], 3000) for row in load(data_dir, "students")], services)
     found = rows(result)
     assert sorted(row[:2] for row in found) == sorted(expected)
@@ -217,7 +227,7 @@ def commute_distances(result, data_dir):
 @check
 def export_map_layers(result, data_dir):
     teachers = by_id(data_dir, "teachers")
-    taught = [{**teachers[row["teacher_id"]], **row} for row in load(data_dir, "courses") if row["teacher_id"] in teachers]
+    taught = [teachers[row["teacher_id"]] | row for row in load(data_dir, "courses") if row["teacher_id"] in teachers]
     layers = {
         "places": (load(data_dir, "places"), "place_id", "place_name", "place_kind"),
         "students": (load(data_dir, "students"), "student_id", "first_name", "last_name"),
@@ -227,7 +237,8 @@ def export_map_layers(result, data_dir):
     expected = []
     for layer, (records, *columns) in layers.items():
         for record in records:
-            position = [value for value in (record["geom"] or {}).values() if value is not None and math.isfinite(value)]
+            given = (record["geom"] or {}).values()
+            position = [value for value in given if value is not None and math.isfinite(value)]
             if len(position) == 2 or layer == "places":
                 expected.append((layer, *map(record.get, columns), *(position if len(position) == 2 else [None] * 2)))
     exported = rows(result)

@@ -79,7 +79,8 @@ def test_one_bad_course_row_keeps_its_whole_file_out(spark, data_dir, output_dir
     deliver(data_dir, courses=[{"course_id": 7}], upload_rows=uploads)
     import_courses(spark, data_dir, output_dir=output_dir)
     store = Store(spark, output_dir)
-    assert_rows(store.read("courses").select("course_id", "course_name", "seats"), [(7, "Dibujo", None), (8, "Canto", 8)])
+    courses = store.read("courses").select("course_id", "course_name", "seats")
+    assert_rows(courses, [(7, "Dibujo", None), (8, "Canto", 8)])
     assert_rows(store.read("failed_uploads"), [(1, 1)])
     assert_rows(store.read("rejected_course_rows").select("row_id", "reason"), [(2, "bad_seats")])
 
@@ -94,8 +95,8 @@ def test_an_export_is_ordinary_csv_in_order_of_id_and_a_rerun_replaces_it(spark,
     [folder], exported = Store(spark, output_dir).folders("students_report"), []
     for path in sorted(Path(folder).glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
-            exported += [(int(row["student_id"]), row["street_address"], row["balance"]) for row in csv.DictReader(file)]
-    assert exported == [(number, address, "0.00") for number in range(-39, 1)]
+            exported += [(row["student_id"], row["street_address"], row["balance"]) for row in csv.DictReader(file)]
+    assert exported == [(str(number), address, "0.00") for number in range(-39, 1)]
 
 
 def test_an_unknown_report_kind_is_an_error(spark, data_dir):

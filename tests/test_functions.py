@@ -73,7 +73,13 @@ def test_only_plain_numbers_are_parsed(expect):
 
 @pytest.mark.parametrize(
     "fragment, matches",
-    [("É", ["José"]), ("e", ["Jose"]), ("\\b", ["a\\b"]), ("a_b", ["a\\b", "a\nb"]), ("", ["José", "Jose", "a\\b", "a\nb", None])],
+    [
+        ("É", ["José"]),
+        ("e", ["Jose"]),
+        ("\\b", ["a\\b"]),
+        ("a_b", ["a\\b", "a\nb"]),
+        ("", ["José", "Jose", "a\\b", "a\nb", None]),
+    ],
 )
 def test_fragments_ignore_case_but_not_accents(evaluate, fragment, matches):
     names = ["José", "Jose", "a\\b", "a\nb", None]
@@ -91,21 +97,30 @@ def test_wildcards_treat_percent_and_underscore_as_text(expect):
     expect(lambda path: text.fits_wildcard(path, "/a_?%*"), "string", {"/a_1%/x": True, "/ab1%": False, "/A_1%": False})
 
 
-def test_the_last_of_a_repeated_json_member_counts(expect):
-    documents = ['{"a": "x", "a": "y"}', '{"a": "x", "a": null}', '{"a": "x", "a": {"z": 1, "b": 2}}', '{"a": 1}] {']
-    expect(lambda doc: json_members.member_text(doc, "a"), "string", dict(zip(documents, ["y", None, '{"z":1,"b":2}', None])))
-    expect(lambda doc: json_members.member_json(doc, "a"), "string", dict(zip(documents, ['"y"', "null", '{"z":1,"b":2}', None])))
+@pytest.mark.parametrize(
+    "document, as_text, as_json",
+    [
+        ('{"a": "x", "a": "y"}', "y", '"y"'),
+        ('{"a": "x", "a": null}', None, "null"),
+        ('{"a": "x", "a": {"z": 1, "b": 2}}', '{"z":1,"b":2}', '{"z":1,"b":2}'),
+        ('{"a": 1}] {', None, None),
+    ],
+)
+def test_the_last_of_a_repeated_json_member_counts(expect, document, as_text, as_json):
+    expect(lambda column: json_members.member_text(column, "a"), "string", {document: as_text})
+    expect(lambda column: json_members.member_json(column, "a"), "string", {document: as_json})
 
 
 def test_a_note_opens_only_whole_and_with_its_own_secret(evaluate, expect):
     [cipher] = evaluate(secrets.encrypt_note, ("string", "string"), [("año 😀", "clave")])
     damaged = cipher[:-1] + bytes([cipher[-1] ^ 1])
-    cases = {(cipher, "clave"): "año 😀", (cipher, "Clave"): None, (damaged, "clave"): None, (cipher[:20], "clave"): None}
-    expect(secrets.decrypt_note, ("binary", "string"), cases)
+    failures = dict.fromkeys([(cipher, "Clave"), (damaged, "clave"), (cipher[:20], "clave")])
+    expect(secrets.decrypt_note, ("binary", "string"), {(cipher, "clave"): "año 😀", **failures})
 
 
 def test_coordinates_are_checked_against_their_range(evaluate):
-    numerals = "0 9 10 89.9 90 90.0 90.01 91 99 100 179.99 180 180.000 180.001 181 190 1800 0180 .5 5. . 1e1 +1 -90 --1".split()
+    plain = "0 9 10 89.9 90 90.0 90.01 91 99 100 179.99 180 180.000 180.001 181 190 1800"
+    numerals = [*plain.split(), "0180", ".5", "5.", ".", "1e1", "+1", "-90", "--1"]
     texts = [f"POINT({lon} {lat})" for lon in numerals for lat in numerals]
     parsed = evaluate(geometry.parse_wkt, "string", texts)
     assert [points and [list(point.values()) for point in points] for points in parsed] == list(map(wkt_points, texts))

@@ -5,7 +5,11 @@ from decimal import Decimal
 
 import pytest
 
-from campusworks.plans.maintenance.cascades import cascade_deletes, cascade_student_renumbering, restrict_teacher_deletes
+from campusworks.plans.maintenance.cascades import (
+    cascade_deletes,
+    cascade_student_renumbering,
+    restrict_teacher_deletes,
+)
 from campusworks.plans.maintenance.statements import bulk_statement_audit, enrollment_lifecycle
 from campusworks.plans.maintenance.student_changes import apply_student_changes
 from campusworks.sources.store import Store
@@ -55,7 +59,8 @@ def test_a_much_changed_enrollment_is_replayed_in_slices(spark, task_rows, data_
         return {"entity": "enrollment", "op": op, "student_id": student, "course_id": 1, "grade": chance.randrange(11)}
 
     changes = [change() | {"stamp": at(chance.randrange(50))} for _ in range(900)]
-    deliver(data_dir, students=[{}] * 25, courses=[{}], enrollments=enrolled((1, 1), (3, 1), grade=4), record_changes=changes)
+    deliver(data_dir, students=[{}] * 25, courses=[{}], enrollments=enrolled((1, 1), (3, 1), grade=4))
+    deliver(data_dir, record_changes=changes)
     grades, trail = serial.changed_enrollments(data_dir)
     assert_rows(stream_enrollment_audit(spark, data_dir, output_dir=output_dir), trail)
 

@@ -6,10 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from campusworks.operators.clustering import cluster_points
 from campusworks.operators.components import connected_components
 from campusworks.operators.nearest import nearest_site
 from campusworks.operators.paths import shortest_paths
-from campusworks.operators.proximity import cluster_points, within_radius
+from campusworks.operators.proximity import within_radius
 from tests.support.brute_maps import best_paths, pairs_within
 from tests.support.compare import assert_rows, rows
 from tests.support.data import frame, spot
@@ -44,12 +45,14 @@ def test_components_of_chains_stars_and_tangles(spark, task_rows, limit):
 def test_paths_break_ties_the_same_way_however_the_network_is_cut(spark, task_rows, limit):
     task_rows(limit)
     chance = random.Random(4)
-    grid = [(cell, cell + step) for cell in range(49) for step in (1, 7) if cell + step < 49 and (step == 7 or cell % 7 < 6)]
+    grid = [(cell, cell + 1) for cell in range(49) if cell % 7 < 6] + [(cell, cell + 7) for cell in range(42)]
     links = grid + chance.sample(grid, 10) + [(3, 3), (100, 101), (101, 102)]
-    edges = [(edge, a, b, chance.choice([0.0, 1.0, 1.0, 1.0, 2.0])) for edge, (a, b) in zip(chance.sample(range(999), len(links)), links)]
+    ids = chance.sample(range(999), len(links))
+    edges = [(edge, *link, chance.choice([0.0, 1.0, 1.0, 1.0, 2.0])) for edge, link in zip(ids, links)]
     trips = [(chance.randrange(49), chance.randrange(49)) for _ in range(150)] + [(100, 102), (0, 100), (0, 555)]
 
-    network = frame(spark, "edge long, source long, target long, cost double", edges).withColumn("locality", F.col("source"))
+    network = frame(spark, "edge long, source long, target long, cost double", edges)
+    network = network.withColumn("locality", F.col("source"))
     found = rows(shortest_paths(network, frame(spark, "origin long, destination long", trips)))
     expected = {(a, b): steps for a, b in trips if (steps := best_paths(edges, a).get(b))}
     assert sorted(row[:2] for row in found) == sorted(expected)
@@ -69,7 +72,8 @@ def test_radius_join_across_the_antimeridian_and_the_pole(spark, task_rows):
 
     probes = [(number, scatter(), chance.choice([0.0, 30.0, 700.0, 4000.0, 3e7])) for number in range(120)]
     sites = [(number, scatter()) for number in range(120)] + [(999, probes[0][1])]
-    probe_rows, site_rows = frame(spark, f"probe long, geom {POINT}, r double", probes), frame(spark, f"site long, geom {POINT}", sites)
+    probe_rows = frame(spark, f"probe long, geom {POINT}, r double", probes)
+    site_rows = frame(spark, f"site long, geom {POINT}", sites)
     found = within_radius(probe_rows, site_rows, "probe", "site", F.col("r"))
     assert_rows(found.select("probe", "site"), pairs_within(probes, sites))
 
@@ -85,12 +89,13 @@ def test_close_points_cluster_transitively(spark):
 def test_the_nearest_site_is_found_at_any_distance_and_ties_go_to_the_lowest_id(spark):
     chance = random.Random(8)
     towns = [(0, 40), (0.3, 40.1), (179.9, -10), (-179.9, -10), (77, 89.9)]
-    sites = [(chance.gauss(lon, 0.01), chance.gauss(lat, 0.01)) for lon, lat in towns * 60] + [(-51, 0), (-49, 0), (180, 90)]
+    sites = [(chance.gauss(lon, 0.01), chance.gauss(lat, 0.01)) for lon, lat in towns * 60]
+    sites += [(-51, 0), (-49, 0), (180, 90)]
     probes = [(chance.gauss(lon, 0.02), chance.gauss(lat, 0.02)) for lon, lat in towns * 40] + [(-50, 0), (-180, -90)]
     probes += [(chance.uniform(-180, 180), chance.uniform(-90, 90)) for _ in range(200)]
 
     def located(name, points):
-        return frame(spark, f"{name} long, geom {POINT}", [(number, spot(*point)) for number, point in enumerate(points)])
+        return frame(spark, f"{name} long, geom {POINT}", enumerate(spot(*point) for point in points))
 
     found = nearest_site(located("probe", probes), located("site", sites), "site").select("probe", "nearest.site")
     nearest = [min(range(len(sites)), key=lambda site: math.dist(probe, sites[site])) for probe in probes]

@@ -13,7 +13,8 @@ from campusworks.plans.records.catalog import course_catalog
 from campusworks.plans.records.search import StudentSearch, search_students
 from campusworks.plans.reports.grades import student_grade_bands
 from campusworks.plans.reports.revenue import revenue_pivot
-from campusworks.plans.reports.sales_summary import FACT_CHANGE, apply_fact_changes
+from campusworks.plans.reports.sales_summary import apply_fact_changes
+from campusworks.sources.schemas import SCHEMAS
 from campusworks.sources.store import Store
 from tests.support.compare import assert_rows, rows
 from tests.support.data import at, deliver, frame
@@ -25,13 +26,18 @@ def test_the_catalog_filters_translates_and_pages(spark, data_dir):
     course = {"teacher_id": 1, "price": 10, "seats": 0, "translations": '{"eng": "Drawing"}'}
     enrollments = [{"student_id": student, "course_id": 31, "grade": student} for student in (6, 7)]
     deliver(data_dir, teachers=[{}], courses=[course] * 31 + [course | {"seats": 1}], enrollments=enrollments)
-    page = course_catalog(spark, data_dir, course_name="BUJ", teacher_name="t", price="10", seats=0, language="eng", page=2)
+    filters = {"course_name": "BUJ", "teacher_name": "t", "price": "10", "seats": 0}
+    page = course_catalog(spark, data_dir, **filters, language="eng", page=2)
     assert_rows(page, [(31, "Dibujo", "Teo", 10, 0, "Drawing", 6.5, 2, 31)])
 
 
 @pytest.mark.parametrize(
     "search, found",
-    [(StudentSearch(), 2), (StudentSearch(modified_from="2020-01-01"), 2), (StudentSearch(modified_from="2020-01-01", open_ranges=True), 1)],
+    [
+        (StudentSearch(), 2),
+        (StudentSearch(modified_from="2020-01-01"), 2),
+        (StudentSearch(modified_from="2020-01-01", open_ranges=True), 1),
+    ],
 )
 def test_half_a_range_counts_only_in_an_open_search(spark, data_dir, search, found):
     deliver(data_dir, students=[{}, {"modified_at": at(0)}])
@@ -67,7 +73,8 @@ def test_a_band_follows_the_unrounded_mean(spark, data_dir):
 
 
 def test_the_revenue_pivot_can_find_its_own_columns(spark, data_dir):
-    deliver(data_dir, part=[{"p_type": "TOY"}, {"p_type": "BOOK"}, {}], lineitem=[{"l_partkey": 1, "l_extendedprice": 2.0}])
+    products = [{"p_type": "TOY"}, {"p_type": "BOOK"}, {}]
+    deliver(data_dir, part=products, lineitem=[{"l_partkey": 1, "l_extendedprice": 2.0}])
     pivot = revenue_pivot(spark, data_dir, categories=None)
     assert pivot.columns == ["sale_date", "book", "toy"]
     assert_rows(pivot, [(None, None, 2)])
@@ -78,7 +85,8 @@ def test_the_sales_summary_follows_its_changes_and_ignores_a_retry(spark, output
         return time_key, Decimal(sold), units, Decimal(cost)
 
     def apply(batch_id, *changes):
-        return apply_fact_changes(Store(spark, output_dir), frame(spark, FACT_CHANGE.toDDL(), changes), batch_id)
+        batch = frame(spark, SCHEMAS["fact_changes"].toDDL(), changes)
+        return apply_fact_changes(Store(spark, output_dir), batch, batch_id)
 
     small, large, other = fact(1, "12.50", 2, 9), fact(1, 30, 4, 21), fact(2, 7, 1, 3)
     assert_rows(apply(0, (None, small), (None, large), (None, other)), [fact(1, "42.50", 6, 30), other])

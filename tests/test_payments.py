@@ -63,7 +63,10 @@ def test_one_tangle_of_hot_accounts_is_settled_in_parts(spark, task_rows, data_d
         return chance.choice([1, chance.randint(2, 40), chance.randint(2, 40)])
 
     def call():
-        wish = chance.choice([transfer(student(), student(), chance.randint(1, 60))] * 2 + [enroll(student(), chance.randint(1, 4))])
+        if chance.random() < 2 / 3:
+            wish = transfer(student(), student(), chance.randint(1, 60))
+        else:
+            wish = enroll(student(), chance.randint(1, 4))
         return {**wish, "called_at": at(chance.randrange(100))}
 
     deliver(

@@ -18,7 +18,8 @@ def plan_of(df):
 @pytest.mark.parametrize(
     "name, pushed",
     [
-        ("search_students_open_ranges", ["GreaterThanOrEqual(birthday", "LessThanOrEqual(modified_at", "EqualTo(balance"]),
+        ("search_students_open_ranges", ["GreaterThanOrEqual(birthday", "LessThanOrEqual(modified_at"]),
+        ("search_students_open_ranges", ["EqualTo(balance"]),
         ("search_activity", ["EqualTo(actor", "GreaterThanOrEqual(stamp", "LessThan(stamp"]),
         ("search_enrollments_page", ["EqualTo(grade"]),
         ("unlock_student_notes", ["EqualTo(service"]),

@@ -5,13 +5,14 @@ from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from campusworks.sources import store as store_module
-from campusworks.sources.scratch import scratch_folder
+from campusworks.sources.scratch import materialize, scratch_folder, scratch_scope
 from campusworks.sources.store import Store, publish
 from campusworks.sources.tables import read_table
 from tests.support.compare import assert_rows
@@ -101,6 +102,15 @@ def test_a_table_published_to_the_data_folder_supersedes_the_delivered_one(spark
     assert Path(data_dir, "teachers.parquet").exists()
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [file, *_] = materialize(spark.range(3)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).exists()
+    assert kept.count() == 3
+
+
 def test_scratch_space_on_a_cluster_must_be_shared():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,27 +1,27 @@
 """Streams give the same result however their feed is batched, and wherever they are stopped."""
 
+import itertools
 import random
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from campusworks.jobs import JOBS
 from campusworks.plans.logs.traffic import slow_users
-from campusworks.plans.reports.sales_summary import FACT_CHANGE
+from campusworks.sources.formats import write_files
 from campusworks.sources.schemas import SCHOOL_TABLES, id_column
 from campusworks.sources.store import Store
-from campusworks.streaming.requests import ingest_request_logs, ingest_with_fallback, stream_daily_requests
-from campusworks.streaming.runner import Pace, read_feed
-from campusworks.streaming.sales import follow_fact_changes, read_fact_changes
+from campusworks.streaming.requests import ingest_logs_through_outages, ingest_request_logs, stream_daily_requests
+from campusworks.streaming.runner import Pace
+from campusworks.streaming.sales import stream_fact_changes
 from tests.support.awkward import build_awkward_school
 from tests.support.compare import assert_rows
-from tests.support.data import at, deliver, frame, load
+from tests.support.data import at, deliver, load
 from tests.support.expectations import assert_expected
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
@@ -105,33 +105,29 @@ def test_reports_read_the_log_that_was_ingested_into_their_data_folder(spark, da
 
 
 @pytest.mark.usefixtures("crash_after_publishing")
-def test_a_batch_that_the_log_store_refuses_is_kept_once_in_the_fallback(spark, data_dir, tmp_path):
-    class RefusesSecondBatch(Store):
-        @contextmanager
-        def release(self):
-            with super().release() as next_version:
-                yield next_version
-                if next_version.manifest.batches.get("log") == 1 and not Path(fallback_dir, "log").exists():
-                    raise OSError("made-up outage")
-
-    def ingest():
-        feed = read_feed(spark, data_dir, "web_requests", ONE_FILE_AT_A_TIME)
-        return ingest_with_fallback(feed, RefusesSecondBatch(spark, main_dir), Store(spark, fallback_dir))
-
-    main_dir, fallback_dir = str(tmp_path / "main"), str(tmp_path / "fallback")
+def test_a_batch_that_the_log_store_refuses_is_kept_once_in_the_fallback(spark, data_dir, tmp_path, monkeypatch):
+    folders = {"output_dir": str(tmp_path / "main"), "fallback_dir": str(tmp_path / "fallback")}
+    writes = itertools.count()
+
+    def fail_after_second_write(df, folder, file_format):
+        write_files(df, folder, file_format)
+        if next(writes) == 1:
+            raise OSError("made-up outage")
+
+    monkeypatch.setattr("campusworks.sources.store.write_files", fail_after_second_write)
     moment = at(0).replace(microsecond=123456)
     for number in range(3):
         deliver(data_dir, web_requests=[{"request_id": number, "event_time": moment}, {"url_path": "/static/a"}])
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        ingest()
-    stored = ingest().select("request_id", "ts", "latency_ms", "in_fallback")
-    assert_rows(stored, [(number, moment, None, number == 1) for number in range(3)])
+        ingest_logs_through_outages(spark, data_dir, **folders, pace=ONE_FILE_AT_A_TIME)
+    stored = ingest_logs_through_outages(spark, data_dir, **folders)
+    assert_rows(stored, [(number, moment, "/", None, 1, int(number == 1)) for number in range(3)])
 
 
 def test_fact_changes_may_stream_in_any_order(spark, data_dir, output_dir):
     fact, moved = (1, Decimal(10), 3, Decimal(15)), (2, Decimal(10), 3, Decimal(15))
     for changes in ([(fact, None), (fact, moved)], [(None, fact), (None, moved)]):
-        frame(spark, FACT_CHANGE.toDDL(), changes).write.mode("append").parquet(data_dir)
-        summary = follow_fact_changes(read_fact_changes(spark, data_dir), Store(spark, output_dir))
+        deliver(data_dir, fact_changes=[{"before": before, "after": after} for before, after in changes])
+        summary = stream_fact_changes(spark, data_dir, output_dir=output_dir)
     assert_rows(summary, [(1, 0, 0, 0), moved])
     assert Store(spark, output_dir).read("rejected_fact_changes").count() == 1
