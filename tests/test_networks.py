@@ -67,8 +67,9 @@ def test_radius_join_across_the_antimeridian_and_the_pole(spark, task_rows):
     chance = random.Random(6)
 
     def scatter():
-        lon = (chance.gauss(180, 0.02) + 180) % 360 - 180
-        return chance.choice([spot(lon, chance.gauss(0, 0.02)), spot(chance.uniform(-180, 180), 90 - chance.random() / 50)])
+        at_antimeridian = spot((chance.gauss(180, 0.02) + 180) % 360 - 180, chance.gauss(0, 0.02))
+        at_pole = spot(chance.uniform(-180, 180), 90 - chance.random() / 50)
+        return chance.choice([at_antimeridian, at_pole])
 
     probes = [(number, scatter(), chance.choice([0.0, 30.0, 700.0, 4000.0, 3e7])) for number in range(120)]
     sites = [(number, scatter()) for number in range(120)] + [(999, probes[0][1])]
