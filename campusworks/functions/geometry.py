@@ -32,32 +32,24 @@ def is_valid_point(geom: Column) -> Column:
     return F.coalesce(geom["lon"].between(-180, 180) & geom["lat"].between(-90, 90), F.lit(False))
 
 
-def _wkt_pairs(wkt: Column) -> Column:
-    return F.substring_index(F.substring_index(wkt, "(", -1), ")", 1)
+def is_wkt(wkt: Column) -> Column:
+    """Whether text is a ``POINT(...)``, or a ``LINESTRING(...)`` of two or more points, in plain decimals."""
+    return wkt.isNotNull() & wkt.rlike(_WKT)
 
 
-def _parse_pair(pair: Column) -> Column:
-    numbers = F.trim(F.regexp_replace(pair, r"[^\S ]", " "))
-    lon, lat = (F.substring_index(numbers, " ", side).try_cast("double") for side in (1, -1))
-    return point(lon, lat)
+def _point_in(text: Column) -> Column:
+    lon, lat = (F.regexp_extract(text, r"([-+.0-9]++)\s++([-+.0-9]++)", group) for group in (1, 2))
+    return point(lon.try_cast("double"), lat.try_cast("double"))
 
 
 def parse_wkt(wkt: Column) -> Column:
-    """The points of ``POINT(...)``, which has one, or of ``LINESTRING(...)``, which has more.
-
-    Null for any other text, and if a coordinate has an exponent or is out of range.
-    """
-    return F.when(is_wkt(wkt), F.transform(F.split(_wkt_pairs(wkt), ","), _parse_pair))
-
-
-def is_wkt(wkt: Column) -> Column:
-    """Whether text is a point or a line that :func:`parse_wkt` takes."""
-    return wkt.isNotNull() & wkt.rlike(_WKT)
+    """All the points of a point's or a line's text; null for any other text."""
+    return F.when(is_wkt(wkt), F.transform(F.split(wkt, ","), _point_in))
 
 
 def line_ends(wkt: Column) -> Column:
     """The first and the last point of a line's text, without parsing those between; null if it is no line."""
-    ends = [_parse_pair(F.substring_index(_wkt_pairs(wkt), ",", side)) for side in (1, -1)]
+    ends = [_point_in(F.substring_index(wkt, ",", side)) for side in (1, -1)]
     return F.when(wkt.contains(",") & is_wkt(wkt), F.array(*ends))
 
 

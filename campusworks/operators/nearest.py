@@ -1,68 +1,67 @@
 """The nearest site to each probe, at any distance, on the flat lon/lat plane.
 
-Most probes find it among the sites of the nine grid cells around them. The others, which may be an
-ocean away from any site, walk down from the whole map to single cells, and at each level keep only
-those cells whose bounding box could still hold the nearest site.
+Most probes have a site close by, and one join on grid cells finds it. The others, which may be an ocean
+away from any site, walk down from the whole map to single cells, and at each level keep only those
+cells whose bounding box could still hold the nearest site.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusworks.functions.boxes import bounding_box, gap_to_box, sure_reach
 from campusworks.functions.geometry import planar_distance
+from campusworks.operators.ordering import first_per_group
 from campusworks.session import shuffle_partitions
-from campusworks.sources.scratch import checkpoint, materialize
+from campusworks.sources.scratch import materialize
 
 # A cell has 16 x 16 cells below it. Level 0 is the finest, about 600 m wide; level 4 is the whole map.
 _BITS_PER_LEVEL = 4
 _LEVELS = 4
 _CELLS_ACROSS = 2 ** (_BITS_PER_LEVEL * _LEVELS)
-_CELL_DEGREES = 360 / _CELLS_ACROSS
-_NEIGHBOUR_OFFSETS = [dx * _CELLS_ACROSS + dy for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
+# How far, in degrees, the first search reaches.
+_CLOSE_BY = 0.004
 
 
 def nearest_site(probes: DataFrame, sites: DataFrame, site_id: str) -> DataFrame:
-    """Replace each probe's ``geom`` by ``nearest``, a struct of ``distance``, the site's id and its ``geom``.
+    """Replace each probe's ``geom`` by the id, the ``site_geom`` and the ``distance`` of its nearest site.
 
     Points must be valid, and the probes' other columns must tell them apart. Ties go to the lowest id.
-    The sites of a neighbourhood are handled together, so they should keep a minimum spacing, as merged
-    road vertices do. Without sites there are no rows.
+    Without sites there are no rows.
     """
+    keys = [name for name in probes.columns if name != "geom"]
+    sites = sites.select(site_id, F.col("geom").alias("site_geom"))
+    distance = planar_distance(F.col("geom"), F.col("site_geom"))
 
-    def measured(site: Column) -> Column:
-        distance = planar_distance(F.col("geom"), site["geom"]).alias("distance")
-        return F.struct(distance, site[site_id].alias(site_id), site["geom"].alias("geom"))
+    def nearest_of(pairs: DataFrame) -> DataFrame:
+        measured = pairs.select(*probes.columns, *sites.columns, distance.alias("distance"))
+        return first_per_group(measured, keys, ["distance", site_id])
 
-    keys = [name for name in probes.columns if name != "geom"]
-    site = F.struct(site_id, "geom")
-    probes, sites = (points.withColumn("cell", _finest_cell()) for points in (probes, sites))
-
-    around = sites.withColumn("offset", F.explode(F.lit(_NEIGHBOUR_OFFSETS)))
-    neighbourhoods = around.groupBy((F.col("cell") + F.col("offset")).alias("cell"))
-    tried = probes.join(materialize(neighbourhoods.agg(F.collect_list(site).alias("sites"))), "cell", "left")
-    tried = checkpoint(tried.select(*keys, "geom", F.array_min(F.transform("sites", measured)).alias("nearest")))
-    # Any site outside the nine cells is at least one cell away.
-    proven = F.coalesce(F.col("nearest.distance") < _CELL_DEGREES * 0.999, F.lit(False))
-    found = tried.where(proven).select(*keys, "nearest")
-    remote = tried.where(~proven).select(*keys, "geom", F.col("nearest.distance").alias("bound"))
-    if remote.isEmpty():
-        return found
-
-    candidates = _descend(remote.repartition(shuffle_partitions(probes.sparkSession), *keys), _pyramid(sites))
-    searched = (
-        candidates.join(sites.select("cell", site.alias("site")), "cell")
-        .withColumn("nearest", measured(F.col("site")))
-        .where(F.col("nearest.distance") <= F.col("bound"))
-        .groupBy(*keys)
-        .agg(F.min("nearest").alias("nearest"))
-    )
-    return found.unionByName(searched)
+    tried = materialize(nearest_of(_pairs_close_by(probes, sites, distance)))
+    found, remote = tried.where(F.col(site_id).isNotNull()), tried.where(F.col(site_id).isNull())
+    if not remote.isEmpty():
+        in_cells = sites.withColumn("cell", _finest_cell(F.col("site_geom")))
+        candidates = _descend(remote.select(probes.columns), keys, _pyramid(in_cells))
+        found = found.unionByName(nearest_of(candidates.join(in_cells, "cell").where(distance <= F.col("bound"))))
+    return found.drop("geom")
+
+
+def _pairs_close_by(probes: DataFrame, sites: DataFrame, distance: Column) -> DataFrame:
+    """Each probe with the sites close by, or with nulls. A site is listed in the four squares nearest to it."""
+    for axis in ("lon", "lat"):
+        probes = probes.withColumn(f"{axis}_square", F.floor(F.col("geom")[axis] / (2 * _CLOSE_BY)))
+        lower = F.floor(F.col("site_geom")[axis] / (2 * _CLOSE_BY) - 0.5)
+        sites = sites.withColumn(f"{axis}_listed", F.explode(F.array(lower, lower + 1)))
+    same_square = [F.col(f"{axis}_square") == F.col(f"{axis}_listed") for axis in ("lon", "lat")]
+    return probes.join(sites, [*same_square, distance < _CLOSE_BY * 0.999], "left")
 
 
-def _finest_cell() -> Column:
-    """The cell of level 0 that holds ``geom``, with its two indices packed into one number."""
-    x = F.least(F.floor((F.col("geom.lon") + 180) / _CELL_DEGREES), F.lit(_CELLS_ACROSS - 1))
-    return x * _CELLS_ACROSS + F.floor((F.col("geom.lat") + 90) / _CELL_DEGREES)
+def _finest_cell(geom: Column) -> Column:
+    """The cell of level 0 that holds a point, with its two indices packed into one number."""
+    width = 360 / _CELLS_ACROSS
+    x = F.least(F.floor((geom["lon"] + 180) / width), F.lit(_CELLS_ACROSS - 1))
+    return x * _CELLS_ACROSS + F.floor((geom["lat"] + 90) / width)
 
 
 def _level_mask(level: int) -> int:
@@ -77,23 +76,27 @@ def _pyramid(sites: DataFrame) -> DataFrame:
     parent, child = (F.col("cell").bitwiseAND(masks[F.col("level") - below]) for below in (0, 1))
     return materialize(
         sites.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(_LEVELS))))
-        .groupBy("level", parent.alias("cell"), child.alias("child"))
-        .agg(bounding_box(F.col("geom")).alias("box"))
-        .groupBy("level", "cell")
-        .agg(F.collect_list(F.struct("child", "box")).alias("children"))
+        .groupBy("level", parent.alias("parent"), child.alias("cell"))
+        .agg(bounding_box(F.col("site_geom")).alias("box"))
+        .groupBy("level", "parent")
+        .agg(F.collect_list(F.struct("cell", "box")))
+        .toDF("level", "cell", "children")
     )
 
 
-def _descend(probes: DataFrame, pyramid: DataFrame) -> DataFrame:
-    """One row per probe and finest ``cell`` that may hold its nearest site."""
-    geom = F.col("geom")
-    bound = F.least("bound", F.array_min(F.transform("children", lambda child: sure_reach(child["box"], geom))))
-    promising = F.filter("children", lambda child: gap_to_box(child["box"], geom) <= F.col("bound"))["child"]
+def _descend(probes: DataFrame, keys: Sequence[str], pyramid: DataFrame) -> DataFrame:
+    """One row per probe and finest ``cell`` that may hold its nearest site, which is within ``bound``."""
+    geom, box = F.col("geom"), F.col("box")
+    measures = {"gap": gap_to_box(box, geom), "reach": sure_reach(box, geom)}
+    in_range = F.col("gap") <= F.col("bound")
+    bound = F.min("reach").over(Window.partitionBy(*keys))
+    probes = probes.repartition(shuffle_partitions(probes.sparkSession), *keys)
     for level in range(_LEVELS, 0, -1):
-        cells = pyramid.where(F.col("level") == level).drop("level")
+        cells = pyramid.where(F.col("level") == level)
         if level == _LEVELS:
-            probes = probes.withColumn("children", cells.select("children").scalar())
+            probes = probes.withColumns({"children": cells.select("children").scalar(), "bound": F.lit(float("inf"))})
         else:
             probes = probes.join(cells, "cell")
-        probes = probes.withColumn("bound", bound).withColumn("cell", F.explode(promising)).drop("children")
+        children = probes.select(*keys, "geom", "bound", F.inline("children")).withColumns(measures).where(in_range)
+        probes = children.withColumn("bound", bound).where(in_range)
     return probes

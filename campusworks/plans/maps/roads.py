@@ -13,7 +13,7 @@ from campusworks.operators.nearest import nearest_site
 from campusworks.operators.ordering import first_per_group, number_rows
 from campusworks.sources.scratch import materialize
 from campusworks.sources.store import Store, publish
-from campusworks.sources.tables import read_table, read_tables
+from campusworks.sources.tables import read_table
 
 # Line ends this close, in degrees, are one crossing.
 MERGE_TOLERANCE = 0.0001
@@ -53,6 +53,14 @@ def road_network(ways: DataFrame, tolerance: float = MERGE_TOLERANCE) -> Network
     return Network(vertices.select("vertex", "geom"), links)
 
 
+def read_network(spark: SparkSession, data_dir: str) -> Network:
+    """The road network of a data folder: the one published into it if there is one, or else its ways'."""
+    published = Store(spark, data_dir)
+    if "road_ways" in published:
+        return Network(published.read("road_vertices"), published.read("road_ways"))
+    return road_network(read_table(spark, data_dir, "ways"))
+
+
 def load_way_geometry(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load the ways' geometry from its text form into a typed table, and describe each as GeoJSON.
 
@@ -84,7 +92,8 @@ def build_road_topology(
 ) -> DataFrame:
     """Publish the road network's vertices, its ways, and the ways without a usable line.
 
-    Returns each way of the network with the number and position of its two vertices.
+    Returns each way of the network with the number and position of its two vertices. Published into the
+    data folder, the network is what snapping and routing use from then on, in place of building their own.
     """
     ways = read_table(spark, data_dir, "ways")
     network = road_network(ways, tolerance)
@@ -103,12 +112,11 @@ def build_road_topology(
 
 def snap_students_to_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the road vertex nearest to each student's home, in planar degrees, however far away it is."""
-    students, ways = read_tables(spark, data_dir, "students", "ways")
-    homes = students.select("student_id", "geom").where(is_valid_point(F.col("geom")))
-    return nearest_site(homes, road_network(ways).vertices, "vertex").select(
+    homes = read_table(spark, data_dir, "students").select("student_id", "geom").where(is_valid_point(F.col("geom")))
+    return nearest_site(homes, read_network(spark, data_dir).vertices, "vertex").select(
         "student_id",
-        "nearest.vertex",
-        F.col("nearest.geom.lon").alias("vertex_lon"),
-        F.col("nearest.geom.lat").alias("vertex_lat"),
-        F.col("nearest.distance").alias("distance_degrees"),
+        "vertex",
+        F.col("site_geom.lon").alias("vertex_lon"),
+        F.col("site_geom.lat").alias("vertex_lat"),
+        F.col("distance").alias("distance_degrees"),
     )

@@ -9,7 +9,7 @@ from campusworks.operators.joins import lookup, rows_matching
 from campusworks.operators.nearest import nearest_site
 from campusworks.operators.paths import shortest_paths
 from campusworks.plans.maps.locations import id_of_kind, read_locations
-from campusworks.plans.maps.roads import Network, road_network
+from campusworks.plans.maps.roads import Network, read_network
 from campusworks.sources.scratch import checkpoint, materialize
 from campusworks.sources.store import publish
 from campusworks.sources.tables import read_calls, read_table
@@ -38,9 +38,10 @@ def locate_route_calls(spark: SparkSession, data_dir: str, calls: DataFrame | No
 
 def find_routes(located: DataFrame, network: Network) -> DataFrame:
     """The ``total_cost`` and ``steps`` of each located call whose ends snap to two connected vertices."""
-    ends = located.where(F.col("refusal").isNull()).unpivot("call_id", ["origin", "target"], "end", "geom")
-    snapped = nearest_site(ends, network.vertices, "vertex").groupBy("call_id")
-    origin, destination = (F.max(F.when(F.col("end") == end, F.col("nearest.vertex"))) for end in ("origin", "target"))
+    ends = F.posexplode(F.array("origin", "target")).alias("end_no", "geom")
+    probes = located.where(F.col("refusal").isNull()).select("call_id", ends)
+    snapped = nearest_site(probes, network.vertices, "vertex").groupBy("call_id")
+    origin, destination = (F.max(F.when(F.col("end_no") == end_no, F.col("vertex"))) for end_no in (0, 1))
     trips = materialize(snapped.agg(origin.alias("origin"), destination.alias("destination")))
     open_ways = network.links.where(F.col("cost").isNotNull())
     edges = open_ways.select("way_id", "source.vertex", "target.vertex", "cost", z_order(F.col("source.geom")))
@@ -57,7 +58,7 @@ def plan_routes(
     The answers are published, refusals included.
     """
     located = checkpoint(locate_route_calls(spark, data_dir, calls))
-    routes = find_routes(located, road_network(read_table(spark, data_dir, "ways")))
+    routes = find_routes(located, read_network(spark, data_dir))
     cost = F.col("total_cost")
     answers = located.join(routes.select("call_id", cost), "call_id", "left").select(
         "call_id",
@@ -71,7 +72,7 @@ def plan_routes(
 def route_steps(spark: SparkSession, data_dir: str, *, calls: DataFrame | None = None) -> DataFrame:
     """List the least-cost path of every answerable route call, way by way, with the geometry to draw."""
     ways = read_table(spark, data_dir, "ways")
-    routes = find_routes(locate_route_calls(spark, data_dir, calls), road_network(ways))
+    routes = find_routes(locate_route_calls(spark, data_dir, calls), read_network(spark, data_dir))
     steps = materialize(
         routes.select("call_id", F.posexplode("steps"))
         .select("call_id", (F.col("pos") + 1).alias("step_no"), "col.*")

@@ -17,6 +17,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.codegen.fallback": "false",
         "spark.driver.memory": "4g",
     }
     session = build_session("campusworks-tests", "local[*]", settings)

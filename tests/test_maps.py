@@ -30,9 +30,11 @@ def test_unusable_geometry_is_set_aside(spark, data_dir, output_dir):
     assert_rows(store.read("road_vertices"), [(1, spot(0, 0)), (2, spot(0.001, 0)), (3, spot(0.001, 0.001))])
 
 
-def test_routes_can_be_planned_for_a_given_table_of_calls(spark, data_dir):
+def test_given_calls_are_routed_over_the_published_network(spark, data_dir):
     homes, places = [{"geom": spot(-3, -3)}], [{"geom": spot(0.001, 0.0012)}]
     deliver(data_dir, ways=TRIANGLE, students=homes, places=places, teachers=[], courses=[])
+    build_road_topology(spark, data_dir, output_dir=data_dir)
+    deliver(data_dir, ways=[TRIANGLE[2] | {"way_id": 9, "forward_cost": 1.0}])
     calls = spark.createDataFrame(as_table("service_calls", [{"student_id": 1, "place_id": 1}]))
     assert_rows(plan_routes(spark, data_dir, calls=calls), [(1, "ok", 90.0, 2)])
 

@@ -98,6 +98,6 @@ def test_the_nearest_site_is_found_at_any_distance_and_ties_go_to_the_lowest_id(
     def located(name, points):
         return frame(spark, f"{name} long, geom {POINT}", enumerate(spot(*point) for point in points))
 
-    found = nearest_site(located("probe", probes), located("site", sites), "site").select("probe", "nearest.site")
+    found = nearest_site(located("probe", probes), located("site", sites), "site").select("probe", "site")
     nearest = [min(range(len(sites)), key=lambda site: math.dist(probe, sites[site])) for probe in probes]
     assert_rows(found, enumerate(nearest))
