@@ -1,4 +1,4 @@
-"""Word search in free text. A token is a run of letters and numbers, lower-cased; accents count."""
+"""Names, typed-in cells and word search. A token is a run of letters and numbers, lower-cased; accents count."""
 
 import re
 
@@ -39,3 +39,8 @@ def has_token_like(column: Column, wildcard: str | None) -> Column | None:
 def trimmed_cell(cell: Column) -> Column:
     """A typed-in cell without its outer spaces; null if nothing is left."""
     return F.nullif(F.trim(cell), F.lit(""))
+
+
+def full_name() -> Column:
+    """A row's ``first_name`` and ``last_name`` as one text."""
+    return F.concat("first_name", F.lit(" "), "last_name")

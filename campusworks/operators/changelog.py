@@ -36,11 +36,10 @@ class Replay:
         """The inserts of a key that existed at the time."""
         return self.changes.where(~F.col("effective") & (F.col("op") == INSERT)).drop("effective")
 
-    @property
     def final_rows(self) -> DataFrame:
-        """The last state of every changed key: the table's columns, and whether the row is ``deleted``."""
+        """Compute the last state of every changed key: the table's columns, and whether it is ``deleted``."""
         last = first_per_group(self.effective, self.key, [F.desc(name) for name in _ORDER])
-        return last.select(*self.table_columns, (F.col("op") == DELETE).alias("deleted"))
+        return materialize(last.select(*self.table_columns, (F.col("op") == DELETE).alias("deleted")))
 
 
 def replay_changes(table: DataFrame, changes: DataFrame, key: Sequence[str], updatable: Sequence[str]) -> Replay:

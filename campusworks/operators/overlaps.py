@@ -12,8 +12,6 @@ The rare members with too many groups to keep in a list are counted by a join in
 splitting; Deng, Tao and Li, SIGMOD 2018).
 """
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +31,21 @@ def top_overlaps(memberships: DataFrame, k: int, bucket_size: int = 64, list_siz
     groups; they shift work between the methods and leave the result as it is.
     """
     memberships = materialize(memberships.toDF("member", "group"))
-    sizes = materialize(memberships.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1))
     busy = materialize(memberships.groupBy("member").count().where(F.col("count") > list_size).select("member"))
-    lists = checkpoint(
+    lists = checkpoint(_group_lists(memberships, busy))
+
+    known = _likely_pairs(lists)
+    if not busy.isEmpty():
+        known = known.unionByName(_overlaps_of(busy, materialize(memberships.distinct())))
+    # No pair is among these more often than there are seed groups, so that many times k rows hold the best.
+    known = known.orderBy(_ranking()).limit(_SEED_GROUPS * k)
+    return top_k(_search_buckets(lists, known, k, max(bucket_size, k)), _ranking(), k)
+
+
+def _group_lists(memberships: DataFrame, busy: DataFrame) -> DataFrame:
+    """For each member who is not busy, the ``groups`` shared with anyone, from the smallest up."""
+    sizes = materialize(memberships.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1))
+    return (
         memberships.join(busy, "member", "left_anti")
         .join(sizes, "group")
         .groupBy("member")
@@ -43,22 +53,24 @@ def top_overlaps(memberships: DataFrame, k: int, bucket_size: int = 64, list_siz
         .select("member", F.array_distinct("by_size.group").alias("groups"))
     )
 
-    seeds = lists.withColumn("shared", F.explode(F.slice("groups", 1, _SEED_GROUPS)))
-    likely = _compare(_buckets(seeds, [F.size("groups").desc(), "member"], _SEED_MEMBERS))
-    if not busy.isEmpty():
-        likely = likely.unionByName(_overlaps_of(busy, materialize(memberships.distinct())))
-    # No pair is among these more often than there are seed groups, so that many times k rows hold the best.
-    best, floor = _keep_best(likely.orderBy(_ranking()).limit(_SEED_GROUPS * k), k)
 
-    bucket_size = max(bucket_size, k)
+def _likely_pairs(lists: DataFrame) -> DataFrame:
+    """Pairs among the members with the most groups who meet in one of their smallest."""
+    entries = lists.withColumn("shared", F.explode(F.slice("groups", 1, _SEED_GROUPS)))
+    return _compare(_buckets(entries, [F.size("groups").desc(), "member"], _SEED_MEMBERS))
+
+
+def _search_buckets(lists: DataFrame, known: DataFrame, k: int, bucket_size: int) -> DataFrame:
+    """The best ``k`` of the known pairs and of all pairs of listed members."""
+    best, floor = _keep_best(known, k)
     entries = lists.withColumns({"shared": F.slice("groups", 1, 0), "used": F.lit(0)})
-    for depth in itertools.count(1):
-        entries = _split_by_next_group(entries, still_needed=max(floor - depth, 0))
+    while True:
+        entries = _split_by_next_group(entries, floor)
         buckets = materialize(_buckets(entries, ["member"], bucket_size + 1))
         best, floor = _keep_best(best.unionByName(_compare(buckets).where(F.col("overlap") >= floor)), k)
         crowded = buckets.where(F.size("members") > bucket_size)
         if crowded.isEmpty():
-            return top_k(best, _ranking(), k)
+            return best
         entries = materialize(entries.join(crowded, "shared", "left_semi"))
 
 
@@ -73,9 +85,9 @@ def _keep_best(pairs: DataFrame, k: int) -> tuple[DataFrame, int]:
     return best, min(overlaps, default=1) if len(overlaps) == k else 1
 
 
-def _split_by_next_group(entries: DataFrame, still_needed: int) -> DataFrame:
-    """Extend ``shared`` by each later group of the member that leaves ``still_needed`` more after it."""
-    last_choice = F.size("groups") - still_needed
+def _split_by_next_group(entries: DataFrame, floor: int) -> DataFrame:
+    """Extend ``shared`` by each later group of the member that leaves enough after it to reach the floor."""
+    last_choice = F.size("groups") - F.greatest(floor - F.size("shared") - 1, F.lit(0))
     extended = entries.where(F.col("used") < last_choice)
     extended = extended.withColumn("used", F.explode(F.sequence(F.col("used") + 1, last_choice)))
     return extended.withColumn("shared", F.array_append("shared", F.element_at("groups", F.col("used"))))
@@ -103,7 +115,8 @@ def _overlaps_of(members: DataFrame, memberships: DataFrame) -> DataFrame:
     own = memberships.join(members, "member", "left_semi")
     others = memberships.withColumnRenamed("member", "other")
     meetings = spread_join(own, others, "group", "member", "other", F.col("member") != F.col("other"))
-    return meetings.groupBy("member", "other").count().select(
+    counted = meetings.groupBy("member", "other").count()
+    return counted.select(
         F.least("member", "other").alias("member_a"),
         F.greatest("member", "other").alias("member_b"),
         F.col("count").alias("overlap"),

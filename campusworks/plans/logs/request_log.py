@@ -6,10 +6,10 @@ from pyspark.sql.types import LongType
 
 from campusworks.functions.dates import utc_day
 from campusworks.functions.json_members import members
+from campusworks.functions.text import full_name
 from campusworks.functions.urls import query_pairs
 from campusworks.operators.joins import lookup
 from campusworks.operators.ordering import first_per_group
-from campusworks.plans.reports.grades import student_name
 from campusworks.sources.filesystem import Folder
 from campusworks.sources.formats import read_files
 from campusworks.sources.schemas import DATE, ID, INSTANT, INTEGER, MONEY, TEXT, record
@@ -78,7 +78,7 @@ def enrich_with_users(log: DataFrame, students: DataFrame) -> DataFrame:
     """Add the name, address and balance of the student whose id is exactly the row's user."""
     number = F.col("user_id").try_cast("long")
     keyed = log.withColumn("student_id", F.when(number.cast("string") == F.col("user_id"), number))
-    profiles = students.select("student_id", student_name(), "street_address", "balance")
+    profiles = students.select("student_id", full_name(), "street_address", "balance")
     profiles = profiles.toDF("student_id", "user_name", "user_address", "user_balance")
     error = F.when(~F.col("known") & (F.col("user_id") != ANONYMOUS_USER), UNKNOWN_USER_ERROR)
     return lookup(keyed, profiles, "student_id", "known").withColumn("user_error", error).select(STORED_LOG.names)

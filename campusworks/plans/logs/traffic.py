@@ -49,6 +49,7 @@ def active_users(log: DataFrame, k: int) -> DataFrame:
 def daily_histogram(log: DataFrame) -> DataFrame:
     """Requests on every day from the first with traffic to the last, silent days included."""
     days = log.groupBy("log_date").agg(F.count("*").alias("requests"))
+    # Asking for the counts here too makes both uses of ``days`` one plan, so that the log is scanned once.
     span = days.where(F.col("requests") > 0).agg(F.sequence(F.min("log_date"), F.max("log_date")).alias("span"))
     calendar = span.select(F.posexplode("span").alias("offset", "log_date"))
     return calendar.join(days, "log_date", "left").select(

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from campusworks.operators.changelog import INSERT, UPDATE, replay_changes
 from campusworks.operators.constraints import first_violation
-from campusworks.operators.mutations import overlay_rows
 from campusworks.plans.audit.trails import distinct_changes
 from campusworks.plans.maintenance.checks import ENTITIES
 from campusworks.sources.schemas import ID, MONEY
-from campusworks.sources.store import publish
+from campusworks.sources.store import overlay_rows, publish
 from campusworks.sources.tables import read_tables
 
 PUBLIC_COLUMNS = ("student_id", "first_name", "last_name", "street_address", "birthday", "balance", "modified_at")
@@ -34,7 +33,7 @@ def apply_student_changes(spark: SparkSession, data_dir: str, *, output_dir: str
     invalid = changes.where(reason.isNotNull()).withColumn("reason", reason)
     clashes = replay.clashing_inserts.select(*changes.columns, F.lit("student_id: exists").alias("reason"))
     tables = {
-        "students": overlay_rows(students, replay.final_rows, ["student_id"]),
+        "students": overlay_rows(students, replay.final_rows(), ["student_id"]),
         "student_audit": replay.effective.select(changes.columns),
         "rejected_student_changes": invalid.unionByName(clashes),
     }

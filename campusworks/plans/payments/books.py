@@ -7,30 +7,28 @@ in one release, so a debit is never visible without its credit, its seat and its
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusworks.operators.joins import union_all, without_known
 from campusworks.operators.mutations import conform, with_serial_ids
 from campusworks.plans.payments.rules import BALANCE, ENROLL, TRANSFER, decide, propose_enrollments, propose_transfers
 from campusworks.sources.scratch import materialize
-from campusworks.sources.store import Release, Snapshot, Store
-from campusworks.sources.tables import read_table
+from campusworks.sources.store import Release, Snapshot
+from campusworks.sources.tables import read_table, read_tables
 
 _FLOWS = ("sent", "received", "fees")
 
 
-def open_books(spark: SparkSession, data_dir: str, output_dir: str | None, services: Collection[str]) -> Store:
-    """The books at ``output_dir``. Those that the services need start from the data folder's tables."""
-    store = Store(spark, output_dir)
-    with store.release() as release:
-        no_flows = [F.lit(0).cast(BALANCE).alias(name) for name in _FLOWS]
-        students = read_table(spark, data_dir, "students")
-        release.seed("accounts", students.select("student_id", F.col("balance").cast(BALANCE), *no_flows))
-        if ENROLL in services:
-            release.seed("course_seats", read_table(spark, data_dir, "courses").select("course_id", "price", "seats"))
-            release.seed("enrollments", read_table(spark, data_dir, "enrollments"))
-    return store
+def open_books(books: Release, data_dir: str, services: Collection[str]) -> None:
+    """Start those books that the services need, and that are not kept yet, from the data folder's tables."""
+    no_flows = [F.lit(0).cast(BALANCE).alias(name) for name in _FLOWS]
+    students = read_table(books.spark, data_dir, "students")
+    books.seed("accounts", students.select("student_id", F.col("balance").cast(BALANCE), *no_flows))
+    if ENROLL in services:
+        courses, enrollments = read_tables(books.spark, data_dir, "courses", "enrollments")
+        books.seed("course_seats", courses.select("course_id", "price", "seats"))
+        books.seed("enrollments", enrollments)
 
 
 def journal(books: Snapshot) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from campusworks.functions.labels import first_label
 from campusworks.plans.payments.books import journal, open_books, serve_calls
 from campusworks.plans.payments.rules import ENROLL, TRANSFER, enrollment_refusals, with_enrollment_facts
+from campusworks.sources.store import Store
 from campusworks.sources.tables import read_calls, read_tables
 
 
 def _serve(spark: SparkSession, data_dir: str, output_dir: str | None, service: str) -> DataFrame:
-    books = open_books(spark, data_dir, output_dir, [service])
+    books = Store(spark, output_dir)
     with books.release() as release:
+        open_books(release, data_dir, [service])
         serve_calls(release, read_calls(spark, data_dir, service), [service])
     return journal(books).where(F.col("service") == service)
 

@@ -15,6 +15,7 @@ from campusworks.functions.grades import (
     rounded_mean_grade,
     summed_totals,
 )
+from campusworks.functions.text import full_name
 from campusworks.operators.ordering import number_rows
 from campusworks.sources.store import publish
 from campusworks.sources.tables import read_tables
@@ -26,13 +27,8 @@ HONOURS_MINIMUM = Decimal("7.5")
 CORE_SUBJECTS = {"algebra": "Álgebra", "botanica": "Botánica", "cartografia": "Cartografía", "dibujo": "Dibujo"}
 
 
-def student_name() -> Column:
-    """A student's first and last name as one text."""
-    return F.concat("first_name", F.lit(" "), "last_name").alias("student_name")
-
-
 def _names(students: DataFrame) -> DataFrame:
-    return students.select("student_id", student_name())
+    return students.select("student_id", full_name().alias("student_name"))
 
 
 def student_totals(enrollment_totals: DataFrame, enrollments: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ nothing, and nothing is ever overwritten or deleted::
 import copy
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StructType
 
-from campusworks.operators.mutations import overlay_rows
 from campusworks.sources.filesystem import Folder
 from campusworks.sources.formats import read_files, write_files
 from campusworks.sources.scratch import scratch_folder
@@ -41,6 +41,11 @@ class StoredTable:
     merged: str | None = None
     merge_count: int = 0
 
+    @property
+    def columns(self) -> StructType:
+        """The schema as Spark takes it."""
+        return StructType.fromJson(self.schema)
+
 
 @dataclass
 class Manifest:
@@ -58,6 +63,12 @@ class Manifest:
         return cls(content["version"], tables, content["batches"])
 
 
+def overlay_rows(table: DataFrame, final_rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Replace or add the whole rows of ``final_rows``, and remove those that it marks ``deleted``."""
+    untouched = table.join(final_rows, list(key), "left_anti").select(table.columns)
+    return untouched.unionByName(final_rows.where(~F.col("deleted")).select(table.columns))
+
+
 class Snapshot:
     """The tables that one manifest lists."""
 
@@ -70,17 +81,17 @@ class Snapshot:
         return name in self.manifest.tables
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold a table's files."""
+        """The folders that hold a table's files, apart from rows merged in since it was last rewritten."""
         return [f"{self.root}/{folder}" for folder in self.manifest.tables[name].folders]
 
     def read(self, name: str) -> DataFrame:
         """Read a table under the schema that it was published with."""
         table = self.manifest.tables[name]
-        rows = read_files(self.spark, self.folders(name), StructType.fromJson(table.schema), table.file_format)
+        rows = read_files(self.spark, self.folders(name), table.columns, table.file_format)
         return overlay_rows(rows, self._merged_rows(table), table.key) if table.merged else rows
 
     def _merged_rows(self, table: StoredTable) -> DataFrame:
-        schema = StructType.fromJson(table.schema).add("deleted", BooleanType())
+        schema = table.columns.add("deleted", BooleanType())
         return read_files(self.spark, [f"{self.root}/{table.merged}"], schema, table.file_format)
 
     def has_batch(self, feed: str, batch_id: int) -> bool:
@@ -95,36 +106,41 @@ class Release(Snapshot):
         super().__init__(base.spark, base.root, copy.deepcopy(base.manifest))
         self.manifest.version += 1
         self._writers = writers
-        self._writes: list[tuple[str, Future]] = []
+        self._writes: dict[str, list[Future]] = defaultdict(list)
+        self._seeds: dict[str, DataFrame] = {}
+
+    def read(self, name: str) -> DataFrame:
+        """Read a table as this release leaves it so far, waiting for its files if need be."""
+        if name in self._seeds:
+            return self._seeds[name]
+        self._wait_for(name)
+        return super().read(name)
 
-    def create(
-        self, name: str, schema: StructType, file_format: str = "parquet", replace: bool = False
-    ) -> None:
+    def create(self, name: str, schema: StructType, file_format: str = "parquet", replace: bool = False) -> None:
         """Declare an empty table. One that exists already is kept, unless ``replace`` is set."""
         if replace or name not in self:
             self.manifest.tables[name] = StoredTable(schema.toNullable().jsonValue(), file_format)
+            self._seeds.pop(name, None)
+
+    def seed(self, name: str, rows: DataFrame) -> None:
+        """Give an absent table its first contents. They are written along with its first change, if any."""
+        if name not in self:
+            self.create(name, rows.schema)
+            self._seeds[name] = rows
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         """Make ``rows`` the whole contents of a table."""
         self.create(name, rows.schema, file_format, replace=True)
-        self.append(name, rows)
-
-    def seed(self, name: str, rows: DataFrame) -> None:
-        """Give a table its first contents. One that exists already is kept."""
-        if name not in self:
-            self.replace(name, rows)
+        self._add_folder(name, rows)
 
-    def append(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
+    def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, which is created if absent. They must have exactly its columns."""
-        self.create(name, rows.schema, file_format)
-        table = self.manifest.tables[name]
-        stored = [(f.name, f.dataType.simpleString()) for f in StructType.fromJson(table.schema)]
-        if dict(stored) != dict(rows.dtypes):
-            raise ValueError(f"Table {name!r} has the columns {stored}, not {rows.dtypes}.")
-        if table.merged:
-            self.replace(name, self.read(name).unionByName(rows), table.file_format)
+        self.create(name, rows.schema)
+        table, rows = self.manifest.tables[name], self._checked(name, rows)
+        if name in self._seeds or table.merged:
+            self.replace(name, self.read(name).union(rows), table.file_format)
         else:
-            table.folders.append(self._write(name, rows if stored == rows.dtypes else rows.select(*dict(stored))))
+            self._add_folder(name, rows)
 
     def merge(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Put whole rows, one per key, into a table; a row with a true column ``deleted`` removes its key.
@@ -133,45 +149,59 @@ class Release(Snapshot):
         merges do not each pay for the whole table.
         """
         rows = rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False))
-        table = self.manifest.tables[name]
+        table, rows = self.manifest.tables[name], self._checked(name, rows, "deleted")
         if not table.folders or table.merge_count >= MERGES_PER_REWRITE:
             self.replace(name, overlay_rows(self.read(name), rows, key), table.file_format)
             return
         if table.merged:
-            self.wait(name)
+            self._wait_for(name)
             rows = rows.unionByName(self._merged_rows(table).join(rows, list(key), "left_anti"))
         table.key, table.merged = list(key), self._write(name, rows)
         table.merge_count += 1
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{name}/v{self.manifest.version:06d}-{uuid.uuid4().hex[:8]}"
-        write = inheritable_thread_target(self.spark)(write_files)
-        file_format = self.manifest.tables[name].file_format
-        self._writes.append((name, self._writers.submit(write, rows, f"{self.root}/{folder}", file_format)))
-        return folder
-
     def add_column(self, name: str, column: str, data_type: DataType) -> None:
-        """Widen a table without rewriting it; the rows stored so far read the new column as null."""
+        """Widen a Parquet or JSON table without rewriting it; its rows so far read the new column as null."""
         table = self.manifest.tables[name]
-        schema = StructType.fromJson(table.schema)
-        if column in schema.names:
+        if column in table.columns.names:
             raise ValueError(f"Table {name!r} already has a column {column!r}.")
-        table.schema = schema.add(column, data_type).jsonValue()
+        self._write_seed(name)
+        table.schema = table.columns.add(column, data_type).jsonValue()
 
     def record_batch(self, feed: str, batch_id: int) -> None:
         """Note that this version includes a batch of a feed, so that a replay of it can be skipped."""
         self.manifest.batches[feed] = batch_id
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table as this release leaves it, waiting for its files if need be."""
-        self.wait(name)
-        return super().read(name)
+    def finish(self) -> None:
+        """Wait until every table is written, and raise the first failure."""
+        for name in self.manifest.tables:
+            self._write_seed(name)
+        for name in self.manifest.tables:
+            self._wait_for(name)
+
+    def _checked(self, name: str, rows: DataFrame, *extra: str) -> DataFrame:
+        stored = {column.name: column.dataType.simpleString() for column in self.manifest.tables[name].columns}
+        given = {column: kind for column, kind in rows.dtypes if column not in extra}
+        if given != stored:
+            raise ValueError(f"Table {name!r} has the columns {stored}, not {given}.")
+        return rows.select(*stored, *extra)
+
+    def _write_seed(self, name: str) -> None:
+        if name in self._seeds:
+            self._add_folder(name, self._seeds.pop(name))
+
+    def _add_folder(self, name: str, rows: DataFrame) -> None:
+        self.manifest.tables[name].folders.append(self._write(name, rows))
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = f"{name}/v{self.manifest.version:06d}-{uuid.uuid4().hex[:8]}"
+        write = inheritable_thread_target(self.spark)(write_files)
+        file_format = self.manifest.tables[name].file_format
+        self._writes[name].append(self._writers.submit(write, rows, f"{self.root}/{folder}", file_format))
+        return folder
 
-    def wait(self, name: str | None = None) -> None:
-        """Wait for the writes to one table, or to all, and raise the first failure."""
-        for table, write in self._writes:
-            if name in (None, table):
-                write.result()
+    def _wait_for(self, name: str) -> None:
+        for write in self._writes[name]:
+            write.result()
 
 
 class Store(Snapshot):
@@ -195,7 +225,7 @@ class Store(Snapshot):
         with ThreadPoolExecutor(CONCURRENT_WRITES) as writers:
             release = Release(self, writers)
             yield release
-            release.wait()
+            release.finish()
         manifest = release.manifest
         if (manifest.tables, manifest.batches) != (self.manifest.tables, self.manifest.batches):
             self._versions.create_text(f"{manifest.version:06d}.json", json.dumps(asdict(manifest)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from campusworks.plans.payments.books import open_books, serve_calls
 from campusworks.plans.payments.rules import CALL_COLUMNS, ENROLL, TRANSFER
+from campusworks.sources.store import Store
 from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_to_store
 
 
@@ -19,7 +20,9 @@ def stream_account_settlement(
     together. A verdict is final: a call that arrives in a later batch than its time is served then.
     """
     services = (TRANSFER, ENROLL)
-    books = open_books(spark, data_dir, output_dir, services)
+    books = Store(spark, output_dir)
+    with books.release() as release:
+        open_books(release, data_dir, services)
     calls = (
         read_feed(spark, data_dir, "service_calls", pace)
         .where(F.col("service").isin(*services))

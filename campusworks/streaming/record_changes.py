@@ -16,7 +16,7 @@ from campusworks.operators.joins import lookup, without_known
 from campusworks.operators.mutations import with_serial_ids
 from campusworks.plans.reports.grades import student_totals
 from campusworks.sources.schemas import GRADE
-from campusworks.sources.scratch import checkpoint, materialize
+from campusworks.sources.scratch import materialize
 from campusworks.sources.store import Release, Store
 from campusworks.sources.tables import read_tables
 from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_to_store
@@ -61,7 +61,7 @@ def stream_enrollment_audit(
         release.append("refused_enrollments", changes.where(F.col("reason").isNotNull()).unionByName(clashes))
         release.append("enrollment_audit", replay.effective.select(feed.columns))
 
-        final = checkpoint(replay.final_rows)
+        final = replay.final_rows()
         needs_id = F.col("enrollment_id").isNull() & ~F.col("deleted")
         added = with_serial_ids(final.where(needs_id), "enrollment_id", key, stored)
         release.merge("enrollments", final.where(~needs_id).unionByName(added), key)
@@ -95,7 +95,7 @@ def stream_grade_summary(
     def apply_batch(release: Release, batch: DataFrame) -> None:
         stored = release.read("evaluations")
         changes = _first_deliveries(release, "seen_evaluation_changes", batch)
-        final = materialize(replay_changes(stored, changes, key, updatable=["grade"]).final_rows)
+        final = replay_changes(stored, changes, key, updatable=["grade"]).final_rows()
         release.merge("evaluations", final, key)
 
         old_marks, new_marks = stored.join(final, key, "left_semi"), final.where(~F.col("deleted"))
