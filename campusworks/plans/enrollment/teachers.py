@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusworks.operators.joins import spread_join
-from campusworks.sources.scratch import checkpoint
+from campusworks.operators.cooccurrence import cooccurring_items
 from campusworks.sources.tables import read_tables
 
 
 def _teachers_of_students(courses: DataFrame, enrollments: DataFrame) -> DataFrame:
     taught = courses.where(F.col("teacher_id").isNotNull())
-    return enrollments.join(taught, "course_id").select("student_id", "teacher_id").distinct()
+    return enrollments.join(taught, "course_id").select("student_id", "teacher_id")
 
 
 def students_per_teacher(courses: DataFrame, enrollments: DataFrame) -> DataFrame:
     """The ``student_count`` of each teacher who has any; a student in several courses counts once."""
-    return _teachers_of_students(courses, enrollments).groupBy("teacher_id").agg(F.count("*").alias("student_count"))
+    taught = _teachers_of_students(courses, enrollments).distinct()
+    return taught.groupBy("teacher_id").agg(F.count("*").alias("student_count"))
 
 
 def idle_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,19 +40,13 @@ def leading_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
 def teachers_sharing_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every pair of teachers who have a student in common, in both directions.
 
-    Any two teachers of one student are a row of the result, so no pair that is formed is a miss. Pairs
-    are formed on ids, in one direction; names and the other direction follow once repeats are gone. A
-    student with very many teachers is shared among tasks.
+    The pairs are found on ids and in one direction; the other direction and the names are added last.
     """
     teachers, courses, enrollments = read_tables(spark, data_dir, "teachers", "courses", "enrollments")
-    taught = checkpoint(_teachers_of_students(courses.join(teachers, "teacher_id", "left_semi"), enrollments))
-    lower, higher = taught.toDF("student_id", "lower"), taught.toDF("student_id", "higher")
-    pairs = spread_join(lower, higher, "student_id", "lower", "higher", F.col("lower") < F.col("higher"))
     directions = F.stack(F.lit(2), "lower", "higher", "higher", "lower").alias("teacher1_id", "teacher2_id")
     names = teachers.select("teacher_id", "teacher_name")
     return (
-        pairs.select("lower", "higher")
-        .distinct()
+        cooccurring_items(_teachers_of_students(courses, enrollments))
         .select(directions)
         .join(names.toDF("teacher1_id", "teacher1_name"), "teacher1_id")
         .join(names.toDF("teacher2_id", "teacher2_name"), "teacher2_id")

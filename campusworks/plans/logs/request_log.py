@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from campusworks.functions.dates import utc_day
+from campusworks.functions.criteria import dates_between, during_days
+from campusworks.functions.dates import DateLike, utc_day
 from campusworks.functions.json_members import members
 from campusworks.functions.text import full_name
 from campusworks.functions.urls import query_pairs
@@ -84,15 +85,21 @@ def enrich_with_users(log: DataFrame, students: DataFrame) -> DataFrame:
     return lookup(keyed, profiles, "student_id", "known").withColumn("user_error", error).select(STORED_LOG.names)
 
 
-def read_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request log of a data folder.
+def read_request_log(
+    spark: SparkSession, data_dir: str, first_day: DateLike | None = None, last_day: DateLike | None = None
+) -> DataFrame:
+    """The request log of a data folder, optionally for a period only, whose outside is then skipped unread.
 
-    If requests are ingested into that folder this is the stored log, whose days can be skipped unread.
-    Otherwise it is derived from the raw requests.
+    If requests are ingested into that folder this is the stored log; otherwise it is derived from the
+    raw requests.
     """
     if LOG_FOLDER in Folder(spark, data_dir).names():
-        return read_files(spark, [f"{data_dir}/{LOG_FOLDER}"], STORED_LOG)
-    return normalize_requests(read_table(spark, data_dir, "web_requests"))
+        stored = read_files(spark, [f"{data_dir}/{LOG_FOLDER}"], STORED_LOG)
+        return stored.where(dates_between(F.col("log_date"), first_day, last_day))
+    # Stated on the two stored times rather than on the one derived from them, the period reaches the scan.
+    served, arrived = (during_days(F.col(name), first_day, last_day) for name in ("event_time", "arrived_at"))
+    in_period = served | (F.col("event_time").isNull() & arrived)
+    return normalize_requests(read_table(spark, data_dir, "web_requests").where(in_period))
 
 
 def parse_request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:

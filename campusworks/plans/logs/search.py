@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusworks.functions.criteria import all_of, dates_between, equals, supplied
+from campusworks.functions.criteria import all_of, equals
 from campusworks.functions.dates import DateLike
 from campusworks.functions.text import fits_wildcard
 from campusworks.operators.ordering import number_rows_per_group, top_k_per_group
@@ -36,11 +36,8 @@ def search_logs_page(
 
     Every criterion is optional. Case counts in the path, where ``*`` and ``?`` are wildcards.
     """
-    criteria = all_of(
-        fits_wildcard(F.col("url_path"), f"*{path}*") if supplied(path) else None,
-        dates_between(F.col("log_date"), first_day, last_day),
-    )
-    matches = _log_of(spark, data_dir, user).where(criteria).select(*_ENTRY, "latency_ms")
+    criteria = all_of(equals(F.col("user_id"), user), fits_wildcard(F.col("url_path"), path and f"*{path}*"))
+    matches = read_request_log(spark, data_dir, first_day, last_day).where(criteria).select(*_ENTRY, "latency_ms")
     return paginate(matches, _newest_first(), page, size).select("row_no", *matches.columns, "total_rows", "page_count")
 
 

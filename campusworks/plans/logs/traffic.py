@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from campusworks.functions.criteria import dates_between
 from campusworks.functions.dates import DateLike, as_date, utc_day
 from campusworks.operators.joins import union_all
 from campusworks.operators.ordering import number_rows_per_group, top_k
@@ -72,8 +71,7 @@ def activity_analysis(
 
     The period starts 30 days before ``last_day`` unless ``first_day`` says otherwise.
     """
-    period = dates_between(F.col("log_date"), first_day or as_date(last_day) - REPORT_PERIOD, last_day)
-    log = read_request_log(spark, data_dir).where(period)
+    log = read_request_log(spark, data_dir, first_day or as_date(last_day) - REPORT_PERIOD, last_day)
     panels = {"paths": popular_paths(log, k), "users": active_users(log, k), "days": daily_histogram(log)}
     report = _publish_panels(spark, output_dir, panels)
     return report.select("panel", "label", "row_no", "requests", "mean_latency_ms", "distinct_paths")

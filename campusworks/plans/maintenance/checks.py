@@ -1,5 +1,6 @@
 """Checking logged changes against the tables' constraints before they are applied."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,20 +37,24 @@ ENTITIES = {
 }
 
 
+def _by_entity(value_for: Callable[[Entity], Column]) -> Column:
+    """The value that goes with a change's entity; null for an unknown one."""
+    return F.coalesce(*[F.when(F.col("entity") == name, value_for(entity)) for name, entity in ENTITIES.items()])
+
+
 def check_change_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the missing, overlong and oversized values in logged inserts and updates, one row for each."""
 
-    def finding(entity: str, column: str, stored_as: DataType) -> Column:
-        violation = F.when(F.col("entity") == entity, column_violation(F.col(column), stored_as))
+    def finding(column: str, stored_as: DataType) -> Column:
+        violation = column_violation(F.col(column), stored_as)
         return F.struct(F.lit(column).alias("column_name"), violation.alias("violation"))
 
-    checks = [
-        finding(name, column, stored_as)
-        for name, entity in ENTITIES.items()
-        for column, stored_as in (dict.fromkeys(entity.key, ID) | entity.required_values).items()
-    ]
+    def findings_of(entity: Entity) -> Column:
+        required = dict.fromkeys(entity.key, ID) | entity.required_values
+        return F.array(*[finding(column, stored_as) for column, stored_as in required.items()])
+
     writes = read_table(spark, data_dir, "record_changes").where(F.col("op").isin(INSERT, UPDATE))
-    findings = writes.select("change_id", "entity", F.inline(F.array(*checks))).where(F.col("violation").isNotNull())
+    findings = writes.select("change_id", "entity", F.inline(_by_entity(findings_of))).dropna(subset="violation")
     return distinct_changes(findings, "column_name", "entity", "violation")
 
 
@@ -64,7 +69,7 @@ def check_change_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     logged = log.where(F.col("op") == INSERT)
     inserts = materialize(distinct_changes(logged, "entity", *[f"{name}_id" for name in ENTITIES]))
 
-    own_key = F.coalesce(*[F.when(F.col("entity") == name, F.array(*e.key)) for name, e in ENTITIES.items()])
+    own_key = _by_entity(lambda entity: F.array(*entity.key))
     keyed = inserts.withColumn("key", own_key).where(F.forall("key", lambda part: part.isNotNull()))
     repeated = materialize(keyed.groupBy("entity", "key").count().where(F.col("count") > 1))
     findings = [("key_repeated", keyed.join(repeated, ["entity", "key"], "left_semi"))]

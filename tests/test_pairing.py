@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from campusworks.operators.cooccurrence import cooccurring_items
 from campusworks.operators.joins import spread_join
 from campusworks.operators.overlaps import top_overlaps
 from tests.support.compare import assert_rows, rows
@@ -55,3 +56,10 @@ def test_a_course_that_everyone_takes_is_not_paired_up(spark):
     everyone = spark.range(300_000).select("id", F.lit(0))
     electives = frame(spark, "id long, course int", [(70_000, 1), (250_000, 1)])
     assert_rows(top_overlaps(everyone.union(electives), 3), [(70_000, 250_000, 2, 1), (0, 1, 1, 2), (0, 2, 1, 3)])
+
+
+@pytest.mark.parametrize("list_size", [0, 7, 256])
+def test_cooccurring_items_are_listed_once_whichever_groups_are_large(spark, list_size):
+    occurrences = _scattered(random.Random(5))
+    expected = {(a, b) for group, a in occurrences for other, b in occurrences if group == other and a < b}
+    assert_rows(cooccurring_items(frame(spark, "member long, course long", occurrences), list_size), expected)

@@ -21,6 +21,7 @@ def plan_of(df):
         ("search_students_open_ranges", ["GreaterThanOrEqual(birthday", "LessThanOrEqual(modified_at"]),
         ("search_students_open_ranges", ["EqualTo(balance"]),
         ("search_activity", ["EqualTo(actor", "GreaterThanOrEqual(stamp", "LessThan(stamp"]),
+        ("search_logs_page", ["GreaterThanOrEqual(event_time", "LessThan(arrived_at"]),
         ("search_enrollments_page", ["EqualTo(grade"]),
         ("unlock_student_notes", ["EqualTo(service"]),
     ],
