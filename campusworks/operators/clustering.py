@@ -1,68 +1,93 @@
 """Merging points that nearly coincide, transitively, on the flat lon/lat plane.
 
 Grid cells are made so small that the points of one cell always belong together. It is then cells that
-are linked, however many points they hold. Their bounding boxes settle most links, and single points
-are compared only where the boxes leave it open.
+are linked, however many points they hold, and points are never compared in pairs. The bounding boxes
+of two cells mostly settle whether they touch. Where they do not, both are cut into ever smaller parts
+until the boxes of the parts do.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusworks.functions.boxes import bounding_box, gap_between, gap_to_box, span_across
-from campusworks.functions.geometry import planar_distance
+from campusworks.functions.boxes import bounding_box, gap_between, span_across
 from campusworks.operators.components import connected_components
+from campusworks.operators.joins import rows_matching, union_all
 from campusworks.sources.scratch import materialize
 
 # Just under 1/sqrt(2), so that any two points of one cell are within the tolerance.
 _CELL_PER_TOLERANCE = 0.7
 # Cells meet their neighbours in tiles of this many cells across, which saves listing each of them.
 _CELLS_PER_TILE = 8
+_PARTS_ACROSS = 8
 # Below this, the two indices of a cell would not fit one number.
 _FINEST_TOLERANCE = 1e-6
+_CELL_PAIR = ["cell_a", "cell_b"]
 
 
 def cluster_points(points: DataFrame, tolerance: float) -> DataFrame:
     """Add a ``cluster`` id that is equal for valid points ``geom`` at most ``tolerance`` degrees apart."""
     if tolerance < _FINEST_TOLERANCE:
         raise ValueError(f"The tolerance must be at least {_FINEST_TOLERANCE} degrees.")
-    x, y = (F.floor(F.col("geom")[axis] / (tolerance * _CELL_PER_TOLERANCE)) for axis in ("lon", "lat"))
+    x, y = (F.floor(coordinate) for coordinate in _in_cell_widths(tolerance))
     points = points.withColumn("_cell", x * 2**32 + y)
+    clusters = connected_components(_touching_cells(points, tolerance)).toDF("_cell", "cluster")
+    return points.join(clusters, "_cell", "left").withColumn("cluster", F.coalesce("cluster", "_cell")).drop("_cell")
+
+
+def _in_cell_widths(tolerance: float) -> list[Column]:
+    return [F.col("geom")[axis] / (tolerance * _CELL_PER_TOLERANCE) for axis in ("lon", "lat")]
+
+
+def _touching_cells(points: DataFrame, tolerance: float) -> DataFrame:
+    """The pairs of cells that have two points within the tolerance."""
     cells = points.groupBy("_cell").agg(bounding_box(F.col("geom")))
-    near = materialize(_nearby_cells(cells, tolerance))
+    near = _weighed(_cells_of_one_tile(cells, tolerance), tolerance)
+    linked, doubtful = [near.where("certain")], near.where(~F.col("certain"))
 
-    linked, doubtful = near.where("certain").select("cell_a", "cell_b"), near.where(~F.col("certain"))
-    if not doubtful.isEmpty():
-        linked = linked.union(materialize(_touching_cells(doubtful, points, tolerance)))
-    clusters = connected_components(linked).toDF("_cell", "cluster")
-    return points.join(clusters, "_cell", "left").withColumn("cluster", F.coalesce("cluster", "_cell")).drop("_cell")
+    # A part is named by its cell, followed by its index in each part that it was cut from.
+    part, scale = F.array("_cell"), 1.0
+    while not doubtful.isEmpty():
+        parent, scale = part, scale * _PARTS_ACROSS
+        x, y = (F.floor(F.pmod(coordinate * scale, F.lit(_PARTS_ACROSS))) for coordinate in _in_cell_widths(tolerance))
+        part = F.array_append(parent, x * _PARTS_ACROSS + y)
+        cut = points.select(parent.alias("parent"), part.alias("part"), "geom")
+        near = _weighed(_parts_of(doubtful, cut), tolerance)
+        linked.append(near.where("certain").dropDuplicates(_CELL_PAIR))
+        doubtful = near.join(linked[-1], _CELL_PAIR, "left_anti")
+    return union_all(linked).select(_CELL_PAIR)
 
 
-def _nearby_cells(cells: DataFrame, tolerance: float) -> DataFrame:
-    """Pairs of cells whose boxes come within the tolerance; ``certain`` if even their far corners do."""
+def _weighed(pairs: DataFrame, tolerance: float) -> DataFrame:
+    """The pairs whose boxes come within the tolerance; ``certain`` if even their far corners do."""
+    a, b = F.col("box_a"), F.col("box_b")
+    certain = (span_across(a, b) <= tolerance).alias("certain")
+    return materialize(pairs.where(gap_between(a, b) <= tolerance).select(*_CELL_PAIR, "part_a", "part_b", certain))
+
+
+def _cells_of_one_tile(cells: DataFrame, tolerance: float) -> DataFrame:
+    """Pairs of cells, each once, that include all whose boxes can be within the tolerance."""
     tile_width = tolerance * _CELL_PER_TOLERANCE * _CELLS_PER_TILE
     # The like corners of two such boxes are at most a cell and the tolerance apart.
     margin = tolerance * (1 + _CELL_PER_TOLERANCE) * 1.01
-    a, b = F.col("box_a"), F.col("box_b")
     first, second = cells.toDF("cell_a", "box_a"), cells.toDF("cell_b", "box_b")
     for tile, side in (("tile_x", "west"), ("tile_y", "south")):
-        around = F.sequence(F.floor((a[side] - margin) / tile_width), F.floor((a[side] + margin) / tile_width))
+        corner = F.col("box_a")[side]
+        around = F.sequence(F.floor((corner - margin) / tile_width), F.floor((corner + margin) / tile_width))
         first = first.withColumn(tile, F.explode(around))
-        second = second.withColumn(tile, F.floor(b[side] / tile_width))
+        second = second.withColumn(tile, F.floor(F.col("box_b")[side] / tile_width))
     return (
         first.join(second, ["tile_x", "tile_y"])
-        .where((F.col("cell_a") < F.col("cell_b")) & (gap_between(a, b) <= tolerance))
-        .select("cell_a", "cell_b", "box_b", (span_across(a, b) <= tolerance).alias("certain"))
+        .where(F.col("cell_a") < F.col("cell_b"))
+        .withColumns({"part_a": F.array("cell_a"), "part_b": F.array("cell_b")})
     )
 
 
-def _touching_cells(pairs: DataFrame, points: DataFrame, tolerance: float) -> DataFrame:
-    """The pairs of cells that have two points within the tolerance. The search for one ends at a hit."""
-    spots = points.select("_cell", "geom").distinct()
-    touches = (F.col("cell") == F.col("cell_b")) & (planar_distance(F.col("spot_a"), F.col("spot_b")) <= tolerance)
-    return (
-        pairs.join(spots.toDF("cell_a", "spot_a"), "cell_a")
-        .where(gap_to_box(F.col("box_b"), F.col("spot_a")) <= tolerance)
-        .join(spots.toDF("cell", "spot_b"), touches, "left_semi")
-        .select("cell_a", "cell_b")
-        .distinct()
-    )
+def _parts_of(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """Replace both sides of each pair by their occupied parts, with the boxes of those."""
+    parents = pairs.select(F.explode(F.array("part_a", "part_b")).alias("parent"))
+    occupied = rows_matching(points, parents, ["parent"]).groupBy("parent", "part")
+    parts = materialize(occupied.agg(bounding_box(F.col("geom")).alias("box")))
+    for side in "ab":
+        parent, part = f"parent_{side}", f"part_{side}"
+        pairs = pairs.withColumnRenamed(part, parent).join(parts.toDF(parent, part, f"box_{side}"), parent)
+    return pairs

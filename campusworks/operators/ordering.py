@@ -114,9 +114,15 @@ def _scan_in_slices(
     return scanned.where(F.col(_POSITION) >= 0).drop(_SLICE, _POSITION)
 
 
-def number_rows_per_group(df: DataFrame, group: Sequence[str], order: Order, name: str = "row_no") -> DataFrame:
-    """Number the rows of each group from 1 in ``order``."""
-    counted = Groups(df, group).apply(df, lambda rows, scan: scan(rows, order, sums={name: F.lit(1)}))
+def number_rows_per_group(
+    df: DataFrame, group: Sequence[str], order: Order, name: str = "row_no", sized_like: DataFrame | None = None
+) -> DataFrame:
+    """Number the rows of each group from 1 in ``order``.
+
+    Hot groups are looked for in ``df`` first, or in ``sized_like`` if that is a cheaper way to see them.
+    """
+    groups = Groups(df if sized_like is None else sized_like, group)
+    counted = groups.apply(df, lambda rows, scan: scan(rows, order, sums={name: F.lit(1)}))
     return counted.withColumn(name, F.col(name) + 1)
 
 

@@ -97,7 +97,8 @@ def student_histories(spark: SparkSession, data_dir: str, *, student_id: int | N
     chosen = all_of(F.col("student_id").isNotNull(), equals_number(F.col("student_id"), student_id))
     log = read_table(spark, data_dir, "record_changes").where((F.col("entity") == "student") & chosen)
     shown = ["op", "stamp", "actor", "last_name", "balance"]
-    histories = number_rows_per_group(distinct_changes(log, "student_id", *shown), ["student_id"], _newest_first())
+    changes = distinct_changes(log, "student_id", *shown)
+    histories = number_rows_per_group(changes, ["student_id"], _newest_first(), sized_like=log)
     return histories.select("student_id", "row_no", "change_id", *shown)
 
 

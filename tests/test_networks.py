@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from campusworks.functions import geometry
 from campusworks.operators.clustering import cluster_points
 from campusworks.operators.components import connected_components
 from campusworks.operators.nearest import nearest_site
@@ -87,6 +88,13 @@ def test_close_points_cluster_transitively(spark):
     assert _partition(rows(cluster_points(df, 0.0001).select("id", "cluster"))) == _connected(range(500), links)
 
 
+@pytest.mark.parametrize("gap, clusters", [(0.0000999, 1), (0.0001001, 2)])
+def test_two_dense_streaks_merge_only_if_they_come_close_enough(spark, gap, clusters):
+    along, across = F.col("id") / 200_000 * 0.00006, F.col("id") % 2 * (gap / math.sqrt(2))
+    streaks = spark.range(200_000).select(geometry.point(along + across, along - across).alias("geom"))
+    assert cluster_points(streaks, 0.0001).select("cluster").distinct().count() == clusters
+
+
 def test_the_nearest_site_is_found_at_any_distance_and_ties_go_to_the_lowest_id(spark):
     chance = random.Random(8)
     towns = [(0, 40), (0.3, 40.1), (179.9, -10), (-179.9, -10), (77, 89.9)]
