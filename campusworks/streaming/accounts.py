@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from campusworks.plans.payments.books import open_books, serve_calls
 from campusworks.plans.payments.rules import CALL_COLUMNS, ENROLL, TRANSFER
 from campusworks.sources.store import Store
-from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_to_store
+from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_in_time_order
 
 
 def stream_account_settlement(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, wait_hours: float = 0, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Settle transfers and enrollment calls against the same balances, and return every student's account.
 
     Each batch is served in order of time, and publishes balances, seats, enrollments and verdicts
-    together. A verdict is final: a call that arrives in a later batch than its time is served then.
+    together. A verdict is final, so for a feed that is not in time order, ``wait_hours`` says how long
+    calls are held back for earlier ones to arrive.
     """
     services = (TRANSFER, ENROLL)
     books = Store(spark, output_dir)
@@ -28,5 +29,5 @@ def stream_account_settlement(
         .where(F.col("service").isin(*services))
         .select(*CALL_COLUMNS, "amount")
     )
-    stream_to_store(calls, books, "calls", partial(serve_calls, services=services), pace)
+    stream_in_time_order(calls, "called_at", wait_hours, books, "calls", partial(serve_calls, services=services), pace)
     return books.read("accounts")

@@ -1,8 +1,9 @@
 """Streams that apply the change log to stored tables.
 
 Each batch is applied in the order of its stamps, on top of the batches before it. A change that is
-delivered again is recognised by its id, in whichever batch it comes. What has been applied is final:
-a change that arrives in a later batch than its stamp belongs in is applied then.
+delivered again is recognised by its id, in whichever batch it comes. What has been applied is final,
+so for a feed that is not in time order, ``wait_hours`` says how long changes are held back for earlier
+ones to arrive.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from campusworks.sources.schemas import GRADE
 from campusworks.sources.scratch import materialize
 from campusworks.sources.store import Release, Store
 from campusworks.sources.tables import read_tables
-from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_to_store
+from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_in_time_order
 
 
 def _changes_of(log: DataFrame, entity: str, key: list[str], values: list[str]) -> DataFrame:
@@ -37,7 +38,7 @@ def _first_deliveries(release: Release, seen_table: str, batch: DataFrame) -> Da
 
 
 def stream_enrollment_audit(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, wait_hours: float = 0, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Apply streaming changes to the stored enrollments, and return the audit trail of those that took effect.
 
@@ -70,12 +71,12 @@ def stream_enrollment_audit(
     with store.release() as release:
         release.seed("enrollments", enrollments)
         release.create("enrollment_audit", feed.schema)
-    stream_to_store(feed, store, "enrollment_changes", apply_batch, pace)
+    stream_in_time_order(feed, "stamp", wait_hours, store, "enrollment_changes", apply_batch, pace)
     return store.read("enrollment_audit")
 
 
 def stream_grade_summary(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, wait_hours: float = 0, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each student's mean grade current as marks are added, corrected and withdrawn, and return them.
 
@@ -111,6 +112,6 @@ def stream_grade_summary(
         # The log can carry wider grades than the delivered table, so the stored copy is widened to match.
         release.seed("evaluations", evaluations.withColumn("grade", F.col("grade").cast(GRADE)))
         release.seed("live_grade_summary", per_student(per_enrollment(evaluations)).select("*", rounded_mean_grade()))
-    stream_to_store(feed, store, "evaluation_changes", apply_batch, pace)
+    stream_in_time_order(feed, "stamp", wait_hours, store, "evaluation_changes", apply_batch, pace)
     summary = store.read("live_grade_summary")
     return summary.select("student_id", "mean_grade", F.col("row_count").alias("evaluation_count"))

@@ -10,14 +10,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from campusworks.sources.formats import read_files
+from campusworks.sources.formats import empty_table, read_files
 from campusworks.sources.schemas import SCHEMAS
 from campusworks.sources.scratch import scratch_folder, scratch_scope
 from campusworks.sources.store import Release, Store
 from campusworks.sources.tables import table_path
 
+_MICROSECONDS_PER_HOUR = 3_600_000_000
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -34,6 +37,8 @@ class Pace:
 
 CATCH_UP = Pace()
 
+ApplyBatch = Callable[[Release, DataFrame], None]
+
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Stream one table of a data folder under its declared schema, oldest file first."""
@@ -67,12 +72,7 @@ def stream_to_files(stream: DataFrame, output_dir: str | None, name: str, partit
 
 
 def stream_to_store(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    apply_batch: Callable[[Release, DataFrame], None],
-    pace: Pace,
-    output_mode: str = "append",
+    stream: DataFrame, store: Store, name: str, apply_batch: ApplyBatch, pace: Pace, output_mode: str = "append"
 ) -> None:
     """Publish one version of the store per batch, with whatever ``apply_batch`` writes.
 
@@ -89,3 +89,31 @@ def stream_to_store(
             release.record_batch(name, batch_id)
 
     run_stream(stream.writeStream.outputMode(output_mode).foreachBatch(publish_batch), store.root, name, pace)
+
+
+def stream_in_time_order(
+    stream: DataFrame, time_column: str, wait_hours: float, store: Store, name: str, apply_batch: ApplyBatch, pace: Pace
+) -> None:
+    """Like :func:`stream_to_store`, for events whose effects depend on their order and cannot be undone.
+
+    An event waits in the table ``waiting_<name>`` until the feed has moved ``wait_hours`` past it, so
+    one that is less late than that still gets its proper turn. Unlike with a watermark, a later one is
+    not dropped but applied when it comes. A run that does not wait also applies all that were waiting.
+    """
+    waiting, time = f"waiting_{name}", F.unix_micros(time_column)
+
+    def apply_due(release: Release, events: DataFrame) -> None:
+        if waiting in release:
+            events = events.unionByName(release.read(waiting))
+            release.create(waiting, events.schema, replace=True)
+        if wait_hours:
+            newest = events.agg(F.max(time)).first()[0] or 0
+            is_due = time <= newest - int(wait_hours * _MICROSECONDS_PER_HOUR)
+            release.replace(waiting, events.where(~is_due))
+            events = events.where(is_due)
+        apply_batch(release, events)
+
+    stream_to_store(stream, store, name, apply_due, pace)
+    if not wait_hours and waiting in store and store.folders(waiting):
+        with scratch_scope(store.spark), store.release() as release:
+            apply_due(release, empty_table(store.spark, stream.schema))

@@ -6,6 +6,7 @@ import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -82,6 +83,27 @@ def test_batches_stops_and_crashes_do_not_change_the_result(spark, school, data_
     assert_expected(name, JOBS[name](spark, data_dir, output_dir=output_dir), data_dir)
 
 
+@pytest.mark.parametrize("name", ["stream_enrollment_audit", "stream_account_settlement"])
+def test_waiting_gives_late_events_their_proper_turn(spark, sample_dir, data_dir, output_dir, name):
+    feed, time_column = FEEDS[name]
+    chance = random.Random(1)
+    events = sorted(load(sample_dir, feed), key=lambda event: event[time_column] + timedelta(chance.uniform(0, 20)))
+    deliver(data_dir, **{table: load(sample_dir, table) for table in SCHOOL_TABLES})
+    for part in (events[: len(events) // 2], events[len(events) // 2 :]):
+        deliver(data_dir, **{feed: part})
+    JOBS[name](spark, data_dir, output_dir=output_dir, wait_hours=21 * 24, pace=ONE_FILE_AT_A_TIME)
+    assert_expected(name, JOBS[name](spark, data_dir, output_dir=output_dir), data_dir)
+
+
+def test_without_waiting_a_late_call_is_served_when_it_comes(spark, data_dir):
+    payment = {"service": "transfer", "student_id": 1, "amount": 10}
+    deliver(data_dir, students=[{"balance": 10}, {}, {}], courses=[], enrollments=[])
+    deliver(data_dir, service_calls=[payment | {"call_id": 1, "other_student_id": 2, "called_at": at(5)}])
+    deliver(data_dir, service_calls=[payment | {"call_id": 2, "student_id": 2, "other_student_id": 3}])
+    accounts = JOBS["stream_account_settlement"](spark, data_dir, pace=ONE_FILE_AT_A_TIME)
+    assert_rows(accounts.select("student_id", "balance"), [(1, 0), (2, 0), (3, 10)])
+
+
 def test_a_running_stream_drains_its_feed_when_told_to_stop(spark, data_dir, output_dir):
     deliver(data_dir, web_requests=[{}])
     stop = threading.Event()
