@@ -16,7 +16,8 @@ from campusworks.plans.payments import settlement
 from campusworks.plans.records import catalog, notes, overview, search
 from campusworks.plans.reports import dashboard, grades, revenue, sales_summary
 from campusworks.plans.staff import documents, payroll
-from campusworks.streaming import accounts, checkins, employees, record_changes, requests, sales, sessions
+from campusworks.streaming import accounts, checkins, employees, enrollments, requests, sales, sessions
+from campusworks.streaming import grades as live_grades
 
 Job = Callable[..., DataFrame]
 
@@ -135,8 +136,8 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         sessions.stream_session_states,
         employees.build_employee_index,
         checkins.ingest_checkin_points,
-        record_changes.stream_enrollment_audit,
-        record_changes.stream_grade_summary,
+        enrollments.stream_enrollment_audit,
+        live_grades.stream_grade_summary,
         accounts.stream_account_settlement,
         sales.stream_fact_changes,
     ),

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from campusworks.session import shuffle_partitions, task_rows
 
-# Comparing two rows in a join is far cheaper than sorting one, so a task takes more pairs than rows.
-_PAIRS_PER_TASK_ROW = 10
+# Sorting one row costs about as much as comparing this many pairs in a join.
+_PAIRS_PER_ROW = 10
 _BLOCKS_PER_PARTITION = 4
 
 
@@ -43,34 +43,44 @@ def spread_join(
 ) -> DataFrame:
     """Many-to-many inner join on ``key`` and ``condition``, with crowded keys shared among tasks.
 
-    Adaptive execution judges skew by the bytes going in, and so misses a key whose few rows make many
+    Adaptive execution measures skew by the bytes going in, and so misses a key whose few rows make many
     pairs. Here both sides of such a key are cut into blocks by their id columns, and every combination
-    of blocks is a join key of its own. Only the most crowded keys, a few per shuffle partition, need
-    that; their list is what gets broadcast. The sides must have no column but ``key`` in common.
+    of blocks is a join key of its own. The sides must have no column but ``key`` in common.
     """
-    partitions = shuffle_partitions(left.sparkSession)
-    most_blocks = _BLOCKS_PER_PARTITION * partitions
-    task_pairs = _PAIRS_PER_TASK_ROW * task_rows(left.sparkSession)
-
-    def block_count(rows: str) -> Column:
-        return F.least(F.ceil(F.col(rows) / math.isqrt(task_pairs)), F.lit(most_blocks)).alias(f"{rows}_blocks")
-
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    sizes = sides.groupBy(key).agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
-    pairs = F.col("left").cast("double") * F.col("right")
-    crowded = sizes.where(pairs > task_pairs).orderBy(pairs.desc(), key).limit(most_blocks)
-    crowded = F.broadcast(crowded.select(key, block_count("left"), block_count("right")))
+    crowded = F.broadcast(_crowded_keys(left, right, key))
     block_key = [key, "left_block", "right_block"]
 
     def in_blocks(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        own_blocks, other_blocks = (F.coalesce(f"{side}_blocks", F.lit(1)) for side in (own, other))
+        own_blocks, other_blocks = (F.greatest(f"{side}_blocks", F.lit(1)) for side in (own, other))
         placed = rows.join(crowded, key, "left").select(
             *rows.columns,
             F.pmod(F.xxhash64(row_id), own_blocks).alias(f"{own}_block"),
             F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(f"{other}_block"),
         )
-        return placed.repartition(partitions, *block_key)
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *block_key)
 
     left_blocks = in_blocks(left, left_id, "left", "right")
     right_blocks = in_blocks(right, right_id, "right", "left").hint("merge")
     return left_blocks.join(right_blocks, block_key).where(condition).drop("left_block", "right_block")
+
+
+def _crowded_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The keys that are too much work for a task, with their ``left_blocks`` and ``right_blocks``.
+
+    There are at most a few per shuffle partition; any further key is a fraction of an average task.
+    """
+    most = _BLOCKS_PER_PARTITION * shuffle_partitions(left.sparkSession)
+    task_pairs = _PAIRS_PER_ROW * task_rows(left.sparkSession)
+    left_rows, right_rows = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    work = left_rows.cast("double") * right_rows + (left_rows + right_rows) * _PAIRS_PER_ROW
+    blocks = [F.least(F.ceil(rows / math.isqrt(task_pairs)), F.lit(most)) for rows in (left_rows, right_rows)]
+    return (
+        left.select(key, F.lit(True).alias("is_left"))
+        .union(right.select(key, F.lit(False)))
+        .groupBy(key)
+        .agg(work, *blocks)
+        .toDF(key, "_work", "left_blocks", "right_blocks")
+        .where(F.col("_work") > task_pairs)
+        .orderBy(F.desc("_work"), key)
+        .limit(most)
+    )

@@ -1,6 +1,6 @@
 """Bulk inserts, updates and deletes, as functions from one version of a table to the next."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from campusworks.functions.dates import InstantLike, instant
 from campusworks.operators.changelog import DELETE, INSERT, UPDATE
-from campusworks.operators.joins import lookup
+from campusworks.operators.joins import lookup, union_all
 from campusworks.operators.ordering import Order, number_rows
 
 
@@ -20,11 +20,11 @@ class Statement(NamedTuple):
     touched: DataFrame
     op: str
 
-    def audit(self, stamp: InstantLike, actor: str) -> DataFrame:
-        """One audit row per touched row, even if no value changed."""
-        return self.touched.select(
-            F.lit(self.op).alias("op"), "*", instant(stamp).alias("stamp"), F.lit(actor).alias("actor")
-        )
+
+def audit_trail(statements: Iterable[Statement], stamp: InstantLike, actor: str) -> DataFrame:
+    """One audit row for every row that each statement touched, even if no value changed."""
+    touched = union_all(statement.touched.select(F.lit(statement.op).alias("op"), "*") for statement in statements)
+    return touched.withColumns({"stamp": instant(stamp), "actor": F.lit(actor)})
 
 
 def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, Column] | None = None) -> DataFrame:

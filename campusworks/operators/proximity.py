@@ -1,4 +1,9 @@
-"""Joining points that lie within a distance of each other, by equi-joins on grid cells."""
+"""Joining points that lie within a distance of each other, by an equi-join on grid cells.
+
+The grid is one of cubes in Earth-centred space. Each probe uses cubes at least as wide as its circle,
+so it looks into at most eight whatever its radius. The sites are listed once for each width in use, of
+which there are at most twenty.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +13,8 @@ from campusworks.operators.joins import spread_join
 
 # Cubes are 2**level metres wide. Smaller ones than this would only add copies of the sites.
 _FINEST_LEVEL = 6
+# Added to every radius when choosing candidates, so that rounding cannot lose a site on the rim.
+_SLACK_METRES = 0.001
 
 
 def within_radius(probes: DataFrame, sites: DataFrame, probe_id: str, site_id: str, radius: Column) -> DataFrame:
@@ -15,44 +22,45 @@ def within_radius(probes: DataFrame, sites: DataFrame, probe_id: str, site_id: s
 
     Both sides have a point ``geom``, which is dropped, and no other column in common. ``radius`` is
     computed from the probe. Invalid points, and radii that are negative or NaN, match nothing.
-
-    The grid is one of cubes in Earth-centred space. Each probe uses cubes at least as wide as its
-    circle, so it looks into at most eight whatever its radius. The sites are listed once for each width
-    in use, of which there are at most twenty.
     """
-    reach = F.least(F.col("_radius"), F.lit(2 * EQUATORIAL_RADIUS)) + 0.001
+    is_valid, placed = is_valid_point(F.col("geom")), position(F.col("geom"))
+    reach = F.least(F.col("_radius"), F.lit(2 * EQUATORIAL_RADIUS)) + _SLACK_METRES
     probes = (
-        probes.where(is_valid_point(F.col("geom")) & (radius >= 0) & ~F.isnan(radius))
-        .withColumns({"_radius": radius.cast("double"), "_probe": position(F.col("geom"))})
-        .withColumns({"_reach": reach, "_level": F.greatest(F.ceil(F.log2(2 * reach)), F.lit(_FINEST_LEVEL))})
+        probes.where(is_valid & (radius >= 0) & ~F.isnan(radius))
+        .withColumns({"_radius": radius.cast("double"), "_probe": placed})
+        .withColumn("_level", F.greatest(F.ceil(F.log2(2 * reach)), F.lit(_FINEST_LEVEL)))
         .drop("geom")
     )
+    sites = sites.where(is_valid).withColumn("_site", placed).drop("geom")
     levels = [row[0] for row in probes.select("_level").distinct().collect()]
 
-    def cube_index(metres: Column) -> Column:
-        return F.floor(metres / F.pow(F.lit(2), "_level"))
-
-    for axis in "xyz":
-        centre = F.col("_probe")[axis]
-        touched = F.sequence(cube_index(centre - F.col("_reach")), cube_index(centre + F.col("_reach")))
-        probes = probes.withColumn(f"_{axis}", F.explode(touched))
-    probes = probes.withColumn("_cube", _cube_id(*(F.col(f"_{axis}") for axis in "xyz")))
-    sites = (
-        sites.where(is_valid_point(F.col("geom")))
-        .withColumn("_site", position(F.col("geom")))
-        .withColumn("_level", F.explode(F.lit(levels).cast("array<long>")))
-        .withColumn("_cube", _cube_id(*(cube_index(F.col("_site")[axis]) for axis in "xyz")))
-    )
-    in_reach = squared_chord(F.col("_probe"), F.col("_site")) <= F.col("_reach") * F.col("_reach")
-    probes, sites = probes.drop("_level", "_x", "_y", "_z"), sites.drop("_level", "geom")
+    in_reach = squared_chord(F.col("_probe"), F.col("_site")) <= reach * reach
     return (
-        spread_join(probes, sites, "_cube", probe_id, site_id, in_reach)
+        spread_join(_cubes_in_reach(probes, reach), _own_cubes(sites, levels), "_cube", probe_id, site_id, in_reach)
         .withColumn("distance_m", surface_distance(F.col("_probe"), F.col("_site")))
         .where(F.col("distance_m") <= F.col("_radius"))
-        .drop("_cube", "_probe", "_site", "_radius", "_reach")
+        .drop("_cube", "_probe", "_site", "_radius")
     )
 
 
+def _cubes_in_reach(probes: DataFrame, reach: Column) -> DataFrame:
+    for axis in "xyz":
+        centre = F.col("_probe")[axis]
+        touched = F.sequence(_cube_index(centre - reach), _cube_index(centre + reach))
+        probes = probes.withColumn(f"_{axis}", F.explode(touched))
+    return probes.withColumn("_cube", _cube_id(F.col("_x"), F.col("_y"), F.col("_z"))).drop("_level", "_x", "_y", "_z")
+
+
+def _own_cubes(sites: DataFrame, levels: list[int]) -> DataFrame:
+    cube = _cube_id(*[_cube_index(F.col("_site")[axis]) for axis in "xyz"])
+    at_each_level = sites.withColumn("_level", F.explode(F.lit(levels).cast("array<long>")))
+    return at_each_level.withColumn("_cube", cube).drop("_level")
+
+
+def _cube_index(metres: Column) -> Column:
+    return F.floor(metres / F.pow(F.lit(2), "_level"))
+
+
 def _cube_id(x: Column, y: Column, z: Column) -> Column:
     """Pack the level and a cube's indices, which stay below 2**18 either way, into one number."""
     span = 2**19

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from campusworks.functions.dates import InstantLike, instant
 from campusworks.functions.grades import grade_totals, mean_grade, summed_totals
-from campusworks.operators.joins import lookup, union_all
-from campusworks.operators.mutations import delete_keys, delete_where, insert_rows, update_where, with_serial_ids
+from campusworks.operators.joins import lookup
+from campusworks.operators.mutations import (
+    audit_trail,
+    delete_keys,
+    delete_where,
+    insert_rows,
+    update_where,
+    with_serial_ids,
+)
 from campusworks.plans.term import TERM_CLOSE
 from campusworks.sources.scratch import materialize
-from campusworks.sources.store import Store, publish
-from campusworks.sources.tables import read_calls, read_table, read_tables
+from campusworks.sources.tables import publish_changes, read_calls, read_table, read_tables
 
 REGISTRAR = "registrar"
 # The stages of the enrollment life cycle.
@@ -39,15 +45,13 @@ def bulk_statement_audit(
     enrollments = read_table(spark, data_dir, "enrollments")
     raised = update_where(enrollments, grade.between(near_pass, pass_grade), {"grade": F.lit(pass_grade)})
     purged = delete_where(raised.table, (grade < purge_below) | (F.col("modified_at") < instant(purge_before)))
-    trail = union_all(statement.audit(run_time, actor) for statement in (raised, purged)).drop("modified_at")
-
-    store = Store(spark, output_dir)
-    with store.release() as release:
-        release.replace("enrollments", purged.table)
-        release.replace("statement_audit", trail)
-        counts = [F.count_if(F.col("op") == s.op).alias(name) for name, s in (("updated", raised), ("deleted", purged))]
-        release.replace("statement_row_counts", release.read("statement_audit").agg(*counts))
-    return store.read("statement_audit")
+    trail = materialize(audit_trail([raised, purged], run_time, actor).drop("modified_at"))
+    counts = trail.agg(
+        F.count_if(F.col("op") == raised.op).alias("updated"), F.count_if(F.col("op") == purged.op).alias("deleted")
+    )
+    tables = {"enrollments": purged.table, "statement_row_counts": counts}
+    publish_changes(spark, data_dir, output_dir, tables, trails={"statement_audit": trail})
+    return trail
 
 
 def enrollment_lifecycle(
@@ -85,15 +89,12 @@ def enrollment_lifecycle(
     is_newest = F.col("student_id") == left.table.agg(F.max("student_id")).first()[0]
     newest_left, newest_dropped = delete_where(left.table, is_newest), delete_where(dropped.table, is_newest)
 
-    stages = (enrolled, graded, dropped, newest_dropped)
-    student_trail = union_all(statement.audit(run_time, actor) for statement in (left, newest_left))
-    tables = {
-        "students": newest_left.table,
-        "enrollments": newest_dropped.table,
-        "lifecycle_student_audit": student_trail.drop("note_cipher", "secret_md5"),
-        "lifecycle_enrollment_audit": union_all(statement.audit(run_time, actor) for statement in stages),
+    tables = {"students": newest_left.table, "enrollments": newest_dropped.table}
+    trails = {
+        "lifecycle_student_audit": audit_trail([left, newest_left], run_time, actor).drop("note_cipher", "secret_md5"),
+        "lifecycle_enrollment_audit": audit_trail([enrolled, graded, dropped, newest_dropped], run_time, actor),
     }
-    publish(spark, output_dir, tables)
+    publish_changes(spark, data_dir, output_dir, tables, trails)
 
     gone_at = F.when(F.col("leaves"), _LEAVERS_DELETED).when(is_newest, _NEWEST_DELETED)
     fates = lookup(graded.table, leavers, "student_id", "leaves").withColumns({"is_new": is_new, "gone_at": gone_at})

@@ -8,8 +8,8 @@ from campusworks.operators.constraints import first_violation
 from campusworks.plans.audit.trails import distinct_changes
 from campusworks.plans.maintenance.checks import ENTITIES
 from campusworks.sources.schemas import ID, MONEY
-from campusworks.sources.store import overlay_rows, publish
-from campusworks.sources.tables import read_tables
+from campusworks.sources.store import overlay_rows
+from campusworks.sources.tables import publish_changes, read_tables
 
 PUBLIC_COLUMNS = ("student_id", "first_name", "last_name", "street_address", "birthday", "balance", "modified_at")
 
@@ -32,10 +32,9 @@ def apply_student_changes(spark: SparkSession, data_dir: str, *, output_dir: str
     replay = replay_changes(students, valid, ["student_id"], updatable=[*values, "modified_at"])
     invalid = changes.where(reason.isNotNull()).withColumn("reason", reason)
     clashes = replay.clashing_inserts.select(*changes.columns, F.lit("student_id: exists").alias("reason"))
-    tables = {
-        "students": overlay_rows(students, replay.final_rows(), ["student_id"]),
+    tables = {"students": overlay_rows(students, replay.final_rows(), ["student_id"])}
+    trails = {
         "student_audit": replay.effective.select(changes.columns),
         "rejected_student_changes": invalid.unionByName(clashes),
     }
-    merged = publish(spark, output_dir, tables).read("students")
-    return merged.select(*PUBLIC_COLUMNS)
+    return publish_changes(spark, data_dir, output_dir, tables, trails).read("students").select(*PUBLIC_COLUMNS)

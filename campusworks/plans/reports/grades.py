@@ -31,14 +31,19 @@ def _names(students: DataFrame) -> DataFrame:
     return students.select("student_id", full_name().alias("student_name"))
 
 
-def student_totals(enrollment_totals: DataFrame, enrollments: DataFrame) -> DataFrame:
+def enrollment_totals(evaluations: DataFrame) -> DataFrame:
+    """The grade totals of each ``enrollment_id`` that has marks."""
+    return evaluations.groupBy("enrollment_id").agg(*grade_totals())
+
+
+def student_totals(per_enrollment: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Add up grade totals per ``enrollment_id`` to totals per student."""
-    return enrollment_totals.join(enrollments, "enrollment_id").groupBy("student_id").agg(*summed_totals())
+    return per_enrollment.join(enrollments, "enrollment_id").groupBy("student_id").agg(*summed_totals())
 
 
 def _evaluated_students(spark: SparkSession, data_dir: str) -> DataFrame:
     students, enrollments, evaluations = read_tables(spark, data_dir, "students", "enrollments", "evaluations")
-    totals = student_totals(evaluations.groupBy("enrollment_id").agg(*grade_totals()), enrollments)
+    totals = student_totals(enrollment_totals(evaluations), enrollments)
     return _names(students).join(totals, "student_id")
 
 
@@ -102,8 +107,7 @@ def grade_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     taught = courses.join(teachers, "teacher_id").select("course_id", "course_name", "teacher_name")
     return (
-        evaluations.groupBy("enrollment_id")
-        .agg(*grade_totals())
+        enrollment_totals(evaluations)
         .join(enrollments, "enrollment_id")
         .join(_names(students), "student_id")
         .join(taught, "course_id")

@@ -17,6 +17,7 @@ from campusworks.sources.tables import read_table
 SUMMARY = record(
     time_key=IntegerType(), amount_sold=DecimalType(15, 2), units_sold=LongType(), amount_cost=DecimalType(15, 2)
 )
+_MEASURES = SUMMARY.names[1:]
 _AMOUNTS = ("amount_sold", "amount_cost")
 
 # Order lines carry no cost, so units are valued at a standard one.
@@ -44,25 +45,30 @@ def with_sales_fact(order_lines: DataFrame) -> DataFrame:
     return sales(order_lines.where(F.col("l_shipdate").isNotNull() & plausible)).withColumn("fact", fact)
 
 
-def _whole_measures(fact: Column) -> dict[str, Column]:
-    """A fact's measures as whole numbers, which sum much faster than decimals; zeros for no fact."""
-    whole = {name: hundredths(fact[name]) for name in _AMOUNTS} | {"units_sold": fact["units_sold"]}
-    return {name: F.coalesce(value, F.lit(0)) for name, value in whole.items()}
+def _whole_number(fact: Column, measure: str) -> Column:
+    """A fact's measure as a whole number, which sums much faster than a decimal; zero for no fact."""
+    return F.coalesce(hundredths(fact[measure]) if measure in _AMOUNTS else fact[measure], F.lit(0))
 
 
-def _per_day(rows: DataFrame, day: Column, measures: dict[str, Column]) -> DataFrame:
-    totals = rows.groupBy(day.alias("time_key")).agg(*[F.sum(value).alias(name) for name, value in measures.items()])
-    amounts = {name: from_hundredths(F.col(name), SUMMARY[name].dataType.precision) for name in _AMOUNTS}
-    return totals.withColumns(amounts).select(SUMMARY.names)
+def _entries(rows: DataFrame, fact: Column) -> DataFrame:
+    return rows.select(fact["time_key"], *[_whole_number(fact, name) for name in _MEASURES]).toDF(*SUMMARY.names)
+
 
+def _differences(changes: DataFrame) -> DataFrame:
+    before, after = F.col("before"), F.col("after")
+    measures = [_whole_number(after, name) - _whole_number(before, name) for name in _MEASURES]
+    return changes.select(F.coalesce(after["time_key"], before["time_key"]), *measures).toDF(*SUMMARY.names)
 
-def _summarize(facts: DataFrame, fact: Column) -> DataFrame:
-    return _per_day(facts, fact["time_key"], _whole_measures(fact))
+
+def _summarize(entries: DataFrame) -> DataFrame:
+    totals = entries.groupBy("time_key").sum(*_MEASURES).toDF(*SUMMARY.names)
+    amounts = {name: from_hundredths(F.col(name), SUMMARY[name].dataType.precision) for name in _AMOUNTS}
+    return totals.withColumns(amounts)
 
 
 def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the summary from all the facts: the amount sold, the units and their cost for each day."""
-    return _summarize(with_sales_fact(read_table(spark, data_dir, "lineitem")), F.col("fact"))
+    return _summarize(_entries(with_sales_fact(read_table(spark, data_dir, "lineitem")), F.col("fact")))
 
 
 def _moves_to_another_day() -> Column:
@@ -77,12 +83,9 @@ def add_fact_changes(release: Release, changes: DataFrame) -> None:
     changes go to ``rejected_fact_changes``.
     """
     release.append("rejected_fact_changes", changes.where(_moves_to_another_day()))
-    old, new = _whole_measures(F.col("before")), _whole_measures(F.col("after"))
-    day = F.coalesce("after.time_key", "before.time_key")
-    differences = _per_day(changes.where(~_moves_to_another_day()), day, {name: new[name] - old[name] for name in new})
     release.create("sales_summary", SUMMARY)
-    days = release.read("sales_summary").unionByName(differences)
-    release.replace("sales_summary", _summarize(days, F.struct(SUMMARY.names)))
+    so_far = _entries(release.read("sales_summary"), F.struct(SUMMARY.names))
+    release.replace("sales_summary", _summarize(so_far.union(_differences(changes.where(~_moves_to_another_day())))))
 
 
 def apply_fact_changes(store: Store, changes: DataFrame, batch_id: int) -> DataFrame:

@@ -7,8 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from campusworks.operators import joins
 from campusworks.operators.cooccurrence import cooccurring_items
-from campusworks.operators.joins import spread_join
 from campusworks.operators.overlaps import top_overlaps
 from tests.support.compare import assert_rows, rows
 from tests.support.data import frame
@@ -18,13 +18,19 @@ def test_a_crowded_key_is_joined_whole_by_many_tasks(spark, task_rows):
     task_rows(10)
     members = [(min(number, 200 - number) // 60, number) for number in range(200)] + [(9, 500)]
     left, right = frame(spark, "key long, a long", members), frame(spark, "key long, b long", members)
-    pairs = spread_join(left, right, "key", "a", "b", F.col("a") < F.col("b"))
+    pairs = joins.spread_join(left, right, "key", "a", "b", F.col("a") < F.col("b"))
 
     expected = [(key, a, b) for (key, a), (other, b) in itertools.combinations(members, 2) if key == other]
     assert_rows(pairs, expected)
     assert max(Counter(rows(pairs.select(F.spark_partition_id()))).values()) < len(expected) / 3
 
 
+def test_a_hot_key_is_spread_even_if_it_has_no_partner(spark, task_rows):
+    task_rows(10)
+    left, right = spark.range(1000).select(F.lit(1).alias("key")), spark.range(1).select(F.lit(2).alias("key"))
+    assert_rows(joins._crowded_keys(left, right, "key").select("key", "left_blocks"), [(1, 32)])
+
+
 def _scattered(chance):
     return [(chance.randrange(80), int(chance.paretovariate(0.6))) for _ in range(600)]
 
