@@ -5,7 +5,6 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campusworks.sources.schemas import SCHOOL_TABLES
 from campusworks.sources.store import publish
 from campusworks.sources.tables import available_tables, read_tables
 
@@ -23,8 +22,8 @@ SAMPLE_PARAMETERS = {"min_price": Decimal("100.00")}
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
-    """Make the data folder's tables of records reachable from SQL under their names."""
-    names = [name for name in available_tables(spark, data_dir) if name in SCHOOL_TABLES]
+    """Make the data folder's tables reachable from SQL under their names."""
+    names = available_tables(spark, data_dir)
     for name, table in zip(names, read_tables(spark, data_dir, *names)):
         table.createOrReplaceTempView(name)
 

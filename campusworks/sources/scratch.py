@@ -4,11 +4,13 @@ Everything goes under the shared folder that the cluster names in ``spark.checkp
 folder that the application makes for itself and that is removed when the application ends.
 """
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +23,15 @@ _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and context.master.split("[")[0] != "local":
+    """Spark's checkpoint folder, within the shared one. Only local mode may do without a shared folder."""
+    context, shared = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if shared and (current is None or posixpath.normpath(urlparse(shared).path or "/") not in current):
+        context.setCheckpointDir(shared)
+    elif current is None:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="campusworks-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="campusworks-"))
     return context.getCheckpointDir()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from campusworks.sources import store as store_module
-from campusworks.sources.scratch import materialize, scratch_folder, scratch_scope
+from campusworks.sources.scratch import checkpoint, materialize, scratch_folder, scratch_scope
 from campusworks.sources.store import Store, publish
 from campusworks.sources.tables import read_table
 from tests.support.compare import assert_rows
@@ -115,3 +115,12 @@ def test_scratch_space_on_a_cluster_must_be_shared():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
+@pytest.mark.parametrize("current", [None, "file:/elsewhere/1", "hdfs://names/shared/1"])
+def test_scratch_space_lies_in_the_folder_that_the_session_names(current):
+    folders = [current]
+    context = SimpleNamespace(getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append, master="yarn")
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    checkpoint(SimpleNamespace(sparkSession=session, checkpoint=lambda: None))
+    assert [folder for folder in folders if folder and "/shared/" in folder] == folders[-1:]
