@@ -43,10 +43,20 @@ def find_routes(located: DataFrame, network: Network) -> DataFrame:
     snapped = nearest_site(probes, network.vertices, "vertex").groupBy("call_id")
     origin, destination = (F.max(F.when(F.col("end_no") == end_no, F.col("vertex"))) for end_no in (0, 1))
     trips = materialize(snapped.agg(origin.alias("origin"), destination.alias("destination")))
-    open_ways = network.links.where(F.col("cost").isNotNull())
-    edges = open_ways.select("way_id", "source.vertex", "target.vertex", "cost", z_order(F.col("source.geom")))
-    edges = edges.toDF("edge", "source", "target", "cost", "locality")
-    return trips.join(materialize(shortest_paths(edges, trips)), ["origin", "destination"])
+    return trips.join(materialize(shortest_paths(_open_edges(network), trips)), ["origin", "destination"])
+
+
+def _open_edges(network: Network) -> DataFrame:
+    # A crossing of very many ways is drawn early and so has a low number. Placing each way at its other
+    # end keeps those ways with their own surroundings when a large network is cut into regions.
+    later_end = F.greatest("source", "target")["geom"]
+    return network.links.where(F.col("cost").isNotNull()).select(
+        F.col("way_id").alias("edge"),
+        F.col("source.vertex").alias("source"),
+        F.col("target.vertex").alias("target"),
+        "cost",
+        z_order(later_end).alias("locality"),
+    )
 
 
 def plan_routes(
