@@ -53,10 +53,15 @@ def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     if not ends:
         return
     nodes, indices = np.unique(np.hstack(ends), return_inverse=True)
-    a, b = indices.reshape(2, -1)
-    root = np.arange(len(nodes))
+    root = merge_roots(np.arange(len(nodes)), *indices.reshape(2, -1))
+    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+
+
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task: each node's lowest connected node, given ``root`` so far and more links from ``a`` to ``b``."""
+    root = root.copy()
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return root

@@ -7,16 +7,18 @@ folder that the application makes for itself and that is removed when the applic
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from campusworks.session import setting
 from campusworks.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[str, TemporaryFolder] = {}
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
@@ -74,6 +76,18 @@ def materialize(df: DataFrame) -> DataFrame:
     small enough and otherwise splits the hot partitions of a shuffle join, which it cannot do while
     one side is an aggregation in flight.
     """
-    folder = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(folder)
+    return _stored(df, scratch_folder(df.sparkSession, "table"))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``steps()``, and remove the scratch tables that it needed on the way."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope(spark):
+        return _stored(steps(), folder)
+
+
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    """The shuffle files behind a written table are never read again, so they are freed at once."""
+    with setting(df.sparkSession, _FREE_SHUFFLES_SETTING, "true"):
+        df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
