@@ -38,7 +38,9 @@ class Words:
     def __init__(self, texts: pa.Array, word_bytes: np.ndarray = NON_SPACE, lower: bool = False) -> None:
         texts = texts.cast(pa.large_string()).fill_null("")
         nothing, space = pa.scalar("", texts.type), pa.scalar(" ", texts.type)
-        spaced = pc.binary_join_element_wise(pc.ascii_lower(texts) if lower else texts, nothing, space)
+        spaced = pc.binary_join_element_wise(texts, nothing, space)
+        # Only on this fresh array: Arrow lower-cases the wrong bytes of a slice that has been cast.
+        spaced = pc.ascii_lower(spaced) if lower else spaced
         self.text_offsets = offsets_of(pc.binary_length(spaced).to_numpy())
         self.data = np.frombuffer(spaced.buffers()[2] or b"", np.uint8, self.text_offsets[-1])
         edges = np.flatnonzero(np.diff(word_bytes.take(self.data), prepend=False))
