@@ -2,7 +2,8 @@
 
 Texts are cut into chunks at places that depend on the nearby lines alone, so a block is cut alike wherever
 it stands. Chunks are first counted by hash; only those whose hash repeats are compared byte by byte.
-Everything runs in Spark's built-in functions.
+Everything runs in Spark's built-in functions. The tables of repeats grow with the corpus, so they meet the
+texts in sort-merge joins at every size and are never broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +39,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
             "n_lines_removed": F.coalesce(found.n_lines, F.lit(0)),
         }
 
-    return attach(docs, key, removals, results)
+    return attach(docs, key, removals.hint("merge"), results)
 
 
 def line_chunks(text: Column) -> Column:
@@ -86,7 +87,7 @@ def _removals(docs: DataFrame) -> DataFrame:
     chunks = chunks.select(F.xxhash64("chunk").alias("hash"), "chunk", F.struct("key", "number").alias("place"))
 
     repeated = materialize(chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    suspects = materialize(chunks.join(repeated, "hash", "left_semi"))
+    suspects = materialize(chunks.join(repeated.hint("merge"), "hash", "left_semi"))
     firsts = materialize(suspects.groupBy("hash", "chunk").agg(F.min("place").alias("first")))
     later = suspects.join(firsts, ["hash", "chunk"]).where(F.col("place") != F.col("first"))
     later = later.select("place.*", F.size(F.split("chunk", "\n")).alias("lines")).distinct()
