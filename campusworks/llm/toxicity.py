@@ -3,19 +3,21 @@
 Each category has a sparse logistic model over the words and word stems of a text, and over the
 probabilities of the categories before it. In training those probabilities are out-of-fold predictions, so
 a later model trusts an earlier one no more than it deserves on texts that it has not seen.
+
+A rare insult mostly appears beside common ones and would earn no weight of its own. Two more inputs
+therefore pool the terms by how reliably each marks the category: the best of them, and their density.
 """
 
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusworks.llm.arrays import distinct_per_row, from_lists, map_texts, owners_of, to_lists
+from campusworks.llm.arrays import distinct_per_row, from_lists, map_texts, owners_of, to_lists, to_structs
 from campusworks.llm.columns import derive
 from campusworks.llm.words import ALPHANUMERIC, Words, hash_bytes
 from campusworks.sources.scratch import materialize, scratch_scope
@@ -24,32 +26,68 @@ from campusworks.sources.scratch import materialize, scratch_scope
 SEED_WORDS = {
     "insult": ("clown", "dumb", "fool", "idiot", "jerk", "loser", "moron", "stupid"),
     "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
-    "threat": ("attack", "destroy", "die", "hurt", "kill", "murder", "shoot"),
+    "threat": ("attack", "destroy", "hurt", "kill", "murder", "shoot"),
 }
 
 _STEM_BYTES = 5
-# A term must be in so many examples of a category, with a G statistic that chance reaches once in a thousand.
-_LEAST_EXAMPLES, _LEAST_EVIDENCE = 2, 10.8
-_LASSO, _RIDGE, _STEPS = 0.2, 0.01, 300
-_FILTER_BITS = 20
+# A term must be in so many examples of a category, so many times as common there as elsewhere, and have a
+# G statistic that chance reaches once in a hundred.
+_LEAST_EXAMPLES, _LEAST_LIFT, _LEAST_EVIDENCE = 2, 8, 6.6
+_LASSO, _RIDGE, _STEPS = 1.0, 0.01, 300
+# A term's reliability is its share of positive examples, as if it had also been seen in so many clean ones.
+_DOUBT = 3
+# Scaled up, the pools are spared by the ridge; the best term most, as it also tells in a very long text.
+_POOL_SCALE = np.array([8.0, 2.0])
+# With nothing to learn, the bias says clean.
+_PRIOR_BIAS = -4.0
+_LOW_BITS = (1 << 20) - 1
+_FOUND_TYPE = "struct<terms: array<long>, times: array<long>, n_words: long>"
+
+
+@dataclass(frozen=True)
+class _Sightings:
+    """Which known terms some texts have, and how many ``times``, with each text's number of words."""
+
+    texts: np.ndarray
+    terms: np.ndarray
+    times: np.ndarray
+    n_words: np.ndarray
+
+    def pooled(self, reliability: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        """Per text the inputs other than single terms, given the reliability of each sighting."""
+        strength, best = reliability**2, np.zeros(len(self.n_words))
+        np.maximum.at(best, self.texts, strength)
+        percent = 100 * np.bincount(self.texts, strength * self.times, len(best)) / np.maximum(self.n_words, 1)
+        pools = _POOL_SCALE * np.column_stack([best, np.tanh(percent)])
+        return np.column_stack([np.ones(len(best)), pools, earlier])
+
+
+@dataclass(frozen=True)
+class ChainLink:
+    """One category's model. ``pooled_weights`` are for the bias, the two pools, and the earlier categories."""
+
+    reliability: np.ndarray
+    pooled_weights: np.ndarray
+    term_weights: np.ndarray
+
+    def predict(self, seen: _Sightings, earlier: np.ndarray) -> np.ndarray:
+        """Each text's probability, given those of the earlier categories."""
+        by_term = np.bincount(seen.texts, self.term_weights[seen.terms], len(earlier))
+        return _logistic(seen.pooled(self.reliability[seen.terms], earlier) @ self.pooled_weights + by_term)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the terms, and per category its weights: bias, terms, then the earlier categories."""
+    """The sorted hashes of the known terms, and the link of each category, in order."""
 
-    categories: tuple[str, ...]
     terms: np.ndarray
-    weights: tuple[np.ndarray, ...]
+    links: dict[str, ChainLink]
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For some texts, one row of probabilities each."""
-        found, offsets = _known_terms(texts, self.terms)
-        owners, chain = owners_of(np.diff(offsets)), np.empty((len(texts), 0))
-        for weights in self.weights:
-            bias, by_term, by_category = np.split(weights, [1, 1 + len(self.terms)])
-            margins = bias + np.bincount(owners, by_term[found], len(texts)) + chain @ by_category
-            chain = np.column_stack([chain, _logistic(margins)])
+        seen, chain = _sightings(_known_terms(texts, self.terms)), np.empty((len(texts), 0))
+        for link in self.links.values():
+            chain = np.column_stack([chain, link.predict(seen, chain)])
         return chain
 
 
@@ -104,26 +142,20 @@ def fit_chain(examples: DataFrame, categories: Sequence[str], max_terms: int = 5
         labelled = examples.select("text", F.array(*(F.col(name).cast("double") for name in categories)).alias("labels"))
         labelled = materialize(labelled)
         terms = _telling_terms(labelled, len(categories), max_terms)
-        found = map_texts(lambda texts: to_lists(*_known_terms(texts, terms)), "array<long>", F.col("text"))
+        found = map_texts(lambda texts: _known_terms(texts, terms), _FOUND_TYPE, F.col("text"))
         # Copies of a text share a fold, or they would vouch for each other.
         table = labelled.select(found.alias("found"), "labels", F.pmod(F.xxhash64("text"), folds).alias("fold"))
         table = table.groupBy(*table.columns).count().orderBy("fold", "found", "labels").toArrow()
 
-    found, offsets = from_lists(table["found"])
-    design = np.zeros((len(table), 1 + len(terms)), np.float32)
-    design[:, 0] = design[owners_of(np.diff(offsets)), 1 + found.to_numpy()] = 1
-    fold, counts = table["fold"].to_numpy(), table["count"].to_numpy()
-
-    chain = []
-    for targets in from_lists(table["labels"])[0].to_numpy().reshape(-1, len(categories)).T:
-        fit = partial(_fit_logistic, design, np.nan_to_num(targets))
-        usable = counts * ~np.isnan(targets)
-        chain.append(fit(usable))
-        out_of_fold = np.zeros(len(table), np.float32)
-        for number in range(folds):
-            out_of_fold[fold == number] = _logistic(design[fold == number] @ fit(usable * (fold != number)))
-        design = np.column_stack([design, out_of_fold])
-    return ToxicityModel(tuple(categories), terms, tuple(chain))
+    seen, fold, counts = _sightings(table["found"]), table["fold"].to_numpy(), table["count"].to_numpy()
+    labels = from_lists(table["labels"])[0].to_numpy().reshape(-1, len(categories))
+    links, earlier = {}, np.empty((len(table), 0))
+    for name, targets, usable in zip(categories, np.nan_to_num(labels).T, counts * ~np.isnan(labels).T):
+        links[name] = _fit_link(seen, earlier, targets, usable)
+        by_fold = [_fit_link(seen, earlier, targets, usable * (fold != number)) for number in range(folds)]
+        out_of_fold = np.choose(fold, [link.predict(seen, earlier) for link in by_fold])
+        earlier = np.column_stack([earlier, out_of_fold])
+    return ToxicityModel(terms, links)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 25_000) -> ToxicityModel:
@@ -140,10 +172,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """
 
     def scores(texts: pa.Array) -> pa.Array:
-        return to_lists(model.probabilities(texts).ravel(), np.arange(len(texts) + 1) * len(model.categories))
+        return to_lists(model.probabilities(texts).ravel(), np.arange(len(texts) + 1) * len(model.links))
 
     def results(chain: Column) -> dict[str, Column]:
-        columns = {f"p_{name}": chain[number] for number, name in enumerate(model.categories)}
+        columns = {f"p_{name}": chain[number] for number, name in enumerate(model.links)}
         return {**columns, "rejected": chain[len(columns) - 1] >= threshold}
 
     return derive(docs, map_texts(scores, "array<double>", F.col(text_col)), results)
@@ -161,7 +193,7 @@ def _telling_terms(labelled: DataFrame, categories: int, max_terms: int) -> np.n
     def evidence(number: int, positives: int, negatives: int) -> Column:
         inside, outside = F.col("inside")[number], F.col("outside")[number]
         split = log_likelihood(inside, outside) + log_likelihood(positives - inside, negatives - outside)
-        typical = (inside >= _LEAST_EXAMPLES) & (inside * negatives > outside * positives)
+        typical = (inside >= _LEAST_EXAMPLES) & (inside * negatives > _LEAST_LIFT * outside * positives)
         return F.when(typical, 2 * (split - log_likelihood(F.lit(positives), F.lit(negatives))))
 
     def term_lists(texts: pa.Array) -> pa.Array:
@@ -183,41 +215,56 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([words.hashes, stems]).ravel().view(np.int64), 2 * words.offsets
 
 
-def _known_terms(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, its distinct terms as places in ``known``. A table of their low bits spares most searches."""
+def _known_terms(texts: pa.Array, known: np.ndarray) -> pa.Array:
+    """For each text, its terms as places in ``known``, counted. A table of their low bits spares most searches.
+
+    A text without any counts as having no words, so that all such examples are alike.
+    """
     terms, offsets = _terms(texts)
-    possible = np.zeros(1 << _FILTER_BITS, bool)
-    possible[known & len(possible) - 1] = True
-    tried = np.flatnonzero(possible[terms & len(possible) - 1])
+    possible = np.zeros(_LOW_BITS + 1, bool)
+    possible[known & _LOW_BITS] = True
+    tried = np.flatnonzero(possible[terms & _LOW_BITS])
     places = np.minimum(np.searchsorted(known, terms[tried]), len(known) - 1)
     hit = known[places] == terms[tried]
-    return distinct_per_row(places[hit], np.searchsorted(tried[hit], offsets))
+    pairs = (np.searchsorted(offsets, tried[hit], "right") - 1) << 32 | places[hit]
+    pairs, times = np.unique(pairs, return_counts=True)
+    found = np.searchsorted(pairs >> 32, np.arange(len(offsets)))
+    n_words = np.where(np.diff(found) > 0, np.diff(offsets) // 2, 0)
+    return to_structs(terms=to_lists(pairs & 0xFFFFFFFF, found), times=to_lists(times, found), n_words=n_words)
+
+
+def _sightings(found: pa.Array | pa.ChunkedArray) -> _Sightings:
+    terms, times, n_words = found.flatten()
+    (terms, offsets), (times, _) = from_lists(terms), from_lists(times)
+    return _Sightings(owners_of(np.diff(offsets)), terms.to_numpy(), times.to_numpy(), n_words.to_numpy())
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _fit_logistic(design: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _fit_link(seen: _Sightings, earlier: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> ChainLink:
     """Minimise the logistic loss with an elastic net by accelerated proximal steps, each weight at its own pace.
 
-    One imagined clean text without terms keeps the bias negative if there is nothing to learn.
+    Only the bias may be negative, so no word can excuse another. The earlier categories pay no L1 penalty.
     """
-    used, width = counts > 0, design.shape[1]
-    design = np.vstack([design[used], np.eye(1, width, dtype=design.dtype)])
-    targets, counts = np.append(targets[used], 0), np.append(counts[used], 1)
-    rows, columns = np.nonzero(design)
-    values = design[rows, columns].astype(float)
-
-    def by_column(per_row: np.ndarray) -> np.ndarray:
-        return np.bincount(columns, values * (counts * per_row)[rows], width)
-
-    pace = 1 / (by_column(design.sum(axis=1)) / 4 + _RIDGE)
-    shrink = np.append(0, _LASSO * pace[1:])
-    weights = ahead = np.zeros(width)
+    positive, total = (np.bincount(seen.terms, share[seen.texts]) for share in (counts * targets, counts))
+    # An example's own label is left out of the reliability of its terms.
+    inputs = seen.pooled((positive[seen.terms] - targets[seen.texts]) / (total[seen.terms] - 1 + _DOUBT), earlier)
+    pooled = inputs.shape[1]
+
+    def margins(weights: np.ndarray) -> np.ndarray:
+        return inputs @ weights[:pooled] + np.bincount(seen.texts, weights[pooled:][seen.terms], len(inputs))
+
+    def by_input(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([(counts * values) @ inputs, np.bincount(seen.terms, (counts * values)[seen.texts])])
+
+    pace = 1 / (by_input(margins(np.ones(pooled + len(total)))) / 4 + _RIDGE)
+    shrink = _LASSO * pace
+    shrink[pooled - earlier.shape[1] : pooled] = 0
+    weights = ahead = prior = np.append(_PRIOR_BIAS, np.zeros(len(pace) - 1))
     for step in range(_STEPS):
-        errors = _logistic(np.bincount(rows, values * ahead[columns])) - targets
-        moved = ahead - pace * (by_column(errors) + _RIDGE * ahead)
-        moved -= np.clip(moved, -shrink, shrink)
+        moved = ahead - pace * (by_input(_logistic(margins(ahead)) - targets) + _RIDGE * (ahead - prior))
+        moved[1:] = np.maximum(moved[1:] - shrink[1:], 0)
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
-    return weights
+    return ChainLink(positive / (total + _DOUBT), weights[:pooled], weights[pooled:])

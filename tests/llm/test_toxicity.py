@@ -23,8 +23,8 @@ def test_a_later_category_builds_on_the_earlier_ones(spark):
 
     texts = ["you OAF!", "I smite", prose(1000, 20), prose(1001, 50_000) + " oaf"]
     assert model.probabilities(pa.array(texts)).round().tolist() == [[1, 0, 1], [0, 1, 1], [0, 0, 0], [1, 0, 1]]
-    assert [len(weights) - len(model.terms) for weights in model.weights] == [1, 2, 3]
-    assert (model.weights[-1][-2:] > 0).all()
+    assert [len(link.pooled_weights) for link in model.links.values()] == [3, 4, 5]
+    assert (model.links["bad"].pooled_weights[-2:] > 0).all()
 
 
 def test_odd_rows_and_labels(spark):
