@@ -15,7 +15,8 @@ Results = Callable[[Column], Mapping[str, Column]]
 
 def row_key(id_col: str, text_col: str) -> Column:
     """What tells rows apart even if their ids are null or repeated. It sorts by id, with null ids last."""
-    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+    own_id = F.col(id_col)
+    return F.struct(own_id.isNull().alias("no_id"), own_id.alias("id"), F.xxhash64(text_col).alias("hash"))
 
 
 def derive(rows: DataFrame, value: Column, results: Results) -> DataFrame:

@@ -122,7 +122,8 @@ def _build_automaton(items: pa.Table, window_words: int) -> tuple:
         automaton.add_word(window, number)
     automaton.make_automaton()
     letters = {word: _FIRST_LETTER + code for code, word in enumerate(vocabulary.to_pylist())}
-    return automaton, letters, np.array([*map(len, sources)], np.int64), [tuple(ids - {None}) for ids in sources.values()]
+    listed = [tuple(ids - {None}) for ids in sources.values()]
+    return automaton, letters, np.array([*map(len, sources)], np.int64), listed
 
 
 def _hits(

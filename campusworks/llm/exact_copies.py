@@ -122,4 +122,5 @@ def _runs(rows: DataFrame, preferred: Column) -> DataFrame:
     so_far = Window.partitionBy("range").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     numbered = compared.withColumn("run", F.count_if("leads").over(so_far))
     run = Window.partitionBy("range", "run")
-    return numbered.withColumns({"run_size": F.count("*").over(run), "leader_id": F.min_by("key.id", "number").over(run)})
+    size, leader = F.count("*").over(run), F.min_by("key.id", "number").over(run)
+    return numbered.withColumns({"run_size": size, "leader_id": leader})

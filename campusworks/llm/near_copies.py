@@ -68,7 +68,7 @@ def near_copy_links(
     corpus = _Corpus.of(docs, shingle_words, threshold, id_col, text_col)
     members, classes, sets = corpus.distinct_sets()
     class_id = F.when(F.col("size") > 0, F.col("first.id")).otherwise(F.col("key.id"))
-    membership = members.join(classes.drop("size"), "digest").select(F.col("key.id").alias(id_col), class_id.alias("class_id"))
+    membership = members.join(classes.drop("size"), "digest").select("key.id", class_id).toDF(id_col, "class_id")
     names = sets.select("node", "first.id")
     links = similar_sets(sets, corpus.threshold).join(names.toDF("a", "id_a"), "a").join(names.toDF("b", "id_b"), "b")
     in_order = F.array_sort(F.array("id_a", "id_b"))

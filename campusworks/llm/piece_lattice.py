@@ -96,7 +96,8 @@ class _Merges:
     """How each piece of a BPE model grows from its characters, and so which pieces can be neighbours."""
 
     def __init__(self, lattice: Lattice, histories: list[list[tuple[str, str, float]]]) -> None:
-        numbers, shape = {piece: n for n, piece in enumerate(lattice.pieces)}, (len(histories), max(map(len, histories)))
+        numbers = {piece: number for number, piece in enumerate(lattice.pieces)}
+        shape = len(histories), max(map(len, histories))
         if not all(character in numbers for character in set("".join(numbers))):
             raise ValueError("Every character of a BPE model's pieces must be a piece itself.")
         self._lattice, self._next_score = lattice, np.zeros(shape, np.float32)
@@ -108,7 +109,7 @@ class _Merges:
         self._remembered: np.ndarray | None = None
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether merging the characters of two pieces gives just those two. A table of fixed size remembers answers."""
+        """Whether merging the characters of two pieces gives just those two. A bounded table remembers answers."""
         if self._remembered is None:
             self._remembered = np.full(1 << _TABLE_BITS, -1)
         pairs = left.astype(np.int64) << 31 | right

@@ -79,7 +79,8 @@ class PieceModel:
         leading = written[np.searchsorted(written, offsets[:-1])]
         ids[leading[leading < offsets[1:]]] += size
         joined = pc.binary_join(to_lists(self.surfaces.take(ids), offsets, id_lists.is_null()), b"")
-        return pa.array([None if text is None else text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+        texts = [None if text is None else text.decode(errors="replace") for text in joined.to_pylist()]
+        return pa.array(texts, pa.string())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, which are given as the bytes of their code points."""

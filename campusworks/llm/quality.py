@@ -107,9 +107,10 @@ def fit_quality(
     """
     rows = measured.select(F.col(id_col).alias("id"), "statistics")
     values = [F.col("statistics")[number] for number in range(len(STATISTICS))]
-    moments = np.nan_to_num(np.array(rows.agg(F.array(*map(F.avg, values)), F.array(*map(F.std, values))).first(), float))
+    moments = rows.agg(F.array(*map(F.avg, values)), F.array(*map(F.std, values))).first()
+    means, deviations = np.nan_to_num(np.array(moments, float))
     directions = np.random.default_rng(seed).normal(size=(len(STATISTICS), frequencies))
-    features = FourierMap(moments[0], np.maximum(moments[1], 1e-3), directions / (bandwidth * np.sqrt(len(STATISTICS))))
+    features = FourierMap(means, np.maximum(deviations, 1e-3), directions / (bandwidth * np.sqrt(len(STATISTICS))))
 
     targets = labels.groupBy(F.col(id_col).alias("id")).agg(F.avg(F.col(label_col).cast("double")).alias("target"))
     with scratch_scope(measured.sparkSession):
@@ -148,7 +149,8 @@ def _normal_equations(examples: DataFrame, features: FourierMap) -> np.ndarray:
             design = features(part["statistics"])
             total += design.T @ np.column_stack([design, part["target"].to_numpy()])
         if total.any():
-            yield pa.record_batch({"row": np.arange(size), "sums": to_lists(total.ravel(), np.arange(size + 1) * (size + 1))})
+            sums = to_lists(total.ravel(), np.arange(size + 1) * (size + 1))
+            yield pa.record_batch({"row": np.arange(size), "sums": sums})
 
     parts, equations = examples.mapInArrow(summed, "row long, sums array<double>"), np.zeros((size, size + 1))
     for row, sums in parts.groupBy("row").agg(Summarizer.sum(array_to_vector("sums"))).collect():
@@ -163,7 +165,8 @@ def _score_bins(examples: DataFrame, features: FourierMap, weights: np.ndarray,
         for part in _in_parts(batches):
             design, targets = features(part["statistics"]), part["target"].to_numpy()
             leverage = ((design @ inverse) * design).sum(axis=1)
-            yield pa.record_batch({"score": (design @ weights - leverage * targets) / (1 - leverage), "target": targets})
+            scores = (design @ weights - leverage * targets) / (1 - leverage)
+            yield pa.record_batch({"score": scores, "target": targets})
 
     scored = examples.mapInArrow(left_out, "score double, target double")
     bins = scored.groupBy(F.width_bucket("score", F.lit(-0.5), F.lit(1.5), _SCORE_BINS))

@@ -26,7 +26,8 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     one document and get the same result. No row is dropped. Columns named like the results are replaced.
     """
     key, text = row_key(id_col, text_col), F.col(text_col)
-    removals = materialize_steps(docs.sparkSession, lambda: _removals(docs.select(key.alias("key"), text.alias("text"))))
+    texts = docs.select(key.alias("key"), text.alias("text"))
+    removals = materialize_steps(docs.sparkSession, lambda: _removals(texts))
 
     def results(found: Column) -> dict[str, Column]:
         def remainder(chunks: Column) -> Column:

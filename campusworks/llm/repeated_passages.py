@@ -40,7 +40,7 @@ from campusworks.sources.scratch import materialize, materialize_steps
 # A text is known by a 128-bit hash, so that its copies are one text throughout.
 _TEXT = ["text_a", "text_b"]
 _TEXT_FIELDS = "text_a long, text_b long"
-_CUT_TYPE = f"struct<text: string, n_words: long, n_removed: long, spans: {SPANS_TYPE}>"
+_CUT_TYPE = f"struct<text: string, n_words: long, n_removed: long, removed_spans: {SPANS_TYPE}>"
 _WHOLE_TEXT = (1 << 31) - 1
 
 
@@ -68,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, text_col: str
     return derive(
         marked,
         map_texts(partial(_cut, min_words=min_words), _CUT_TYPE, text, F.col("removed_spans")),
-        lambda cut: {text_col: cut.text, "n_words": cut.n_words, "n_removed": cut.n_removed, "removed_spans": cut.spans},
+        lambda cut: {text_col: cut.text, **{name: cut[name] for name in ("n_words", "n_removed", "removed_spans")}},
     )
 
 
@@ -116,7 +116,8 @@ def _seeds(texts: DataFrame, min_words: int) -> DataFrame:
     anchors, place = materialize(anchors), F.xxhash64(*_TEXT, "position")
     places = anchors.groupBy("anchor").agg((F.min(place) != F.max(place)).alias("several"))
     repeated = materialize(places.where("several").select("anchor"))
-    return anchors.join(repeated, "anchor", "left_semi").groupBy(*_TEXT).agg(F.collect_set("position").alias("positions"))
+    seeds = anchors.join(repeated, "anchor", "left_semi")
+    return seeds.groupBy(*_TEXT).agg(F.collect_set("position").alias("positions"))
 
 
 class _Winnowed:
@@ -239,5 +240,5 @@ def _cut(texts: pa.Array, repeats: pa.Array, min_words: int) -> pa.Array:
         text=pc.if_else(texts.is_null(), None, to_strings(words.data[kept], offsets_of(lengths))),
         n_words=words.counts,
         n_removed=row_sums(ends - firsts, per_text),
-        spans=words.spans(firsts, ends),
+        removed_spans=words.spans(firsts, ends),
     )

@@ -36,7 +36,9 @@ _HEAVY_SHARE = 1 / 16
 _CELLS_AT_ONCE = 1 << 21
 
 
-def similar_sets(sets: DataFrame, threshold: Fraction, spanning: bool = False, boundary: int | None = None) -> DataFrame:
+def similar_sets(
+    sets: DataFrame, threshold: Fraction, spanning: bool = False, boundary: int | None = None
+) -> DataFrame:
     """The pairs ``a``, ``b`` of different sets whose Jaccard similarity reaches ``threshold``, each once.
 
     ``sets`` is a stored table of a unique ``node``, its distinct ``tokens`` and a ``rank``; sets of low rank
@@ -88,7 +90,8 @@ def _ordered(sets: DataFrame, threshold: Fraction) -> DataFrame:
     tokens = sets.select("node", "rank", F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("n_sets"), F.min("rank").alias("leader"))
     shared = tokens.drop("rank").join(materialize(counts.where(F.col("n_sets") > 1)), "token")
-    lists = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n_sets", "token", "leader"))).alias("list"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("n_sets", "token", "leader")))
+    lists = shared.groupBy("node").agg(rarest_first.alias("list"))
     ordered = lists.join(sets.select("node", "rank", F.size("tokens").alias("size")), "node")
     ordered = ordered.withColumn("shared", F.col("list.token")).where(_prefix_length(threshold) > 0)
     cell = F.array_min(F.slice("list.leader", 1, _prefix_length(threshold)))
@@ -144,7 +147,8 @@ def _visits(placed: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
     """Each ``node`` with every ``cell`` that may hold a partner no larger than itself."""
     size, indexed, none = F.col("size"), _indexed_overlap(threshold), F.array().cast("array<long>")
     is_small, suits_large = size <= boundary, size >= _share(F.lit(boundary + 1), threshold)
-    offered = F.concat(F.when(is_small, _pairs(indexed)).otherwise(none), F.when(suits_large, _singles(indexed)).otherwise(none))
+    to_small, to_large = F.when(is_small, _pairs(indexed)), F.when(suits_large, _singles(indexed))
+    offered = F.concat(to_small.otherwise(none), to_large.otherwise(none))
     lists = placed.select("cell", "size", F.explode(offered).alias("signature")).groupBy("signature", "cell")
     lists = materialize(lists.agg(F.min("size").alias("smallest"), F.max("size").alias("largest")))
 
@@ -231,4 +235,5 @@ def _overlaps(members: pa.ChunkedArray, visitors: pa.ChunkedArray) -> Iterator[t
         asker, asked = askers[own] - some.start, np.zeros((count, len(heavy)))
         asked[asker[in_matrix[own]], heavy_number[codes[own][in_matrix[own]]]] = 1
         hits = np.repeat(asker, scanned[own]) * len(members) + lists[ranges(list_starts[codes[own]], scanned[own])]
-        yield some, np.bincount(hits, minlength=count * len(members)).reshape(count, -1) + (asked @ heavy).astype(np.int64)
+        light = np.bincount(hits, minlength=count * len(members)).reshape(count, -1)
+        yield some, light + (asked @ heavy).astype(np.int64)

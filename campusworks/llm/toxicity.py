@@ -120,7 +120,8 @@ def label_kinds(
     A toxic text is of the kinds whose seed words it has. If it has none at all, its kinds are unknown: null.
     """
     has = {
-        kind: F.col("text").rlike(rf"(?iU)\b(?:{'|'.join(map(re.escape, words))})\b") for kind, words in seed_words.items()
+        kind: F.col("text").rlike(r"(?iU)\b(?:" + "|".join(map(re.escape, words)) + r")\b")
+        for kind, words in seed_words.items()
     }
     has_any = F.array_contains(F.array(*has.values()), True)
     toxic = F.col(label_col)
@@ -139,7 +140,7 @@ def fit_chain(examples: DataFrame, categories: Sequence[str], max_terms: int = 5
     example, as with an empty table, is found in no text.
     """
     with scratch_scope(examples.sparkSession):
-        labelled = examples.select("text", F.array(*(F.col(name).cast("double") for name in categories)).alias("labels"))
+        labelled = examples.select("text", F.array(*categories).cast("array<double>").alias("labels"))
         labelled = materialize(labelled)
         terms = _telling_terms(labelled, len(categories), max_terms)
         found = map_texts(lambda texts: _known_terms(texts, terms), _FOUND_TYPE, F.col("text"))

@@ -53,7 +53,7 @@ def judge_urls(
 def _winners(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``key``, ``rule`` and ``verdict`` of each URL that some rule fits."""
     rules = rules.where((F.col("host") != "") & F.col("verdict").isNotNull())
-    rules = rules.select("verdict", lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
+    rules = rules.withColumns({"host": lower_ascii(F.col("host")), "path": F.coalesce("path", F.lit(""))})
     precedence = F.struct(
         (F.length("host") + F.length("path")).alias("length"),
         F.length("host").alias("host_length"),

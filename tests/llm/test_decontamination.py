@@ -10,7 +10,8 @@ from tests.support.compare import assert_rows
 from tests.support.data import frame
 
 QUESTION = prose(1, 30)
-ITEMS = [(10, QUESTION), (9, QUESTION), (9, "Ñandú, dijo ÉL"), (None, "no id"), (3, None), (4, "?!"), (5, prose(2, 40, 3))]
+ITEMS = [(10, QUESTION), (9, QUESTION), (9, "Ñandú, dijo ÉL"), (5, prose(2, 40, vocabulary=3))]
+ITEMS += [(None, "no id"), (3, None), (4, "?!")]
 DOCS = [
     (1, f"é😀 {QUESTION.upper().replace(' ', ',\n ')} fin"),
     (2, " ".join(QUESTION.split()[:12])),

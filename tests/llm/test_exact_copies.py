@@ -12,7 +12,8 @@ from tests.support.compare import assert_rows
 
 def test_groups_that_span_many_ranges_match_the_sql(spark):
     texts = ["The same text" if number % 3 else f"A long common beginning {number % 700}" for number in range(3000)]
-    corpus = [*enumerate(texts), (2999, "THE same text"), (None, "the same text"), (5000, "ÉA"), (5001, "Éa"), (5002, "éa")]
+    corpus = [*enumerate(texts), (2999, "THE same text"), (None, "the same text")]
+    corpus += [(5000, "ÉA"), (5001, "Éa"), (5002, "éa")]
     docs = documents(spark, [*corpus, *ODD_ROWS], "kept", "range")
     assert_rows(group_exact_copies(docs, keep="largest"), sql_rows(EXACT_COPY_GROUPS_SQL, documents=docs.toArrow()))
 

@@ -32,7 +32,8 @@ def random_sets() -> list[frozenset]:
     choices = random.Random(1)
     bases = [choices.sample(range(150), choices.randint(1, 45)) for _ in range(25)]
     variants = (choices.choice(bases) + choices.sample(range(900), choices.randint(0, 3)) for _ in range(300))
-    return sorted({frozenset(token for token in tokens if choices.random() < 0.95) for tokens in variants} - {frozenset()}, key=sorted)
+    thinned = {frozenset(token for token in tokens if choices.random() < 0.95) for tokens in variants}
+    return sorted(thinned - {frozenset()}, key=sorted)
 
 
 def as_table(spark, sets):

@@ -74,5 +74,6 @@ def test_an_empty_table_stays_empty(spark, model):
 
 
 def test_the_sample_corpus_gets_the_ids_of_the_library(spark, sample_dir, model):
-    encoded = [(doc_id, model.normaliser.encode(text)) for doc_id, text in table_rows(sample_dir, "documents", "doc_id", "text")]
+    corpus = table_rows(sample_dir, "documents", "doc_id", "text")
+    encoded = [(doc_id, model.normaliser.encode(text)) for doc_id, text in corpus]
     assert sorted(rows(encoded_documents(spark, sample_dir))) == sorted((n, len(ids), ids, True) for n, ids in encoded)

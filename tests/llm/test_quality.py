@@ -18,7 +18,8 @@ LABELS = "doc_id long, quality int"
 
 
 def test_statistics_of_a_text_worked_by_hand(spark):
-    found = records(add_statistics(documents(spark, [(1, "AB 12.\n\nAB 12.\nlong $"), (2, None), (3, "")], "statistics")))
+    corpus = [(1, "AB 12.\n\nAB 12.\nlong $"), (2, None), (3, "")]
+    found = records(add_statistics(documents(spark, corpus, "statistics")))
     by_id = {row["doc_id"]: row["statistics"] for row in found}
     sizes, kinds = np.log1p([6, 15 / 6, 2]), np.array([4, 4, 2, 1, 0]) / 21
     assert by_id[1] == pytest.approx([*sizes, 5 / 6, 3 / 6, 4 / 6, 1, 2 / 3, 2 / 3, *kinds])
@@ -54,7 +55,8 @@ def test_held_out_labels_are_predicted_and_scores_are_calibrated(spark):
     folder = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
     truth = dict(table_rows(folder, "labels", "doc_id", "quality"))
     scored = rows(quality_scores(spark, folder))
-    labels, scores, predicted = np.transpose([(truth[n], *rest) for n, held_out, *rest in scored if held_out and n in truth])
+    tested = [(truth[doc_id], *rest) for doc_id, held_out, *rest in scored if held_out and doc_id in truth]
+    labels, scores, predicted = np.transpose(tested)
     assert len(scored) == len(table_rows(folder, "documents", "doc_id")) and len(labels) > len(truth) / 4
     assert min((predicted == labels)[labels == label].mean() for label in (0, 1)) > 0.95
     assert abs(scores.mean() - labels.mean()) < 0.01

@@ -12,7 +12,7 @@ from tests.support.compare import assert_rows
 @pytest.mark.parametrize("min_words", [1, 12, 35])
 def test_kept_words_match_brute_force(spark, min_words):
     passage = prose(1, 70)
-    texts = [f"{prose(seed, seed)} {edited(passage, seed % 15, seed % 3)}\n{prose(-seed - 99, 9)}" for seed in range(40)]
+    texts = [f"{prose(n, n)} {edited(passage, n % 15, n % 3)}\n{prose(n + 99, 9)}" for n in range(40)]
     texts += [prose(seed, 150, vocabulary=2) for seed in range(12)]
     texts += [f"{prose(50, 40)} again {prose(50, 40)}", "ha " * 35, "ho " * 36, "a b c " * 30, "short one", "short one"]
     texts += [prose(60, 50), prose(60, 50).replace(" ", " \r\n"), prose(60, 50).upper()]

@@ -28,7 +28,8 @@ def test_only_buckets_that_are_too_large_split(spark):
     for shard_id, members in split_until_fit(found, 1000).items():
         size = sum(row["n_bytes"] for row in members)
         expected = (shard_id, shard_id.bit_length() - 1, size, size > 1000)
-        assert all((row["shard_id"], row["shard_depth"], row["shard_bytes"], row["oversized"]) == expected for row in members)
+        for row in members:
+            assert (row["shard_id"], row["shard_depth"], row["shard_bytes"], row["oversized"]) == expected
     assert {row["doc_id"] for row in found if row["oversized"]} == {7000, 9009}
 
 

@@ -56,7 +56,8 @@ def test_held_out_toxic_documents_go_and_clean_ones_stay(spark):
     folder = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
     docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
     scored = score_toxicity(docs, fit_toxicity(docs, labels.where("doc_id % 4 > 0")))
-    toxic, rejected = np.transpose(rows(scored.join(labels.where("doc_id % 4 = 0"), "doc_id").select("toxic", "rejected")))
+    tested = scored.join(labels.where("doc_id % 4 = 0"), "doc_id")
+    toxic, rejected = np.transpose(rows(tested.select("toxic", "rejected")))
     assert rejected[toxic == 1].mean() > 0.95 and rejected[toxic == 0].mean() < 0.005
 
 

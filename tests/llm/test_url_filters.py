@@ -50,7 +50,8 @@ def test_ties_and_incomplete_rules(spark):
 def test_a_shared_short_hash_is_no_match(spark):
     seen = {}
     hosts = (f"h{number}.test" for number in range(10**6))
-    first, second = next((seen[short], host) for host in hosts if seen.setdefault(short := digest(f"{host}#/")[:8], host) != host)
+    pairs = ((seen.setdefault(digest(f"{host}#/")[:8], host), host) for host in hosts)
+    first, second = next(pair for pair in pairs if pair[0] != pair[1])
     found = judged(spark, [f"s://{first}/", f"s://{second}/"], [("block", first, "/")])
     assert {row[1]: row[4] for row in found} == {first: "block", second: "allow"}
 
