@@ -8,24 +8,29 @@ depend on earlier verdicts, but most do not in fact:
    before it end. That decides every call that is safe or hopeless either way.
 2. The doubtful calls tie their contested accounts into independent clusters. An account that only
    receives, or never runs short, ties nothing together. Each cluster is replayed in order by one task.
-3. Of a cluster that is too large for a task only the earliest part is replayed. Its verdicts tighten
-   the bounds, and the steps are repeated on the calls that are still open.
+3. A cluster that is too large for a task is sorted once and cut into slices of time. The slices are
+   replayed one after the other, and only what has moved on the accounts still in use is carried along.
 """
 
 import itertools
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, LongType
 
 from campusworks.operators.components import connected_components
 from campusworks.operators.joins import union_all
 from campusworks.operators.ordering import Groups, Scan
 from campusworks.session import ship_with_tasks, task_rows
+from campusworks.sources.formats import empty_table
+from campusworks.sources.schemas import ID, TEXT, record
 from campusworks.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -35,6 +40,8 @@ _LEG_COLUMNS = [*_TURN, "account", "opening", "delta", "need"]
 # A replay streams its legs and keeps one number per account, so a task can take more of them.
 _REPLAYED_LEGS_PER_TASK_ROW = 10
 _VERDICTS_PER_BATCH = 10_000
+_OUTCOME = record(call_id=ID, replayed=BooleanType(), account=TEXT, balance=LongType(), needed_until=LongType())
+_ARROW_OUTCOME = to_arrow_schema(_OUTCOME)
 
 
 def settle(legs: DataFrame) -> DataFrame:
@@ -47,37 +54,25 @@ def settle(legs: DataFrame) -> DataFrame:
     Returns the legs with ``accepted``, and with the account's balance just ``before`` the leg.
     """
     accounts = Groups(legs, ["account"])
-    pending = legs.withColumns({"settled": F.col("opening"), "accepted": F.lit(None).cast("boolean")})
-    decided, finished = [], False
-    while not finished:
-        judged = materialize(_judge_calls(accounts.apply(pending, _bound_legs)))
-        replayed, finished = _replay_clusters(judged)
-        pending = judged.join(replayed, "call_id", "left").select(
-            *_LEG_COLUMNS, "settled", F.coalesce("accepted", "replayed").alias("accepted")
-        )
-        decided.append(pending.where(F.col("accepted").isNotNull()).drop("settled"))
+    judged = materialize(_judge_calls(accounts.apply(legs, _bound_legs)))
+    decided = judged.join(_replay_clusters(judged), "call_id", "left")
+    decided = decided.select(*_LEG_COLUMNS, F.coalesce("accepted", "replayed").alias("accepted"))
 
     booked = {"before": F.when(F.col("accepted"), F.col("delta"))}
-    settled = accounts.apply(union_all(decided), lambda rows, scan: scan(rows, _TURN, sums=booked))
+    settled = accounts.apply(decided, lambda rows, scan: scan(rows, _TURN, sums=booked))
     return settled.withColumn("before", F.col("opening") + F.col("before"))
 
 
 def _bound_legs(legs: DataFrame, scan: Scan) -> DataFrame:
-    """Fold the decided legs into ``settled`` and drop them, and weigh each open leg against its bounds.
+    """Weigh each leg against the lowest and the highest balance that it can meet.
 
     A leg is ``contested`` if its own need, or a later one on its account, could go either way.
     """
-    delta, need, is_open = F.col("delta"), F.col("need"), F.col("accepted").isNull()
-    movements = {
-        "booked": F.when(F.col("accepted"), delta),
-        "open_debits": F.when(is_open & (delta < 0), delta),
-        "open_credits": F.when(is_open & (delta > 0), delta),
-    }
-    settled = F.col("settled") + F.col("booked")
-    covered = F.when(need.isNull() | (settled + F.col("open_debits") >= need), True)
-    covered = covered.when(settled + F.col("open_credits") < need, False)
-    bounded = scan(legs, _TURN, sums=movements).where(is_open)
-    bounded = bounded.select(*_LEG_COLUMNS, settled.alias("settled"), covered.alias("covered"))
+    opening, delta, need = F.col("opening"), F.col("delta"), F.col("need")
+    movements = {"debits": F.least(delta, F.lit(0)), "credits": F.greatest(delta, F.lit(0))}
+    covered = F.when(need.isNull() | (opening + F.col("debits") >= need), True)
+    covered = covered.when(opening + F.col("credits") < need, False)
+    bounded = scan(legs, _TURN, sums=movements).select(*_LEG_COLUMNS, covered.alias("covered"))
 
     in_doubt = F.col("covered").isNull()
     bounded = scan(bounded, [F.desc(name) for name in _TURN], sums={"later_doubts": in_doubt.cast("int")})
@@ -90,12 +85,12 @@ def _judge_calls(legs: DataFrame) -> DataFrame:
     verdict = F.when(~F.min(covered).over(call), False).when(~F.max(covered.isNull()).over(call), True)
     # Two accounts with one hash merely share a cluster; the replay tells them apart by name.
     node = F.when(F.col("contested"), F.xxhash64("account"))
-    links = {"node": node, "call_node": F.min(node).over(call), "leg_count": F.count(node).over(call)}
+    links = {"node": node, "call_node": F.min(node).over(call)}
     return legs.withColumns({"accepted": verdict, **links})
 
 
-def _replay_clusters(legs: DataFrame) -> tuple[DataFrame, bool]:
-    """Verdicts, as ``replayed``, for the doubtful calls, and whether that covers all of them."""
+def _replay_clusters(legs: DataFrame) -> DataFrame:
+    """Verdicts, as ``replayed``, for the doubtful calls."""
     doubtful = F.col("accepted").isNull()
     contested = legs.where(F.col("contested") & (doubtful | F.col("accepted")))
     clusters = connected_components(contested.where(doubtful).select("node", "call_node"))
@@ -103,42 +98,65 @@ def _replay_clusters(legs: DataFrame) -> tuple[DataFrame, bool]:
 
     limit = _REPLAYED_LEGS_PER_TASK_ROW * task_rows(legs.sparkSession)
     sizes = Groups(clustered, ["cluster"], limit)
-    if sizes.any_hot:
-        numbered = sizes.apply(clustered, lambda rows, scan: scan(rows, _TURN, sums={"earlier": F.lit(1)}))
-        clustered = numbered.where(F.col("earlier") < limit)
-    in_turn = clustered.repartition("cluster").sortWithinPartitions("cluster", *_TURN).select(*_Leg._fields)
-    return materialize(in_turn.mapInArrow(_replay, "call_id long, replayed boolean")), not sizes.any_hot
+    if not sizes.any_hot:
+        return _replay_slice(clustered.withColumn("needed_until", F.lit(0)), 0).select("call_id", "replayed")
+
+    sliced = _in_slices(sizes.apply(clustered, lambda rows, scan: scan(rows, _TURN, sums={"earlier": F.lit(1)})), limit)
+    carried, verdicts = empty_table(legs.sparkSession, _OUTCOME).drop("call_id", "replayed"), []
+    for number in range(sliced.agg(F.max("slice")).first()[0] + 1):
+        due = sliced.where(F.col("slice") == number).join(carried.drop("needed_until"), "account", "left")
+        outcome = _replay_slice(due.withColumn("opening", F.coalesce("balance", "opening")), number)
+        verdicts.append(outcome.where(F.col("account").isNull()).select("call_id", "replayed"))
+        moved = outcome.where(F.col("account").isNotNull()).select(carried.columns)
+        resting = carried.where(F.col("needed_until") > number).join(moved, "account", "left_anti")
+        carried = materialize(resting.union(moved))
+    return union_all(verdicts)
+
+
+def _in_slices(legs: DataFrame, limit: int) -> DataFrame:
+    """Stored in order of their ``slice``, so that reading one skips the others. A doubtful call is never cut."""
+    number = F.floor(F.min("earlier").over(Window.partitionBy("cluster", "call_id")) / limit)
+    legs = materialize(legs.withColumn("slice", number))
+    last_uses = materialize(legs.groupBy("account").agg(F.max("slice").alias("needed_until")))
+    return materialize(legs.join(last_uses, "account").orderBy("slice", "call_id"))
+
+
+def _replay_slice(legs: DataFrame, number: int) -> DataFrame:
+    """A row for each verdict, and one with the ``balance`` of each ``account`` that a later slice needs."""
+    in_turn = legs.repartition("cluster").sortWithinPartitions("cluster", *_TURN).select(*_Leg._fields)
+    return materialize(in_turn.mapInArrow(partial(_replay, number=number), _OUTCOME))
 
 
 class _Leg(NamedTuple):
     cluster: int
     call_id: int
-    leg_count: int
     accepted: bool | None
     account: str
-    settled: int
+    opening: int
     delta: int
     need: int | None
+    needed_until: int
 
 
-def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _replay(batches: Iterator[pa.RecordBatch], number: int) -> Iterator[pa.RecordBatch]:
     legs = itertools.chain.from_iterable(map(_Leg, *batch.to_pydict().values()) for batch in batches)
     clusters = itertools.groupby(legs, attrgetter("cluster"))
-    verdicts = itertools.chain.from_iterable(_serve_in_turn(cluster) for _, cluster in clusters)
-    while chunk := list(itertools.islice(verdicts, _VERDICTS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk)
+    outcomes = itertools.chain.from_iterable(_serve_in_turn(cluster, number) for _, cluster in clusters)
+    while chunk := list(itertools.islice(outcomes, _VERDICTS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, _ARROW_OUTCOME)
 
 
-def _serve_in_turn(cluster: Iterator[_Leg]) -> Iterator[dict]:
-    moved = defaultdict(int)
+def _serve_in_turn(cluster: Iterator[_Leg], number: int) -> Iterator[dict]:
+    moved, needed_later = defaultdict(int), {}
     for call_id, group in itertools.groupby(cluster, attrgetter("call_id")):
         legs = list(group)
         accepted = legs[0].accepted
         if accepted is None:
-            if len(legs) < legs[0].leg_count:
-                return  # The cluster was cut in the middle of this call.
-            accepted = all(leg.need is None or leg.settled + moved[leg.account] >= leg.need for leg in legs)
+            accepted = all(leg.need is None or leg.opening + moved[leg.account] >= leg.need for leg in legs)
             yield {"call_id": call_id, "replayed": accepted}
-        if accepted:
-            for leg in legs:
-                moved[leg.account] += leg.delta
+        for leg in legs:
+            moved[leg.account] += leg.delta if accepted else 0
+            if leg.needed_until > number:
+                needed_later[leg.account] = leg
+    for account, leg in needed_later.items():
+        yield {"account": account, "balance": leg.opening + moved[account], "needed_until": leg.needed_until}

@@ -1,12 +1,10 @@
 """The nearest site to each probe, at any distance, on the flat lon/lat plane.
 
-Most probes have a site close by, and one join on grid cells finds it. The others, which may be an ocean
-away from any site, walk down from the whole map to single cells, and at each level keep only those
-cells whose bounding box could still hold the nearest site.
+Each distinct point is searched once. Most have a site close by, and one join on grid squares finds it. The
+others, which may be an ocean away from any site or in a square with too many to try them all, walk down from
+the whole map to single cells. At each level they keep only the cells whose box could still hold the nearest.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,66 +14,64 @@ from campusworks.operators.ordering import first_per_group
 from campusworks.session import shuffle_partitions
 from campusworks.sources.scratch import materialize
 
-# A cell has 16 x 16 cells below it. Level 0 is the finest, about 600 m wide; level 4 is the whole map.
+# A cell has 16 x 16 cells below it. Four levels below the whole map it is about 600 m wide, and six below 2 m.
 _BITS_PER_LEVEL = 4
-_LEVELS = 4
-_CELLS_ACROSS = 2 ** (_BITS_PER_LEVEL * _LEVELS)
-# How far, in degrees, the first search reaches.
+_LEVELS, _LEVELS_FOR_CROWDS = 4, 6
+# How far, in degrees, the first search reaches, and with how many sites it compares a point at most.
 _CLOSE_BY = 0.004
+_SITES_PER_SQUARE = 1000
 
 
 def nearest_site(probes: DataFrame, sites: DataFrame, site_id: str) -> DataFrame:
     """Replace each probe's ``geom`` by the id, the ``site_geom`` and the ``distance`` of its nearest site.
 
-    Points must be valid, and the probes' other columns must tell them apart. Ties go to the lowest id.
-    Without sites there are no rows.
+    Points must be valid, and sites some metres apart. Ties go to the lowest id. Without sites there are no rows.
     """
-    keys = [name for name in probes.columns if name != "geom"]
     sites = sites.select(site_id, F.col("geom").alias("site_geom"))
     distance = planar_distance(F.col("geom"), F.col("site_geom"))
 
     def nearest_of(pairs: DataFrame) -> DataFrame:
-        measured = pairs.select(*probes.columns, *sites.columns, distance.alias("distance"))
-        return first_per_group(measured, keys, ["distance", site_id])
-
-    tried = materialize(nearest_of(_pairs_close_by(probes, sites, distance)))
-    found, remote = tried.where(F.col(site_id).isNotNull()), tried.where(F.col(site_id).isNull())
-    if not remote.isEmpty():
-        in_cells = sites.withColumn("cell", _finest_cell(F.col("site_geom")))
-        candidates = _descend(remote.select(probes.columns), keys, _pyramid(in_cells))
-        found = found.unionByName(nearest_of(candidates.join(in_cells, "cell").where(distance <= F.col("bound"))))
-    return found.drop("geom")
-
-
-def _pairs_close_by(probes: DataFrame, sites: DataFrame, distance: Column) -> DataFrame:
-    """Each probe with the sites close by, or with nulls. A site is listed in the four squares nearest to it."""
+        measured = pairs.select("geom", *sites.columns, distance.alias("distance"))
+        return first_per_group(measured, ["geom"], ["distance", site_id])
+
+    listed, square = _listed_in_squares(sites), ["lon_listed", "lat_listed"]
+    crowded = listed.groupBy(square).count().where(F.col("count") > _SITES_PER_SQUARE)
+    same_square = [F.floor(F.col("geom")[axis] / (2 * _CLOSE_BY)) == F.col(f"{axis}_listed") for axis in ("lon", "lat")]
+    points, sparse = probes.select("geom").distinct(), listed.join(crowded, square, "left_anti")
+    tried = materialize(nearest_of(points.join(sparse, [*same_square, distance < _CLOSE_BY * 0.999], "left")))
+
+    found, others = tried.where(F.col(site_id).isNotNull()), tried.where(F.col(site_id).isNull())
+    if not others.isEmpty():
+        levels = _LEVELS if crowded.isEmpty() else _LEVELS_FOR_CROWDS
+        in_cells = sites.withColumn("cell", _finest_cell(F.col("site_geom"), levels))
+        candidates = _descend(others.select("geom"), _pyramid(in_cells, levels), levels).join(in_cells, "cell")
+        found = found.unionByName(nearest_of(candidates.where(distance <= F.col("bound"))))
+    return probes.join(found, "geom").drop("geom")
+
+
+def _listed_in_squares(sites: DataFrame) -> DataFrame:
+    """Each site in the four squares nearest to it."""
     for axis in ("lon", "lat"):
-        probes = probes.withColumn(f"{axis}_square", F.floor(F.col("geom")[axis] / (2 * _CLOSE_BY)))
         lower = F.floor(F.col("site_geom")[axis] / (2 * _CLOSE_BY) - 0.5)
         sites = sites.withColumn(f"{axis}_listed", F.explode(F.array(lower, lower + 1)))
-    same_square = [F.col(f"{axis}_square") == F.col(f"{axis}_listed") for axis in ("lon", "lat")]
-    return probes.join(sites, [*same_square, distance < _CLOSE_BY * 0.999], "left")
+    return sites
 
 
-def _finest_cell(geom: Column) -> Column:
+def _finest_cell(geom: Column, levels: int) -> Column:
     """The cell of level 0 that holds a point, with its two indices packed into one number."""
-    width = 360 / _CELLS_ACROSS
-    x = F.least(F.floor((geom["lon"] + 180) / width), F.lit(_CELLS_ACROSS - 1))
-    return x * _CELLS_ACROSS + F.floor((geom["lat"] + 90) / width)
-
-
-def _level_mask(level: int) -> int:
-    """The bits of a finest cell that name the cell above it at a level."""
-    per_axis = _CELLS_ACROSS - 2 ** (level * _BITS_PER_LEVEL)
-    return per_axis * _CELLS_ACROSS + per_axis
+    across = 2 ** (_BITS_PER_LEVEL * levels)
+    x = F.least(F.floor((geom["lon"] + 180) / (360 / across)), F.lit(across - 1))
+    return x * across + F.floor((geom["lat"] + 90) / (360 / across))
 
 
-def _pyramid(sites: DataFrame) -> DataFrame:
+def _pyramid(sites: DataFrame, levels: int) -> DataFrame:
     """For each ``level`` from 1 and each occupied ``cell`` of it, the occupied ``children`` with their boxes."""
-    masks = F.lit([_level_mask(level) for level in range(_LEVELS + 1)])
+    across = 2 ** (_BITS_PER_LEVEL * levels)
+    # For each level, the bits of a finest cell that name the cell above it.
+    masks = F.lit([(across - 2 ** (level * _BITS_PER_LEVEL)) * (across + 1) for level in range(levels + 1)])
     parent, child = (F.col("cell").bitwiseAND(masks[F.col("level") - below]) for below in (0, 1))
     return materialize(
-        sites.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(_LEVELS))))
+        sites.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(levels))))
         .groupBy("level", parent.alias("parent"), child.alias("cell"))
         .agg(bounding_box(F.col("site_geom")).alias("box"))
         .groupBy("level", "parent")
@@ -84,19 +80,19 @@ def _pyramid(sites: DataFrame) -> DataFrame:
     )
 
 
-def _descend(probes: DataFrame, keys: Sequence[str], pyramid: DataFrame) -> DataFrame:
+def _descend(probes: DataFrame, pyramid: DataFrame, levels: int) -> DataFrame:
     """One row per probe and finest ``cell`` that may hold its nearest site, which is within ``bound``."""
     geom, box = F.col("geom"), F.col("box")
     measures = {"gap": gap_to_box(box, geom), "reach": sure_reach(box, geom)}
     in_range = F.col("gap") <= F.col("bound")
-    bound = F.min("reach").over(Window.partitionBy(*keys))
-    probes = probes.repartition(shuffle_partitions(probes.sparkSession), *keys)
-    for level in range(_LEVELS, 0, -1):
+    bound = F.min("reach").over(Window.partitionBy("geom"))
+    probes = probes.repartition(shuffle_partitions(probes.sparkSession), "geom")
+    for level in range(levels, 0, -1):
         cells = pyramid.where(F.col("level") == level)
-        if level == _LEVELS:
+        if level == levels:
             probes = probes.withColumns({"children": cells.select("children").scalar(), "bound": F.lit(float("inf"))})
         else:
             probes = probes.join(cells, "cell")
-        children = probes.select(*keys, "geom", "bound", F.inline("children")).withColumns(measures).where(in_range)
+        children = probes.select("geom", "bound", F.inline("children")).withColumns(measures).where(in_range)
         probes = children.withColumn("bound", bound).where(in_range)
     return probes

@@ -8,15 +8,15 @@
    more are all tied, so only those with the lowest ids can win; all other pairs are found by splitting
    the bucket by the next group that they share.
 
-The rare members with too many groups to keep in a list are counted by a join instead (size-aware
-splitting; Deng, Tao and Li, SIGMOD 2018).
+The rare members with too many groups to keep in a list are counted by joins instead (size-aware
+splitting; Deng, Tao and Li, SIGMOD 2018). They come last, so the highest floor spares them their largest groups.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusworks.operators.joins import spread_join
-from campusworks.operators.ordering import Order, top_k, top_k_per_group
+from campusworks.operators.ordering import Order, number_rows_per_group, top_k, top_k_per_group
 from campusworks.sources.scratch import checkpoint, materialize
 
 _SEED_GROUPS = 3
@@ -34,12 +34,13 @@ def top_overlaps(memberships: DataFrame, k: int, bucket_size: int = 64, list_siz
     busy = materialize(memberships.groupBy("member").count().where(F.col("count") > list_size).select("member"))
     lists = checkpoint(_group_lists(memberships, busy))
 
-    known = _likely_pairs(lists)
-    if not busy.isEmpty():
-        known = known.unionByName(_overlaps_of(busy, materialize(memberships.distinct())))
     # No pair is among these more often than there are seed groups, so that many times k rows hold the best.
-    known = known.orderBy(_ranking()).limit(_SEED_GROUPS * k)
-    return top_k(_search_buckets(lists, known, k, max(bucket_size, k)), _ranking(), k)
+    known = _likely_pairs(lists).orderBy(_ranking()).limit(_SEED_GROUPS * k)
+    best = _search_buckets(lists, known, k, max(bucket_size, k))
+    if not busy.isEmpty():
+        best, floor = _keep_best(best, k)
+        best, _ = _keep_best(best.unionByName(_overlaps_of(busy, materialize(memberships.distinct()), floor)), k)
+    return top_k(best, _ranking(), k)
 
 
 def _group_lists(memberships: DataFrame, busy: DataFrame) -> DataFrame:
@@ -110,12 +111,17 @@ def _compare(buckets: DataFrame) -> DataFrame:
     )
 
 
-def _overlaps_of(members: DataFrame, memberships: DataFrame) -> DataFrame:
-    """The overlap of these members with everyone whom they meet."""
-    own = memberships.join(members, "member", "left_semi")
-    others = memberships.withColumnRenamed("member", "other")
-    meetings = spread_join(own, others, "group", "member", "other", F.col("member") != F.col("other"))
-    counted = meetings.groupBy("member", "other").count()
+def _overlaps_of(members: DataFrame, memberships: DataFrame, floor: int) -> DataFrame:
+    """The overlap of these members with everyone whom they meet outside their ``floor - 1`` largest groups."""
+    sizes = materialize(memberships.groupBy("group").agg(F.count("*").alias("size")))
+    own = memberships.join(members, "member", "left_semi").join(sizes, "group")
+    own = materialize(number_rows_per_group(own, ["member"], [F.desc("size"), "group"]))
+    others, spared = memberships.withColumnRenamed("member", "other"), F.col("row_no") < floor
+    meetings = spread_join(own.where(~spared), others, "group", "member", "other", F.col("member") != F.col("other"))
+    met = materialize(meetings.groupBy("member", "other").count())
+    further = met.drop("count").join(own.where(spared), "member").join(others, ["other", "group"], "left_semi")
+    counted = met.union(further.select("member", "other", F.lit(1))).groupBy("member", "other")
+    counted = counted.agg(F.sum("count").alias("count")).where(F.col("count") >= floor)
     return counted.select(
         F.least("member", "other").alias("member_a"),
         F.greatest("member", "other").alias("member_b"),
