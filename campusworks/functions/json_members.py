@@ -11,21 +11,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Everything up to the next number outside a string, and that number unless it stands where a name should.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?!\s*+:)"
+)
+
+
+def _with_numbers_quoted(document: Column, marker: str) -> Column:
+    """Spark would send numbers through a double, so they go through the parser as marked strings."""
+    return F.regexp_replace(document, _NEXT_NUMBER, f'$1"{marker}$2"')
 
 
 def members(document: Column) -> Column:
     """The members as an array of ``(key, value)``, in written order and with repeats; else null.
 
-    A string is unescaped, JSON null is null, and any other value is compact JSON.
+    A string is unescaped, JSON null is null, and any other value is compact JSON with numbers as written.
     """
     # Spark stops reading after the first value. To notice trailing text, the document goes into an
     # array before a random marker, which must then come out second.
     marker = uuid.uuid4().hex
-    framed = F.concat(F.lit("["), document, F.lit(f',{{"end":"{marker}"}}]'))
+    framed = F.concat(F.lit("["), _with_numbers_quoted(document, marker), F.lit(f',{{"end":"{marker}"}}]'))
     parsed = F.from_json(framed, "array<map<string,string>>", _STRICT)
 
+    def unquoted(_: Column, value: Column) -> Column:
+        return F.regexp_replace(value, f'^{marker}|"{marker}([^"]*)"', "$1")
+
     def checked(pair: Column) -> Column:
-        return F.when(F.get(pair, 1)["end"] == marker, F.map_entries(F.get(pair, 0)))
+        return F.when(F.get(pair, 1)["end"] == marker, F.map_entries(F.transform_values(F.get(pair, 0), unquoted)))
 
     return F.transform(F.array(parsed), checked)[0]
 
@@ -41,8 +54,10 @@ def member_text(document: Column, name: str) -> Column:
 
 def member_json(document: Column, name: str) -> Column:
     """One member as compact JSON, so a string keeps its quotes and JSON null reads ``null``."""
-    member = _last_member(document, name)
-    typed = F.to_json(F.from_json(document, StructType([StructField(name, VariantType())]), _STRICT)[name])
+    member, marker = _last_member(document, name), uuid.uuid4().hex
+    only_member = StructType([StructField(name, VariantType())])
+    parsed = F.from_json(_with_numbers_quoted(document, marker), only_member, _STRICT)
+    typed = F.to_json(parsed[name])
     # The typed form tells strings from other values, but it would sort the keys of a nested object.
-    value = F.when(typed.startswith('"'), typed).otherwise(F.coalesce(member["value"], F.lit("null")))
+    value = F.when(typed.rlike(f'^"(?!{marker})'), typed).otherwise(F.coalesce(member["value"], F.lit("null")))
     return F.when(member.isNotNull(), value)

@@ -44,7 +44,9 @@ def age_load_correlation(spark: SparkSession, data_dir: str, *, as_of: DateLike
     """
     students = _enrolled_students(spark, data_dir).where(F.col("birthday").isNotNull())
     age, load = age_in_years(F.col("birthday"), as_of), F.col("course_count")
-    correlation = F.try_divide(F.covar_pop(age, load), F.stddev_pop(age) * F.stddev_pop(load))
+    # Merging partitions leaves rounding noise in a deviation that should be zero, so the extremes decide.
+    varies = (F.min(age) < F.max(age)) & (F.min(load) < F.max(load))
+    correlation = F.when(varies, F.try_divide(F.covar_pop(age, load), F.stddev_pop(age) * F.stddev_pop(load)))
     return students.agg(F.count("*").alias("student_count"), correlation.alias("correlation"))
 
 

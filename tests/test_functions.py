@@ -104,6 +104,12 @@ def test_wildcards_treat_percent_and_underscore_as_text(expect):
         ('{"a": "x", "a": null}', None, "null"),
         ('{"a": "x", "a": {"z": 1, "b": 2}}', '{"z":1,"b":2}', '{"z":1,"b":2}'),
         ('{"a": 1}] {', None, None),
+        ('{"a": 12345678901234567890.123}', "12345678901234567890.123", "12345678901234567890.123"),
+        ('{"a": 1e999}', "1e999", "1e999"),
+        ('{"a": [-0.10, "2\\"3", {"4": 5}]}', '[-0.10,"2\\"3",{"4":5}]', '[-0.10,"2\\"3",{"4":5}]'),
+        ('{"a": "7"}', "7", '"7"'),
+        ('{"a": 01}', None, None),
+        ('{"a": 1, 2: 3}', None, None),
     ],
 )
 def test_the_last_of_a_repeated_json_member_counts(expect, document, as_text, as_json):
@@ -149,3 +155,8 @@ def test_distances_between_equal_and_opposite_points(evaluate):
     assert evaluate(_distance, (POINT, POINT), same) == [0, 0, 0]
     opposite = [(spot(0, lat), spot(180, -lat)) for lat in (0, 30, 60, 90)]
     assert evaluate(_distance, (POINT, POINT), opposite) == pytest.approx([20_003_931] * 4, rel=2e-3)
+
+
+def test_a_note_that_another_program_encrypted_opens(expect):
+    cipher = bytes.fromhex("000102030405060708090a0b04a4b0d2686eac294a4adeb087132badcdc60515")
+    expect(secrets.decrypt_note, ("binary", "string"), {(cipher, "clave"): "año"})
