@@ -33,9 +33,12 @@ def rows_matching(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
 def without_known(batch: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a batch whose key is not in a history that may be far larger.
 
-    The history is first cut down to the batch's keys, so a small batch scans it without shuffling it.
+    Files of the history outside the batch's range of ids are skipped. The rest is cut down to the batch's
+    keys, so a small batch scans it without shuffling it.
     """
-    return batch.join(rows_matching(history.select(*key), batch, key), list(key), "left_anti")
+    lowest, highest = batch.agg(F.min(key[0]), F.max(key[0])).first()
+    in_range = history.select(*key).where(F.col(key[0]).between(lowest, highest))
+    return batch.join(rows_matching(in_range, batch, key), list(key), "left_anti")
 
 
 def spread_join(

@@ -14,6 +14,16 @@ class Folder:
         self._path = self._path_type(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._path_type(self._path, name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken, possibly in a subfolder."""
+        target = self._path_type(self._path, new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path_type(self._path, name), target):
+            raise FileExistsError(target.toString())
+
     def names(self) -> list[str]:
         """Names of the entries in the folder; none if it does not exist."""
         if not self._files.exists(self._path):
@@ -30,15 +40,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file so that it appears whole or not at all. The name must be new."""
-        draft = self._path_type(self._path, f".{name}.{uuid.uuid4().hex}")
-        target = self._path_type(self._path, name)
-        stream = self._files.create(draft, False)
+        draft = f".{name}.{uuid.uuid4().hex}"
+        stream = self._files.create(self._path_type(self._path, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(target.toString())
+        self.rename(draft, name)
 
 
 class TemporaryFolder(Folder):

@@ -8,6 +8,7 @@ nothing, and nothing is ever overwritten or deleted::
     <root>/_versions/000002.json
 """
 
+import bisect
 import copy
 import json
 import uuid
@@ -28,6 +29,7 @@ from campusworks.sources.scratch import scratch_folder
 
 CONCURRENT_WRITES = 6
 MERGES_PER_REWRITE = 20
+FOLDERS_PER_COMPACTION = 8
 
 
 @dataclass
@@ -40,6 +42,7 @@ class StoredTable:
     key: list[str] = field(default_factory=list)
     merged: str | None = None
     merge_count: int = 0
+    append_count: int = 0
 
     @property
     def columns(self) -> StructType:
@@ -94,6 +97,10 @@ class Snapshot:
         schema = table.columns.add("deleted", BooleanType())
         return read_files(self.spark, [f"{self.root}/{table.merged}"], schema, table.file_format)
 
+    def lies_in(self, folder: str) -> bool:
+        """Whether these are the tables published into that very folder."""
+        return self.root.rstrip("/") == folder.rstrip("/")
+
     def has_batch(self, feed: str, batch_id: int) -> bool:
         """Whether this batch of a feed is already part of the tables."""
         return batch_id <= self.manifest.batches.get(feed, -1)
@@ -122,10 +129,10 @@ class Release(Snapshot):
             self.manifest.tables[name] = StoredTable(schema.toNullable().jsonValue(), file_format)
             self._seeds.pop(name, None)
 
-    def seed(self, name: str, rows: DataFrame) -> None:
-        """Give an absent table its first contents. They are written along with its first change, if any."""
-        if name not in self:
-            self.create(name, rows.schema)
+    def seed(self, name: str, rows: DataFrame, replace: bool = False) -> None:
+        """Give an absent table, or with ``replace`` any, contents that are written along with its next change."""
+        if replace or name not in self:
+            self.create(name, rows.schema, replace=True)
             self._seeds[name] = rows
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
@@ -134,13 +141,26 @@ class Release(Snapshot):
         self._add_folder(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, which is created if absent. They must have exactly its columns."""
+        """Add rows to a table, which is created if absent. They must have exactly its columns.
+
+        Appended folders are compacted as a counter carries: every eighth append takes in the seven before
+        it, every sixty-fourth the seven such folders before that, and so on. A table therefore has few
+        folders however long a stream runs. In a table that rows were merged into, the keys must be new.
+        """
         self.create(name, rows.schema)
         table, rows = self.manifest.tables[name], self._checked(name, rows)
-        if name in self._seeds or table.merged:
-            self.replace(name, self.read(name).union(rows), table.file_format)
-        else:
-            self._add_folder(name, rows)
+        if table.merged:
+            self.merge(name, rows, table.key)
+            return
+        self._write_seed(name)
+        count = table.append_count = table.append_count + 1
+        while count % FOLDERS_PER_COMPACTION == 0:
+            self._wait_for(name)
+            latest = slice(1 - FOLDERS_PER_COMPACTION, None)
+            rows = read_files(self.spark, self.folders(name)[latest], table.columns, table.file_format).union(rows)
+            del table.folders[latest]
+            count //= FOLDERS_PER_COMPACTION
+        self._add_folder(name, rows)
 
     def merge(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Put whole rows, one per key, into a table; a row with a true column ``deleted`` removes its key.
@@ -204,6 +224,10 @@ class Release(Snapshot):
             write.result()
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:06d}.json"
+
+
 class Store(Snapshot):
     """A folder of published tables, seen at the version that was newest when it was opened.
 
@@ -214,11 +238,20 @@ class Store(Snapshot):
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         root = root or scratch_folder(spark, "store")
         self._versions = Folder(spark, f"{root}/_versions")
-        versions = [name for name in self._versions.names() if name.endswith(".json")]
-        newest = max(versions, key=lambda name: int(name.removesuffix(".json")), default=None)
-        manifest = Manifest.parse(self._versions.read_text(newest)) if newest else Manifest()
+        newest = self._newest_version()
+        manifest = Manifest.parse(self._versions.read_text(_manifest_name(newest))) if newest else Manifest()
         super().__init__(spark, root, manifest)
 
+    def _newest_version(self) -> int:
+        """Versions count from 1 without gaps, so a few probes find the last. If old ones were removed, list them."""
+        if _manifest_name(1) not in self._versions:
+            names = self._versions.names()
+            return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        beyond = 2
+        while _manifest_name(beyond) in self._versions:
+            beyond *= 2
+        return bisect.bisect(range(1, beyond), False, key=lambda version: _manifest_name(version) not in self._versions)
+
     @contextmanager
     def release(self) -> Iterator[Release]:
         """Write the next version. It becomes visible, all at once, if the block ends without an error."""
@@ -228,7 +261,7 @@ class Store(Snapshot):
             release.finish()
         manifest = release.manifest
         if (manifest.tables, manifest.batches) != (self.manifest.tables, self.manifest.batches):
-            self._versions.create_text(f"{manifest.version:06d}.json", json.dumps(asdict(manifest)))
+            self._versions.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
             self.manifest = manifest
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from campusworks.sources.filesystem import Folder
 from campusworks.sources.formats import read_files
 from campusworks.sources.schemas import SCHEMAS
-from campusworks.sources.store import Store
+from campusworks.sources.store import Release, Store
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,6 +43,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, name)[0]
 
 
+def stored_tables(release: Release, data_dir: str, *names: str) -> list[DataFrame]:
+    """Tables that a job is about to change, as they are stored. Each starts as a copy of the data folder's."""
+    absent = [name for name in names if name not in release]
+    for name, rows in zip(absent, read_tables(release.spark, data_dir, *absent)):
+        release.seed(name, rows)
+    return [release.read(name) for name in names]
+
+
 def read_calls(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
     """The calls that wait for one service."""
     return read_table(spark, data_dir, "service_calls").where(F.col("service") == service)
@@ -62,7 +70,7 @@ def publish_changes(
     """
     store = Store(spark, output_dir)
     with store.release() as release:
-        write_trail = release.append if store.root.rstrip("/") == data_dir.rstrip("/") else release.replace
+        write_trail = release.append if store.lies_in(data_dir) else release.replace
         for name, rows in tables.items():
             release.replace(name, rows)
         for name, rows in trails.items():

@@ -124,3 +124,14 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(current):
     session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     checkpoint(SimpleNamespace(sparkSession=session, checkpoint=lambda: None))
     assert [folder for folder in folders if folder and "/shared/" in folder] == folders[-1:]
+
+
+def test_a_table_that_keeps_growing_keeps_few_folders(spark, output_dir, monkeypatch):
+    monkeypatch.setattr("campusworks.sources.store.FOLDERS_PER_COMPACTION", 3)
+    folder_counts = []
+    for number in range(10):
+        with Store(spark, output_dir).release() as release:
+            release.append("log", spark.range(number, number + 1, numPartitions=1))
+        folder_counts.append(len(Store(spark, output_dir).folders("log")))
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_rows(Store(spark, output_dir).read("log"), zip(range(10)))
