@@ -8,12 +8,16 @@ takes about one pass per region that a path crosses, not one per edge.
 
 The path found is the cheapest, then the one with the fewest edges, then the one with the lowest edge
 ids, comparing from the last edge backwards. Steps are kept last first so that they compare that way.
+
+Where only costs are wanted no steps are kept, and a hub, which would bring a whole piece within reach of
+every search, is searched from once instead: a trip costs the least of going around the hubs or through one.
 """
 
 import heapq
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -23,14 +27,18 @@ from pyspark.sql.types import ArrayType
 
 from campusworks.operators.components import connected_components
 from campusworks.operators.joins import rows_matching, union_all
-from campusworks.operators.ordering import first_per_group, number_rows
+from campusworks.operators.ordering import first_per_group, number_rows, top_k_per_group
 from campusworks.session import ship_with_tasks, shuffle_partitions, task_rows
 from campusworks.sources.schemas import DOUBLE, ID, record
 from campusworks.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-_ORIGINS_PER_TASK = 32
+# A task takes origins until they times its region's edges reach this, but enough to pay for copying the region.
+_WORK_PER_TASK, _LEAST_ORIGINS_PER_TASK = 1_000_000, 128
+# A hub has more edges than this. Those of a piece beyond the few largest are searched like any vertex.
+_HUB_EDGES, _HUBS_PER_PIECE = 64, 8
+_PATHS_PER_BATCH = 1000
 _STEPS = ArrayType(record(edge=ID, vertex=ID, step_cost=DOUBLE, cost_before=DOUBLE))
 _PATH = record(region=ID, origin=ID, vertex=ID, cost=DOUBLE, steps=_STEPS)
 _ARROW_PATH = to_arrow_schema(_PATH)
@@ -44,6 +52,40 @@ def shortest_paths(edges: DataFrame, trips: DataFrame) -> DataFrame:
     ``steps``: for each ``edge`` in turn the ``vertex`` that it leaves, its ``step_cost`` and the
     ``cost_before`` it. Trips between equal or unconnected vertices have no row.
     """
+    paths = _search(*_within_pieces(edges, trips), with_steps=True)
+    return paths.withColumn("steps", F.reverse("steps")).toDF("origin", "destination", "total_cost", "steps")
+
+
+def least_costs(edges: DataFrame, trips: DataFrame) -> DataFrame:
+    """As :func:`shortest_paths`, but without the ``steps``."""
+    edges, trips = _within_pieces(edges, trips)
+    degrees = edges.withColumn("hub", F.explode(F.array("source", "target"))).groupBy("region", "hub").count()
+    busy = degrees.where(F.col("count") > _HUB_EDGES)
+    hubs = top_k_per_group(busy, ["region"], [F.desc("count"), "hub"], _HUBS_PER_PIECE)
+
+    def costs(network: DataFrame, wanted: DataFrame) -> DataFrame:
+        return _search(network, wanted, with_steps=False).drop("steps").toDF("origin", "destination", "total_cost")
+
+    if hubs.isEmpty():
+        return costs(edges, trips)
+    hubs = materialize(hubs.select("region", "hub"))
+    ends = trips.select("region", F.explode(F.array("origin", "destination")).alias("destination")).distinct()
+    spokes = materialize(costs(edges, materialize(ends.join(hubs, "region").withColumnRenamed("hub", "origin"))))
+    through = trips.join(spokes.toDF("hub", "origin", "inward"), "origin")
+    through = through.join(spokes.toDF("hub", "destination", "outward"), ["hub", "destination"])
+
+    def without_hubs(rows: DataFrame, *columns: str) -> DataFrame:
+        for column in columns:
+            rows = rows.join(hubs, F.col(column) == F.col("hub"), "left_anti")
+        return materialize(rows)
+
+    around = costs(without_hubs(edges, "source", "target"), without_hubs(trips, "origin", "destination"))
+    either = around.union(through.select("origin", "destination", F.col("inward") + F.col("outward")))
+    return either.groupBy("origin", "destination").agg(F.min("total_cost").alias("total_cost"))
+
+
+def _within_pieces(edges: DataFrame, trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cheapest edge between each two vertices, and the possible trips, each with its piece as ``region``."""
     ends = {"source": F.least("source", "target"), "target": F.greatest("source", "target")}
     edges = edges.where(F.col("source") != F.col("target")).withColumns(ends)
     edges = materialize(first_per_group(edges, ["source", "target"], ["cost", "edge"]))
@@ -56,13 +98,17 @@ def shortest_paths(edges: DataFrame, trips: DataFrame) -> DataFrame:
         .join(pieces.toDF("origin", "region"), "origin")
         .join(pieces.toDF("destination", "region"), ["destination", "region"])
     )
+    return edges, trips
+
 
+def _search(edges: DataFrame, trips: DataFrame, with_steps: bool) -> DataFrame:
     large = materialize(edges.groupBy("region").count().where(F.col("count") > task_rows(edges.sparkSession)))
-    paths = _search_whole_pieces(edges, trips.join(large, "region", "left_anti"))
+    paths = _search_whole_pieces(edges, trips.join(large, "region", "left_anti"), with_steps)
     if not large.isEmpty():
         far_trips = trips.join(large, "region", "left_semi")
-        paths = paths.unionByName(_search_cut_pieces(rows_matching(edges, far_trips, ["region"]), far_trips))
-    return paths.withColumn("steps", F.reverse("steps")).toDF("origin", "destination", "total_cost", "steps")
+        far_edges = rows_matching(edges, far_trips, ["region"])
+        paths = paths.unionByName(_search_cut_pieces(far_edges, far_trips, with_steps))
+    return paths
 
 
 def _departures(trips: DataFrame, *columns: str) -> DataFrame:
@@ -71,13 +117,13 @@ def _departures(trips: DataFrame, *columns: str) -> DataFrame:
     return trips.groupBy("origin", *columns).agg(F.count("*").alias("destination_count")).withColumns(empty)
 
 
-def _search_whole_pieces(edges: DataFrame, trips: DataFrame) -> DataFrame:
+def _search_whole_pieces(edges: DataFrame, trips: DataFrame, with_steps: bool) -> DataFrame:
     seeds = _departures(trips, "region").withColumn("limit", F.lit(math.inf))
     gateless = edges.withColumn("gates", F.array().cast("array<long>"))
-    return _search_regions(gateless, seeds, trips.withColumnRenamed("destination", "vertex")).drop("region")
+    return _search_regions(gateless, seeds, trips.withColumnRenamed("destination", "vertex"), with_steps).drop("region")
 
 
-def _search_cut_pieces(edges: DataFrame, trips: DataFrame) -> DataFrame:
+def _search_cut_pieces(edges: DataFrame, trips: DataFrame, with_steps: bool) -> DataFrame:
     edges, regions_at = _cut_into_regions(edges)
     wanted = trips.select("origin", F.col("destination").alias("vertex"))
     goals = materialize(wanted.join(regions_at, "vertex"))
@@ -91,7 +137,7 @@ def _search_cut_pieces(edges: DataFrame, trips: DataFrame) -> DataFrame:
         seeds = materialize(seeds.where(~F.col("via").eqNullSafe(F.col("region")) & (F.col("cost") <= F.col("limit"))))
         if seeds.isEmpty():
             return best.join(wanted, wanted.columns, "left_semi").drop("via", "fresh")
-        offers = _search_regions(edges, seeds, rows_matching(goals, seeds, ["origin", "region"]))
+        offers = _search_regions(edges, seeds, rows_matching(goals, seeds, ["origin", "region"]), with_steps)
         offers = offers.withColumnRenamed("region", "via").withColumn("fresh", F.lit(True))
         candidates = best.withColumn("fresh", F.lit(False)).unionByName(offers)
         best = materialize(first_per_group(candidates, wanted.columns, ["cost", F.size("steps"), "steps", "fresh"]))
@@ -109,10 +155,12 @@ def _cut_into_regions(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(marked.select("region", "source", "target", "edge", "cost", "gates")), regions_at
 
 
-def _search_regions(edges: DataFrame, seeds: DataFrame, goals: DataFrame) -> DataFrame:
+def _search_regions(edges: DataFrame, seeds: DataFrame, goals: DataFrame, with_steps: bool) -> DataFrame:
     """Extend the paths in ``seeds`` through their regions, to the gates and to each origin's ``goals``."""
-    shares = F.ceil(F.count_distinct("origin") / _ORIGINS_PER_TASK).alias("shares")
-    workload = materialize(seeds.groupBy("region").agg(shares))
+    origins = seeds.groupBy("region").agg(F.count_distinct("origin").alias("origins"))
+    per_task = F.greatest(_WORK_PER_TASK / F.col("count"), F.lit(_LEAST_ORIGINS_PER_TASK))
+    workload = origins.join(edges.groupBy("region").count(), "region")
+    workload = materialize(workload.select("region", F.ceil(F.col("origins") / per_task).alias("shares")))
 
     def by_share(rows: DataFrame, share: Column, *columns: str) -> GroupedData:
         key = [F.col("region").alias("region"), share.alias("share")]
@@ -124,10 +172,10 @@ def _search_regions(edges: DataFrame, seeds: DataFrame, goals: DataFrame) -> Dat
     networks = by_share(edges, every_share, "source", "target", "edge", "cost", "gates")
     orders = union_all([seeds, goals])
     orders = by_share(orders, own_share, "origin", "vertex", "cost", "steps", "limit", "destination_count")
-    return networks.cogroup(orders).applyInArrow(_search_region, _PATH)
+    return networks.cogroup(orders).applyInArrow(lambda own, due: _search_region(own, due, with_steps), _PATH)
 
 
-def _search_region(edges: pa.Table, orders: pa.Table) -> pa.Table:
+def _search_region(edges: pa.Table, orders: pa.Table, with_steps: bool) -> pa.Table:
     arcs, gates, columns = defaultdict(list), set(), edges.select(["source", "target", "edge", "cost", "gates"])
     for source, target, edge, cost, gate_ends in zip(*columns.to_pydict().values()):
         arcs[source].append((target, edge, cost))
@@ -139,11 +187,14 @@ def _search_region(edges: pa.Table, orders: pa.Table) -> pa.Table:
             goals[order["origin"]].add(order["vertex"])
         else:
             seeds[order["origin"]][order["vertex"]] = order
-    paths = [path for origin in seeds for path in _dijkstra(arcs, seeds[origin], goals[origin], gates)]
-    return pa.Table.from_pylist(paths, _ARROW_PATH)
+    paths = chain.from_iterable(_dijkstra(arcs, seeds[origin], goals[origin], gates, with_steps) for origin in seeds)
+    chunks = iter(lambda: list(islice(paths, _PATHS_PER_BATCH)), [])
+    return pa.Table.from_batches((pa.RecordBatch.from_pylist(chunk, _ARROW_PATH) for chunk in chunks), _ARROW_PATH)
 
 
-def _dijkstra(arcs: dict[int, list], seeds: dict[int, dict], goals: set[int], gates: set[int]) -> Iterator[dict]:
+def _dijkstra(
+    arcs: dict[int, list], seeds: dict[int, dict], goals: set[int], gates: set[int], with_steps: bool
+) -> Iterator[dict]:
     """The best extensions of one origin's seeds that end at a goal or a gate."""
     search = next(iter(seeds.values()))
     limit, unreached = search["limit"], search["destination_count"]
@@ -159,7 +210,8 @@ def _dijkstra(arcs: dict[int, list], seeds: dict[int, dict], goals: set[int], ga
             continue
         if vertex in goals or vertex in gates:
             unreached -= vertex in goals
-            yield {**search, "vertex": vertex, "cost": cost, "steps": _steps_to(vertex, best, seeds)}
+            steps = _steps_to(vertex, best, seeds) if with_steps else []
+            yield {**search, "vertex": vertex, "cost": cost, "steps": steps}
         for neighbour, edge, step_cost in arcs[vertex]:
             offer, held = (cost + step_cost, hops + 1, edge, vertex, step_cost), best.get(neighbour)
             if offer[0] <= limit and (held is None or offer < held):

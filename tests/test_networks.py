@@ -10,7 +10,7 @@ from campusworks.functions import geometry
 from campusworks.operators.clustering import cluster_points
 from campusworks.operators.components import connected_components
 from campusworks.operators.nearest import nearest_site
-from campusworks.operators.paths import shortest_paths
+from campusworks.operators.paths import least_costs, shortest_paths
 from campusworks.operators.proximity import within_radius
 from tests.support.brute_maps import best_paths, pairs_within
 from tests.support.compare import assert_rows, rows
@@ -109,3 +109,32 @@ def test_the_nearest_site_is_found_at_any_distance_and_ties_go_to_the_lowest_id(
     found = nearest_site(located("probe", probes), located("site", sites), "site").select("probe", "site")
     nearest = [min(range(len(sites)), key=lambda site: math.dist(probe, sites[site])) for probe in probes]
     assert_rows(found, enumerate(nearest))
+
+
+@pytest.mark.parametrize("limit", [150, 100_000], ids=["cut into regions", "whole pieces"])
+def test_least_costs_go_through_hubs_or_around_them(spark, task_rows, limit):
+    task_rows(limit)
+    chance = random.Random(5)
+    links = [(vertex, vertex + 1, 1.0) for vertex in range(150) if vertex % 40]
+    links += [(hub, vertex, chance.randint(2, 9) / 2) for hub in (500, 501) for vertex in chance.sample(range(150), 70)]
+    edges = [(number, *link) for number, link in enumerate(links)]
+    trips = [(a, a + chance.choice([1, 3, 60])) for a in range(0, 120, 2)]
+    trips += [(500, 501), (7, 500), (501, 7), (500, 500)]
+
+    network = frame(spark, "edge long, source long, target long, cost double", edges)
+    network = network.withColumn("locality", F.col("target"))
+    found = least_costs(network, frame(spark, "origin long, destination long", trips))
+    assert_rows(found, [(a, b, sum(steps[-1][2:])) for a, b in trips if (steps := best_paths(edges, a).get(b))])
+
+
+def test_snapping_in_a_crowded_square_and_at_a_shared_address(spark):
+    chance = random.Random(9)
+    sites = [(chance.uniform(0, 0.008), chance.uniform(0, 0.008)) for _ in range(1500)]
+    probes = [(chance.uniform(-0.005, 0.013), chance.uniform(0, 0.008)) for _ in range(300)] + [(-0.0, 0.004)] * 150
+
+    def located(name, points):
+        return frame(spark, f"{name} long, geom {POINT}", enumerate(spot(*point) for point in points))
+
+    found = nearest_site(located("probe", probes), located("site", sites), "site").select("probe", "site")
+    nearest = [min(range(len(sites)), key=lambda site: math.dist(probe, sites[site])) for probe in probes]
+    assert_rows(found, enumerate(nearest))
