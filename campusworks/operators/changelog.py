@@ -11,7 +11,7 @@ from campusworks.operators.ordering import Groups, Scan, first_per_group
 from campusworks.sources.scratch import materialize
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
-_ORDER = ["stamp", "change_id"]
+TURN = ["stamp", "change_id"]
 
 
 @dataclass(frozen=True)
@@ -19,7 +19,8 @@ class Replay:
     """The outcome of a change log.
 
     ``changes`` holds every change with ``effective``. An effective change has the table's columns set
-    to the whole row: as the change left it or, for a delete, as it was just before.
+    to the whole row: as the change left it or, for a delete, as it was just before. On request each
+    change also has the row that it ``found``, as a struct, or null if the key was absent.
     """
 
     changes: DataFrame
@@ -38,11 +39,22 @@ class Replay:
 
     def final_rows(self) -> DataFrame:
         """Compute the last state of every changed key: the table's columns, and whether it is ``deleted``."""
-        last = first_per_group(self.effective, self.key, [F.desc(name) for name in _ORDER])
+        last = first_per_group(self.effective, self.key, [F.desc(name) for name in TURN])
         return materialize(last.select(*self.table_columns, (F.col("op") == DELETE).alias("deleted")))
 
+    def touched_rows(self) -> DataFrame:
+        """As ``final_rows``, but also for the keys on which no change had an effect. This needs ``found``."""
+        effective, found = F.col("effective"), F.col("found")
+        values = [name for name in self.table_columns if name not in self.key]
+        last = first_per_group(self.changes, self.key, [F.desc(name) for name in TURN])
+        last = last.withColumns({name: F.when(effective, F.col(name)).otherwise(found[name]) for name in values})
+        deleted = F.when(effective, F.col("op") == DELETE).otherwise(found.isNull())
+        return materialize(last.select(*self.table_columns, deleted.alias("deleted")))
 
-def replay_changes(table: DataFrame, changes: DataFrame, key: Sequence[str], updatable: Sequence[str]) -> Replay:
+
+def replay_changes(
+    table: DataFrame, changes: DataFrame, key: Sequence[str], updatable: Sequence[str], with_found: bool = False
+) -> Replay:
     """Work out what each change does when they are applied by ``stamp`` and then ``change_id``.
 
     An insert (``op`` I) adds an absent key, with nulls for columns that ``changes`` lacks. An update (U)
@@ -55,7 +67,12 @@ def replay_changes(table: DataFrame, changes: DataFrame, key: Sequence[str], upd
     fixed = [name for name in table.columns if name not in (*key, *updatable)]
 
     def resolve(history: DataFrame, scan: Scan) -> DataFrame:
-        return _with_whole_rows(_with_effective(history, scan), scan, fixed, updatable)
+        history = _with_whole_rows(_with_effective(history, scan), scan, fixed, updatable)
+        if not with_found:
+            return history
+        left = F.struct(F.when(F.col("op") != DELETE, F.struct(*table.columns)).alias("row"))
+        history = scan(history, TURN, latest={"found": F.when(F.col("effective"), left)})
+        return history.withColumn("found", F.col("found.row"))
 
     changes = materialize(changes)
     # The stored rows enter as inserts without a stamp, which sort first.
@@ -66,7 +83,7 @@ def replay_changes(table: DataFrame, changes: DataFrame, key: Sequence[str], upd
 
 def _with_effective(history: DataFrame, scan: Scan) -> DataFrame:
     op = F.col("op")
-    history = scan(history, _ORDER, latest={"_present": F.when(op.isin(INSERT, DELETE), op == INSERT)})
+    history = scan(history, TURN, latest={"_present": F.when(op.isin(INSERT, DELETE), op == INSERT)})
     fits = F.when(F.col("_present"), op.isin(UPDATE, DELETE)).otherwise(op == INSERT)
     return history.withColumn("effective", F.coalesce(fits, F.lit(False))).drop("_present")
 
@@ -79,4 +96,4 @@ def _with_whole_rows(history: DataFrame, scan: Scan, fixed: Sequence[str], updat
         if columns:
             latest[source] = F.when(effective & sets, F.struct(*columns))
         filled |= {name: F.when(effective & ~sets, F.col(source)[name]).otherwise(F.col(name)) for name in columns}
-    return scan(history, _ORDER, latest=latest).withColumns(filled).drop(*latest)
+    return scan(history, TURN, latest=latest).withColumns(filled).drop(*latest)

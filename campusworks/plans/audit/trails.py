@@ -1,6 +1,11 @@
-"""Searches and summaries of the change log. A change that was delivered twice counts once."""
+"""Searches and summaries of the change log. A change that was delivered twice counts once.
+
+Given ``trail_dir``, the searches read the trails that the library's own jobs have published there instead.
+"""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +16,11 @@ from campusworks.functions.labels import first_label
 from campusworks.functions.text import shares_token
 from campusworks.operators.ordering import distinct_top_k_per_group, number_rows_per_group
 from campusworks.operators.paging import paginate_per_group
+from campusworks.plans.audit.stored import read_trails
 from campusworks.sources.scratch import checkpoint
 from campusworks.sources.tables import read_table, read_tables
 
-# For each trail, the fragments that its columns must contain.
-SAMPLE_TRAIL_SEARCH = {
-    "student": {"op": "u", "last_name": "ez"},
-    "course": {"stamp": "-12-", "record_name": "A"},
-    "teacher": {"actor": "TOR"},
-    "enrollment": {"stamp": "2024-11", "student_id": "1"},
-}
+TRAILS = ("student", "course", "teacher", "enrollment")
 
 
 def distinct_changes(changes: DataFrame, *columns: Column | str) -> DataFrame:
@@ -36,25 +36,27 @@ def search_audit_trails(
     spark: SparkSession,
     data_dir: str,
     *,
-    fragments: Mapping[str, Mapping[str, str]] = SAMPLE_TRAIL_SEARCH,
+    fragments: Mapping[str, Mapping[str, str]] | None = None,
     page: int | None = None,
+    trail_dir: str | None = None,
 ) -> DataFrame:
     """Search audit trails by fragments of their text, times and ids, and page each trail by record.
 
     ``fragments`` names the trails to search, by entity, and for each what its columns must contain.
+    Without it, all of ``TRAILS`` are listed whole.
     """
 
     def as_text(column: str) -> Column:
         return instant_text(column) if column == "stamp" else F.col(column)
 
-    entity = F.col("entity")
+    entity, fragments = F.col("entity"), fragments or dict.fromkeys(TRAILS, {})
     matches = [
-        F.when(entity == trail, all_of(*[contains(as_text(column), text) for column, text in wanted.items()]))
+        (entity == trail) & all_of(*[contains(as_text(column), text) for column, text in wanted.items()])
         for trail, wanted in fragments.items()
     ]
     record_id = F.when(entity == "course", F.col("course_id")).when(entity == "teacher", F.col("teacher_id"))
     record_id = record_id.otherwise(F.col("student_id")).alias("record_id")
-    changes = read_table(spark, data_dir, "record_changes").where(F.coalesce(*matches, F.lit(False)))
+    changes = read_trails(spark, data_dir, trail_dir).where(entity.isin(*fragments) & reduce(or_, matches))
     found = checkpoint(distinct_changes(changes, "entity", record_id, "op", "stamp", "actor"))
     pages = paginate_per_group(found, "entity", [F.asc_nulls_last("record_id"), "change_id"], page)
     return pages.select(*found.columns, "page_no", "total_rows")
@@ -64,11 +66,11 @@ def search_activity(
     spark: SparkSession,
     data_dir: str,
     *,
-    actor: str | None = "portal_web",
-    op: str | None = "U",
-    first_day: DateLike | None = "2024-10-05",
-    last_day: DateLike | None = "2024-12-30",
-    words: str | None = "Beca, URGENTE",
+    actor: str | None = None,
+    op: str | None = None,
+    first_day: DateLike | None = None,
+    last_day: DateLike | None = None,
+    words: str | None = None,
 ) -> DataFrame:
     """Search the log by user, operation, period and any of some words in the detail; all are optional."""
     criteria = all_of(
@@ -92,20 +94,22 @@ def activity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("panel", F.coalesce(*columns).alias("label"), "operations").dropna()
 
 
-def student_histories(spark: SparkSession, data_dir: str, *, student_id: int | None = None) -> DataFrame:
+def student_histories(
+    spark: SparkSession, data_dir: str, *, student_id: int | None = None, trail_dir: str | None = None
+) -> DataFrame:
     """Number the whole change history of one student, or of every student, newest first."""
     chosen = all_of(F.col("student_id").isNotNull(), equals_number(F.col("student_id"), student_id))
-    log = read_table(spark, data_dir, "record_changes").where((F.col("entity") == "student") & chosen)
+    log = read_trails(spark, data_dir, trail_dir).where((F.col("entity") == "student") & chosen)
     shown = ["op", "stamp", "actor", "last_name", "balance"]
     changes = distinct_changes(log, "student_id", *shown)
     histories = number_rows_per_group(changes, ["student_id"], _newest_first(), sized_like=log)
     return histories.select("student_id", "row_no", "change_id", *shown)
 
 
-def recent_changes(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+def recent_changes(spark: SparkSession, data_dir: str, *, k: int = 10, trail_dir: str | None = None) -> DataFrame:
     """List the ``k`` latest changes of each audit trail."""
     shown = ["change_id", "op", "stamp", "actor", "student_id", "teacher_id", "course_id", "evaluation_id"]
-    log = read_table(spark, data_dir, "record_changes").select("entity", *shown)
+    log = read_trails(spark, data_dir, trail_dir).select("entity", *shown)
     return distinct_top_k_per_group(log, ["entity"], _newest_first(), k).select("entity", "row_no", *shown)
 
 

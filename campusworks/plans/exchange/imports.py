@@ -1,7 +1,8 @@
 """Importing uploaded spreadsheets of students and courses.
 
 The uploads arrive as one table of raw cells, ``upload_rows``, or as a folder of CSV, JSON or Parquet
-files with its columns. Cells are text as typed, and no cell can make a job fail.
+files with its columns, or as what ``load_sheets`` published. Cells are text as typed, and no cell can
+make a job fail. The imports note what they have taken in, so a retry adds nothing.
 """
 
 from collections.abc import Sequence
@@ -14,16 +15,18 @@ from campusworks.functions.dates import InstantLike, instant, parse_iso_date
 from campusworks.functions.labels import first_label
 from campusworks.functions.numbers import parse_decimal, parse_integer
 from campusworks.functions.text import trimmed_cell
+from campusworks.operators.changelog import INSERT, UPDATE
 from campusworks.operators.constraints import column_violation
 from campusworks.operators.joins import lookup, union_all
 from campusworks.operators.mutations import conform, upserted_rows, with_serial_ids
 from campusworks.operators.ordering import first_per_group
+from campusworks.plans.audit.stored import REGISTRAR, audit_maintenance
 from campusworks.plans.term import TERM_CLOSE
 from campusworks.sources.formats import read_files
-from campusworks.sources.schemas import MONEY, SCHEMAS, TEXT
+from campusworks.sources.schemas import ID, MONEY, SCHEMAS, TEXT, record
 from campusworks.sources.scratch import materialize
 from campusworks.sources.store import Store, publish
-from campusworks.sources.tables import read_table
+from campusworks.sources.tables import read_table, stored_tables
 
 # The columns that a sheet of each kind must have.
 STUDENT_CELLS = ("first_name", "last_name", "street_address", "birthday", "balance")
@@ -34,7 +37,9 @@ def read_uploads(spark: SparkSession, data_dir: str, uploads_dir: str | None, up
     """The uploaded rows: those in ``uploads_dir`` if it is given, or else the data folder's own."""
     if uploads_dir is None:
         return read_table(spark, data_dir, "upload_rows")
-    return read_files(spark, [uploads_dir], SCHEMAS["upload_rows"], uploads_format)
+    if "upload_rows" in (published := Store(spark, uploads_dir)):
+        return published.read("upload_rows")
+    return read_files(spark, [uploads_dir], SCHEMAS["upload_rows"], uploads_format, foreign=True)
 
 
 def _lacks_columns(required: Sequence[str]) -> Column:
@@ -109,31 +114,35 @@ def import_students(
     uploads_dir: str | None = None,
     uploads_format: str = "parquet",
     run_time: InstantLike = TERM_CLOSE,
+    actor: str = REGISTRAR,
 ) -> DataFrame:
     """Import student sheets into the stored students table, and return it with each student's outcome.
 
     Bad rows are set aside with their reason. Of the good rows with one id the last uploaded wins, and
-    those without an id become new students with serial ids. The table, the refused rows and the counts
-    are published together. The stored table starts as a copy of the data folder's.
+    those without an id become new students with serial ids. The table, its audit rows, the refused
+    rows and this run's counts are published together. The stored table starts as a copy of the data folder's.
     """
     checked = check_student_rows(read_uploads(spark, data_dir, uploads_dir, uploads_format))
     is_good, has_id = F.col("verdict") == "ok", F.col("student_id").isNotNull()
-    good = checked.where(is_good).select("row_id", "student_id", "typed.*")
-    counts = checked.agg(F.count_if(is_good).alias("loaded"), F.count_if(~is_good).alias("rejected"))
 
     store = Store(spark, output_dir)
     with store.release() as release:
-        release.seed("students", read_table(spark, data_dir, "students"))
+        [students] = stored_tables(release, data_dir, "students")
         release.replace("rejected_student_rows", _refused(checked))
+        release.create("imported_student_uploads", record(upload_id=ID))
+        checked = checked.join(release.read("imported_student_uploads"), "upload_id", "left_anti")
+        release.append("imported_student_uploads", checked.select("upload_id").distinct())
+        counts = checked.agg(F.count_if(is_good).alias("loaded"), F.count_if(~is_good).alias("rejected"))
         release.replace("student_import_counts", counts)
-        good = materialize(good)
-        students = release.read("students")
+        good = materialize(checked.where(is_good).select("row_id", "student_id", "typed.*"))
         taken = students.select("student_id").union(good.select("student_id"))
         identified = first_per_group(good.where(has_id), ["student_id"], [F.desc("row_id")])
         newcomers = with_serial_ids(good.where(~has_id), "student_id", ["row_id"], taken)
         incoming = identified.unionByName(newcomers).drop("row_id")
         written = materialize(upserted_rows(students, incoming, "student_id", {"modified_at": instant(run_time)}))
         release.merge("students", written.drop("outcome"), ["student_id"])
+        op = F.when(F.col("outcome") == "inserted", INSERT).otherwise(UPDATE)
+        audit_maintenance(release, "import_students", {"student": written.withColumn("op", op)}, run_time, actor)
 
     imported = store.read("students").join(written.select("student_id", "outcome"), "student_id", "left")
     return imported.select("student_id", *STUDENT_CELLS, "modified_at", "outcome").fillna({"outcome": "kept"})
@@ -150,21 +159,25 @@ def import_courses(
     """Append course sheets to the stored courses table, each file wholly or not at all.
 
     Returns each uploaded row's outcome: loaded, bad, or rolled_back for a good row in a file with a bad
-    one. New courses get serial ids and no teacher. The stored table starts as a copy of the data folder's.
+    one. New courses get serial ids and no teacher. A file that failed may be sent again under its id.
+    The stored table starts as a copy of the data folder's.
     """
     checked = check_course_rows(read_uploads(spark, data_dir, uploads_dir, uploads_format))
     store = Store(spark, output_dir)
     with store.release() as release:
-        release.seed("courses", read_table(spark, data_dir, "courses"))
+        [courses] = stored_tables(release, data_dir, "courses")
+        if "loaded_course_rows" in release:
+            taken_in = release.read("loaded_course_rows").select("upload_id").distinct()
+            checked = checked.join(taken_in, "upload_id", "left_anti")
         release.replace("rejected_course_rows", _refused(checked))
         release.replace("failed_uploads", _refused(checked).groupBy("upload_id").agg(F.count("*").alias("bad_rows")))
         rows = lookup(checked, release.read("failed_uploads"), "upload_id", "failed")
-        courses = release.read("courses")
         loadable = rows.where(~F.col("failed")).select("row_id", "upload_id", "typed.*")
         loaded = with_serial_ids(loadable, "course_id", ["row_id"], courses)
         release.append("courses", conform(loaded, courses.schema))
+        release.append("loaded_course_rows", loaded)
 
     outcome = F.when(F.col("verdict") == "ok", "rolled_back").otherwise("bad")
     not_loaded = rows.where("failed").select("row_id", "upload_id", outcome.alias("outcome"))
-    outcomes = union_all([loaded.withColumn("outcome", F.lit("loaded")), not_loaded])
+    outcomes = union_all([store.read("loaded_course_rows").withColumn("outcome", F.lit("loaded")), not_loaded])
     return outcomes.select("row_id", "upload_id", "outcome", "course_id", *COURSE_CELLS)

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusworks.functions.dates import InstantLike
 from campusworks.functions.labels import first_label
-from campusworks.operators.changelog import DELETE
-from campusworks.operators.joins import lookup, union_all
+from campusworks.operators.changelog import DELETE, UPDATE
+from campusworks.operators.joins import lookup, union_all, without_known
 from campusworks.operators.mutations import delete_keys, rekey
 from campusworks.operators.ordering import first_per_group
+from campusworks.plans.audit.stored import REGISTRAR, audit_maintenance
+from campusworks.plans.term import TERM_CLOSE
 from campusworks.sources.schemas import id_column
 from campusworks.sources.scratch import checkpoint, materialize
 from campusworks.sources.store import Store, publish
-from campusworks.sources.tables import read_calls, read_tables
+from campusworks.sources.tables import read_calls, read_table, read_tables, stored_tables
 
 
 def _requested_deletes(changes: DataFrame, entity: str) -> DataFrame:
@@ -19,17 +22,26 @@ def _requested_deletes(changes: DataFrame, entity: str) -> DataFrame:
     return deletes.select(f"{entity}_id").dropna().distinct()
 
 
-def cascade_deletes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def cascade_deletes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_time: InstantLike = TERM_CLOSE,
+    actor: str = REGISTRAR,
+) -> DataFrame:
     """Delete the students and courses that the change log asks to, together with their enrollments.
 
-    Publishes the three remaining tables together, and returns every deleted row with its cause.
+    Publishes the three remaining tables and an audit row for each deleted one together, and returns the
+    rows that this run deleted with their cause. The stored tables start as copies of the data folder's.
     """
-    changes, students, courses, enrollments = read_tables(
-        spark, data_dir, "record_changes", "students", "courses", "enrollments"
-    )
+    changes = read_table(spark, data_dir, "record_changes")
     with Store(spark, output_dir).release() as release:
+        students, courses, enrollments = stored_tables(release, data_dir, "students", "courses", "enrollments")
+        touched = {}
         for name, table, entity in (("students", students, "student"), ("courses", courses, "course")):
             deletion = delete_keys(table, _requested_deletes(changes, entity))
+            touched[entity] = deletion.touched.withColumn("op", F.lit(DELETE))
             release.replace(name, deletion.table)
             release.replace(f"deleted_{name}", deletion.touched.select(id_column(name)))
         gone = {name: release.read(f"deleted_{name}") for name in ("students", "courses")}
@@ -37,6 +49,8 @@ def cascade_deletes(spark: SparkSession, data_dir: str, *, output_dir: str | Non
         marked = lookup(marked, gone["courses"], "course_id", "course_gone")
         student_gone, course_gone = F.col("student_gone"), F.col("course_gone")
         release.replace("enrollments", marked.where(~student_gone & ~course_gone).select(enrollments.columns))
+        touched["enrollment"] = marked.where(student_gone | course_gone).withColumn("op", F.lit(DELETE))
+        audit_maintenance(release, "cascade_deletes", touched, run_time, actor)
 
     cause = first_label({"both": student_gone & course_gone, "student": student_gone, "course": course_gone})
     deleted = {name: ids.withColumn("cause", F.lit("requested")) for name, ids in gone.items()}
@@ -63,17 +77,46 @@ def restrict_teacher_deletes(spark: SparkSession, data_dir: str, *, output_dir:
     return verdicts
 
 
-def cascade_student_renumbering(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def cascade_student_renumbering(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_time: InstantLike = TERM_CLOSE,
+    actor: str = REGISTRAR,
+) -> DataFrame:
     """Give students the new ids that they ask for, and carry those into their enrollments.
 
     A new id must be free before the job starts, so renumberings never chain. Only a student's first
-    eligible call counts, and of those only the first for each new id. Publishes both tables and the
-    refused calls together, and returns every enrollment with its student's old and new id.
+    eligible call counts, and of those only the first for each new id. Publishes together both tables, an
+    audit row for each changed one, and the granted and refused calls, which a rerun does not judge again.
+    Returns every enrollment with its student's old and new id.
     """
-    students, enrollments = read_tables(spark, data_dir, "students", "enrollments")
     asked = ["call_id", "called_at", "student_id", "other_student_id"]
-    ids = students.select("student_id")
-    calls = lookup(read_calls(spark, data_dir, "renumber").select(asked), ids, "student_id", "known")
+    calls = read_calls(spark, data_dir, "renumber").select(asked)
+    with Store(spark, output_dir).release() as release:
+        students, enrollments = stored_tables(release, data_dir, "students", "enrollments")
+        if "granted_renumberings" in release:
+            judged = union_all(map(release.read, ("granted_renumberings", "refused_renumberings")))
+            calls = without_known(calls, judged, ["call_id"])
+        granted, refused = _judge_renumberings(calls, students.select("student_id"))
+        release.append("granted_renumberings", granted)
+        release.append("refused_renumberings", refused)
+
+        mapping, touched = granted.select("student_id", "other_student_id"), {}
+        for entity, table in (("student", students), ("enrollment", enrollments)):
+            release.replace(f"{entity}s", rekey(table, "student_id", mapping))
+            renumbered = {"student_id": F.col("other_student_id"), "op": F.lit(UPDATE)}
+            touched[entity] = table.join(mapping, "student_id").withColumns(renumbered)
+        audit_maintenance(release, "cascade_student_renumbering", touched, run_time, actor)
+    traced = rekey(enrollments.withColumn("old_student_id", F.col("student_id")), "student_id", mapping)
+    return traced.select("enrollment_id", "old_student_id", "student_id", "course_id", "grade")
+
+
+def _judge_renumberings(calls: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The granted calls, and the refused ones with their ``reason``."""
+    asked = calls.columns
+    calls = lookup(calls, ids, "student_id", "known")
     calls = lookup(calls, ids.toDF("other_student_id"), "other_student_id", "taken")
     refusals = {
         "unknown_student": ~F.col("known"),
@@ -86,12 +129,4 @@ def cascade_student_renumbering(spark: SparkSession, data_dir: str, *, output_di
     for contested in ("student_id", "other_student_id"):
         granted = first_per_group(granted, [contested], ["called_at", "call_id"])
     granted = materialize(granted)
-    mapping = granted.select("student_id", "other_student_id")
-    tables = {
-        "students": rekey(students, "student_id", mapping),
-        "enrollments": rekey(enrollments, "student_id", mapping),
-        "refused_renumberings": calls.join(granted, "call_id", "left_anti").fillna({"reason": "not_first"}),
-    }
-    publish(spark, output_dir, tables)
-    traced = rekey(enrollments.withColumn("old_student_id", F.col("student_id")), "student_id", mapping)
-    return traced.select("enrollment_id", "old_student_id", "student_id", "course_id", "grade")
+    return granted.select(asked), calls.join(granted, "call_id", "left_anti").fillna({"reason": "not_first"})

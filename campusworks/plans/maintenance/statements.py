@@ -16,11 +16,11 @@ from campusworks.operators.mutations import (
     update_where,
     with_serial_ids,
 )
+from campusworks.plans.audit.stored import REGISTRAR
 from campusworks.plans.term import TERM_CLOSE
 from campusworks.sources.scratch import materialize
 from campusworks.sources.tables import publish_changes, read_calls, read_table, read_tables
 
-REGISTRAR = "registrar"
 # The stages of the enrollment life cycle.
 _ENROLLED, _GRADED, _LEAVERS_DELETED, _NEWEST_DELETED = 1, 2, 3, 4
 

@@ -3,6 +3,10 @@
 They consist of ``accounts`` (each student's balance, and the sums sent, received and paid in fees),
 ``course_seats``, ``enrollments``, and the journal of ``accepted_calls`` and ``refused_calls``. All change
 in one release, so a debit is never visible without its credit, its seat and its journal entry.
+
+Books that lie with the school's own records post to them: balances go into ``students`` and seats into
+``courses``, and each run starts from those tables as other jobs have left them. Books that lie apart leave
+the records alone, and each run starts from the current records plus all that the books have moved.
 """
 
 from collections.abc import Collection
@@ -15,20 +19,36 @@ from campusworks.operators.mutations import conform, with_serial_ids
 from campusworks.plans.payments.rules import BALANCE, ENROLL, TRANSFER, decide, propose_enrollments, propose_transfers
 from campusworks.sources.scratch import materialize
 from campusworks.sources.store import Release, Snapshot
-from campusworks.sources.tables import read_table, read_tables
+from campusworks.sources.tables import read_table, stored_tables
 
 _FLOWS = ("sent", "received", "fees")
+_TURN = ("called_at", "call_id")
+
+
+def _posts_to_records(books: Snapshot, data_dir: str) -> bool:
+    return "students" in books or books.lies_in(data_dir)
 
 
 def open_books(books: Release, data_dir: str, services: Collection[str]) -> None:
-    """Start those books that the services need, and that are not kept yet, from the data folder's tables."""
-    no_flows = [F.lit(0).cast(BALANCE).alias(name) for name in _FLOWS]
-    students = read_table(books.spark, data_dir, "students")
-    books.seed("accounts", students.select("student_id", F.col("balance").cast(BALANCE), *no_flows))
+    """Bring the books that the services need up to date with the students, courses and prices."""
+    posted = _posts_to_records(books, data_dir)
+
+    def with_totals(name: str, book: str, totals: Collection[str], zero: Column) -> DataFrame:
+        records = stored_tables(books, data_dir, name)[0] if posted else read_table(books.spark, data_dir, name)
+        if book not in books:
+            return records.withColumns(dict.fromkeys(totals, zero))
+        key = records.columns[0]
+        records = records.join(books.read(book).select(key, *totals), key, "left")
+        return records.withColumns({total: F.coalesce(total, zero) for total in totals})
+
+    students = with_totals("students", "accounts", _FLOWS, F.lit(0).cast(BALANCE))
+    balance = F.col("balance") + (0 if posted else F.col("received") - F.col("sent") - F.col("fees"))
+    books.seed("accounts", students.select("student_id", balance.cast(BALANCE).alias("balance"), *_FLOWS), replace=True)
     if ENROLL in services:
-        courses, enrollments = read_tables(books.spark, data_dir, "courses", "enrollments")
-        books.seed("course_seats", courses.select("course_id", "price", "seats"))
-        books.seed("enrollments", enrollments)
+        courses = with_totals("courses", "course_seats", ["taken"], F.lit(0))
+        seats = (F.col("seats") - (0 if posted else F.col("taken"))).alias("seats")
+        books.seed("course_seats", courses.select("course_id", "price", seats, "taken"), replace=True)
+        stored_tables(books, data_dir, "enrollments")
 
 
 def journal(books: Snapshot) -> DataFrame:
@@ -36,45 +56,86 @@ def journal(books: Snapshot) -> DataFrame:
     return books.read("accepted_calls").unionByName(books.read("refused_calls"))
 
 
-def serve_calls(books: Release, calls: DataFrame, services: Collection[str]) -> None:
-    """Serve the calls for these services in order of time. Calls that are in the journal are skipped."""
+def serve_calls(
+    books: Release, calls: DataFrame, data_dir: str, services: Collection[str], rewind: bool = False
+) -> None:
+    """Serve the calls for these services in order of time. Calls that are in the journal are skipped.
+
+    Earlier verdicts stand, unless ``rewind`` is set: then the calls that overtook a late one are taken
+    back and served again after it.
+    """
+    is_accepted, rewound = F.col("verdict") == "accepted", False
     if "accepted_calls" in books:
-        calls = without_known(calls, journal(books), ["call_id"])
-    accounts, proposals = books.read("accounts"), []
+        calls = materialize(without_known(calls, journal(books), ["call_id"]))
+        overtakers = _served_after(books, calls) if rewind else calls.limit(0)
+        if rewound := not overtakers.isEmpty():
+            _book(books, data_dir, services, overtakers.where(is_accepted), sign=-1)
+            calls = calls.union(overtakers.select(calls.columns))
+
+    verdicts = materialize(decide(_proposals(books, data_dir, services, calls)))
+    for name, belongs in (("accepted_calls", is_accepted), ("refused_calls", ~is_accepted)):
+        if rewound:
+            books.merge(name, verdicts.withColumn("deleted", ~belongs), ["call_id"])
+        else:
+            books.append(name, verdicts.where(belongs))
+    _book(books, data_dir, services, verdicts.where(is_accepted), sign=1)
+
+
+def _served_after(books: Snapshot, calls: DataFrame) -> DataFrame:
+    """The calls in the journal whose turn comes after that of the earliest of these."""
+    micros, call_id = calls.select(F.unix_micros("called_at"), "call_id").orderBy(*_TURN).first() or (None, None)
+    time, start = F.col("called_at"), F.timestamp_micros(F.lit(micros).cast("long"))
+    return materialize(journal(books).where((time >= start) & ((time > start) | (F.col("call_id") > call_id))))
+
+
+def _proposals(books: Snapshot, data_dir: str, services: Collection[str], calls: DataFrame) -> DataFrame:
+    accounts, posted, proposals = books.read("accounts"), _posts_to_records(books, data_dir), []
     if TRANSFER in services:
-        proposals.append(propose_transfers(calls.where(F.col("service") == TRANSFER), accounts))
+        proposals.append(propose_transfers(calls.where(F.col("service") == TRANSFER), accounts, posted))
     if ENROLL in services:
+        enrolled = books.read("enrollments")
+        enrolled = enrolled if posted else enrolled.unionByName(read_table(books.spark, data_dir, "enrollments"))
         requests = calls.where(F.col("service") == ENROLL)
-        proposals.append(propose_enrollments(requests, accounts, books.read("course_seats"), books.read("enrollments")))
+        proposals.append(propose_enrollments(requests, accounts, books.read("course_seats"), enrolled, posted))
+    return union_all(proposals)
 
-    verdicts = materialize(decide(union_all(proposals)))
-    accepted = verdicts.where(F.col("verdict") == "accepted")
-    books.append("accepted_calls", accepted)
-    books.append("refused_calls", verdicts.where(F.col("verdict") != "accepted"))
-    books.merge("accounts", _changed_accounts(accounts, accepted), ["student_id"])
-    if ENROLL in services:
-        _enroll(books, accepted.where(F.col("service") == ENROLL))
 
+def _book(books: Release, data_dir: str, services: Collection[str], accepted: DataFrame, sign: int) -> None:
+    """Carry out accepted calls, or with a ``sign`` of -1 take them back."""
 
-def _changed_accounts(accounts: DataFrame, accepted: DataFrame) -> DataFrame:
+    def update(book: str, rows: DataFrame, table: str, column: str) -> None:
+        key = rows.columns[0]
+        books.merge(book, rows, [key])
+        if _posts_to_records(books, data_dir):
+            records = books.read(table)
+            books.merge(table, conform(records.drop(column).join(rows.select(key, column), key), records.schema), [key])
+
+    update("accounts", _changed_accounts(books.read("accounts"), accepted, sign), "students", "balance")
+    if ENROLL not in services:
+        return
+    seats, enrollments = books.read("course_seats"), books.read("enrollments")
+    pairs = accepted.where(F.col("service") == ENROLL).withColumnRenamed("called_at", "modified_at")
+    filled = seats.join(pairs.groupBy("course_id").count(), "course_id")
+    moved = {"seats": F.col("seats") - sign * F.col("count"), "taken": F.col("taken") + sign * F.col("count")}
+    update("course_seats", conform(filled.withColumns(moved), seats.schema), "courses", "seats")
+    if sign > 0:
+        added = with_serial_ids(pairs, "enrollment_id", ["modified_at", "call_id"], enrollments)
+        books.append("enrollments", conform(added, enrollments.schema))
+    else:
+        withdrawn = conform(pairs, enrollments.schema).withColumn("deleted", F.lit(True))
+        books.merge("enrollments", withdrawn, ["student_id", "course_id"])
+
+
+def _changed_accounts(accounts: DataFrame, accepted: DataFrame, sign: int) -> DataFrame:
     def flow(service: str, student: str, name: str) -> DataFrame:
         return accepted.where(F.col("service") == service).select(student, "amount").toDF("student_id", name)
 
     def total(name: str) -> Column:
-        return F.coalesce(F.sum(name), F.lit(0)).alias(f"new_{name}")
+        moved = F.coalesce(F.sum(name), F.lit(0))
+        return (moved if sign > 0 else -moved).alias(f"new_{name}")
 
     flows = [flow(TRANSFER, "student_id", "sent"), flow(TRANSFER, "other_student_id", "received")]
     moved = union_all([*flows, flow(ENROLL, "student_id", "fees")]).groupBy("student_id").agg(*map(total, _FLOWS))
     balance = F.col("balance") + F.col("new_received") - F.col("new_sent") - F.col("new_fees")
     sums = [(F.col(name) + F.col(f"new_{name}")).cast(BALANCE).alias(name) for name in _FLOWS]
     return accounts.join(moved, "student_id").select("student_id", balance.cast(BALANCE).alias("balance"), *sums)
-
-
-def _enroll(books: Release, accepted: DataFrame) -> None:
-    seats, enrollments = books.read("course_seats"), books.read("enrollments")
-    filled = seats.join(accepted.groupBy("course_id").count(), "course_id")
-    filled = filled.withColumn("seats", F.col("seats") - F.col("count"))
-    books.merge("course_seats", conform(filled, seats.schema), ["course_id"])
-    pairs = accepted.select("call_id", "student_id", "course_id", F.col("called_at").alias("modified_at"))
-    added = with_serial_ids(pairs, "enrollment_id", ["modified_at", "call_id"], enrollments)
-    books.append("enrollments", conform(added, enrollments.schema))

@@ -2,8 +2,11 @@
 
 Money, seats and the right to enroll are all balances. An enrollment needs the price in the student's
 account, one of the course's seats, and the single place that the student can have in that course.
+Where balances are ``limited`` to what the students table can hold, the room left in an account is one too.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -12,16 +15,18 @@ from campusworks.functions.labels import first_label
 from campusworks.functions.numbers import from_hundredths, hundredths
 from campusworks.operators.joins import lookup, rows_matching
 from campusworks.operators.ledger import settle
+from campusworks.sources.schemas import MONEY
 from campusworks.sources.scratch import checkpoint, materialize
 
 TRANSFER, ENROLL = "transfer", "enroll"
 BALANCE = DecimalType(20, 2)
-# Why a call is refused when its first, second or third leg is not covered.
-_SHORTFALLS = ["low_balance", "no_seat", "already_enrolled"]
+# Why a call is refused when its first, second, third or fourth leg is not covered.
+_SHORTFALLS = ["low_balance", "no_seat", "already_enrolled", "balance_limit"]
+_LARGEST_BALANCE = Decimal(10**MONEY.precision - 1).scaleb(-MONEY.scale)
 CALL_COLUMNS = ("call_id", "called_at", "service", "student_id", "other_student_id", "course_id")
 
 
-def _leg(kind: str, ids: list[str], opening: Column, delta: Column, needs_cover: bool = True) -> Column:
+def _leg(kind: str, ids: list[str], opening: Column, delta: Column, needs_cover: bool | Column = True) -> Column:
     return F.struct(
         F.concat_ws(":", *ids, F.lit(kind)).alias("account"),
         hundredths(opening.cast(BALANCE)).alias("opening"),
@@ -30,12 +35,16 @@ def _leg(kind: str, ids: list[str], opening: Column, delta: Column, needs_cover:
     )
 
 
+def _room(student: str, balance: str, gain: Column, needs_cover: bool | Column) -> Column:
+    return _leg("room", [student], F.lit(_LARGEST_BALANCE) - F.col(balance), -gain, needs_cover)
+
+
 def _proposal(calls: DataFrame, amount: Column, refusals: dict[str, Column], legs: list[Column]) -> DataFrame:
     amount = amount.cast("decimal(12,2)").alias("amount")
     return calls.select(*CALL_COLUMNS, amount, first_label(refusals).alias("refusal"), F.array(*legs).alias("legs"))
 
 
-def propose_transfers(calls: DataFrame, accounts: DataFrame) -> DataFrame:
+def propose_transfers(calls: DataFrame, accounts: DataFrame, limited: bool) -> DataFrame:
     """Transfer calls with their ``legs``, and a ``refusal`` if one is due whatever the balances are."""
     balances, amount = accounts.select("student_id", "balance"), F.col("amount")
     calls = lookup(calls, balances, "student_id", "known_source")
@@ -48,7 +57,12 @@ def propose_transfers(calls: DataFrame, accounts: DataFrame) -> DataFrame:
     }
     debit = _leg("money", ["student_id"], F.col("balance"), -amount)
     credit = _leg("money", ["other_student_id"], F.col("other_balance"), amount, needs_cover=False)
-    return _proposal(calls, amount, refusals, [debit, credit])
+    to_another = F.col("student_id") != F.col("other_student_id")
+    rooms = [
+        _room("student_id", "balance", -amount, needs_cover=False),
+        _room("other_student_id", "other_balance", amount, needs_cover=to_another),
+    ]
+    return _proposal(calls, amount, refusals, [debit, credit, *(rooms if limited else [])])
 
 
 def with_enrollment_facts(
@@ -72,13 +86,16 @@ def enrollment_refusals() -> dict[str, Column]:
     }
 
 
-def propose_enrollments(calls: DataFrame, accounts: DataFrame, courses: DataFrame, enrollments: DataFrame) -> DataFrame:
+def propose_enrollments(
+    calls: DataFrame, accounts: DataFrame, courses: DataFrame, enrollments: DataFrame, limited: bool
+) -> DataFrame:
     """Enrollment calls with their ``legs``, and a ``refusal`` if one is due whatever the balances are."""
     fee = _leg("money", ["student_id"], F.col("balance"), -F.col("price"))
     seat = _leg("seats", ["course_id"], F.coalesce("seats", F.lit(0)), F.lit(-1))
     place = _leg("place", ["student_id", "course_id"], F.when(F.col("enrolled"), 0).otherwise(1), F.lit(-1))
+    rooms = [_room("student_id", "balance", -F.col("price"), F.col("price") < 0)] if limited else []
     calls = with_enrollment_facts(calls, accounts, courses, enrollments)
-    return _proposal(calls, F.col("price"), enrollment_refusals(), [fee, seat, place])
+    return _proposal(calls, F.col("price"), enrollment_refusals(), [fee, seat, place, *rooms])
 
 
 def decide(proposals: DataFrame) -> DataFrame:

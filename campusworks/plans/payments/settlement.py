@@ -3,18 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusworks.functions.dates import InstantLike, instant
 from campusworks.functions.labels import first_label
+from campusworks.operators.joins import union_all
+from campusworks.plans.exchange.imports import import_students
 from campusworks.plans.payments.books import journal, open_books, serve_calls
 from campusworks.plans.payments.rules import ENROLL, TRANSFER, enrollment_refusals, with_enrollment_facts
+from campusworks.plans.term import LATE_INTAKE
+from campusworks.sources.scratch import scratch_folder
 from campusworks.sources.store import Store
-from campusworks.sources.tables import read_calls, read_tables
+from campusworks.sources.tables import read_calls, read_table, read_tables, stored_tables
 
 
 def _serve(spark: SparkSession, data_dir: str, output_dir: str | None, service: str) -> DataFrame:
     books = Store(spark, output_dir)
     with books.release() as release:
         open_books(release, data_dir, [service])
-        serve_calls(release, read_calls(spark, data_dir, service), [service])
+        serve_calls(release, read_calls(spark, data_dir, service), data_dir, [service])
     return journal(books).where(F.col("service") == service)
 
 
@@ -38,6 +43,47 @@ def settle_enrollments(spark: SparkSession, data_dir: str, *, output_dir: str |
     return _serve(spark, data_dir, output_dir, ENROLL).select("call_id", "verdict", "balance_after", seats_after)
 
 
+def post_payments(
+    spark: SparkSession, data_dir: str, *, output_dir: str, before: InstantLike | None = None
+) -> DataFrame:
+    """Serve the waiting transfers and enrollments against the stored records, and return every verdict so far.
+
+    Balances go into ``students``, seats into ``courses`` and new rows into ``enrollments``, which start as
+    copies of the data folder's. A call that would leave a balance too large for its column is refused as
+    balance_limit. With ``before``, only the calls before that instant are served. Earlier verdicts stand.
+    """
+    services, records = (TRANSFER, ENROLL), Store(spark, output_dir)
+    calls = read_table(spark, data_dir, "service_calls").where(F.col("service").isin(*services))
+    calls = calls if before is None else calls.where(F.col("called_at") < instant(before))
+    with records.release() as release:
+        stored_tables(release, data_dir, "students")
+        open_books(release, data_dir, services)
+        serve_calls(release, calls, data_dir, services)
+    return journal(records).select("call_id", "service", "verdict")
+
+
+def post_payments_to_records(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, intake: InstantLike = LATE_INTAKE
+) -> DataFrame:
+    """Post a term's payments around an intake: the calls before it, then the student sheets, then the other calls.
+
+    Returns each student's balance and each course's seats as they are then stored, with their enrollments.
+    """
+    output_dir = output_dir or scratch_folder(spark, "store")
+    post_payments(spark, data_dir, output_dir=output_dir, before=intake)
+    import_students(spark, data_dir, output_dir=output_dir, run_time=intake)
+    post_payments(spark, data_dir, output_dir=output_dir)
+    records = Store(spark, output_dir)
+
+    def figures(table: str, key: str, value: str) -> DataFrame:
+        counted = records.read(table).join(records.read("enrollments").groupBy(key).count(), key, "left")
+        enrolled = F.coalesce("count", F.lit(0)).alias("enrolled")
+        return counted.select(F.lit(table).alias("table_name"), F.col(key).alias("record_id"), value, enrolled)
+
+    both = union_all([figures("students", "student_id", "balance"), figures("courses", "course_id", "seats")])
+    return both.select("table_name", "record_id", "balance", "seats", "enrolled")
+
+
 def screen_enrollment_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each enrollment call on its own against the current records, without seats, changing nothing."""
     tables = read_tables(spark, data_dir, "students", "courses", "enrollments")

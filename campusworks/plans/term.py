@@ -5,3 +5,5 @@ TERM_LAST_DAY = "2024-12-31"
 TERM_CLOSE = "2025-01-01"
 # The day on which ages are taken.
 CENSUS_DAY = "2025-02-28"
+# When the students who joined during the term are entered.
+LATE_INTAKE = "2024-12-01"

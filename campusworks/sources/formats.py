@@ -39,10 +39,14 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_files(
-    spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: str = "parquet"
+    spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: str = "parquet", foreign: bool = False
 ) -> DataFrame:
-    """Read files or folders under a declared schema. Fields that a Parquet or JSON file lacks are null."""
-    reader = spark.read.format(file_format).options(**_options(file_format)).schema(schema)
+    """Read files or folders under a declared schema. Fields that a Parquet or JSON file lacks are null.
+
+    ``foreign`` files were written by other programs, so their lines may also end in CRLF.
+    """
+    options = {name: value for name, value in _options(file_format).items() if not (foreign and name == "lineSep")}
+    reader = spark.read.format(file_format).options(**options).schema(schema)
     return reader.load(list(paths)) if paths else empty_table(spark, schema)
 
 

@@ -17,8 +17,9 @@ def stream_account_settlement(
     """Settle transfers and enrollment calls against the same balances, and return every student's account.
 
     Each batch is served in order of time, and publishes balances, seats, enrollments and verdicts
-    together. A verdict is final, so for a feed that is not in time order, ``wait_hours`` says how long
-    calls are held back for earlier ones to arrive.
+    together. When a call comes late, those that overtook it are taken back and served again after it,
+    so the books never depend on batching. ``wait_hours`` holds calls back for earlier ones to arrive,
+    which makes such corrections rarer.
     """
     services = (TRANSFER, ENROLL)
     books = Store(spark, output_dir)
@@ -29,5 +30,6 @@ def stream_account_settlement(
         .where(F.col("service").isin(*services))
         .select(*CALL_COLUMNS, "amount")
     )
-    stream_in_time_order(calls, "called_at", wait_hours, books, "calls", partial(serve_calls, services=services), pace)
+    serve = partial(serve_calls, data_dir=data_dir, services=services, rewind=True)
+    stream_in_time_order(calls, "called_at", wait_hours, books, "calls", serve, pace)
     return books.read("accounts")

@@ -1,8 +1,8 @@
-"""Following the change log of one entity.
+"""Following the change log of one entity, with the same result in whatever order and batches it arrives.
 
-Each batch is applied on top of the batches before it. A change that is delivered again is recognised
-by its id, in whichever batch it comes. What has been applied is final, so for a feed that is not in
-time order, ``wait_hours`` says how long changes are held back for earlier ones to arrive.
+Every change is kept in a journal together with the row that it found. When a change comes late, its key
+is wound back to that row, and the changes that had overtaken it are applied again after it. Only the
+journal since the batch's earliest stamp is read, which also reveals the changes that are delivered again.
 """
 
 from collections.abc import Sequence
@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusworks.operators.joins import without_known
-from campusworks.sources.schemas import ID, record
+from campusworks.operators.changelog import TURN, Replay, replay_changes
+from campusworks.operators.joins import rows_matching
+from campusworks.operators.ordering import first_per_group
 from campusworks.sources.scratch import materialize
-from campusworks.sources.store import Release, Store
-from campusworks.streaming.runner import ApplyBatch, Pace, stream_in_time_order
+from campusworks.sources.store import Release
 
 
 def changes_of(log: DataFrame, entity: str, key: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -23,16 +23,33 @@ def changes_of(log: DataFrame, entity: str, key: Sequence[str], values: Sequence
     return own.select("change_id", "op", "stamp", "actor", *key, *values)
 
 
-def follow_changes(
-    changes: DataFrame, wait_hours: float, store: Store, name: str, apply_batch: ApplyBatch, pace: Pace
-) -> None:
-    """Hand every change to ``apply_batch`` once. The ids of those handed over are kept in ``seen_<name>``."""
-    seen = f"seen_{name}"
-
-    def apply_first_deliveries(release: Release, batch: DataFrame) -> None:
-        release.create(seen, record(change_id=ID))
-        fresh = materialize(without_known(batch.distinct(), release.read(seen), ["change_id"]))
-        release.append(seen, fresh.select("change_id"))
-        apply_batch(release, fresh)
-
-    stream_in_time_order(changes, "stamp", wait_hours, store, name, apply_first_deliveries, pace)
+def replay_batch(release: Release, name: str, batch: DataFrame, key: list[str], updatable: Sequence[str]) -> Replay:
+    """Replay a batch of changes to the stored table ``name``, and note them in ``<name>_journal``.
+
+    The outcome also covers the earlier changes that had to be applied ``again``, and supersedes theirs.
+    """
+    journal, table = f"{name}_journal", release.read(name)
+    changes = batch.distinct().withColumn("again", F.lit(False))
+    if journal in release:
+        since = F.lit(batch.agg(F.min(F.unix_micros("stamp"))).first()[0]).cast("long")
+        recent = release.read(journal).where(F.col("stamp") >= F.timestamp_micros(since))
+        changes = materialize(changes.join(recent, "change_id", "left_anti"))
+        earliest = materialize(changes.groupBy(key).agg(F.min(F.struct(*TURN)).alias("earliest")))
+        overtakers = materialize(recent.join(earliest, key).where(F.struct(*TURN) > F.col("earliest")))
+        rewound = first_per_group(overtakers, key, TURN)
+        current = rows_matching(table, earliest, key).join(rewound, key, "left_anti").select(table.columns)
+        table = current.union(rewound.where(F.col("found").isNotNull()).select("found.*"))
+        changes = changes.union(overtakers.select(*batch.columns, F.lit(True)))
+
+    replay = replay_changes(table, changes, key, updatable, with_found=True)
+    revise(release, journal, replay.changes.select(*batch.columns, "found", "again"))
+    return replay
+
+
+def revise(release: Release, name: str, rows: DataFrame) -> None:
+    """Add rows to a table with one row per change. Those that come ``again`` replace theirs, or are ``deleted``."""
+    if rows.where("again").isEmpty():
+        kept = rows.where(~F.col("deleted")) if "deleted" in rows.columns else rows
+        release.append(name, kept.drop("again", "deleted"))
+    else:
+        release.merge(name, rows.drop("again"), ["change_id"])

@@ -4,24 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusworks.functions.labels import first_label
-from campusworks.operators.changelog import INSERT, replay_changes
-from campusworks.operators.joins import lookup
+from campusworks.operators.changelog import INSERT
+from campusworks.operators.joins import lookup, rows_matching
 from campusworks.operators.mutations import with_serial_ids
 from campusworks.sources.store import Release, Store
 from campusworks.sources.tables import read_tables
-from campusworks.streaming.change_feed import changes_of, follow_changes
-from campusworks.streaming.runner import CATCH_UP, Pace, read_feed
+from campusworks.streaming.change_feed import changes_of, replay_batch, revise
+from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_to_store
 
 _KEY = ["student_id", "course_id"]
 
 
 def stream_enrollment_audit(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, wait_hours: float = 0, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Apply streaming changes to the stored enrollments, and return the audit trail of those that took effect.
 
-    Changes apply in the order of their stamps. Inserts of an existing enrollment, or for an unknown
-    student or course, go to ``refused_enrollments``.
+    Changes apply in the order of their stamps, however late they arrive; the trail is corrected if a late
+    one alters what later ones did. Inserts of an existing enrollment, or for an unknown student or
+    course, go to ``refused_enrollments``.
     """
     enrollments, students, courses = read_tables(spark, data_dir, "enrollments", "students", "courses")
     feed = changes_of(read_feed(spark, data_dir, "record_changes", pace), "enrollment", _KEY, ["grade"])
@@ -33,28 +34,34 @@ def stream_enrollment_audit(
     with store.release() as release:
         release.seed("enrollments", enrollments)
         release.create("enrollment_audit", feed.schema)
-    follow_changes(feed, wait_hours, store, "enrollment_changes", apply_batch, pace)
+    stream_to_store(feed, store, "enrollment_changes", apply_batch, pace)
     return store.read("enrollment_audit")
 
 
 def _with_reason(changes: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
-    """Add the ``reason`` for refusing an insert whose student or course does not exist."""
+    """Add the ``reason`` for refusing an insert whose student or course does not exist, and void its ``op``."""
     checked = lookup(changes, students.select("student_id"), "student_id", "known_student")
     checked = lookup(checked, courses.select("course_id"), "course_id", "known_course")
     unknown = first_label({"unknown_student": ~F.col("known_student"), "unknown_course": ~F.col("known_course")})
-    return checked.select(*changes.columns, F.when(F.col("op") == INSERT, unknown).alias("reason"))
+    checked = checked.select(*changes.columns, F.when(F.col("op") == INSERT, unknown).alias("reason"))
+    return checked.withColumn("op", F.when(F.col("reason").isNull(), F.col("op")))
 
 
 def _apply(release: Release, changes: DataFrame) -> None:
     stored, logged = release.read("enrollments"), changes.drop("reason").columns
-    valid = changes.where(F.col("reason").isNull()).withColumn("modified_at", F.col("stamp"))
-    replay = replay_changes(stored, valid, _KEY, updatable=["grade", "modified_at"])
+    changes = changes.withColumn("modified_at", F.col("stamp"))
+    replay = replay_batch(release, "enrollments", changes, _KEY, updatable=["grade", "modified_at"])
 
-    clashes = replay.clashing_inserts.select(*logged, F.lit("already_enrolled").alias("reason"))
-    release.append("refused_enrollments", changes.where(F.col("reason").isNotNull()).unionByName(clashes))
-    release.append("enrollment_audit", replay.effective.select(logged))
+    void = ~F.col("effective")
+    revise(release, "enrollment_audit", replay.changes.select(*logged, "again", void.alias("deleted")))
+    reason = F.coalesce("reason", F.when(void & (F.col("op") == INSERT), "already_enrolled"))
+    refusals = replay.changes.select(*logged, reason.alias("reason"), "again", reason.isNull().alias("deleted"))
+    revise(release, "refused_enrollments", refusals.withColumn("op", F.lit(INSERT)))
 
-    final = replay.final_rows()
+    # An enrollment that is merely inserted again, after a late change, keeps the id that it was given.
+    given = rows_matching(stored, replay.changes.where("again"), _KEY).selectExpr(*_KEY, "enrollment_id AS given")
+    final = replay.touched_rows().join(given, _KEY, "left")
+    final = final.withColumn("enrollment_id", F.coalesce("enrollment_id", "given")).drop("given")
     needs_id = F.col("enrollment_id").isNull() & ~F.col("deleted")
     added = with_serial_ids(final.where(needs_id), "enrollment_id", _KEY, stored)
     release.merge("enrollments", final.where(~needs_id).unionByName(added), _KEY)

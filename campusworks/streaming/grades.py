@@ -10,42 +10,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusworks.functions.grades import TOTALS, rounded_mean_grade, summed_totals
-from campusworks.operators.changelog import replay_changes
 from campusworks.plans.reports.grades import enrollment_totals, student_totals
 from campusworks.sources.schemas import GRADE
 from campusworks.sources.scratch import materialize
 from campusworks.sources.store import Release, Store
-from campusworks.sources.tables import read_tables
-from campusworks.streaming.change_feed import changes_of, follow_changes
-from campusworks.streaming.runner import CATCH_UP, Pace, read_feed
+from campusworks.sources.tables import read_tables, stored_tables
+from campusworks.streaming.change_feed import changes_of, replay_batch
+from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_to_store
 
 SUMMARY_TABLE = "live_grade_summary"
 _KEY = ["evaluation_id"]
 
 
 def stream_grade_summary(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, wait_hours: float = 0, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each student's mean grade current as marks are added, corrected and withdrawn, and return them."""
-    evaluations, enrollments, students = read_tables(spark, data_dir, "evaluations", "enrollments", "students")
+    """Keep each student's mean grade current as marks are added, corrected and withdrawn, and return them.
+
+    Changes apply to the stored ``evaluations`` in the order of their stamps, however late they arrive.
+    """
+    enrollments, students = read_tables(spark, data_dir, "enrollments", "students")
     students = students.select("student_id")
     store = Store(spark, output_dir)
     with store.release() as release:
-        # The log can carry wider grades than the delivered table, so the stored copy is widened to match.
-        release.seed("marks", evaluations.withColumn("grade", F.col("grade").cast(GRADE)))
+        [evaluations] = stored_tables(release, data_dir, "evaluations")
+        # The log can carry wider grades than the delivered table, so the stored one is widened to match.
+        widened = evaluations.withColumn("grade", F.col("grade").cast(GRADE))
+        release.seed("evaluations", widened, replace=widened.dtypes != evaluations.dtypes)
+        # Enrollments and students may have changed since the last run, so each run starts from a full count.
         totals = student_totals(enrollment_totals(evaluations), enrollments).join(students, "student_id")
-        release.seed(SUMMARY_TABLE, totals.select("*", rounded_mean_grade()))
+        release.replace(SUMMARY_TABLE, totals.select("*", rounded_mean_grade()))
 
     log = read_feed(spark, data_dir, "record_changes", pace)
     feed = changes_of(log, "evaluation", _KEY, ["enrollment_id", "grade"])
-    follow_changes(feed, wait_hours, store, "evaluation_changes", partial(_apply, enrollments, students), pace)
+    stream_to_store(feed, store, "evaluation_changes", partial(_apply, enrollments, students), pace)
     return store.read(SUMMARY_TABLE).select("student_id", "mean_grade", F.col("row_count").alias("evaluation_count"))
 
 
 def _apply(enrollments: DataFrame, students: DataFrame, release: Release, changes: DataFrame) -> None:
-    marks = release.read("marks")
-    final = replay_changes(marks, changes, _KEY, updatable=["grade"]).final_rows()
-    release.merge("marks", final, _KEY)
+    marks = release.read("evaluations")
+    final = replay_batch(release, "evaluations", changes, _KEY, updatable=["grade"]).touched_rows()
+    release.merge("evaluations", final, _KEY)
 
     added = enrollment_totals(final.where(~F.col("deleted")))
     withdrawn = enrollment_totals(marks.join(final, _KEY, "left_semi"))

@@ -94,11 +94,11 @@ def stream_to_store(
 def stream_in_time_order(
     stream: DataFrame, time_column: str, wait_hours: float, store: Store, name: str, apply_batch: ApplyBatch, pace: Pace
 ) -> None:
-    """Like :func:`stream_to_store`, for events whose effects depend on their order and cannot be undone.
+    """Like :func:`stream_to_store`, for events whose effects depend on their order and are costly to undo.
 
     An event waits in the table ``waiting_<name>`` until the feed has moved ``wait_hours`` past it, so
     one that is less late than that still gets its proper turn. Unlike with a watermark, a later one is
-    not dropped but applied when it comes. A run that does not wait also applies all that were waiting.
+    not dropped but handed on when it comes. A run that does not wait also applies all that were waiting.
     """
     waiting, time = f"waiting_{name}", F.unix_micros(time_column)
 

@@ -5,11 +5,13 @@ from decimal import Decimal
 
 import pytest
 
+from campusworks.plans.audit.trails import recent_changes, search_audit_trails, student_histories
 from campusworks.plans.maintenance.cascades import (
     cascade_deletes,
     cascade_student_renumbering,
     restrict_teacher_deletes,
 )
+from campusworks.plans.maintenance.staffing import apply_teacher_and_course_changes
 from campusworks.plans.maintenance.statements import bulk_statement_audit, enrollment_lifecycle
 from campusworks.plans.maintenance.student_changes import apply_student_changes
 from campusworks.sources.store import Store
@@ -129,3 +131,46 @@ def test_renumberings_never_chain_or_collide(spark, data_dir, output_dir):
     assert_rows(store.read("enrollments").select("student_id"), [(10,), (2,)])
     reasons = ["id_taken", "not_first", "not_first", "not_first", "unknown_student", "missing_input"]
     assert_rows(store.read("refused_renumberings").select("call_id", "reason"), enumerate(reasons, 2))
+
+
+def test_a_deleted_student_can_be_found_in_the_stored_trails(spark, data_dir, output_dir):
+    tables = {"students": [{}], "courses": [{}], "enrollments": enrolled((1, 1), grade=5)}
+    deliver(data_dir, **tables, record_changes=[student_change("D", 1)])
+    bulk_statement_audit(spark, data_dir, output_dir=output_dir, run_time=at(1))
+    cascade_deletes(spark, data_dir, output_dir=output_dir, run_time=at(2), actor="head")
+
+    found = search_audit_trails(spark, data_dir, fragments={"student": {"last_name": "paz"}}, trail_dir=output_dir)
+    assert_rows(found.select("record_id", "op", "actor"), [(1, "D", "head")])
+    assert_rows(student_histories(spark, data_dir, trail_dir=output_dir).select("op", "last_name"), [("D", "Paz")])
+    recent = recent_changes(spark, data_dir, trail_dir=output_dir).select("entity", "row_no", "op")
+    assert_rows(recent, [("student", 1, "D"), ("enrollment", 1, "D"), ("enrollment", 2, "U")])
+
+
+def test_teachers_and_courses_keep_their_references_and_a_rerun_changes_nothing(spark, data_dir, output_dir):
+    script = [
+        ("teacher", "D", 1, None, "has_courses"),
+        ("course", "U", 2, 1, "applied"),
+        ("teacher", "D", 1, None, "applied"),
+        ("course", "U", 1, 1, "unknown_teacher"),
+        ("teacher", "D", 2, None, "has_courses"),
+        ("course", "D", None, 2, "applied"),
+        ("course", "I", None, 2, "applied"),
+        ("course", "I", 1, 2, "key_exists"),
+    ]
+    names = ("entity", "op", "teacher_id", "course_id")
+    deliver(
+        data_dir,
+        teachers=[{}, {"note": "kept"}],
+        courses=[{"teacher_id": 1, "seats": 3}, {"seats": 4}],
+        enrollments=enrolled((1, 1), (1, 2)),
+        record_changes=[dict(zip(names, step), record_name="New") for step in script],
+    )
+    for _ in range(2):
+        verdicts = apply_teacher_and_course_changes(spark, data_dir, output_dir=output_dir)
+        assert_rows(verdicts.select("change_id", "verdict"), enumerate([step[-1] for step in script], 1))
+    store = Store(spark, output_dir)
+    assert_rows(store.read("teachers").select("teacher_id", "note"), [(2, "kept")])
+    courses = store.read("courses").select("course_id", "teacher_id", "seats", "modified_at")
+    assert_rows(courses, [(1, 2, 3, at(0)), (2, None, 50, at(0))])
+    assert_rows(store.read("enrollments").select("course_id"), [(1,)])
+    assert_rows(search_audit_trails(spark, data_dir, trail_dir=output_dir).select("change_id"), zip([2, 3, 6, 7]))

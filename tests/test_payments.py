@@ -5,7 +5,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from campusworks.plans.payments.settlement import settle_enrollments, settle_transfers
+from campusworks.plans.payments.settlement import (
+    post_payments,
+    screen_enrollment_calls,
+    settle_enrollments,
+    settle_transfers,
+)
+from campusworks.plans.records.catalog import course_catalog
+from campusworks.plans.records.search import search_students
 from campusworks.sources.store import Store
 from campusworks.streaming.accounts import stream_account_settlement
 from tests.support.compare import assert_rows
@@ -50,7 +57,7 @@ def test_an_enrollment_takes_the_fee_and_a_seat_together(spark, data_dir, output
     assert_rows(verdicts, enumerate(["accepted", "already_enrolled", "low_balance", "accepted", "no_seat"], 1))
     books = Store(spark, output_dir)
     assert_rows(books.read("accounts").select("student_id", "balance"), enumerate([400, 299, 0, 300], 1))
-    assert_rows(books.read("course_seats"), [(1, 300, 0)])
+    assert_rows(books.read("course_seats"), [(1, 300, 0, 2)])
     assert_rows(books.read("enrollments").drop("modified_at"), [(40, 9, 1, 5), (41, 1, 1, None), (42, 3, 1, None)])
 
 
@@ -82,3 +89,23 @@ def test_one_tangle_of_hot_accounts_is_settled_in_parts(spark, task_rows, data_d
     journal = books.read("accepted_calls").union(books.read("refused_calls"))
     assert_rows(journal.select("call_id", "verdict", "balance_after", "target_after"), bank.verdicts)
     assert books.read("course_seats").where(F.col("seats") < 0).isEmpty()
+
+
+def test_payments_into_the_data_folder_reach_the_records(spark, data_dir):
+    calls = [enroll(1, 1), transfer(1, 2, 40), enroll(1, 2), transfer(2, 3, 1), transfer(3, 3, 5)]
+    students = [{"balance": 100}, {}, {"balance": 99_999_999}]
+    courses = [{"teacher_id": 1, "price": 60, "seats": 3}] * 2
+    deliver(data_dir, students=students, teachers=[{}], courses=courses, enrollments=[], service_calls=calls)
+    verdicts = post_payments(spark, data_dir, output_dir=data_dir).drop("service")
+    assert_rows(verdicts, enumerate(["accepted", "accepted", "low_balance", "balance_limit", "accepted"], 1))
+    assert_rows(search_students(spark, data_dir).select("student_id", "balance"), enumerate([0, 40, 99_999_999], 1))
+    assert_rows(course_catalog(spark, data_dir).select("course_id", "seats"), [(1, 2), (2, 3)])
+    assert_rows(screen_enrollment_calls(spark, data_dir).select("verdict"), [("low_balance",)] * 2)
+
+
+def test_a_student_who_arrives_between_two_runs_can_pay(spark, data_dir, output_dir):
+    deliver(data_dir, students=[{"balance": 10}, {}], service_calls=[transfer(1, 2, 3)])
+    settle_transfers(spark, data_dir, output_dir=output_dir)
+    deliver(data_dir, students=[{"student_id": 3, "balance": 5}], service_calls=[transfer(3, 2, 5) | {"call_id": 2}])
+    verdicts = settle_transfers(spark, data_dir, output_dir=output_dir)
+    assert_rows(verdicts, [(1, "accepted", 7, 3), (2, "accepted", 0, 8)])
