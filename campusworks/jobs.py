@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from campusworks.plans.audit import remote, trails
 from campusworks.plans.enrollment import assignment, courses, students, teachers
-from campusworks.plans.exchange import adhoc, bulk_load, exports, imports
+from campusworks.plans.exchange import adhoc, bulk_load, exports, imports, sheets
 from campusworks.plans.logs import request_log, traffic
 from campusworks.plans.logs import search as log_search
-from campusworks.plans.maintenance import cascades, checks, statements, student_changes
+from campusworks.plans.maintenance import cascades, checks, routine, staffing, statements, student_changes
 from campusworks.plans.maps import distances, locations, roads, routes
 from campusworks.plans.payments import settlement
 from campusworks.plans.records import catalog, notes, overview, search
@@ -35,6 +35,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
     ),
     "Import and export": (
         bulk_load.load_school_tables,
+        sheets.load_sheets,
         imports.validate_student_uploads,
         imports.import_students,
         imports.import_courses,
@@ -75,6 +76,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         revenue.revenue_pivot,
         revenue.cumulative_revenue,
         sales_summary.daily_sales_summary,
+        sales_summary.shop_sales_drift,
     ),
     "Request log": (
         request_log.parse_request_parameters,
@@ -104,16 +106,20 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         checks.check_change_columns,
         checks.check_change_keys,
         student_changes.apply_student_changes,
+        staffing.apply_teacher_and_course_changes,
         statements.bulk_statement_audit,
         statements.enrollment_lifecycle,
         cascades.cascade_deletes,
         cascades.restrict_teacher_deletes,
         cascades.cascade_student_renumbering,
+        routine.audit_record_maintenance,
     ),
     "Payments": (
         settlement.screen_enrollment_calls,
         settlement.settle_transfers,
         settlement.settle_enrollments,
+        settlement.post_payments,
+        settlement.post_payments_to_records,
     ),
     "Maps": (
         locations.update_locations,
@@ -139,7 +145,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         enrollments.stream_enrollment_audit,
         live_grades.stream_grade_summary,
         accounts.stream_account_settlement,
-        sales.stream_fact_changes,
+        sales.stream_shop_sales,
     ),
 }
 

@@ -1,25 +1,12 @@
 """A caller's own SQL over the school's tables."""
 
 from collections.abc import Mapping
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campusworks.sources.store import publish
+from campusworks.sources.exports import export_files
 from campusworks.sources.tables import available_tables, read_tables
 
-SAMPLE_STATEMENT = """
-    SELECT course_id, course_name, price, coalesce(enrolled, 0) AS enrolled, mean_grade
-    FROM courses
-    LEFT JOIN (
-        SELECT course_id, count(*) AS enrolled, try_divide(double(sum(grade)), count(grade)) AS mean_grade
-        FROM enrollments
-        GROUP BY course_id
-    ) USING (course_id)
-    WHERE price IS NULL OR price >= :min_price
-"""
-SAMPLE_PARAMETERS = {"min_price": Decimal("100.00")}
-
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Make the data folder's tables reachable from SQL under their names."""
@@ -32,9 +19,9 @@ def adhoc_sql_to_json(
     spark: SparkSession,
     data_dir: str,
     *,
+    statement: str,
+    parameters: Mapping[str, object] | None = None,
     output_dir: str | None = None,
-    statement: str = SAMPLE_STATEMENT,
-    parameters: Mapping[str, object] = SAMPLE_PARAMETERS,
 ) -> DataFrame:
     """Run a query, deliver its result as JSON records with every field named, and return them read back.
 
@@ -42,5 +29,5 @@ def adhoc_sql_to_json(
     statement itself runs with the session's rights and must come from someone who is trusted with them.
     """
     register_views(spark, data_dir)
-    result = spark.sql(statement, args=dict(parameters))
-    return publish(spark, output_dir, {"query_result": result}, "json").read("query_result")
+    result = spark.sql(statement, args=dict(parameters or {}))
+    return export_files(spark, output_dir, {"query_result": result}, "json")["query_result"]

@@ -8,24 +8,14 @@ from pyspark.sql import functions as F
 from campusworks.functions.dates import instant_text
 from campusworks.operators.joins import union_all
 from campusworks.plans.records.search import StudentSearch, TeacherSearch, student_listing
-from campusworks.sources.store import Store, publish
+from campusworks.sources.exports import export_files
 from campusworks.sources.tables import read_table, read_tables
 
-SAMPLE_STUDENT_EXPORT = StudentSearch(last_name="ez", born_from="1980-01-01", born_to="2007-12-31")
-SAMPLE_TEACHER_EXPORT = TeacherSearch(modified_from="2024-01-01", modified_to="2024-12-31")
 
-
-def export_csv(
-    spark: SparkSession, reports: dict[str, DataFrame], output_dir: str | None, row_limit: int | None = None
-) -> Store:
-    """Publish each report as a folder of CSV files, ordered by its first column across the files.
-
-    ``row_limit`` keeps only the first rows, for a report that is meant to be printed.
-    """
+def export_csv(spark: SparkSession, reports: dict[str, DataFrame], output_dir: str | None) -> dict[str, DataFrame]:
+    """Export each report as a folder of CSV files, ordered by its first column across the files."""
     ordered = {name: rows.orderBy(rows.columns[0]) for name, rows in reports.items()}
-    if row_limit is not None:
-        ordered = {name: rows.limit(row_limit) for name, rows in ordered.items()}
-    return publish(spark, output_dir, ordered, "csv")
+    return export_files(spark, output_dir, ordered, "csv")
 
 
 def export_students_csv(
@@ -33,13 +23,12 @@ def export_students_csv(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    search: StudentSearch = SAMPLE_STUDENT_EXPORT,
-    row_limit: int | None = None,
+    search: StudentSearch = StudentSearch(),
 ) -> DataFrame:
     """Export the matching students, without notes or digests, and return the files as they read back."""
     listing = student_listing(read_table(spark, data_dir, "students"), search)
     report = listing.withColumn("balance", F.col("balance").cast("string"))
-    return export_csv(spark, {"students_report": report}, output_dir, row_limit).read("students_report")
+    return export_csv(spark, {"students_report": report}, output_dir)["students_report"]
 
 
 def export_teacher_and_course_reports(
@@ -48,8 +37,7 @@ def export_teacher_and_course_reports(
     *,
     output_dir: str | None = None,
     kinds: Sequence[str] = ("teachers", "courses"),
-    search: TeacherSearch = SAMPLE_TEACHER_EXPORT,
-    row_limit: int | None = None,
+    search: TeacherSearch = TeacherSearch(),
 ) -> DataFrame:
     """Export the matching teachers, all courses, or both, and return the files as they read back."""
     if not kinds or not set(kinds) <= {"teachers", "courses"}:
@@ -60,10 +48,10 @@ def export_teacher_and_course_reports(
         "teachers": teachers.where(search.matches()).select("teacher_id", "teacher_name", modified_at, "note"),
         "courses": courses.select("course_id", "course_name", "price", "seats"),
     }
-    store = export_csv(spark, {f"{kind}_report": reports[kind] for kind in kinds}, output_dir, row_limit)
+    exported = export_csv(spark, {f"{kind}_report": reports[kind] for kind in kinds}, output_dir)
 
     def read_back(kind: str) -> DataFrame:
-        rows = store.read(f"{kind}_report")
+        rows = exported[f"{kind}_report"]
         return rows.toDF("record_id", "record_name", *rows.columns[2:]).select(F.lit(kind).alias("report"), "*")
 
     return union_all(read_back(kind) for kind in kinds)

@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from campusworks.functions.criteria import dates_between, during_days
+from campusworks.functions.criteria import all_of, dates_between, during_days, equals
 from campusworks.functions.dates import DateLike, utc_day
 from campusworks.functions.json_members import members
 from campusworks.functions.text import full_name
 from campusworks.functions.urls import query_pairs
 from campusworks.operators.joins import lookup
 from campusworks.operators.ordering import first_per_group
-from campusworks.sources.filesystem import Folder
 from campusworks.sources.formats import read_files
 from campusworks.sources.schemas import DATE, ID, INSTANT, INTEGER, MONEY, TEXT, record
 from campusworks.sources.tables import read_table
@@ -21,6 +20,8 @@ STATIC_PREFIX = "/static/"
 ANONYMOUS_USER = "anonimo"
 UNKNOWN_USER_ERROR = "Usuario no encontrado"
 
+_USER_SALTS = 8
+
 LOG_FOLDER = "request_log"
 STORED_LOG = record(
     request_id=ID,
@@ -76,30 +77,53 @@ def normalize_requests(requests: DataFrame) -> DataFrame:
 
 
 def enrich_with_users(log: DataFrame, students: DataFrame) -> DataFrame:
-    """Add the name, address and balance of the student whose id is exactly the row's user."""
+    """Add the name, address and balance of the student whose id is exactly the row's user.
+
+    A stream cannot count on Spark to split hot keys, so the join is salted: a shared account is dealt over
+    a few tasks, and the users who are no students over all of them.
+    """
     number = F.col("user_id").try_cast("long")
-    keyed = log.withColumn("student_id", F.when(number.cast("string") == F.col("user_id"), number))
-    profiles = students.select("student_id", full_name(), "street_address", "balance")
-    profiles = profiles.toDF("student_id", "user_name", "user_address", "user_balance")
+    student = F.when(number.cast("string") == F.col("user_id"), number)
+    salt = F.when(student.isNull(), F.col("request_id")).otherwise(F.pmod(F.xxhash64("request_id"), _USER_SALTS))
+    keyed = log.withColumns({"student_id": student, "salt": salt})
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_USER_SALTS - 1)))
+    profiles = students.select("student_id", every_salt, full_name(), "street_address", "balance")
+    profiles = profiles.toDF("student_id", "salt", "user_name", "user_address", "user_balance")
     error = F.when(~F.col("known") & (F.col("user_id") != ANONYMOUS_USER), UNKNOWN_USER_ERROR)
-    return lookup(keyed, profiles, "student_id", "known").withColumn("user_error", error).select(STORED_LOG.names)
+    enriched = lookup(keyed, profiles, ["student_id", "salt"], "known")
+    return enriched.withColumn("user_error", error).select(STORED_LOG.names)
 
 
 def read_request_log(
-    spark: SparkSession, data_dir: str, first_day: DateLike | None = None, last_day: DateLike | None = None
+    spark: SparkSession,
+    data_dir: str,
+    log_dir: str | None,
+    first_day: DateLike | None = None,
+    last_day: DateLike | None = None,
+    user: str | None = None,
+    slower_than_ms: int | None = None,
 ) -> DataFrame:
-    """The request log of a data folder, optionally for a period only, whose outside is then skipped unread.
+    """The request log, or the part of it that meets some criteria. What fails them is skipped unread.
 
-    If requests are ingested into that folder this is the stored log; otherwise it is derived from the
-    raw requests.
+    With ``log_dir`` this is the log that was ingested into that folder, as far as ingestion has come.
+    Otherwise it is derived from all the raw requests of the data folder.
     """
-    if LOG_FOLDER in Folder(spark, data_dir).names():
-        stored = read_files(spark, [f"{data_dir}/{LOG_FOLDER}"], STORED_LOG)
-        return stored.where(dates_between(F.col("log_date"), first_day, last_day))
-    # Stated on the two stored times rather than on the one derived from them, the period reaches the scan.
+    slow = None if slower_than_ms is None else F.col("latency_ms") > slower_than_ms
+    criteria = all_of(equals(F.col("user_id"), user), slow)
+    if log_dir is not None:
+        stored = read_files(spark, [f"{log_dir}/{LOG_FOLDER}"], STORED_LOG)
+        return stored.where(dates_between(F.col("log_date"), first_day, last_day) & criteria)
+
+    # Stated on the raw columns rather than on those derived from them, the criteria reach the scan.
     served, arrived = (during_days(F.col(name), first_day, last_day) for name in ("event_time", "arrived_at"))
-    in_period = served | (F.col("event_time").isNull() & arrived)
-    return normalize_requests(read_table(spark, data_dir, "web_requests").where(in_period))
+    raw = read_table(spark, data_dir, "web_requests").where(served | (F.col("event_time").isNull() & arrived))
+    if user:
+        student, named = F.col("student_id"), F.col("header_user")
+        by_name = student.isNull() & ((named == user) | (named.isNull() & F.lit(user == ANONYMOUS_USER)))
+        raw = raw.where((student == F.lit(user).try_cast("long")) | by_name)
+    if slower_than_ms is not None:
+        raw = raw.where(F.col("elapsed_us") > slower_than_ms * 1000)
+    return normalize_requests(raw).where(criteria)
 
 
 def parse_request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:

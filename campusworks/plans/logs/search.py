@@ -1,14 +1,17 @@
-"""Looking up what users did in the request log. A request that was delivered twice shows twice."""
+"""Looking up what users did in the request log. A request that was delivered twice shows twice.
+
+Given ``log_dir``, the jobs read the log that was ingested there instead of the raw requests.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusworks.functions.criteria import all_of, equals
+from campusworks.functions.criteria import all_of
 from campusworks.functions.dates import DateLike
 from campusworks.functions.text import fits_wildcard
 from campusworks.operators.ordering import number_rows_per_group, top_k_per_group
 from campusworks.operators.paging import paginate
-from campusworks.plans.logs.request_log import ANONYMOUS_USER, read_request_log
+from campusworks.plans.logs.request_log import read_request_log
 
 _ENTRY = ("request_id", "ts", "url_path", "endpoint")
 
@@ -17,41 +20,42 @@ def _newest_first() -> list[Column]:
     return [F.desc("ts"), F.desc("request_id")]
 
 
-def _log_of(spark: SparkSession, data_dir: str, user: str | None) -> DataFrame:
-    return read_request_log(spark, data_dir).where(all_of(equals(F.col("user_id"), user)))
-
-
 def search_logs_page(
     spark: SparkSession,
     data_dir: str,
     *,
-    user: str | None = ANONYMOUS_USER,
-    path: str | None = "os",
-    first_day: DateLike | None = "2024-10-05",
-    last_day: DateLike | None = "2024-12-30",
+    user: str | None = None,
+    path: str | None = None,
+    first_day: DateLike | None = None,
+    last_day: DateLike | None = None,
     page: int = 1,
     size: int = 10,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Fetch one page, newest first, of the requests that match a user, a path fragment and a period.
 
     Every criterion is optional. Case counts in the path, where ``*`` and ``?`` are wildcards.
     """
-    criteria = all_of(equals(F.col("user_id"), user), fits_wildcard(F.col("url_path"), path and f"*{path}*"))
-    matches = read_request_log(spark, data_dir, first_day, last_day).where(criteria).select(*_ENTRY, "latency_ms")
+    log = read_request_log(spark, data_dir, log_dir, first_day, last_day, user)
+    matches = log.where(all_of(fits_wildcard(F.col("url_path"), path and f"*{path}*"))).select(*_ENTRY, "latency_ms")
     return paginate(matches, _newest_first(), page, size).select("row_no", *matches.columns, "total_rows", "page_count")
 
 
-def recent_user_logs(spark: SparkSession, data_dir: str, *, user: str | None = None, k: int = 10) -> DataFrame:
+def recent_user_logs(
+    spark: SparkSession, data_dir: str, *, user: str | None = None, k: int = 10, log_dir: str | None = None
+) -> DataFrame:
     """List the ``k`` latest requests of one user, or of every user."""
-    entries = _log_of(spark, data_dir, user).select("user_id", *_ENTRY, "latency_ms")
+    entries = read_request_log(spark, data_dir, log_dir, user=user).select("user_id", *_ENTRY, "latency_ms")
     latest = top_k_per_group(entries, ["user_id"], _newest_first(), k)
     return latest.select("user_id", "row_no", *_ENTRY, "latency_ms")
 
 
-def user_timelines(spark: SparkSession, data_dir: str, *, user: str | None = None) -> DataFrame:
+def user_timelines(
+    spark: SparkSession, data_dir: str, *, user: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """Number everything that one user, or every user, did, oldest first.
 
     The timeline of a shared or anonymous account can be a large part of the log; it is sorted by many tasks.
     """
-    entries = _log_of(spark, data_dir, user).select("user_id", *_ENTRY)
+    entries = read_request_log(spark, data_dir, log_dir, user=user).select("user_id", *_ENTRY)
     return number_rows_per_group(entries, ["user_id"], ["ts", "request_id"]).select("user_id", "row_no", *_ENTRY)

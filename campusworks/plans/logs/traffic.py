@@ -1,4 +1,7 @@
-"""Traffic and latency reports over the request log. Rankings break ties by label."""
+"""Traffic and latency reports over the request log. Rankings break ties by label.
+
+Given ``log_dir``, the jobs read the log that was ingested there instead of the raw requests.
+"""
 
 from datetime import timedelta
 
@@ -66,12 +69,13 @@ def activity_analysis(
     first_day: DateLike | None = None,
     last_day: DateLike = TERM_LAST_DAY,
     k: int = 10,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Publish a period's activity report: popular paths, the most active users and requests per day.
 
     The period starts 30 days before ``last_day`` unless ``first_day`` says otherwise.
     """
-    log = read_request_log(spark, data_dir, first_day or as_date(last_day) - REPORT_PERIOD, last_day)
+    log = read_request_log(spark, data_dir, log_dir, first_day or as_date(last_day) - REPORT_PERIOD, last_day)
     panels = {"paths": popular_paths(log, k), "users": active_users(log, k), "days": daily_histogram(log)}
     report = _publish_panels(spark, output_dir, panels)
     return report.select("panel", "label", "row_no", "requests", "mean_latency_ms", "distinct_paths")
@@ -96,32 +100,40 @@ def trend_panels(documents: DataFrame, k: int) -> dict[str, DataFrame]:
 
 
 def log_trend_report(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, documents_dir: str | None = None, k: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    documents_dir: str | None = None,
+    k: int = 10,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Publish the trends of the whole log: its busiest endpoints, their latency and traffic per day.
 
     The report reads the log's JSON archive in ``documents_dir``. Without one, it archives the log first.
     """
     if documents_dir is None:
-        log = read_request_log(spark, data_dir).drop("log_date")
+        log = read_request_log(spark, data_dir, log_dir).drop("log_date")
         [documents_dir] = publish(spark, output_dir, {"request_documents": log}, "json").folders("request_documents")
     fields = StructType([STORED_LOG[name] for name in ("ts", "endpoint", "latency_ms")])
     panels = trend_panels(read_files(spark, [documents_dir], fields, "json"), k)
     return _publish_panels(spark, output_dir, panels).select("panel", "label", "row_no", "requests", "mean_latency_ms")
 
 
-def slow_users(spark: SparkSession, data_dir: str, *, threshold_ms: int = 1000) -> DataFrame:
+def slow_users(
+    spark: SparkSession, data_dir: str, *, threshold_ms: int = 1000, log_dir: str | None = None
+) -> DataFrame:
     """Count, for each user who had any, the responses that took longer than the threshold."""
-    slow = read_request_log(spark, data_dir).where(F.col("latency_ms") > threshold_ms)
+    slow = read_request_log(spark, data_dir, log_dir, slower_than_ms=threshold_ms)
     return slow.groupBy("user_id").agg(F.count("*").alias("slow_requests"))
 
 
-def user_activity_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity_estimates(spark: SparkSession, data_dir: str, *, log_dir: str | None = None) -> DataFrame:
     """Count each known user's requests, and estimate how many different paths they visited.
 
     The estimate counts 64-bit fingerprints of the paths, so only a collision makes it err. Most users
     visit a handful of paths, for which that moves far less than a fixed-size sketch per user would.
     """
-    known = read_request_log(spark, data_dir).where(F.col("user_id") != ANONYMOUS_USER)
+    known = read_request_log(spark, data_dir, log_dir).where(F.col("user_id") != ANONYMOUS_USER)
     distinct_paths = F.count_distinct(F.xxhash64("url_path")).alias("distinct_paths")
     return known.groupBy("user_id").agg(F.count("*").alias("requests"), distinct_paths)

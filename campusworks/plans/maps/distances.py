@@ -18,6 +18,8 @@ from campusworks.sources.scratch import materialize
 from campusworks.sources.tables import read_calls, read_table, read_tables
 
 DEFAULT_RADIUS_M = 1000.0
+# A degree of latitude is longer than this everywhere.
+_SHORTEST_DEGREE_M = 110_000
 PUBLIC_SERVICES = ("clinica", "farmacia", "correos")
 
 _PLACE = ("place_id", "place_name", "place_kind")
@@ -59,10 +61,11 @@ def commute_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_places_near(spark: SparkSession, data_dir: str) -> None:
     """Offer SQL users the table function ``places_near(lat, lon, radius DEFAULT 1000)``.
 
-    It returns ``place_id``, ``place_name``, ``place_kind`` and ``distance_m``. One search is a scan with
-    a filter, measured as in :func:`campusworks.functions.geometry.surface_distance`.
+    It returns ``place_id``, ``place_name``, ``place_kind`` and ``distance_m``. One search scans a band of
+    latitudes, and measures as in :func:`campusworks.functions.geometry.surface_distance`.
     """
-    places = read_table(spark, data_dir, "places").select(*_PLACE, position(F.col("geom")).alias("spot"))
+    geom, places = F.col("geom"), read_table(spark, data_dir, "places")
+    places = places.select(*_PLACE, geom["lat"].alias("place_lat"), position(geom).alias("spot"))
     places.where(F.col("spot").isNotNull()).createOrReplaceTempView("place_positions")
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION places_near(
@@ -83,13 +86,14 @@ def register_places_near(spark: SparkSession, data_dir: str) -> None:
                 least(hypot(hypot(dx, dy) / a, dz / b) / 2, 1) AS half_chord,
                 hypot(hypot(dx, dy), dz) * coalesce(try_divide(asin(half_chord), half_chord), 1) AS distance_m
             FROM place_positions
+            WHERE place_lat >= lat - radius / {_SHORTEST_DEGREE_M} AND place_lat <= lat + radius / {_SHORTEST_DEGREE_M}
         )
         WHERE distance_m <= radius AND NOT isnan(radius) AND abs(lat) <= 90 AND abs(lon) <= 180
     """)
 
 
 def places_near_point(
-    spark: SparkSession, data_dir: str, *, lat: float = 39.6, lon: float = 0.0, radius_m: float = DEFAULT_RADIUS_M
+    spark: SparkSession, data_dir: str, *, lat: float, lon: float, radius_m: float = DEFAULT_RADIUS_M
 ) -> DataFrame:
     """List the places around one point, nearest first, through the SQL table function."""
     register_places_near(spark, data_dir)

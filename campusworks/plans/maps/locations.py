@@ -10,6 +10,7 @@ from campusworks.functions.labels import first_label
 from campusworks.functions.numbers import is_finite
 from campusworks.operators.joins import lookup, union_all
 from campusworks.operators.ordering import first_per_group
+from campusworks.sources.exports import export_files
 from campusworks.sources.schemas import POINT
 from campusworks.sources.scratch import checkpoint, materialize
 from campusworks.sources.store import Store, publish
@@ -107,6 +108,6 @@ def export_map_layers(spark: SparkSession, data_dir: str, *, output_dir: str | N
         "teachers": _layer(teachers, "teacher_name", F.lit(None)).where(located),
         "courses": _layer(taught, "course_name", F.col("teacher_name")).where(located),
     }
-    store = publish(spark, output_dir, {f"layer_{name}": rows for name, rows in layers.items()}, "json")
+    files = export_files(spark, output_dir, {f"layer_{name}": rows for name, rows in layers.items()}, "json")
     shown = layers["students"].columns
-    return union_all(store.read(f"layer_{name}").select(F.lit(name).alias("layer"), *shown) for name in layers)
+    return union_all(files[f"layer_{name}"].select(F.lit(name).alias("layer"), *shown) for name in layers)

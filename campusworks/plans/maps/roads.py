@@ -53,12 +53,12 @@ def road_network(ways: DataFrame, tolerance: float = MERGE_TOLERANCE) -> Network
     return Network(vertices.select("vertex", "geom"), links)
 
 
-def read_network(spark: SparkSession, data_dir: str) -> Network:
-    """The road network of a data folder: the one published into it if there is one, or else its ways'."""
-    published = Store(spark, data_dir)
-    if "road_ways" in published:
-        return Network(published.read("road_vertices"), published.read("road_ways"))
-    return road_network(read_table(spark, data_dir, "ways"))
+def read_network(spark: SparkSession, data_dir: str, network_dir: str | None) -> Network:
+    """The network that ``build_road_topology`` published to ``network_dir``, or else that of the current ways."""
+    if network_dir is None:
+        return road_network(read_table(spark, data_dir, "ways"))
+    published = Store(spark, network_dir)
+    return Network(published.read("road_vertices"), published.read("road_ways"))
 
 
 def load_way_geometry(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -92,8 +92,8 @@ def build_road_topology(
 ) -> DataFrame:
     """Publish the road network's vertices, its ways, and the ways without a usable line.
 
-    Returns each way of the network with the number and position of its two vertices. Published into the
-    data folder, the network is what snapping and routing use from then on, in place of building their own.
+    Returns each way of the network with the number and position of its two vertices. Snapping and routing
+    use it in place of building their own if they are given this folder as ``network_dir``.
     """
     ways = read_table(spark, data_dir, "ways")
     network = road_network(ways, tolerance)
@@ -110,10 +110,10 @@ def build_road_topology(
     )
 
 
-def snap_students_to_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def snap_students_to_network(spark: SparkSession, data_dir: str, *, network_dir: str | None = None) -> DataFrame:
     """Find the road vertex nearest to each student's home, in planar degrees, however far away it is."""
     homes = read_table(spark, data_dir, "students").select("student_id", "geom").where(is_valid_point(F.col("geom")))
-    return nearest_site(homes, read_network(spark, data_dir).vertices, "vertex").select(
+    return nearest_site(homes, read_network(spark, data_dir, network_dir).vertices, "vertex").select(
         "student_id",
         "vertex",
         F.col("site_geom.lon").alias("vertex_lon"),

@@ -1,5 +1,7 @@
 """Walking routes from a student's or a teacher's home to a place or a classroom."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from campusworks.functions.geometry import is_valid_point, line_geojson, parse_w
 from campusworks.functions.labels import first_label
 from campusworks.operators.joins import lookup, rows_matching
 from campusworks.operators.nearest import nearest_site
-from campusworks.operators.paths import shortest_paths
+from campusworks.operators.paths import least_costs, shortest_paths
 from campusworks.plans.maps.locations import id_of_kind, read_locations
 from campusworks.plans.maps.roads import Network, read_network
 from campusworks.sources.scratch import checkpoint, materialize
@@ -36,14 +38,14 @@ def locate_route_calls(spark: SparkSession, data_dir: str, calls: DataFrame | No
     return calls.select("call_id", "origin", "target", first_label(refusals).alias("refusal"))
 
 
-def find_routes(located: DataFrame, network: Network) -> DataFrame:
-    """The ``total_cost`` and ``steps`` of each located call whose ends snap to two connected vertices."""
+def find_routes(located: DataFrame, network: Network, search: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """What ``search`` finds for each located call whose ends snap to two connected vertices."""
     ends = F.posexplode(F.array("origin", "target")).alias("end_no", "geom")
     probes = located.where(F.col("refusal").isNull()).select("call_id", ends)
     snapped = nearest_site(probes, network.vertices, "vertex").groupBy("call_id")
     origin, destination = (F.max(F.when(F.col("end_no") == end_no, F.col("vertex"))) for end_no in (0, 1))
     trips = materialize(snapped.agg(origin.alias("origin"), destination.alias("destination")))
-    return trips.join(materialize(shortest_paths(_open_edges(network), trips)), ["origin", "destination"])
+    return trips.join(materialize(search(_open_edges(network), trips)), ["origin", "destination"])
 
 
 def _open_edges(network: Network) -> DataFrame:
@@ -60,7 +62,12 @@ def _open_edges(network: Network) -> DataFrame:
 
 
 def plan_routes(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, calls: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    calls: DataFrame | None = None,
+    network_dir: str | None = None,
 ) -> DataFrame:
     """Answer route calls in bulk with the least cost and the walking time, or with the reason for none.
 
@@ -68,7 +75,7 @@ def plan_routes(
     The answers are published, refusals included.
     """
     located = checkpoint(locate_route_calls(spark, data_dir, calls))
-    routes = find_routes(located, read_network(spark, data_dir))
+    routes = find_routes(located, read_network(spark, data_dir, network_dir), least_costs)
     cost = F.col("total_cost")
     answers = located.join(routes.select("call_id", cost), "call_id", "left").select(
         "call_id",
@@ -79,10 +86,13 @@ def plan_routes(
     return publish(spark, output_dir, {"route_answers": answers}).read("route_answers")
 
 
-def route_steps(spark: SparkSession, data_dir: str, *, calls: DataFrame | None = None) -> DataFrame:
+def route_steps(
+    spark: SparkSession, data_dir: str, *, calls: DataFrame | None = None, network_dir: str | None = None
+) -> DataFrame:
     """List the least-cost path of every answerable route call, way by way, with the geometry to draw."""
     ways = read_table(spark, data_dir, "ways")
-    routes = find_routes(locate_route_calls(spark, data_dir, calls), read_network(spark, data_dir))
+    located = checkpoint(locate_route_calls(spark, data_dir, calls))
+    routes = find_routes(located, read_network(spark, data_dir, network_dir), shortest_paths)
     steps = materialize(
         routes.select("call_id", F.posexplode("steps"))
         .select("call_id", (F.col("pos") + 1).alias("step_no"), "col.*")

@@ -10,8 +10,6 @@ from campusworks.sources.tables import read_calls, read_table
 
 # What the teacher list shows in place of a note that the caller may not read.
 MASKED_NOTE = "*****"
-# The secret that a teacher has until they choose their own.
-INITIAL_TEACHER_SECRET = "aula-abierta"
 
 
 def unlock_student_notes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +30,7 @@ def unlock_student_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("call_id", "student_id", "verdict", note.alias("note"))
 
 
-def mask_teacher_notes(spark: SparkSession, data_dir: str, *, secret: str = INITIAL_TEACHER_SECRET) -> DataFrame:
+def mask_teacher_notes(spark: SparkSession, data_dir: str, *, secret: str) -> DataFrame:
     """List all teachers, with the note only where ``secret`` is theirs.
 
     The mask also stands where there is no note, so that it gives nothing away.

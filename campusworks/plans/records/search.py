@@ -5,7 +5,7 @@ default to a sample search, and return all pages unless one is asked for.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,27 +98,6 @@ class EnrollmentSearch:
         )
 
 
-SAMPLE_STUDENT_SEARCH = StudentSearch(
-    first_name="AR",
-    last_name="",
-    street_address="c_lle%villa",
-    balance="",
-    born_from="1990-01-01",
-    born_to="2006-12-31",
-    modified_from="2024-06-01",
-)
-SAMPLE_OPEN_RANGE_SEARCH = StudentSearch(
-    born_from="1995-01-01", modified_to="2024-09-01", birthday_fragment="-0", balance="0", open_ranges=True
-)
-SAMPLE_TEACHER_SEARCH = TeacherSearch(
-    teacher_id="", teacher_name="Ar", modified_from="2023-09-01", modified_to="2024-09-30"
-)
-SAMPLE_ENROLLMENT_SEARCHES = (
-    EnrollmentSearch("by_grade", grade=" 7.5 "),
-    EnrollmentSearch("by_time", modified_fragment=" 2024-0 ", page=3),
-)
-
-
 def student_listing(students: DataFrame, search: StudentSearch) -> DataFrame:
     """The matching students as lists and reports show them: dates as text, and nothing private."""
     return students.where(search.matches()).select(
@@ -133,7 +112,7 @@ def student_listing(students: DataFrame, search: StudentSearch) -> DataFrame:
 
 
 def search_students(
-    spark: SparkSession, data_dir: str, *, search: StudentSearch = SAMPLE_STUDENT_SEARCH, page: int | None = None
+    spark: SparkSession, data_dir: str, *, search: StudentSearch = StudentSearch(), page: int | None = None
 ) -> DataFrame:
     """Search students by any mix of text, balance and date criteria, in pages by id, with notes hidden."""
     listing = student_listing(read_table(spark, data_dir, "students"), search)
@@ -142,15 +121,15 @@ def search_students(
 
 
 def search_students_open_ranges(
-    spark: SparkSession, data_dir: str, *, search: StudentSearch = SAMPLE_OPEN_RANGE_SEARCH
+    spark: SparkSession, data_dir: str, *, search: StudentSearch = StudentSearch()
 ) -> DataFrame:
     """Select students for further processing: unpaged, with typed dates, by ranges that may be open."""
-    matches = read_table(spark, data_dir, "students").where(search.matches())
+    matches = read_table(spark, data_dir, "students").where(replace(search, open_ranges=True).matches())
     return matches.select("student_id", "first_name", "last_name", "birthday", "modified_at", "balance")
 
 
 def search_teachers(
-    spark: SparkSession, data_dir: str, *, search: TeacherSearch = SAMPLE_TEACHER_SEARCH, page: int | None = None
+    spark: SparkSession, data_dir: str, *, search: TeacherSearch = TeacherSearch(), page: int | None = None
 ) -> DataFrame:
     """Search teachers by id, a fragment of the name and when they were last modified, in pages by id."""
     shown = ["teacher_id", "teacher_name", "modified_at", "note"]
@@ -159,7 +138,7 @@ def search_teachers(
 
 
 def search_enrollments_page(
-    spark: SparkSession, data_dir: str, *, searches: Sequence[EnrollmentSearch] = SAMPLE_ENROLLMENT_SEARCHES
+    spark: SparkSession, data_dir: str, *, searches: Sequence[EnrollmentSearch] = (EnrollmentSearch("all"),)
 ) -> DataFrame:
     """Fetch one page of each enrollment search, by student and course, with the totals that a pager shows."""
     shown = ["student_id", "course_id", "modified_at", "grade"]

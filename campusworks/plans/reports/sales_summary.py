@@ -4,12 +4,17 @@ A fact has a ``time_key``, its day as the number yyyyMMdd, and three measures. A
 it was ``before`` and as it is ``after``: an insert has no ``before``, and a delete no ``after``.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType
 
 from campusworks.functions.numbers import from_hundredths, hundredths
-from campusworks.plans.reports.revenue import SALE_PRECISION, sales
+from campusworks.operators.changelog import DELETE, INSERT, UPDATE
+from campusworks.operators.joins import union_all
+from campusworks.operators.ordering import first_per_group
+from campusworks.plans.reports.revenue import sales
 from campusworks.sources.schemas import SALES_FACT, record
 from campusworks.sources.store import Release, Store
 from campusworks.sources.tables import read_table
@@ -20,31 +25,12 @@ SUMMARY = record(
 _MEASURES = SUMMARY.names[1:]
 _AMOUNTS = ("amount_sold", "amount_cost")
 
-# Order lines carry no cost, so units are valued at a standard one.
-STANDARD_UNIT_COST = 700
-# An order line with a larger price or quantity is taken for an error and is no fact.
-LARGEST_MEASURE = 1_000_000
-
 
 def time_key(day: Column) -> Column:
     """A day as the number yyyyMMdd."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def with_sales_fact(order_lines: DataFrame) -> DataFrame:
-    """The order lines that have a date and plausible measures, each with its ``fact``."""
-    units = F.col("l_quantity").try_cast("long")
-    plausible = (F.abs("l_extendedprice") <= LARGEST_MEASURE) & (F.abs("l_quantity") <= LARGEST_MEASURE)
-    values = {
-        "time_key": time_key(F.col("sale_date")),
-        "amount_sold": from_hundredths(F.col("cents"), SALE_PRECISION),
-        "units_sold": units,
-        "amount_cost": units * STANDARD_UNIT_COST,
-    }
-    fact = F.struct(*[values[field.name].cast(field.dataType).alias(field.name) for field in SALES_FACT])
-    return sales(order_lines.where(F.col("l_shipdate").isNotNull() & plausible)).withColumn("fact", fact)
-
-
 def _whole_number(fact: Column, measure: str) -> Column:
     """A fact's measure as a whole number, which sums much faster than a decimal; zero for no fact."""
     return F.coalesce(hundredths(fact[measure]) if measure in _AMOUNTS else fact[measure], F.lit(0))
@@ -66,13 +52,51 @@ def _summarize(entries: DataFrame) -> DataFrame:
     return totals.withColumns(amounts)
 
 
-def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the summary from all the facts: the amount sold, the units and their cost for each day."""
-    return _summarize(_entries(with_sales_fact(read_table(spark, data_dir, "lineitem")), F.col("fact")))
+def daily_sales_summary(spark: SparkSession, data_dir: str, *, unit_cost: Decimal) -> DataFrame:
+    """Compute the summary from all order lines: the amount sold, the whole units and their cost for each day.
+
+    Order lines carry no cost, so units are valued at ``unit_cost``. Lines without a date are summed under a
+    null key. A price or quantity that its column cannot hold, such as NaN, adds nothing.
+    """
+    units = F.coalesce(F.col("l_quantity").try_cast("long"), F.lit(0))
+    measures = [F.coalesce("cents", F.lit(0)), units, units * hundredths(F.lit(unit_cost))]
+    lines = sales(read_table(spark, data_dir, "lineitem"))
+    return _summarize(lines.select(time_key(F.col("sale_date")), *measures).toDF(*SUMMARY.names))
+
+
+def shop_sales_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each day how far the sum of the shops' changes is from the sum of their sales as they now stand.
+
+    The first is what ``stream_shop_sales`` keeps. The second takes each sale's latest image, so it is also
+    right where changes were lost or a sale moved to another day. Returns the second, and the ``*_drift``
+    by which the first exceeds it.
+    """
+    feed = read_table(spark, data_dir, "sales_changes")
+    latest = first_per_group(feed, ["sale_id"], [F.desc("changed_at"), F.desc("sale_change_id")])
+    standing = _entries(as_fact_changes(latest).where(F.col("after").isNotNull()), F.col("after"))
+    kept = _differences(as_fact_changes(feed).distinct().where(_is_summed()))
+    drifts = {name: f"{name}_drift" for name in _MEASURES}
+    owed = standing.withColumns({drift: -F.col(name) for name, drift in drifts.items()})
+    entries = union_all([owed, kept.withColumnsRenamed(drifts)]).fillna(0, _MEASURES)
+    totals = entries.groupBy("time_key").sum(*owed.columns[1:]).toDF(*owed.columns)
+    amounts = {column: SUMMARY[name].dataType.precision for name in _AMOUNTS for column in (name, drifts[name])}
+    return totals.withColumns({column: from_hundredths(F.col(column), digits) for column, digits in amounts.items()})
+
+
+def as_fact_changes(feed: DataFrame) -> DataFrame:
+    """Rows of ``sales_changes`` with their id, their time, and those images that their operation calls for."""
+    before = F.when(F.col("op").isin(UPDATE, DELETE), F.col("before_image").cast(SALES_FACT))
+    after = F.when(F.col("op").isin(INSERT, UPDATE), F.col("after_image").cast(SALES_FACT))
+    return feed.select("sale_change_id", "changed_at", before.alias("before"), after.alias("after"))
+
+
+def _is_summed() -> Column:
+    return F.coalesce("before", "after").isNotNull() & ~_moves_to_another_day()
 
 
 def _moves_to_another_day() -> Column:
-    return F.coalesce(F.col("before.time_key") != F.col("after.time_key"), F.lit(False))
+    is_update = F.col("before").isNotNull() & F.col("after").isNotNull()
+    return is_update & ~F.equal_null("before.time_key", "after.time_key")
 
 
 def add_fact_changes(release: Release, changes: DataFrame) -> None:
@@ -85,7 +109,7 @@ def add_fact_changes(release: Release, changes: DataFrame) -> None:
     release.append("rejected_fact_changes", changes.where(_moves_to_another_day()))
     release.create("sales_summary", SUMMARY)
     so_far = _entries(release.read("sales_summary"), F.struct(SUMMARY.names))
-    release.replace("sales_summary", _summarize(so_far.union(_differences(changes.where(~_moves_to_another_day())))))
+    release.replace("sales_summary", _summarize(so_far.union(_differences(changes.where(_is_summed())))))
 
 
 def apply_fact_changes(store: Store, changes: DataFrame, batch_id: int) -> DataFrame:

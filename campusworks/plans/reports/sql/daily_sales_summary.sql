@@ -1,7 +1,6 @@
 SELECT strftime(l_shipdate, '%Y%m%d')::INTEGER AS time_key,
-       sum(l_extendedprice::VARCHAR::DECIMAL(12, 2))::DECIMAL(15, 2) AS amount_sold,
-       sum(trunc(l_quantity))::BIGINT AS units_sold,
-       (sum(trunc(l_quantity)) * 700)::DECIMAL(15, 2) AS amount_cost
+       coalesce(sum(try_cast(l_extendedprice::VARCHAR AS DECIMAL(12, 2))), 0)::DECIMAL(15, 2) AS amount_sold,
+       coalesce(sum(try_cast(trunc(l_quantity) AS BIGINT)), 0)::BIGINT AS units_sold,
+       (units_sold * 700)::DECIMAL(15, 2) AS amount_cost
 FROM lineitem
-WHERE l_shipdate IS NOT NULL AND abs(l_extendedprice) <= 1e6 AND abs(l_quantity) <= 1e6
-GROUP BY ALL
+GROUP BY 1

@@ -72,17 +72,8 @@ class EmployeeSearch:
         )
 
 
-SAMPLE_EMPLOYEE_SEARCHES = (
-    EmployeeSearch("words", department_words="BECAS alumno"),
-    EmployeeSearch("exact", age=32),
-    EmployeeSearch("range", min_age=28, max_age=35),
-    EmployeeSearch("wildcard", name_wildcard="L*"),
-    EmployeeSearch("combined", min_age=31, excluded_department="Secretaría"),
-)
-
-
 def search_employees(
-    spark: SparkSession, data_dir: str, *, searches: Sequence[EmployeeSearch] = SAMPLE_EMPLOYEE_SEARCHES
+    spark: SparkSession, data_dir: str, *, searches: Sequence[EmployeeSearch] = (EmployeeSearch("all"),)
 ) -> DataFrame:
     """Answer several searches of the staff documents in one pass: a row per search and document found."""
     hits = F.explode(all_labels({search.name: search.matches() for search in searches})).alias("search_name")

@@ -33,6 +33,8 @@ POINT = record(lon=DOUBLE, lat=DOUBLE)
 SALES_FACT = record(
     time_key=INTEGER, amount_sold=DecimalType(12, 2), units_sold=LongType(), amount_cost=DecimalType(12, 2)
 )
+# The shops' feed states a fact with narrower units.
+SALE_IMAGE = record(**{field.name: field.dataType for field in SALES_FACT} | {"units_sold": INTEGER})
 
 # Longest name or address that the school's tables accept, in code points.
 MAX_TEXT_LENGTH = 255
@@ -169,7 +171,16 @@ SCHEMAS = {
         l_shipdate=TimestampNTZType(),
     ),
     "part": record(p_partkey=ID, p_type=TEXT),
-    "fact_changes": record(before=SALES_FACT, after=SALES_FACT),
+    "sales_changes": record(
+        sale_change_id=ID,
+        changed_at=INSTANT,
+        op=TEXT,
+        sale_id=ID,
+        product_key=ID,
+        store_key=ID,
+        before_image=SALE_IMAGE,
+        after_image=SALE_IMAGE,
+    ),
 }
 
 # The tables of records, parents before their children.

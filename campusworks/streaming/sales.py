@@ -2,19 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campusworks.plans.reports.sales_summary import SUMMARY, add_fact_changes
-from campusworks.sources.store import Store
-from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_to_store
+from campusworks.operators.joins import without_known
+from campusworks.plans.reports.sales_summary import SUMMARY, add_fact_changes, as_fact_changes
+from campusworks.sources.scratch import materialize
+from campusworks.sources.store import Release, Store
+from campusworks.streaming.runner import CATCH_UP, ApplyBatch, Pace, read_feed, stream_to_store
 
 
-def stream_fact_changes(spark: SparkSession, data_dir: str, *, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep the stored daily sales summary current from the feed ``fact_changes``, and return it."""
-    return follow_fact_changes(read_feed(spark, data_dir, "fact_changes", pace), Store(spark, output_dir), pace)
+def stream_shop_sales(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep the stored daily sales summary current from the shops' feed ``sales_changes``, and return it.
+
+    Changes may come in any order, and one that is delivered again counts once, in whichever batch it comes.
+    """
+
+    def add_first_deliveries(release: Release, batch: DataFrame) -> None:
+        key = ["sale_change_id"]
+        release.create("seen_sale_changes", batch.select(key).schema)
+        fresh = materialize(without_known(batch.distinct(), release.read("seen_sale_changes"), key))
+        release.append("seen_sale_changes", fresh.select(key))
+        add_fact_changes(release, fresh)
+
+    changes = as_fact_changes(read_feed(spark, data_dir, "sales_changes", pace))
+    return _follow(changes, Store(spark, output_dir), add_first_deliveries, pace)
 
 
 def follow_fact_changes(changes: DataFrame, store: Store, pace: Pace = CATCH_UP) -> DataFrame:
     """Add streaming fact changes, which may come in any order, to the stored summary, and return it."""
+    return _follow(changes, store, add_fact_changes, pace)
+
+
+def _follow(changes: DataFrame, store: Store, add_batch: ApplyBatch, pace: Pace) -> DataFrame:
     with store.release() as release:
         release.create("sales_summary", SUMMARY)
-    stream_to_store(changes, store, "streamed_fact_changes", add_fact_changes, pace)
+    stream_to_store(changes, store, "streamed_fact_changes", add_batch, pace)
     return store.read("sales_summary")

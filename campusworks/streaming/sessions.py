@@ -5,12 +5,10 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusworks.functions.criteria import instants_between
 from campusworks.functions.dates import InstantLike, as_instant, instant
 from campusworks.functions.labels import first_label
 from campusworks.operators.joins import rows_matching
 from campusworks.plans.logs.request_log import request_time
-from campusworks.plans.term import TERM_CLOSE
 from campusworks.sources.scratch import materialize
 from campusworks.sources.store import Release, Store
 from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_to_store
@@ -39,30 +37,42 @@ def stream_session_states(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: InstantLike | None = TERM_CLOSE,
+    as_of: InstantLike | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the stored sessions current from logins and logouts, and return their states.
 
-    A session stores only its latest login and its latest logout, so events may arrive in any order.
-    Events after ``as_of`` are passed over for good. For a live table give none: then all events count
-    and the states are those at the end of the run.
+    ``sessions`` holds each session's latest login and logout, so events may arrive in any order. The states
+    are those at ``as_of``, by default the end of the run. It has no effect on what is stored: every event is
+    kept in ``session_events``, from which sessions that went on after that instant are worked out again.
     """
     turn = F.struct(request_time().alias("ts"), "request_id")
     events = (
         read_feed(spark, data_dir, "web_requests", pace)
-        .where(F.col("auth_event").isin(*_EVENTS) & instants_between(request_time(), None, as_of))
+        .where(F.col("auth_event").isin(*_EVENTS))
         .dropna(subset=_KEY)
         .select(*_KEY, *[F.when(F.col("auth_event") == name, turn).alias(name) for name in _EVENTS])
     )
 
     def add_batch(release: Release, batch: DataFrame) -> None:
         known = rows_matching(release.read("sessions"), batch, _KEY)
-        latest = batch.unionByName(known).groupBy(_KEY).agg(*[F.max(name).alias(name) for name in _EVENTS])
-        release.merge("sessions", latest, _KEY)
+        release.merge("sessions", _latest(batch.unionByName(known)), _KEY)
+        release.append("session_events", batch)
 
     store = Store(spark, output_dir)
     with store.release() as release:
         release.create("sessions", events.schema)
+        release.create("session_events", events.schema)
     stream_to_store(events, store, "sessions", add_batch, pace)
-    return session_states(store.read("sessions"), as_of or datetime.now(timezone.utc))
+    as_of = as_of or datetime.now(timezone.utc)
+    return session_states(_sessions_at(store, as_of), as_of)
+
+
+def _latest(events: DataFrame) -> DataFrame:
+    return events.groupBy(_KEY).agg(*[F.max(name).alias(name) for name in _EVENTS])
+
+
+def _sessions_at(store: Store, as_of: InstantLike) -> DataFrame:
+    sessions, by_then = store.read("sessions"), F.greatest("login.ts", "logout.ts") <= instant(as_of)
+    earlier = store.read("session_events").where(by_then).join(sessions.where(~by_then), _KEY, "left_semi")
+    return sessions.where(by_then).unionByName(_latest(earlier))

@@ -9,6 +9,7 @@ import math
 import random
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
+from decimal import Decimal
 
 from tests.support.data import deliver, spot
 
@@ -126,6 +127,7 @@ def build_awkward_school(data_dir: str, seed: int = 1) -> str:
         upload_rows=_upload_rows(deal),
         ways=_ways(deal),
         lineitem=_order_lines(deal),
+        sales_changes=_sales_changes(deal),
         part=[{"p_type": kind} for kind in ("PROMO", "promo", "SMALL", None)],
     )
 
@@ -268,3 +270,11 @@ def _order_lines(deal: Dealer) -> list[dict]:
         l_linestatus=[None, "O", "F"],
         l_shipdate=[None, datetime(1969, 12, 31, 23, 59), datetime(2024, 2, 29), datetime(2024, 3, 10, 2, 30)],
     )
+
+
+def _sales_changes(deal: Dealer) -> list[dict]:
+    amounts = [None, Decimal("-0.01"), Decimal("9999999999.99")]
+    measures = {"amount_sold": amounts, "units_sold": [None, 2**31 - 1], "amount_cost": amounts}
+    images = deal.rows(12, time_key=[None, 1, 2], **measures)
+    sides = dict.fromkeys(["before_image", "after_image"], [None, None, *images])
+    return deal.feed("sale_change_id", 120, changed_at=MOMENTS, op="IUDx", sale_id=range(30), **sides)

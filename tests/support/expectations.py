@@ -6,6 +6,7 @@ import json
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable
+from datetime import datetime, timezone
 from urllib.parse import parse_qsl
 
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from campusworks.plain_sql import statements
 from tests.support import serial
 from tests.support.brute_maps import Roads, coordinates, geodesic, is_valid, pairs_within, wkt_points
-from tests.support.compare import assert_matches_sql, assert_rows, rows
+from tests.support.compare import assert_matches_sql, assert_rows, rows, run_sql
 from tests.support.data import by_id, load, spot
 
 Check = Callable[[DataFrame, str], None]
@@ -54,6 +55,39 @@ def stream_account_settlement(result, data_dir):
     assert_rows(result, serial.Bank(data_dir, ["transfer", "enroll"]).accounts())
 
 
+def _imported_students(data_dir):
+    return run_sql(statements()["import_students"], data_dir).to_pylist()
+
+
+@check
+def post_payments_to_records(result, data_dir):
+    bank = serial.Bank(data_dir, ["transfer", "enroll"], datetime(2024, 12, 1, tzinfo=timezone.utc), limit=10**8)
+    written = [row for row in _imported_students(data_dir) if row["outcome"] != "kept"]
+    bank.balance |= {row["student_id"]: row["balance"] for row in written}
+    bank.serve(bank.waiting)
+    taken, sizes = (Counter(pair[side] for pair in bank.enrolled) for side in (0, 1))
+    students = [("students", key, balance, None, taken[key]) for key, balance in bank.balance.items()]
+    courses = [("courses", key, None, course["seats"], sizes[key]) for key, course in bank.courses.items()]
+    assert_rows(result, students + courses)
+
+
+@check
+def audit_record_maintenance(result, data_dir):
+    expected, seen = [], Counter()
+    entries = serial.maintenance_entries(data_dir, _imported_students(data_dir))
+    for stage, entity, op, row in sorted(entries, key=lambda entry: -entry[0]):
+        record, stamp = (entity, row[f"{entity}_id"]), datetime(2025, 1, 1, stage - 1, tzinfo=timezone.utc)
+        seen[record] += 1
+        values = map(row.get, ("student_id", "course_id", "last_name", "balance", "grade"))
+        expected.append((stage, *record, op, stamp, "registrar", *values, seen[record]))
+    assert_rows(result, expected)
+
+
+@check
+def apply_teacher_and_course_changes(result, data_dir):
+    assert_rows(result, serial.staffing_verdicts(data_dir))
+
+
 @check
 def apply_student_changes(result, data_dir):
     assert_rows(result, serial.changed_students(data_dir))
@@ -101,7 +135,11 @@ def unlock_student_notes(result, data_dir):
 
     calls = load(data_dir, "service_calls", service="unlock")
     assert_rows(result.drop("note"), [(call["call_id"], call["student_id"], verdict(call)) for call in calls])
-    for _, student, outcome, note in rows(result.where("note IS NOT NULL")):
+    opened = rows(result.where("note IS NOT NULL"))
+    ciphers = [students[call["student_id"]]["note_cipher"] for call in calls if verdict(call) == "ok"]
+    sealed = [cipher for cipher in ciphers if cipher and len(cipher) > 40]
+    assert len(opened) >= len(sealed) // 2, "only a few notes are damaged"
+    for _, student, outcome, note in opened:
         assert outcome == "ok" and len(note.encode()) == len(students[student]["note_cipher"]) - 28
 
 

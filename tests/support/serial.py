@@ -1,23 +1,35 @@
 """One-row-at-a-time versions of the jobs whose results depend on order, to compare the real ones with."""
 
+import math
 from collections import defaultdict
 from collections.abc import Collection
+from datetime import datetime, timezone
 from decimal import ROUND_HALF_UP, Decimal
 
 from tests.support.data import by_id, load
 
+_NEVER = datetime.max.replace(tzinfo=timezone.utc)
+
 
 class Bank:
     """Serves transfer and enrollment calls one after the other."""
 
-    def __init__(self, data_dir: str, services: Collection[str]) -> None:
+    def __init__(
+        self, data_dir: str, services: Collection[str], before: datetime = _NEVER, limit: float = math.inf
+    ) -> None:
         self.balance = {key: row["balance"] for key, row in by_id(data_dir, "students").items()}
         self.courses = by_id(data_dir, "courses")
         self.enrolled = {(row["student_id"], row["course_id"]) for row in load(data_dir, "enrollments")}
-        self.flows = defaultdict(int)
-        calls = sorted(load(data_dir, "service_calls"), key=lambda call: (call["called_at"], call["call_id"]))
+        self.flows, self.limit = defaultdict(int), limit
+        calls = [call for call in load(data_dir, "service_calls") if call["service"] in services]
+        self.waiting = [call for call in calls if call["called_at"] >= before]
+        self.serve([call for call in calls if call["called_at"] < before])
+
+    def serve(self, calls: list[dict]) -> None:
+        """Serve these calls in order of time, and keep their verdicts."""
+        calls = sorted(calls, key=lambda call: (call["called_at"], call["call_id"]))
         serve = {"transfer": self._transfer, "enroll": self._enroll}
-        outcomes = [(call["call_id"], serve[call["service"]](call)) for call in calls if call["service"] in services]
+        outcomes = [(call["call_id"], serve[call["service"]](call)) for call in calls]
         self.verdicts = [
             (call_id, outcome, None, None) if isinstance(outcome, str) else (call_id, "accepted", *outcome)
             for call_id, outcome in outcomes
@@ -40,6 +52,8 @@ class Bank:
             return "bad_amount"
         if self.balance[payer] < amount:
             return "low_balance"
+        if payer != payee and self.balance[payee] + amount >= self.limit:
+            return "balance_limit"
         self.balance[payer] -= amount
         self.balance[payee] += amount
         self.flows[payer, "sent"] += amount
@@ -63,6 +77,8 @@ class Bank:
             return "no_seat"
         if pair in self.enrolled:
             return "already_enrolled"
+        if self.balance[student] - course["price"] >= self.limit:
+            return "balance_limit"
         self.enrolled.add(pair)
         self.balance[student] -= course["price"]
         self.flows[student, "fees"] += course["price"]
@@ -136,3 +152,61 @@ def changed_grade_summary(data_dir: str) -> list[tuple]:
         return (sum(given) / len(given)).quantize(Decimal("0.01"), ROUND_HALF_UP) if given else None
 
     return [(student, mean(values), len(values)) for student, values in grades.items()]
+
+
+def staffing_verdicts(data_dir: str) -> list[tuple]:
+    """The verdict on each change of a teacher or a course, with the record's name and teacher if it applied."""
+    tables = {
+        entity: {key: (row[f"{entity}_name"], row["teacher_id"]) for key, row in by_id(data_dir, f"{entity}s").items()}
+        for entity in ("teacher", "course")
+    }
+
+    def apply(entity: str, op: str, key: int | None, name: str | None, teacher: int | None) -> tuple:
+        table = tables[entity]
+        if op not in ("I", "U", "D") or key is None or (op != "D" and (name is None or len(name) > 255)):
+            return "bad_change", None, None
+        if (op == "I") == (key in table):
+            return "key_exists" if op == "I" else "not_found", None, None
+        if entity == "course" and op != "D" and teacher not in (None, *tables["teacher"]):
+            return "unknown_teacher", None, None
+        if entity == "teacher" and op == "D" and any(holder == key for _, holder in tables["course"].values()):
+            return "has_courses", None, None
+        if op == "D":
+            return "applied", *table.pop(key)
+        table[key] = name, teacher
+        return "applied", name, teacher
+
+    changes, verdicts = _changes(data_dir, "teacher") + _changes(data_dir, "course"), []
+    for change in sorted(changes, key=lambda change: (change["stamp"], change["change_id"])):
+        asked = change["entity"], change["op"], change[change["entity"] + "_id"]
+        verdicts.append((change["change_id"], *asked, *apply(*asked, change["record_name"], change["teacher_id"])))
+    return verdicts
+
+
+def maintenance_entries(data_dir: str, imported: list[dict]) -> list[tuple]:
+    """Stage, entity, operation and record for all that the import, the renumbering and the deletes touch."""
+    students, enrollments = {row["student_id"]: row for row in imported}, load(data_dir, "enrollments")
+    entries = [(1, "student", row["outcome"][0].upper(), row) for row in imported if row["outcome"] != "kept"]
+
+    wishes, holders = {}, {}
+    calls = load(data_dir, "service_calls", service="renumber")
+    for call in sorted(calls, key=lambda call: (call["called_at"], call["call_id"])):
+        if call["student_id"] in students and call["other_student_id"] not in (None, *students):
+            wishes.setdefault(call["student_id"], call["other_student_id"])
+    new_ids = {old: new for old, new in wishes.items() if holders.setdefault(new, old) == old}
+
+    present = {"student": {new_ids.get(key, key) for key in students}, "course": by_id(data_dir, "courses")}
+    doomed = {
+        (f"{entity}_id", change[f"{entity}_id"])
+        for entity in ("student", "course")
+        for change in _changes(data_dir, entity, f"{entity}_id")
+        if change["op"] == "D" and change[f"{entity}_id"] in present[entity]
+    }
+    for entity, records in (("student", imported), ("enrollment", enrollments), ("course", load(data_dir, "courses"))):
+        for row in records:
+            if row.get("student_id") in new_ids:
+                row = row | {"student_id": new_ids[row["student_id"]]}
+                entries.append((2, entity, "U", row))
+            if any((key, row.get(key)) in doomed for key in ("student_id", "course_id")):
+                entries.append((3, entity, "D", row))
+    return entries

@@ -25,7 +25,8 @@ from tests.support.data import deliver
     ],
 )
 def test_options_take_the_types_of_the_parameters(job, option, text, value):
-    arguments = build_parser().parse_args([job, "data", "--" + option.replace("_", "-"), text])
+    required = ["--statement", "SELECT :min_price"] if job == "adhoc_sql_to_json" else []
+    arguments = build_parser().parse_args([job, "data", *required, "--" + option.replace("_", "-"), text])
     assert getattr(arguments, option) == value
 
 

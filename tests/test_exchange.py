@@ -13,7 +13,6 @@ from campusworks.plans.exchange.adhoc import adhoc_sql_to_json
 from campusworks.plans.exchange.bulk_load import load_school_tables
 from campusworks.plans.exchange.exports import export_students_csv, export_teacher_and_course_reports
 from campusworks.plans.exchange.imports import import_courses, import_students, validate_student_uploads
-from campusworks.plans.records.search import StudentSearch
 from campusworks.sources.formats import write_files
 from campusworks.sources.store import Store
 from tests.support.compare import assert_rows
@@ -89,11 +88,11 @@ def test_one_bad_course_row_keeps_its_whole_file_out(spark, data_dir, output_dir
 def test_an_export_is_ordinary_csv_in_order_of_id_and_a_rerun_replaces_it(spark, data_dir, output_dir):
     address = ' "A",\\\n1 '
     deliver(data_dir, students=[{"student_id": -number, "street_address": address} for number in range(40)])
-    assert export_students_csv(spark, data_dir, output_dir=output_dir, search=StudentSearch(), row_limit=3).count() == 3
-    export_students_csv(spark, data_dir, output_dir=output_dir, search=StudentSearch())
+    assert export_students_csv(spark, data_dir, output_dir=output_dir).count() == 40
+    export_students_csv(spark, data_dir, output_dir=output_dir)
 
-    [folder], exported = Store(spark, output_dir).folders("students_report"), []
-    for path in sorted(Path(folder).glob("*.csv")):
+    exported = []
+    for path in sorted(Path(output_dir, "students_report").rglob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
             exported += [(row["student_id"], row["street_address"], row["balance"]) for row in csv.DictReader(file)]
     assert exported == [(str(number), address, "0.00") for number in range(-39, 1)]
@@ -110,6 +109,23 @@ def test_a_parameter_cannot_alter_the_statement_and_null_fields_are_written(spar
     deliver(data_dir, teachers=[{}, {"teacher_name": attempt}])
     statement = "SELECT teacher_id, note FROM teachers WHERE teacher_name = :name"
     adhoc_sql_to_json(spark, data_dir, output_dir=output_dir, statement=statement, parameters={"name": attempt})
-    [folder] = Store(spark, output_dir).folders("query_result")
-    lines = [line for path in Path(folder).glob("*.json") for line in path.read_text().splitlines()]
+    lines = [line for path in Path(output_dir, "query_result").glob("*.json") for line in path.read_text().splitlines()]
     assert list(map(json.loads, lines)) == [{"teacher_id": 2, "note": None}]
+
+
+def test_uploads_may_have_windows_line_ends(spark, data_dir, tmp_path):
+    deliver(data_dir, courses=[])
+    uploads = as_table("upload_rows", [COURSE_ROW | {"seats": "8"}])
+    (folder := tmp_path / "uploads").mkdir()
+    with (folder / "rows.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([uploads.column_names, uploads.to_pylist()[0].values()])
+    outcomes = import_courses(spark, data_dir, uploads_dir=str(folder), uploads_format="csv")
+    assert_rows(outcomes, [(1, 1, "loaded", 1, "Canto", None, 8)])
+
+
+def test_a_retry_imports_nothing_again(spark, data_dir, output_dir):
+    deliver(data_dir, students=[], courses=[], upload_rows=[STUDENT_ROW, COURSE_ROW])
+    for job in (import_students, import_courses) * 2:
+        job(spark, data_dir, output_dir=output_dir)
+    store = Store(spark, output_dir)
+    assert [store.read(name).count() for name in ("students", "courses", "maintenance_audit")] == [1, 1, 1]

@@ -3,7 +3,7 @@
 import pytest
 
 from campusworks.plans.maps.distances import register_places_near
-from campusworks.plans.maps.locations import append_with_locations, update_locations
+from campusworks.plans.maps.locations import append_with_locations, export_map_layers, update_locations
 from campusworks.plans.maps.roads import build_road_topology, load_way_geometry
 from campusworks.plans.maps.routes import plan_routes
 from campusworks.sources.store import Store, publish
@@ -30,13 +30,14 @@ def test_unusable_geometry_is_set_aside(spark, data_dir, output_dir):
     assert_rows(store.read("road_vertices"), [(1, spot(0, 0)), (2, spot(0.001, 0)), (3, spot(0.001, 0.001))])
 
 
-def test_given_calls_are_routed_over_the_published_network(spark, data_dir):
+def test_given_calls_are_routed_over_a_published_network_only_when_asked_to(spark, data_dir):
     homes, places = [{"geom": spot(-3, -3)}], [{"geom": spot(0.001, 0.0012)}]
     deliver(data_dir, ways=TRIANGLE, students=homes, places=places, teachers=[], courses=[])
     build_road_topology(spark, data_dir, output_dir=data_dir)
     deliver(data_dir, ways=[TRIANGLE[2] | {"way_id": 9, "forward_cost": 1.0}])
     calls = spark.createDataFrame(as_table("service_calls", [{"student_id": 1, "place_id": 1}]))
-    assert_rows(plan_routes(spark, data_dir, calls=calls), [(1, "ok", 90.0, 2)])
+    assert_rows(plan_routes(spark, data_dir, calls=calls, network_dir=data_dir), [(1, "ok", 90.0, 2)])
+    assert_rows(plan_routes(spark, data_dir, calls=calls), [(1, "ok", 1.0, 1)])
 
 
 def test_moving_records_twice_changes_nothing_more(spark, data_dir):
@@ -65,3 +66,10 @@ def test_sql_users_can_search_around_one_point(spark, data_dir, arguments, radiu
     found = dict(rows(spark.sql(f"SELECT place_id, distance_m FROM places_near({arguments})")))
     expected = pairs_within([(0, spot(180, 0), radius)], list(enumerate(points, 1)))
     assert found == pytest.approx({place: distance for (_, place), distance in expected.items()})
+
+
+def test_the_layer_of_places_has_their_address_and_description(spark, data_dir, output_dir):
+    deliver(data_dir, places=[{"address": "Calle 9", "description": "Open late"}], students=[], teachers=[], courses=[])
+    export_map_layers(spark, data_dir, output_dir=output_dir)
+    layer = spark.read.json(f"{output_dir}/layer_places")
+    assert_rows(layer.select("address", "description"), [("Calle 9", "Open late")])

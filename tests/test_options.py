@@ -1,20 +1,23 @@
 """Searches and reports with other parameters than their defaults."""
 
 from collections import Counter
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from campusworks.plans.audit.trails import search_audit_trails
 from campusworks.plans.enrollment.assignment import assign_courses_round_robin, sample_course_rosters
+from campusworks.plans.enrollment.students import age_load_correlation
 from campusworks.plans.logs.search import search_logs_page
 from campusworks.plans.logs.traffic import activity_analysis
 from campusworks.plans.records.catalog import course_catalog
 from campusworks.plans.records.search import StudentSearch, search_students
 from campusworks.plans.reports.grades import student_grade_bands
 from campusworks.plans.reports.revenue import revenue_pivot
-from campusworks.plans.reports.sales_summary import apply_fact_changes
-from campusworks.sources.schemas import SCHEMAS
+from campusworks.plans.reports.sales_summary import apply_fact_changes, daily_sales_summary
+from campusworks.session import setting
+from campusworks.sources.schemas import SALES_FACT, record
 from campusworks.sources.store import Store
 from tests.support.compare import assert_rows, rows
 from tests.support.data import at, deliver, frame
@@ -53,7 +56,7 @@ def test_one_trail_can_be_searched_and_paged_alone(spark, data_dir):
 
 def test_a_log_search_without_criteria_pages_through_everything(spark, data_dir):
     deliver(data_dir, web_requests=[{"event_time": at(minute)} for minute in range(5)])
-    page = search_logs_page(spark, data_dir, user=None, path="", first_day=None, last_day=None, page=2, size=3)
+    page = search_logs_page(spark, data_dir, page=2, size=3)
     assert_rows(page.select("row_no", "request_id", "total_rows", "page_count"), [(4, 2, 5, 2), (5, 1, 5, 2)])
 
 
@@ -85,7 +88,7 @@ def test_the_sales_summary_follows_its_changes_and_ignores_a_retry(spark, output
         return time_key, Decimal(sold), units, Decimal(cost)
 
     def apply(batch_id, *changes):
-        batch = frame(spark, SCHEMAS["fact_changes"].toDDL(), changes)
+        batch = frame(spark, record(before=SALES_FACT, after=SALES_FACT).toDDL(), changes)
         return apply_fact_changes(Store(spark, output_dir), batch, batch_id)
 
     small, large, other = fact(1, "12.50", 2, 9), fact(1, 30, 4, 21), fact(2, 7, 1, 3)
@@ -113,3 +116,26 @@ def test_every_student_is_drawn_about_equally_often(spark, data_dir):
     deliver(data_dir, students=[{}] * 200, courses=[{}] * 2000)
     draws = Counter(student for _, _, student in rows(sample_course_rosters(spark, data_dir)))
     assert [draws[student] for student in range(1, 201)] == pytest.approx([500] * 200, rel=0.2)
+
+
+@pytest.mark.parametrize("user, requests", [("1", [1, 2]), ("01", [3]), ("anonimo", [4, 5])])
+def test_a_search_by_user_alone_finds_all_their_requests(spark, data_dir, user, requests):
+    senders = [(1, "anonimo"), (None, "1"), (None, "01"), (None, None), (None, "anonimo")]
+    deliver(data_dir, web_requests=[{"student_id": student, "header_user": named} for student, named in senders])
+    assert_rows(search_logs_page(spark, data_dir, user=user).select("request_id"), zip(requests))
+
+
+def test_a_very_large_sale_is_summed(spark, data_dir):
+    sale = {"l_shipdate": datetime(2024, 3, 9), "l_extendedprice": 2_500_000.005, "l_quantity": 3_000_000.9}
+    deliver(data_dir, lineitem=[sale])
+    summary = daily_sales_summary(spark, data_dir, unit_cost=Decimal("0.50"))
+    assert_rows(summary, [(20240309, Decimal("2500000.01"), 3_000_000, 1_500_000)])
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_equal_ages_give_no_correlation_however_they_are_partitioned(spark, data_dir):
+    enrollments = [{"student_id": key, "course_id": course} for key in range(1, 3001) for course in range(key % 7)]
+    deliver(data_dir, students=[{"birthday": date(2009, 6, 1)}] * 3000, enrollments=enrollments)
+    for partitions in ("3", "5", "11"):
+        with setting(spark, "spark.sql.shuffle.partitions", partitions):
+            assert age_load_correlation(spark, data_dir).first()["correlation"] is None

@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from campusworks.jobs import JOBS
+from campusworks.plans.maps.distances import register_places_near
+from tests.support.options import run_job
 
 
 def plan_of(df):
@@ -15,6 +16,10 @@ def plan_of(df):
     return text.getvalue()
 
 
+def _unpaged(rows, *_):
+    return rows.selectExpr("*", "1 AS page_no", "0 AS total_rows")
+
+
 @pytest.mark.parametrize(
     "name, pushed",
     [
@@ -23,24 +28,36 @@ def plan_of(df):
         ("search_activity", ["EqualTo(actor", "GreaterThanOrEqual(stamp", "LessThan(stamp"]),
         ("search_logs_page", ["GreaterThanOrEqual(event_time", "LessThan(arrived_at"]),
         ("search_enrollments_page", ["EqualTo(grade"]),
+        ("slow_users", ["GreaterThan(elapsed_us"]),
+        ("search_audit_trails", ["In(entity"]),
         ("unlock_student_notes", ["EqualTo(service"]),
     ],
 )
-def test_criteria_reach_the_file_scan(spark, sample_dir, name, pushed):
-    filters = " ".join(re.findall(r"PushedFilters: .*", plan_of(JOBS[name](spark, sample_dir))))
+def test_criteria_reach_the_file_scan(spark, sample_dir, monkeypatch, name, pushed):
+    monkeypatch.setattr("campusworks.plans.audit.trails.paginate_per_group", _unpaged)
+    monkeypatch.setattr("campusworks.plans.audit.trails.checkpoint", lambda rows: rows)
+    filters = " ".join(re.findall(r"PushedFilters: .*", plan_of(run_job(name, spark, sample_dir))))
     assert [criterion for criterion in pushed if criterion not in filters] == []
 
 
 def test_a_log_report_reads_only_the_columns_that_it_uses(spark, sample_dir):
-    [columns] = re.findall(r"ReadSchema: struct<(.*)>", plan_of(JOBS["slow_users"](spark, sample_dir)))
+    [columns] = re.findall(r"ReadSchema: struct<(.*)>", plan_of(run_job("slow_users", spark, sample_dir)))
     assert columns == "student_id:bigint,header_user:string,url_path:string,elapsed_us:bigint"
 
 
 @pytest.mark.parametrize("name", ["recent_user_logs", "recent_changes", "parse_request_parameters"])
 def test_groups_are_trimmed_before_they_are_shuffled(spark, sample_dir, name):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, sample_dir)))
+    assert re.search(r"row_number\(\), \d+, Partial", plan_of(run_job(name, spark, sample_dir)))
 
 
 @pytest.mark.parametrize("name", ["services_near_students", "teachers_sharing_students", "enrollment_indicators"])
 def test_pairs_and_totals_need_neither_a_cross_join_nor_python(spark, sample_dir, name):
-    assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(JOBS[name](spark, sample_dir)))
+    assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(run_job(name, spark, sample_dir)))
+
+
+def test_one_user_and_a_band_of_latitudes_reach_the_file_scan(spark, sample_dir):
+    by_user = run_job("recent_user_logs", spark, sample_dir, user="7")
+    assert re.search(r"PushedFilters: .*EqualTo\(student_id,7\)", plan_of(by_user))
+    register_places_near(spark, sample_dir)
+    around = spark.sql("SELECT * FROM places_near(39.6, 0)")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(geom.lat.*LessThanOrEqual\(geom.lat", plan_of(around))

@@ -12,31 +12,31 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from campusworks.jobs import JOBS
 from campusworks.plans.logs.traffic import slow_users
 from campusworks.sources.formats import write_files
-from campusworks.sources.schemas import SCHOOL_TABLES, id_column
+from campusworks.sources.schemas import SCHOOL_TABLES
 from campusworks.sources.store import Store
 from campusworks.streaming.requests import ingest_logs_through_outages, ingest_request_logs, stream_daily_requests
 from campusworks.streaming.runner import Pace
-from campusworks.streaming.sales import stream_fact_changes
+from campusworks.streaming.sales import stream_shop_sales
 from tests.support.awkward import build_awkward_school
 from tests.support.compare import assert_rows
 from tests.support.data import at, deliver, load
 from tests.support.expectations import assert_expected
+from tests.support.options import run_job
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
-# Each stream's feed, and the time column in whose order it must be delivered if it has to be at all.
 FEEDS = {
-    "ingest_request_logs": ("web_requests", None),
-    "route_auth_events": ("web_requests", None),
-    "stream_daily_requests": ("web_requests", None),
-    "stream_session_states": ("web_requests", None),
-    "build_employee_index": ("employee_writes", None),
-    "ingest_checkin_points": ("service_calls", None),
-    "stream_enrollment_audit": ("record_changes", "stamp"),
-    "stream_grade_summary": ("record_changes", "stamp"),
-    "stream_account_settlement": ("service_calls", "called_at"),
+    "ingest_request_logs": "web_requests",
+    "route_auth_events": "web_requests",
+    "stream_daily_requests": "web_requests",
+    "stream_session_states": "web_requests",
+    "build_employee_index": "employee_writes",
+    "ingest_checkin_points": "service_calls",
+    "stream_enrollment_audit": "record_changes",
+    "stream_grade_summary": "record_changes",
+    "stream_account_settlement": "service_calls",
+    "stream_shop_sales": "sales_changes",
 }
 
 
@@ -64,44 +64,73 @@ def crash_after_publishing(monkeypatch):
 @pytest.mark.usefixtures("crash_after_publishing")
 @pytest.mark.parametrize("name", FEEDS)
 def test_batches_stops_and_crashes_do_not_change_the_result(spark, school, data_dir, output_dir, name):
-    feed, time_column = FEEDS[name]
+    feed = FEEDS[name]
     events = load(school, feed)
     random.Random(1).shuffle(events)
-    if time_column:
-        events.sort(key=lambda event: (event[time_column], event[id_column(feed)]))
     third = len(events) // 3
     deliver(data_dir, **{table: load(school, table) for table in SCHOOL_TABLES})
     deliver(data_dir, **{feed: events[:third]})
     deliver(data_dir, **{feed: events[third : 2 * third]})
     try:
-        JOBS[name](spark, data_dir, output_dir=output_dir, pace=ONE_FILE_AT_A_TIME)
+        run_job(name, spark, data_dir, output_dir=output_dir, pace=ONE_FILE_AT_A_TIME)
     except StreamingQueryException as error:
         assert "made-up crash" in str(error)
 
-    redelivered = events[:50] if feed in ("record_changes", "employee_writes") else []
+    redelivered = events[:50] if feed in ("record_changes", "employee_writes", "sales_changes") else []
     deliver(data_dir, **{feed: events[2 * third :] + redelivered})
-    assert_expected(name, JOBS[name](spark, data_dir, output_dir=output_dir), data_dir)
+    assert_expected(name, run_job(name, spark, data_dir, output_dir=output_dir), data_dir)
 
 
-@pytest.mark.parametrize("name", ["stream_enrollment_audit", "stream_account_settlement"])
-def test_waiting_gives_late_events_their_proper_turn(spark, sample_dir, data_dir, output_dir, name):
-    feed, time_column = FEEDS[name]
+def test_calls_that_are_held_back_get_their_proper_turn(spark, sample_dir, data_dir, output_dir):
+    name, feed, time_column = "stream_account_settlement", "service_calls", "called_at"
     chance = random.Random(1)
     events = sorted(load(sample_dir, feed), key=lambda event: event[time_column] + timedelta(chance.uniform(0, 20)))
     deliver(data_dir, **{table: load(sample_dir, table) for table in SCHOOL_TABLES})
     for part in (events[: len(events) // 2], events[len(events) // 2 :]):
         deliver(data_dir, **{feed: part})
-    JOBS[name](spark, data_dir, output_dir=output_dir, wait_hours=21 * 24, pace=ONE_FILE_AT_A_TIME)
-    assert_expected(name, JOBS[name](spark, data_dir, output_dir=output_dir), data_dir)
+    run_job(name, spark, data_dir, output_dir=output_dir, wait_hours=21 * 24, pace=ONE_FILE_AT_A_TIME)
+    assert_expected(name, run_job(name, spark, data_dir, output_dir=output_dir), data_dir)
 
 
-def test_without_waiting_a_late_call_is_served_when_it_comes(spark, data_dir):
-    payment = {"service": "transfer", "student_id": 1, "amount": 10}
-    deliver(data_dir, students=[{"balance": 10}, {}, {}], courses=[], enrollments=[])
-    deliver(data_dir, service_calls=[payment | {"call_id": 1, "other_student_id": 2, "called_at": at(5)}])
-    deliver(data_dir, service_calls=[payment | {"call_id": 2, "student_id": 2, "other_student_id": 3}])
-    accounts = JOBS["stream_account_settlement"](spark, data_dir, pace=ONE_FILE_AT_A_TIME)
-    assert_rows(accounts.select("student_id", "balance"), [(1, 0), (2, 0), (3, 10)])
+def test_a_late_call_takes_back_what_overtook_it(spark, data_dir):
+    deliver(data_dir, students=[{"balance": 10}, {}], courses=[{"price": 10, "seats": 1}], enrollments=[])
+    deliver(data_dir, service_calls=[{"service": "enroll", "student_id": 1, "course_id": 1, "called_at": at(5)}])
+    late = {"call_id": 2, "service": "transfer", "student_id": 1, "other_student_id": 2, "amount": 4}
+    deliver(data_dir, service_calls=[late])
+    accounts = run_job("stream_account_settlement", spark, data_dir, output_dir=data_dir, pace=ONE_FILE_AT_A_TIME)
+
+    books = Store(spark, data_dir)
+    assert_rows(accounts, [(1, 6, 4, 0, 0), (2, 4, 0, 4, 0)])
+    assert_rows(books.read("students").select("student_id", "balance"), [(1, 6), (2, 4)])
+    assert_rows(books.read("courses").select("seats"), [(1,)])
+    assert_rows(books.read("refused_calls").select("call_id", "verdict"), [(1, "low_balance")])
+    assert books.read("enrollments").isEmpty()
+
+
+def test_a_late_change_corrects_the_trail_and_the_refusals(spark, data_dir, output_dir):
+    def change(change_id, op, minute, grade=None, student_id=1):
+        key = {"student_id": student_id, "course_id": 1}
+        return {"change_id": change_id, "entity": "enrollment", "op": op, "stamp": at(minute), "grade": grade, **key}
+
+    deliver(data_dir, students=[{}], courses=[{}], enrollments=[{"student_id": 1, "course_id": 1, "grade": 2}])
+    deliver(data_dir, record_changes=[change(1, "I", 5, 7), change(2, "I", 6, 8), change(3, "I", 6, student_id=9)])
+    deliver(data_dir, record_changes=[change(4, "D", 1)])
+    trail = run_job("stream_enrollment_audit", spark, data_dir, output_dir=output_dir, pace=ONE_FILE_AT_A_TIME)
+
+    store = Store(spark, output_dir)
+    assert_rows(trail.select("change_id", "op", "grade"), [(4, "D", 2), (1, "I", 7)])
+    assert_rows(store.read("enrollments").select("grade"), [(7,)])
+    refused = store.read("refused_enrollments").select("change_id", "op", "reason")
+    assert_rows(refused, [(2, "I", "already_enrolled"), (3, "I", "unknown_student")])
+
+
+def test_looking_at_an_earlier_instant_loses_no_later_event(spark, data_dir, output_dir):
+    events = [("a", "login", 0), ("a", "logout", 20), ("b", "login", 30)]
+    requests = [{"student_id": 1, "session_id": key, "auth_event": op, "event_time": at(n)} for key, op, n in events]
+    deliver(data_dir, web_requests=requests)
+    for minute, states in ((10, [("a", "open")]), (40, [("a", "closed"), ("b", "open")])):
+        sessions = run_job("stream_session_states", spark, data_dir, output_dir=output_dir, as_of=at(minute))
+        assert_rows(sessions.select("session_id", "session_state"), states)
 
 
 def test_a_running_stream_drains_its_feed_when_told_to_stop(spark, data_dir, output_dir):
@@ -117,12 +146,11 @@ def test_a_running_stream_drains_its_feed_when_told_to_stop(spark, data_dir, out
         assert_rows(counts.result(), [(at(0).date(), 3)])
 
 
-def test_reports_read_the_log_that_was_ingested_into_their_data_folder(spark, data_dir):
+def test_reports_read_an_ingested_log_only_when_asked_to(spark, data_dir):
     deliver(data_dir, students=[], web_requests=[{"elapsed_us": 2_000_000}])
     ingest_request_logs(spark, data_dir, output_dir=data_dir)
     deliver(data_dir, web_requests=[{"request_id": 2, "elapsed_us": 2_000_000}])
-    assert_rows(slow_users(spark, data_dir), [("anonimo", 1)])
-    ingest_request_logs(spark, data_dir, output_dir=data_dir)
+    assert_rows(slow_users(spark, data_dir, log_dir=data_dir), [("anonimo", 1)])
     assert_rows(slow_users(spark, data_dir), [("anonimo", 2)])
 
 
@@ -148,8 +176,9 @@ def test_a_batch_that_the_log_store_refuses_is_kept_once_in_the_fallback(spark,
 
 def test_fact_changes_may_stream_in_any_order(spark, data_dir, output_dir):
     fact, moved = (1, Decimal(10), 3, Decimal(15)), (2, Decimal(10), 3, Decimal(15))
-    for changes in ([(fact, None), (fact, moved)], [(None, fact), (None, moved)]):
-        deliver(data_dir, fact_changes=[{"before": before, "after": after} for before, after in changes])
-        summary = stream_fact_changes(spark, data_dir, output_dir=output_dir)
+    for changes in ([(1, "D", fact, None), (2, "U", fact, moved)], [(3, "I", None, fact), (4, "I", None, moved)]):
+        names = ("sale_change_id", "op", "before_image", "after_image")
+        deliver(data_dir, sales_changes=[dict(zip(names, change)) for change in changes])
+        summary = stream_shop_sales(spark, data_dir, output_dir=output_dir)
     assert_rows(summary, [(1, 0, 0, 0), moved])
     assert Store(spark, output_dir).read("rejected_fact_changes").count() == 1
