@@ -11,7 +11,7 @@ import signal
 import threading
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from functools import partial
 
@@ -63,13 +63,14 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with a sub-command for every job."""
     parser = argparse.ArgumentParser(prog="campusworks", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+        summary = description.splitlines()[0].replace("%", "%%")
+        _add_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
@@ -80,10 +81,10 @@ def _stop_on_signal() -> threading.Event:
     return stop
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the command line names, and write or show its result."""
-    arguments = build_parser().parse_args(argv)
-    job = JOBS[arguments.job]
+    arguments = build_parser(jobs).parse_args(argv)
+    job = jobs[arguments.job]
     spark = SparkSession.getActiveSession() or build_session(arguments.job)
     parameters = inspect.signature(job).parameters
     options = {name: value for name, value in vars(arguments).items() if name in parameters}
