@@ -53,7 +53,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def encoded_documents(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Per document, its SentencePiece ids, and whether decoding them gives the text back."""
     encoded = encode_pieces(_texts(spark, data_dir), load_piece_model(model_path), decode=True)
     return encoded.select("doc_id", "n_tokens", "token_ids", F.equal_null("text", "decoded_text").alias("round_trip"))
@@ -89,7 +89,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharded_documents(
-    spark: SparkSession, data_dir: str, max_bytes: int = SHARD_BYTES, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, max_bytes: int = SHARD_BYTES, output_dir: str | None = None
 ) -> DataFrame:
     """Write the documents as shards, by default to scratch space, and list which shard's file holds each."""
     assigned = assign_shards(read_corpus_table(spark, data_dir, "documents"), max_bytes)
