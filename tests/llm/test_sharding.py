@@ -38,7 +38,7 @@ def test_an_empty_table_has_no_shards(spark, output_dir):
 
 
 def test_each_shard_is_one_file_within_the_limit(spark, sample_dir, output_dir):
-    listed = sharded_documents(spark, sample_dir, 200_000, output_dir)
+    listed = sharded_documents(spark, sample_dir, max_bytes=200_000, output_dir=output_dir)
     written = []
     for folder in Path(output_dir).glob("shard_id=*"):
         (file,) = folder.glob("*.parquet")
