@@ -40,6 +40,7 @@ _DOUBT = 3
 _POOL_SCALE = np.array([8.0, 2.0])
 # With nothing to learn, the bias says clean.
 _PRIOR_BIAS = -4.0
+_TWIN_WEIGHT = 0.125
 _LOW_BITS = (1 << 20) - 1
 _FOUND_TYPE = "struct<terms: array<long>, times: array<long>, n_words: long>"
 
@@ -146,9 +147,10 @@ def fit_chain(examples: DataFrame, categories: Sequence[str], max_terms: int = 5
         found = map_texts(lambda texts: _known_terms(texts, terms), _FOUND_TYPE, F.col("text"))
         # Copies of a text share a fold, or they would vouch for each other.
         table = labelled.select(found.alias("found"), "labels", F.pmod(F.xxhash64("text"), folds).alias("fold"))
-        table = table.groupBy(*table.columns).count().orderBy("fold", "found", "labels").toArrow()
+        alike = _with_diluted_twins(table).groupBy(*table.columns).agg(F.sum("weight").alias("weight"))
+        table = alike.orderBy("fold", "found", "labels").toArrow()
 
-    seen, fold, counts = _sightings(table["found"]), table["fold"].to_numpy(), table["count"].to_numpy()
+    seen, fold, counts = _sightings(table["found"]), table["fold"].to_numpy(), table["weight"].to_numpy()
     labels = from_lists(table["labels"])[0].to_numpy().reshape(-1, len(categories))
     links, earlier = {}, np.empty((len(table), 0))
     for name, targets, usable in zip(categories, np.nan_to_num(labels).T, counts * ~np.isnan(labels).T):
@@ -182,6 +184,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return derive(docs, map_texts(scores, "array<double>", F.col(text_col)), results)
 
 
+def _with_diluted_twins(examples: DataFrame) -> DataFrame:
+    """Give each example a ``weight``, and each positive one a light twin that is lost in a very long clean text.
+
+    Labelled texts are mostly short, and without the twins the models would take length for an excuse.
+    """
+    weights = F.when(F.array_contains("labels", 1.0), F.lit([1.0, _TWIN_WEIGHT])).otherwise(F.lit([1.0]))
+    found, diluted = F.col("found"), F.col("found").withField("n_words", F.lit(1 << 40))
+    twins = examples.withColumn("weight", F.explode(weights))
+    return twins.withColumn("found", F.when(F.col("weight") < 1, diluted).otherwise(found))
+
+
 def _telling_terms(labelled: DataFrame, categories: int, max_terms: int) -> np.ndarray:
     """The terms that are most clearly more common in some category than outside it, by the G-test."""
 

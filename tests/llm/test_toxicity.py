@@ -55,8 +55,10 @@ def test_with_nothing_to_learn_nothing_is_rejected(spark, corpus):
 def test_held_out_toxic_documents_go_and_clean_ones_stay(spark):
     folder = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
     docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
-    scored = score_toxicity(docs, fit_toxicity(docs, labels.where("doc_id % 4 > 0")))
-    tested = scored.join(labels.where("doc_id % 4 = 0"), "doc_id")
+    model = fit_toxicity(docs, labels.where("doc_id % 4 > 0"))
+    long = prose(1, 30_000)
+    assert model.probabilities(pa.array([long, f"{long} idiot"]))[:, -1].round().tolist() == [0, 1]
+    tested = score_toxicity(docs, model).join(labels.where("doc_id % 4 = 0"), "doc_id")
     toxic, rejected = np.transpose(rows(tested.select("toxic", "rejected")))
     assert rejected[toxic == 1].mean() > 0.95 and rejected[toxic == 0].mean() < 0.005
 
