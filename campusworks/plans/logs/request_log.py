@@ -20,8 +20,6 @@ STATIC_PREFIX = "/static/"
 ANONYMOUS_USER = "anonimo"
 UNKNOWN_USER_ERROR = "Usuario no encontrado"
 
-_USER_SALTS = 8
-
 LOG_FOLDER = "request_log"
 STORED_LOG = record(
     request_id=ID,
@@ -79,19 +77,15 @@ def normalize_requests(requests: DataFrame) -> DataFrame:
 def enrich_with_users(log: DataFrame, students: DataFrame) -> DataFrame:
     """Add the name, address and balance of the student whose id is exactly the row's user.
 
-    A stream cannot count on Spark to split hot keys, so the join is salted: a shared account is dealt over
-    a few tasks, and the users who are no students over all of them.
+    Each anonymous row gets a join key of its own, which matches nobody, so they never meet in one task.
+    A shared account is split by adaptive execution, which also serves streams without state.
     """
-    number = F.col("user_id").try_cast("long")
-    student = F.when(number.cast("string") == F.col("user_id"), number)
-    salt = F.when(student.isNull(), F.col("request_id")).otherwise(F.pmod(F.xxhash64("request_id"), _USER_SALTS))
-    keyed = log.withColumns({"student_id": student, "salt": salt})
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_USER_SALTS - 1)))
-    profiles = students.select("student_id", every_salt, full_name(), "street_address", "balance")
-    profiles = profiles.toDF("student_id", "salt", "user_name", "user_address", "user_balance")
-    error = F.when(~F.col("known") & (F.col("user_id") != ANONYMOUS_USER), UNKNOWN_USER_ERROR)
-    enriched = lookup(keyed, profiles, ["student_id", "salt"], "known")
-    return enriched.withColumn("user_error", error).select(STORED_LOG.names)
+    is_anonymous = F.col("user_id") == ANONYMOUS_USER
+    keyed = log.withColumn("key", F.concat_ws("-", "user_id", F.when(is_anonymous, F.col("request_id"))))
+    profiles = students.select(F.col("student_id").cast("string"), full_name(), "street_address", "balance")
+    profiles = profiles.toDF("key", "user_name", "user_address", "user_balance")
+    error = F.when(~F.col("known") & ~is_anonymous, UNKNOWN_USER_ERROR)
+    return lookup(keyed, profiles, "key", "known").withColumn("user_error", error).select(STORED_LOG.names)
 
 
 def read_request_log(

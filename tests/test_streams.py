@@ -182,3 +182,20 @@ def test_fact_changes_may_stream_in_any_order(spark, data_dir, output_dir):
         summary = stream_shop_sales(spark, data_dir, output_dir=output_dir)
     assert_rows(summary, [(1, 0, 0, 0), moved])
     assert Store(spark, output_dir).read("rejected_fact_changes").count() == 1
+
+
+def test_a_shared_account_and_the_anonymous_user_are_ingested_by_several_tasks(spark, data_dir, output_dir):
+    deliver(data_dir, students=[{}])
+    for part in range(4):
+        numbers = range(3000 * part, 3000 * (part + 1))
+        deliver(data_dir, web_requests=[{"request_id": n, "student_id": 1 if n % 4 else None} for n in numbers])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "4")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    log = ingest_request_logs(session, data_dir, output_dir=output_dir)
+    per_file = log.selectExpr("user_id", "input_file_name() AS file").groupBy("user_id", "file").count()
+    most = dict(per_file.groupBy("user_id").max("count").collect())
+    assert log.count() == 12_000 and most["1"] <= 9000 / 4 and most["anonimo"] <= 3000 / 4
