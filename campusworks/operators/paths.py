@@ -90,7 +90,7 @@ def _within_pieces(edges: DataFrame, trips: DataFrame) -> tuple[DataFrame, DataF
     edges = edges.where(F.col("source") != F.col("target")).withColumns(ends)
     edges = materialize(first_per_group(edges, ["source", "target"], ["cost", "edge"]))
     pieces = connected_components(edges.select("source", "target"))
-    edges = edges.join(pieces.toDF("source", "region"), "source")
+    edges = materialize(edges.join(pieces.toDF("source", "region"), "source"))
     trips = materialize(
         trips.select("origin", "destination")
         .where(F.col("origin") != F.col("destination"))
@@ -102,13 +102,13 @@ def _within_pieces(edges: DataFrame, trips: DataFrame) -> tuple[DataFrame, DataF
 
 
 def _search(edges: DataFrame, trips: DataFrame, with_steps: bool) -> DataFrame:
-    large = materialize(edges.groupBy("region").count().where(F.col("count") > task_rows(edges.sparkSession)))
-    paths = _search_whole_pieces(edges, trips.join(large, "region", "left_anti"), with_steps)
-    if not large.isEmpty():
-        far_trips = trips.join(large, "region", "left_semi")
-        far_edges = rows_matching(edges, far_trips, ["region"])
-        paths = paths.unionByName(_search_cut_pieces(far_edges, far_trips, with_steps))
-    return paths
+    large = edges.groupBy("region").count().where(F.col("count") > task_rows(edges.sparkSession))
+    if large.isEmpty():
+        return _search_whole_pieces(edges, trips, with_steps)
+    large = materialize(large)
+    near_trips, far_trips = (trips.join(large, "region", how) for how in ("left_anti", "left_semi"))
+    far_paths = _search_cut_pieces(rows_matching(edges, far_trips, ["region"]), far_trips, with_steps)
+    return _search_whole_pieces(edges, near_trips, with_steps).unionByName(far_paths)
 
 
 def _departures(trips: DataFrame, *columns: str) -> DataFrame:
