@@ -1,11 +1,12 @@
 """Finding the passages of a corpus that also occur in the questions and answers of test sets.
 
-The windows of all test items make one Aho-Corasick automaton. Its letters are whole words, which keeps it
-small and lets it take one step per word. Documents are scanned where they lie, and nothing is shuffled.
+The windows of all test items make one Aho-Corasick automaton. It reads each word as two letters, which
+keeps it small and its steps few. Documents are scanned where they lie, and nothing is shuffled.
 """
 
+import math
 from collections.abc import Sequence
-from itertools import chain
+from itertools import chain, repeat
 
 import ahocorasick
 import numpy as np
@@ -20,8 +21,6 @@ from campusworks.operators.joins import union_all
 from campusworks.sources.scratch import materialize
 
 _HITS_TYPE = f"struct<n_words: long, spans: {SPANS_TYPE}, item_ids: array<string>>"
-# Each word of the items is a letter from here on, beyond the surrogates. All other words share one letter.
-_FIRST_LETTER, _OTHER_WORD = 0xE001, 0xE000
 
 
 def find_contamination(
@@ -33,7 +32,7 @@ def find_contamination(
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_cols: Sequence[str] = ("text",),
-    automaton_words: int = 250_000,
+    automaton_words: int = 150_000,
 ) -> DataFrame:
     """Mark the words of each document that lie within an occurrence of a window of a test item.
 
@@ -44,7 +43,7 @@ def find_contamination(
     ``item_ids`` (distinct, as sorted strings) and ``contaminated``: some word is hit, and at least
     ``percent`` of the words are.
 
-    One automaton holds about ``automaton_words`` words, at some 800 bytes each, and only so many pass
+    One automaton holds about ``automaton_words`` words, at some 1,500 bytes each, and only so many pass
     through the application at once. Larger test sets are dealt over several, at one scan each.
 
     A null or empty text has no words and is clean, as is everything when there are no items. Texts of any
@@ -103,37 +102,45 @@ def _scan(items: DataFrame, window_words: int, text: Column) -> Column:
     return map_texts(lambda texts: _hits(texts, *shared.value), _HITS_TYPE, text)
 
 
-def _spelled(letters: np.ndarray) -> str:
-    return letters.astype("<u4").tobytes().decode("utf-32-le")
+def _spelled(codes: np.ndarray, n_known: int) -> str:
+    """Words as a capital and a small letter each, by their codes. Unknown words have the code ``n_known``.
+
+    The automaton tries a node's branches one by one, so a letter per word would make its root very slow.
+    """
+    letters = math.isqrt(n_known) + 1
+    pairs = np.column_stack([1 + codes // letters, 1 + letters + codes % letters])
+    return pairs.astype("<u4").tobytes().decode("utf-32-le")
 
 
 def _build_automaton(items: pa.Table, window_words: int) -> tuple:
-    """The automaton, the letter of each word, and by the automaton's values each window's width and item ids."""
+    """The automaton, the code of each word, and by the automaton's values each window's width and item ids."""
     words, item_ids = Words(items["text"].combine_chunks(), ALPHANUMERIC, lower=True), items["id"].to_pylist()
     codes, vocabulary = words.encoded()
-    spelled = _spelled(codes + _FIRST_LETTER)
+    spelled = _spelled(codes, len(vocabulary))
     firsts, widths, counts = words.shingles(window_words)
 
     sources: dict[str, set[str]] = {}
     for first, width, item in zip(firsts.tolist(), widths.tolist(), owners_of(counts).tolist()):
-        sources.setdefault(spelled[first : first + width], set()).add(item_ids[item])
+        sources.setdefault(spelled[2 * first : 2 * (first + width)], set()).add(item_ids[item])
     automaton = ahocorasick.Automaton()
     for number, window in enumerate(sources):
         automaton.add_word(window, number)
     automaton.make_automaton()
-    letters = {word: _FIRST_LETTER + code for code, word in enumerate(vocabulary.to_pylist())}
+    known = {word: code for code, word in enumerate(vocabulary.to_pylist())}
     listed = [tuple(ids - {None}) for ids in sources.values()]
-    return automaton, letters, np.array([*map(len, sources)], np.int64), listed
+    return automaton, known, np.array([*map(len, sources)], np.int64) // 2, listed
 
 
 def _hits(
-    texts: pa.Array, automaton: ahocorasick.Automaton, letters: dict[bytes, int], widths: np.ndarray, sources: list
+    texts: pa.Array, automaton: ahocorasick.Automaton, known: dict[bytes, int], widths: np.ndarray, sources: list
 ) -> pa.Array:
     words = Words(texts, ALPHANUMERIC, lower=True)
     codes, vocabulary = words.encoded()
-    spelled = _spelled(np.array([letters.get(word, _OTHER_WORD) for word in vocabulary.to_pylist()])[codes])
+    recoded = np.fromiter(map(known.get, vocabulary.to_numpy(zero_copy_only=False), repeat(len(known))), np.int32)
+    spelled = _spelled(recoded[codes], len(known))
     matches = automaton.iter(spelled) if len(automaton) else ()
-    lasts, windows = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+    last_letters, windows = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+    lasts = last_letters // 2
     firsts, owners = lasts + 1 - widths[windows], words.text_of(lasts)
     # The texts are scanned as one string, so a match may straddle two of them.
     inside = firsts >= words.offsets[owners]
