@@ -19,6 +19,8 @@ from campusworks.llm.arrays import mix, offsets_of, ranges, row_sums
 
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 _TABLE_BITS, _INDEX_BITS = 20, 18
+# A word longer than this is searched in overlapping windows. Most short periods divide the stride.
+_LONG_WORD, _STRIDE, _OVERLAP, _WINDOWS_AT_ONCE = 1000, 240, 32, 256
 # SentencePiece scores a character that is no piece this far below its worst piece.
 _UNKNOWN_PENALTY = 10.0
 
@@ -56,6 +58,32 @@ class Lattice:
 
     def best_paths(self, words: np.ndarray) -> np.ndarray:
         """For a matrix of characters with one word per row, the piece that ends at each character, or -1."""
+        if self._merges and words.shape[1] > _LONG_WORD:
+            return np.stack([self._spliced_path(word) for word in words])
+        return self._search(words)
+
+    def _spliced_path(self, word: np.ndarray) -> np.ndarray:
+        """Search windows of one word together, and join their paths at a piece on which two agree.
+
+        All neighbours then come from one merged path or the other, so the result is exact. Where two
+        windows do not agree, the search starts again from the end of an earlier piece.
+        """
+        path, reach, overlap = np.empty(len(word), np.int32), 0, _OVERLAP
+        while reach < len(word):
+            first = max(reach - overlap, 0)
+            while first and path[first - 1] < 0:
+                first -= 1
+            width, overlap = min(reach + _STRIDE, len(word)) - first, 2 * overlap
+            starts = range(first, len(word) - width + 1, _STRIDE)[:_WINDOWS_AT_ONCE]
+            for start, own in zip(starts, self._search(word[np.add.outer(starts, np.arange(width))])):
+                agreed = np.flatnonzero((path[start:reach] == own[: reach - start]) & (path[start:reach] >= 0))
+                if start and not len(agreed):
+                    break
+                joint, reach, overlap = agreed[0] if start else 0, start + width, _OVERLAP
+                path[start + joint : reach] = own[joint:]
+        return path
+
+    def _search(self, words: np.ndarray) -> np.ndarray:
         count, length = words.shape
         rows = np.arange(count)
         hashes, best = np.zeros((count, length + 1), np.uint64), np.zeros((count, length + 1))

@@ -45,9 +45,17 @@ def test_any_text_gets_the_ids_of_the_library(model, texts):
 def test_ties_and_unknown_characters_in_both_kinds_of_model(tmp_path, kind):
     toy, choices = toy_model(tmp_path / "toy.model", kind), random.Random(0)
     texts = ["".join(choices.choices("aaabbcc ?", k=choices.randint(0, 40))) for _ in range(1000)]
+    texts += ["".join(choices.choices("abc", k=3000)), "b" + "a" * 2000, "abcabbc" * 300]
     assert toy.encode(pa.array(texts)).to_pylist() == toy.normaliser.encode(texts)
 
 
+def test_very_long_words_get_the_ids_of_the_library(model):
+    choices = random.Random(1)
+    runs = "".join(choices.choice("al") * choices.randint(100, 900) for _ in range(10))
+    texts = ["a" * 100_001, "xy " + "=" * 50_000, " " * 5003, "".join(choices.choices("acgt", k=50_000)), runs]
+    assert model.encode(pa.array(texts)).to_pylist() == model.normaliser.encode(texts)
+
+
 def test_user_defined_pieces_are_refused(tmp_path):
     with pytest.raises(ValueError, match="user-defined"):
         toy_model(tmp_path / "toy.model", TrainerSpec.BPE, ModelProto.SentencePiece.USER_DEFINED)
