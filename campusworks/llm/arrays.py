@@ -29,6 +29,8 @@ def map_texts(
             columns = batch.flatten()
             for rows in text_slices(columns[0], slice_bytes):
                 yield function(*(column[rows] for column in columns))
+        # Spark keeps the worker for later tasks, and Arrow would hold on to its peak memory meanwhile.
+        pa.default_memory_pool().release_unused()
 
     inputs = F.struct(*(column.alias(f"input{number}") for number, column in enumerate((text, *others))))
     return F.arrow_udf(apply, result_type).asNondeterministic()(inputs)

@@ -50,7 +50,7 @@ class Lattice:
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._inner_pairs = np.zeros(1 << _TABLE_BITS, bool)
         self._inner_pairs[_pair_slots(characters)[following[:-1] > 0]] = True
-        self._merges = _Merges(self, [histories[piece] for piece in self.pieces]) if merging else None
+        self._merges = _Merges(self.pieces, [histories[piece] for piece in self.pieces]) if merging else None
 
     def cuts(self, characters: np.ndarray) -> np.ndarray:
         """For each character but the first, whether no piece can span it and the one before: a word starts there."""
@@ -96,7 +96,8 @@ class Lattice:
             gains[found[:, -1] == self.unknown, -1] = self._unknown_score
             if self._merges:
                 steps = (found != self.unknown) & (back[:, starts] != self.unknown)
-                gains[steps] = np.where(self._merges.stay_apart(back[:, starts][steps], found[steps]), 0, -np.inf)
+                allowed = self._merges.stay_apart(back[:, starts][steps], found[steps], self)
+                gains[steps] = np.where(allowed, 0, -np.inf)
             totals = best[:, starts] + gains
             choice = totals.argmax(axis=1)
             best[:, end], back[:, end] = totals[rows, choice], found[rows, choice]
@@ -123,12 +124,12 @@ class Lattice:
 class _Merges:
     """How each piece of a BPE model grows from its characters, and so which pieces can be neighbours."""
 
-    def __init__(self, lattice: Lattice, histories: list[list[tuple[str, str, float]]]) -> None:
-        numbers = {piece: number for number, piece in enumerate(lattice.pieces)}
+    def __init__(self, pieces: list[str], histories: list[list[tuple[str, str, float]]]) -> None:
+        numbers = {piece: number for number, piece in enumerate(pieces)}
         shape = len(histories), max(map(len, histories))
         if not all(character in numbers for character in set("".join(numbers))):
             raise ValueError("Every character of a BPE model's pieces must be a piece itself.")
-        self._lattice, self._next_score = lattice, np.zeros(shape, np.float32)
+        self._next_score = np.zeros(shape, np.float32)
         self._first, self._last = np.zeros(shape, np.int32), np.zeros(shape, np.int32)
         stages = np.arange(shape[1]) < np.array([*map(len, histories)])[:, None]
         first, last, score = zip(*(stage for history in histories for stage in history))
@@ -136,7 +137,7 @@ class _Merges:
         self._next_score[stages] = score
         self._remembered: np.ndarray | None = None
 
-    def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def stay_apart(self, left: np.ndarray, right: np.ndarray, lattice: Lattice) -> np.ndarray:
         """Whether merging the characters of two pieces gives just those two. A bounded table remembers answers."""
         if self._remembered is None:
             self._remembered = np.full(1 << _TABLE_BITS, -1)
@@ -145,18 +146,18 @@ class _Merges:
         entries = self._remembered[slots]
         if (missing := np.flatnonzero(entries >> 1 != pairs)).size:
             new, which = np.unique(pairs[missing], return_inverse=True)
-            entries[missing] = (new << 1 | self._replay(new >> 31, new & 0x7FFFFFFF))[which]
+            entries[missing] = (new << 1 | self._replay(new >> 31, new & 0x7FFFFFFF, lattice))[which]
             self._remembered[slots[missing]] = entries[missing]
         return entries & 1 == 1
 
-    def _replay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def _replay(self, left: np.ndarray, right: np.ndarray, lattice: Lattice) -> np.ndarray:
         """Grow both pieces side by side, best merge first, and see that no merge across the gap ever has its turn."""
         apart, live = np.ones(len(left), bool), np.arange(len(left))
         left_stage, right_stage = np.zeros(len(left), np.int64), np.zeros(len(left), np.int64)
         while len(live):
             on_left, on_right = (left[live], left_stage[live]), (right[live], right_stage[live])
             left_score, right_score = self._next_score[on_left], self._next_score[on_right]
-            across = self._lattice.joined_scores(self._last[on_left], self._first[on_right])
+            across = lattice.joined_scores(self._last[on_left], self._first[on_right])
             # Of merges with equal scores, the leftmost comes first.
             apart[live] = (across <= left_score) | (across < right_score)
             left_stage[live] += left_score >= right_score

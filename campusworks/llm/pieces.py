@@ -34,7 +34,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
 # A larger slice than usual, because each distinct word is searched once per slice.
-_ENCODING_SLICE_BYTES = 4 * SLICE_BYTES
+_ENCODING_SLICE_BYTES = 2 * SLICE_BYTES
 _CHARACTERS_AT_ONCE = 1 << 18
 
 
