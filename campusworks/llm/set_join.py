@@ -28,6 +28,8 @@ from campusworks.sources.scratch import materialize, materialize_steps
 _LARGEST_SMALL_SET = 256
 # Following one entry of a list costs about as much as shuffling this many signatures.
 _VISIT_COST = 8
+# A cell with more sets than this is a crowd.
+_CROWD_SETS = 64
 # Besides its tokens a set weighs this much, which also bounds the number of sets in a tile.
 _SET_WEIGHT = 32
 _WEIGHT_PER_TASK_ROW = 4
@@ -54,7 +56,7 @@ def similar_sets(
 
     def place() -> DataFrame:
         ordered = _ordered(sets, threshold).withColumn("hub", F.lit(None).cast("long"))
-        return _with_cores(materialize(ordered), threshold, tile_weight) if spanning else ordered
+        return _with_cores(materialize(ordered), threshold) if spanning else ordered
 
     placed = materialize_steps(spark, place)
     boundary = cheapest_boundary(placed, threshold) if boundary is None else boundary
@@ -98,11 +100,11 @@ def _ordered(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return ordered.select("node", "rank", "size", "shared", cell.alias("cell"))
 
 
-def _with_cores(ordered: DataFrame, threshold: Fraction, tile_weight: int) -> DataFrame:
+def _with_cores(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     """Move the members of a crowded cell that link to its centre, their ``hub``, into a cell of their own."""
     centre = F.min(F.struct("rank", "node", "size", "shared")).alias("centre")
-    cells = ordered.groupBy("cell").agg(centre, F.sum(_weight()).alias("weight"))
-    crowded = materialize(cells.where(F.col("weight") > tile_weight).drop("weight"))
+    cells = ordered.groupBy("cell").agg(centre, F.count("*").alias("n_sets"))
+    crowded = materialize(cells.where(F.col("n_sets") > _CROWD_SETS).drop("n_sets"))
     common = F.size(F.array_intersect("shared", "centre.shared"))
     linked = common >= _share(F.col("size") + F.col("centre.size"), threshold / (1 + threshold))
     members = ordered.join(crowded, "cell", "left").withColumn("hub", F.when(linked, F.col("centre.node")))
