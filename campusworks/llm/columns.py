@@ -10,6 +10,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campusworks.llm.hot_keys import salted_join
+
 Results = Callable[[Column], Mapping[str, Column]]
 
 
@@ -25,16 +27,24 @@ def derive(rows: DataFrame, value: Column, results: Results) -> DataFrame:
     return rows.withColumn(name, value).withColumns(dict(results(F.col(name)))).drop(name)
 
 
-def attach(rows: DataFrame, key: Column, table: DataFrame, results: Results) -> DataFrame:
+def attach(
+    rows: DataFrame, key: Column, table: DataFrame, results: Results, spread_by: Column | None = None
+) -> DataFrame:
     """Look each row up in a table whose column ``key`` is unique, and add what ``results`` makes of the match.
 
     The match is a struct of the table's columns, or null. Give a stored table: Spark then broadcasts it if
-    its files are small enough, and otherwise splits the partitions of a hot key.
+    its files are small enough. Where many rows can share a key, give the table their ``count``, and they are
+    dealt over tasks by ``spread_by``.
     """
     own = _unused_name(rows)
     keyed = rows.withColumn(own, key)
     match = _unused_name(keyed)
-    joined = keyed.join(table.select(F.col("key").alias(own), F.struct("*").alias(match)), own, "left")
+    matches = table.select(F.col("key").alias(own), F.struct("*").alias(match))
+    if spread_by is None:
+        joined = keyed.join(matches, own, "left")
+    else:
+        salt = _unused_name(keyed, matches)
+        joined = salted_join(keyed, matches, [own], F.col(match)["count"], spread_by, "left", salt).drop(salt)
     return joined.withColumns(dict(results(F.col(match)))).drop(own, match)
 
 
@@ -56,6 +66,6 @@ def lower_ascii(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_table)
 
 
-def _unused_name(rows: DataFrame) -> str:
-    taken = {name.lower() for name in rows.columns}
+def _unused_name(*tables: DataFrame) -> str:
+    taken = {name.lower() for table in tables for name in table.columns}
     return next(name for number in count() if (name := f"_work{number}") not in taken)
