@@ -3,13 +3,14 @@
 Texts are cut into chunks at places that depend on the nearby lines alone, so a block is cut alike wherever
 it stands. Chunks are first counted by hash; only those whose hash repeats are compared byte by byte.
 Everything runs in Spark's built-in functions. The tables of repeats grow with the corpus, so they meet the
-texts in sort-merge joins at every size and are never broadcast.
+texts in sort-merge joins at every size and are never broadcast. A very common chunk is salted over tasks.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusworks.llm.columns import attach, bind, row_key
+from campusworks.llm.hot_keys import salted_join
 from campusworks.sources.scratch import materialize, materialize_steps
 
 _TWO_WRITTEN_LINES = r"\S[^\S\n]*+\n\s*+\S"
@@ -87,10 +88,12 @@ def _removals(docs: DataFrame) -> DataFrame:
     chunks = chunks.where(F.col("chunk").rlike(_TWO_WRITTEN_LINES))
     chunks = chunks.select(F.xxhash64("chunk").alias("hash"), "chunk", F.struct("key", "number").alias("place"))
 
-    repeated = materialize(chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    suspects = materialize(chunks.join(repeated.hint("merge"), "hash", "left_semi"))
-    firsts = materialize(suspects.groupBy("hash", "chunk").agg(F.min("place").alias("first")))
-    later = suspects.join(firsts, ["hash", "chunk"]).where(F.col("place") != F.col("first"))
+    count, place = F.col("count"), F.col("place")
+    repeated = materialize(chunks.groupBy("hash").count().where(count > 1))
+    suspects = materialize(salted_join(chunks, repeated, ["hash"], count, place, "left_semi", always_merge=True))
+    firsts = suspects.groupBy("hash", "chunk").agg(F.min(place).alias("first"), F.max("salt").alias("salt"))
+    firsts = materialize(firsts.withColumn("salt", F.explode(F.sequence(F.lit(0), "salt"))))
+    later = suspects.join(firsts, ["hash", "salt", "chunk"]).where(place != F.col("first"))
     later = later.select("place.*", F.size(F.split("chunk", "\n")).alias("lines")).distinct()
     return later.groupBy("key").agg(
         F.collect_list("number").alias("numbers"), F.count("*").alias("n_chunks"), F.sum("lines").alias("n_lines")
