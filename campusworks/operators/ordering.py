@@ -114,6 +114,11 @@ def _scan_in_slices(
     return scanned.where(F.col(_POSITION) >= 0).drop(_SLICE, _POSITION)
 
 
+def running_values(df: DataFrame, order: Order, sums: Values = _NOTHING, latest: Values = _NOTHING) -> DataFrame:
+    """A :class:`Scan` over a whole table as one group."""
+    return _scan_in_slices([], df, order, sums, latest)
+
+
 def number_rows_per_group(
     df: DataFrame, group: Sequence[str], order: Order, name: str = "row_no", sized_like: DataFrame | None = None
 ) -> DataFrame:
