@@ -1,7 +1,7 @@
 """Each operator applied to the whole of its table in a data folder, with the settings used in production.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from campusworks.llm.decontamination import find_contamination
 from campusworks.llm.exact_copies import group_exact_copies
+from campusworks.llm.manifest import build_manifest
 from campusworks.llm.near_copies import label_near_copies
 from campusworks.llm.pieces import encode_pieces, load_piece_model
+from campusworks.llm.prefix_trie import build_prefix_trie, ending_digests
 from campusworks.llm.quality import add_statistics, fit_quality, score_quality
 from campusworks.llm.repeated_lines import remove_repeated_chunks
 from campusworks.llm.repeated_passages import remove_repeated_passages
 from campusworks.llm.sharding import assign_shards, write_shards
+from campusworks.llm.suffix_dedup import remove_earlier_strings
 from campusworks.llm.toxicity import fit_toxicity, score_toxicity
 from campusworks.llm.url_filters import ALLOW, BLOCK, judge_urls, rule_table
 from campusworks.llm.words import NON_SPACE_PATTERN
@@ -112,3 +115,28 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the group of texts that equal its own but for the case of A to Z. The largest id stays."""
     return group_exact_copies(_texts(spark, data_dir), keep="largest")
+
+
+def earlier_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its bytes lie in strings of 50 that an earlier one has, and a digest of the rest."""
+    cut = remove_earlier_strings(_texts(spark, data_dir), min_bytes=50)
+    n_spans = F.size("removed_spans").cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def opening_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Per node of the conversations' trie, its totals and a digest of the conversations that end there."""
+    trie = build_prefix_trie(turns, conversations)
+    report = trie.nodes.join(ending_digests(trie.endings), "node", "left").drop("node", "parent")
+    return report.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct opening of the conversations, how many share it and what caching it would save."""
+    return opening_report(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str, *, copy_dir: str | None = None) -> DataFrame:
+    """Per document, its leaf and its proof in the corpus's Merkle tree, and whether ``copy_dir`` has it unchanged."""
+    manifest = build_manifest(read_corpus_table(spark, data_dir, "documents"))
+    return manifest.audit(read_corpus_table(spark, copy_dir or data_dir, "documents"))
