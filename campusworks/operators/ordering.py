@@ -114,9 +114,11 @@ def _scan_in_slices(
     return scanned.where(F.col(_POSITION) >= 0).drop(_SLICE, _POSITION)
 
 
-def running_values(df: DataFrame, order: Order, sums: Values = _NOTHING, latest: Values = _NOTHING) -> DataFrame:
-    """A :class:`Scan` over a whole table as one group."""
-    return _scan_in_slices([], df, order, sums, latest)
+def running_values(
+    df: DataFrame, order: Order, sums: Values = _NOTHING, latest: Values = _NOTHING, group: Sequence[str] = ()
+) -> DataFrame:
+    """A :class:`Scan` over a whole table, or over groups that are all expected to be large."""
+    return _scan_in_slices(group, df, order, sums, latest)
 
 
 def number_rows_per_group(

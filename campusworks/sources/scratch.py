@@ -7,7 +7,7 @@ folder that the application makes for itself and that is removed when the applic
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import urlparse
@@ -86,6 +86,13 @@ def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> Da
         return _stored(steps(), folder)
 
 
+def materialize_parts(spark: SparkSession, parts: Callable[[], Iterable[DataFrame]]) -> list[DataFrame]:
+    """As :func:`materialize_steps`, for several results. Each is stored, and its shuffles freed, before the next."""
+    folder = scratch_folder(spark, "tables")
+    with scratch_scope(spark):
+        return [_stored(part, f"{folder}/{number}") for number, part in enumerate(parts())]
+
+
 def _stored(df: DataFrame, folder: str) -> DataFrame:
     """The shuffle files behind a written table are never read again, so they are freed at once."""
     with setting(df.sparkSession, _FREE_SHUFFLES_SETTING, "true"):
