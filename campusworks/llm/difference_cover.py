@@ -7,10 +7,6 @@
 
 Suffixes are ordered by their first ``depth`` symbols only, and the depth shrinks to a third with each level. The
 recursion therefore ends after a few levels however long the repeats are, and equal prefixes tie exactly.
-
-The text lies in independent blocks. Every sort is a sample sort: splitters cut the order into ranges, and each
-range is finished by one task. A record that equals a splitter needs no sorting and may go to any task, so a
-prefix that makes up much of the text is spread evenly.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,6 +15,8 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from campusworks.llm.parcels import (
     PARCELS_TYPE,
@@ -26,229 +24,152 @@ from campusworks.llm.parcels import (
     deliver,
     dense_ranks,
     from_planes,
-    group_count,
     pack,
+    spread,
     to_planes,
     unpack,
-    unpack_all,
 )
-from campusworks.sources.scratch import materialize
+from campusworks.llm.sample_sort import Block, Ordering, Prefixes, Range, Text, map_blocks, sort_in_ranges
+from campusworks.operators.joins import union_all
+from campusworks.sources.scratch import materialize_parts, materialize_steps
 
-BLOCKS_TYPE = "block int, symbols binary"
-# These two bound the sample that the application sorts and the splitters that it broadcasts.
-MAX_RANGES, _SAMPLES_PER_RANGE = 1 << 16, 32
 # A name is its slot in the order of the splitters, followed by its rank within that slot.
-_NAME_BYTES, _RANK_BITS = 6, 30
+_NAME_BYTES, _RANK_BITS = 6, 31
 # So few symbols are sorted as they are.
 _PLAIN_DEPTH = 4
 
 
-@dataclass(frozen=True)
-class Text:
-    """A ``table`` of ``BLOCKS_TYPE`` with blocks numbered below ``blocks``, holding about ``length`` symbols.
-
-    ``symbols`` are packed planes of ``width`` bytes. A task sorts about ``range_records`` records at a time.
-    """
-
-    table: DataFrame
-    blocks: int
-    length: int
-    range_records: int
-    width: int = 1
-
-
-@dataclass(frozen=True)
-class Ordering:
-    """Records to be sorted: ``records`` makes them of a row of the text's table, and ``ranks`` compares them."""
-
-    text: Text
-    records: Callable[[dict], np.ndarray]
-    ranks: Callable[[np.ndarray], np.ndarray] = dense_ranks
-
-
-@dataclass(frozen=True)
-class Range:
-    """The records of one task, with the ``block`` and ``offset`` that each came from, and its ``cargo``.
-
-    ``slot`` and then ``rank`` give their order in the whole text. An odd slot is that of a splitter: its records
-    are all equal, and other tasks may have more of them.
-    """
-
-    slot: np.ndarray
-    rank: np.ndarray
-    block: np.ndarray
-    offset: np.ndarray
-    cargo: np.ndarray
-
-
 def suffix_ordering(text: Text, depth: int) -> Ordering:
-    """One record for each position that has ``depth`` symbols left in its block, comparing as those symbols do.
+    """Rank the sample, and return what the last sort needs to order the wanted suffixes by ``depth`` symbols.
 
-    Every block must have that many. Further columns of the text's table are kept.
+    Every block must have a wanted position, and that many symbols from each one on.
     """
     if depth <= _PLAIN_DEPTH:
-        return Ordering(text, lambda block: _grams(unpack(block["symbols"]), depth))
+        return Ordering(text, Prefixes(depth, text.width))
     cover = _Cover(depth, text.width)
-    sample_ranks = _named(suffix_ordering(_triple_names(text), cover.triples)).table.toDF("block", "sample_ranks")
-    ranked = replace(text, table=text.table.join(sample_ranks.hint("merge"), "block"))
-    return Ordering(ranked, cover.records, cover.ranks)
-
+    ranked = _with_names(text, "sample_ranks", lambda: suffix_ordering(_reduced(text, cover.triples), cover.triples))
+    return Ordering(replace(text, table=ranked), cover)
 
-def sort_in_ranges(
-    ordering: Ordering,
-    work: Callable[[Range], pa.RecordBatch],
-    result_type: str,
-    choose: Callable[[dict], tuple[np.ndarray, np.ndarray]] | None = None,
-    cargo_bytes: int = 0,
-) -> DataFrame:
-    """Sort the records across the cluster, and return what ``work`` makes of each range.
-
-    ``choose`` may give the offsets of a block that take part, and ``cargo_bytes`` planes that travel with them.
-    """
-    text, records_of, ranks_of = ordering.text, ordering.records, ordering.ranks
-    ranges = min(group_count(text.table.sparkSession, text.length, text.range_records), MAX_RANGES)
-    splitters = text.table.sparkSession.sparkContext.broadcast(_splitters(ordering, ranges))
-
-    def deal(block: dict) -> pa.RecordBatch:
-        records = records_of(block)
-        offsets, cargo = choose(block) if choose else (np.arange(records.shape[1]), records[:0])
-        records = records.take(offsets, axis=1) if choose else records
-        borders, ranks = np.split(ranks_of(np.hstack([splitters.value, records])), [splitters.value.shape[1]])
-        is_border = np.bincount(borders, minlength=ranks.max(initial=0) + 1)
-        slots = (2 * np.cumsum(is_border) - is_border)[ranks]
-        origins = to_planes(block["block"] << 32 | offsets, 8)
-        groups = (slots // 2 + slots % 2 * block["block"]) % ranges
-        return address(np.vstack([to_planes(slots, 3), origins, cargo, records]), groups)
-
-    def finish(_: int, planes: np.ndarray) -> pa.RecordBatch:
-        *fields, cargo, records = np.split(planes, np.cumsum([3, 4, 4, cargo_bytes]))
-        slot, block, offset = (from_planes(field).view(np.int64) for field in fields)
-        return work(Range(slot, np.where(slot % 2, 0, ranks_of(records)), block, offset, cargo))
-
-    return deliver(map_blocks(text.table, deal, PARCELS_TYPE), ranges, finish, result_type)
 
+def _sampled(values: np.ndarray) -> np.ndarray:
+    return np.hstack([values[..., 1::3], values[..., 2::3]])
 
-def map_blocks(table: DataFrame, function: Callable[[dict], pa.RecordBatch], result_type: str) -> DataFrame:
-    """The rows that ``function`` makes of each block in turn."""
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield function(batch.slice(row, 1).to_pylist()[0])
+def _widened(flags: np.ndarray, length: int) -> np.ndarray:
+    """Flag the ``length`` positions from each flagged one on."""
+    flags, reach = flags.copy(), 1
+    while step := min(reach, length - reach):
+        flags[step:], reach = flags[step:] | flags[:-step], reach + step
+    return flags
 
-    return table.mapInArrow(apply, result_type)
 
+def _reduced(text: Text, depth: int) -> Text:
+    """In each block, the names of the triples at 1, 4, 7, ... and then of those at 2, 5, 8, ...
 
-def _block_row(block: int, symbols: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"block": pa.array([block], pa.int32()), "symbols": [pack(symbols)]})
-
+    A triple that is no wider than a name is its own name.
+    """
+    symbols_of, wanted_above, column = text.symbols, text.wanted, f"triple_names_{depth}"
 
-def _grams(symbols: np.ndarray, length: int) -> np.ndarray:
-    count = symbols.shape[1] - length + 1
-    return np.vstack([symbols[:, shift : shift + count] for shift in range(length)])
+    def triples(block: Block) -> np.ndarray:
+        symbols = symbols_of(block)
+        return _sampled(np.vstack([symbols[:, :-2], symbols[:, 1:-1], symbols[:, 2:]]))
 
+    def wanted(block: Block) -> np.ndarray:
+        return _sampled(_widened(wanted_above(block), 3)[:-2])
 
-def _sampled_triples(block: dict) -> np.ndarray:
-    triples = _grams(unpack(block["symbols"]), 3)
-    return np.hstack([triples[:, 1::3], triples[:, 2::3]])
+    sample = replace(text, count=2 * text.count // 3, symbols=triples, wanted=wanted, width=3 * text.width)
+    if sample.width <= _NAME_BYTES:
+        return sample
+    in_use = replace(sample, wanted=lambda block: _widened(wanted(block), depth))
+    named = _with_names(text, column, lambda: Ordering(in_use, Prefixes(1, sample.width)))
+    return replace(sample, table=named, symbols=lambda block: unpack(block[column]), width=_NAME_BYTES)
 
 
-def _triple_names(text: Text) -> Text:
-    """In each block, the names of the triples at 1, 4, 7, ... and then of those at 2, 5, 8, ...
+def _with_names(text: Text, column: str, ordering: Callable[[], Ordering]) -> DataFrame:
+    """The text's table, stored, with a column that has for each sorted position a name that compares as it does.
 
-    A triple that is no wider than a name is its own name.
+    Whatever the ordering needed is removed as soon as the names are back at their blocks.
     """
-    sample = replace(text, table=text.table.select("block", "symbols"), length=2 * text.length // 3)
-    if 3 * text.width > _NAME_BYTES:
-        return _named(Ordering(sample, _sampled_triples))
-    table = map_blocks(sample.table, lambda block: _block_row(block["block"], _sampled_triples(block)), BLOCKS_TYPE)
-    return replace(sample, table=table, width=3 * text.width)
+    spark, schema = text.table.sparkSession, text.table.withColumn(column, F.lit(b"")).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def waves() -> Iterator[DataFrame]:
+        for parcels in sort_in_ranges(ordering(), _send_home, PARCELS_TYPE):
+            yield deliver(parcels, text.sizes.blocks, _in_text_order, PARCELS_TYPE).toDF("block", "names")
 
+    def complete(block: Block) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([block | {column: pack(_interleaved(block["names"]))}], arrow_schema)
 
-def _named(ordering: Ordering) -> Text:
-    """The stored text in which each record is replaced by a name that compares as it does."""
+    def joined() -> DataFrame:
+        names = spread(union_all(materialize_parts(spark, waves)), "block", text.sizes.blocks)
+        names = names.groupBy("block").agg(F.collect_list("names").alias("names"))
+        return map_blocks(names.join(text.table.hint("merge"), "block"), complete, schema)
 
-    def send_home(own: Range) -> pa.RecordBatch:
-        names = to_planes(own.slot << _RANK_BITS | own.rank, _NAME_BYTES)
-        return address(np.vstack([to_planes(own.offset, 4), names]), own.block)
+    return materialize_steps(spark, joined)
 
-    def in_text_order(block: int, planes: np.ndarray) -> pa.RecordBatch:
-        return _block_row(block, planes[4:].take(np.argsort(from_planes(planes[:4])), axis=1))
 
-    names = deliver(sort_in_ranges(ordering, send_home, PARCELS_TYPE), ordering.text.blocks, in_text_order, BLOCKS_TYPE)
-    return replace(ordering.text, table=materialize(names), width=_NAME_BYTES)
+def _send_home(own: Range) -> pa.RecordBatch:
+    names = to_planes(own.slot << _RANK_BITS | own.rank, _NAME_BYTES)
+    return address(np.vstack([to_planes(own.offset, 4), names]), own.block)
 
 
-def _splitters(ordering: Ordering, ranges: int) -> np.ndarray:
-    """Different records, in order, that cut all records into at most so many ranges of about one size."""
-    records_of, rate = ordering.records, _SAMPLES_PER_RANGE * ranges / max(ordering.text.length, 1)
+def _in_text_order(block: int, planes: np.ndarray) -> pa.RecordBatch:
+    """One wave's names for a block, each behind its distance from the one before."""
+    placed = np.sort(from_planes(planes[:4]).view(np.int64) << 32 | np.arange(planes.shape[1]))
+    gaps, names = np.diff(placed >> 32, prepend=0), planes[4:].take(placed & 0xFFFFFFFF, axis=1)
+    return address(np.vstack([to_planes(gaps, 4), names]), np.full(len(gaps), block))
 
-    def draw(block: dict) -> pa.RecordBatch:
-        records = records_of(block)
-        drawn = np.random.default_rng(block["block"]).integers(records.shape[1], size=int(rate * records.shape[1]) + 1)
-        return _block_row(block["block"], records[:, drawn])
 
-    sample = unpack_all(map_blocks(ordering.text.table, draw, BLOCKS_TYPE).toArrow()["symbols"].to_pylist())
-    ranks = ordering.ranks(sample)
-    quantiles = np.argsort(ranks)[np.arange(1, ranges) * len(ranks) // ranges]
-    return sample[:, quantiles[np.unique(ranks[quantiles], return_index=True)[1]]]
+def _interleaved(waves: np.ndarray) -> np.ndarray:
+    parts = [(np.cumsum(from_planes(planes[:4]).view(np.int64)), planes[4:]) for planes in map(unpack, waves)]
+    names = np.zeros(max(offsets[-1] for offsets, _ in parts) + 1, np.uint64)
+    for offsets, own in parts:
+        names[offsets] = from_planes(own)
+    return to_planes(names, _NAME_BYTES)
 
 
 @dataclass(frozen=True)
-class _Cover:
-    """Suffixes described so that any two can be compared on exactly ``depth`` symbols of ``width`` bytes.
+class _Cover(Prefixes):
+    """Records of a fixed few symbols by which any two suffixes compare on exactly ``depth`` symbols.
 
     A record holds the position modulo 3, the first two symbols, the ranks of the next sampled suffix of either
     kind, and the last few symbols. A rank stands for all the ``triples`` in between.
     """
 
-    depth: int
-    width: int
-
     @property
     def triples(self) -> int:
         return (self.depth - 2) // 3
 
-    def records(self, block: dict) -> np.ndarray:
-        symbols, ranks = unpack(block["symbols"]), unpack(block["sample_ranks"])
-        positions, first_kind = np.arange(symbols.shape[1] - self.depth + 1), (symbols.shape[1] - 1) // 3
+    def records(self, block: Block, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        ranks, of_first_kind, thirds = unpack(block["sample_ranks"]), (symbols.shape[1] - 1) // 3, offsets // 3
         fields = [
-            (positions % 3).astype(np.uint8),
-            _grams(symbols, 2)[:, : len(positions)],
-            ranks.take((positions + 1) // 3, axis=1),
-            ranks.take(first_kind + positions // 3, axis=1),
-            _grams(symbols[:, 3 * self.triples :], self.depth - 3 * self.triples),
+            (offsets - 3 * thirds).astype(np.uint8),
+            *(symbols.take(offsets + shift, axis=1) for shift in range(2)),
+            ranks.take((offsets + 1) // 3, axis=1),
+            ranks.take(of_first_kind + thirds, axis=1),
+            *(symbols.take(offsets + shift, axis=1) for shift in range(3 * self.triples, self.depth)),
         ]
         return np.vstack(fields)
 
     def ranks(self, records: np.ndarray) -> np.ndarray:
-        """Merge the three kinds of suffix into a suffix array, and number its runs of equal prefixes."""
-        phases, keys = zip(*(self._shifted(records, shift) for shift in range(3)))
-        suffix_array = np.argsort(sum(map(_count_smaller, phases, keys)))
-        differs = np.zeros(len(suffix_array), bool)
-        for phase, key in zip(phases, keys):
-            sampled, key = phase[suffix_array] > 0, key.take(suffix_array, axis=1)
-            differs[1:] |= sampled[1:] & sampled[:-1] & (key[:, 1:] != key[:, :-1]).any(axis=0)
-        ranks = np.empty_like(suffix_array)
-        ranks[suffix_array] = np.cumsum(differs)
-        return ranks
-
-    def _shifted(self, records: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each position modulo 3 after ``shift`` steps, and the key that orders those which are then sampled."""
-        kind, head, first, second, tail = np.split(records, np.cumsum([1, 2 * self.width, _NAME_BYTES, _NAME_BYTES]))
-        phase, skipped = (kind[0] + shift) % 3, shift * self.width
-        return phase, np.vstack([head[:skipped], first * (phase == 1) + second * (phase == 2), tail[skipped:]])
+        """Merge the three kinds of suffix: each one's place in the suffix array is the number of smaller ones.
 
-
-def _count_smaller(phase: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """One shift's part in how many suffixes are smaller than each. Over the three shifts every pair counts once."""
-    sampled = np.flatnonzero(phase)
-    ranks, leads = dense_ranks(key.take(sampled, axis=1)), phase[sampled] == 1
-
-    def among(others: np.ndarray) -> np.ndarray:
-        counts = np.bincount(others, minlength=len(ranks))
-        return (np.cumsum(counts) - counts)[ranks]
-
-    smaller = np.zeros(len(phase), np.int64)
-    smaller[sampled] = np.where(leads, among(ranks), among(ranks[leads]))
-    return smaller
+        After each shift by 0, 1 or 2, two of the kinds stand on sampled positions and are sorted together. Those
+        in phase 1 count the smaller ones of both kinds and those in phase 2 of the other, so every pair counts once.
+        """
+        kind, head, first, second, tail = np.split(records, np.cumsum([1, 2 * self.width, _NAME_BYTES, _NAME_BYTES]))
+        places = np.zeros(records.shape[1], np.int64)
+        for shift in range(3):
+            ones, twos = (np.flatnonzero(kind[0] == (phase - shift) % 3) for phase in (1, 2))
+            before, after = head[: shift * self.width], tail[shift * self.width :]
+            keys = [np.vstack([before, rank, after]).take(own, axis=1) for rank, own in ((first, ones), (second, twos))]
+            together = dense_ranks(np.hstack(keys))
+            of_ones, of_twos = np.split(together, [len(ones)])
+            places[ones] += _counts_below(together, len(together))[of_ones]
+            places[twos] += _counts_below(of_ones, len(together))[of_twos]
+        return places
+
+
+def _counts_below(values: np.ndarray, limit: int) -> np.ndarray:
+    counts = np.bincount(values, minlength=limit)
+    return np.cumsum(counts) - counts

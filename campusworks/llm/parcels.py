@@ -43,7 +43,8 @@ def dense_ranks(records: np.ndarray) -> np.ndarray:
     while len(remaining):
         digits, remaining = np.split(remaining, [(64 - int(ranks[-1]).bit_length()) // 8])
         keys = ranks << np.uint64(8 * len(digits)) | from_planes(digits)[order]
-        step = np.argsort(keys)
+        # After the first pass the keys are nearly in order, which only the stable sort profits from.
+        step = np.argsort(keys, stable=bool(ranks[-1]))
         order, keys = order[step], keys[step]
         np.cumsum(keys[1:] != keys[:-1], out=ranks[1:])
     by_record = np.empty(len(order), np.int64)
@@ -62,11 +63,18 @@ def unpack(parcel: bytes) -> np.ndarray:
     return np.frombuffer(pa.decompress(compressed, math.prod(shape), "zstd", asbytes=True), np.uint8).reshape(shape)
 
 
+def in_group_order(groups: np.ndarray) -> np.ndarray:
+    """The order that brings each group's records together. The narrowest type gets a radix sort."""
+    return np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), stable=True)
+
+
 def address(records: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
     """Rows of ``PARCELS_TYPE`` that take each record to its group."""
-    order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
-    records, groups = records.take(order, axis=1), groups[order].astype(np.int32)
-    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    if (groups[1:] < groups[:-1]).any():
+        order = in_group_order(groups)
+        records, groups = records.take(order, axis=1), groups[order]
+    groups = groups.astype(np.int32)
+    starts = np.flatnonzero(np.diff(groups, prepend=np.int32(-1)))
     parcels = [pack(records[:, start:end]) for start, end in pairwise([*starts.tolist(), len(groups)])]
     return pa.record_batch([groups[starts], parcels], _ARROW_PARCELS)
 
@@ -76,6 +84,11 @@ def group_count(spark: SparkSession, records: int, group_records: int) -> int:
     return max(math.ceil(records / group_records), shuffle_partitions(spark))
 
 
+def spread(rows: DataFrame, group_col: str, groups: int) -> DataFrame:
+    """Deal groups with consecutive numbers evenly to the tasks, a few to each."""
+    return rows.repartitionById(min(group_count(rows.sparkSession, groups, _GROUPS_PER_TASK), groups), group_col)
+
+
 def deliver(
     parcels: DataFrame, groups: int, work: Callable[[int, np.ndarray], pa.RecordBatch], result_type: str
 ) -> DataFrame:
@@ -84,8 +97,7 @@ def deliver(
     def opened(table: pa.Table) -> pa.Table:
         return pa.table(work(table["group"][0].as_py(), unpack_all(table["parcel"].to_pylist())))
 
-    tasks = group_count(parcels.sparkSession, groups, _GROUPS_PER_TASK)
-    return parcels.repartitionById(tasks, "group").groupBy("group").applyInArrow(opened, result_type)
+    return spread(parcels, "group", groups).groupBy("group").applyInArrow(opened, result_type)
 
 
 def unpack_all(parcels: Iterable[bytes]) -> np.ndarray:

@@ -1,8 +1,8 @@
-"""Putting aside the text that provably repeats nowhere, so that only the rest needs its suffixes sorted.
+"""Putting aside the text that provably is in no other document, so that only the rest needs its suffixes sorted.
 
-Every string of ``min_bytes`` has an *anchor*: the piece of half its length with the lowest hash. Equal strings
-have equal anchors, so a string whose anchor is chosen nowhere else occurs only once. This errs in one direction
-only: a collision of hashes leaves more text to be sorted, and never hides a repeat.
+Every string of ``min_bytes`` has an *anchor*: the lowest hash among its pieces of three fifths that length. Equal
+strings have equal anchors, so a string whose anchor no other text has is in no other text. This errs in one
+direction only: a collision of anchors leaves more text to be sorted, and never hides a repeat.
 """
 
 from collections.abc import Iterator
@@ -11,104 +11,118 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusworks.llm.arrays import from_lists, merge_ranges, mix, offsets_of, owners_of, ranges, text_slices
-from campusworks.llm.parcels import PARCELS_TYPE, address, deliver, from_planes, group_count, to_planes
+from campusworks.llm.arrays import mix, offsets_of, text_slices, to_lists, to_structs
+from campusworks.llm.parcels import PARCELS_TYPE, address, deliver, dense_ranks, from_planes, group_count, to_planes
 from campusworks.sources.scratch import materialize
 
-_BYTES_PER_PARCEL_RUN, _BYTES_PER_PASS = 8 << 20, 1 << 16
-# A longer stretch is cut into overlapping ones in which so many strings start.
-_STARTS_PER_STRETCH = 1 << 15
+_BYTES_PER_PARCEL_RUN, _BYTES_PER_PASS = 4 << 20, 1 << 15
+# A stretch ends at one anchor in so many, so that near copies have most of their stretches in common.
+_ANCHORS_PER_STRETCH = 32
+_MOST_REPEATS_SENT = 16
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shared_stretches(texts: DataFrame, min_bytes: int, group_records: int) -> DataFrame:
-    """Stretches of at least ``min_bytes`` that between them hold every repeated string of that length.
+def shared_stretches(texts: DataFrame, total_bytes: int, min_bytes: int, group_records: int) -> DataFrame:
+    """Stretches of bounded length that between them hold every string of ``min_bytes`` which two texts have.
 
     ``texts`` has a ``key`` and non-null binary ``content``. The result has the ``key``, the stretch's ``start``
     in that text, and its ``content``.
     """
     numbered = texts.withColumn("row", F.xxhash64("key"))
-    total_bytes = texts.agg(F.sum(F.length("content"))).first()[0] or 0
-    groups = group_count(texts.sparkSession, 4 * total_bytes // (min_bytes + 3), group_records)
-    send = partial(_send_anchors, min_bytes=min_bytes, groups=groups)
-    parcels = numbered.select("row", "content").mapInArrow(send, PARCELS_TYPE)
-    repeated = deliver(parcels, groups, _repeated_anchors, "row long, place int")
-    places = materialize(repeated.groupBy("row").agg(F.collect_set("place").alias("places")))
-    result_type = texts.select("key", F.lit(0).cast("long").alias("start"), "content").schema
-    return numbered.join(places.hint("merge"), "row").mapInArrow(partial(_cut, min_bytes=min_bytes), result_type)
+    groups = group_count(texts.sparkSession, 2 * total_bytes // (min_bytes - _piece_bytes(min_bytes) + 2), group_records)
+    send = partial(_send_runs, min_bytes=min_bytes, groups=groups)
+    by_anchor = numbered.select("row", "content").mapInArrow(send, PARCELS_TYPE)
+    by_text = deliver(by_anchor, groups, partial(_shared_runs, groups=groups), PARCELS_TYPE)
+    spans = materialize(deliver(by_text, groups, _joined_runs, "row long, spans array<struct<first: int, count: int>>"))
 
+    def stretch(span: Column) -> Column:
+        content = F.col("content").substr(span["first"] + 1, span["count"] + min_bytes - 1)
+        return F.struct(span["first"].cast("long").alias("start"), content.alias("content"))
 
-def _anchor_bytes(min_bytes: int) -> int:
-    return (min_bytes + 1) // 2
+    return numbered.join(spans.hint("merge"), "row").select("key", F.inline(F.transform("spans", stretch)))
 
 
-def _joined(contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(contents.to_pylist()), np.uint8), offsets_of(pc.binary_length(contents).to_numpy())
+def _piece_bytes(min_bytes: int) -> int:
+    return -(-3 * min_bytes // 5)
 
 
-def _anchors(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places and the hashes of the anchors of all strings in ``data``, which has at least one."""
-    width = _anchor_bytes(min_bytes)
+def _anchors(data: np.ndarray, min_bytes: int) -> np.ndarray:
+    """The anchor of each string in ``data``, which has at least one."""
+    width = _piece_bytes(min_bytes)
     words = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
-    words, hashes = mix(words << np.uint64(8 * max(8 - width, 0))), np.zeros(len(data) - width + 1, np.uint64)
+    words, lowest = mix(words << np.uint64(8 * max(8 - width, 0))), np.zeros(len(data) - width + 1, np.uint64)
     for shift in [*range(0, width - 8, 8), max(width - 8, 0)]:
-        hashes += words[shift : shift + len(hashes)]
-        hashes *= _RADIX
-
-    lowest, reach = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64), 1
+        lowest += words[shift : shift + len(lowest)]
+        lowest *= _RADIX
+    reach = 1
     while step := min(reach, min_bytes - width + 1 - reach):
         lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
-    places = lowest[np.append(True, lowest[1:] != lowest[:-1])].astype(np.uint32)
-    return places.astype(np.int64), hashes[places]
+    return lowest
 
 
-def _anchors_in_passes(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+def _runs(contents: pa.Array, min_bytes: int) -> tuple[np.ndarray, ...]:
+    """For each run of consecutive strings with one anchor: that anchor, its text, its first string and their count."""
+    data, offsets = np.frombuffer(b"".join(contents.to_pylist()), np.uint8), offsets_of(pc.binary_length(contents))
+    begins_text, firsts, anchors = np.zeros(len(data) + 1, bool), [], []
+    begins_text[offsets] = True
     for start in range(0, len(data) - min_bytes + 1, _BYTES_PER_PASS):
-        own_places, own_hashes = _anchors(data[start : start + _BYTES_PER_PASS + min_bytes - 1], min_bytes)
-        places.append(start + own_places)
-        hashes.append(own_hashes)
-    places, hashes = np.concatenate(places), np.concatenate(hashes)
-    once = np.diff(places, prepend=-1) > 0
-    return places[once], hashes[once]
-
-
-def _send_anchors(batches: Iterator[pa.RecordBatch], min_bytes: int, groups: int) -> Iterator[pa.RecordBatch]:
-    """Anchors meet by hash. Of those that repeat among the texts at hand only one has to; the rest go anywhere."""
+        own = _anchors(data[start : start + _BYTES_PER_PASS + min_bytes - 1], min_bytes)
+        opens = np.flatnonzero(np.append(True, own[1:] != own[:-1]) | begins_text[start : start + len(own)])
+        firsts.append(start + opens)
+        anchors.append(own[opens])
+    firsts, anchors = np.concatenate(firsts), np.concatenate(anchors)
+    owners = np.searchsorted(offsets, firsts, "right") - 1
+    counts = np.minimum(np.append(firsts[1:], len(data)), offsets[owners + 1] - min_bytes + 1) - firsts
+    return tuple(column[counts > 0] for column in (anchors, owners, firsts - offsets[owners], counts))
+
+
+def _in_several_rows(anchors: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run whether another row has its anchor, and how many runs do; and one run of each anchor."""
+    _, which, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+    examples, several = np.empty(len(counts), np.int64), np.zeros(len(counts), bool)
+    examples[which] = np.arange(len(which))
+    several[which[rows != rows[examples][which]]] = True
+    return several[which], counts[which], examples
+
+
+def _send_runs(batches: Iterator[pa.RecordBatch], min_bytes: int, groups: int) -> Iterator[pa.RecordBatch]:
+    """Runs meet by anchor. Of those that are known to be shared, or common, only one has to; the rest go anywhere."""
     for texts in (batch[rows] for batch in batches for rows in text_slices(batch["content"], _BYTES_PER_PARCEL_RUN)):
-        data, offsets = _joined(texts["content"])
-        places, hashes = _anchors_in_passes(data, min_bytes)
-        owners = np.searchsorted(offsets, places, "right") - 1
-        _, firsts, which, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-        routes = mix(places >> 12) + hashes.sum()
-        routes[firsts] = mix(hashes[firsts])
-        rows, repeats = texts["row"].to_numpy().view(np.uint64)[owners], counts[which] > 1
-        fields = [(hashes >> np.uint64(24), 5), (repeats, 1), (rows, 8), (places - offsets[owners], 4)]
+        anchors, owners, firsts, counts = _runs(texts["content"], min_bytes)
+        anchors, rows = mix(anchors), texts["row"].to_numpy().view(np.uint64)[owners]
+        shared, repeats, examples = _in_several_rows(anchors, rows)
+        kept = shared | (repeats > _MOST_REPEATS_SENT)
+        routes = np.where(kept, mix(np.arange(len(rows)) >> 8) + anchors.sum(), anchors)
+        routes[examples] = anchors[examples]
+        fields = [(anchors >> np.uint64(24), 5), (kept, 1), (rows, 8), (firsts, 4), (counts, 2)]
         yield address(np.vstack([to_planes(*field) for field in fields]), routes % np.uint64(groups))
 
 
-def _repeated_anchors(_: int, planes: np.ndarray) -> pa.RecordBatch:
-    _, which, counts = np.unique(from_planes(planes[:5]), return_inverse=True, return_counts=True)
-    rows, places = np.split(planes[6:, (counts[which] > 1) | (planes[5] > 0)], [8])
-    return pa.record_batch({"row": from_planes(rows).view(np.int64), "place": from_planes(places).astype(np.int32)})
-
-
-def _cut(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """All strings that contain a repeated anchor, with overlapping ones joined into stretches."""
-    for texts in (batch[rows] for batch in batches for rows in text_slices(batch["content"])):
-        (data, offsets), (places, per_text) = _joined(texts["content"]), from_lists(texts["places"])
-        owners = owners_of(np.diff(per_text))
-        places = places.to_numpy() + offsets[owners]
-        starts = np.maximum(places + _anchor_bytes(min_bytes) - min_bytes, offsets[owners])
-        ends = np.minimum(places + min_bytes, offsets[owners + 1])
-        starts, ends = merge_ranges(starts[ends - starts >= min_bytes], ends[ends - starts >= min_bytes])
-
-        parts = (ends - starts - min_bytes) // _STARTS_PER_STRETCH + 1
-        starts = np.repeat(starts, parts) + _STARTS_PER_STRETCH * ranges(0, parts)
-        ends = np.minimum(np.repeat(ends, parts), starts + _STARTS_PER_STRETCH + min_bytes - 1)
-        owners = np.searchsorted(offsets, starts, "right") - 1
-        contents = pa.array([data[start:end].tobytes() for start, end in zip(starts, ends)], pa.binary())
-        yield pa.record_batch({"key": texts["key"].take(owners), "start": starts - offsets[owners], "content": contents})
+def _distinct_in_order(records: np.ndarray) -> np.ndarray:
+    ranks = dense_ranks(records)
+    examples = np.empty(ranks.max(initial=-1) + 1, np.int64)
+    examples[ranks] = np.arange(len(ranks))
+    return records.take(examples, axis=1)
+
+
+def _shared_runs(_: int, planes: np.ndarray, groups: int) -> pa.RecordBatch:
+    anchors = from_planes(planes[:5])
+    shared = np.flatnonzero(_in_several_rows(anchors, from_planes(planes[6:14]))[0] | (planes[5] > 0))
+    opens = to_planes(anchors[shared] % _ANCHORS_PER_STRETCH == 0, 1)
+    runs = _distinct_in_order(np.vstack([planes[6:].take(shared, axis=1), opens]))
+    return address(runs, from_planes(runs[:8]) % np.uint64(groups))
+
+
+def _joined_runs(_: int, planes: np.ndarray) -> pa.RecordBatch:
+    fields = np.split(_distinct_in_order(planes), np.cumsum([8, 4, 2]))
+    rows, firsts, counts, opens = (from_planes(field).view(np.int64) for field in fields)
+    ends, pages = firsts + counts, firsts // _BYTES_PER_PASS
+    apart = (rows[1:] != rows[:-1]) | (firsts[1:] > ends[:-1]) | (pages[1:] != pages[:-1])
+    heads = np.flatnonzero(np.append(True, apart) | (opens > 0))
+    first, end = firsts[heads].astype(np.int32), np.maximum.reduceat(ends, heads).astype(np.int32)
+    per_text = np.flatnonzero(np.concatenate([[True], np.diff(rows[heads]) != 0, [True]]))
+    spans = to_lists(to_structs(first=first, count=end - first), per_text)
+    return pa.record_batch({"row": rows[heads[per_text[:-1]]], "spans": spans})

@@ -5,6 +5,8 @@ has it first. Two exact reductions come before the sort: text that cannot repeat
 many documents have byte for byte is entered once, for the first of them.
 """
 
+from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -12,16 +14,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusworks.llm.arrays import map_texts, offsets_of, ranges, to_lists
+from campusworks.llm.arrays import map_texts, offsets_of, to_lists
 from campusworks.llm.columns import attach, bind, row_key
-from campusworks.llm.difference_cover import MAX_RANGES, Range, Text, map_blocks, sort_in_ranges, suffix_ordering
+from campusworks.llm.difference_cover import suffix_ordering
 from campusworks.llm.hot_keys import salted_join
-from campusworks.llm.parcels import from_planes, group_count, pack, to_planes
+from campusworks.llm.parcels import group_count, pack, spread, unpack
+from campusworks.llm.sample_sort import MAX_RANGES, Block, Range, Sizes, Text, map_blocks, sort_in_ranges
 from campusworks.llm.shared_stretches import shared_stretches
-from campusworks.sources.scratch import materialize, materialize_steps
+from campusworks.operators.joins import union_all
+from campusworks.sources.scratch import materialize, materialize_parts, materialize_steps
 
 _LAST_ID = (1 << 63) - 1
 _SETTLED = -1
+# A sort shuffles about the size of the corpus at a time, but less than this is not worth a wave of its own.
+_LEAST_WAVE_BYTES = 1 << 28
 _REPEATS_TYPE = "slot long, holder long, block int, offsets array<int>"
 
 
@@ -75,59 +81,76 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 def _repeated_spans(texts: DataFrame, min_bytes: int, range_records: int) -> DataFrame:
     """The ``start`` and ``end`` of spans to remove, by ``key``. They may overlap."""
-    spark, holder = texts.sparkSession, F.coalesce(F.col("key.id").cast("long"), F.lit(_LAST_ID))
-    described = {"stretch": F.unhex(F.sha2("content", 256)), "holder": holder, "length": F.length("content")}
-    found = materialize_steps(spark, lambda: shared_stretches(texts, min_bytes, range_records).withColumns(described))
-    summary = [F.min("holder").alias("first_holder"), F.count("*").alias("copies"), F.first("content").alias("content")]
-    distinct = materialize(found.groupBy("stretch", "length").agg(*summary))
-    length = distinct.agg(F.sum("length")).first()[0]
-    if length is None:
+    spark, total_bytes = texts.sparkSession, texts.agg(F.sum(F.length("content"))).first()[0] or 0
+    stretches = partial(shared_stretches, texts, total_bytes, min_bytes, range_records)
+    found, distinct, blocks = materialize_parts(spark, lambda: _laid_out(stretches(), range_records))
+    suffixes = distinct.agg(F.sum(F.col("length") - min_bytes + 1)).first()[0]
+    if suffixes is None:
         return found.select("key", "start", F.col("start").alias("end"))
 
-    blocks = min(group_count(spark, length, range_records), MAX_RANGES)
-    text = Text(_laid_out(distinct, blocks), blocks, length, range_records)
+    sizes = Sizes(blocks.agg(F.max("block")).first()[0] + 1, range_records, max(total_bytes, _LEAST_WAVE_BYTES))
+    text = Text(blocks, sizes, suffixes, lambda block: unpack(block["content"]), partial(_starts, min_bytes=min_bytes))
     runs = _runs_seen_earlier(text, min_bytes).groupBy("stretch").agg(F.collect_list("run").alias("runs"))
-    judged = materialize(distinct.select("stretch", "first_holder", "copies").join(runs, "stretch", "left"))
-    placed = salted_join(found.drop("content"), judged, ["stretch"], F.col("copies"), F.struct("key", "start"))
+    judged = materialize(distinct.join(runs, "stretch", "left"))
+    placed = salted_join(found, judged, ["stretch"], F.col("copies"), F.struct("key", "start"), always_merge=True)
     whole = F.array(F.array(F.lit(0), "length"))
-    run = F.explode(F.when(F.col("holder") > F.col("first_holder"), whole).otherwise(F.col("runs")))
+    run = F.explode(F.when(_holder() > F.col("first_holder"), whole).otherwise(F.col("runs")))
     start, end = (F.col("start") + F.col("run")[edge] for edge in (0, 1))
     return placed.withColumn("run", run).select("key", start.alias("start"), end.alias("end"))
 
 
-def _laid_out(stretches: DataFrame, blocks: int) -> DataFrame:
-    """The stretches dealt into blocks, with the ``stretches``, ``lengths`` and first ``holders`` in each."""
+def _holder() -> Column:
+    return F.coalesce(F.col("key.id").cast("long"), F.lit(_LAST_ID))
+
+
+def _laid_out(stretches: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
+    """Where each ``stretch`` occurs; each distinct one with its ``first_holder``; and the blocks that they fill."""
 
     def packed(contents: pa.Array) -> pa.Array:
         return pa.array([pack(np.frombuffer(block, np.uint8)[None]) for block in contents.to_pylist()], pa.binary())
 
-    dealt = stretches.withColumn("block", F.pmod(F.xxhash64("stretch"), blocks).cast("int"))
+    found = materialize(stretches.withColumn("stretch", F.unhex(F.sha2("content", 256))))
+    yield found.drop("content")
+    summary = [F.min(_holder()).alias("first_holder"), F.count("*").alias("copies")]
+    distinct = materialize(found.groupBy("stretch", "content").agg(*summary).withColumn("length", F.length("content")))
+    yield distinct.drop("content")
+
+    length = distinct.agg(F.sum("length")).first()[0] or 0
+    blocks = min(group_count(stretches.sparkSession, length, block_bytes), MAX_RANGES)
+    dealt = distinct.withColumn("block", F.pmod(F.xxhash64("stretch"), blocks).cast("int"))
     gathered = F.collect_list(F.struct("stretch", "length", "first_holder", "content")).alias("own")
     joined = F.concat_ws("", F.col("own.content").cast("array<string>")).cast("binary")
-    laid_out = dealt.repartitionById(blocks, "block").groupBy("block").agg(gathered)
     columns = ["block", map_texts(packed, "binary", joined), "own.stretch", "own.length", "own.first_holder"]
-    return materialize(laid_out.select(columns).toDF("block", "symbols", "stretches", "lengths", "holders"))
+    filled = spread(dealt, "block", blocks).groupBy("block").agg(gathered).select(columns)
+    yield filled.toDF("block", "content", "stretches", "lengths", "holders")
 
 
 def _runs_seen_earlier(text: Text, min_bytes: int) -> DataFrame:
     """Each ``run`` of bytes of a ``stretch`` whose strings some stretch with an earlier first holder has."""
-    choose = partial(_whole_strings, min_bytes=min_bytes)
-    repeats = materialize(sort_in_ranges(suffix_ordering(text, min_bytes), _repeats, _REPEATS_TYPE, choose, 8))
+
+    def waves() -> Iterator[DataFrame]:
+        ordering = suffix_ordering(replace(text, table=text.table.drop("stretches")), min_bytes)
+        return sort_in_ranges(ordering, _repeats, _REPEATS_TYPE, cargo=_holders_at)
+
+    repeats = union_all(materialize_parts(text.table.sparkSession, waves))
     open_cases = repeats.where(F.col("slot") != _SETTLED)
     # There is at most one open slot per splitter.
     firsts = F.broadcast(open_cases.groupBy("slot").agg(F.min("holder").alias("first")))
     overtaken = open_cases.join(firsts, "slot").where(F.col("holder") > F.col("first")).select(repeats.columns)
-    per_block = repeats.where(F.col("slot") == _SETTLED).union(overtaken).repartitionById(text.blocks, "block")
+    per_block = spread(repeats.where(F.col("slot") == _SETTLED).union(overtaken), "block", text.sizes.blocks)
     per_block = per_block.groupBy("block").agg(F.flatten(F.collect_list("offsets")).alias("offsets"))
     per_block = per_block.join(text.table.select("block", "stretches", "lengths").hint("merge"), "block")
     return map_blocks(per_block, partial(_as_runs, min_bytes=min_bytes), "stretch binary, run array<long>")
 
 
-def _whole_strings(block: dict, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets at which a string ends within its own stretch, and the holder of each."""
-    counts, holders = np.array(block["lengths"]) - min_bytes + 1, np.array(block["holders"], np.int64)
-    starts = offsets_of(block["lengths"])[:-1]
-    return ranges(starts, counts), np.repeat(to_planes(holders.view(np.uint64), 8), counts, axis=1)
+def _starts(block: Block, min_bytes: int) -> np.ndarray:
+    """Whether the string at each offset ends within its own stretch."""
+    counts = np.column_stack([block["lengths"] - min_bytes + 1, np.full(len(block["lengths"]), min_bytes - 1)])
+    return np.repeat(np.tile([True, False], len(counts)), counts.ravel())
+
+
+def _holders_at(block: Block, offsets: np.ndarray) -> np.ndarray:
+    return np.repeat(block["holders"], block["lengths"])[offsets]
 
 
 def _repeats(own: Range) -> pa.RecordBatch:
@@ -136,7 +159,7 @@ def _repeats(own: Range) -> pa.RecordBatch:
     A splitter's run goes on in other tasks, so the suffixes that lead it here are reported with its slot.
     """
     suffix_array = np.argsort(own.slot << 32 | own.rank)
-    columns = (own.slot, own.rank, own.block, own.offset, from_planes(own.cargo).view(np.int64))
+    columns = (own.slot, own.rank, own.block, own.offset, own.cargo)
     slot, rank, block, offset, holder = (column[suffix_array] for column in columns)
     opens = (np.diff(slot, prepend=-1) != 0) | (np.diff(rank, prepend=-1) != 0)
     later = holder > np.minimum.reduceat(holder, np.flatnonzero(opens))[np.cumsum(opens) - 1]

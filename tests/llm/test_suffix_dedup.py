@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from campusworks.llm.difference_cover import BLOCKS_TYPE, Text, sort_in_ranges, suffix_ordering
-from campusworks.llm.parcels import pack
+from campusworks.llm.difference_cover import suffix_ordering
 from campusworks.llm.queries import earlier_string_removal
+from campusworks.llm.sample_sort import Sizes, Text, sort_in_ranges
 from campusworks.llm.suffix_dedup import remove_earlier_strings
+from campusworks.operators.joins import union_all
 from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose, records, table_rows
 from tests.support.compare import assert_rows, rows
 from tests.support.data import frame
@@ -40,25 +41,30 @@ def assert_plain_result(spark, corpus, width, **options):
     assert bag(tuple(row[name] for name in shown) for row in found) == bag(plain_removal(corpus, width))
 
 
-def sorted_suffixes(spark, blocks, depth):
+def sorted_suffixes(spark, blocks, depth, wave_bytes=1 << 30):
     """Slot, rank, block and offset of every suffix, and the size of the range that it was sorted in."""
 
     def listed(own):
         columns = [own.slot, own.rank, own.block, own.offset, np.full(len(own.slot), len(own.slot))]
         return pa.record_batch(columns, ["slot", "rank", "block", "offset", "size"])
 
-    packed = [(number, pack(np.frombuffer(block, np.uint8)[None])) for number, block in enumerate(blocks)]
-    text = Text(frame(spark, BLOCKS_TYPE, packed), len(blocks), sum(map(len, blocks)), range_records=500)
+    text = Text(
+        frame(spark, "block int, content binary", enumerate(blocks)),
+        Sizes(len(blocks), range_records=500, wave_bytes=wave_bytes),
+        sum(map(len, blocks)),
+        symbols=lambda block: np.frombuffer(block["content"], np.uint8)[None],
+        wanted=lambda block: np.arange(len(block["content"])) <= len(block["content"]) - depth,
+    )
     schema = "slot long, rank long, block long, offset long, size long"
-    return sorted(rows(sort_in_ranges(suffix_ordering(text, depth), listed, schema)))
+    return sorted(rows(union_all(sort_in_ranges(suffix_ordering(text, depth), listed, schema))))
 
 
-@pytest.mark.parametrize("depth", [3, 6, 19, 50, 170])
-def test_suffixes_come_in_order_and_tie_exactly_when_their_prefixes_do(spark, depth):
+@pytest.mark.parametrize("depth, wave_bytes", [(3, 1 << 15), (6, 1 << 30), (50, 1 << 17), (170, 1 << 30)])
+def test_suffixes_come_in_order_and_tie_exactly_when_their_prefixes_do(spark, depth, wave_bytes):
     chance = random.Random(depth)
     phrases = [bytes(chance.choices(b"\x00a\xff", k=chance.randint(1, 90))) for _ in range(4)]
     blocks = [b"".join(chance.choices(phrases, k=40)) + b"a" * depth for _ in range(5)] + [b"abc" * 99, b"a" * depth]
-    found = sorted_suffixes(spark, blocks, depth)
+    found = sorted_suffixes(spark, blocks, depth, wave_bytes)
     named = [((slot, rank), blocks[block][offset : offset + depth]) for slot, rank, block, offset, _ in found]
     prefixes = [block[start : start + depth] for block in blocks for start in range(len(block) - depth + 1)]
     assert [prefix for _, prefix in named] == sorted(prefixes)
