@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from campusworks.llm.parcels import (
     PARCELS_TYPE,
@@ -29,7 +28,7 @@ from campusworks.llm.parcels import (
     to_planes,
     unpack,
 )
-from campusworks.llm.sample_sort import Block, Ordering, Prefixes, Range, Text, map_blocks, sort_in_ranges
+from campusworks.llm.sample_sort import Block, Ordering, Prefixes, Range, Text, planes_of, sort_in_ranges
 from campusworks.operators.joins import union_all
 from campusworks.sources.scratch import materialize_parts, materialize_steps
 
@@ -82,7 +81,7 @@ def _reduced(text: Text, depth: int) -> Text:
         return sample
     in_use = replace(sample, wanted=lambda block: _widened(wanted(block), depth))
     named = _with_names(text, column, lambda: Ordering(in_use, Prefixes(1, sample.width)))
-    return replace(sample, table=named, symbols=lambda block: unpack(block[column]), width=_NAME_BYTES)
+    return replace(sample, table=named, symbols=lambda block: planes_of(block, column), width=_NAME_BYTES)
 
 
 def _with_names(text: Text, column: str, ordering: Callable[[], Ordering]) -> DataFrame:
@@ -91,19 +90,18 @@ def _with_names(text: Text, column: str, ordering: Callable[[], Ordering]) -> Da
     Whatever the ordering needed is removed as soon as the names are back at their blocks.
     """
     spark, schema = text.table.sparkSession, text.table.withColumn(column, F.lit(b"")).schema
-    arrow_schema = to_arrow_schema(schema)
 
     def waves() -> Iterator[DataFrame]:
         for parcels in sort_in_ranges(ordering(), _send_home, PARCELS_TYPE):
             yield deliver(parcels, text.sizes.blocks, _in_text_order, PARCELS_TYPE).toDF("block", "names")
 
-    def complete(block: Block) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([block | {column: pack(_interleaved(block["names"]))}], arrow_schema)
+    def complete(parts: pa.Table) -> pa.Table:
+        names = pack(_interleaved(parts["names"].drop_null().to_pylist()))
+        return parts.filter(parts["names"].is_null()).drop_columns("names").append_column(column, [[names]])
 
     def joined() -> DataFrame:
-        names = spread(union_all(materialize_parts(spark, waves)), "block", text.sizes.blocks)
-        names = names.groupBy("block").agg(F.collect_list("names").alias("names"))
-        return map_blocks(names.join(text.table.hint("merge"), "block"), complete, schema)
+        parts = spread(union_all([text.table, *materialize_parts(spark, waves)]), "block", text.sizes.blocks)
+        return parts.groupBy("block").applyInArrow(complete, schema)
 
     return materialize_steps(spark, joined)
 
@@ -120,7 +118,7 @@ def _in_text_order(block: int, planes: np.ndarray) -> pa.RecordBatch:
     return address(np.vstack([to_planes(gaps, 4), names]), np.full(len(gaps), block))
 
 
-def _interleaved(waves: np.ndarray) -> np.ndarray:
+def _interleaved(waves: list[bytes]) -> np.ndarray:
     parts = [(np.cumsum(from_planes(planes[:4]).view(np.int64)), planes[4:]) for planes in map(unpack, waves)]
     names = np.zeros(max(offsets[-1] for offsets, _ in parts) + 1, np.uint64)
     for offsets, own in parts:
@@ -141,7 +139,7 @@ class _Cover(Prefixes):
         return (self.depth - 2) // 3
 
     def records(self, block: Block, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        ranks, of_first_kind, thirds = unpack(block["sample_ranks"]), (symbols.shape[1] - 1) // 3, offsets // 3
+        ranks, of_first_kind, thirds = planes_of(block, "sample_ranks"), (symbols.shape[1] - 1) // 3, offsets // 3
         fields = [
             (offsets - 3 * thirds).astype(np.uint8),
             *(symbols.take(offsets + shift, axis=1) for shift in range(2)),

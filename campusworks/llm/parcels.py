@@ -15,12 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from campusworks.session import shuffle_partitions
-
 PARCELS_TYPE = "group int, parcel binary"
 _ARROW_PARCELS = pa.schema({"group": pa.int32(), "parcel": pa.binary()})
 _SHAPE_FORMAT = "<II"
-_GROUPS_PER_TASK = 8
+_GROUPS_PER_TASK = 32
 
 
 def to_planes(values: np.ndarray, width: int) -> np.ndarray:
@@ -36,25 +34,36 @@ def from_planes(planes: np.ndarray) -> np.ndarray:
     return digits.view("<u8").ravel()
 
 
+def _varying(records: np.ndarray) -> np.ndarray:
+    return records.min(axis=1, initial=255) < records.max(axis=1, initial=0)
+
+
 def dense_ranks(records: np.ndarray) -> np.ndarray:
-    """For each record, how many different records are smaller. Each pass sorts on as many bytes as fit a word."""
-    remaining = records[(records != records[:, :1]).any(axis=1)]
-    order, ranks = np.arange(records.shape[1]), np.zeros(records.shape[1], np.uint64)
-    while len(remaining):
-        digits, remaining = np.split(remaining, [(64 - int(ranks[-1]).bit_length()) // 8])
-        keys = ranks << np.uint64(8 * len(digits)) | from_planes(digits)[order]
-        # After the first pass the keys are nearly in order, which only the stable sort profits from.
-        step = np.argsort(keys, stable=bool(ranks[-1]))
-        order, keys = order[step], keys[step]
+    """For each record, how many different records are smaller.
+
+    The first pass sorts a word of leading bytes and the record's own number, which is much faster than sorting
+    indirectly. Each further pass takes on more bytes, and finds its keys nearly in order.
+    """
+    count, remaining = records.shape[1], records[_varying(records)]
+    bits = count.bit_length()
+    digits, remaining = np.split(remaining, [(63 - bits) // 8])
+    keys = np.sort(from_planes(digits).view(np.int64) << bits | np.arange(count))
+    order, keys, ranks = keys & (1 << bits) - 1, keys >> bits, np.zeros(count, np.int64)
+    while True:
         np.cumsum(keys[1:] != keys[:-1], out=ranks[1:])
-    by_record = np.empty(len(order), np.int64)
-    by_record[order] = ranks
-    return by_record
+        if not len(remaining):
+            break
+        digits, remaining = np.split(remaining, [(63 - bits) // 8])
+        keys = ranks << 8 * len(digits) | from_planes(digits).view(np.int64).take(order)
+        step = np.argsort(keys, stable=True)
+        order, keys = order.take(step), keys.take(step)
+    keys[order] = ranks
+    return keys
 
 
 def pack(records: np.ndarray) -> bytes:
     """Planes as one compressed value. Bytes that hardly vary take hardly any room."""
-    return struct.pack(_SHAPE_FORMAT, *records.shape) + pa.compress(records.tobytes(), "zstd", asbytes=True)
+    return struct.pack(_SHAPE_FORMAT, *records.shape) + pa.compress(np.ascontiguousarray(records), "zstd", asbytes=True)
 
 
 def unpack(parcel: bytes) -> np.ndarray:
@@ -80,13 +89,19 @@ def address(records: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
 
 
 def group_count(spark: SparkSession, records: int, group_records: int) -> int:
-    """Enough groups to hold about ``group_records`` each, and to keep the cluster busy."""
-    return max(math.ceil(records / group_records), shuffle_partitions(spark))
+    """Enough groups to hold at most about ``group_records`` each, and the same number for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(records / group_records / cores), 1)
+
+
+def task_count(spark: SparkSession, groups: int) -> int:
+    """A group is over so quickly that a task has to take many to be worth starting."""
+    return min(group_count(spark, groups, _GROUPS_PER_TASK), groups)
 
 
 def spread(rows: DataFrame, group_col: str, groups: int) -> DataFrame:
-    """Deal groups with consecutive numbers evenly to the tasks, a few to each."""
-    return rows.repartitionById(min(group_count(rows.sparkSession, groups, _GROUPS_PER_TASK), groups), group_col)
+    """Deal groups with consecutive numbers evenly to the tasks."""
+    return rows.repartitionById(task_count(rows.sparkSession, groups), group_col)
 
 
 def deliver(

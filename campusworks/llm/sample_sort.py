@@ -25,7 +25,9 @@ from campusworks.llm.parcels import (
     from_planes,
     group_count,
     in_group_order,
+    task_count,
     to_planes,
+    unpack,
     unpack_all,
 )
 
@@ -148,7 +150,7 @@ def sort_in_ranges(
 
     waves = min(max(math.ceil(text.count * len(borders) / text.sizes.wave_bytes), 1), ranges)
     for first, end in pairwise(ranges * wave // waves for wave in range(waves + 1)):
-        parcels = map_blocks(text.table, partial(deal, first=first, end=end), PARCELS_TYPE)
+        parcels = map_blocks(_in_few_tasks(text), partial(deal, first=first, end=end), PARCELS_TYPE)
         yield deliver(parcels, end - first, finish, result_type)
 
 
@@ -166,6 +168,17 @@ def map_blocks(table: DataFrame, function: Callable[[Block], pa.RecordBatch], re
     return table.mapInArrow(apply, result)
 
 
+def planes_of(block: Block, column: str) -> np.ndarray:
+    """A packed column of a block, which is unpacked only once."""
+    if isinstance(block[column], bytes):
+        block[column] = unpack(block[column])
+    return block[column]
+
+
+def _in_few_tasks(text: Text) -> DataFrame:
+    return text.table.coalesce(task_count(text.table.sparkSession, text.sizes.blocks))
+
+
 def _splitters(ordering: Ordering, ranges: int) -> np.ndarray:
     """The records, each behind its lead, that cut all records into so many ranges of about one size."""
     text, prefixes, symbols_of, wanted = ordering.text, ordering.prefixes, ordering.text.symbols, ordering.text.wanted
@@ -177,7 +190,7 @@ def _splitters(ordering: Ordering, ranges: int) -> np.ndarray:
         records = np.vstack([to_planes(prefixes.leads(symbols, drawn), 8), prefixes.records(block, symbols, drawn)])
         return address(records, np.zeros(len(drawn), int))
 
-    sample = unpack_all(map_blocks(text.table, draw, PARCELS_TYPE).toArrow()["parcel"].to_pylist())
+    sample = unpack_all(map_blocks(_in_few_tasks(text), draw, PARCELS_TYPE).toArrow()["parcel"].to_pylist())
     return sample[:, np.argsort(prefixes.ranks(sample[8:]))[np.arange(1, ranges) * sample.shape[1] // ranges]]
 
 

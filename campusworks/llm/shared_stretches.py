@@ -21,7 +21,7 @@ from campusworks.sources.scratch import materialize
 _BYTES_PER_PARCEL_RUN, _BYTES_PER_PASS = 4 << 20, 1 << 15
 # A stretch ends at one anchor in so many, so that near copies have most of their stretches in common.
 _ANCHORS_PER_STRETCH = 32
-_MOST_REPEATS_SENT = 16
+_MOST_REPEATS_SENT, _RAGGED_RUNS = 16, 2
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -121,7 +121,12 @@ def _joined_runs(_: int, planes: np.ndarray) -> pa.RecordBatch:
     rows, firsts, counts, opens = (from_planes(field).view(np.int64) for field in fields)
     ends, pages = firsts + counts, firsts // _BYTES_PER_PASS
     apart = (rows[1:] != rows[:-1]) | (firsts[1:] > ends[:-1]) | (pages[1:] != pages[:-1])
-    heads = np.flatnonzero(np.append(True, apart) | (opens > 0))
+    # The outermost runs of a shared passage reach into text that differs, so they get stretches of their own.
+    borders = np.flatnonzero(np.concatenate([[True], apart, [True]]))
+    long = np.diff(borders) >= 6 * _RAGGED_RUNS
+    inner = [borders[:-1][long] + _RAGGED_RUNS, borders[1:][long] - _RAGGED_RUNS]
+    opens[np.concatenate([borders[:-1], *inner])] = 1
+    heads = np.flatnonzero(opens)
     first, end = firsts[heads].astype(np.int32), np.maximum.reduceat(ends, heads).astype(np.int32)
     per_text = np.flatnonzero(np.concatenate([[True], np.diff(rows[heads]) != 0, [True]]))
     spans = to_lists(to_structs(first=first, count=end - first), per_text)

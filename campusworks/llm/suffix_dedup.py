@@ -18,8 +18,8 @@ from campusworks.llm.arrays import map_texts, offsets_of, to_lists
 from campusworks.llm.columns import attach, bind, row_key
 from campusworks.llm.difference_cover import suffix_ordering
 from campusworks.llm.hot_keys import salted_join
-from campusworks.llm.parcels import group_count, pack, spread, unpack
-from campusworks.llm.sample_sort import MAX_RANGES, Block, Range, Sizes, Text, map_blocks, sort_in_ranges
+from campusworks.llm.parcels import from_planes, group_count, pack, spread, to_planes, unpack_all
+from campusworks.llm.sample_sort import MAX_RANGES, Block, Range, Sizes, Text, map_blocks, planes_of, sort_in_ranges
 from campusworks.llm.shared_stretches import shared_stretches
 from campusworks.operators.joins import union_all
 from campusworks.sources.scratch import materialize, materialize_parts, materialize_steps
@@ -28,7 +28,7 @@ _LAST_ID = (1 << 63) - 1
 _SETTLED = -1
 # A sort shuffles about the size of the corpus at a time, but less than this is not worth a wave of its own.
 _LEAST_WAVE_BYTES = 1 << 28
-_REPEATS_TYPE = "slot long, holder long, block int, offsets array<int>"
+_REPEATS_TYPE = "slot long, holder long, block int, offsets binary"
 
 
 def remove_earlier_strings(
@@ -83,13 +83,13 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, range_records: int) -> Dat
     """The ``start`` and ``end`` of spans to remove, by ``key``. They may overlap."""
     spark, total_bytes = texts.sparkSession, texts.agg(F.sum(F.length("content"))).first()[0] or 0
     stretches = partial(shared_stretches, texts, total_bytes, min_bytes, range_records)
-    found, distinct, blocks = materialize_parts(spark, lambda: _laid_out(stretches(), range_records))
+    found, distinct, blocks = materialize_parts(spark, lambda: _laid_out(stretches(), 2 * range_records))
     suffixes = distinct.agg(F.sum(F.col("length") - min_bytes + 1)).first()[0]
     if suffixes is None:
         return found.select("key", "start", F.col("start").alias("end"))
 
     sizes = Sizes(blocks.agg(F.max("block")).first()[0] + 1, range_records, max(total_bytes, _LEAST_WAVE_BYTES))
-    text = Text(blocks, sizes, suffixes, lambda block: unpack(block["content"]), partial(_starts, min_bytes=min_bytes))
+    text = Text(blocks, sizes, suffixes, partial(planes_of, column="content"), partial(_starts, min_bytes=min_bytes))
     runs = _runs_seen_earlier(text, min_bytes).groupBy("stretch").agg(F.collect_list("run").alias("runs"))
     judged = materialize(distinct.join(runs, "stretch", "left"))
     placed = salted_join(found, judged, ["stretch"], F.col("copies"), F.struct("key", "start"), always_merge=True)
@@ -138,7 +138,7 @@ def _runs_seen_earlier(text: Text, min_bytes: int) -> DataFrame:
     firsts = F.broadcast(open_cases.groupBy("slot").agg(F.min("holder").alias("first")))
     overtaken = open_cases.join(firsts, "slot").where(F.col("holder") > F.col("first")).select(repeats.columns)
     per_block = spread(repeats.where(F.col("slot") == _SETTLED).union(overtaken), "block", text.sizes.blocks)
-    per_block = per_block.groupBy("block").agg(F.flatten(F.collect_list("offsets")).alias("offsets"))
+    per_block = per_block.groupBy("block").agg(F.collect_list("offsets").alias("offsets"))
     per_block = per_block.join(text.table.select("block", "stretches", "lengths").hint("merge"), "block")
     return map_blocks(per_block, partial(_as_runs, min_bytes=min_bytes), "stretch binary, run array<long>")
 
@@ -165,17 +165,18 @@ def _repeats(own: Range) -> pa.RecordBatch:
     later = holder > np.minimum.reduceat(holder, np.flatnonzero(opens))[np.cumsum(opens) - 1]
 
     reported, slot = np.flatnonzero(later | (slot % 2 == 1)), np.where(later, _SETTLED, slot)
-    rows = slot[reported] << 32 | block[reported]
-    reported = reported[np.argsort(rows)]
-    per_row = offsets_of(np.unique(rows, return_counts=True)[1])
-    heads, offsets = reported[per_row[:-1]], to_lists(offset[reported].astype(np.int32), per_row)
+    rows = slot[reported] << 16 | block[reported]
+    order = np.argsort(rows << 29 | offset[reported])
+    reported, starts = reported[order], np.flatnonzero(np.diff(rows[order], prepend=rows[order[:1]] - 1))
+    heads, planes = reported[starts], to_planes(offset[reported], 4)
+    offsets = pa.array([pack(own) for own in np.split(planes, starts, axis=1)[1:]], pa.binary())
     return pa.record_batch(
         {"slot": slot[heads], "holder": holder[heads], "block": block[heads].astype(np.int32), "offsets": offsets}
     )
 
 
-def _as_runs(block: dict, min_bytes: int) -> pa.RecordBatch:
-    offsets, borders = np.sort(block["offsets"]), offsets_of(block["lengths"])
+def _as_runs(block: Block, min_bytes: int) -> pa.RecordBatch:
+    offsets, borders = np.sort(from_planes(unpack_all(block["offsets"])).view(np.int64)), offsets_of(block["lengths"])
     opens = np.diff(offsets, prepend=-min_bytes) >= min_bytes
     starts, ends = offsets[opens], offsets[np.roll(opens, -1)] + min_bytes
     owners = np.searchsorted(borders, starts, "right") - 1
