@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from campusworks.llm.arrays import map_texts
 from campusworks.operators.joins import union_all
-from campusworks.operators.ordering import number_rows, number_rows_per_group
+from campusworks.operators.ordering import running_values
 from campusworks.session import shuffle_partitions
 from campusworks.sources.scratch import materialize
 
@@ -134,11 +134,10 @@ def build_manifest(
     grow = partial(_tiers, fan_out=fan_out, block_levels=block_levels)
     # As a struct, a null group joins like any other.
     leaves = rows.select(F.struct(F.col(group_col).alias("name")), F.col(id_col), leaf_digest(fields))
-    leaves = materialize(leaves.toDF("tree", "id", "digest"))
-    lower = grow(number_rows_per_group(leaves, ["tree"], ["id", "digest"]))
+    lower = grow(leaves.toDF("tree", "id", "digest"))
 
     subroots = union_all(tier.where("is_top").select(F.col("tree").alias("id"), "digest") for tier in lower)
-    upper = grow(number_rows(subroots, ["id"]).withColumn("tree", F.lit(0)))
+    upper = grow(subroots.withColumn("tree", F.lit(0)))
     root = upper[-1].select("tree", F.array().cast(from_arrow_type(_PROOF)), "digest", "digest")
     groups = _members(_hand_down(upper, root.toDF("tree", "proof", "subroot", "root"), fan_out), fan_out)
     subroots = groups.select("member.id", "proof", "member.digest", "root").toDF("tree", "proof", "subroot", "root")
@@ -146,7 +145,7 @@ def build_manifest(
 
 
 def _tiers(nodes: DataFrame, fan_out: int, block_levels: int) -> list[DataFrame]:
-    """The blocks over each ``tree``'s nodes, which are numbered by ``row_no``, from the lowest tier up.
+    """The blocks over each ``tree``'s nodes, in the order of their ``id`` and ``digest``, from the lowest tier up.
 
     A block that is not the top of its tree has its full height even if it has a single member.
     """
@@ -155,18 +154,19 @@ def _tiers(nodes: DataFrame, fan_out: int, block_levels: int) -> list[DataFrame]
         blocks = zip(digests.to_pylist(), heights.to_pylist())
         return pa.array([_build(*block, fan_out).digest for block in blocks], pa.string())
 
-    tiers = []
+    nodes = running_values(materialize(nodes), ["id", "digest"], sums={"position": F.lit(1)}, group=["tree"])
+    tiers, tasks = [], shuffle_partitions(nodes.sparkSession)
     while not tiers or not nodes.isEmpty():
-        number = F.floor((F.col("row_no") - 1) / fan_out**block_levels).alias("block")
-        members = F.sort_array(F.collect_list(F.struct("row_no", "id", "digest"))).alias("members")
-        extents = nodes.groupBy("tree").agg((F.max("row_no") <= fan_out**block_levels).alias("is_top"))
-        blocks = nodes.groupBy("tree", number).agg(members)
+        nodes = nodes.withColumn("block", F.floor(F.col("position") / fan_out**block_levels))
         # Only a tree's first block can be its top, so that no join meets all the blocks of a large tree.
-        blocks = blocks.join(extents.withColumn("block", F.lit(0).cast("long")), ["tree", "block"], "left")
-        blocks = blocks.fillna({"is_top": False}).withColumn("height", (~F.col("is_top")).cast("int") * block_levels)
+        extents = nodes.groupBy("tree").agg(F.min("block").alias("block"), (F.max("block") == 0).alias("is_top"))
+        members = F.sort_array(F.collect_list(F.struct("position", "id", "digest"))).alias("members")
+        blocks = nodes.repartition(tasks, "tree", "block").groupBy("tree", "block").agg(members)
+        blocks = blocks.join(extents, ["tree", "block"], "left").fillna({"is_top": False})
+        blocks = blocks.withColumn("height", F.when(F.col("is_top"), 0).otherwise(block_levels))
         top = map_texts(top_digests, "string", F.array_join("members.digest", ""), F.col("height"))
         tiers.append(materialize(blocks.withColumn("digest", top)))
-        nodes = tiers[-1].where(~F.col("is_top")).selectExpr("tree", "block + 1 AS row_no", "block AS id", "digest")
+        nodes = tiers[-1].where(~F.col("is_top")).selectExpr("tree", "block AS position", "block AS id", "digest")
     return tiers
 
 
