@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from campusworks.llm.hot_keys import salted_join
-from campusworks.operators.ordering import number_rows_per_group, running_values
+from campusworks.operators.ordering import running_values
 from campusworks.session import shuffle_partitions
 from campusworks.sources.scratch import materialize, materialize_steps
 
@@ -68,7 +68,7 @@ def build_prefix_trie(
     is the size of a turn, by default the UTF-8 bytes of its text. A task holds about ``shard_turns`` turns.
 
     A null role or text counts as empty, and texts of any length are compared whole, by SHA-256. Turns go by
-    ``order_col``, null first, and ties by role and then text; a repeated row is another turn. Rows without a
+    ``order_col``, null first, and ties by that digest; a repeated row is another turn. Rows without a
     conversation id are ignored, and so are all other columns. Without conversations there is not even a root.
     """
     role, text = (F.coalesce(F.col(name), F.lit("")) for name in (role_col, text_col))
@@ -108,16 +108,15 @@ def ending_digests(endings: DataFrame) -> DataFrame:
 
 
 def _sequences(turns: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each conversation's ``turn_ids`` and their ``tokens``. Texts are shuffled once, to put ties in order."""
+    """Each conversation's ``turn_ids`` and their ``tokens``. No text is shuffled."""
     digest = F.unhex(F.sha2(F.concat(F.sha2("role", 256), "text"), 256)).alias("digest")
-    placed = number_rows_per_group(turns, ["conv_id"], ["turn", "role", "text"], "place")
-    placed = materialize(placed.select("conv_id", "place", digest, "tokens"))
+    placed = materialize(turns.select("conv_id", "turn", digest, "tokens"))
     dictionary = placed.groupBy("digest").agg(F.count("*").alias("uses"), F.max("tokens").alias("tokens"))
     # Sorted, so that a task which runs again hands out the same ids.
     dictionary = dictionary.sortWithinPartitions("digest").withColumn("turn_id", F.monotonically_increasing_id())
-    spread = F.struct("conv_id", "place")
+    spread = F.struct("conv_id", "turn")
     encoded = salted_join(placed.drop("tokens"), materialize(dictionary), ["digest"], F.col("uses"), spread)
-    steps = encoded.select("conv_id", F.struct("place", "turn_id", "tokens").alias("step"))
+    steps = encoded.select("conv_id", F.struct("turn", "digest", "turn_id", "tokens").alias("step"))
     steps = steps.unionByName(listed, allowMissingColumns=True).groupBy("conv_id")
     steps = steps.agg(F.sort_array(F.collect_list("step")).alias("steps"))
     return materialize(steps.select("conv_id", F.col("steps.turn_id").alias("turn_ids"), "steps.tokens"))

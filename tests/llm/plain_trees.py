@@ -9,12 +9,12 @@ def sha256(*parts: str) -> str:
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 
 
-def in_turn(turns: list[tuple]) -> dict[int, list[tuple]]:
+def in_turn(turns: list[tuple], tie=lambda role, text: sha256(sha256(role), text)) -> dict[int, list[tuple]]:
     """Each conversation's roles and texts, from rows of id, turn, role and text."""
-    filled = [(conv, turn is not None, turn or 0, role or "", text or "") for conv, turn, role, text in turns]
+    filled = [(conv, turn is not None, turn or 0, (role or "", text or "")) for conv, turn, role, text in turns]
     conversations = defaultdict(list)
-    for conv, _, _, *said in sorted(row for row in filled if row[0] is not None):
-        conversations[conv].append(tuple(said))
+    for conv, *_, said in sorted((*row[:3], tie(*row[3]), row[3]) for row in filled if row[0] is not None):
+        conversations[conv].append(said)
     return dict(conversations)
 
 
