@@ -1,26 +1,26 @@
 """Finding the passages of a corpus that also occur in the questions and answers of test sets.
 
-The windows of all test items make one Aho-Corasick automaton. It reads each word as two letters, which
-keeps it small and its steps few. Documents are scanned where they lie, and nothing is shuffled.
+The windows of all test items make one Aho-Corasick automaton over word ids. Documents are scanned once, where
+they lie, and nothing is shuffled.
 """
 
-import math
 from collections.abc import Sequence
-from itertools import chain, repeat
+from dataclasses import dataclass
+from itertools import repeat
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusworks.llm.arrays import map_texts, merge_ranges, owners_of, to_structs
-from campusworks.llm.columns import attach, bind, derive, row_key
+from campusworks.llm.arrays import map_texts, merge_ranges, ranges, to_lists, to_structs
+from campusworks.llm.automaton import NO_PATTERN, UNKNOWN, Automaton, build_automaton
+from campusworks.llm.columns import derive
 from campusworks.llm.words import ALPHANUMERIC, ALPHANUMERIC_PATTERN, SPANS_TYPE, Words
-from campusworks.operators.joins import union_all
-from campusworks.sources.scratch import materialize
 
 _HITS_TYPE = f"struct<n_words: long, spans: {SPANS_TYPE}, item_ids: array<string>>"
+_LOW_HALF = 0xFFFFFFFF
 
 
 def find_contamination(
@@ -28,11 +28,10 @@ def find_contamination(
     items: DataFrame,
     window_words: int = 13,
     percent: int = 5,
-    id_col: str = "doc_id",
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_cols: Sequence[str] = ("text",),
-    automaton_words: int = 150_000,
+    max_item_words: int = 5_000_000,
 ) -> DataFrame:
     """Mark the words of each document that lie within an occurrence of a window of a test item.
 
@@ -41,21 +40,22 @@ def find_contamination(
 
     Adds ``n_words``, ``n_hit``, ``hit_spans`` (in words, and in characters of the original text),
     ``item_ids`` (distinct, as sorted strings) and ``contaminated``: some word is hit, and at least
-    ``percent`` of the words are.
+    ``percent`` of the words are, so a tie counts.
 
-    One automaton holds about ``automaton_words`` words, at some 1,500 bytes each, and only so many pass
-    through the application at once. Larger test sets are dealt over several, at one scan each.
+    The application builds the automaton and broadcasts it, at about 240 bytes per word of the items. They are
+    counted first, and more than ``max_item_words`` raise ``ValueError``; raise the limit with the workers' memory.
 
-    A null or empty text has no words and is clean, as is everything when there are no items. Texts of any
-    length are scanned whole, and each repeated row gets the same result. Items that share an id count as
-    one; an item without an id hits words but is not listed. Columns named like the results are replaced.
+    A null or empty text has no words and is clean, as is everything when there are no items, and an empty table
+    stays empty. Texts of any length are scanned whole, and each repeated row gets the same result. Items that
+    share an id count as one; an item without an id hits words but is not listed. Columns named like the results
+    are replaced.
     """
     texts = items.select(F.col(item_id_col).cast("string"), F.explode(F.array(*item_text_cols))).toDF("id", "text")
     total_words = texts.agg(F.sum(F.regexp_count("text", F.lit(ALPHANUMERIC_PATTERN + "+")))).first()[0] or 0
-    parts = total_words // automaton_words + 1
-
-    def scan(part: int) -> Column:
-        return _scan(texts.where(F.pmod(F.xxhash64("id", "text"), parts) == part), window_words, F.col(text_col))
+    if total_words > max_item_words:
+        raise ValueError(f"The test items have {total_words} words, more than max_item_words={max_item_words}.")
+    worded = texts.where(F.col("text").rlike(ALPHANUMERIC_PATTERN))
+    shared = items.sparkSession.sparkContext.broadcast(_Windows.of(worded.toArrow(), window_words))
 
     def results(hits: Column) -> dict[str, Column]:
         n_hit = F.aggregate(hits.spans, F.lit(0).cast("long"), lambda n, span: n + span.end_word - span.first_word)
@@ -67,89 +67,49 @@ def find_contamination(
             "contaminated": (n_hit > 0) & (100 * n_hit >= percent * hits.n_words),
         }
 
-    if parts == 1:
-        return derive(docs, scan(0), results)
-    key = row_key(id_col, text_col)
-    scans = union_all(materialize(docs.select(key.alias("key"), scan(part).alias("hits"))) for part in range(parts))
-    combined = scans.groupBy("key").agg(
-        F.max("hits.n_words").alias("n_words"),
-        _merged(F.sort_array(F.flatten(F.collect_set("hits.spans")))).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("hits.item_ids")))).alias("item_ids"),
-    )
-    return attach(docs, key, materialize(combined), results)
-
-
-def _merged(spans: Column) -> Column:
-    """The union of ordered spans."""
-
-    def add(done: Column, span: Column) -> Column:
-        def after(last: Column) -> Column:
-            longer = last.withField("end_word", span.end_word).withField("end", span.end)
-            return (
-                F.when(last.isNull() | (span.first_word >= last.end_word), F.array_append(done, span))
-                .when(span.end_word > last.end_word, F.array_append(F.slice(done, 1, F.size(done) - 1), longer))
-                .otherwise(done)
-            )
-
-        return bind(F.try_element_at(done, F.lit(-1)), after)
-
-    return F.aggregate(spans, F.array().cast(SPANS_TYPE), add)
-
-
-def _scan(items: DataFrame, window_words: int, text: Column) -> Column:
-    """The hits in a text of items that are counted to be few enough for one automaton."""
-    shared = items.sparkSession.sparkContext.broadcast(_build_automaton(items.toArrow(), window_words))
-    return map_texts(lambda texts: _hits(texts, *shared.value), _HITS_TYPE, text)
-
-
-def _spelled(codes: np.ndarray, n_known: int) -> str:
-    """Words as a capital and a small letter each, by their codes. Unknown words have the code ``n_known``.
-
-    The automaton tries a node's branches one by one, so a letter per word would make its root very slow.
-    """
-    letters = math.isqrt(n_known) + 1
-    pairs = np.column_stack([1 + codes // letters, 1 + letters + codes % letters])
-    return pairs.astype("<u4").tobytes().decode("utf-32-le")
-
-
-def _build_automaton(items: pa.Table, window_words: int) -> tuple:
-    """The automaton, the code of each word, and by the automaton's values each window's width and item ids."""
-    words, item_ids = Words(items["text"].combine_chunks(), ALPHANUMERIC, lower=True), items["id"].to_pylist()
-    codes, vocabulary = words.encoded()
-    spelled = _spelled(codes, len(vocabulary))
-    firsts, widths, counts = words.shingles(window_words)
-
-    sources: dict[str, set[str]] = {}
-    for first, width, item in zip(firsts.tolist(), widths.tolist(), owners_of(counts).tolist()):
-        sources.setdefault(spelled[2 * first : 2 * (first + width)], set()).add(item_ids[item])
-    automaton = ahocorasick.Automaton()
-    for number, window in enumerate(sources):
-        automaton.add_word(window, number)
-    automaton.make_automaton()
-    known = {word: code for code, word in enumerate(vocabulary.to_pylist())}
-    listed = [tuple(ids - {None}) for ids in sources.values()]
-    return automaton, known, np.array([*map(len, sources)], np.int64) // 2, listed
-
-
-def _hits(
-    texts: pa.Array, automaton: ahocorasick.Automaton, known: dict[bytes, int], widths: np.ndarray, sources: list
-) -> pa.Array:
-    words = Words(texts, ALPHANUMERIC, lower=True)
-    codes, vocabulary = words.encoded()
-    recoded = np.fromiter(map(known.get, vocabulary.to_numpy(zero_copy_only=False), repeat(len(known))), np.int32)
-    spelled = _spelled(recoded[codes], len(known))
-    matches = automaton.iter(spelled) if len(automaton) else ()
-    last_letters, windows = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-    lasts = last_letters // 2
-    firsts, owners = lasts + 1 - widths[windows], words.text_of(lasts)
-    # The texts are scanned as one string, so a match may straddle two of them.
-    inside = firsts >= words.offsets[owners]
-
-    item_ids: list[set[str]] = [set() for _ in range(len(texts))]
-    for owner, window in set(zip(owners[inside].tolist(), windows[inside].tolist())):
-        item_ids[owner].update(sources[window])
-    return to_structs(
-        n_words=words.counts,
-        spans=words.spans(*merge_ranges(firsts[inside], lasts[inside] + 1)),
-        item_ids=pa.array([sorted(ids) for ids in item_ids], pa.list_(pa.string())),
-    )
+    return derive(docs, map_texts(lambda own: shared.value.hits(own), _HITS_TYPE, F.col(text_col)), results)
+
+
+@dataclass(frozen=True)
+class _Windows:
+    """The automaton with the ``codes`` of its words. ``sources`` pairs each pattern with a place in ``item_ids``."""
+
+    automaton: Automaton
+    codes: dict[bytes, int]
+    sources: np.ndarray
+    item_ids: pa.Array
+
+    @classmethod
+    def of(cls, items: pa.Table, window_words: int) -> "_Windows":
+        words = Words(items["text"].combine_chunks(), ALPHANUMERIC, lower=True)
+        (symbols, vocabulary), (firsts, widths, counts) = words.encoded(), words.shingles(window_words)
+        automaton, patterns = build_automaton(symbols, firsts, widths)
+        item_ids = pc.unique(items["id"]).drop_null().sort()
+        owners = np.repeat(pc.index_in(items["id"], item_ids).fill_null(-1).to_numpy(), counts)
+        sources = np.unique((patterns << 32 | owners)[owners >= 0])
+        return cls(automaton, {word: code for code, word in enumerate(vocabulary.to_pylist())}, sources, item_ids)
+
+    def hits(self, texts: pa.Array) -> pa.Array:
+        words = Words(texts, ALPHANUMERIC, lower=True)
+        which, vocabulary = words.encoded()
+        codes = np.fromiter(map(self.codes.get, vocabulary.to_numpy(zero_copy_only=False), repeat(UNKNOWN)), np.int32)
+        # An unknown word after each text keeps matches from running into the next.
+        ends = words.offsets[1:]
+        longest = np.delete(self.automaton.scan(np.insert(codes[which], ends, UNKNOWN)), ends + np.arange(len(ends)))
+        lasts = np.flatnonzero(longest != NO_PATTERN)
+        return to_structs(
+            n_words=words.counts,
+            spans=words.spans(*merge_ranges(lasts + 1 - self.automaton.width[longest[lasts]], lasts + 1)),
+            item_ids=self._items(words.text_of(lasts), longest[lasts], len(texts)),
+        )
+
+    def _items(self, texts: np.ndarray, patterns: np.ndarray, text_count: int) -> pa.Array:
+        """Per text, the ids of the items that have these patterns or a shorter one that they end with."""
+        found = [np.zeros(0, np.int64)]
+        while len(pairs := np.unique((texts << 32 | patterns)[patterns != NO_PATTERN])):
+            texts, patterns = pairs >> 32, pairs & _LOW_HALF
+            first, end = (np.searchsorted(self.sources, edge << 32) for edge in (patterns, patterns + 1))
+            found.append(np.repeat(texts, end - first) << 32 | self.sources[ranges(first, end - first)] & _LOW_HALF)
+            patterns = self.automaton.shorter[patterns]
+        pairs = np.unique(np.concatenate(found))
+        return to_lists(self.item_ids.take(pairs & _LOW_HALF), np.searchsorted(pairs >> 32, np.arange(text_count + 1)))

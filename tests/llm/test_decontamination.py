@@ -24,11 +24,23 @@ DOCS = [
 ]
 
 
-@pytest.mark.parametrize("automaton_words", [250_000, 40])
-def test_hits_match_brute_force_and_point_into_the_original(spark, automaton_words):
+def assert_scanned_once(result):
+    plan = result.where("contaminated")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
+def assert_brute_force_hits(spark, texts, items, window_words):
+    docs = frame(spark, "doc_id long, text string", enumerate(texts))
+    found = find_contamination(docs, frame(spark, "item_id long, text string", items), window_words)
+    plain = enumerate(contamination(texts, items, window_words))
+    assert_rows(found.select("doc_id", "n_hit", "item_ids"), [(n, len(hit), ids) for n, (_, hit, ids) in plain])
+    return found
+
+
+def test_hits_match_brute_force_and_point_into_the_original(spark):
     items = frame(spark, "item_id long, text string", ITEMS)
     docs = documents(spark, DOCS, "n_hit", "contaminated")
-    found = records(find_contamination(docs, items, automaton_words=automaton_words))
+    found = records(find_contamination(docs, items))
 
     assert bag((row["doc_id"], row["text"]) for row in found) == bag(DOCS)
     for row, (n_words, hit, item_ids) in zip(found, contamination([row["text"] for row in found], ITEMS, 13)):
@@ -63,5 +75,20 @@ def test_the_sample_corpus_is_scanned_once_without_a_shuffle(spark, sample_dir):
     result = benchmark_contamination(spark, sample_dir)
     assert_rows(result.drop("hit_spans"), expected)
     assert any(row[-1] for row in expected)
-    plan = result.where("contaminated")._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert_scanned_once(result)
+
+
+def test_windows_that_lie_within_and_across_each_other_are_all_found(spark):
+    items = [(n, prose(n, 2 + n % 11, vocabulary=4)) for n in range(40)]
+    assert_brute_force_hits(spark, [prose(100 + n, n * 3, vocabulary=5) for n in range(120)], items, 6)
+
+
+def test_a_million_words_of_items_are_still_one_automaton_and_one_scan(spark):
+    items = [(n, prose(n, 40)) for n in range(25_000)]
+    texts = [f"{prose(30_000 + n, 50)} {items[n * 125][1][: 2 * n]} {items[-n][1]}" for n in range(200)]
+    assert_scanned_once(assert_brute_force_hits(spark, texts, items, 13))
+
+
+def test_items_beyond_the_stated_bound_are_refused_rather_than_cut(spark):
+    with pytest.raises(ValueError, match="max_item_words"):
+        find_contamination(documents(spark, DOCS), frame(spark, "item_id long, text string", ITEMS), max_item_words=50)
