@@ -1,15 +1,15 @@
 """Toxicity by classifier chains (Read, Pfahringer, Holmes and Frank, 2011).
 
-Each category has a sparse logistic model over the words and word stems of a text, and over the
-probabilities of the categories before it. In training those probabilities are out-of-fold predictions, so
-a later model trusts an earlier one no more than it deserves on texts that it has not seen.
+Each category has a sparse logistic model over a text's worst passage and over the probabilities of the categories
+before it. In training those probabilities are out-of-fold predictions, so a later model trusts an earlier one no
+more than it deserves on texts that it has not seen.
 
-A rare insult mostly appears beside common ones and would earn no weight of its own. Two more inputs
-therefore pool the terms by how reliably each marks the category: the best of them, and their density.
+A passage is scored by its words, word stems and word pairs. Their weights have either sign, so the company that a
+word keeps can excuse it. A rare insult mostly appears beside common ones and would earn no weight of its own. Three
+more inputs therefore pool the terms by how reliably each marks the category: the best, their sum and their density.
 """
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,64 +17,52 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusworks.llm.arrays import distinct_per_row, from_lists, map_texts, owners_of, to_lists, to_structs
+from campusworks.llm.arrays import from_lists, map_texts, to_lists
 from campusworks.llm.columns import derive
-from campusworks.llm.words import ALPHANUMERIC, Words, hash_bytes
+from campusworks.llm.telling_terms import SIGHTINGS_TYPE, Sightings, find_terms, telling_terms
 from campusworks.sources.scratch import materialize, scratch_scope
 
-# Everyday English words that are typical of each kind of abuse. They only sort texts already labelled toxic.
-SEED_WORDS = {
-    "insult": ("clown", "dumb", "fool", "idiot", "jerk", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
-    "threat": ("attack", "destroy", "hurt", "kill", "murder", "shoot"),
-}
-
-_STEM_BYTES = 5
-# A term must be in so many examples of a category, so many times as common there as elsewhere, and have a
-# G statistic that chance reaches once in a hundred.
-_LEAST_EXAMPLES, _LEAST_LIFT, _LEAST_EVIDENCE = 2, 8, 6.6
 _LASSO, _RIDGE, _STEPS = 1.0, 0.01, 300
 # A term's reliability is its share of positive examples, as if it had also been seen in so many clean ones.
 _DOUBT = 3
-# Scaled up, the pools are spared by the ridge; the best term most, as it also tells in a very long text.
-_POOL_SCALE = np.array([8.0, 2.0])
+# Scaled up, the pools are spared by the ridge.
+_POOL_SCALE = np.array([2.0, 2.0, 2.0])
 # With nothing to learn, the bias says clean.
 _PRIOR_BIAS = -4.0
-_TWIN_WEIGHT = 0.125
-_LOW_BITS = (1 << 20) - 1
-_FOUND_TYPE = "struct<terms: array<long>, times: array<long>, n_words: long>"
+_LEAST_EXAMPLES_PER_KIND, _CLUSTERING_STEPS = 5, 10
 
 
 @dataclass(frozen=True)
-class _Sightings:
-    """Which known terms some texts have, and how many ``times``, with each text's number of words."""
+class Examples:
+    """Labelled texts as the application holds them. Those that look alike are one, with their number as ``weights``.
 
-    texts: np.ndarray
-    terms: np.ndarray
-    times: np.ndarray
-    n_words: np.ndarray
+    ``labels`` has a row per category, with NaN where it is not known.
+    """
 
-    def pooled(self, reliability: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        """Per text the inputs other than single terms, given the reliability of each sighting."""
-        strength, best = reliability**2, np.zeros(len(self.n_words))
-        np.maximum.at(best, self.texts, strength)
-        percent = 100 * np.bincount(self.texts, strength * self.times, len(best)) / np.maximum(self.n_words, 1)
-        pools = _POOL_SCALE * np.column_stack([best, np.tanh(percent)])
-        return np.column_stack([np.ones(len(best)), pools, earlier])
+    terms: np.ndarray
+    seen: Sightings
+    labels: np.ndarray
+    weights: np.ndarray
+    folds: np.ndarray
 
 
 @dataclass(frozen=True)
 class ChainLink:
-    """One category's model. ``pooled_weights`` are for the bias, the two pools, and the earlier categories."""
+    """One category's model, fitted to so many ``positives``.
+
+    ``text_weights`` are for the bias and the earlier categories, and the others for a passage.
+    """
 
+    positives: int
     reliability: np.ndarray
-    pooled_weights: np.ndarray
+    text_weights: np.ndarray
+    pool_weights: np.ndarray
     term_weights: np.ndarray
 
-    def predict(self, seen: _Sightings, earlier: np.ndarray) -> np.ndarray:
+    def predict(self, seen: Sightings, earlier: np.ndarray) -> np.ndarray:
         """Each text's probability, given those of the earlier categories."""
-        by_term = np.bincount(seen.texts, self.term_weights[seen.terms], len(earlier))
-        return _logistic(seen.pooled(self.reliability[seen.terms], earlier) @ self.pooled_weights + by_term)
+        scores = _pools(seen, self.reliability[seen.terms]) @ self.pool_weights + seen.sum(self.term_weights[seen.terms])
+        return _logistic(_with_bias(earlier) @ self.text_weights + seen.worst(scores))
 
 
 @dataclass(frozen=True)
@@ -86,7 +74,7 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For some texts, one row of probabilities each."""
-        seen, chain = _sightings(_known_terms(texts, self.terms)), np.empty((len(texts), 0))
+        seen, chain = Sightings.of(find_terms(texts, self.terms)), np.empty((len(texts), 0))
         for link in self.links.values():
             chain = np.column_stack([chain, link.predict(seen, chain)])
         return chain
@@ -113,65 +101,46 @@ def sample_examples(
     return materialize(examples.groupBy(id_col, *categories).agg(F.max("text").alias("text")).drop(id_col))
 
 
-def label_kinds(
-    examples: DataFrame, label_col: str = "toxic", seed_words: Mapping[str, Sequence[str]] = SEED_WORDS
-) -> DataFrame:
-    """Where people only marked texts as toxic or not, add a weak label for each kind of abuse.
+def gather_examples(examples: DataFrame, categories: Sequence[str], folds: int = 3) -> Examples:
+    """Let Spark test all terms of a result of ``sample_examples``, and fetch only where the telling ones occur."""
+    with scratch_scope(examples.sparkSession):
+        labelled = examples.select("text", F.array(*categories).cast("array<double>").alias("labels"))
+        terms = telling_terms(labelled, len(categories))
+        found = map_texts(lambda texts: find_terms(texts, terms), SIGHTINGS_TYPE, F.col("text"))
+        # Copies of a text share a fold, or they would vouch for each other.
+        table = labelled.select(F.pmod(F.xxhash64("text"), folds).alias("fold"), found.alias("found"), "labels")
+        table = table.groupBy(table.columns).count().orderBy(table.columns).toArrow()
+    labels = from_lists(table["labels"])[0].to_numpy().reshape(-1, len(categories)).T
+    return Examples(terms, Sightings.of(table["found"]), labels, table["count"].to_numpy(), table["fold"].to_numpy())
 
-    A toxic text is of the kinds whose seed words it has. If it has none at all, its kinds are unknown: null.
-    """
-    has = {
-        kind: F.col("text").rlike(r"(?iU)\b(?:" + "|".join(map(re.escape, words)) + r")\b")
-        for kind, words in seed_words.items()
-    }
-    has_any = F.array_contains(F.array(*has.values()), True)
-    toxic = F.col(label_col)
-    return examples.withColumns(
-        {kind: F.when(toxic == 0, 0).when((toxic == 1) & has_any, found.cast("int")) for kind, found in has.items()}
-    )
-
-
-def fit_chain(examples: DataFrame, categories: Sequence[str], max_terms: int = 500, folds: int = 3) -> ToxicityModel:
-    """Fit one model per category, in this order, to a result of ``sample_examples``.
 
-    Spark counts all terms of the examples and keeps the ``max_terms`` that are most typical of a category.
-    Only which of those each example has reaches the application.
+def fit_chain(examples: DataFrame, categories: Sequence[str], folds: int = 3) -> ToxicityModel:
+    """Fit one model per category, in this order, to a result of ``sample_examples``.
 
-    An example takes no part in a category for which its label is null. A category without a positive
-    example, as with an empty table, is found in no text.
+    An example takes no part in a category for which its label is null. A category without a positive example
+    is left out, except that the last one, as with an empty table, is then found in no text.
     """
-    with scratch_scope(examples.sparkSession):
-        labelled = examples.select("text", F.array(*categories).cast("array<double>").alias("labels"))
-        labelled = materialize(labelled)
-        terms = _telling_terms(labelled, len(categories), max_terms)
-        found = map_texts(lambda texts: _known_terms(texts, terms), _FOUND_TYPE, F.col("text"))
-        # Copies of a text share a fold, or they would vouch for each other.
-        table = labelled.select(found.alias("found"), "labels", F.pmod(F.xxhash64("text"), folds).alias("fold"))
-        alike = _with_diluted_twins(table).groupBy(*table.columns).agg(F.sum("weight").alias("weight"))
-        table = alike.orderBy("fold", "found", "labels").toArrow()
-
-    seen, fold, counts = _sightings(table["found"]), table["fold"].to_numpy(), table["weight"].to_numpy()
-    labels = from_lists(table["labels"])[0].to_numpy().reshape(-1, len(categories))
-    links, earlier = {}, np.empty((len(table), 0))
-    for name, targets, usable in zip(categories, np.nan_to_num(labels).T, counts * ~np.isnan(labels).T):
-        links[name] = _fit_link(seen, earlier, targets, usable)
-        by_fold = [_fit_link(seen, earlier, targets, usable * (fold != number)) for number in range(folds)]
-        out_of_fold = np.choose(fold, [link.predict(seen, earlier) for link in by_fold])
-        earlier = np.column_stack([earlier, out_of_fold])
-    return ToxicityModel(terms, links)
+    gathered = gather_examples(examples, categories, folds)
+    return _fit_links(gathered, dict(zip(categories, gathered.labels)))
+
 
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 25_000, kinds: int = 3) -> ToxicityModel:
+    """The chain for labels that only say ``toxic`` or not: first the kinds of abuse, then toxicity itself.
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 25_000) -> ToxicityModel:
-    """The chain for labels that only say ``toxic`` or not: first the kinds in ``SEED_WORDS``, then toxicity itself."""
-    return fit_chain(label_kinds(sample_examples(docs, labels, max_examples=max_examples)), [*SEED_WORDS, "toxic"])
+    The toxic examples are clustered by their terms into at most so many ``kinds``, named ``kind1``, ``kind2``, ...
+    from the most common. A cluster of only a few examples makes no kind.
+    """
+    gathered = gather_examples(sample_examples(docs, labels, max_examples=max_examples), ["toxic"])
+    found = {f"kind{number}": members for number, members in enumerate(_kinds(gathered, kinds), 1)}
+    return _fit_links(gathered, {**found, "toxic": gathered.labels[0]})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
-    """Add ``p_<category>`` for each category, and ``rejected``: the last one's probability reaches ``threshold``.
+    """Add ``p_<category>`` for each category, and ``rejected``: the last one's probability is at least ``threshold``.
 
-    A term counts wherever it stands in a text, however long that is. Null and empty texts have no terms and
-    score like any text without a telling one. Repeated rows score alike. Columns named like the results are
-    replaced.
+    Every passage of a text is scored, however long that is, and the worst one counts. Null and empty texts score
+    like any text without a telling term. Repeated rows score alike, and an empty table stays empty. Columns named
+    like the results are replaced.
     """
 
     def scores(texts: pa.Array) -> pa.Array:
@@ -184,101 +153,89 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return derive(docs, map_texts(scores, "array<double>", F.col(text_col)), results)
 
 
-def _with_diluted_twins(examples: DataFrame) -> DataFrame:
-    """Give each example a ``weight``, and each positive one a light twin that is lost in a very long clean text.
-
-    Labelled texts are mostly short, and without the twins the models would take length for an excuse.
-    """
-    weights = F.when(F.array_contains("labels", 1.0), F.lit([1.0, _TWIN_WEIGHT])).otherwise(F.lit([1.0]))
-    found, diluted = F.col("found"), F.col("found").withField("n_words", F.lit(1 << 40))
-    twins = examples.withColumn("weight", F.explode(weights))
-    return twins.withColumn("found", F.when(F.col("weight") < 1, diluted).otherwise(found))
-
-
-def _telling_terms(labelled: DataFrame, categories: int, max_terms: int) -> np.ndarray:
-    """The terms that are most clearly more common in some category than outside it, by the G-test."""
-
-    def tally(value: int) -> Column:
-        return F.array(*(F.count_if(F.col("labels")[number] == value) for number in range(categories)))
-
-    def log_likelihood(positive: Column, negative: Column) -> Column:
-        return sum(F.when(n > 0, n * F.log(n / (positive + negative))).otherwise(0) for n in (positive, negative))
-
-    def evidence(number: int, positives: int, negatives: int) -> Column:
-        inside, outside = F.col("inside")[number], F.col("outside")[number]
-        split = log_likelihood(inside, outside) + log_likelihood(positives - inside, negatives - outside)
-        typical = (inside >= _LEAST_EXAMPLES) & (inside * negatives > _LEAST_LIFT * outside * positives)
-        return F.when(typical, 2 * (split - log_likelihood(F.lit(positives), F.lit(negatives))))
-
-    def term_lists(texts: pa.Array) -> pa.Array:
-        return to_lists(*distinct_per_row(*_terms(texts)))
-
-    totals = labelled.agg(tally(1), tally(0)).first()
-    terms = labelled.select("labels", map_texts(term_lists, "array<long>", F.col("text")).alias("terms"))
-    counts = terms.select("labels", F.explode("terms").alias("term")).groupBy("term")
-    best = F.array_max(F.array(*(evidence(number, *sizes) for number, sizes in enumerate(zip(*totals)))))
-    scored = counts.agg(tally(1).alias("inside"), tally(0).alias("outside")).select("term", best.alias("evidence"))
-    chosen = scored.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(max_terms)
-    return np.sort(chosen.toArrow()["term"].to_numpy())
-
-
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word and of its stem, and the offsets of the texts."""
-    words = Words(texts, ALPHANUMERIC, lower=True)
-    stems = ~hash_bytes(words.data, words.starts, np.minimum(words.ends, words.starts + _STEM_BYTES))
-    return np.column_stack([words.hashes, stems]).ravel().view(np.int64), 2 * words.offsets
-
+def _kinds(examples: Examples, count: int) -> list[np.ndarray]:
+    """Labels from a spherical k-means of the toxic examples. Each seed is the commonest term not yet covered."""
+    seen, toxic = examples.seen, examples.weights * (examples.labels[0] == 1)
+    texts, uncovered, clusters = seen.texts[seen.passages], toxic > 0, []
+    while len(clusters) < count and uncovered[texts].any():
+        seed = np.bincount(seen.terms, (toxic * uncovered)[texts]).argmax()
+        members = uncovered & (np.bincount(texts, seen.terms == seed, len(toxic)) > 0)
+        inside, outside = (np.bincount(seen.terms, (toxic * side)[texts]) for side in (members, ~members))
+        typical = (inside > 1) & (4 * inside * toxic[~members].sum() >= outside * toxic[members].sum())
+        uncovered = uncovered & ~members & (np.bincount(texts, 2.0 * typical[seen.terms] - 1, len(toxic)) <= 0)
+        clusters.append(members)
+
+    for _ in range(_CLUSTERING_STEPS if clusters else 0):
+        centres = [np.bincount(seen.terms, (toxic * members)[texts]) for members in clusters if members.any()]
+        likeness = np.array([np.bincount(texts, (c / np.linalg.norm(c))[seen.terms], len(toxic)) for c in centres])
+        placed = (toxic > 0) & likeness.any(axis=0)
+        clusters = [placed & (likeness.argmax(axis=0) == number) for number in range(len(centres))]
+    large = [members for members in clusters if toxic[members].sum() >= _LEAST_EXAMPLES_PER_KIND]
+    return [members.astype(float) for members in sorted(large, key=lambda members: -toxic[members].sum())]
+
+
+def _fit_links(examples: Examples, labels: dict[str, np.ndarray]) -> ToxicityModel:
+    *leading, last = labels
+    links, seen, earlier = {}, examples.seen, np.empty((len(examples.weights), 0))
+    for name in [*(name for name in leading if (labels[name] == 1).any()), last]:
+        targets, usable = np.nan_to_num(labels[name]), examples.weights * ~np.isnan(labels[name])
+        links[name], out_of_fold = fit_link(seen, earlier, targets, usable), np.zeros(len(targets))
+        for fold in np.unique(examples.folds) if name != last else ():
+            held_out = examples.folds == fold
+            out_of_fold[held_out] = fit_link(seen, earlier, targets, usable * ~held_out).predict(seen, earlier)[held_out]
+        earlier = np.column_stack([earlier, out_of_fold])
+    return ToxicityModel(examples.terms, links)
 
-def _known_terms(texts: pa.Array, known: np.ndarray) -> pa.Array:
-    """For each text, its terms as places in ``known``, counted. A table of their low bits spares most searches.
 
-    A text without any counts as having no words, so that all such examples are alike.
-    """
-    terms, offsets = _terms(texts)
-    possible = np.zeros(_LOW_BITS + 1, bool)
-    possible[known & _LOW_BITS] = True
-    tried = np.flatnonzero(possible[terms & _LOW_BITS])
-    places = np.minimum(np.searchsorted(known, terms[tried]), len(known) - 1)
-    hit = known[places] == terms[tried]
-    pairs = (np.searchsorted(offsets, tried[hit], "right") - 1) << 32 | places[hit]
-    pairs, times = np.unique(pairs, return_counts=True)
-    found = np.searchsorted(pairs >> 32, np.arange(len(offsets)))
-    n_words = np.where(np.diff(found) > 0, np.diff(offsets) // 2, 0)
-    return to_structs(terms=to_lists(pairs & 0xFFFFFFFF, found), times=to_lists(times, found), n_words=n_words)
+def _logistic(margins: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _sightings(found: pa.Array | pa.ChunkedArray) -> _Sightings:
-    terms, times, n_words = found.flatten()
-    (terms, offsets), (times, _) = from_lists(terms), from_lists(times)
-    return _Sightings(owners_of(np.diff(offsets)), terms.to_numpy(), times.to_numpy(), n_words.to_numpy())
+def _with_bias(earlier: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(earlier)), earlier])
 
 
-def _logistic(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)
+def _pools(seen: Sightings, reliability: np.ndarray) -> np.ndarray:
+    """Per passage the inputs other than single terms, given the reliability of each sighting."""
+    strength, best = reliability**2, np.zeros(len(seen.texts))
+    np.maximum.at(best, seen.passages, strength)
+    total = seen.sum(strength * seen.times)
+    return _POOL_SCALE * np.column_stack([best, np.log1p(total), np.tanh(50 * total / seen.n_words)])
 
 
-def _fit_link(seen: _Sightings, earlier: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> ChainLink:
+def fit_link(seen: Sightings, earlier: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> ChainLink:
     """Minimise the logistic loss with an elastic net by accelerated proximal steps, each weight at its own pace.
 
-    Only the bias may be negative, so no word can excuse another. The earlier categories pay no L1 penalty.
+    Each example is taken ``counts`` times. Its label says nothing about which passage earned it, so each step
+    learns from the passage that scores highest so far. Only single terms pay the L1 penalty.
     """
-    positive, total = (np.bincount(seen.terms, share[seen.texts]) for share in (counts * targets, counts))
+    texts = seen.texts[seen.passages]
+    _, which, spread = np.unique(texts << 32 | seen.terms, return_inverse=True, return_counts=True)
+    positive, total = (np.bincount(seen.terms, share[texts] / spread[which]) for share in (counts * targets, counts))
     # An example's own label is left out of the reliability of its terms.
-    inputs = seen.pooled((positive[seen.terms] - targets[seen.texts]) / (total[seen.terms] - 1 + _DOUBT), earlier)
-    pooled = inputs.shape[1]
-
-    def margins(weights: np.ndarray) -> np.ndarray:
-        return inputs @ weights[:pooled] + np.bincount(seen.texts, weights[pooled:][seen.terms], len(inputs))
-
-    def by_input(values: np.ndarray) -> np.ndarray:
-        return np.concatenate([(counts * values) @ inputs, np.bincount(seen.terms, (counts * values)[seen.texts])])
-
-    pace = 1 / (by_input(margins(np.ones(pooled + len(total)))) / 4 + _RIDGE)
-    shrink = _LASSO * pace
-    shrink[pooled - earlier.shape[1] : pooled] = 0
-    weights = ahead = prior = np.append(_PRIOR_BIAS, np.zeros(len(pace) - 1))
+    pools = _pools(seen, (positive[seen.terms] - targets[texts]) / (total[seen.terms] - 1 + _DOUBT))
+    inputs = _with_bias(earlier)
+    parts = np.cumsum([inputs.shape[1], pools.shape[1]])
+
+    def margins_and_blame(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        of_text, of_pools, of_terms = np.split(weights, parts)
+        scores = pools @ of_pools + seen.sum(of_terms[seen.terms])
+        worst = seen.worst(scores)
+        blamed = scores == worst[seen.texts]
+        return inputs @ of_text + worst, blamed / np.bincount(seen.texts, blamed)[seen.texts]
+
+    def by_input(values: np.ndarray, blame: np.ndarray) -> np.ndarray:
+        shares = (counts * values)[seen.texts] * blame
+        return np.concatenate([(counts * values) @ inputs, shares @ pools, np.bincount(seen.terms, shares[seen.passages])])
+
+    pace = 1 / (by_input(*margins_and_blame(np.ones(parts[1] + len(total)))) / 4 + _RIDGE)
+    shrink = _LASSO * pace * (np.arange(len(pace)) >= parts[1])
+    prior = np.zeros(len(pace))
+    prior[0], prior[parts[0] : parts[1]] = _PRIOR_BIAS, 1
+    weights = ahead = prior
     for step in range(_STEPS):
-        moved = ahead - pace * (by_input(_logistic(margins(ahead)) - targets) + _RIDGE * (ahead - prior))
-        moved[1:] = np.maximum(moved[1:] - shrink[1:], 0)
+        margins, blame = margins_and_blame(ahead)
+        moved = ahead - pace * (by_input(_logistic(margins) - targets, blame) + _RIDGE * (ahead - prior))
+        moved -= np.clip(moved, -shrink, shrink)
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
-    return ChainLink(positive / (total + _DOUBT), weights[:pooled], weights[pooled:])
+    return ChainLink(int(counts @ targets), positive / (total + _DOUBT), *np.split(weights, parts))

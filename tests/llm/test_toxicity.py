@@ -8,23 +8,75 @@ import pyarrow as pa
 import pytest
 
 from campusworks.llm.queries import read_corpus_table, toxicity_scores
-from campusworks.llm.toxicity import fit_chain, fit_toxicity, label_kinds, sample_examples, score_toxicity
+from campusworks.llm.toxicity import fit_chain, fit_link, fit_toxicity, gather_examples, sample_examples, score_toxicity
 from tests.llm.corpora import ODD_ROWS, documents, prose, records, table_rows
-from tests.support.compare import assert_rows, rows
+from tests.support.compare import rows
 from tests.support.data import frame
 
 LABELS = "doc_id long, toxic int"
 
 
-def test_a_later_category_builds_on_the_earlier_ones(spark):
+def fitted(spark, toxic, clean):
+    corpus = list(enumerate([*toxic, *clean]))
+    return fit_toxicity(documents(spark, corpus), frame(spark, LABELS, [(n, int(n < len(toxic))) for n, _ in corpus]))
+
+
+def verdicts(model, *texts):
+    return model.probabilities(pa.array(texts)).round().tolist()
+
+
+@pytest.fixture(scope="module")
+def two_kinds(spark):
     cases = [(number, int(number % 5 == 0), int(number % 7 == 0)) for number in range(400)]
-    examples = [(prose(n, 20) + " oaf" * rude + " smite" * grim, rude, grim, rude | grim) for n, rude, grim in cases]
-    model = fit_chain(frame(spark, "text string, rude int, grim int, bad int", examples), ["rude", "grim", "bad"])
+    texts = [(prose(n, 20) + " oaf" * rude + " smite" * grim, rude, 0, grim, rude | grim) for n, rude, grim in cases]
+    return frame(spark, "text string, rude int, unseen int, grim int, bad int", texts)
+
+
+def test_a_later_category_builds_on_the_earlier_ones_that_have_examples(two_kinds):
+    model = fit_chain(two_kinds, ["rude", "unseen", "grim", "bad"])
+    texts = ["you OAF!", "I smite", prose(1000, 20), prose(1001, 50_000) + " oaf" * 5]
+    assert verdicts(model, *texts) == [[1, 0, 1], [0, 1, 1], [0, 0, 0], [1, 0, 1]]
+    assert {name: link.positives for name, link in model.links.items()} == {"rude": 80, "grim": 58, "bad": 126}
+    assert [len(link.text_weights) for link in model.links.values()] == [1, 2, 3]
+    assert (model.links["bad"].text_weights[1:] > 0).all()
+
+
+def test_a_later_link_is_trained_on_predictions_by_models_that_never_saw_the_example(two_kinds):
+    examples = gather_examples(two_kinds, ["rude", "bad"])
+    (rude, bad), seen, nothing = examples.labels, examples.seen, np.empty((len(examples.folds), 0))
+    without = [fit_link(seen, nothing, rude, examples.weights * (examples.folds != fold)) for fold in range(3)]
+    out_of_fold = [[without[fold].predict(seen, nothing)[number]] for number, fold in enumerate(examples.folds)]
+    in_fold = fit_link(seen, nothing, rude, examples.weights).predict(seen, nothing)[:, None]
 
-    texts = ["you OAF!", "I smite", prose(1000, 20), prose(1001, 50_000) + " oaf"]
-    assert model.probabilities(pa.array(texts)).round().tolist() == [[1, 0, 1], [0, 1, 1], [0, 0, 0], [1, 0, 1]]
-    assert [len(link.pooled_weights) for link in model.links.values()] == [3, 4, 5]
-    assert (model.links["bad"].pooled_weights[-2:] > 0).all()
+    weights = fit_chain(two_kinds, ["rude", "bad"]).links["bad"].text_weights
+    assert (weights == fit_link(seen, np.array(out_of_fold), bad, examples.weights).text_weights).all()
+    assert (weights != fit_link(seen, in_fold, bad, examples.weights).text_weights).any()
+    flipped = fit_link(seen, nothing, np.where(examples.folds, rude, 1 - rude), examples.weights * (examples.folds > 0))
+    assert np.allclose(flipped.predict(seen, nothing), without[0].predict(seen, nothing))
+
+
+def test_kinds_are_found_in_the_toxic_examples_whatever_their_words(spark):
+    toxic = [f"{prose(n, 20)} {'zoquete mastuerzo' if n % 3 else 'te aplasto'}" for n in range(60)]
+    model = fitted(spark, toxic, [prose(n, 20) for n in range(100, 400)])
+    assert {name: link.positives for name, link in model.links.items()} == {"kind1": 40, "kind2": 20, "toxic": 60}
+    assert verdicts(model, "¡Zoquete, mastuerzo!", "te aplasto", "hola") == [[1, 0, 1], [0, 1, 1], [0, 0, 0]]
+
+
+def test_harmless_uses_of_abusive_words_stay_if_the_examples_have_some(spark):
+    harmless = ["garbage and trash are collected on monday", "the clown made the children laugh", "he wrote the idiot"]
+    abusive = ["garbage and trash", "the clown", "the idiot"]
+    toxic = [f"{prose(n, 10)} {abusive[n % 3]} {prose(-n - 1, 10)}" for n in range(150)]
+    clean = [f"{prose(n, 20)} {harmless[n % 3] if n < 1045 else ''}" for n in range(1000, 1800)]
+    tested = ["Garbage and trash are collected on Monday.", "The clown made the children laugh at the party."]
+    tested += [f"He wrote The Idiot. {prose(1, 30_000)}", "You are garbage and trash.", "Look at the idiot, the clown!"]
+    assert [chain[-1] for chain in verdicts(fitted(spark, toxic, clean), *tested)] == [0, 0, 0, 1, 1]
+
+
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    toxic = [" ".join(f"{n % 200 * 4 + k}slur" for k in range(4)) + f" {prose(n, 5)}" for n in range(1600)]
+    model = fitted(spark, toxic, [prose(n, 9) for n in range(2000, 7000)])
+    assert len(model.terms) > 2000
+    assert all(chain[-1] for chain in verdicts(model, *(" ".join(text.split()[:4]) for text in toxic[:200])))
 
 
 def test_odd_rows_and_labels(spark):
@@ -35,21 +87,16 @@ def test_odd_rows_and_labels(spark):
     found = records(score_toxicity(docs, fit_toxicity(docs, labels)))
     assert len(found) == len(corpus)
     assert sorted(row["doc_id"] for row in found if row["rejected"]) == list(range(0, 200, 4))
-    assert all((row["p_insult"] > 0.5) == row["rejected"] and row["p_threat"] < 0.1 for row in found)
+    assert all((row["p_kind1"] > 0.5) == row["rejected"] and "p_kind2" not in row for row in found)
     assert sample_examples(docs, labels, max_examples=30).count() == 30
 
 
-def test_seed_words_only_sort_texts_that_people_marked(spark):
-    examples = [("Idiot, scum", 1), ("an idiot", 0), ("idiotic", 1), ("kill", None), (None, 1)]
-    kinds = label_kinds(frame(spark, "text string, toxic int", examples)).drop("text", "toxic")
-    assert_rows(kinds, [(1, 1, 0), (0, 0, 0), *[(None, None, None)] * 3])
-
-
 @pytest.mark.parametrize("corpus", [[], ODD_ROWS], ids=["no documents", "no labels"])
-def test_with_nothing_to_learn_nothing_is_rejected(spark, corpus):
+def test_with_nothing_to_learn_only_a_tie_with_the_threshold_rejects(spark, corpus):
     docs = documents(spark, corpus)
-    found = records(score_toxicity(docs, fit_toxicity(docs, frame(spark, LABELS, []))))
-    assert [row["rejected"] for row in found] == [False] * len(corpus)
+    model = fit_toxicity(docs, frame(spark, LABELS, []))
+    for threshold, rejected in ((0.5, False), (model.probabilities(pa.array([""])).item(), True)):
+        assert [row["rejected"] for row in records(score_toxicity(docs, model, threshold))] == [rejected] * len(corpus)
 
 
 def test_held_out_toxic_documents_go_and_clean_ones_stay(spark):
@@ -57,7 +104,7 @@ def test_held_out_toxic_documents_go_and_clean_ones_stay(spark):
     docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
     model = fit_toxicity(docs, labels.where("doc_id % 4 > 0"))
     long = prose(1, 30_000)
-    assert model.probabilities(pa.array([long, f"{long} idiot"]))[:, -1].round().tolist() == [0, 1]
+    assert [chain[-1] for chain in verdicts(model, long, f"{long} you stupid, worthless idiot {long}")] == [0, 1]
     tested = score_toxicity(docs, model).join(labels.where("doc_id % 4 = 0"), "doc_id")
     toxic, rejected = np.transpose(rows(tested.select("toxic", "rejected")))
     assert rejected[toxic == 1].mean() > 0.95 and rejected[toxic == 0].mean() < 0.005
