@@ -1,228 +1,186 @@
 """Least-cost paths for many trips over one undirected network.
 
-The network is first split into its connected pieces, which settles the unreachable trips without a
-search. Searching happens in regions of bounded size, each shared among tasks if it has many origins.
-A piece that fits a task is one region. A larger one is cut into compact regions that meet at gate
-vertices, and the best paths to the gates are handed from region to region until none improves. That
-takes about one pass per region that a path crosses, not one per edge.
+The path found is the cheapest, then the one with the fewest edges, then the one with the lowest edge ids,
+comparing from the last edge backwards.
 
-The path found is the cheapest, then the one with the fewest edges, then the one with the lowest edge
-ids, comparing from the last edge backwards. Steps are kept last first so that they compare that way.
-
-Where only costs are wanted no steps are kept, and a hub, which would bring a whole piece within reach of
-every search, is searched from once instead: a trip costs the least of going around the hubs or through one.
+A trip goes around the hubs, within one piece of the network, or through them in *stages*: to a first hub, between
+hubs, and on from the last. A stage in a piece that is cut into regions falls into legs, one per region crossed.
+Only costs and pointers are exchanged to find those. If steps are wanted, each distinct leg is then traced once,
+however many trips share it, and a trip's legs together give each of its vertices a predecessor.
 """
 
 import heapq
-import math
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, islice
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
-
-from campusworks.operators.components import connected_components
-from campusworks.operators.joins import rows_matching, union_all
-from campusworks.operators.ordering import first_per_group, number_rows, top_k_per_group
-from campusworks.session import ship_with_tasks, shuffle_partitions, task_rows
-from campusworks.sources.schemas import DOUBLE, ID, record
+
+from campusworks.operators.joins import union_all
+from campusworks.operators.ordering import first_per_group
+from campusworks.operators.overlay import TRIP, Journeys, cross_regions
+from campusworks.operators.pointers import unroll
+from campusworks.operators.region_search import LEG, REGION, measure_legs, trace_legs
+from campusworks.operators.regions import MOST_HUBS, RoutingNetwork, prepare_network
 from campusworks.sources.scratch import materialize
 
-ship_with_tasks(__name__)
+_ENDS = ["origin", "destination"]
+_STAGE = ["piece", "stage_origin", "stage_destination"]
+_STAGES_TYPE = "array<struct<piece: long, stage_origin: long, stage_destination: long, after_stage: long>>"
+_LEG_ENDS = {"origin": "leg_origin", "destination": "leg_destination"}
+
 
-# A task takes origins until they times its region's edges reach this, but enough to pay for copying the region.
-_WORK_PER_TASK, _LEAST_ORIGINS_PER_TASK = 1_000_000, 128
-# A hub has more edges than this. Those of a piece beyond the few largest are searched like any vertex.
-_HUB_EDGES, _HUBS_PER_PIECE = 64, 8
-_PATHS_PER_BATCH = 1000
-_STEPS = ArrayType(record(edge=ID, vertex=ID, step_cost=DOUBLE, cost_before=DOUBLE))
-_PATH = record(region=ID, origin=ID, vertex=ID, cost=DOUBLE, steps=_STEPS)
-_ARROW_PATH = to_arrow_schema(_PATH)
+def least_costs(network: DataFrame | RoutingNetwork, trips: DataFrame) -> DataFrame:
+    """The ``total_cost`` for each distinct ``origin`` and ``destination`` of ``trips``.
+
+    ``network`` is a result of :func:`prepare_network`, or edges for it. Trips between equal or unconnected
+    vertices have no row.
+    """
+    network, trips = _prepared(network, trips)
+    if not network.hubs:
+        costs = _measure(network, _within_pieces(network, trips), ranked=False).costs
+        return costs.select(*_ENDS, F.col("cost").alias("total_cost"))
+    stages = materialize(_measure(network, _all_stages(network, trips), ranked=True).costs)
+    return _itineraries(network, trips, stages).groupBy(_ENDS).agg(F.min("cost").alias("total_cost"))
 
 
-def shortest_paths(edges: DataFrame, trips: DataFrame) -> DataFrame:
-    """Find a path for each distinct ``(origin, destination)`` of ``trips``.
+def path_steps(network: DataFrame | RoutingNetwork, trips: DataFrame) -> DataFrame:
+    """As :func:`least_costs`, but with a row for each ``edge`` of a path.
 
-    ``edges`` has ``edge``, ``source``, ``target``, a finite, non-negative ``cost``, and a ``locality``
-    that sorts nearby edges together. The result has ``origin``, ``destination``, ``total_cost`` and
-    ``steps``: for each ``edge`` in turn the ``vertex`` that it leaves, its ``step_cost`` and the
-    ``cost_before`` it. Trips between equal or unconnected vertices have no row.
+    A row has its ``step_no`` from 1, the ``vertex`` that it leaves, its ``step_cost`` and the ``cost_before`` it.
     """
-    paths = _search(*_within_pieces(edges, trips), with_steps=True)
-    return paths.withColumn("steps", F.reverse("steps")).toDF("origin", "destination", "total_cost", "steps")
-
-
-def least_costs(edges: DataFrame, trips: DataFrame) -> DataFrame:
-    """As :func:`shortest_paths`, but without the ``steps``."""
-    edges, trips = _within_pieces(edges, trips)
-    degrees = edges.withColumn("hub", F.explode(F.array("source", "target"))).groupBy("region", "hub").count()
-    busy = degrees.where(F.col("count") > _HUB_EDGES)
-    hubs = top_k_per_group(busy, ["region"], [F.desc("count"), "hub"], _HUBS_PER_PIECE)
-
-    def costs(network: DataFrame, wanted: DataFrame) -> DataFrame:
-        return _search(network, wanted, with_steps=False).drop("steps").toDF("origin", "destination", "total_cost")
-
-    if hubs.isEmpty():
-        return costs(edges, trips)
-    hubs = materialize(hubs.select("region", "hub"))
-    ends = trips.select("region", F.explode(F.array("origin", "destination")).alias("destination")).distinct()
-    spokes = materialize(costs(edges, materialize(ends.join(hubs, "region").withColumnRenamed("hub", "origin"))))
-    through = trips.join(spokes.toDF("hub", "origin", "inward"), "origin")
-    through = through.join(spokes.toDF("hub", "destination", "outward"), ["hub", "destination"])
-
-    def without_hubs(rows: DataFrame, *columns: str) -> DataFrame:
-        for column in columns:
-            rows = rows.join(hubs, F.col(column) == F.col("hub"), "left_anti")
-        return materialize(rows)
-
-    around = costs(without_hubs(edges, "source", "target"), without_hubs(trips, "origin", "destination"))
-    either = around.union(through.select("origin", "destination", F.col("inward") + F.col("outward")))
-    return either.groupBy("origin", "destination").agg(F.min("total_cost").alias("total_cost"))
-
-
-def _within_pieces(edges: DataFrame, trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The cheapest edge between each two vertices, and the possible trips, each with its piece as ``region``."""
-    ends = {"source": F.least("source", "target"), "target": F.greatest("source", "target")}
-    edges = edges.where(F.col("source") != F.col("target")).withColumns(ends)
-    edges = materialize(first_per_group(edges, ["source", "target"], ["cost", "edge"]))
-    pieces = connected_components(edges.select("source", "target"))
-    edges = materialize(edges.join(pieces.toDF("source", "region"), "source"))
-    trips = materialize(
-        trips.select("origin", "destination")
-        .where(F.col("origin") != F.col("destination"))
-        .distinct()
-        .join(pieces.toDF("origin", "region"), "origin")
-        .join(pieces.toDF("destination", "region"), ["destination", "region"])
-    )
-    return edges, trips
-
-
-def _search(edges: DataFrame, trips: DataFrame, with_steps: bool) -> DataFrame:
-    large = edges.groupBy("region").count().where(F.col("count") > task_rows(edges.sparkSession))
-    if large.isEmpty():
-        return _search_whole_pieces(edges, trips, with_steps)
-    large = materialize(large)
-    near_trips, far_trips = (trips.join(large, "region", how) for how in ("left_anti", "left_semi"))
-    far_paths = _search_cut_pieces(rows_matching(edges, far_trips, ["region"]), far_trips, with_steps)
-    return _search_whole_pieces(edges, near_trips, with_steps).unionByName(far_paths)
-
-
-def _departures(trips: DataFrame, *columns: str) -> DataFrame:
-    """The empty path at each origin."""
-    empty = {"vertex": F.col("origin"), "cost": F.lit(0.0), "steps": F.array().cast(_STEPS)}
-    return trips.groupBy("origin", *columns).agg(F.count("*").alias("destination_count")).withColumns(empty)
-
-
-def _search_whole_pieces(edges: DataFrame, trips: DataFrame, with_steps: bool) -> DataFrame:
-    seeds = _departures(trips, "region").withColumn("limit", F.lit(math.inf))
-    gateless = edges.withColumn("gates", F.array().cast("array<long>"))
-    return _search_regions(gateless, seeds, trips.withColumnRenamed("destination", "vertex"), with_steps).drop("region")
-
-
-def _search_cut_pieces(edges: DataFrame, trips: DataFrame, with_steps: bool) -> DataFrame:
-    edges, regions_at = _cut_into_regions(edges)
-    wanted = trips.select("origin", F.col("destination").alias("vertex"))
-    goals = materialize(wanted.join(regions_at, "vertex"))
-    best = _departures(trips).select(*_PATH.names[1:], F.lit(None).cast(ID).alias("via"), F.lit(True).alias("fresh"))
-    while True:
-        # A path that costs more than the dearest destination of its origin can improve none of them.
-        limit = F.max(F.coalesce("cost", F.lit(math.inf))).alias("limit")
-        limits = wanted.join(best, wanted.columns, "left").groupBy("origin")
-        limits = materialize(limits.agg(limit, F.count("*").alias("destination_count")))
-        seeds = best.where("fresh").join(regions_at, "vertex").join(limits, "origin")
-        seeds = materialize(seeds.where(~F.col("via").eqNullSafe(F.col("region")) & (F.col("cost") <= F.col("limit"))))
-        if seeds.isEmpty():
-            return best.join(wanted, wanted.columns, "left_semi").drop("via", "fresh")
-        offers = _search_regions(edges, seeds, rows_matching(goals, seeds, ["origin", "region"]), with_steps)
-        offers = offers.withColumnRenamed("region", "via").withColumn("fresh", F.lit(True))
-        candidates = best.withColumn("fresh", F.lit(False)).unionByName(offers)
-        best = materialize(first_per_group(candidates, wanted.columns, ["cost", F.size("steps"), "steps", "fresh"]))
-
-
-def _cut_into_regions(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The edges with their new ``region`` and their ends that are ``gates``, and each vertex's regions."""
-    numbered = number_rows(edges, ["region", "locality", "edge"])
-    edges = numbered.withColumn("region", F.ceil(F.col("row_no") / task_rows(edges.sparkSession)))
-    regions_at = materialize(edges.select(F.explode(F.array("source", "target")).alias("vertex"), "region").distinct())
-    gates = materialize(regions_at.groupBy("vertex").count().where(F.col("count") > 1).select("vertex"))
-    for end in ("source", "target"):
-        edges = edges.join(gates.toDF(f"{end}_gate"), F.col(end) == F.col(f"{end}_gate"), "left")
-    marked = edges.withColumn("gates", F.array_compact(F.array("source_gate", "target_gate")))
-    return materialize(marked.select("region", "source", "target", "edge", "cost", "gates")), regions_at
-
-
-def _search_regions(edges: DataFrame, seeds: DataFrame, goals: DataFrame, with_steps: bool) -> DataFrame:
-    """Extend the paths in ``seeds`` through their regions, to the gates and to each origin's ``goals``."""
-    origins = seeds.groupBy("region").agg(F.count_distinct("origin").alias("origins"))
-    per_task = F.greatest(_WORK_PER_TASK / F.col("count"), F.lit(_LEAST_ORIGINS_PER_TASK))
-    workload = origins.join(edges.groupBy("region").count(), "region")
-    workload = materialize(workload.select("region", F.ceil(F.col("origins") / per_task).alias("shares")))
-
-    def by_share(rows: DataFrame, share: Column, *columns: str) -> GroupedData:
-        key = [F.col("region").alias("region"), share.alias("share")]
-        shared = rows.join(workload, "region").select(*key, *columns)
-        return shared.repartition(shuffle_partitions(rows.sparkSession), "region", "share").groupBy("region", "share")
-
-    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-    own_share = F.pmod(F.xxhash64("origin"), F.col("shares"))
-    networks = by_share(edges, every_share, "source", "target", "edge", "cost", "gates")
-    orders = union_all([seeds, goals])
-    orders = by_share(orders, own_share, "origin", "vertex", "cost", "steps", "limit", "destination_count")
-    return networks.cogroup(orders).applyInArrow(lambda own, due: _search_region(own, due, with_steps), _PATH)
-
-
-def _search_region(edges: pa.Table, orders: pa.Table, with_steps: bool) -> pa.Table:
-    arcs, gates, columns = defaultdict(list), set(), edges.select(["source", "target", "edge", "cost", "gates"])
-    for source, target, edge, cost, gate_ends in zip(*columns.to_pydict().values()):
-        arcs[source].append((target, edge, cost))
-        arcs[target].append((source, edge, cost))
-        gates.update(gate_ends)
-    seeds, goals = defaultdict(dict), defaultdict(set)
-    for order in orders.to_pylist():
-        if order["cost"] is None:
-            goals[order["origin"]].add(order["vertex"])
-        else:
-            seeds[order["origin"]][order["vertex"]] = order
-    paths = chain.from_iterable(_dijkstra(arcs, seeds[origin], goals[origin], gates, with_steps) for origin in seeds)
-    chunks = iter(lambda: list(islice(paths, _PATHS_PER_BATCH)), [])
-    return pa.Table.from_batches((pa.RecordBatch.from_pylist(chunk, _ARROW_PATH) for chunk in chunks), _ARROW_PATH)
-
-
-def _dijkstra(
-    arcs: dict[int, list], seeds: dict[int, dict], goals: set[int], gates: set[int], with_steps: bool
-) -> Iterator[dict]:
-    """The best extensions of one origin's seeds that end at a goal or a gate."""
-    search = next(iter(seeds.values()))
-    limit, unreached = search["limit"], search["destination_count"]
-    # A label is (cost, edge count, last edge, previous vertex, last edge's cost); a seed's lacks the last two.
-    best = {
-        vertex: (seed["cost"], len(seed["steps"]), *[step["edge"] for step in seed["steps"][:1]])
-        for vertex, seed in seeds.items()
-    }
-    queue = sorted((*label[:2], vertex) for vertex, label in best.items())
-    while queue and unreached:
-        cost, hops, vertex = heapq.heappop(queue)
-        if (cost, hops) != best[vertex][:2]:
+    network, trips = _prepared(network, trips)
+    if not network.hubs and network.overlay is None:
+        steps = trace_legs(network.edges, _within_pieces(network, trips).select(LEG))
+    else:
+        steps = _follow_predecessors(_predecessors(network, materialize(_legs(network, trips))))
+    earlier = Window.partitionBy(_ENDS).orderBy(F.desc("steps_after")).rowsBetween(Window.unboundedPreceding, -1)
+    cost_before = F.coalesce(F.sum("step_cost").over(earlier), F.lit(0.0)).alias("cost_before")
+    step_no = (F.count("*").over(earlier) + 1).cast("int").alias("step_no")
+    return steps.select(*_ENDS, step_no, "vertex", "edge", "step_cost", cost_before)
+
+
+def shortest_paths(network: DataFrame | RoutingNetwork, trips: DataFrame) -> DataFrame:
+    """The rows of :func:`path_steps` as one per trip, with its ``total_cost`` and its ``steps`` in order."""
+    steps = F.sort_array(F.collect_list(F.struct("step_no", "vertex", "edge", "step_cost", "cost_before")))
+    total = F.max(F.col("cost_before") + F.col("step_cost"))
+    return path_steps(network, trips).groupBy(_ENDS).agg(total.alias("total_cost"), steps.alias("steps"))
+
+
+def _prepared(network: DataFrame | RoutingNetwork, trips: DataFrame) -> tuple[RoutingNetwork, DataFrame]:
+    network = network if isinstance(network, RoutingNetwork) else prepare_network(network)
+    return network, trips.select(_ENDS).where(F.col("origin") != F.col("destination")).distinct()
+
+
+def _homes(members: DataFrame, name: str) -> DataFrame:
+    """The pieces of some vertices, with ``region`` 0 for a whole piece and 1 for one that is cut."""
+    return members.select(F.col("vertex").alias(name), "piece", F.least("region", F.lit(1)).alias("region")).distinct()
+
+
+def _within_pieces(network: RoutingNetwork, trips: DataFrame, *further: DataFrame) -> DataFrame:
+    """The trips between two ordinary vertices of one piece. That settles the unreachable ones without a search."""
+    ordinary = network.members.where(~F.col("is_hub"))
+    trips = trips.join(_homes(ordinary, "origin"), "origin").join(_homes(ordinary, "destination"), [*REGION, "destination"])
+    return materialize(union_all([trips, *further]))
+
+
+def _all_stages(network: RoutingNetwork, trips: DataFrame) -> DataFrame:
+    """Also from each origin to the hubs of its piece, from those of its piece to each destination, and between hubs."""
+    ordinary, hubs = network.members.where(~F.col("is_hub")), network.members.where("is_hub")
+    origins, destinations = (_homes(ordinary, end).join(trips, end, "left_semi") for end in _ENDS)
+    inward = origins.unionByName(_homes(hubs, "origin")).join(_homes(hubs, "destination"), REGION)
+    outward = destinations.join(_homes(hubs, "origin"), REGION)
+    return _within_pieces(network, trips, inward.where(F.col("origin") != F.col("destination")), outward)
+
+
+def _measure(network: RoutingNetwork, stages: DataFrame, ranked: bool) -> Journeys:
+    whole, cut = stages.where(F.col("region") == 0), stages.where(F.col("region") > 0)
+    costs = measure_legs(network.edges, whole.select(LEG), ranked).drop("region", "rank")
+    legs = whole.withColumns({leg_end: F.col(end) for end, leg_end in _LEG_ENDS.items()} | {"steps_after": F.lit(0)})
+    if network.overlay is None or cut.isEmpty():
+        return Journeys(costs, lambda: legs)
+    far = cross_regions(network.edges, network.members, network.overlay, cut.select(TRIP))
+    return Journeys(union_all([costs, far.costs]), lambda: legs.unionByName(far.legs()))
+
+
+def _itineraries(network: RoutingNetwork, trips: DataFrame, stages: DataFrame) -> DataFrame:
+    """Each trip's ways around and through the hubs, with their ``cost``, ``hops`` and ``stages``."""
+
+    def alone(steps_after: Column) -> Column:
+        return F.array(F.struct(*TRIP, steps_after)).cast(_STAGES_TYPE)
+
+    def then(first: str, hops: Column) -> Column:
+        return F.transform(first, lambda stage: stage.withField("after_stage", stage.after_stage + hops))
+
+    from_hub, to_hub = (F.col(end).isin(network.hubs) for end in _ENDS)
+    links = first_per_group(stages.where(from_hub & to_hub), _ENDS, ["cost", "hops", "last_edge"]).take(MOST_HUBS**2)
+    schema = f"origin long, destination long, cost double, hops long, stages {_STAGES_TYPE}"
+    routes = [route for hub in network.hubs for route in _routes_between_hubs(hub, links)]
+    between = trips.sparkSession.createDataFrame(routes, schema).coalesce(1)
+    single = stages.select(*_ENDS, "cost", "hops", alone(F.lit(0)).alias("stages"))
+    stays = between.where(F.col("origin") == F.col("destination"))
+    inward = single.where(~from_hub & to_hub).union(stays).toDF("origin", "first_hub", "cost1", "hops1", "stages1")
+    outward = single.where(from_hub & ~to_hub).union(stays).toDF("last_hub", "destination", "cost3", "hops3", "stages3")
+    through = trips.join(inward, "origin").join(between.toDF("first_hub", "last_hub", "cost2", "hops2", "stages2"), "first_hub")
+    totals = [F.expr(f"{name}1 + {name}2 + {name}3") for name in ("cost", "hops")]
+    chain = F.concat(then("stages1", F.col("hops2") + F.col("hops3")), then("stages2", F.col("hops3")), "stages3")
+    through = through.join(outward, ["last_hub", "destination"]).select(*_ENDS, *totals, chain)
+    return single.where(~from_hub & ~to_hub).union(through)
+
+
+def _routes_between_hubs(origin: int, links: list[Row]) -> Iterator[tuple]:
+    """Dijkstra's search among the few hubs. A route lists the links of all its equally good ways."""
+    settled, used, queue = {}, {}, [(0.0, 0, origin)]
+    while queue:
+        cost, hops, hub = heapq.heappop(queue)
+        if hub in settled:
             continue
-        if vertex in goals or vertex in gates:
-            unreached -= vertex in goals
-            steps = _steps_to(vertex, best, seeds) if with_steps else []
-            yield {**search, "vertex": vertex, "cost": cost, "steps": steps}
-        for neighbour, edge, step_cost in arcs[vertex]:
-            offer, held = (cost + step_cost, hops + 1, edge, vertex, step_cost), best.get(neighbour)
-            if offer[0] <= limit and (held is None or offer < held):
-                best[neighbour] = offer
-                if held is None or offer[:2] < held[:2]:
-                    heapq.heappush(queue, (offer[0], offer[1], neighbour))
-
-
-def _steps_to(vertex: int, best: dict[int, tuple], seeds: dict[int, dict]) -> list[dict]:
-    steps = []
-    while len(best[vertex]) > 3:
-        _, _, edge, vertex, step_cost = best[vertex]
-        steps.append({"edge": edge, "vertex": vertex, "step_cost": step_cost, "cost_before": best[vertex][0]})
-    return steps + seeds[vertex]["steps"]
+        used[hub] = set()
+        for link in links:
+            if link.origin == hub:
+                heapq.heappush(queue, (cost + link.cost, hops + link.hops, link.destination))
+            elif link.destination == hub and link.origin in settled:
+                cost_before, hops_before = settled[link.origin]
+                if (cost_before + link.cost, hops_before + link.hops) == (cost, hops):
+                    used[hub] |= {*used[link.origin], (link.piece, link.origin, hub, hops)}
+        settled[hub] = cost, hops
+        yield origin, hub, cost, hops, [(*stage, hops - done) for *stage, done in sorted(used[hub])]
+
+
+def _legs(network: RoutingNetwork, trips: DataFrame) -> DataFrame:
+    """The legs of each trip's best itineraries."""
+    if not network.hubs:
+        return _measure(network, _within_pieces(network, trips), ranked=True).legs()
+    journeys = _measure(network, _all_stages(network, trips), ranked=True)
+    place = F.rank().over(Window.partitionBy(_ENDS).orderBy("cost", "hops"))
+    best = _itineraries(network, trips, materialize(journeys.costs)).withColumn("place", place).where("place = 1")
+    legs = journeys.legs().withColumnsRenamed(dict(zip(_ENDS, _STAGE[1:])))
+    legs = best.select(*_ENDS, F.inline("stages")).distinct().join(legs, _STAGE)
+    return legs.withColumn("steps_after", F.col("steps_after") + F.col("after_stage"))
+
+
+def _predecessors(network: RoutingNetwork, legs: DataFrame) -> DataFrame:
+    """For each vertex on a trip's legs, the step that arrives there by the lowest edge."""
+    leg = [*REGION, *_LEG_ENDS.values()]
+    traced = trace_legs(network.edges, materialize(legs.select(leg).distinct().toDF(*LEG)))
+    traced = materialize(traced.withColumnsRenamed({**_LEG_ENDS, "steps_after": "left_in_leg"}))
+    steps = legs.join(traced, leg).withColumn("steps_after", F.col("steps_after") + F.col("left_in_leg"))
+    steps = steps.select(*_ENDS, "steps_after", "vertex", "next_vertex", "edge", "step_cost")
+    return materialize(first_per_group(steps, [*_ENDS, "steps_after", "next_vertex"], ["edge"]))
+
+
+def _follow_predecessors(steps: DataFrame) -> DataFrame:
+    """Keep the steps on the chain back from each destination. Only a trip whose paths tie has any others."""
+    after = F.col("steps_after")
+    forked = steps.groupBy(_ENDS).agg((F.count("*") > F.max(after) + 1).alias("forks")).where("forks").select(_ENDS)
+    forked = materialize(forked)
+    if forked.isEmpty():
+        return steps
+
+    def point(vertex: str, steps_left: Column) -> Column:
+        return F.array(vertex, steps_left)
+
+    arrivals = {"node": point("next_vertex", after), "previous": point("vertex", after + 1), "length": F.lit(1)}
+    pointers = steps.join(forked, _ENDS).withColumns(arrivals)
+    chains = unroll(pointers, forked.withColumn("node", point("destination", F.lit(0))), _ENDS)
+    chosen = pointers.join(chains, [*_ENDS, "node"], "left_semi").select(steps.columns)
+    return steps.join(forked, _ENDS, "left_anti").unionByName(chosen)

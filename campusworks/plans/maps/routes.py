@@ -1,6 +1,8 @@
-"""Walking routes from a student's or a teacher's home to a place or a classroom."""
+"""Walking routes from a student's or a teacher's home to a place or a classroom.
 
-from collections.abc import Callable
+The jobs build what they need from the current ways. Given ``network_dir`` they start from a published road network
+instead, and given ``overlay_dir`` from a published overlay, which leaves only the trips themselves to be searched.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +11,12 @@ from campusworks.functions.geometry import is_valid_point, line_geojson, parse_w
 from campusworks.functions.labels import first_label
 from campusworks.operators.joins import lookup, rows_matching
 from campusworks.operators.nearest import nearest_site
-from campusworks.operators.paths import least_costs, shortest_paths
+from campusworks.operators.paths import least_costs, path_steps
+from campusworks.operators.regions import RoutingNetwork, prepare_network
 from campusworks.plans.maps.locations import id_of_kind, read_locations
 from campusworks.plans.maps.roads import Network, read_network
-from campusworks.sources.scratch import checkpoint, materialize
-from campusworks.sources.store import publish
+from campusworks.sources.scratch import checkpoint, materialize, scratch_folder
+from campusworks.sources.store import Store, publish
 from campusworks.sources.tables import read_calls, read_table
 
 # Walking speed: 5 km/h in metres per minute.
@@ -21,6 +24,10 @@ METRES_PER_MINUTE = 83.33
 # What a route can start and end at. A call that names no kind means the first.
 ORIGIN_KINDS = ("student", "teacher")
 TARGET_KINDS = ("place", "course")
+# Walks are short, so a stored overlay has small regions: a few streets are then all that a trip has to search.
+REGION_WAYS = 1000
+
+_ENDS = ["origin", "destination"]
 
 
 def locate_route_calls(spark: SparkSession, data_dir: str, calls: DataFrame | None = None) -> DataFrame:
@@ -38,19 +45,24 @@ def locate_route_calls(spark: SparkSession, data_dir: str, calls: DataFrame | No
     return calls.select("call_id", "origin", "target", first_label(refusals).alias("refusal"))
 
 
-def find_routes(located: DataFrame, network: Network, search: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """What ``search`` finds for each located call whose ends snap to two connected vertices."""
+def _trips(
+    spark: SparkSession, data_dir: str, located: DataFrame, network_dir: str | None, overlay_dir: str | None
+) -> tuple[RoutingNetwork, DataFrame]:
+    """The network to route on, and each located call with the ``origin`` and ``destination`` that it snaps to."""
+    if overlay_dir is None:
+        roads = read_network(spark, data_dir, network_dir)
+        network, vertices = prepare_network(_open_edges(roads)), roads.vertices
+    else:
+        published = Store(spark, overlay_dir)
+        network, vertices = RoutingNetwork.load(published), published.read("overlay_vertices")
     ends = F.posexplode(F.array("origin", "target")).alias("end_no", "geom")
     probes = located.where(F.col("refusal").isNull()).select("call_id", ends)
-    snapped = nearest_site(probes, network.vertices, "vertex").groupBy("call_id")
+    snapped = nearest_site(probes, vertices, "vertex").groupBy("call_id")
     origin, destination = (F.max(F.when(F.col("end_no") == end_no, F.col("vertex"))) for end_no in (0, 1))
-    trips = materialize(snapped.agg(origin.alias("origin"), destination.alias("destination")))
-    return trips.join(materialize(search(_open_edges(network), trips)), ["origin", "destination"])
+    return network, materialize(snapped.agg(origin.alias("origin"), destination.alias("destination")))
 
 
 def _open_edges(network: Network) -> DataFrame:
-    # A crossing of very many ways is drawn early and so has a low number. Placing each way at its other
-    # end keeps those ways with their own surroundings when a large network is cut into regions.
     later_end = F.greatest("source", "target")["geom"]
     return network.links.where(F.col("cost").isNotNull()).select(
         F.col("way_id").alias("edge"),
@@ -61,6 +73,30 @@ def _open_edges(network: Network) -> DataFrame:
     )
 
 
+def build_route_overlay(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    network_dir: str | None = None,
+    region_ways: int = REGION_WAYS,
+) -> DataFrame:
+    """Cut the road network into regions, and publish the costs between their gates for later batches of routes.
+
+    Returns the shortcuts: for every two gates of a region that it connects, the least cost within the region and
+    the number of ways. Build the overlay again when the ways change.
+    """
+    roads = read_network(spark, data_dir, network_dir)
+    network = prepare_network(_open_edges(roads), region_ways)
+    store = Store(spark, output_dir)
+    with store.release() as release:
+        release.replace("overlay_vertices", roads.vertices)
+        network.save(release)
+    shortcuts = store.read("gate_overlay").select("region", "gate", F.inline("shortcuts")).where("previous < gate")
+    shortcuts = shortcuts.select("region", "previous", "gate", "cost", "hops")
+    return shortcuts.toDF("region", "low_gate", "high_gate", "cost", "way_count")
+
+
 def plan_routes(
     spark: SparkSession,
     data_dir: str,
@@ -68,6 +104,7 @@ def plan_routes(
     output_dir: str | None = None,
     calls: DataFrame | None = None,
     network_dir: str | None = None,
+    overlay_dir: str | None = None,
 ) -> DataFrame:
     """Answer route calls in bulk with the least cost and the walking time, or with the reason for none.
 
@@ -75,8 +112,8 @@ def plan_routes(
     The answers are published, refusals included.
     """
     located = checkpoint(locate_route_calls(spark, data_dir, calls))
-    routes = find_routes(located, read_network(spark, data_dir, network_dir), least_costs)
-    cost = F.col("total_cost")
+    network, trips = _trips(spark, data_dir, located, network_dir, overlay_dir)
+    routes, cost = trips.join(materialize(least_costs(network, trips)), _ENDS), F.col("total_cost")
     answers = located.join(routes.select("call_id", cost), "call_id", "left").select(
         "call_id",
         F.coalesce("refusal", F.when(cost.isNull(), "no_route").otherwise("ok")).alias("verdict"),
@@ -87,18 +124,33 @@ def plan_routes(
 
 
 def route_steps(
-    spark: SparkSession, data_dir: str, *, calls: DataFrame | None = None, network_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    calls: DataFrame | None = None,
+    network_dir: str | None = None,
+    overlay_dir: str | None = None,
 ) -> DataFrame:
     """List the least-cost path of every answerable route call, way by way, with the geometry to draw."""
-    ways = read_table(spark, data_dir, "ways")
     located = checkpoint(locate_route_calls(spark, data_dir, calls))
-    routes = find_routes(located, read_network(spark, data_dir, network_dir), shortest_paths)
-    steps = materialize(
-        routes.select("call_id", F.posexplode("steps"))
-        .select("call_id", (F.col("pos") + 1).alias("step_no"), "col.*")
-        .withColumnRenamed("edge", "way_id")
-    )
+    network, trips = _trips(spark, data_dir, located, network_dir, overlay_dir)
+    steps = materialize(path_steps(network, trips).withColumnRenamed("edge", "way_id"))
     geojson = line_geojson(parse_wkt(F.col("wkt"))).alias("geojson")
-    drawn = materialize(rows_matching(ways, steps, ["way_id"]).select("way_id", geojson))
+    drawn = materialize(rows_matching(read_table(spark, data_dir, "ways"), steps, ["way_id"]).select("way_id", geojson))
     shown = ["call_id", "step_no", "vertex", "way_id", "step_cost", "cost_before", "geojson"]
-    return steps.join(drawn, "way_id").select(shown)
+    return trips.join(steps, _ENDS).join(drawn, "way_id", "left").select(shown)
+
+
+def way_traffic(
+    spark: SparkSession, data_dir: str, *, calls: DataFrame | None = None, overlay_dir: str | None = None
+) -> DataFrame:
+    """Count for each way in use the route calls that take it, and how many different trips those are.
+
+    Without ``overlay_dir``, an overlay is built first.
+    """
+    if overlay_dir is None:
+        build_route_overlay(spark, data_dir, output_dir=(overlay_dir := scratch_folder(spark, "overlay")))
+    located = checkpoint(locate_route_calls(spark, data_dir, calls))
+    network, trips = _trips(spark, data_dir, located, None, overlay_dir)
+    taken = path_steps(network, trips).join(trips.groupBy(_ENDS).count(), _ENDS)
+    return taken.groupBy(F.col("edge").alias("way_id")).agg(F.sum("count").alias("calls"), F.count("*").alias("trips"))

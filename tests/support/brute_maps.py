@@ -4,7 +4,7 @@ import json
 import math
 import re
 from collections import defaultdict
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 
@@ -117,14 +117,18 @@ class Roads:
         index = int(distances.argmin())
         return index + 1, *self.vertices[index], float(distances[index])
 
-    def routes(self) -> dict[int, str | list[tuple]]:
-        """For each route call its refusal, or its steps as (vertex, way, cost, cost before)."""
+    def edges(self) -> list[tuple]:
+        """Each open way with its two vertices and its cost."""
         edges = []
         for way_id, (a, b) in self.links.items():
             costs = [self.ways[way_id][name] for name in ("forward_cost", "reverse_cost")]
             if usable := [cost for cost in costs if cost is not None and 0 <= cost < math.inf]:
                 edges.append((way_id, a, b, min(usable)))
-        paths = cache(lambda origin: best_paths(edges, origin))
+        return edges
+
+    def routes(self) -> dict[int, str | list[tuple]]:
+        """For each route call its refusal, or its steps as (vertex, way, cost, cost before)."""
+        paths = cache(partial(best_paths, self.edges()))
         records = {kind: by_id(self.data_dir, f"{kind}s") for kind in ("student", "teacher", "place", "course")}
 
         def answer(call: dict) -> str | list[tuple]:
