@@ -1,6 +1,7 @@
 """Applying an ordered log of inserts, updates and deletes to a keyed table."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from campusworks.operators.joins import rows_matching
 from campusworks.operators.ordering import Groups, Scan, first_per_group
 from campusworks.sources.scratch import materialize
 
-INSERT, UPDATE, DELETE = "I", "U", "D"
+INSERT, UPDATE, DELETE, PATCH = "I", "U", "D", "P"
 TURN = ["stamp", "change_id"]
 
 
@@ -53,21 +54,29 @@ class Replay:
 
 
 def replay_changes(
-    table: DataFrame, changes: DataFrame, key: Sequence[str], updatable: Sequence[str], with_found: bool = False
+    table: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    updatable: Sequence[str],
+    with_found: bool = False,
+    patchable: Sequence[str] = (),
 ) -> Replay:
     """Work out what each change does when they are applied by ``stamp`` and then ``change_id``.
 
     An insert (``op`` I) adds an absent key, with nulls for columns that ``changes`` lacks. An update (U)
-    sets the ``updatable`` columns of a present key, and a delete (D) removes it. Anything else has no
-    effect. Changes must be distinct and have a whole key.
+    sets the ``updatable`` columns of a present key, a patch (P) the ``patchable`` ones if there are any, and a
+    delete (D) removes it. Anything else has no effect. Changes must be distinct and have a whole key.
 
     No loop is needed: after an insert the key is present and after a delete it is absent, whether or
     not they took effect, so the last of them before a change tells what that change finds.
     """
-    fixed = [name for name in table.columns if name not in (*key, *updatable)]
+    sets = {INSERT: table.columns, UPDATE: updatable} | ({PATCH: patchable} if patchable else {})
+    set_by = defaultdict(list)
+    for name in table.drop(*key).columns:
+        set_by[tuple(op for op, columns in sets.items() if name in columns)].append(name)
 
     def resolve(history: DataFrame, scan: Scan) -> DataFrame:
-        history = _with_whole_rows(_with_effective(history, scan), scan, fixed, updatable)
+        history = _with_whole_rows(_with_effective(history, scan, [*sets, DELETE]), scan, set_by)
         if not with_found:
             return history
         left = F.struct(F.when(F.col("op") != DELETE, F.struct(*table.columns)).alias("row"))
@@ -81,19 +90,18 @@ def replay_changes(
     return Replay(materialize(resolved.where(F.col("change_id").isNotNull())), key, table.columns)
 
 
-def _with_effective(history: DataFrame, scan: Scan) -> DataFrame:
+def _with_effective(history: DataFrame, scan: Scan, known_ops: list[str]) -> DataFrame:
     op = F.col("op")
     history = scan(history, TURN, latest={"_present": F.when(op.isin(INSERT, DELETE), op == INSERT)})
-    fits = F.when(F.col("_present"), op.isin(UPDATE, DELETE)).otherwise(op == INSERT)
+    fits = F.when(F.col("_present"), op.isin(known_ops) & (op != INSERT)).otherwise(op == INSERT)
     return history.withColumn("effective", F.coalesce(fits, F.lit(False))).drop("_present")
 
 
-def _with_whole_rows(history: DataFrame, scan: Scan, fixed: Sequence[str], updatable: Sequence[str]) -> DataFrame:
+def _with_whole_rows(history: DataFrame, scan: Scan, set_by: Mapping[tuple, list[str]]) -> DataFrame:
     """Fill in the columns that an effective change does not set from the last change that did."""
     effective, latest, filled = F.col("effective"), {}, {}
-    for source, columns, setters in (("_inserted", fixed, [INSERT]), ("_updated", updatable, [INSERT, UPDATE])):
-        sets = F.col("op").isin(setters)
-        if columns:
-            latest[source] = F.when(effective & sets, F.struct(*columns))
+    for ops, columns in set_by.items():
+        source, sets = f"_set_by_{''.join(ops)}", F.col("op").isin(*ops)
+        latest[source] = F.when(effective & sets, F.struct(*columns))
         filled |= {name: F.when(effective & ~sets, F.col(source)[name]).otherwise(F.col(name)) for name in columns}
     return scan(history, TURN, latest=latest).withColumns(filled).drop(*latest)

@@ -12,6 +12,7 @@ from campusworks.session import shuffle_partitions, task_rows
 # Sorting one row costs about as much as comparing this many pairs in a join.
 _PAIRS_PER_ROW = 10
 _BLOCKS_PER_PARTITION = 4
+_MOST_PUSHED_KEYS = 256
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,6 +31,22 @@ def rows_matching(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     return table.join(batch.select(*key).distinct(), list(key), "left_semi")
 
 
+def among_keys(batch: DataFrame, column: str) -> Column:
+    """A condition that every row with one of a batch's values in ``column`` meets, and few others if they are few.
+
+    It reaches the Parquet reader, which skips by their statistics nearly all pages of a table that is stored in the
+    order of that column. A batch with many keys would touch most pages anyway, and gets no condition.
+    """
+
+    def one_of(values: list) -> Column:
+        # Parquet tests a list only by its least and greatest value, but alternatives one by one.
+        half = len(values) // 2
+        return one_of(values[:half]) | one_of(values[half:]) if half else F.col(column) == values[0]
+
+    keys = [key for (key,) in batch.select(column).dropna().distinct().take(_MOST_PUSHED_KEYS + 1)]
+    return one_of(keys) if 0 < len(keys) <= _MOST_PUSHED_KEYS else F.lit(bool(keys))
+
+
 def without_known(batch: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a batch whose key is not in a history that may be far larger.
 

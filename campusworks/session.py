@@ -1,10 +1,14 @@
 """Session defaults, and the settings that the operators size their work by."""
 
 import sys
-from collections.abc import Iterator, Mapping
+import threading
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 TASK_ROWS_SETTING = "spark.campusworks.taskRows"
@@ -23,6 +27,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# By session and name, a setting's own value and then that of each open block.
+_settings_held: dict[tuple[int, str], list[str | None]] = defaultdict(list)
+_settings_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "campusworks", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,16 +42,26 @@ def build_session(
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give one of the session's settings another value for the length of a block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Give one of the session's settings another value for the length of a block.
+
+    Blocks in several threads may overlap if they want the same value. The last to end restores the old one.
+    """
+    with _settings_lock:
+        if not (holders := _settings_held[id(spark), name]):
+            holders.append(spark.conf.get(name, None))
+        holders.append(value)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        with _settings_lock:
+            holders.pop()
+            if holders[-1] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, holders[-1])
+            if len(holders) == 1:
+                del _settings_held[id(spark), name]
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -56,6 +74,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, so that their Spark jobs share the cluster, and return their results."""
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's task functions along with the tasks, so executors need no copy of this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
