@@ -61,11 +61,15 @@ def commute_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_places_near(spark: SparkSession, data_dir: str) -> None:
     """Offer SQL users the table function ``places_near(lat, lon, radius DEFAULT 1000)``.
 
-    It returns ``place_id``, ``place_name``, ``place_kind`` and ``distance_m``. One search scans a band of
-    latitudes, and measures as in :func:`campusworks.functions.geometry.surface_distance`.
+    It returns ``place_id``, ``place_name``, ``place_kind`` and ``distance_m``. One search scans a box of
+    latitudes and longitudes, which wraps around at 180 degrees and takes in all longitudes if it touches a pole.
+    It measures as in :func:`campusworks.functions.geometry.surface_distance`.
     """
+    rise = f"radius / {_SHORTEST_DEGREE_M}"
+    # No path within the radius leaves the box, and a degree of longitude is shortest at the box's poleward edge.
+    run = f"CASE WHEN abs(lat) + {rise} < 90 THEN {rise} / cos(radians(abs(lat) + {rise})) ELSE 360 END"
     geom, places = F.col("geom"), read_table(spark, data_dir, "places")
-    places = places.select(*_PLACE, geom["lat"].alias("place_lat"), position(geom).alias("spot"))
+    places = places.select(*_PLACE, "geom.lat", "geom.lon", position(geom)).toDF(*_PLACE, "north", "east", "spot")
     places.where(F.col("spot").isNotNull()).createOrReplaceTempView("place_positions")
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION places_near(
@@ -86,7 +90,8 @@ def register_places_near(spark: SparkSession, data_dir: str) -> None:
                 least(hypot(hypot(dx, dy) / a, dz / b) / 2, 1) AS half_chord,
                 hypot(hypot(dx, dy), dz) * coalesce(try_divide(asin(half_chord), half_chord), 1) AS distance_m
             FROM place_positions
-            WHERE place_lat >= lat - radius / {_SHORTEST_DEGREE_M} AND place_lat <= lat + radius / {_SHORTEST_DEGREE_M}
+            WHERE north >= lat - {rise} AND north <= lat + {rise}
+              AND (east >= lon - {run} AND east <= lon + {run} OR east >= lon - {run} + 360 OR east <= lon + {run} - 360)
         )
         WHERE distance_m <= radius AND NOT isnan(radius) AND abs(lat) <= 90 AND abs(lon) <= 180
     """)

@@ -68,6 +68,15 @@ def test_sql_users_can_search_around_one_point(spark, data_dir, arguments, radiu
     assert found == pytest.approx({place: distance for (_, place), distance in expected.items()})
 
 
+@pytest.mark.parametrize("lon, lat", [(-179.99, 70), (179.99, -70), (30, 89.99), (0, -90), (100, 89.95)])
+def test_the_box_of_a_search_misses_nothing_at_its_edges(spark, data_dir, lon, lat):
+    turns, rises = (0, 0.03, -0.03, 0.07, 25, -30, 90, 180), (0, 0.004, -0.02)
+    points = [spot((lon + turn + 180) % 360 - 180, lat + rise) for turn in turns for rise in rises]
+    register_places_near(spark, deliver(data_dir, places=[{"geom": point} for point in points]))
+    expected = pairs_within([(0, spot(lon, lat), 3000)], list(enumerate(points, 1)))
+    assert_rows(spark.sql(f"SELECT 0, place_id FROM places_near({lat}, {lon}, 3000)"), expected)
+
+
 def test_the_layer_of_places_has_their_address_and_description(spark, data_dir, output_dir):
     deliver(data_dir, places=[{"address": "Calle 9", "description": "Open late"}], students=[], teachers=[], courses=[])
     export_map_layers(spark, data_dir, output_dir=output_dir)

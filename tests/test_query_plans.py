@@ -55,9 +55,10 @@ def test_pairs_and_totals_need_neither_a_cross_join_nor_python(spark, sample_dir
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(run_job(name, spark, sample_dir)))
 
 
-def test_one_user_and_a_band_of_latitudes_reach_the_file_scan(spark, sample_dir):
+def test_one_user_and_a_box_around_a_point_reach_the_file_scan(spark, sample_dir):
     by_user = run_job("recent_user_logs", spark, sample_dir, user="7")
     assert re.search(r"PushedFilters: .*EqualTo\(student_id,7\)", plan_of(by_user))
     register_places_near(spark, sample_dir)
     around = spark.sql("SELECT * FROM places_near(39.6, 0)")
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(geom.lat.*LessThanOrEqual\(geom.lat", plan_of(around))
+    for axis in ("lat", "lon"):
+        assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\(geom.{axis}.*LessThanOrEqual\(geom.{axis}", plan_of(around))
