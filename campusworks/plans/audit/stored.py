@@ -2,22 +2,23 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from campusworks.functions.dates import InstantLike, instant
-from campusworks.operators.joins import union_all
+from campusworks.operators.joins import rows_matching, union_all
 from campusworks.operators.mutations import conform, with_serial_ids
 from campusworks.sources.formats import empty_table
-from campusworks.sources.schemas import ID, SCHEMAS, TEXT, record
+from campusworks.sources.schemas import ID, INSTANT, INTEGER, MONEY, POINT, SCHEMAS, TEXT, record
 from campusworks.sources.store import Release, Store
 from campusworks.sources.tables import read_table
 
-REGISTRAR = "registrar"
-MAINTENANCE_TRAIL = "maintenance_audit"
+REGISTRAR, BURSAR = "registrar", "bursar"
+MAINTENANCE_TRAIL, EVENT_TRAIL = "maintenance_audit", "record_audit"
 
-_MAINTENANCE_ROW = StructType([*SCHEMAS["record_changes"], *record(job=TEXT, record_id=ID)])
+_BEYOND_THE_LOG = record(job=TEXT, record_id=ID, call_id=ID, called_at=INSTANT, price=MONEY, seats=INTEGER, geom=POINT)
+_MAINTENANCE_ROW = StructType([*SCHEMAS["record_changes"], *_BEYOND_THE_LOG])
 # The trails that are about one kind of record each.
 _ENTITY_OF_TRAIL = {
     "student_audit": "student",
@@ -30,23 +31,32 @@ _ENTITY_OF_TRAIL = {
 }
 
 
+def audit_entries(entity: str, rows: DataFrame, defaults: Mapping[str, Column], *further: str) -> DataFrame:
+    """Touched records as rows of a trail. Apart from ``further`` columns, notes and secrets never reach one."""
+    identity = {"entity": F.lit(entity), "record_id": F.col(f"{entity}_id")}
+    named = rows.withColumnRenamed(f"{entity}_name", "record_name").withColumns(identity)
+    return conform(named, StructType([*_MAINTENANCE_ROW, *(rows.schema[name] for name in further)]), defaults)
+
+
 def audit_maintenance(
-    release: Release, job: str, touched: Mapping[str, DataFrame], run_time: InstantLike, actor: str
+    release: Release, job: str, touched: Mapping[str, DataFrame], run_time: InstantLike | None, actor: str
 ) -> None:
     """Append to the maintenance trail the rows that a job touched, by entity, each with its ``op``.
 
-    Only the columns that the change log has are kept, so notes and secrets never reach a trail.
+    A row that a call caused has its ``call_id`` and ``called_at``, which is its stamp unless ``run_time`` is given.
     """
-    common = {"job": F.lit(job), "stamp": instant(run_time), "actor": F.lit(actor)}
+    common = {"job": F.lit(job), "detail": F.lit(job.replace("_", " ")), "actor": F.lit(actor)}
+    common["stamp"] = F.col("called_at") if run_time is None else instant(run_time)
+    release.create(MAINTENANCE_TRAIL, _MAINTENANCE_ROW)
+    rows = union_all(audit_entries(entity, rows, common) for entity, rows in touched.items())
+    order = ["called_at", "call_id", "entity", "record_id"]
+    release.append(MAINTENANCE_TRAIL, with_serial_ids(rows, "change_id", order, release.read(MAINTENANCE_TRAIL)))
 
-    def entries(entity: str, rows: DataFrame) -> DataFrame:
-        named = rows.withColumnRenamed(f"{entity}_name", "record_name")
-        return conform(named, _MAINTENANCE_ROW, {**common, "entity": F.lit(entity), "record_id": F.col(f"{entity}_id")})
 
-    release.create(MAINTENANCE_TRAIL, _MAINTENANCE_ROW)
-    rows = union_all(entries(entity, rows) for entity, rows in touched.items())
-    numbered = with_serial_ids(rows, "change_id", ["entity", "record_id"], release.read(MAINTENANCE_TRAIL))
-    release.append(MAINTENANCE_TRAIL, numbered)
+def retract_calls(release: Release, calls: DataFrame) -> None:
+    """Take the rows of calls that are served again out of the maintenance trail."""
+    void = rows_matching(release.read(MAINTENANCE_TRAIL), calls, ["call_id"])
+    release.merge(MAINTENANCE_TRAIL, void.withColumn("deleted", F.lit(True)), ["change_id"])
 
 
 def read_trails(spark: SparkSession, data_dir: str, trail_dir: str | None) -> DataFrame:
@@ -56,7 +66,7 @@ def read_trails(spark: SparkSession, data_dir: str, trail_dir: str | None) -> Da
     store, log = Store(spark, trail_dir), SCHEMAS["record_changes"]
     trails = [
         conform(store.read(name), log, {"entity": F.lit(_ENTITY_OF_TRAIL.get(name)), "change_id": F.xxhash64("*")})
-        for name in (MAINTENANCE_TRAIL, *_ENTITY_OF_TRAIL)
+        for name in (MAINTENANCE_TRAIL, EVENT_TRAIL, *_ENTITY_OF_TRAIL)
         if name in store
     ]
     return union_all([empty_table(spark, log), *trails])

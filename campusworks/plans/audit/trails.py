@@ -18,7 +18,8 @@ from campusworks.operators.ordering import distinct_top_k_per_group, number_rows
 from campusworks.operators.paging import paginate_per_group
 from campusworks.plans.audit.stored import read_trails
 from campusworks.sources.scratch import checkpoint
-from campusworks.sources.tables import read_table, read_tables
+from campusworks.sources.store import Store
+from campusworks.sources.tables import read_table
 
 TRAILS = ("student", "course", "teacher", "enrollment")
 
@@ -71,6 +72,7 @@ def search_activity(
     first_day: DateLike | None = None,
     last_day: DateLike | None = None,
     words: str | None = None,
+    trail_dir: str | None = None,
 ) -> DataFrame:
     """Search the log by user, operation, period and any of some words in the detail; all are optional."""
     criteria = all_of(
@@ -79,14 +81,14 @@ def search_activity(
         during_days(F.col("stamp"), first_day, last_day),
         shares_token(F.col("detail"), words),
     )
-    matches = read_table(spark, data_dir, "record_changes").where(criteria)
+    matches = read_trails(spark, data_dir, trail_dir).where(criteria)
     return distinct_changes(matches, "stamp", "actor", "op", "detail", "client_ip")
 
 
-def activity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_trends(spark: SparkSession, data_dir: str, *, trail_dir: str | None = None) -> DataFrame:
     """Count the logged operations by type, by user and by day, in one pass."""
     labels = {"operation": F.col("op"), "user": F.col("actor"), "day": utc_day("stamp").cast("string")}
-    log = read_table(spark, data_dir, "record_changes")
+    log = read_trails(spark, data_dir, trail_dir)
     changes = distinct_changes(log, *[label.alias(f"by_{panel}") for panel, label in labels.items()])
     columns = changes.columns[1:]
     panel = first_label({panel: F.grouping(f"by_{panel}") == 0 for panel in labels}).alias("panel")
@@ -113,9 +115,13 @@ def recent_changes(spark: SparkSession, data_dir: str, *, k: int = 10, trail_dir
     return distinct_top_k_per_group(log, ["entity"], _newest_first(), k).select("entity", "row_no", *shown)
 
 
-def students_last_updated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every student with the time of their latest audit entry, if they have one."""
-    students, changes = read_tables(spark, data_dir, "students", "record_changes")
-    trail = changes.where(F.col("entity") == "student")
+def students_last_updated(spark: SparkSession, data_dir: str, *, trail_dir: str | None = None) -> DataFrame:
+    """List every student with the time of their latest audit entry, if they have one.
+
+    If jobs have stored students beside the trails in ``trail_dir``, those are listed.
+    """
+    is_stored = trail_dir is not None and "students" in Store(spark, trail_dir)
+    students = read_table(spark, trail_dir if is_stored else data_dir, "students")
+    trail = read_trails(spark, data_dir, trail_dir).where(F.col("entity") == "student")
     latest = trail.groupBy("student_id").agg(F.max("stamp").alias("last_updated"))
     return students.select("student_id", "last_name", "balance").join(latest, "student_id", "left")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from campusworks.functions.numbers import quotient
 from campusworks.operators.ordering import Order, number_rows
 from campusworks.session import shuffle_partitions
-from campusworks.sources.store import publish
-from campusworks.sources.tables import read_tables
+from campusworks.sources.store import Store, publish
+from campusworks.sources.tables import current_tables
 
 
 def _lot(seed: int, column: str) -> Column:
@@ -34,7 +34,7 @@ def assign_courses_round_robin(
 
     Publishes the courses with their new teachers, and returns each course's slot in that order.
     """
-    courses, teachers = read_tables(spark, data_dir, "courses", "teachers")
+    courses, teachers = current_tables(Store(spark, output_dir), data_dir, "courses", "teachers")
     slots = shuffled_ids(teachers, "teacher_id", seed).withColumnRenamed("position", "slot")
     slot = F.try_mod("position", F.lit(teachers.count()))
     dealt = _positions(courses.drop("teacher_id"), ["course_id"]).withColumn("slot", slot).join(slots, "slot", "left")
@@ -53,7 +53,7 @@ def sample_course_rosters(
     """
     if seats < 1:
         raise ValueError("A roster needs at least one seat.")
-    courses, students = read_tables(spark, data_dir, "courses", "students")
+    courses, students = current_tables(Store(spark, output_dir), data_dir, "courses", "students")
     ring_size = max(students.count(), 1)
     seats = min(seats, ring_size)
     start = F.pmod(_lot(seed, "course_id"), F.lit(ring_size))

@@ -2,7 +2,8 @@
 
 The uploads arrive as one table of raw cells, ``upload_rows``, or as a folder of CSV, JSON or Parquet
 files with its columns, or as what ``load_sheets`` published. Cells are text as typed, and no cell can
-make a job fail. The imports note what they have taken in, so a retry adds nothing.
+make a job fail. The imports remember each row that they have taken in by its ids and its cells. A retry therefore
+adds nothing and counts its rows as skipped, while new or corrected rows load under any upload id.
 """
 
 from collections.abc import Sequence
@@ -21,17 +22,20 @@ from campusworks.operators.joins import lookup, union_all
 from campusworks.operators.mutations import conform, upserted_rows, with_serial_ids
 from campusworks.operators.ordering import first_per_group
 from campusworks.plans.audit.stored import REGISTRAR, audit_maintenance
+from campusworks.plans.bookkeeping import used_ids
 from campusworks.plans.term import TERM_CLOSE
 from campusworks.sources.formats import read_files
 from campusworks.sources.schemas import ID, MONEY, SCHEMAS, TEXT, record
 from campusworks.sources.scratch import materialize
-from campusworks.sources.store import Store, publish
+from campusworks.sources.store import Release, Store, publish
 from campusworks.sources.tables import read_table, stored_tables
 
 # The columns that a sheet of each kind must have.
 STUDENT_CELLS = ("first_name", "last_name", "street_address", "birthday", "balance")
 COURSE_CELLS = ("course_name", "price", "seats")
 
+_ROW_IDENTITY = ["row_id", "upload_id", "fingerprint"]
+
 
 def read_uploads(spark: SparkSession, data_dir: str, uploads_dir: str | None, uploads_format: str) -> DataFrame:
     """The uploaded rows: those in ``uploads_dir`` if it is given, or else the data folder's own."""
@@ -89,6 +93,18 @@ def _refused(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("verdict") != "ok").drop("typed").withColumnRenamed("verdict", "reason")
 
 
+def _with_known(release: Release, checked: DataFrame, taken_in: str, *columns: str) -> DataFrame:
+    """Add each row's ``fingerprint``, and whether the table ``taken_in`` shows it to be ``known``."""
+    rows = checked.withColumn("fingerprint", F.xxhash64(F.to_json(F.struct("typed", *columns))))
+    if taken_in not in release:
+        return rows.withColumn("known", F.lit(False))
+    return lookup(rows, release.read(taken_in).select(_ROW_IDENTITY).distinct(), _ROW_IDENTITY, "known")
+
+
+def _counts(rows: DataFrame, **conditions: Column) -> DataFrame:
+    return rows.agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+
+
 def validate_student_uploads(
     spark: SparkSession,
     data_dir: str,
@@ -115,30 +131,31 @@ def import_students(
     uploads_format: str = "parquet",
     run_time: InstantLike = TERM_CLOSE,
     actor: str = REGISTRAR,
+    reuse_ids: bool = True,
 ) -> DataFrame:
     """Import student sheets into the stored students table, and return it with each student's outcome.
 
     Bad rows are set aside with their reason. Of the good rows with one id the last uploaded wins, and
     those without an id become new students with serial ids. The table, its audit rows, the refused
     rows and this run's counts are published together. The stored table starts as a copy of the data folder's.
+    Without ``reuse_ids``, new ids count on from the highest ever stored rather than the highest present.
     """
     checked = check_student_rows(read_uploads(spark, data_dir, uploads_dir, uploads_format))
-    is_good, has_id = F.col("verdict") == "ok", F.col("student_id").isNotNull()
+    is_good, has_id, known = F.col("verdict") == "ok", F.col("student_id").isNotNull(), F.col("known")
 
     store = Store(spark, output_dir)
     with store.release() as release:
         [students] = stored_tables(release, data_dir, "students")
         release.replace("rejected_student_rows", _refused(checked))
-        release.create("imported_student_uploads", record(upload_id=ID))
-        checked = checked.join(release.read("imported_student_uploads"), "upload_id", "left_anti")
-        release.append("imported_student_uploads", checked.select("upload_id").distinct())
-        counts = checked.agg(F.count_if(is_good).alias("loaded"), F.count_if(~is_good).alias("rejected"))
+        checked = _with_known(release, checked, "imported_student_rows", "student_id")
+        counts = _counts(checked, loaded=is_good & ~known, rejected=~is_good, skipped=known)
         release.replace("student_import_counts", counts)
-        good = materialize(checked.where(is_good).select("row_id", "student_id", "typed.*"))
-        taken = students.select("student_id").union(good.select("student_id"))
+        good = materialize(checked.where(is_good & ~known).select(*_ROW_IDENTITY, "student_id", "typed.*"))
+        release.append("imported_student_rows", good.select(_ROW_IDENTITY))
+        taken = used_ids(release, "students", reuse_ids).union(good.select("student_id"))
         identified = first_per_group(good.where(has_id), ["student_id"], [F.desc("row_id")])
         newcomers = with_serial_ids(good.where(~has_id), "student_id", ["row_id"], taken)
-        incoming = identified.unionByName(newcomers).drop("row_id")
+        incoming = identified.unionByName(newcomers).drop(*_ROW_IDENTITY)
         written = materialize(upserted_rows(students, incoming, "student_id", {"modified_at": instant(run_time)}))
         release.merge("students", written.drop("outcome"), ["student_id"])
         op = F.when(F.col("outcome") == "inserted", INSERT).otherwise(UPDATE)
@@ -155,27 +172,40 @@ def import_courses(
     output_dir: str | None = None,
     uploads_dir: str | None = None,
     uploads_format: str = "parquet",
+    run_time: InstantLike = TERM_CLOSE,
+    actor: str = REGISTRAR,
+    reuse_ids: bool = True,
 ) -> DataFrame:
     """Append course sheets to the stored courses table, each file wholly or not at all.
 
     Returns each uploaded row's outcome: loaded, bad, or rolled_back for a good row in a file with a bad
-    one. New courses get serial ids and no teacher. A file that failed may be sent again under its id.
-    The stored table starts as a copy of the data folder's.
+    one. New courses get serial ids, as in ``import_students``, no teacher, and an audit row. The stored table starts
+    as a copy of the data folder's.
+
+    A file that failed may be sent again under its id, with its rows corrected in place or as new rows. The rows that
+    first came in one run are one delivery, and stand or fall together.
     """
     checked = check_course_rows(read_uploads(spark, data_dir, uploads_dir, uploads_format))
-    store = Store(spark, output_dir)
+    store, known, row = Store(spark, output_dir), F.col("known"), ["row_id", "upload_id"]
     with store.release() as release:
         [courses] = stored_tables(release, data_dir, "courses")
-        if "loaded_course_rows" in release:
-            taken_in = release.read("loaded_course_rows").select("upload_id").distinct()
-            checked = checked.join(taken_in, "upload_id", "left_anti")
         release.replace("rejected_course_rows", _refused(checked))
         release.replace("failed_uploads", _refused(checked).groupBy("upload_id").agg(F.count("*").alias("bad_rows")))
-        rows = lookup(checked, release.read("failed_uploads"), "upload_id", "failed")
-        loadable = rows.where(~F.col("failed")).select("row_id", "upload_id", "typed.*")
-        loaded = with_serial_ids(loadable, "course_id", ["row_id"], courses)
+        release.create("failed_course_deliveries", record(row_id=ID, upload_id=ID, delivery=ID))
+        failed_before = release.read("failed_course_deliveries")
+        rows = _with_known(release, checked, "loaded_course_rows").join(failed_before, row, "left")
+        rows = materialize(rows.fillna({"delivery": release.manifest.version}))
+        failed = _refused(rows).select("upload_id", "delivery", "known").distinct()
+        rows = lookup(rows, materialize(failed), failed.columns, "failed")
+        loads, failures = ~known & ~F.col("failed"), rows.where("failed").select(failed_before.columns).distinct()
+        release.append("failed_course_deliveries", failures.join(failed_before, row, "left_anti"))
+        release.replace("course_import_counts", _counts(rows, loaded=loads, rejected=F.col("failed"), skipped=known))
+
+        loadable = rows.where(loads).select(*_ROW_IDENTITY, "typed.*")
+        loaded = with_serial_ids(loadable, "course_id", ["row_id"], used_ids(release, "courses", reuse_ids))
         release.append("courses", conform(loaded, courses.schema))
         release.append("loaded_course_rows", loaded)
+        audit_maintenance(release, "import_courses", {"course": loaded.withColumn("op", F.lit(INSERT))}, run_time, actor)
 
     outcome = F.when(F.col("verdict") == "ok", "rolled_back").otherwise("bad")
     not_loaded = rows.where("failed").select("row_id", "upload_id", outcome.alias("outcome"))

@@ -1,7 +1,6 @@
 """Turning folders of ordinary CSV sheets into the upload rows that the student and course imports take."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +8,16 @@ from pyspark.sql import functions as F
 from campusworks.functions.text import trimmed_cell
 from campusworks.operators.mutations import conform, with_serial_ids
 from campusworks.plans.exchange.imports import COURSE_CELLS, STUDENT_CELLS
-from campusworks.sources.schemas import ID, SCHEMAS, TEXT, record
+from campusworks.sources.schemas import ID, INSTANT, SCHEMAS, TEXT, record
 from campusworks.sources.scratch import materialize
-from campusworks.sources.sheets import sheet_rows, stream_sheet_lines
+from campusworks.sources.sheets import list_sheets, sheet_lines, sheet_rows
 from campusworks.sources.store import Release, Store
 from campusworks.sources.tables import available_tables, stored_tables
-from campusworks.streaming.runner import CATCH_UP, stream_to_store
 
 CELLS = ("student_id", *STUDENT_CELLS, *COURSE_CELLS)
 SHEET_ROW = record(upload_id=ID, row_no=ID, sheet_kind=TEXT, header_line=TEXT, **dict.fromkeys(CELLS, TEXT))
 
+_SHEET_FILE = record(path=TEXT, modified=INSTANT, size=ID, sheet_kind=TEXT, fingerprint=ID, upload_id=ID)
 _REQUIRED = {"students": STUDENT_CELLS, "courses": COURSE_CELLS}
 _NUMBER_IN_PATH = r"/(?:upload_id=(?=-?\d+/)|(?=-?\d+\.csv$))(-?\d+)"
 
@@ -30,11 +29,12 @@ def load_sheets(
 
     Each file's header places its cells: exact spelling, any order, the first of a repeated name, and other
     columns ignored. Cells stay as they were typed, and are null if empty. A file's ``upload_id`` is the
-    number in a name like ``17.csv`` or in a folder like ``upload_id=17``, or else a hash of its path.
+    number in a name like ``17.csv`` or in a folder like ``upload_id=17``, unless another file has that number
+    already, and otherwise a hash. A file that was overwritten with other rows is a new upload.
 
-    Publishes ``sheet_rows``; ``faulty_sheets``, the files that lack a column which their import requires or
-    have rows with broken quotes; and ``upload_rows``, for the imports to take from this folder as their
-    ``uploads_dir``. Rows with broken quotes, or a student id that is no whole number, go to
+    Publishes ``sheet_rows``; ``sheet_files``, with each file's id; ``faulty_sheets``, the files that lack a column
+    which their import requires or have rows with broken quotes; and ``upload_rows``, for the imports to take from
+    this folder as their ``uploads_dir``. Rows with broken quotes, or a student id that is no whole number, go to
     ``rejected_sheet_rows`` instead.
     """
     store = Store(spark, output_dir)
@@ -43,9 +43,11 @@ def load_sheets(
             stored_tables(release, data_dir, "upload_rows")
         release.create("upload_rows", SCHEMAS["upload_rows"])
         release.create("sheet_rows", SHEET_ROW)
-    for kind, folder in folders.items():
-        feed = f"sheets_{kind.encode().hex()}"
-        stream_to_store(stream_sheet_lines(spark, folder), store, feed, partial(_add_sheets, kind), CATCH_UP)
+        release.create("sheet_files", _SHEET_FILE)
+        for kind, folder in folders.items():
+            listed = list_sheets(spark, folder).withColumn("sheet_kind", F.lit(kind))
+            files = materialize(listed.join(release.read("sheet_files"), listed.columns, "left_anti"))
+            _add_sheets(kind, release, _new_uploads(release, files, materialize(sheet_rows(sheet_lines(folder, files)))))
     return store.read("sheet_rows")
 
 
@@ -53,9 +55,21 @@ def _cell(name: str) -> Column:
     return F.nullif(F.get("cells", (F.array_position("header", name) - 1).cast("int")), F.lit(""))
 
 
-def _add_sheets(kind: str, release: Release, lines: DataFrame) -> None:
-    upload_id = F.coalesce(F.regexp_extract("path", _NUMBER_IN_PATH, 1).try_cast(ID), F.xxhash64("path"))
-    parsed = materialize(sheet_rows(lines).withColumns({"upload_id": upload_id, "sheet_kind": F.lit(kind)}))
+def _new_uploads(release: Release, files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Note the files, and return with its ``upload_id`` each row of those that were not merely touched."""
+    seen, same = release.read("sheet_files"), ["path", "sheet_kind", "fingerprint"]
+    fingerprints = rows.groupBy("path").agg(F.bit_xor(F.xxhash64("row_no", F.to_json("cells"))).alias("fingerprint"))
+    files = files.join(fingerprints, "path").join(seen.selectExpr(*same, "upload_id AS earlier_id").distinct(), same, "left")
+    files = files.withColumn("number", F.regexp_extract("path", _NUMBER_IN_PATH, 1).try_cast(ID))
+    free = files.dropna(subset="number").join(seen.select(F.col("upload_id").alias("number")), "number", "left_anti")
+    granted = free.groupBy(F.col("number").alias("granted")).agg(F.min("path").alias("path"))
+    upload_id = F.coalesce("earlier_id", "granted", F.xxhash64(*same))
+    files = materialize(files.join(granted, "path", "left").withColumn("upload_id", upload_id))
+    release.append("sheet_files", files.select(_SHEET_FILE.names))
+    return rows.join(files.where(F.col("earlier_id").isNull()).select("path", "sheet_kind", "upload_id"), "path")
+
+
+def _add_sheets(kind: str, release: Release, parsed: DataFrame) -> None:
     is_broken = F.col("cells").isNull()
     header = F.coalesce(F.max(F.when(F.col("row_no") == 0, F.col("cells"))), F.array()).alias("header")
     files = parsed.groupBy("path", "upload_id", "sheet_kind").agg(header, F.count_if(is_broken).alias("broken_rows"))

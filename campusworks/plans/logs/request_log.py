@@ -9,7 +9,6 @@ from campusworks.functions.dates import DateLike, utc_day
 from campusworks.functions.json_members import members
 from campusworks.functions.text import full_name
 from campusworks.functions.urls import query_pairs
-from campusworks.operators.joins import lookup
 from campusworks.operators.ordering import first_per_group
 from campusworks.sources.formats import read_files
 from campusworks.sources.schemas import DATE, ID, INSTANT, INTEGER, MONEY, TEXT, record
@@ -74,18 +73,33 @@ def normalize_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def user_profile() -> Column:
+    """What the log shows of a student."""
+    return F.struct(full_name().alias("name"), F.col("street_address").alias("address"), "balance")
+
+
+def with_user_columns(log: DataFrame, profile: Column) -> DataFrame:
+    """The rows as they are stored, given their user's profile, which is null if there is no such student."""
+    error = F.when(profile.isNull() & (F.col("user_id") != ANONYMOUS_USER), UNKNOWN_USER_ERROR)
+    shown = {f"user_{name}": profile[name] for name in ("name", "address", "balance")}
+    return log.withColumns({**shown, "user_error": error}).select(STORED_LOG.names)
+
+
 def enrich_with_users(log: DataFrame, students: DataFrame) -> DataFrame:
     """Add the name, address and balance of the student whose id is exactly the row's user.
 
     Each anonymous row gets a join key of its own, which matches nobody, so they never meet in one task.
-    A shared account is split by adaptive execution, which also serves streams without state.
+    A shared account is split by adaptive execution.
     """
     is_anonymous = F.col("user_id") == ANONYMOUS_USER
     keyed = log.withColumn("key", F.concat_ws("-", "user_id", F.when(is_anonymous, F.col("request_id"))))
-    profiles = students.select(F.col("student_id").cast("string"), full_name(), "street_address", "balance")
-    profiles = profiles.toDF("key", "user_name", "user_address", "user_balance")
-    error = F.when(~F.col("known") & ~is_anonymous, UNKNOWN_USER_ERROR)
-    return lookup(keyed, profiles, "key", "known").withColumn("user_error", error).select(STORED_LOG.names)
+    profiles = students.select(F.col("student_id").cast("string").alias("key"), user_profile().alias("profile"))
+    return with_user_columns(keyed.join(profiles, "key", "left"), F.col("profile"))
+
+
+def read_stored_log(spark: SparkSession, folder: str) -> DataFrame:
+    """A log that is partitioned by the batch that brought each row, and by day."""
+    return read_files(spark, [folder], STORED_LOG).select(STORED_LOG.names)
 
 
 def read_request_log(
@@ -105,7 +119,7 @@ def read_request_log(
     slow = None if slower_than_ms is None else F.col("latency_ms") > slower_than_ms
     criteria = all_of(equals(F.col("user_id"), user), slow)
     if log_dir is not None:
-        stored = read_files(spark, [f"{log_dir}/{LOG_FOLDER}"], STORED_LOG)
+        stored = read_stored_log(spark, f"{log_dir}/{LOG_FOLDER}")
         return stored.where(dates_between(F.col("log_date"), first_day, last_day) & criteria)
 
     # Stated on the raw columns rather than on those derived from them, the criteria reach the scan.

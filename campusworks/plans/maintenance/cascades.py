@@ -10,11 +10,12 @@ from campusworks.operators.joins import lookup, union_all, without_known
 from campusworks.operators.mutations import delete_keys, rekey
 from campusworks.operators.ordering import first_per_group
 from campusworks.plans.audit.stored import REGISTRAR, audit_maintenance
+from campusworks.plans.bookkeeping import note_ids
 from campusworks.plans.term import TERM_CLOSE
 from campusworks.sources.schemas import id_column
 from campusworks.sources.scratch import checkpoint, materialize
-from campusworks.sources.store import Store, publish
-from campusworks.sources.tables import read_calls, read_table, read_tables, stored_tables
+from campusworks.sources.store import Store
+from campusworks.sources.tables import current_tables, read_calls, read_table, stored_tables
 
 
 def _requested_deletes(changes: DataFrame, entity: str) -> DataFrame:
@@ -50,6 +51,7 @@ def cascade_deletes(
         student_gone, course_gone = F.col("student_gone"), F.col("course_gone")
         release.replace("enrollments", marked.where(~student_gone & ~course_gone).select(enrollments.columns))
         touched["enrollment"] = marked.where(student_gone | course_gone).withColumn("op", F.lit(DELETE))
+        note_ids(release, students=students, courses=courses, enrollments=enrollments)
         audit_maintenance(release, "cascade_deletes", touched, run_time, actor)
 
     cause = first_label({"both": student_gone & course_gone, "student": student_gone, "course": course_gone})
@@ -61,19 +63,31 @@ def cascade_deletes(
     )
 
 
-def restrict_teacher_deletes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def restrict_teacher_deletes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_time: InstantLike = TERM_CLOSE,
+    actor: str = REGISTRAR,
+) -> DataFrame:
     """Delete the teachers that the change log asks to, but refuse those who still have courses.
 
-    Publishes the remaining teachers, and returns the verdict on each request.
+    Publishes the remaining teachers with an audit row for each deleted one, and returns the verdict on each request.
     """
-    changes, teachers, courses = read_tables(spark, data_dir, "record_changes", "teachers", "courses")
+    changes, store = read_table(spark, data_dir, "record_changes"), Store(spark, output_dir)
+    teachers, courses = current_tables(store, data_dir, "teachers", "courses")
     loads = courses.groupBy("teacher_id").agg(F.count("*").alias("course_count"))
     requests = lookup(_requested_deletes(changes, "teacher"), teachers.select("teacher_id"), "teacher_id", "known")
     verdict = first_label({"not_found": ~F.col("known"), "refused": F.col("course_count") > 0}, otherwise="deleted")
     judged = requests.join(loads, "teacher_id", "left").fillna({"course_count": 0})
     verdicts = checkpoint(judged.select("teacher_id", "course_count", verdict.alias("verdict")))
-    deletable = verdicts.where(F.col("verdict") == "deleted").select("teacher_id")
-    publish(spark, output_dir, {"teachers": delete_keys(teachers, deletable).table})
+    deletion = delete_keys(teachers, verdicts.where(F.col("verdict") == "deleted").select("teacher_id"))
+    with store.release() as release:
+        release.replace("teachers", deletion.table)
+        note_ids(release, teachers=deletion.touched)
+        touched = {"teacher": deletion.touched.withColumn("op", F.lit(DELETE))}
+        audit_maintenance(release, "restrict_teacher_deletes", touched, run_time, actor)
     return verdicts
 
 
@@ -108,6 +122,7 @@ def cascade_student_renumbering(
             release.replace(f"{entity}s", rekey(table, "student_id", mapping))
             renumbered = {"student_id": F.col("other_student_id"), "op": F.lit(UPDATE)}
             touched[entity] = table.join(mapping, "student_id").withColumns(renumbered)
+        note_ids(release, students=mapping)
         audit_maintenance(release, "cascade_student_renumbering", touched, run_time, actor)
     traced = rekey(enrollments.withColumn("old_student_id", F.col("student_id")), "student_id", mapping)
     return traced.select("enrollment_id", "old_student_id", "student_id", "course_id", "grade")

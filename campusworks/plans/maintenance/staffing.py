@@ -1,30 +1,24 @@
-"""Merging the logged changes into the teachers and the courses, which refer to each other.
-
-A course may only name a teacher who exists, and a teacher with a course may not be deleted, so each table's
-verdicts depend on the other's. All of them follow from one set: the teacher deletes that are blocked.
-Starting from a guess, the courses are replayed and the set is worked out anew until it stays the same. A
-verdict depends only on earlier ones, so each pass mends at least the earliest mistake, and the passes are
-as many as the longest chain of deletes that hang on each other, not as the changes.
-"""
+"""Merging the logged changes into the teachers and the courses, which refer to each other."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusworks.functions.labels import first_label
-from campusworks.operators.changelog import DELETE, INSERT, TURN, UPDATE, Replay, replay_changes
+from campusworks.operators.changelog import DELETE, INSERT, UPDATE, Replay, replay_changes
 from campusworks.operators.constraints import column_violation
-from campusworks.operators.joins import lookup, rows_matching, union_all, without_known
+from campusworks.operators.joins import lookup, union_all
 from campusworks.operators.mutations import delete_keys
-from campusworks.operators.ordering import Groups
 from campusworks.plans.audit.trails import distinct_changes
+from campusworks.plans.bookkeeping import STAFFING_JOURNALS, not_yet_judged, note_ids
+from campusworks.plans.maintenance.references import vetoed_changes
 from campusworks.sources.schemas import TEXT
 from campusworks.sources.scratch import materialize
-from campusworks.sources.store import Snapshot, Store
+from campusworks.sources.store import Store
 from campusworks.sources.tables import read_table, stored_tables
 
 NEW_COURSE_SEATS = 50
+APPLIED = "applied"
 
-_QUARANTINE = "refused_staffing_changes"
 _LOGGED = ["change_id", "entity", "op", "stamp", "actor", "teacher_id", "course_id", "record_name"]
 
 
@@ -36,87 +30,52 @@ def apply_teacher_and_course_changes(spark: SparkSession, data_dir: str, *, outp
     Returns every verdict so far; an applied change shows the record as it left it, a delete as it was.
     """
     log = read_table(spark, data_dir, "record_changes").where(F.col("entity").isin("teacher", "course"))
-    changes, store = distinct_changes(log, *_LOGGED[1:]), Store(spark, output_dir)
-    if _QUARANTINE in store:
-        changes = without_known(changes, _journal(store), ["change_id"])
-    changes = materialize(changes)
-
-    has_name = column_violation(F.col("record_name"), TEXT).isNull()
-    well_formed = _record_id().isNotNull() & ((F.col("op") == DELETE) | (F.col("op").isin(INSERT, UPDATE) & has_name))
+    store, is_applied = Store(spark, output_dir), F.col("verdict") == APPLIED
+    changes = materialize(not_yet_judged(store, distinct_changes(log, *_LOGGED[1:]), "change_id", *STAFFING_JOURNALS))
     with store.release() as release:
         teachers, courses, enrollments = stored_tables(release, data_dir, "teachers", "courses", "enrollments")
-        replays = _replay_together(teachers, courses, changes.where(well_formed))
-        refused = [changes.where(~well_formed).withColumn("verdict", F.lit("bad_change"))]
-        for entity, veto in (("teacher", "has_courses"), ("course", "unknown_teacher")):
-            judged = _judged(replays[entity], entity, veto)
-            release.merge(f"{entity}s", replays[entity].final_rows(), [f"{entity}_id"])
-            release.append(f"{entity}_audit", judged.where(F.col("verdict") == "applied"))
-            refused.append(judged.where(F.col("verdict") != "applied"))
-        release.append(_QUARANTINE, union_all(refused))
-        closed = replays["course"].effective.where(F.col("op") == DELETE).select("course_id").distinct()
-        release.replace("enrollments", delete_keys(enrollments, closed).table)
+        replays, judged = replay_staffing(teachers, courses, changes)
+        for entity, replay in replays.items():
+            release.append(f"{entity}_audit", judged.where(is_applied & (F.col("entity") == entity)))
+            release.merge(f"{entity}s", replay.final_rows(), [f"{entity}_id"])
+        release.append("refused_staffing_changes", judged.where(~is_applied))
+        gone = {f"{entity}s": replay.effective.where(F.col("op") == DELETE) for entity, replay in replays.items()}
+        cascade = delete_keys(enrollments, gone["courses"].select("course_id").distinct())
+        release.replace("enrollments", cascade.table)
+        note_ids(release, **gone, enrollments=cascade.touched)
+
+    shown = [F.when(is_applied, F.col(name)).alias(name) for name in ("record_name", "teacher_id")]
+    journal = union_all(map(store.read, STAFFING_JOURNALS))
+    return journal.select("change_id", "entity", "op", _record_id().alias("record_id"), "verdict", *shown)
+
+
+def replay_staffing(teachers: DataFrame, courses: DataFrame, changes: DataFrame) -> tuple[dict[str, Replay], DataFrame]:
+    """What a stored table of distinct changes does to either entity, and each change with its ``verdict``."""
+    op, changes, has_name = F.col("op"), changes.select(_LOGGED), column_violation(F.col("record_name"), TEXT).isNull()
+    well_formed = _record_id().isNotNull() & ((op == DELETE) | (op.isin(INSERT, UPDATE) & has_name))
+    vetoed = vetoed_changes(teachers, courses, changes.where(well_formed))
+    # A vetoed change has no effect, but still notes the row that it found.
+    columns = {"asked": op, "op": F.when(~F.col("vetoed"), op), "modified_at": F.col("stamp")}
+    marked = lookup(changes.where(well_formed), vetoed, "change_id", "vetoed").withColumns(columns)
+
+    def replay(entity: str, table: DataFrame, own: DataFrame, *values: str) -> Replay:
+        own = own.where(F.col("entity") == entity).withColumnRenamed("record_name", f"{entity}_name")
+        return replay_changes(table, own, [f"{entity}_id"], [f"{entity}_name", "modified_at", *values], with_found=True)
 
-    applied = [F.when(F.col("verdict") == "applied", F.col(name)).alias(name) for name in ("record_name", "teacher_id")]
-    return _journal(store).select("change_id", "entity", "op", _record_id().alias("record_id"), "verdict", *applied)
+    replays = {
+        "teacher": replay("teacher", teachers, marked),
+        "course": replay("course", courses, marked.withColumn("seats", F.lit(NEW_COURSE_SEATS)), "teacher_id"),
+    }
+    judged = [_judged(replays["teacher"], "teacher", "has_courses"), _judged(replays["course"], "course", "unknown_teacher")]
+    return replays, union_all([*judged, changes.where(~well_formed).withColumn("verdict", F.lit("bad_change"))])
 
 
 def _record_id() -> Column:
     return F.when(F.col("entity") == "teacher", F.col("teacher_id")).otherwise(F.col("course_id"))
 
 
-def _journal(store: Snapshot) -> DataFrame:
-    return union_all(map(store.read, ("teacher_audit", "course_audit", _QUARANTINE)))
-
-
 def _judged(replay: Replay, entity: str, veto: str) -> DataFrame:
     inserts, present = F.col("asked") == INSERT, F.col("found").isNotNull()
     verdicts = {"key_exists": inserts & present, "not_found": ~inserts & ~present, veto: ~F.col("effective")}
     logged = replay.changes.withColumns({"op": F.col("asked"), "record_name": F.col(f"{entity}_name")})
-    return logged.select(*_LOGGED, first_label(verdicts, otherwise="applied").alias("verdict"))
-
-
-def _replay_together(teachers: DataFrame, courses: DataFrame, changes: DataFrame) -> dict[str, Replay]:
-    of_teachers, of_courses = (changes.where(F.col("entity") == entity) for entity in ("teacher", "course"))
-    of_courses = of_courses.withColumn("seats", F.lit(NEW_COURSE_SEATS))
-    deletes, by_teacher = of_teachers.where(F.col("op") == DELETE), Groups(changes, ["teacher_id"])
-    known = materialize(rows_matching(teachers.select("teacher_id"), of_courses, ["teacher_id"]))
-    loads = courses.groupBy("teacher_id").agg(F.count("*").alias("gain"))
-    loads = materialize(rows_matching(loads, deletes, ["teacher_id"]))
-
-    blocked = deletes.join(loads, "teacher_id", "left_semi").select("change_id")
-    while True:
-        allowed = of_teachers.join(blocked, "change_id", "left_anti")
-        orphaned = _naming_absent_teachers(of_courses, known, allowed, by_teacher)
-        replay = _replay(courses, "course", of_courses, orphaned, "teacher_id")
-        assumed, blocked = blocked, materialize(_meeting_courses(deletes, loads, replay, by_teacher))
-        if assumed.union(blocked).groupBy("change_id").count().where(F.col("count") == 1).isEmpty():
-            return {"teacher": _replay(teachers, "teacher", of_teachers, blocked), "course": replay}
-
-
-def _replay(table: DataFrame, entity: str, changes: DataFrame, vetoed: DataFrame, *values: str) -> Replay:
-    """Replay changes of which some are vetoed. Those have no effect, but still note the row that they found."""
-    op = F.col("op")
-    columns = {"asked": op, "op": F.when(~F.col("vetoed"), op), "modified_at": F.col("stamp")}
-    marked = lookup(changes, vetoed, "change_id", "vetoed").withColumns(columns)
-    marked = marked.withColumnRenamed("record_name", f"{entity}_name")
-    return replay_changes(table, marked, [f"{entity}_id"], [f"{entity}_name", "modified_at", *values], with_found=True)
-
-
-def _naming_absent_teachers(
-    of_courses: DataFrame, known: DataFrame, of_teachers: DataFrame, by_teacher: Groups
-) -> DataFrame:
-    """The ids of the course changes that name a teacher whose last insert or delete before them was no insert."""
-    comings_and_goings = of_teachers.where(F.col("op") != UPDATE).withColumn("comes", F.col("op") == INSERT)
-    naming = of_courses.where((F.col("op") != DELETE) & F.col("teacher_id").isNotNull())
-    timeline = union_all([known.withColumn("comes", F.lit(True)), comings_and_goings, naming])
-    timeline = by_teacher.apply(timeline, lambda rows, scan: scan(rows, TURN, latest={"present": F.col("comes")}))
-    return timeline.where(F.col("comes").isNull() & ~F.col("present").eqNullSafe(True)).select("change_id")
-
-
-def _meeting_courses(deletes: DataFrame, loads: DataFrame, courses: Replay, by_teacher: Groups) -> DataFrame:
-    """The ids of the teacher deletes at whose turn the teacher has a course."""
-    gains = courses.effective.where(F.col("op") != DELETE).select(*TURN, "teacher_id", F.lit(1).alias("gain"))
-    losses = courses.effective.select(*TURN, "found.teacher_id", F.lit(-1).alias("gain"))
-    timeline = union_all([loads, gains, losses, deletes.select(*TURN, "teacher_id")]).dropna(subset="teacher_id")
-    timeline = by_teacher.apply(timeline, lambda rows, scan: scan(rows, TURN, sums={"load": F.col("gain")}))
-    return timeline.where(F.col("gain").isNull() & (F.col("load") > 0)).select("change_id")
+    return logged.select(*_LOGGED, first_label(verdicts, otherwise=APPLIED).alias("verdict"))

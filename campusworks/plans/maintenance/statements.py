@@ -17,9 +17,11 @@ from campusworks.operators.mutations import (
     with_serial_ids,
 )
 from campusworks.plans.audit.stored import REGISTRAR
+from campusworks.plans.bookkeeping import note_ids, noted_ids
 from campusworks.plans.term import TERM_CLOSE
 from campusworks.sources.scratch import materialize
-from campusworks.sources.tables import publish_changes, read_calls, read_table, read_tables
+from campusworks.sources.store import Store
+from campusworks.sources.tables import current_tables, read_calls, stored_tables
 
 # The stages of the enrollment life cycle.
 _ENROLLED, _GRADED, _LEAVERS_DELETED, _NEWEST_DELETED = 1, 2, 3, 4
@@ -41,16 +43,17 @@ def bulk_statement_audit(
 
     Publishes the enrollments, the audit trail and each statement's row count together, and returns the trail.
     """
-    grade = F.col("grade")
-    enrollments = read_table(spark, data_dir, "enrollments")
-    raised = update_where(enrollments, grade.between(near_pass, pass_grade), {"grade": F.lit(pass_grade)})
-    purged = delete_where(raised.table, (grade < purge_below) | (F.col("modified_at") < instant(purge_before)))
-    trail = materialize(audit_trail([raised, purged], run_time, actor).drop("modified_at"))
-    counts = trail.agg(
-        F.count_if(F.col("op") == raised.op).alias("updated"), F.count_if(F.col("op") == purged.op).alias("deleted")
-    )
-    tables = {"enrollments": purged.table, "statement_row_counts": counts}
-    publish_changes(spark, data_dir, output_dir, tables, trails={"statement_audit": trail})
+    grade, op = F.col("grade"), F.col("op")
+    with Store(spark, output_dir).release() as release:
+        [enrollments] = stored_tables(release, data_dir, "enrollments")
+        raised = update_where(enrollments, grade.between(near_pass, pass_grade), {"grade": F.lit(pass_grade)})
+        purged = delete_where(raised.table, (grade < purge_below) | (F.col("modified_at") < instant(purge_before)))
+        release.replace("enrollments", purged.table)
+        trail = materialize(audit_trail([raised, purged], run_time, actor).drop("modified_at"))
+        counts = trail.agg(F.count_if(op == raised.op).alias("updated"), F.count_if(op == purged.op).alias("deleted"))
+        release.replace("statement_row_counts", counts)
+        release.append("statement_audit", trail)
+        note_ids(release, enrollments=trail)
     return trail
 
 
@@ -70,7 +73,8 @@ def enrollment_lifecycle(
     and so is the remaining student with the highest id (4). Publishes the final tables and an audit row
     for everything that was inserted, updated or deleted.
     """
-    courses, students, enrollments = read_tables(spark, data_dir, "courses", "students", "enrollments")
+    store = Store(spark, output_dir)
+    courses, students, enrollments = current_tables(store, data_dir, "courses", "students", "enrollments")
     pairs = (
         read_calls(spark, data_dir, "enroll")
         .select("student_id", "course_id")
@@ -79,7 +83,8 @@ def enrollment_lifecycle(
         .join(students, "student_id", "left_semi")
         .join(courses, "course_id", "left_semi")
     )
-    added = materialize(with_serial_ids(pairs, "enrollment_id", ["student_id", "course_id"], enrollments))
+    taken = enrollments.select("enrollment_id").union(noted_ids(store, "enrollments"))
+    added = materialize(with_serial_ids(pairs, "enrollment_id", ["student_id", "course_id"], taken))
     is_new = F.col("enrollment_id") >= added.agg(F.min("enrollment_id")).first()[0]
     enrolled = insert_rows(enrollments, added, {"modified_at": instant(run_time)})
     graded = update_where(enrolled.table, is_new, {"grade": F.lit(grade)})
@@ -89,12 +94,14 @@ def enrollment_lifecycle(
     is_newest = F.col("student_id") == left.table.agg(F.max("student_id")).first()[0]
     newest_left, newest_dropped = delete_where(left.table, is_newest), delete_where(dropped.table, is_newest)
 
-    tables = {"students": newest_left.table, "enrollments": newest_dropped.table}
-    trails = {
-        "lifecycle_student_audit": audit_trail([left, newest_left], run_time, actor).drop("note_cipher", "secret_md5"),
-        "lifecycle_enrollment_audit": audit_trail([enrolled, graded, dropped, newest_dropped], run_time, actor),
-    }
-    publish_changes(spark, data_dir, output_dir, tables, trails)
+    student_trail = audit_trail([left, newest_left], run_time, actor).drop("note_cipher", "secret_md5")
+    enrollment_trail = audit_trail([enrolled, graded, dropped, newest_dropped], run_time, actor)
+    with store.release() as release:
+        release.replace("students", newest_left.table)
+        release.replace("enrollments", newest_dropped.table)
+        release.append("lifecycle_student_audit", student_trail)
+        release.append("lifecycle_enrollment_audit", enrollment_trail)
+        note_ids(release, students=students, enrollments=enrolled.table)
 
     gone_at = F.when(F.col("leaves"), _LEAVERS_DELETED).when(is_newest, _NEWEST_DELETED)
     fates = lookup(graded.table, leavers, "student_id", "leaves").withColumns({"is_new": is_new, "gone_at": gone_at})

@@ -6,35 +6,46 @@ from pyspark.sql import functions as F
 from campusworks.operators.changelog import INSERT, UPDATE, replay_changes
 from campusworks.operators.constraints import first_violation
 from campusworks.plans.audit.trails import distinct_changes
+from campusworks.plans.bookkeeping import STUDENT_JOURNAL, not_yet_judged, note_ids
 from campusworks.plans.maintenance.checks import ENTITIES
 from campusworks.sources.schemas import ID, MONEY
-from campusworks.sources.store import overlay_rows
-from campusworks.sources.tables import publish_changes, read_tables
+from campusworks.sources.store import Store
+from campusworks.sources.tables import read_table, stored_tables
 
 PUBLIC_COLUMNS = ("student_id", "first_name", "last_name", "street_address", "birthday", "balance", "modified_at")
+STUDENT_VALUES = ENTITIES["student"].required_values
+STUDENT_EXISTS = "student_id: exists"
+
+
+def screen_student_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The changes whose values can be stored, in their stored form, and the others with their ``reason``."""
+    bad_value = F.when(F.col("op").isin(INSERT, UPDATE), first_violation(STUDENT_VALUES))
+    reason = F.coalesce(first_violation({"student_id": ID}), bad_value)
+    stored_forms = {"balance": F.col("balance").try_cast(MONEY), "modified_at": F.col("stamp")}
+    valid, invalid = changes.where(reason.isNull()), changes.where(reason.isNotNull())
+    return valid.withColumns(stored_forms), invalid.withColumn("reason", reason)
 
 
 def apply_student_changes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Apply the logged inserts, updates and deletes of students in the order of their stamps.
+    """Apply the logged inserts, updates and deletes to the stored students, in the order of their stamps.
 
     Publishes together the merged ``students``, a ``student_audit`` row for every change that took effect,
     and ``rejected_student_changes``: those with invalid values, and inserts of an existing student.
-    Updating or deleting an absent student does nothing. Returns the merged table's public columns.
+    Updating or deleting an absent student does nothing. No change is judged twice, whatever came of it.
+    Returns the merged table's public columns.
     """
-    students, log = read_tables(spark, data_dir, "students", "record_changes")
-    values = ENTITIES["student"].required_values
-    changes = distinct_changes(log.where(F.col("entity") == "student"), "op", "stamp", "actor", "student_id", *values)
-    bad_value = F.when(F.col("op").isin(INSERT, UPDATE), first_violation(values))
-    reason = F.coalesce(first_violation({"student_id": ID}), bad_value)
-
-    stored_forms = {"balance": F.col("balance").try_cast(MONEY), "modified_at": F.col("stamp")}
-    valid = changes.where(reason.isNull()).withColumns(stored_forms)
-    replay = replay_changes(students, valid, ["student_id"], updatable=[*values, "modified_at"])
-    invalid = changes.where(reason.isNotNull()).withColumn("reason", reason)
-    clashes = replay.clashing_inserts.select(*changes.columns, F.lit("student_id: exists").alias("reason"))
-    tables = {"students": overlay_rows(students, replay.final_rows(), ["student_id"])}
-    trails = {
-        "student_audit": replay.effective.select(changes.columns),
-        "rejected_student_changes": invalid.unionByName(clashes),
-    }
-    return publish_changes(spark, data_dir, output_dir, tables, trails).read("students").select(*PUBLIC_COLUMNS)
+    log = read_table(spark, data_dir, "record_changes").where(F.col("entity") == "student")
+    store = Store(spark, output_dir)
+    changes = distinct_changes(log, "op", "stamp", "actor", "student_id", *STUDENT_VALUES)
+    changes = not_yet_judged(store, changes, "change_id", STUDENT_JOURNAL)
+    valid, invalid = screen_student_changes(changes)
+    with store.release() as release:
+        [students] = stored_tables(release, data_dir, "students")
+        release.append(STUDENT_JOURNAL, changes.select("change_id"))
+        replay = replay_changes(students, valid, ["student_id"], updatable=[*STUDENT_VALUES, "modified_at"])
+        clashes = replay.clashing_inserts.select(*changes.columns, F.lit(STUDENT_EXISTS).alias("reason"))
+        release.append("student_audit", replay.effective.select(changes.columns))
+        release.append("rejected_student_changes", invalid.unionByName(clashes))
+        note_ids(release, students=replay.effective)
+        release.merge("students", replay.final_rows(), ["student_id"])
+    return store.read("students").select(*PUBLIC_COLUMNS)

@@ -1,24 +1,31 @@
 """Where students, teachers, courses and places are: storing, moving and exporting their points."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusworks.functions.dates import InstantLike
 from campusworks.functions.geometry import point, point_geojson
 from campusworks.functions.labels import first_label
 from campusworks.functions.numbers import is_finite
-from campusworks.operators.joins import lookup, union_all
+from campusworks.operators.changelog import UPDATE
+from campusworks.operators.joins import lookup, rows_matching, union_all
 from campusworks.operators.ordering import first_per_group
+from campusworks.plans.audit.stored import REGISTRAR, audit_maintenance
+from campusworks.plans.bookkeeping import not_yet_judged
 from campusworks.sources.exports import export_files
 from campusworks.sources.schemas import POINT
-from campusworks.sources.scratch import checkpoint, materialize
-from campusworks.sources.store import Store, publish
-from campusworks.sources.tables import read_calls, read_tables
+from campusworks.sources.scratch import materialize
+from campusworks.sources.store import Store
+from campusworks.sources.tables import read_calls, read_tables, stored_tables
 
 # The kinds of record that can report a position. A call that names no kind means the first.
 MOVABLE_KINDS = ("student", "teacher", "course")
 
+_JOURNAL = "locate_calls"
+_RECORD = ["kind", "record_id"]
+
 
 def id_of_kind(kind: Column, kinds: Sequence[str]) -> Column:
     """A call's id column for its kind of record; null for a kind that is not among ``kinds``."""
@@ -27,11 +34,11 @@ def id_of_kind(kind: Column, kinds: Sequence[str]) -> Column:
 
 def read_locations(spark: SparkSession, data_dir: str, kinds: Sequence[str]) -> DataFrame:
     """The records of several kinds in one table: ``kind``, ``record_id`` and ``geom``."""
-    tables = read_tables(spark, data_dir, *[f"{kind}s" for kind in kinds])
-    return union_all(
-        table.select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("record_id"), "geom")
-        for kind, table in zip(kinds, tables)
-    )
+    return _locations(dict(zip(kinds, read_tables(spark, data_dir, *[f"{kind}s" for kind in kinds]))))
+
+
+def _locations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(table.select(F.lit(kind), f"{kind}_id", "geom").toDF(*_RECORD, "geom") for kind, table in tables.items())
 
 
 def append_with_locations(store: Store, table: str, rows: DataFrame) -> DataFrame:
@@ -46,15 +53,43 @@ def append_with_locations(store: Store, table: str, rows: DataFrame) -> DataFram
     return store.read(table)
 
 
-def update_locations(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Move students, teachers and courses to the positions that they last reported.
+def update_locations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_time: InstantLike | None = None,
+    actor: str = REGISTRAR,
+) -> DataFrame:
+    """Move the stored students, teachers and courses to the positions that they last reported.
 
-    Publishes the three tables together; running the same calls again changes nothing. Returns each
-    call's verdict and, if it was served, where its record ended up.
+    Publishes together the three tables, the verdicts in ``locate_calls``, and an audit row for every call served,
+    stamped ``run_time`` or else with its own time. No call is judged twice, and a late one does not undo a newer
+    move. Returns each call's verdict and, if it was served, where its record now is.
     """
+    served, store = F.col("verdict") == "updated", Store(spark, output_dir)
+    calls = not_yet_judged(store, read_calls(spark, data_dir, "locate"), "call_id", _JOURNAL)
+    with store.release() as release:
+        tables = dict(zip(MOVABLE_KINDS, stored_tables(release, data_dir, *[f"{kind}s" for kind in MOVABLE_KINDS])))
+        judged = materialize(_judge_moves(calls, _locations(tables)))
+        release.create(_JOURNAL, judged.schema)
+        reports = judged.unionByName(rows_matching(release.read(_JOURNAL), judged, _RECORD)).where(served)
+        release.append(_JOURNAL, judged)
+        newest = first_per_group(reports, _RECORD, [F.desc("called_at"), F.desc("call_id")])
+        newest = materialize(newest.join(judged, "call_id", "left_semi"))
+        for kind, table in tables.items():
+            release.merge(f"{kind}s", _moved(kind, table, newest).select(table.columns), [f"{kind}_id"])
+        touched = {kind: _moved(kind, table, judged.where(served)) for kind, table in tables.items()}
+        audit_maintenance(release, "update_locations", touched, run_time, actor)
+
+    journal, locations = store.read(_JOURNAL), _locations({kind: store.read(f"{kind}s") for kind in MOVABLE_KINDS})
+    final = [F.col("geom")[axis].alias(f"final_{axis}") for axis in ("lon", "lat")]
+    answers = union_all([journal.where(served).join(locations, _RECORD, "left"), journal.where(~served)])
+    return answers.select("call_id", "verdict", *final)
+
+
+def _judge_moves(calls: DataFrame, locations: DataFrame) -> DataFrame:
     kind = F.coalesce("subject_kind", F.lit(MOVABLE_KINDS[0]))
-    key = ["kind", "record_id"]
-    calls = read_calls(spark, data_dir, "locate")
     calls = calls.withColumns({"kind": kind, "record_id": id_of_kind(kind, MOVABLE_KINDS)})
     refusals = {
         "bad_kind": ~kind.isin(*MOVABLE_KINDS),
@@ -62,22 +97,13 @@ def update_locations(spark: SparkSession, data_dir: str, *, output_dir: str | No
         "not_found": ~F.col("known"),
     }
     verdict = first_label(refusals, otherwise="updated").alias("verdict")
-    judged = lookup(calls, read_locations(spark, data_dir, MOVABLE_KINDS), key, "known")
-    judged = checkpoint(judged.select("call_id", "called_at", *key, "lon", "lat", verdict))
-
-    served = F.col("verdict") == "updated"
-    last_calls = first_per_group(judged.where(served), key, [F.desc("called_at"), F.desc("call_id")])
-    moves = materialize(last_calls.select(*key, point(F.col("lon"), F.col("lat")).alias("moved_to")))
-
-    def moved(name: str, table: DataFrame) -> DataFrame:
-        own = moves.where(F.col("kind") == name).withColumnRenamed("record_id", f"{name}_id")
-        joined = table.join(own, f"{name}_id", "left")
-        return joined.withColumn("geom", F.coalesce("moved_to", "geom")).select(table.columns)
-
-    tables = read_tables(spark, data_dir, *[f"{name}s" for name in MOVABLE_KINDS])
-    publish(spark, output_dir, {f"{name}s": moved(name, table) for name, table in zip(MOVABLE_KINDS, tables)})
-    final = [F.when(served, F.col("moved_to")[axis]).alias(f"final_{axis}") for axis in ("lon", "lat")]
-    return judged.join(moves, key, "left").select("call_id", "verdict", *final)
+    return lookup(calls, locations, _RECORD, "known").select("call_id", "called_at", *_RECORD, "lon", "lat", verdict)
+
+
+def _moved(kind: str, table: DataFrame, calls: DataFrame) -> DataFrame:
+    """For each call about a record of this kind, the record at the place that it reports."""
+    own = calls.where(F.col("kind") == kind).withColumnRenamed("record_id", f"{kind}_id")
+    return table.join(own, f"{kind}_id").withColumns({"geom": point(F.col("lon"), F.col("lat")), "op": F.lit(UPDATE)})
 
 
 def _layer(records: DataFrame, label: str, detail: Column, *extra: str) -> DataFrame:

@@ -1,22 +1,39 @@
 """The stored books that transfers and enrollments are served against.
 
-They consist of ``accounts`` (each student's balance, and the sums sent, received and paid in fees),
-``course_seats``, ``enrollments``, and the journal of ``accepted_calls`` and ``refused_calls``. All change
-in one release, so a debit is never visible without its credit, its seat and its journal entry.
+Payments always post to the records in their output folder: balances go into ``students``, seats into ``courses``
+and new rows into ``enrollments``. Each run starts from those tables as other jobs have left them. Beside them lie
+``accounts`` (each student's balance, and the sums sent, received and paid in fees), ``course_seats``, the journal of
+``accepted_calls`` and ``refused_calls``, and the audit trail. All change in one release, so a debit is never visible
+without its credit, its seat and its journal entry.
 
-Books that lie with the school's own records post to them: balances go into ``students`` and seats into
-``courses``, and each run starts from those tables as other jobs have left them. Books that lie apart leave
-the records alone, and each run starts from the current records plus all that the books have moved.
+An account can hold more than a student's record can show. The record then shows the most that it can.
 """
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusworks.operators.joins import union_all, without_known
+from campusworks.functions.dates import InstantLike
+from campusworks.operators.changelog import INSERT, UPDATE
+from campusworks.operators.joins import lookup, union_all
 from campusworks.operators.mutations import conform, with_serial_ids
-from campusworks.plans.payments.rules import BALANCE, ENROLL, TRANSFER, decide, propose_enrollments, propose_transfers
+from campusworks.operators.reach import reach_through_time, turns_reached
+from campusworks.plans.audit.stored import BURSAR, audit_maintenance, retract_calls
+from campusworks.plans.bookkeeping import CALL_JOURNALS, not_yet_judged, note_ids, used_ids
+from campusworks.plans.payments.rules import (
+    BALANCE,
+    ENROLL,
+    LARGEST_BALANCE,
+    TRANSFER,
+    decide,
+    propose_enrollments,
+    propose_transfers,
+    with_enrollment_facts,
+    with_transfer_facts,
+)
+from campusworks.sources.schemas import id_column
 from campusworks.sources.scratch import materialize
 from campusworks.sources.store import Release, Snapshot
 from campusworks.sources.tables import read_table, stored_tables
@@ -25,105 +42,190 @@ _FLOWS = ("sent", "received", "fees")
 _TURN = ("called_at", "call_id")
 
 
-def _posts_to_records(books: Snapshot, data_dir: str) -> bool:
-    return "students" in books or books.lies_in(data_dir)
+@dataclass(frozen=True)
+class Terms:
+    """How a job serves calls.
+
+    If ``limited``, a call is refused rather than leave a balance that a student's record cannot show. Earlier
+    verdicts stand unless ``rewind`` is set. Audit rows are stamped ``run_time``, or else with their call's time.
+    """
+
+    services: Collection[str] = (TRANSFER, ENROLL)
+    limited: bool = False
+    rewind: bool = False
+    run_time: InstantLike | None = None
+    actor: str = BURSAR
 
 
-def open_books(books: Release, data_dir: str, services: Collection[str]) -> None:
-    """Bring the books that the services need up to date with the students, courses and prices."""
-    posted = _posts_to_records(books, data_dir)
+def open_books(books: Release, data_dir: str, terms: Terms) -> None:
+    """Bring the books up to date with the students, courses and prices. Only rows that differ are written."""
 
-    def with_totals(name: str, book: str, totals: Collection[str], zero: Column) -> DataFrame:
-        records = stored_tables(books, data_dir, name)[0] if posted else read_table(books.spark, data_dir, name)
+    def accounts(students: DataFrame, held: Column) -> DataFrame:
+        balance = F.when(F.col("balance") == _shown(held.balance), held.balance).otherwise(F.col("balance"))
+        amounts = {"balance": balance} | {name: F.coalesce(held[name], F.lit(0)) for name in _FLOWS}
+        return students.select("student_id", *(value.cast(BALANCE).alias(name) for name, value in amounts.items()), held)
+
+    def seats(courses: DataFrame, held: Column) -> DataFrame:
+        return courses.select("course_id", "price", "seats", F.coalesce(held.taken, F.lit(0)).alias("taken"), held)
+
+    def reconcile(book: str, name: str, derive) -> None:
+        records, key, held = _current_records(books, data_dir, name), id_column(name), F.col("held")
         if book not in books:
-            return records.withColumns(dict.fromkeys(totals, zero))
-        key = records.columns[0]
-        records = records.join(books.read(book).select(key, *totals), key, "left")
-        return records.withColumns({total: F.coalesce(total, zero) for total in totals})
-
-    students = with_totals("students", "accounts", _FLOWS, F.lit(0).cast(BALANCE))
-    balance = F.col("balance") + (0 if posted else F.col("received") - F.col("sent") - F.col("fees"))
-    books.seed("accounts", students.select("student_id", balance.cast(BALANCE).alias("balance"), *_FLOWS), replace=True)
-    if ENROLL in services:
-        courses = with_totals("courses", "course_seats", ["taken"], F.lit(0))
-        seats = (F.col("seats") - (0 if posted else F.col("taken"))).alias("seats")
-        books.seed("course_seats", courses.select("course_id", "price", seats, "taken"), replace=True)
+            nothing = F.struct(*(F.lit(None).alias(column) for column in ("balance", "taken", *_FLOWS)))
+            books.seed(book, derive(records.withColumn("held", nothing), held).drop("held"))
+            return
+        stored = books.read(book)
+        due = derive(records.join(stored.select(key, F.struct("*").alias("held")), key, "left"), held)
+        changed = due.where(~F.struct(stored.columns).eqNullSafe(held)).drop("held").withColumn("deleted", F.lit(False))
+        differences = materialize(changed.union(stored.join(records, key, "left_anti").withColumn("deleted", F.lit(True))))
+        if not differences.isEmpty():
+            books.merge(book, differences, [key])
+
+    reconcile("accounts", "students", accounts)
+    if ENROLL in terms.services:
+        reconcile("course_seats", "courses", seats)
         stored_tables(books, data_dir, "enrollments")
 
 
+def _current_records(books: Release, data_dir: str, name: str) -> DataFrame:
+    """A stored table, after taking in the records that a separate data folder has gained since the last payments."""
+    [records], key, seen = stored_tables(books, data_dir, name), id_column(name), f"delivered_{name}"
+    if books.lies_in(data_dir):
+        return records
+    delivered = read_table(books.spark, data_dir, name)
+    if seen not in books:
+        books.append(seen, delivered.select(key))
+    elif not (arrivals := materialize(delivered.join(books.read(seen), key, "left_anti"))).isEmpty():
+        books.append(seen, arrivals.select(key))
+        books.append(name, conform(arrivals.join(records, key, "left_anti"), records.schema))
+    return books.read(name)
+
+
+def _shown(balance: Column) -> Column:
+    return F.when(balance > LARGEST_BALANCE, LARGEST_BALANCE).otherwise(balance)
+
+
 def journal(books: Snapshot) -> DataFrame:
     """Every call served so far, with its verdict."""
-    return books.read("accepted_calls").unionByName(books.read("refused_calls"))
+    return union_all(map(books.read, CALL_JOURNALS))
 
 
-def serve_calls(
-    books: Release, calls: DataFrame, data_dir: str, services: Collection[str], rewind: bool = False
-) -> None:
-    """Serve the calls for these services in order of time. Calls that are in the journal are skipped.
+def serve_calls(books: Release, calls: DataFrame, terms: Terms) -> None:
+    """Serve the calls in order of time. Calls that any job has served in this folder are skipped.
 
-    Earlier verdicts stand, unless ``rewind`` is set: then the calls that overtook a late one are taken
-    back and served again after it.
+    With ``rewind``, a late call gets its proper turn: the calls that it can affect are taken back and served
+    again after it, and their numbers are noted in ``late_call_replays``.
     """
-    is_accepted, rewound = F.col("verdict") == "accepted", False
-    if "accepted_calls" in books:
-        calls = materialize(without_known(calls, journal(books), ["call_id"]))
-        overtakers = _served_after(books, calls) if rewind else calls.limit(0)
-        if rewound := not overtakers.isEmpty():
-            _book(books, data_dir, services, overtakers.where(is_accepted), sign=-1)
-            calls = calls.union(overtakers.select(calls.columns))
-
-    verdicts = materialize(decide(_proposals(books, data_dir, services, calls)))
-    for name, belongs in (("accepted_calls", is_accepted), ("refused_calls", ~is_accepted)):
-        if rewound:
-            books.merge(name, verdicts.withColumn("deleted", ~belongs), ["call_id"])
-        else:
+    is_accepted, affected = F.col("verdict") == "accepted", None
+    calls = not_yet_judged(books, calls, "call_id", *CALL_JOURNALS)
+    if terms.rewind and CALL_JOURNALS[0] in books:
+        affected = _affected_calls(books, calls := materialize(calls))
+    calls = calls.withColumn("standing_balance", F.lit(None).cast(BALANCE))
+    if affected is not None:
+        stands = F.col("standing_balance").isNotNull()
+        counts = affected.agg(F.count_if(~stands).alias("judged_again"), F.count_if(stands).alias("credited_again"))
+        books.append("late_call_replays", counts)
+        _book(books, terms, affected.where(is_accepted), sign=-1)
+        retract_calls(books, affected)
+        calls = calls.union(affected.select(calls.columns))
+
+    verdicts = materialize(decide(_proposals(books, terms, calls)))
+    for name, belongs in zip(CALL_JOURNALS, (is_accepted, ~is_accepted)):
+        if affected is None:
             books.append(name, verdicts.where(belongs))
-    _book(books, data_dir, services, verdicts.where(is_accepted), sign=1)
+        else:
+            books.merge(name, verdicts.withColumn("deleted", ~belongs), ["call_id"])
+    touched = _touched_records(books, terms, verdicts.where(is_accepted))
+    _book(books, terms, verdicts.where(is_accepted), sign=1)
+    if ENROLL in terms.services:
+        books.append("enrollments", conform(touched["enrollment"], books.read("enrollments").schema))
+    audit_maintenance(books, "payments", touched, terms.run_time, terms.actor)
+
 
+def _affected_calls(books: Snapshot, late: DataFrame) -> DataFrame | None:
+    """The served calls on which late ones can have any bearing, if there are such.
 
-def _served_after(books: Snapshot, calls: DataFrame) -> DataFrame:
-    """The calls in the journal whose turn comes after that of the earliest of these."""
-    micros, call_id = calls.select(F.unix_micros("called_at"), "call_id").orderBy(*_TURN).first() or (None, None)
+    A verdict can change only if the call's payer or course was reached. A transfer that merely pays into a reached
+    account stays accepted, and brings its payer's ``standing_balance`` instead of spreading the doubt to them.
+    """
+    micros, call_id = late.select(F.unix_micros("called_at"), "call_id").orderBy(*_TURN).first() or (None, None)
     time, start = F.col("called_at"), F.timestamp_micros(F.lit(micros).cast("long"))
-    return materialize(journal(books).where((time >= start) & ((time > start) | (F.col("call_id") > call_id))))
-
-
-def _proposals(books: Snapshot, data_dir: str, services: Collection[str], calls: DataFrame) -> DataFrame:
-    accounts, posted, proposals = books.read("accounts"), _posts_to_records(books, data_dir), []
-    if TRANSFER in services:
-        proposals.append(propose_transfers(calls.where(F.col("service") == TRANSFER), accounts, posted))
-    if ENROLL in services:
-        enrolled = books.read("enrollments")
-        enrolled = enrolled if posted else enrolled.unionByName(read_table(books.spark, data_dir, "enrollments"))
-        requests = calls.where(F.col("service") == ENROLL)
-        proposals.append(propose_enrollments(requests, accounts, books.read("course_seats"), enrolled, posted))
+    overtakers = journal(books).where((time >= start) & ((time > start) | (F.col("call_id") > call_id)))
+    if overtakers.isEmpty():
+        return None
+
+    verdict, payer, is_transfer = F.col("verdict"), F.format_string("student %d", "student_id"), F.col("service") == TRANSFER
+    payee, course = F.format_string("student %d", "other_student_id"), F.format_string("course %d", "course_id")
+    effects = {"turn": F.struct(*_TURN), "writes": F.array(payer, F.when(is_transfer, payee).otherwise(course))}
+    reads = F.when(~is_transfer & verdict.isin("accepted", "no_seat", "already_enrolled"), F.array(payer, course))
+    reads = reads.when(verdict.isin("accepted", "low_balance"), F.array(payer))
+    overtakers = materialize(overtakers.withColumns({**effects, "reads": reads}))
+
+    reached = reach_through_time(overtakers, late.withColumns(effects))
+    doubted = lookup(overtakers, turns_reached(overtakers, reached), "turn", "in_doubt")
+    credited = turns_reached(overtakers.where(verdict == "accepted"), reached, "writes")
+    affected = lookup(doubted, credited, "turn", "credits").where(F.col("in_doubt") | F.col("credits"))
+    affected = materialize(affected.withColumn("standing_balance", F.when(~F.col("in_doubt"), F.col("balance_after"))))
+    return None if affected.isEmpty() else affected
+
+
+def _proposals(books: Snapshot, terms: Terms, calls: DataFrame) -> DataFrame:
+    accounts, service, proposals = books.read("accounts"), F.col("service"), []
+    if TRANSFER in terms.services:
+        proposals.append(propose_transfers(with_transfer_facts(calls.where(service == TRANSFER), accounts), terms.limited))
+    if ENROLL in terms.services:
+        tables = accounts, books.read("course_seats"), books.read("enrollments")
+        proposals.append(propose_enrollments(with_enrollment_facts(calls.where(service == ENROLL), *tables), terms.limited))
     return union_all(proposals)
 
 
-def _book(books: Release, data_dir: str, services: Collection[str], accepted: DataFrame, sign: int) -> None:
-    """Carry out accepted calls, or with a ``sign`` of -1 take them back."""
+def postings(accepted: DataFrame) -> dict[str, DataFrame]:
+    """By entity, what each accepted call leaves in each record that it touches."""
+    enrollments, student = accepted.where(F.col("service") == ENROLL), F.col("student_id")
+    to_others = accepted.where((F.col("service") == TRANSFER) & (student != F.col("other_student_id")))
+    balances = accepted.select(*_TURN, student, _shown(F.col("balance_after")).alias("balance"))
+    return {
+        "student": balances.union(to_others.select(*_TURN, "other_student_id", _shown(F.col("target_after")))),
+        "course": enrollments.select(*_TURN, "course_id", F.col("target_after").cast("int").alias("seats")),
+        "enrollment": enrollments.select(*_TURN, student, "course_id", F.col("called_at").alias("modified_at")),
+    }
+
+
+def _touched_records(books: Snapshot, terms: Terms, accepted: DataFrame) -> dict[str, DataFrame]:
+    """The postings as whole records, with their ``op``. New enrollments get ids that were never used."""
+    posted = postings(accepted)
+
+    def updated(entity: str, column: str) -> DataFrame:
+        return posted[entity].join(books.read(f"{entity}s").drop(column), f"{entity}_id").withColumn("op", F.lit(UPDATE))
+
+    touched = {"student": updated("student", "balance")}
+    if ENROLL in terms.services:
+        added = with_serial_ids(posted["enrollment"], "enrollment_id", _TURN, used_ids(books, "enrollments"))
+        touched |= {"course": updated("course", "seats"), "enrollment": added.withColumn("op", F.lit(INSERT))}
+    return touched
+
+
+def _book(books: Release, terms: Terms, accepted: DataFrame, sign: int) -> None:
+    """Move the money and seats of accepted calls. A ``sign`` of -1 takes them back, enrollments included."""
 
-    def update(book: str, rows: DataFrame, table: str, column: str) -> None:
-        key = rows.columns[0]
+    def update(book: str, rows: DataFrame, table: str, column: str, shown: Column) -> None:
+        key, records = rows.columns[0], books.read(table)
         books.merge(book, rows, [key])
-        if _posts_to_records(books, data_dir):
-            records = books.read(table)
-            books.merge(table, conform(records.drop(column).join(rows.select(key, column), key), records.schema), [key])
+        posted = records.drop(column).join(rows.select(key, shown.alias(column)), key)
+        books.merge(table, conform(posted, records.schema), [key])
 
-    update("accounts", _changed_accounts(books.read("accounts"), accepted, sign), "students", "balance")
-    if ENROLL not in services:
+    accounts = materialize(_changed_accounts(books.read("accounts"), accepted, sign))
+    update("accounts", accounts, "students", "balance", _shown(F.col("balance")))
+    if ENROLL not in terms.services:
         return
-    seats, enrollments = books.read("course_seats"), books.read("enrollments")
-    pairs = accepted.where(F.col("service") == ENROLL).withColumnRenamed("called_at", "modified_at")
+    seats, pairs = books.read("course_seats"), accepted.where(F.col("service") == ENROLL).select("student_id", "course_id")
     filled = seats.join(pairs.groupBy("course_id").count(), "course_id")
     moved = {"seats": F.col("seats") - sign * F.col("count"), "taken": F.col("taken") + sign * F.col("count")}
-    update("course_seats", conform(filled.withColumns(moved), seats.schema), "courses", "seats")
-    if sign > 0:
-        added = with_serial_ids(pairs, "enrollment_id", ["modified_at", "call_id"], enrollments)
-        books.append("enrollments", conform(added, enrollments.schema))
-    else:
-        withdrawn = conform(pairs, enrollments.schema).withColumn("deleted", F.lit(True))
-        books.merge("enrollments", withdrawn, ["student_id", "course_id"])
+    update("course_seats", conform(filled.withColumns(moved), seats.schema), "courses", "seats", F.col("seats"))
+    if sign < 0:
+        withdrawn = materialize(books.read("enrollments").join(pairs, pairs.columns, "left_semi"))
+        note_ids(books, enrollments=withdrawn)
+        books.merge("enrollments", withdrawn.withColumn("deleted", F.lit(True)), pairs.columns)
 
 
 def _changed_accounts(accounts: DataFrame, accepted: DataFrame, sign: int) -> DataFrame:

@@ -3,6 +3,8 @@
 Money, seats and the right to enroll are all balances. An enrollment needs the price in the student's
 account, one of the course's seats, and the single place that the student can have in that course.
 Where balances are ``limited`` to what the students table can hold, the room left in an account is one too.
+
+An account is named by its ids and its era, which is null unless something other than a call has set its balance.
 """
 
 from decimal import Decimal
@@ -22,8 +24,9 @@ TRANSFER, ENROLL = "transfer", "enroll"
 BALANCE = DecimalType(20, 2)
 # Why a call is refused when its first, second, third or fourth leg is not covered.
 _SHORTFALLS = ["low_balance", "no_seat", "already_enrolled", "balance_limit"]
-_LARGEST_BALANCE = Decimal(10**MONEY.precision - 1).scaleb(-MONEY.scale)
+LARGEST_BALANCE = Decimal(10**MONEY.precision - 1).scaleb(-MONEY.scale)
 CALL_COLUMNS = ("call_id", "called_at", "service", "student_id", "other_student_id", "course_id")
+_PAYER, _PAYEE = ["student_id", "era"], ["other_student_id", "other_era"]
 
 
 def _leg(kind: str, ids: list[str], opening: Column, delta: Column, needs_cover: bool | Column = True) -> Column:
@@ -35,33 +38,42 @@ def _leg(kind: str, ids: list[str], opening: Column, delta: Column, needs_cover:
     )
 
 
-def _room(student: str, balance: str, gain: Column, needs_cover: bool | Column) -> Column:
-    return _leg("room", [student], F.lit(_LARGEST_BALANCE) - F.col(balance), -gain, needs_cover)
+def _room(account: list[str], balance: str, gain: Column, needs_cover: bool | Column) -> Column:
+    return _leg("room", account, F.lit(LARGEST_BALANCE) - F.col(balance), -gain, needs_cover)
 
 
 def _proposal(calls: DataFrame, amount: Column, refusals: dict[str, Column], legs: list[Column]) -> DataFrame:
-    amount = amount.cast("decimal(12,2)").alias("amount")
-    return calls.select(*CALL_COLUMNS, amount, first_label(refusals).alias("refusal"), F.array(*legs).alias("legs"))
+    judged = [amount.cast("decimal(12,2)").alias("amount"), first_label(refusals).alias("refusal")]
+    return calls.select(*CALL_COLUMNS, "standing_balance", *judged, F.array(*legs).alias("legs"))
+
+
+def _in_first_era(calls: DataFrame, *eras: str) -> DataFrame:
+    return calls.withColumns(dict.fromkeys(eras, F.lit(None).cast("long")))
+
 
+def with_transfer_facts(calls: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Transfer calls with the ``balance`` and the ``other_balance``, and whether either student is known."""
+    balances = accounts.select("student_id", "balance")
+    calls = lookup(_in_first_era(calls, "era", "other_era"), balances, "student_id", "known_source")
+    return lookup(calls, balances.toDF("other_student_id", "other_balance"), "other_student_id", "known_target")
 
-def propose_transfers(calls: DataFrame, accounts: DataFrame, limited: bool) -> DataFrame:
-    """Transfer calls with their ``legs``, and a ``refusal`` if one is due whatever the balances are."""
-    balances, amount = accounts.select("student_id", "balance"), F.col("amount")
-    calls = lookup(calls, balances, "student_id", "known_source")
-    calls = lookup(calls, balances.toDF("other_student_id", "other_balance"), "other_student_id", "known_target")
+
+def propose_transfers(calls: DataFrame, limited: bool) -> DataFrame:
+    """Given their facts, transfer calls with their ``legs``, and a ``refusal`` if one is due whatever the balances.
+
+    A call with a ``standing_balance`` is known to be covered, and to leave its payer with that.
+    """
+    amount = F.col("amount")
     refusals = {
         "missing_input": F.col("student_id").isNull() | F.col("other_student_id").isNull() | amount.isNull(),
         "unknown_source": ~F.col("known_source"),
         "unknown_target": ~F.col("known_target"),
         "bad_amount": amount <= 0,
     }
-    debit = _leg("money", ["student_id"], F.col("balance"), -amount)
-    credit = _leg("money", ["other_student_id"], F.col("other_balance"), amount, needs_cover=False)
+    debit = _leg("money", _PAYER, F.col("balance"), -amount, needs_cover=F.col("standing_balance").isNull())
+    credit = _leg("money", _PAYEE, F.col("other_balance"), amount, needs_cover=False)
     to_another = F.col("student_id") != F.col("other_student_id")
-    rooms = [
-        _room("student_id", "balance", -amount, needs_cover=False),
-        _room("other_student_id", "other_balance", amount, needs_cover=to_another),
-    ]
+    rooms = [_room(_PAYER, "balance", -amount, needs_cover=False), _room(_PAYEE, "other_balance", amount, to_another)]
     return _proposal(calls, amount, refusals, [debit, credit, *(rooms if limited else [])])
 
 
@@ -71,7 +83,7 @@ def with_enrollment_facts(
     """Enrollment calls with the ``balance``, ``price`` and ``seats``, and whether they are ``enrolled``."""
     pair = ["student_id", "course_id"]
     existing = materialize(rows_matching(enrollments.select(pair), calls, pair).distinct())
-    calls = lookup(calls, existing, pair, "enrolled")
+    calls = lookup(_in_first_era(calls, "era", "place_era"), existing, pair, "enrolled")
     calls = lookup(calls, accounts.select("student_id", "balance"), "student_id", "known_student")
     return lookup(calls, courses.select("course_id", "price", "seats"), "course_id", "known_course")
 
@@ -86,15 +98,12 @@ def enrollment_refusals() -> dict[str, Column]:
     }
 
 
-def propose_enrollments(
-    calls: DataFrame, accounts: DataFrame, courses: DataFrame, enrollments: DataFrame, limited: bool
-) -> DataFrame:
-    """Enrollment calls with their ``legs``, and a ``refusal`` if one is due whatever the balances are."""
-    fee = _leg("money", ["student_id"], F.col("balance"), -F.col("price"))
+def propose_enrollments(calls: DataFrame, limited: bool) -> DataFrame:
+    """Given their facts, enrollment calls with their ``legs``, and a ``refusal`` if one is due whatever the balances."""
+    fee = _leg("money", _PAYER, F.col("balance"), -F.col("price"))
     seat = _leg("seats", ["course_id"], F.coalesce("seats", F.lit(0)), F.lit(-1))
-    place = _leg("place", ["student_id", "course_id"], F.when(F.col("enrolled"), 0).otherwise(1), F.lit(-1))
-    rooms = [_room("student_id", "balance", -F.col("price"), F.col("price") < 0)] if limited else []
-    calls = with_enrollment_facts(calls, accounts, courses, enrollments)
+    place = _leg("place", ["student_id", "course_id", "place_era"], F.when(F.col("enrolled"), 0).otherwise(1), F.lit(-1))
+    rooms = [_room(_PAYER, "balance", -F.col("price"), F.col("price") < 0)] if limited else []
     return _proposal(calls, F.col("price"), enrollment_refusals(), [fee, seat, place, *rooms])
 
 
@@ -118,10 +127,11 @@ def decide(proposals: DataFrame) -> DataFrame:
         after(1).alias("target_after"),
     )
     to_oneself = (F.col("service") == TRANSFER) & (F.col("student_id") == F.col("other_student_id"))
+    after_debit = F.coalesce("standing_balance", "after_debit")
     return proposals.join(outcomes, "call_id", "left").select(
         *CALL_COLUMNS,
         "amount",
         F.coalesce("refusal", F.get(F.lit(_SHORTFALLS), "short_leg"), F.lit("accepted")).alias("verdict"),
-        F.when(to_oneself, F.col("target_after")).otherwise(F.col("after_debit")).alias("balance_after"),
+        F.when(to_oneself, F.col("target_after")).otherwise(after_debit).alias("balance_after"),
         "target_after",
     )

@@ -6,20 +6,21 @@ from pyspark.sql import functions as F
 from campusworks.functions.dates import InstantLike, instant
 from campusworks.functions.labels import first_label
 from campusworks.operators.joins import union_all
+from campusworks.plans.audit.stored import BURSAR
 from campusworks.plans.exchange.imports import import_students
-from campusworks.plans.payments.books import journal, open_books, serve_calls
+from campusworks.plans.payments.books import Terms, journal, open_books, serve_calls
 from campusworks.plans.payments.rules import ENROLL, TRANSFER, enrollment_refusals, with_enrollment_facts
 from campusworks.plans.term import LATE_INTAKE
 from campusworks.sources.scratch import scratch_folder
 from campusworks.sources.store import Store
-from campusworks.sources.tables import read_calls, read_table, read_tables, stored_tables
+from campusworks.sources.tables import read_calls, read_table, read_tables
 
 
 def _serve(spark: SparkSession, data_dir: str, output_dir: str | None, service: str) -> DataFrame:
-    books = Store(spark, output_dir)
+    books, terms = Store(spark, output_dir), Terms([service])
     with books.release() as release:
-        open_books(release, data_dir, [service])
-        serve_calls(release, read_calls(spark, data_dir, service), data_dir, [service])
+        open_books(release, data_dir, terms)
+        serve_calls(release, read_calls(spark, data_dir, service), terms)
     return journal(books).where(F.col("service") == service)
 
 
@@ -44,21 +45,27 @@ def settle_enrollments(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 
 def post_payments(
-    spark: SparkSession, data_dir: str, *, output_dir: str, before: InstantLike | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str,
+    before: InstantLike | None = None,
+    run_time: InstantLike | None = None,
+    actor: str = BURSAR,
 ) -> DataFrame:
     """Serve the waiting transfers and enrollments against the stored records, and return every verdict so far.
 
     Balances go into ``students``, seats into ``courses`` and new rows into ``enrollments``, which start as
     copies of the data folder's. A call that would leave a balance too large for its column is refused as
     balance_limit. With ``before``, only the calls before that instant are served. Earlier verdicts stand.
+    Every record that a call touches gets an audit row, stamped ``run_time`` or else with the call's own time.
     """
-    services, records = (TRANSFER, ENROLL), Store(spark, output_dir)
-    calls = read_table(spark, data_dir, "service_calls").where(F.col("service").isin(*services))
+    terms, records = Terms(limited=True, run_time=run_time, actor=actor), Store(spark, output_dir)
+    calls = read_table(spark, data_dir, "service_calls").where(F.col("service").isin(*terms.services))
     calls = calls if before is None else calls.where(F.col("called_at") < instant(before))
     with records.release() as release:
-        stored_tables(release, data_dir, "students")
-        open_books(release, data_dir, services)
-        serve_calls(release, calls, data_dir, services)
+        open_books(release, data_dir, terms)
+        serve_calls(release, calls, terms)
     return journal(records).select("call_id", "service", "verdict")
 
 

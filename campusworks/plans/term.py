@@ -7,3 +7,10 @@ TERM_CLOSE = "2025-01-01"
 CENSUS_DAY = "2025-02-28"
 # When the students who joined during the term are entered.
 LATE_INTAKE = "2024-12-01"
+# The first and last days of the term's months, and of its weeks of teaching.
+REPORTING_PERIODS = (
+    ("2024-10-01", "2024-10-31"),
+    ("2024-11-01", "2024-11-30"),
+    ("2024-12-01", "2024-12-31"),
+    ("2024-10-05", "2024-12-30"),
+)

@@ -15,14 +15,23 @@ _PLACE = ["block", "line_no"]
 _COMMA_AND_CELL = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
 
-def stream_sheet_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the UTF-8 files in and below a folder, without a byte order mark, as they are delivered."""
-    lines = spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return lines.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF("path", "block", "line")
+def list_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``modified`` time and ``size`` of each file in and below a folder that is not empty."""
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return files.select("_metadata.file_path", "modificationTime", "length").toDF("path", "modified", "size")
+
+
+def sheet_lines(folder: str, files: DataFrame) -> DataFrame:
+    """The lines of some listed UTF-8 files, without a byte order mark. Files older than all of them are not opened."""
+    oldest = F.timestamp_micros(F.lit(files.agg(F.min(F.unix_micros("modified"))).first()[0]).cast("long"))
+    lines = files.sparkSession.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    placed = ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id(), "value"]
+    lines = lines.where(F.col("_metadata.file_modification_time") >= oldest).select(placed)
+    return materialize(lines.toDF("path", *_PLACE, "line").join(files, "path", "left_semi"))
 
 
 def sheet_rows(lines: DataFrame) -> DataFrame:
-    """From one batch of such lines, each row's ``path``, ``row_no`` (0 for the header) and ``cells``.
+    """From such lines, each row's ``path``, ``row_no`` (0 for the header) and ``cells``.
 
     Lines may end in LF or CRLF, and within quotes everything is kept as it is. ``cells`` is null for a row
     with a stray or unclosed quote.
@@ -34,9 +43,8 @@ def sheet_rows(lines: DataFrame) -> DataFrame:
         rows = scan(rows, _PLACE, sums={"begun": begins})
         return rows.withColumn("row_no", F.col("begun") + begins - 1)
 
-    placed = materialize(lines.withColumn("line_no", F.monotonically_increasing_id()))
     in_order = F.sort_array(F.collect_list(F.struct(*_PLACE, "line")))["line"]
-    rows = Groups(placed, ["path"]).apply(placed, number).groupBy("path", "row_no")
+    rows = Groups(lines, ["path"]).apply(lines, number).groupBy("path", "row_no")
     text = F.concat(F.lit(","), F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", ""))
     return rows.agg(text.alias("text")).select("path", "row_no", _cells(F.col("text")).alias("cells"))
 

@@ -4,15 +4,13 @@ A table is the Parquet file or folder ``<data_dir>/<name>.parquet``, unless a jo
 version of it to the same folder. Giving jobs their data folder as ``output_dir`` thus chains them.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusworks.sources.filesystem import Folder
 from campusworks.sources.formats import read_files
 from campusworks.sources.schemas import SCHEMAS
-from campusworks.sources.store import Release, Store
+from campusworks.sources.store import Release, Snapshot, Store
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,28 +49,11 @@ def stored_tables(release: Release, data_dir: str, *names: str) -> list[DataFram
     return [release.read(name) for name in names]
 
 
+def current_tables(store: Snapshot, data_dir: str, *names: str) -> list[DataFrame]:
+    """Tables as jobs have left them in a store, or as the data folder has them if no job has."""
+    return [store.read(name) if name in store else read_table(store.spark, data_dir, name) for name in names]
+
+
 def read_calls(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
     """The calls that wait for one service."""
     return read_table(spark, data_dir, "service_calls").where(F.col("service") == service)
-
-
-def publish_changes(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    tables: Mapping[str, DataFrame],
-    trails: Mapping[str, DataFrame],
-) -> Store:
-    """Publish changed tables together with the trails that record the changes, and return the store.
-
-    Published into the data folder, each run builds on the last, so the trails grow. Anywhere else each
-    run starts from the same input, so it replaces them along with the tables.
-    """
-    store = Store(spark, output_dir)
-    with store.release() as release:
-        write_trail = release.append if store.lies_in(data_dir) else release.replace
-        for name, rows in tables.items():
-            release.replace(name, rows)
-        for name, rows in trails.items():
-            write_trail(name, rows)
-    return store

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusworks.plans.payments.books import open_books, serve_calls
-from campusworks.plans.payments.rules import CALL_COLUMNS, ENROLL, TRANSFER
+from campusworks.plans.payments.books import Terms, open_books, serve_calls
+from campusworks.plans.payments.rules import CALL_COLUMNS
 from campusworks.sources.store import Store
 from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_in_time_order
 
@@ -17,19 +17,17 @@ def stream_account_settlement(
     """Settle transfers and enrollment calls against the same balances, and return every student's account.
 
     Each batch is served in order of time, and publishes balances, seats, enrollments and verdicts
-    together. When a call comes late, those that overtook it are taken back and served again after it,
-    so the books never depend on batching. ``wait_hours`` holds calls back for earlier ones to arrive,
-    which makes such corrections rarer.
+    together. When a call comes late, the calls that it can reach through accounts and seats are taken back
+    and served again after it, so the books never depend on batching. ``wait_hours`` holds calls back for
+    earlier ones to arrive, which makes such corrections rarer.
     """
-    services = (TRANSFER, ENROLL)
-    books = Store(spark, output_dir)
+    books, terms = Store(spark, output_dir), Terms(rewind=True)
     with books.release() as release:
-        open_books(release, data_dir, services)
+        open_books(release, data_dir, terms)
     calls = (
         read_feed(spark, data_dir, "service_calls", pace)
-        .where(F.col("service").isin(*services))
+        .where(F.col("service").isin(*terms.services))
         .select(*CALL_COLUMNS, "amount")
     )
-    serve = partial(serve_calls, data_dir=data_dir, services=services, rewind=True)
-    stream_in_time_order(calls, "called_at", wait_hours, books, "calls", serve, pace)
+    stream_in_time_order(calls, "called_at", wait_hours, books, "calls", partial(serve_calls, terms=terms), pace)
     return books.read("accounts")

@@ -62,7 +62,7 @@ def test_student_import_keeps_other_columns_and_reports_its_counts(spark, data_d
     stored = store.read("students").select("student_id", "first_name", "birthday", "balance", "geom", "modified_at")
     amount = Decimal("1.01")
     assert_rows(stored, [(5, "Eva", None, amount, spot(1, 2), None), (6, "Eva", None, amount, None, NEW_YEAR)])
-    assert_rows(store.read("student_import_counts"), [(2, 1)])
+    assert_rows(store.read("student_import_counts"), [(2, 1, 0)])
     assert_rows(store.read("rejected_student_rows").select("row_id", "reason"), [(3, "bad_balance")])
 
 
@@ -128,4 +128,21 @@ def test_a_retry_imports_nothing_again(spark, data_dir, output_dir):
     for job in (import_students, import_courses) * 2:
         job(spark, data_dir, output_dir=output_dir)
     store = Store(spark, output_dir)
-    assert [store.read(name).count() for name in ("students", "courses", "maintenance_audit")] == [1, 1, 1]
+    assert [store.read(name).count() for name in ("students", "courses", "maintenance_audit")] == [1, 1, 2]
+    assert_rows(store.read("student_import_counts").union(store.read("course_import_counts")), [(0, 0, 1)] * 2)
+
+
+def test_refused_sheets_can_be_sent_again_under_their_id_as_new_rows(spark, data_dir, output_dir):
+    deliver(data_dir, students=[], courses=[])
+    faulty = [STUDENT_ROW | {"balance": "much"}, COURSE_ROW, COURSE_ROW | {"seats": "many"}]
+    for first_id, sheets in ((1, faulty), (4, [STUDENT_ROW, COURSE_ROW, COURSE_ROW])):
+        deliver(data_dir, upload_rows=[row | {"row_id": row_id} for row_id, row in enumerate(sheets, first_id)])
+        students, courses = (job(spark, data_dir, output_dir=output_dir) for job in (import_students, import_courses))
+    assert_rows(students.select("outcome"), [("inserted",)])
+    assert_rows(courses.select("row_id", "outcome"), [(2, "rolled_back"), (3, "bad"), (5, "loaded"), (6, "loaded")])
+
+
+def test_a_course_sheet_corrected_in_place_loads_only_once_it_is_whole(spark, tmp_path, output_dir):
+    for attempt, (seats, loaded) in enumerate([(("x", "y"), 0), (("1", "y"), 0), (("1", "2"), 2)]):
+        folder = deliver(tmp_path / str(attempt), courses=[], upload_rows=[COURSE_ROW | {"seats": n} for n in seats])
+        assert import_courses(spark, folder, output_dir=output_dir).where("outcome = 'loaded'").count() == loaded

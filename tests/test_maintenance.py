@@ -80,11 +80,11 @@ def test_bulk_statements_publish_the_table_and_their_row_counts(spark, data_dir,
     assert_rows(store.read("statement_row_counts"), [(2, 1)])
 
 
-def test_a_trail_grows_in_the_data_folder_and_is_replaced_elsewhere(spark, data_dir, output_dir):
+def test_a_trail_grows_with_each_run_in_any_folder(spark, data_dir, output_dir):
     deliver(data_dir, enrollments=enrolled((1, 1), grade=5))
     for folder in (output_dir, output_dir, data_dir, data_dir):
         bulk_statement_audit(spark, data_dir, output_dir=folder)
-    assert [Store(spark, folder).read("statement_audit").count() for folder in (output_dir, data_dir)] == [1, 2]
+    assert [Store(spark, folder).read("statement_audit").count() for folder in (output_dir, data_dir)] == [2, 2]
 
 
 def test_the_life_cycle_moves_the_mean_and_audits_every_row(spark, data_dir, output_dir):

@@ -22,7 +22,7 @@ def put(tmp_path):
 
     def put_sheet(kind, name, text):
         folder = tmp_path / kind
-        folder.mkdir(exist_ok=True)
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(text.encode())
         folders[kind] = str(folder)
         return folders
@@ -73,3 +73,14 @@ def test_one_large_sheet_is_shared_among_tasks(spark, task_rows, data_dir, put):
     with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
         loaded = load_sheets(spark, data_dir, folders=put("courses", "1.csv", text.getvalue()))
     assert_rows(loaded.select("row_no", "course_name"), enumerate(cells, 1))
+
+
+def test_files_of_one_name_and_an_overwritten_file_all_load_but_a_touched_one_does_not(spark, data_dir, put):
+    deliver(data_dir, courses=[])
+    for sheets in ({"north": "Arpa", "east": "Baile"}, {"south": "Canto", "north": "Drama", "east": "Baile"}):
+        for place, course in sheets.items():
+            folders = put("courses", f"{place}/1.csv", f"seats,course_name,price\n8,{course},\n")
+        loaded = load_sheets(spark, data_dir, folders=folders, output_dir=data_dir)
+        courses = import_courses(spark, data_dir, output_dir=data_dir)
+    assert loaded.select("upload_id", "row_no").distinct().count() == 4
+    assert_rows(courses.select("course_name"), zip(["Arpa", "Baile", "Canto", "Drama"]))
