@@ -10,13 +10,25 @@ from campusworks.plans.enrollment import assignment, courses, students, teachers
 from campusworks.plans.exchange import adhoc, bulk_load, exports, imports, sheets
 from campusworks.plans.logs import request_log, traffic
 from campusworks.plans.logs import search as log_search
-from campusworks.plans.maintenance import cascades, checks, routine, staffing, statements, student_changes
+from campusworks.plans.maintenance import activity, cascades, checks, routine, staffing, statements, student_changes
 from campusworks.plans.maps import distances, locations, roads, routes
 from campusworks.plans.payments import settlement
 from campusworks.plans.records import catalog, notes, overview, search
 from campusworks.plans.reports import dashboard, grades, revenue, sales_summary
 from campusworks.plans.staff import documents, payroll
-from campusworks.streaming import accounts, checkins, employees, enrollments, requests, sales, sessions
+from campusworks.streaming import (
+    accounts,
+    checkins,
+    employees,
+    enrollments,
+    profiles,
+    records,
+    requests,
+    sales,
+    sessions,
+    warehouse,
+)
+from campusworks.streaming import activity as live_activity
 from campusworks.streaming import grades as live_grades
 
 Job = Callable[..., DataFrame]
@@ -87,6 +99,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         traffic.log_trend_report,
         traffic.slow_users,
         traffic.user_activity_estimates,
+        live_activity.activity_in_periods,
     ),
     "Audit": (
         trails.search_audit_trails,
@@ -113,6 +126,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         cascades.restrict_teacher_deletes,
         cascades.cascade_student_renumbering,
         routine.audit_record_maintenance,
+        activity.track_record_activity,
     ),
     "Payments": (
         settlement.screen_enrollment_calls,
@@ -131,21 +145,27 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         roads.load_way_geometry,
         roads.build_road_topology,
         roads.snap_students_to_network,
+        routes.build_route_overlay,
         routes.plan_routes,
         routes.route_steps,
+        routes.way_traffic,
     ),
     "Streams": (
         requests.ingest_request_logs,
         requests.ingest_logs_through_outages,
+        profiles.enrich_requests_as_of,
         requests.route_auth_events,
         requests.stream_daily_requests,
+        live_activity.stream_activity_summary,
         sessions.stream_session_states,
         employees.build_employee_index,
         checkins.ingest_checkin_points,
         enrollments.stream_enrollment_audit,
         live_grades.stream_grade_summary,
         accounts.stream_account_settlement,
+        records.stream_school_records,
         sales.stream_shop_sales,
+        warehouse.load_sales_warehouse,
     ),
 }
 

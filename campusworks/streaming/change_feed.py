@@ -23,13 +23,15 @@ def changes_of(log: DataFrame, entity: str, key: Sequence[str], values: Sequence
     return own.select("change_id", "op", "stamp", "actor", *key, *values)
 
 
-def replay_batch(release: Release, name: str, batch: DataFrame, key: list[str], updatable: Sequence[str]) -> Replay:
+def replay_batch(
+    release: Release, name: str, table: DataFrame, batch: DataFrame, key: list[str], updatable: Sequence[str]
+) -> Replay:
     """Replay a batch of changes to the stored table ``name``, and note them in ``<name>_journal``.
 
-    The outcome also covers the earlier changes that had to be applied ``again``, and supersedes theirs.
+    ``table`` has at least its rows with the batch's keys. The outcome also covers the earlier changes that had to be
+    applied ``again``, and supersedes theirs.
     """
-    journal, table = f"{name}_journal", release.read(name)
-    changes = batch.distinct().withColumn("again", F.lit(False))
+    journal, changes = f"{name}_journal", batch.distinct().withColumn("again", F.lit(False))
     if journal in release:
         since = F.lit(batch.agg(F.min(F.unix_micros("stamp"))).first()[0]).cast("long")
         recent = release.read(journal).where(F.col("stamp") >= F.timestamp_micros(since))

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from campusworks.functions.labels import first_label
 from campusworks.operators.changelog import INSERT
-from campusworks.operators.joins import lookup, rows_matching
+from campusworks.operators.joins import among_keys, lookup, rows_matching
 from campusworks.operators.mutations import with_serial_ids
+from campusworks.plans.bookkeeping import not_yet_judged, note_ids, noted_ids
+from campusworks.sources.scratch import materialize
 from campusworks.sources.store import Release, Store
-from campusworks.sources.tables import read_tables
+from campusworks.sources.tables import current_tables, stored_tables
 from campusworks.streaming.change_feed import changes_of, replay_batch, revise
 from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_to_store
 
@@ -22,17 +24,23 @@ def stream_enrollment_audit(
 
     Changes apply in the order of their stamps, however late they arrive; the trail is corrected if a late
     one alters what later ones did. Inserts of an existing enrollment, or for an unknown student or
-    course, go to ``refused_enrollments``.
+    course, go to ``refused_enrollments``. When the stream first starts, the table is stored in the order of its key,
+    so that a small batch reads only a few pages of it.
     """
-    enrollments, students, courses = read_tables(spark, data_dir, "enrollments", "students", "courses")
     feed = changes_of(read_feed(spark, data_dir, "record_changes", pace), "enrollment", _KEY, ["grade"])
 
     def apply_batch(release: Release, changes: DataFrame) -> None:
-        _apply(release, _with_reason(changes, students, courses))
+        changes = materialize(not_yet_judged(release, changes, "change_id"))
+        of_students, of_courses = (among_keys(changes, name) for name in _KEY)
+        students, courses = current_tables(release, data_dir, "students", "courses")
+        changes = _with_reason(changes, students.where(of_students), courses.where(of_courses))
+        _apply(release, release.read("enrollments").where(of_students), changes)
 
     store = Store(spark, output_dir)
     with store.release() as release:
-        release.seed("enrollments", enrollments)
+        [enrollments] = stored_tables(release, data_dir, "enrollments")
+        release.seed("enrollments", enrollments.orderBy(_KEY), replace="enrollment_audit" not in release)
+        note_ids(release, enrollments=enrollments)
         release.create("enrollment_audit", feed.schema)
     stream_to_store(feed, store, "enrollment_changes", apply_batch, pace)
     return store.read("enrollment_audit")
@@ -47,10 +55,10 @@ def _with_reason(changes: DataFrame, students: DataFrame, courses: DataFrame) ->
     return checked.withColumn("op", F.when(F.col("reason").isNull(), F.col("op")))
 
 
-def _apply(release: Release, changes: DataFrame) -> None:
-    stored, logged = release.read("enrollments"), changes.drop("reason").columns
-    changes = changes.withColumn("modified_at", F.col("stamp"))
-    replay = replay_batch(release, "enrollments", changes, _KEY, updatable=["grade", "modified_at"])
+def _apply(release: Release, enrollments: DataFrame, changes: DataFrame) -> None:
+    logged, changes = changes.drop("reason").columns, materialize(changes.withColumn("modified_at", F.col("stamp")))
+    stored = materialize(rows_matching(enrollments, changes, _KEY).select(enrollments.columns))
+    replay = replay_batch(release, "enrollments", stored, changes, _KEY, updatable=["grade", "modified_at"])
 
     void = ~F.col("effective")
     revise(release, "enrollment_audit", replay.changes.select(*logged, "again", void.alias("deleted")))
@@ -63,5 +71,6 @@ def _apply(release: Release, changes: DataFrame) -> None:
     final = replay.touched_rows().join(given, _KEY, "left")
     final = final.withColumn("enrollment_id", F.coalesce("enrollment_id", "given")).drop("given")
     needs_id = F.col("enrollment_id").isNull() & ~F.col("deleted")
-    added = with_serial_ids(final.where(needs_id), "enrollment_id", _KEY, stored)
+    added = with_serial_ids(final.where(needs_id), "enrollment_id", _KEY, noted_ids(release, "enrollments"))
+    note_ids(release, enrollments=added)
     release.merge("enrollments", final.where(~needs_id).unionByName(added), _KEY)

@@ -1,7 +1,8 @@
 """The marks and each student's grade summary, kept current from the change log.
 
 The stored summary keeps its sums and counts. A batch takes away the old values of the marks that it
-touches and adds their new ones, so only those students are computed again.
+touches and adds their new ones, so only those students are computed again. Marks and summary are stored in the
+order of their keys, so a small batch reads only a few pages of either.
 """
 
 from functools import partial
@@ -10,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusworks.functions.grades import TOTALS, rounded_mean_grade, summed_totals
+from campusworks.operators.joins import among_keys, rows_matching
 from campusworks.plans.reports.grades import enrollment_totals, student_totals
 from campusworks.sources.schemas import GRADE
 from campusworks.sources.scratch import materialize
 from campusworks.sources.store import Release, Store
-from campusworks.sources.tables import read_tables, stored_tables
+from campusworks.sources.tables import current_tables, stored_tables
 from campusworks.streaming.change_feed import changes_of, replay_batch
 from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_to_store
 
@@ -29,17 +31,18 @@ def stream_grade_summary(
 
     Changes apply to the stored ``evaluations`` in the order of their stamps, however late they arrive.
     """
-    enrollments, students = read_tables(spark, data_dir, "enrollments", "students")
-    students = students.select("student_id")
     store = Store(spark, output_dir)
+    enrollments, students = current_tables(store, data_dir, "enrollments", "students")
+    students = students.select("student_id")
     with store.release() as release:
         [evaluations] = stored_tables(release, data_dir, "evaluations")
         # The log can carry wider grades than the delivered table, so the stored one is widened to match.
         widened = evaluations.withColumn("grade", F.col("grade").cast(GRADE))
-        release.seed("evaluations", widened, replace=widened.dtypes != evaluations.dtypes)
+        is_unprepared = SUMMARY_TABLE not in release or widened.dtypes != evaluations.dtypes
+        release.seed("evaluations", widened.orderBy(_KEY), replace=is_unprepared)
         # Enrollments and students may have changed since the last run, so each run starts from a full count.
         totals = student_totals(enrollment_totals(evaluations), enrollments).join(students, "student_id")
-        release.replace(SUMMARY_TABLE, totals.select("*", rounded_mean_grade()))
+        release.replace(SUMMARY_TABLE, totals.select("*", rounded_mean_grade()).orderBy("student_id"))
 
     log = read_feed(spark, data_dir, "record_changes", pace)
     feed = changes_of(log, "evaluation", _KEY, ["enrollment_id", "grade"])
@@ -48,16 +51,19 @@ def stream_grade_summary(
 
 
 def _apply(enrollments: DataFrame, students: DataFrame, release: Release, changes: DataFrame) -> None:
-    marks = release.read("evaluations")
-    final = replay_batch(release, "evaluations", changes, _KEY, updatable=["grade"]).touched_rows()
+    changes, marks = materialize(changes), release.read("evaluations")
+    marks = materialize(rows_matching(marks.where(among_keys(changes, "evaluation_id")), changes, _KEY))
+    final = replay_batch(release, "evaluations", marks, changes, _KEY, updatable=["grade"]).touched_rows()
     release.merge("evaluations", final, _KEY)
 
     added = enrollment_totals(final.where(~F.col("deleted")))
     withdrawn = enrollment_totals(marks.join(final, _KEY, "left_semi"))
     signed = materialize(added.unionByName(withdrawn.withColumns({name: -F.col(name) for name in TOTALS})))
-    differences = materialize(student_totals(signed, enrollments))
+    differences = materialize(student_totals(signed, enrollments.where(among_keys(signed, "enrollment_id"))))
 
-    before = release.read(SUMMARY_TABLE).join(differences, "student_id", "left_semi").select(differences.columns)
+    concerned = among_keys(differences, "student_id")
+    summary, students = release.read(SUMMARY_TABLE).where(concerned), students.where(concerned)
+    before = summary.join(differences, "student_id", "left_semi").select(differences.columns)
     after = before.unionByName(differences.join(students, "student_id")).groupBy("student_id").agg(*summed_totals())
     rows = after.select("*", rounded_mean_grade(), (F.col("row_count") == 0).alias("deleted"))
     release.merge(SUMMARY_TABLE, rows, ["student_id"])

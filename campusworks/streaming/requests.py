@@ -1,13 +1,25 @@
 """Streams over the raw web requests. None has a watermark: a row counts however late it arrives."""
 
 import logging
+import uuid
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusworks.plans.logs.request_log import LOG_FOLDER, enrich_with_users, normalize_requests, request_time
+from campusworks.plans.logs.request_log import (
+    LOG_FOLDER,
+    STORED_LOG,
+    enrich_with_users,
+    normalize_requests,
+    read_stored_log,
+    request_time,
+)
+from campusworks.sources.filesystem import Folder
+from campusworks.sources.formats import empty_table
+from campusworks.sources.scratch import scratch_folder, scratch_scope
 from campusworks.sources.store import Release, Store
 from campusworks.sources.tables import read_table
 from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, run_stream, stream_to_files, stream_to_store
@@ -22,11 +34,38 @@ def ingest_request_logs(
 ) -> DataFrame:
     """Stream raw requests into the stored request log, normalized and with each user's record.
 
-    The log is partitioned by day. Returns all of it.
+    Each batch is given the students as they are when it runs, so one who is added while the stream runs is found from
+    the next batch on. The log is partitioned by day. Returns all of it.
     """
-    requests = read_feed(spark, data_dir, "web_requests", pace)
-    log = enrich_with_users(normalize_requests(requests), read_table(spark, data_dir, "students"))
-    return stream_to_files(log, output_dir, LOG_FOLDER, "log_date", pace).drop("log_date")
+
+    def enrich(batch: DataFrame) -> DataFrame:
+        return enrich_with_users(batch, read_table(spark, data_dir, "students"))
+
+    requests = normalize_requests(read_feed(spark, data_dir, "web_requests", pace))
+    output_dir = output_dir or scratch_folder(spark, "stream")
+    return stream_to_log(requests, output_dir, LOG_FOLDER, enrich, pace).drop("log_date")
+
+
+def stream_to_log(
+    requests: DataFrame, output_dir: str, name: str, enrich: Callable[[DataFrame], DataFrame], pace: Pace
+) -> DataFrame:
+    """Append each enriched batch to the log ``<output_dir>/<name>``, and return that log.
+
+    A batch is written under a hidden name and then renamed. One that Spark replays is there already and stays as it
+    is, whatever has become of its users since.
+    """
+    spark = requests.sparkSession
+    log = Folder(spark, f"{output_dir}/{name}")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        published, draft = f"batch={batch_id}", f"_draft-{uuid.uuid4().hex}"
+        if published not in log:
+            with scratch_scope(spark):
+                enrich(batch).write.partitionBy("log_date").parquet(f"{log.location}/{draft}")
+            log.rename(draft, published)
+
+    run_stream(requests.writeStream.foreachBatch(append), output_dir, name, pace)
+    return read_stored_log(spark, log.location) if "batch=0" in log else empty_table(spark, STORED_LOG)
 
 
 def route_auth_events(

@@ -1,22 +1,36 @@
-"""Which sessions are open: a login opens one, a logout closes it, and it expires after a day."""
+"""Which sessions are open: a login opens one, a logout closes it, and it expires after a day.
 
+The stream holds one small state for each session that is open, with a timer on the requests' own clock. A session
+leaves that state when it is closed or its timer runs out. Its history lies in the stored table, which a late event
+can still correct.
+"""
+
+from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from campusworks.functions.dates import InstantLike, as_instant, instant
 from campusworks.functions.labels import first_label
-from campusworks.operators.joins import rows_matching
+from campusworks.operators.joins import among_keys, rows_matching
 from campusworks.plans.logs.request_log import request_time
+from campusworks.session import ship_with_tasks
+from campusworks.sources.schemas import ID, TEXT, record
 from campusworks.sources.scratch import materialize
 from campusworks.sources.store import Release, Store
 from campusworks.streaming.runner import CATCH_UP, Pace, read_feed, stream_to_store
 
+ship_with_tasks(__name__)
+
 SESSION_LIFETIME = timedelta(hours=24)
 
 _KEY = ["student_id", "session_id"]
-_EVENTS = ("login", "logout")
+# An expiry bears the time and the request of the login that has run out.
+_EVENTS = _LOGIN, _LOGOUT, _EXPIRY = "login", "logout", "expiry"
+_EVENT = record(student_id=ID, session_id=TEXT, micros=ID, request_id=ID, event=TEXT)
 
 
 def session_states(sessions: DataFrame, as_of: InstantLike) -> DataFrame:
@@ -42,34 +56,71 @@ def stream_session_states(
 ) -> DataFrame:
     """Keep the stored sessions current from logins and logouts, and return their states.
 
-    ``sessions`` holds each session's latest login and logout, so events may arrive in any order. The states
-    are those at ``as_of``, by default the end of the run. It has no effect on what is stored: every event is
-    kept in ``session_events``, from which sessions that went on after that instant are worked out again.
+    ``sessions`` holds each session's latest login and logout, so events may arrive in any order, and its
+    ``session_state`` by the clock of the requests so far: an expiry is published as soon as any request shows that
+    a day has passed.
+
+    The states returned are those at ``as_of``, by default the end of the run. It has no effect on what is stored:
+    every event is kept in ``session_events``, from which sessions that went on after that instant are worked out again.
     """
-    turn = F.struct(request_time().alias("ts"), "request_id")
-    events = (
-        read_feed(spark, data_dir, "web_requests", pace)
-        .where(F.col("auth_event").isin(*_EVENTS))
-        .dropna(subset=_KEY)
-        .select(*_KEY, *[F.when(F.col("auth_event") == name, turn).alias(name) for name in _EVENTS])
-    )
+    events = _with_expiries(read_feed(spark, data_dir, "web_requests", pace))
+    turn = F.struct(F.timestamp_micros("micros").alias("ts"), "request_id")
+    events = events.select(*_KEY, *[F.when(F.col("event") == name, turn).alias(name) for name in _EVENTS])
 
     def add_batch(release: Release, batch: DataFrame) -> None:
-        known = rows_matching(release.read("sessions"), batch, _KEY)
-        release.merge("sessions", _latest(batch.unionByName(known)), _KEY)
+        batch = materialize(batch)
+        if batch.isEmpty():
+            return
         release.append("session_events", batch)
+        known = rows_matching(release.read("sessions").where(among_keys(batch, "student_id")), batch, _KEY)
+        release.merge("sessions", _latest(batch.union(known.select(batch.columns))), _KEY)
 
     store = Store(spark, output_dir)
     with store.release() as release:
-        release.create("sessions", events.schema)
+        release.create("sessions", _latest(events).schema)
         release.create("session_events", events.schema)
     stream_to_store(events, store, "sessions", add_batch, pace)
     as_of = as_of or datetime.now(timezone.utc)
     return session_states(_sessions_at(store, as_of), as_of)
 
 
+def _with_expiries(requests: DataFrame) -> DataFrame:
+    """The logins and logouts among streaming requests, and an expiry for each login that is left open for a day.
+
+    Spark drops rows that are behind the watermark. Every request therefore moves the clock as a row of its own, and
+    the events themselves carry no clock, so none is ever late.
+    """
+    is_event = F.col("auth_event").isin(_LOGIN, _LOGOUT) & F.col("student_id").isNotNull() & F.col("session_id").isNotNull()
+    columns = [*_KEY, F.unix_micros(request_time()).alias("micros"), "request_id", F.col("auth_event").alias("event")]
+    tick = F.least(request_time(), "arrived_at")
+    clock = F.explode(F.when(is_event, F.array(tick, F.lit(None))).otherwise(F.array(tick))).alias("clock")
+    timed = requests.select(*columns, clock).withWatermark("clock", "0 seconds").where(F.col("clock").isNull())
+    expiries = timed.groupBy(_KEY).applyInPandasWithState(
+        _watch_session, _EVENT, "micros long, request_id long", "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return requests.where(is_event).select(columns).union(expiries)
+
+
+def _watch_session(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    latest = [(*state.get, _LOGIN)] if state.exists else []
+    for frame in () if state.hasTimedOut else frames:
+        latest.append(max(zip(frame["micros"], frame["request_id"], frame["event"])))
+    micros, request_id, event = max(latest)
+    expiry_ms = -(-micros // 1000) + SESSION_LIFETIME // timedelta(milliseconds=1)
+    if event == _LOGIN and expiry_ms > state.getCurrentWatermarkMs():
+        state.update((micros, request_id))
+        state.setTimeoutTimestamp(expiry_ms)
+        return
+    state.remove()
+    if event == _LOGIN:
+        yield pd.DataFrame([(*key, micros, request_id, _EXPIRY)], columns=_EVENT.names)
+
+
 def _latest(events: DataFrame) -> DataFrame:
-    return events.groupBy(_KEY).agg(*[F.max(name).alias(name) for name in _EVENTS])
+    login = F.col("login")
+    endings = {"closed": login.isNull() | (F.col("logout") > login), "expired": F.col("expiry") >= login}
+    sessions = events.groupBy(_KEY).agg(*[F.max(name).alias(name) for name in _EVENTS])
+    return sessions.withColumn("session_state", first_label(endings, otherwise="open"))
 
 
 def _sessions_at(store: Store, as_of: InstantLike) -> DataFrame:

@@ -19,6 +19,8 @@ def spark():
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.codegen.fallback": "false",
         "spark.driver.memory": "4g",
+        # Thousands of tiny queries cost the optimising compiler more time than it can save them.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("campusworks-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -276,5 +276,8 @@ def _sales_changes(deal: Dealer) -> list[dict]:
     amounts = [None, Decimal("-0.01"), Decimal("9999999999.99")]
     measures = {"amount_sold": amounts, "units_sold": [None, 2**31 - 1], "amount_cost": amounts}
     images = deal.rows(12, time_key=[None, 1, 2], **measures)
+    days = [20240229, 20240229, 20241231, 15821010, 20230229, 2024011, 202401011, -20240101]
+    images += deal.rows(24, time_key=days, **{name: values[1:] for name, values in measures.items()})
     sides = dict.fromkeys(["before_image", "after_image"], [None, None, *images])
-    return deal.feed("sale_change_id", 120, changed_at=MOMENTS, op="IUDx", sale_id=range(30), **sides)
+    keys = dict.fromkeys(["product_key", "store_key"], [None, *IDS])
+    return deal.feed("sale_change_id", 400, changed_at=MOMENTS, op="IIUUUDx", sale_id=range(60), **keys, **sides)

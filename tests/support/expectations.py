@@ -4,19 +4,23 @@ import hashlib
 import itertools
 import json
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
+from operator import itemgetter
 from urllib.parse import parse_qsl
 
 import pytest
 from pyspark.sql import DataFrame
 
 from campusworks.plain_sql import statements
+from campusworks.plans.term import REPORTING_PERIODS
 from tests.support import serial
-from tests.support.brute_maps import Roads, coordinates, geodesic, is_valid, pairs_within, wkt_points
+from tests.support.brute_maps import Roads, best_paths, coordinates, geodesic, is_valid, pairs_within, wkt_points
 from tests.support.compare import assert_matches_sql, assert_rows, rows, run_sql
 from tests.support.data import by_id, load, spot
+from tests.support.school import School
 
 Check = Callable[[DataFrame, str], None]
 CHECKS: dict[str, Check] = {}
@@ -88,6 +92,78 @@ def apply_teacher_and_course_changes(result, data_dir):
     assert_rows(result, serial.staffing_verdicts(data_dir))
 
 
+@check
+def stream_school_records(result, data_dir):
+    assert_rows(result, School(data_dir).roll_call())
+
+
+@check
+def track_record_activity(result, data_dir):
+    stamps = [datetime(2025, 1, 1, hour, tzinfo=timezone.utc) for hour in range(4)]
+    bank, touches = serial.Bank(data_dir, ["transfer", "enroll"], before=serial.EVER, limit=10**8), defaultdict(list)
+    newest = max(bank.courses, default=None)
+    bank.courses.pop(newest, None)
+    bank.enrolled = {pair for pair in bank.enrolled if pair[1] != newest}
+    for row in run_sql(statements()["import_courses"], data_dir).to_pylist():
+        if row["outcome"] == "loaded":
+            bank.courses[row["course_id"]] = row | {"geom": None}
+            touches["course", row["course_id"]].append(stamps[1])
+
+    bank.serve(bank.waiting)
+    calls = by_id(data_dir, "service_calls")
+    for call in (calls[call_id] for call_id, verdict, *_ in bank.verdicts if verdict == "accepted"):
+        target = ("course", call["course_id"]) if call["service"] == "enroll" else ("student", call["other_student_id"])
+        for record in {("student", call["student_id"]), target}:
+            touches[record].append(stamps[2])
+
+    records = {"student": by_id(data_dir, "students"), "teacher": by_id(data_dir, "teachers"), "course": bank.courses}
+    for call in sorted(load(data_dir, "service_calls", service="locate"), key=itemgetter("called_at", "call_id")):
+        kind = "student" if call["subject_kind"] is None else call["subject_kind"]
+        if kind in records and call[f"{kind}_id"] in records[kind] and None not in (call["lon"], call["lat"]):
+            records[kind][call[f"{kind}_id"]]["geom"] = spot(call["lon"], call["lat"])
+            touches[kind, call[f"{kind}_id"]].append(stamps[3])
+
+    def shown(kind, key, row):
+        balance, own = bank.balance[key] if kind == "student" else None, touches[kind, key]
+        place = (row["geom"] or spot(None, None)).values()
+        return f"{kind}s", key, balance, row.get("seats"), *place, len(own), max(own, default=None)
+
+    assert_rows(result, [shown(kind, *record) for kind, table in records.items() for record in table.items()])
+
+
+def _logged_requests(data_dir):
+    for request in load(data_dir, "web_requests"):
+        if not request["url_path"].startswith("/static/"):
+            users = (request["student_id"], request["header_user"], "anonimo")
+            user = next(str(user) for user in users if user is not None)
+            yield request["event_time"] or request["arrived_at"], request["request_id"], user, request["url_path"]
+
+
+@check
+def enrich_requests_as_of(result, data_dir):
+    school, expected = School(data_dir, kinds=["student"], until=serial.EVER), []
+    for ts, request_id, user, _ in sorted(_logged_requests(data_dir)):
+        school.advance(ts)
+        student = re.fullmatch(r"0|-?[1-9][0-9]*", user) and school.records["student"].get(int(user))
+        if student:
+            shown = f"{student['first_name']} {student['last_name']}", student["street_address"], student["balance"], None
+        else:
+            shown = None, None, None, None if user == "anonimo" else "Usuario no encontrado"
+        expected.append((request_id, ts, user, *shown))
+    assert_rows(result, expected)
+
+
+@check
+def stream_activity_summary(result, data_dir):
+    periods, paths = [tuple(map(date.fromisoformat, period)) for period in REPORTING_PERIODS], defaultdict(list)
+    for (ts, _, user, path), (first, last) in itertools.product(_logged_requests(data_dir), periods):
+        if user != "anonimo" and first <= ts.date() <= last:
+            paths[first, last, user].append(path)
+    assert_rows(result.drop("distinct_paths"), [(*key, len(own)) for key, own in paths.items()])
+    for *key, _, estimate in rows(result):
+        assert 1 <= estimate == pytest.approx(len(set(paths[tuple(key)])), rel=0.05)
+
+
 @check
 def apply_student_changes(result, data_dir):
     assert_rows(result, serial.changed_students(data_dir))
@@ -211,6 +287,27 @@ def route_steps(result, data_dir):
     assert sorted((*row[:-1], coordinates(row[-1], "LineString")) for row in rows(result)) == expected
 
 
+@check
+def build_route_overlay(result, data_dir):
+    shortcuts, edges = rows(result), Roads(data_dir).edges()
+    links = [(number, low, high, cost) for number, (_, low, high, cost, _) in enumerate(shortcuts)]
+    gates = {gate for _, low, high, _ in links for gate in (low, high)}
+
+    def gate_distances(network, origin):
+        paths = best_paths(network, origin).items()
+        return {vertex: sum(step[2] for step in steps) for vertex, steps in paths if vertex in gates}
+
+    assert bool(gates) == (len(edges) > 1000)
+    assert all(gate_distances(links, gate) == gate_distances(edges, gate) for gate in gates)
+
+
+@check
+def way_traffic(result, data_dir):
+    paths = [tuple(steps) for steps in Roads(data_dir).routes().values() if not isinstance(steps, str)]
+    calls, trips = (Counter(step[1] for steps in own for step in steps) for own in (paths, set(paths)))
+    assert_rows(result, [(way, count, trips[way]) for way, count in calls.items()])
+
+
 @check
 def nearby_places(result, data_dir):
     places, calls = by_id(data_dir, "places"), load(data_dir, "service_calls", service="nearby")

@@ -8,14 +8,14 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from tests.support.data import by_id, load
 
-_NEVER = datetime.max.replace(tzinfo=timezone.utc)
+EVER, NEVER = (limit.replace(tzinfo=timezone.utc) for limit in (datetime.min, datetime.max))
 
 
 class Bank:
     """Serves transfer and enrollment calls one after the other."""
 
     def __init__(
-        self, data_dir: str, services: Collection[str], before: datetime = _NEVER, limit: float = math.inf
+        self, data_dir: str, services: Collection[str], before: datetime = NEVER, limit: float = math.inf
     ) -> None:
         self.balance = {key: row["balance"] for key, row in by_id(data_dir, "students").items()}
         self.courses = by_id(data_dir, "courses")

@@ -37,6 +37,9 @@ FEEDS = {
     "stream_grade_summary": "record_changes",
     "stream_account_settlement": "service_calls",
     "stream_shop_sales": "sales_changes",
+    "load_sales_warehouse": "sales_changes",
+    "stream_activity_summary": "web_requests",
+    "enrich_requests_as_of": "web_requests",
 }
 
 
@@ -68,7 +71,7 @@ def test_batches_stops_and_crashes_do_not_change_the_result(spark, school, data_
     events = load(school, feed)
     random.Random(1).shuffle(events)
     third = len(events) // 3
-    deliver(data_dir, **{table: load(school, table) for table in SCHOOL_TABLES})
+    deliver(data_dir, **{table: load(school, table) for table in (*SCHOOL_TABLES, "record_changes") if table != feed})
     deliver(data_dir, **{feed: events[:third]})
     deliver(data_dir, **{feed: events[third : 2 * third]})
     try:
