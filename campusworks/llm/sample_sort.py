@@ -51,7 +51,7 @@ class Sizes:
 
 @dataclass(frozen=True)
 class Text:
-    """A ``table`` of independent strings, each with its own number ``block``, of which about ``count`` positions matter.
+    """A ``table`` of independent strings, each with its number ``block``, of which about ``count`` positions matter.
 
     For a row, ``symbols`` gives the string as planes of ``width`` bytes, and ``wanted`` flags those positions.
     """
@@ -127,7 +127,8 @@ def sort_in_ranges(
     def deal(block: Block, first: int, end: int) -> pa.RecordBatch:
         symbols, offsets, splitters = symbols_of(block), np.flatnonzero(wanted(block)), shared.value
         leads, border_leads = prefixes.leads(symbols, offsets), from_planes(splitters[:8])
-        near = (leads >= border_leads[:first].max(initial=0)) & (leads <= border_leads[end - 1 :].min(initial=2**64 - 1))
+        lowest, highest = border_leads[:first].max(initial=0), border_leads[end - 1 :].min(initial=2**64 - 1)
+        near = np.flatnonzero((leads >= lowest) & (leads <= highest))
         offsets, leads = offsets[near], leads[near]
         below = np.searchsorted(border_leads, leads)
         slots, close = 2 * below, np.flatnonzero(np.append(border_leads, np.uint64(0))[below] == leads)

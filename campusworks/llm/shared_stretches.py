@@ -32,7 +32,8 @@ def shared_stretches(texts: DataFrame, total_bytes: int, min_bytes: int, group_r
     in that text, and its ``content``.
     """
     numbered = texts.withColumn("row", F.xxhash64("key"))
-    groups = group_count(texts.sparkSession, 2 * total_bytes // (min_bytes - _piece_bytes(min_bytes) + 2), group_records)
+    expected_runs = 2 * total_bytes // (min_bytes - _piece_bytes(min_bytes) + 2)
+    groups = group_count(texts.sparkSession, expected_runs, group_records)
     send = partial(_send_runs, min_bytes=min_bytes, groups=groups)
     by_anchor = numbered.select("row", "content").mapInArrow(send, PARCELS_TYPE)
     by_text = deliver(by_anchor, groups, partial(_shared_runs, groups=groups), PARCELS_TYPE)

@@ -70,10 +70,11 @@ def telling_terms(labelled: DataFrame, categories: int) -> np.ndarray:
     typical of those outside the last category.
     """
     labels = F.col("labels")
-    accusing = _typical_terms(labelled, [labels[number] == 1 for number in range(categories)])
+    bar = float(np.interp(np.log1p(labelled.count()), np.log(list(_EVIDENCE)), list(_EVIDENCE.values())))
+    accusing = _typical_terms(labelled, [labels[number] == 1 for number in range(categories)], bar)
     found = map_texts(lambda texts: find_terms(texts, accusing), SIGHTINGS_TYPE, F.col("text"))
     accused = materialize(labelled.withColumn("found", found).where(F.size("found") > 0).drop("found"))
-    return np.union1d(accusing, _typical_terms(accused, [labels[categories - 1] == 0]))
+    return np.union1d(accusing, _typical_terms(accused, [labels[categories - 1] == 0], bar))
 
 
 def find_terms(texts: pa.Array, known: np.ndarray) -> pa.Array:
@@ -103,12 +104,11 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return terms.ravel().view(np.int64), _TERMS_PER_WORD * words.offsets
 
 
-def _typical_terms(examples: DataFrame, sides: list[Column]) -> np.ndarray:
+def _typical_terms(examples: DataFrame, sides: list[Column], bar: float) -> np.ndarray:
     """The terms that, by the G-test, are clearly more common where one of the conditions holds than where it fails."""
     tallies = [F.count_if(holds) for side in sides for holds in (side, ~side)]
     names = [f"{part}{number}" for number in range(len(sides)) for part in ("inside", "outside")]
     totals = examples.agg(*tallies).toDF(*names).first()
-    bar = float(np.interp(np.log1p(sum(totals[-2:])), np.log(list(_EVIDENCE)), list(_EVIDENCE.values())))
 
     def log_likelihood(positive: Column, negative: Column) -> Column:
         return sum(F.when(n > 0, n * F.log(n / (positive + negative))).otherwise(0) for n in (positive, negative))

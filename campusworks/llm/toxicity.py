@@ -61,7 +61,8 @@ class ChainLink:
 
     def predict(self, seen: Sightings, earlier: np.ndarray) -> np.ndarray:
         """Each text's probability, given those of the earlier categories."""
-        scores = _pools(seen, self.reliability[seen.terms]) @ self.pool_weights + seen.sum(self.term_weights[seen.terms])
+        pooled = _pools(seen, self.reliability[seen.terms]) @ self.pool_weights
+        scores = pooled + seen.sum(self.term_weights[seen.terms])
         return _logistic(_with_bias(earlier) @ self.text_weights + seen.worst(scores))
 
 
@@ -182,7 +183,8 @@ def _fit_links(examples: Examples, labels: dict[str, np.ndarray]) -> ToxicityMod
         links[name], out_of_fold = fit_link(seen, earlier, targets, usable), np.zeros(len(targets))
         for fold in np.unique(examples.folds) if name != last else ():
             held_out = examples.folds == fold
-            out_of_fold[held_out] = fit_link(seen, earlier, targets, usable * ~held_out).predict(seen, earlier)[held_out]
+            unaware = fit_link(seen, earlier, targets, usable * ~held_out)
+            out_of_fold[held_out] = unaware.predict(seen, earlier)[held_out]
         earlier = np.column_stack([earlier, out_of_fold])
     return ToxicityModel(examples.terms, links)
 
@@ -226,7 +228,8 @@ def fit_link(seen: Sightings, earlier: np.ndarray, targets: np.ndarray, counts:
 
     def by_input(values: np.ndarray, blame: np.ndarray) -> np.ndarray:
         shares = (counts * values)[seen.texts] * blame
-        return np.concatenate([(counts * values) @ inputs, shares @ pools, np.bincount(seen.terms, shares[seen.passages])])
+        by_term = np.bincount(seen.terms, shares[seen.passages])
+        return np.concatenate([(counts * values) @ inputs, shares @ pools, by_term])
 
     pace = 1 / (by_input(*margins_and_blame(np.ones(parts[1] + len(total)))) / 4 + _RIDGE)
     shrink = _LASSO * pace * (np.arange(len(pace)) >= parts[1])

@@ -19,7 +19,7 @@ def turn_table(spark, turns):
 
 
 def test_a_trie_worked_out_by_hand(spark):
-    turns = [(7, 0, "user", "hé"), (7, 1, "bot", "yes"), (3, 0, "user", "hé"), (10, 0, "user", "hé"), (5, 0, "bot", "hé")]
+    turns = [*((conv, 0, "user", "hé") for conv in (7, 3, 10)), (7, 1, "bot", "yes"), (5, 0, "bot", "hé")]
     report = opening_report(turn_table(spark, turns), frame(spark, "conv_id long", [(2,), (2,), (3,), (None,)]))
     assert_rows(
         report,
