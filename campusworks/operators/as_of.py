@@ -11,7 +11,12 @@ _IS_PROBE = "_is_probe"
 
 
 def as_of(
-    probes: DataFrame, versions: DataFrame, key: Sequence[str], turn: Sequence[str], last: str, next_one: str | None = None
+    probes: DataFrame,
+    versions: DataFrame,
+    key: Sequence[str],
+    turn: Sequence[str],
+    last: str,
+    next_one: str | None = None,
 ) -> DataFrame:
     """Give each probe the column ``last`` of its key's latest version, and ``next_one`` of the earliest after it.
 

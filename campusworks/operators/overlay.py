@@ -68,9 +68,10 @@ def build_overlay(edges: DataFrame, members: DataFrame) -> DataFrame:
     overlay = materialize(legs.groupBy(*REGION, "gate").agg(shortcuts))
 
     gaps = [F.abs(F.col("position") - number / (_LANDMARKS - 1)) for number in range(_LANDMARKS)]
-    chosen = gates.groupBy("piece").agg(F.array(*(F.min_by("gate", F.struct(gap, "gate")) for gap in gaps)).alias("all"))
+    nearest = [F.min_by("gate", F.struct(gap, "gate")) for gap in gaps]
+    chosen = gates.groupBy("piece").agg(F.array(*nearest).alias("all"))
     landmarks = materialize(chosen.select("piece", F.posexplode("all").alias("aim", "origin")))
-    seeds = landmarks.withColumns({"gate": F.col("origin"), "cost": F.lit(0.0), "hops": F.lit(0), "region": F.lit(None)})
+    seeds = landmarks.selectExpr("*", "origin AS gate", "0 AS cost", "0 AS hops", "NULL AS region")
     unguided = {"limit": F.lit(np.inf), "landmarks": _no_landmarks()}
     labels = _flood(overlay.withColumns(unguided), _as_labels(seeds), landmarks.withColumns(unguided))
     distances = F.array(*(F.min(F.when(F.col("aim") == number, F.col("cost"))) for number in range(_LANDMARKS)))
@@ -87,7 +88,7 @@ def cross_regions(edges: DataFrame, members: DataFrame, overlay: DataFrame, trip
     def attempt(own: DataFrame, limit: str, tighten: bool) -> tuple[DataFrame, DataFrame]:
         searches = own.groupBy(_SEARCH).agg(F.max(limit).alias("limit"), F.first("landmarks").alias("landmarks"))
         labels = _flood(overlay, _departures(searches, access, overlay), searches, exits if tighten else None)
-        entered = labels.select(*_SEARCH, "gate", F.col("cost").alias("cost_before"), F.col("hops").alias("hops_before"))
+        entered = labels.selectExpr(*_SEARCH, "gate", "cost AS cost_before", "hops AS hops_before")
         arrivals = own.select(*TRIP, "aim").join(exits, ["piece", "destination"]).join(entered, [*_SEARCH, "gate"])
         totals = {name: F.col(f"{name}_before") + F.col(name) for name in ("cost", "hops")}
         arrivals = first_per_group(arrivals.withColumns({**totals, "steps_after": F.col("hops")}), TRIP, _BEST_FIRST)
@@ -130,7 +131,7 @@ def _search_end_regions(edges: DataFrame, members: DataFrame, trips: DataFrame)
     legs = materialize(measure_legs(edges, materialize(wanted), ranked=True))
 
     gates = members.where("is_gate").select(*REGION, F.col("vertex").alias("origin"))
-    access = legs.join(gates, [*REGION, "origin"], "left_semi").withColumnsRenamed({"origin": "gate", "destination": "end"})
+    access = legs.join(gates, gates.columns, "left_semi").withColumnsRenamed({"origin": "gate", "destination": "end"})
     access = materialize(access.join(ends.withColumnRenamed("vertex", "end"), [*REGION, "end"]))
     return access, legs.join(trips, TRIP, "left_semi")
 
@@ -157,13 +158,15 @@ def _with_bounds(trips: DataFrame, access: DataFrame, direct: DataFrame, overlay
     first = F.least(upper, F.coalesce("direct", _FIRST_DETOUR * _lower_bound("home", "landmarks")))
     everywhere = {"aim": F.col("origin"), "first_limit": np.inf, "upper_bound": np.inf, "landmarks": _no_landmarks()}
     aimed = [F.col("destination"), first, upper, F.col("landmarks")]
-    columns = (F.when(F.col("from_hub"), far).otherwise(own).alias(name) for (name, far), own in zip(everywhere.items(), aimed))
+    choices = zip(everywhere.items(), aimed)
+    columns = (F.when(F.col("from_hub"), far).otherwise(own).alias(name) for (name, far), own in choices)
     return trips.select(*TRIP, F.struct(*columns).alias("bounds")).select(*TRIP, "bounds.*")
 
 
 def _as_labels(seeds: DataFrame) -> DataFrame:
     """Labels without a previous gate. They lose every tie, so that a gate's pointer is the best of its shortcuts."""
-    unknown = dict.fromkeys(["previous", "length"], F.lit(None)) | dict.fromkeys(["last_edge", "rank"], F.lit(2**63 - 1))
+    nothing, last = F.lit(None), F.lit(2**63 - 1)
+    unknown = {"previous": nothing, "length": nothing, "last_edge": last, "rank": last}
     return seeds.withColumns(unknown).select(*(F.col(field.name).cast(field.dataType) for field in _LABEL))
 
 
@@ -194,7 +197,8 @@ def _flood(overlay: DataFrame, seeds: DataFrame, searches: DataFrame, exits: Dat
         workload = orders.groupBy(REGION).agg(F.ceil(F.count("*") / _CROSSINGS_PER_TASK).alias("shares"))
         offers = work_by_region(overlay, orders, workload, F.struct("origin", "aim"), _cross_region, _LABEL)
         held = rows_matching(union_all(found), frontier, _SEARCH).withColumn("is_new", F.lit(False))
-        best = first_per_group(held.unionByName(offers.withColumn("is_new", F.lit(True))), place, [*_BEST_FIRST, "is_new"])
+        rivals = held.unionByName(offers.withColumn("is_new", F.lit(True)))
+        best = first_per_group(rivals, place, [*_BEST_FIRST, "is_new"])
         found.append(materialize(best.where("is_new").drop("is_new")))
     return first_per_group(union_all(found), place, _BEST_FIRST)
 

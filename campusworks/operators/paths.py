@@ -79,7 +79,8 @@ def _homes(members: DataFrame, name: str) -> DataFrame:
 def _within_pieces(network: RoutingNetwork, trips: DataFrame, *further: DataFrame) -> DataFrame:
     """The trips between two ordinary vertices of one piece. That settles the unreachable ones without a search."""
     ordinary = network.members.where(~F.col("is_hub"))
-    trips = trips.join(_homes(ordinary, "origin"), "origin").join(_homes(ordinary, "destination"), [*REGION, "destination"])
+    trips = trips.join(_homes(ordinary, "origin"), "origin")
+    trips = trips.join(_homes(ordinary, "destination"), [*REGION, "destination"])
     return materialize(union_all([trips, *further]))
 
 
@@ -120,7 +121,8 @@ def _itineraries(network: RoutingNetwork, trips: DataFrame, stages: DataFrame) -
     stays = between.where(F.col("origin") == F.col("destination"))
     inward = single.where(~from_hub & to_hub).union(stays).toDF("origin", "first_hub", "cost1", "hops1", "stages1")
     outward = single.where(from_hub & ~to_hub).union(stays).toDF("last_hub", "destination", "cost3", "hops3", "stages3")
-    through = trips.join(inward, "origin").join(between.toDF("first_hub", "last_hub", "cost2", "hops2", "stages2"), "first_hub")
+    onward = between.toDF("first_hub", "last_hub", "cost2", "hops2", "stages2")
+    through = trips.join(inward, "origin").join(onward, "first_hub")
     totals = [F.expr(f"{name}1 + {name}2 + {name}3") for name in ("cost", "hops")]
     chain = F.concat(then("stages1", F.col("hops2") + F.col("hops3")), then("stages2", F.col("hops3")), "stages3")
     through = through.join(outward, ["last_hub", "destination"]).select(*_ENDS, *totals, chain)

@@ -27,4 +27,5 @@ def unroll(pointers: DataFrame, starts: DataFrame, forest: Sequence[str]) -> Dat
         doubled = rows.join(jumps, [*forest, "previous"]).withColumns(moved).drop("beyond", "further")
         rows = materialize(doubled.unionByName(rows.where(is_find).withColumn("is_new", F.lit(False))))
         if not all(rows.agg(F.max(~is_find), F.max(is_find & F.col("is_new"))).first()):
-            return rows.where(is_find).drop("node", "is_new").withColumnsRenamed({"previous": "node", "length": "distance"})
+            finds = rows.where(is_find).drop("node", "is_new")
+            return finds.withColumnsRenamed({"previous": "node", "length": "distance"})

@@ -21,7 +21,7 @@ def reach_through_time(events: DataFrame, late: DataFrame) -> DataFrame:
     """
 
     def changed(rows: DataFrame) -> DataFrame:
-        return rows.select(F.explode("writes").alias("resource"), F.col("turn").alias("since"), F.lit(True).alias("new"))
+        return rows.select(F.explode("writes"), "turn", F.lit(True)).toDF("resource", "since", "new")
 
     def earliest(rows: DataFrame) -> DataFrame:
         first = rows.groupBy("resource").agg(F.min(F.struct("since", "new")).alias("first"))
@@ -29,7 +29,8 @@ def reach_through_time(events: DataFrame, late: DataFrame) -> DataFrame:
 
     reached = earliest(changed(late))
     for _ in range(_MOST_PASSES):
-        reached = earliest(reached.withColumn("new", F.lit(False)).union(changed(_meeting(events, reached.where("new"), "reads"))))
+        spreading = _meeting(events, reached.where("new"), "reads")
+        reached = earliest(reached.withColumn("new", F.lit(False)).union(changed(spreading)))
         if reached.where("new").isEmpty():
             return reached.drop("new")
     onwards = events.where(F.col("turn") >= reached.where("new").agg(F.min("since")).scalar())

@@ -177,7 +177,8 @@ class _Searches:
 def _search_region(edges: pa.Table, legs: pa.Table, report: Callable[[_Searches], dict]) -> Iterator[dict]:
     region, legs = _Region(edges), legs.sort_by("destination")
     roots, searches = np.unique(np.searchsorted(region.vertices, legs["destination"]), return_inverse=True)
-    origins, from_gates = np.searchsorted(region.vertices, legs["origin"].fill_null(0)), legs["origin"].is_null().to_numpy()
+    origins = np.searchsorted(region.vertices, legs["origin"].fill_null(0))
+    from_gates = legs["origin"].is_null().to_numpy()
     at_once = max(_CELLS_AT_ONCE // region.size, 1)
     for first in range(0, len(roots), at_once):
         own, own_roots = slice(*np.searchsorted(searches, [first, first + at_once])), roots[first : first + at_once]

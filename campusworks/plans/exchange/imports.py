@@ -205,7 +205,8 @@ def import_courses(
         loaded = with_serial_ids(loadable, "course_id", ["row_id"], used_ids(release, "courses", reuse_ids))
         release.append("courses", conform(loaded, courses.schema))
         release.append("loaded_course_rows", loaded)
-        audit_maintenance(release, "import_courses", {"course": loaded.withColumn("op", F.lit(INSERT))}, run_time, actor)
+        touched = {"course": loaded.withColumn("op", F.lit(INSERT))}
+        audit_maintenance(release, "import_courses", touched, run_time, actor)
 
     outcome = F.when(F.col("verdict") == "ok", "rolled_back").otherwise("bad")
     not_loaded = rows.where("failed").select("row_id", "upload_id", outcome.alias("outcome"))

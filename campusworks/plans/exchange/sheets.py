@@ -47,7 +47,8 @@ def load_sheets(
         for kind, folder in folders.items():
             listed = list_sheets(spark, folder).withColumn("sheet_kind", F.lit(kind))
             files = materialize(listed.join(release.read("sheet_files"), listed.columns, "left_anti"))
-            _add_sheets(kind, release, _new_uploads(release, files, materialize(sheet_rows(sheet_lines(folder, files)))))
+            rows = materialize(sheet_rows(sheet_lines(folder, files)))
+            _add_sheets(kind, release, _new_uploads(release, files, rows))
     return store.read("sheet_rows")
 
 
@@ -59,7 +60,8 @@ def _new_uploads(release: Release, files: DataFrame, rows: DataFrame) -> DataFra
     """Note the files, and return with its ``upload_id`` each row of those that were not merely touched."""
     seen, same = release.read("sheet_files"), ["path", "sheet_kind", "fingerprint"]
     fingerprints = rows.groupBy("path").agg(F.bit_xor(F.xxhash64("row_no", F.to_json("cells"))).alias("fingerprint"))
-    files = files.join(fingerprints, "path").join(seen.selectExpr(*same, "upload_id AS earlier_id").distinct(), same, "left")
+    earlier = seen.selectExpr(*same, "upload_id AS earlier_id").distinct()
+    files = files.join(fingerprints, "path").join(earlier, same, "left")
     files = files.withColumn("number", F.regexp_extract("path", _NUMBER_IN_PATH, 1).try_cast(ID))
     free = files.dropna(subset="number").join(seen.select(F.col("upload_id").alias("number")), "number", "left_anti")
     granted = free.groupBy(F.col("number").alias("granted")).agg(F.min("path").alias("path"))

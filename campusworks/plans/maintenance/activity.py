@@ -45,7 +45,8 @@ def track_record_activity(
     record_id = id_of_kind(F.col("entity"), MOVABLE_KINDS)
     records = union_all(store.read(f"{kind}s").withColumn("entity", F.lit(kind)) for kind in MOVABLE_KINDS)
     trail = read_trails(spark, data_dir, output_dir).where(F.col("entity").isin(*MOVABLE_KINDS))
-    activity = trail.withColumn("record_id", record_id).groupBy(key).agg(F.count("*").alias("rows"), F.max("stamp").alias("last"))
+    by_record = trail.withColumn("record_id", record_id).groupBy(key)
+    activity = by_record.agg(F.count("*").alias("rows"), F.max("stamp").alias("last"))
     return records.withColumn("record_id", record_id).join(activity, key, "left").select(
         F.concat("entity", F.lit("s")).alias("table_name"),
         "record_id",

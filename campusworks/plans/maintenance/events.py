@@ -10,6 +10,7 @@ No event is taken one at a time, because what decides them comes in layers:
 """
 
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -77,15 +78,16 @@ def apply_events(records: Mapping[str, DataFrame], events: DataFrame) -> Outcome
         lambda: replay_staffing(records["teacher"], records["course"], of("teacher", "course")),
     )
     effective = {"student": students.effective, "course": staffing["course"].effective.drop("found")}
+    history = {entity: (records[entity], changes) for entity, changes in effective.items()}
 
     asked = of("enrollment", ENROLL, TRANSFER)
     asked = asked.select(*_HEAD, *_PAIR, "entity", "other_student_id", "enrollment_id", "grade", "amount")
-    asked = _with_state(asked, "student_id", "student", records["student"], effective["student"], "balance")
+    asked = _with_state(asked, "student_id", "student", *history["student"], "balance")
     transfers, pairs = (asked.where((F.col("entity") == TRANSFER) == is_transfer) for is_transfer in (True, False))
     transfers, pairs = side_by_side(
         events.sparkSession,
-        lambda: _with_state(transfers, "other_student_id", "payee", records["student"], effective["student"], "balance"),
-        lambda: _with_state(pairs, "course_id", "course", records["course"], effective["course"], "price", "seats"),
+        lambda: _with_state(transfers, "other_student_id", "payee", *history["student"], "balance"),
+        lambda: _with_state(pairs, "course_id", "course", *history["course"], "price", "seats"),
     )
     pair_changes, refused = _screen_pair_changes(pairs.where(F.col("entity") == "enrollment"))
     pair_changes = materialize(union_all([pair_changes, _cascades(records["enrollment"], pairs, effective)]))
@@ -95,8 +97,13 @@ def apply_events(records: Mapping[str, DataFrame], events: DataFrame) -> Outcome
     posted["student"] = posted["student"].withColumn("balance", F.col("balance").cast(MONEY))
     new_ids = of(ENROLL).select("change_id", "enrollment_id", F.lit(INSERT).alias("op"))
     posted["enrollment"] = posted["enrollment"].drop("op").join(new_ids, "change_id")
-    logs = {entity: union_all([own, posted[entity]]) for entity, own in {**effective, "enrollment": pair_changes}.items()}
-    final = side_by_side(events.sparkSession, *(_replay_of(records[entity], log, RECORDS[entity]) for entity, log in logs.items()))
+    logs = {**effective, "enrollment": pair_changes}
+
+    def replay(entity: str) -> Replay:
+        (key, updatable, moved), log = RECORDS[entity], union_all([logs[entity], posted[entity]])
+        return replay_changes(records[entity], log, key, updatable, with_found=True, patchable=moved)
+
+    final = side_by_side(events.sparkSession, *(partial(replay, entity) for entity in logs))
     replays = {**dict(zip(logs, final)), "teacher": staffing["teacher"]}
 
     verdicts = [
@@ -114,7 +121,8 @@ def _replay_of(table: DataFrame, log: DataFrame, entity: Entity):
 
 
 def _with_verdict(changes: DataFrame, clash: str) -> DataFrame:
-    outcomes = {APPLIED: F.col("effective"), clash: F.col("op") == INSERT, "not_found": F.col("op").isin(UPDATE, DELETE)}
+    op = F.col("op")
+    outcomes = {APPLIED: F.col("effective"), clash: op == INSERT, "not_found": op.isin(UPDATE, DELETE)}
     return changes.withColumn("verdict", first_label(outcomes, otherwise="bad_change"))
 
 
@@ -148,9 +156,10 @@ def _screen_pair_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The changes of enrollments that may be tried, and the others with their ``reason``."""
     op, keyless = F.col("op"), F.col("student_id").isNull() | F.col("course_id").isNull()
     refusals = {"bad_change": keyless | ~op.isin(INSERT, UPDATE, DELETE)}
-    reason = first_label(refusals | {f"unknown_{name}": (op == INSERT) & ~_exists(name) for name in ("student", "course")})
+    refusals |= {f"unknown_{name}": (op == INSERT) & ~_exists(name) for name in ("student", "course")}
+    changes, reason = changes.withColumn("reason", first_label(refusals)), F.col("reason")
     columns = [*_HEAD, *_PAIR, "entity", "enrollment_id", "grade", F.col("stamp").alias("modified_at")]
-    return changes.where(reason.isNull()).select(columns), changes.where(reason.isNotNull()).withColumn("reason", reason)
+    return changes.where(reason.isNull()).select(columns), changes.where(reason.isNotNull())
 
 
 def _cascades(enrollments: DataFrame, pairs: DataFrame, effective: Mapping[str, DataFrame]) -> DataFrame:

@@ -42,7 +42,8 @@ def vetoed_changes(teachers: DataFrame, courses: DataFrame, changes: DataFrame)
     op, by_teacher, by_course = F.col("op"), Groups(changes, ["teacher_id"]), Groups(changes, ["course_id"])
     of_teachers, of_courses = (changes.where(F.col("entity") == entity) for entity in ("teacher", "course"))
     stored_courses = rows_matching(courses, of_courses, ["course_id"]).select("course_id", "teacher_id")
-    course_lines = materialize(union_all([of_courses.select(*_FACT, op), stored_courses.withColumn("op", F.lit(INSERT))]))
+    stored_courses = stored_courses.withColumn("op", F.lit(INSERT))
+    course_lines = materialize(union_all([of_courses.select(*_FACT, op), stored_courses]))
     loads = rows_matching(courses, of_teachers.where(op == DELETE), ["teacher_id"]).groupBy("teacher_id")
     teacher_lines = [
         of_courses.where((op != DELETE) & F.col("teacher_id").isNotNull()).select(_FACT),
@@ -55,7 +56,8 @@ def vetoed_changes(teachers: DataFrame, courses: DataFrame, changes: DataFrame)
     moves = _Facts(by_course.apply(course_lines, _moves))
     vetoes = _Facts(by_teacher.apply(union_all([teacher_lines, moves.rows]), _vetoes))
     while not (frontier := vetoes.latest.select("course_id").dropna()).isEmpty():
-        allowed = _within(course_lines, frontier).join(_summed(_within(vetoes.rows, frontier)), "change_id", "left_anti")
+        forbidden = _summed(_within(vetoes.rows, frontier))
+        allowed = _within(course_lines, frontier).join(forbidden, "change_id", "left_anti")
         moves.revise(by_course.apply(allowed, _moves), frontier)
         frontier = moves.latest.select("teacher_id")
         vetoes.revise(by_teacher.apply(_within(union_all([teacher_lines, moves.rows]), frontier), _vetoes), frontier)

@@ -66,7 +66,8 @@ def replay_staffing(teachers: DataFrame, courses: DataFrame, changes: DataFrame)
         "teacher": replay("teacher", teachers, marked),
         "course": replay("course", courses, marked.withColumn("seats", F.lit(NEW_COURSE_SEATS)), "teacher_id"),
     }
-    judged = [_judged(replays["teacher"], "teacher", "has_courses"), _judged(replays["course"], "course", "unknown_teacher")]
+    vetoes = {"teacher": "has_courses", "course": "unknown_teacher"}
+    judged = [_judged(replays[entity], entity, veto) for entity, veto in vetoes.items()]
     return replays, union_all([*judged, changes.where(~well_formed).withColumn("verdict", F.lit("bad_change"))])
 
 

@@ -91,7 +91,8 @@ def register_places_near(spark: SparkSession, data_dir: str) -> None:
                 hypot(hypot(dx, dy), dz) * coalesce(try_divide(asin(half_chord), half_chord), 1) AS distance_m
             FROM place_positions
             WHERE north >= lat - {rise} AND north <= lat + {rise}
-              AND (east >= lon - {run} AND east <= lon + {run} OR east >= lon - {run} + 360 OR east <= lon + {run} - 360)
+              AND (east >= lon - {run} AND east <= lon + {run}
+                   OR east >= lon - {run} + 360 OR east <= lon + {run} - 360)
         )
         WHERE distance_m <= radius AND NOT isnan(radius) AND abs(lat) <= 90 AND abs(lon) <= 180
     """)

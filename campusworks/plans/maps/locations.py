@@ -38,7 +38,8 @@ def read_locations(spark: SparkSession, data_dir: str, kinds: Sequence[str]) ->
 
 
 def _locations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(table.select(F.lit(kind), f"{kind}_id", "geom").toDF(*_RECORD, "geom") for kind, table in tables.items())
+    located = (table.select(F.lit(kind), f"{kind}_id", "geom") for kind, table in tables.items())
+    return union_all(rows.toDF(*_RECORD, "geom") for rows in located)
 
 
 def append_with_locations(store: Store, table: str, rows: DataFrame) -> DataFrame:

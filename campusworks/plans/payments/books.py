@@ -63,7 +63,8 @@ def open_books(books: Release, data_dir: str, terms: Terms) -> None:
     def accounts(students: DataFrame, held: Column) -> DataFrame:
         balance = F.when(F.col("balance") == _shown(held.balance), held.balance).otherwise(F.col("balance"))
         amounts = {"balance": balance} | {name: F.coalesce(held[name], F.lit(0)) for name in _FLOWS}
-        return students.select("student_id", *(value.cast(BALANCE).alias(name) for name, value in amounts.items()), held)
+        columns = [value.cast(BALANCE).alias(name) for name, value in amounts.items()]
+        return students.select("student_id", *columns, held)
 
     def seats(courses: DataFrame, held: Column) -> DataFrame:
         return courses.select("course_id", "price", "seats", F.coalesce(held.taken, F.lit(0)).alias("taken"), held)
@@ -77,7 +78,8 @@ def open_books(books: Release, data_dir: str, terms: Terms) -> None:
         stored = books.read(book)
         due = derive(records.join(stored.select(key, F.struct("*").alias("held")), key, "left"), held)
         changed = due.where(~F.struct(stored.columns).eqNullSafe(held)).drop("held").withColumn("deleted", F.lit(False))
-        differences = materialize(changed.union(stored.join(records, key, "left_anti").withColumn("deleted", F.lit(True))))
+        gone = stored.join(records, key, "left_anti").withColumn("deleted", F.lit(True))
+        differences = materialize(changed.union(gone))
         if not differences.isEmpty():
             books.merge(book, differences, [key])
 
@@ -154,7 +156,8 @@ def _affected_calls(books: Snapshot, late: DataFrame) -> DataFrame | None:
     if overtakers.isEmpty():
         return None
 
-    verdict, payer, is_transfer = F.col("verdict"), F.format_string("student %d", "student_id"), F.col("service") == TRANSFER
+    verdict, is_transfer = F.col("verdict"), F.col("service") == TRANSFER
+    payer = F.format_string("student %d", "student_id")
     payee, course = F.format_string("student %d", "other_student_id"), F.format_string("course %d", "course_id")
     effects = {"turn": F.struct(*_TURN), "writes": F.array(payer, F.when(is_transfer, payee).otherwise(course))}
     reads = F.when(~is_transfer & verdict.isin("accepted", "no_seat", "already_enrolled"), F.array(payer, course))
@@ -172,10 +175,12 @@ def _affected_calls(books: Snapshot, late: DataFrame) -> DataFrame | None:
 def _proposals(books: Snapshot, terms: Terms, calls: DataFrame) -> DataFrame:
     accounts, service, proposals = books.read("accounts"), F.col("service"), []
     if TRANSFER in terms.services:
-        proposals.append(propose_transfers(with_transfer_facts(calls.where(service == TRANSFER), accounts), terms.limited))
+        transfers = with_transfer_facts(calls.where(service == TRANSFER), accounts)
+        proposals.append(propose_transfers(transfers, terms.limited))
     if ENROLL in terms.services:
         tables = accounts, books.read("course_seats"), books.read("enrollments")
-        proposals.append(propose_enrollments(with_enrollment_facts(calls.where(service == ENROLL), *tables), terms.limited))
+        requests = with_enrollment_facts(calls.where(service == ENROLL), *tables)
+        proposals.append(propose_enrollments(requests, terms.limited))
     return union_all(proposals)
 
 
@@ -196,7 +201,8 @@ def _touched_records(books: Snapshot, terms: Terms, accepted: DataFrame) -> dict
     posted = postings(accepted)
 
     def updated(entity: str, column: str) -> DataFrame:
-        return posted[entity].join(books.read(f"{entity}s").drop(column), f"{entity}_id").withColumn("op", F.lit(UPDATE))
+        rest = books.read(f"{entity}s").drop(column)
+        return posted[entity].join(rest, f"{entity}_id").withColumn("op", F.lit(UPDATE))
 
     touched = {"student": updated("student", "balance")}
     if ENROLL in terms.services:
@@ -218,7 +224,8 @@ def _book(books: Release, terms: Terms, accepted: DataFrame, sign: int) -> None:
     update("accounts", accounts, "students", "balance", _shown(F.col("balance")))
     if ENROLL not in terms.services:
         return
-    seats, pairs = books.read("course_seats"), accepted.where(F.col("service") == ENROLL).select("student_id", "course_id")
+    seats = books.read("course_seats")
+    pairs = accepted.where(F.col("service") == ENROLL).select("student_id", "course_id")
     filled = seats.join(pairs.groupBy("course_id").count(), "course_id")
     moved = {"seats": F.col("seats") - sign * F.col("count"), "taken": F.col("taken") + sign * F.col("count")}
     update("course_seats", conform(filled.withColumns(moved), seats.schema), "courses", "seats", F.col("seats"))

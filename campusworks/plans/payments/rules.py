@@ -99,10 +99,11 @@ def enrollment_refusals() -> dict[str, Column]:
 
 
 def propose_enrollments(calls: DataFrame, limited: bool) -> DataFrame:
-    """Given their facts, enrollment calls with their ``legs``, and a ``refusal`` if one is due whatever the balances."""
+    """Given their facts, enrollment calls with their ``legs``, and a ``refusal`` if one is due in any case."""
     fee = _leg("money", _PAYER, F.col("balance"), -F.col("price"))
     seat = _leg("seats", ["course_id"], F.coalesce("seats", F.lit(0)), F.lit(-1))
-    place = _leg("place", ["student_id", "course_id", "place_era"], F.when(F.col("enrolled"), 0).otherwise(1), F.lit(-1))
+    free_places = F.when(F.col("enrolled"), 0).otherwise(1)
+    place = _leg("place", ["student_id", "course_id", "place_era"], free_places, F.lit(-1))
     rooms = [_room(_PAYER, "balance", -F.col("price"), F.col("price") < 0)] if limited else []
     return _proposal(calls, F.col("price"), enrollment_refusals(), [fee, seat, place, *rooms])
 

@@ -50,17 +50,20 @@ def activity_in_periods(spark: SparkSession, data_dir: str, *, periods: Periods,
     spans = sorted({(as_date(first), as_date(last)) for first, last in periods})
     if not spans:
         raise ValueError("Name at least one period.")
-    day, named = F.col("log_date"), [F.struct(F.lit(a).alias("first_day"), F.lit(b).alias("last_day")) for a, b in spans]
+    day = F.col("log_date")
+    named = [F.struct(F.lit(first).alias("first_day"), F.lit(last).alias("last_day")) for first, last in spans]
     summary = Store(spark, data_dir).read(SUMMARY_TABLE).where(F.col("user_id") != ANONYMOUS_USER)
     summary = summary.where(day.between(spans[0][0], max(last for _, last in spans)))
     within = F.inline(F.filter(F.array(*named), lambda span: day.between(span.first_day, span.last_day)))
     merged = summary.select("*", within).groupBy("first_day", "last_day", "user_id").agg(*_merged())
     report = merged.withColumn("distinct_paths", F.least(F.hll_sketch_estimate("paths"), "requests")).drop("paths")
-    return report if k is None else top_k_per_group(report, ["first_day", "last_day"], [F.desc("requests"), "user_id"], k)
+    busiest_first = [F.desc("requests"), "user_id"]
+    return report if k is None else top_k_per_group(report, ["first_day", "last_day"], busiest_first, k)
 
 
 def _summarize(visits: DataFrame) -> DataFrame:
-    return visits.groupBy(_KEY).agg(F.count("*").alias("requests"), F.hll_sketch_agg("path", _SKETCH_BITS).alias("paths"))
+    paths = F.hll_sketch_agg("path", _SKETCH_BITS)
+    return visits.groupBy(_KEY).agg(F.count("*").alias("requests"), paths.alias("paths"))
 
 
 def _merged() -> list[Column]:

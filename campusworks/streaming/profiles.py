@@ -55,7 +55,8 @@ def _add_versions(release: Release, changes: DataFrame) -> None:
     changes = materialize(changes)
     current = release.read("current_profiles").where(among_keys(changes, "student_id"))
     replay = replay_batch(release, "current_profiles", current, changes, _KEY, updatable=list(STUDENT_VALUES))
-    revise(release, "profile_versions", replay.changes.selectExpr(*changes.columns, "again", "NOT effective AS deleted"))
+    versions = replay.changes.selectExpr(*changes.columns, "again", "NOT effective AS deleted")
+    revise(release, "profile_versions", versions)
     release.merge("current_profiles", replay.touched_rows(), _KEY)
 
 
@@ -63,7 +64,8 @@ def _with_profiles(log: DataFrame, dimension: Snapshot) -> DataFrame:
     """Only rows whose user is spelt exactly like a student id are looked up, so the anonymous ones never shuffle."""
     student_id = F.col("user_id").try_cast("long")
     is_id = student_id.cast("string").eqNullSafe(F.col("user_id"))
-    probes = log.where(is_id).withColumns({"student_id": student_id, "stamp": F.col("ts"), "change_id": F.lit(2**63 - 1)})
+    after_all_changes = {"stamp": F.col("ts"), "change_id": F.lit(2**63 - 1)}
+    probes = log.where(is_id).withColumns({"student_id": student_id, **after_all_changes})
     versions = union_all(map(dimension.read, ("opening_profiles", "profile_versions")))
     versions = rows_matching(versions.where(among_keys(probes, "student_id")), probes, _KEY)
     state = F.struct(F.when(~F.col("op").eqNullSafe(DELETE), user_profile()).alias("profile"))

@@ -69,7 +69,8 @@ def _roll_call(store: Snapshot) -> DataFrame:
         if key in pairs.columns:
             records = records.join(pairs.groupBy(key).agg(F.count("*").alias("enrolled")), key, "left")
             records, values = records.fillna({"enrolled": 0}), (*values, "enrolled")
-        return records.select(F.lit(f"{entity}s"), key, name, *values).toDF("table_name", "record_id", "record_name", *values)
+        shown = records.select(F.lit(f"{entity}s"), key, name, *values)
+        return shown.toDF("table_name", "record_id", "record_name", *values)
 
     kinds = [("student", "last_name", "balance"), ("teacher", "teacher_name"), ("course", "course_name", "seats")]
     shown = ["table_name", "record_id", "record_name", "balance", "seats", "enrolled"]
@@ -86,7 +87,7 @@ def _apply(release: Release, batch: DataFrame) -> None:
     if again is not None:
         undone = materialize(rows_matching(_since(release.read(_UNDO), again), again, ["turn"]))
         restored = {entity: _restored_rows(entity, table, undone) for entity, table in records.items()}
-        records = {entity: overlay_rows(records[entity], rows, RECORDS[entity].key) for entity, rows in restored.items()}
+        records = {name: overlay_rows(records[name], rows, RECORDS[name].key) for name, rows in restored.items()}
         events = events.unionByName(again.drop("verdict"))
     outcome = apply_events(records, events.withColumn("change_id", F.col("turn.place")))
 
@@ -178,4 +179,5 @@ def _restored_rows(entity: str, table: DataFrame, undone: DataFrame) -> DataFram
         return F.col(name) if name in key else (found if name in updatable else F.coalesce(now, found))[name]
 
     rows = touched.groupBy(key).agg(*summary).join(current, key, "left")
-    return materialize(rows.select(*(value(name).alias(name) for name in table.columns), found.isNull().alias("deleted")))
+    values = [value(name).alias(name) for name in table.columns]
+    return materialize(rows.select(*values, found.isNull().alias("deleted")))

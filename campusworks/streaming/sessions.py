@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from campusworks.functions.criteria import all_of
 from campusworks.functions.dates import InstantLike, as_instant, instant
 from campusworks.functions.labels import first_label
 from campusworks.operators.joins import among_keys, rows_matching
@@ -90,7 +91,7 @@ def _with_expiries(requests: DataFrame) -> DataFrame:
     Spark drops rows that are behind the watermark. Every request therefore moves the clock as a row of its own, and
     the events themselves carry no clock, so none is ever late.
     """
-    is_event = F.col("auth_event").isin(_LOGIN, _LOGOUT) & F.col("student_id").isNotNull() & F.col("session_id").isNotNull()
+    is_event = F.col("auth_event").isin(_LOGIN, _LOGOUT) & all_of(*(F.col(name).isNotNull() for name in _KEY))
     columns = [*_KEY, F.unix_micros(request_time()).alias("micros"), "request_id", F.col("auth_event").alias("event")]
     tick = F.least(request_time(), "arrived_at")
     clock = F.explode(F.when(is_event, F.array(tick, F.lit(None))).otherwise(F.array(tick))).alias("clock")

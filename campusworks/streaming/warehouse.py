@@ -47,7 +47,8 @@ def _day(time_key: Column) -> Column:
 
 def _refusal() -> Column:
     op, after = F.col("op"), F.col("after_image")
-    required = {name: F.col(name) for name in ("product_key", "store_key")} | {name: after[name] for name in SALE_IMAGE.names}
+    required = {name: F.col(name) for name in ("product_key", "store_key")}
+    required |= {name: after[name] for name in SALE_IMAGE.names}
     faults = {
         "unknown_op": ~op.isin(INSERT, UPDATE),
         **{f"{name}: missing": value.isNull() for name, value in required.items()},
@@ -64,7 +65,8 @@ def _facts(changes: DataFrame, *extra: Column) -> DataFrame:
 def _days(facts: DataFrame) -> DataFrame:
     day = _day(F.col("time_key"))
     attributes = {"day_of_week": F.weekday(day) + 1, "day_of_month": F.dayofmonth(day), "month": F.month(day)}
-    return facts.select("time_key").distinct().withColumns({**attributes, "quarter": F.quarter(day), "year": F.year(day)})
+    attributes |= {"quarter": F.quarter(day), "year": F.year(day)}
+    return facts.select("time_key").distinct().withColumns(attributes)
 
 
 def _load(release: Release, changes: DataFrame) -> None:

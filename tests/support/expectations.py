@@ -146,7 +146,8 @@ def enrich_requests_as_of(result, data_dir):
         school.advance(ts)
         student = re.fullmatch(r"0|-?[1-9][0-9]*", user) and school.records["student"].get(int(user))
         if student:
-            shown = f"{student['first_name']} {student['last_name']}", student["street_address"], student["balance"], None
+            name = f"{student['first_name']} {student['last_name']}"
+            shown = name, student["street_address"], student["balance"], None
         else:
             shown = None, None, None, None if user == "anonimo" else "Usuario no encontrado"
         expected.append((request_id, ts, user, *shown))

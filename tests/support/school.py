@@ -17,12 +17,13 @@ class School:
 
     def __init__(self, data_dir: str, kinds: Collection[str] = _KINDS, until: datetime = NEVER) -> None:
         self.records = {entity: by_id(data_dir, f"{entity}s") for entity in ("student", "teacher", "course")}
-        self.records["enrollment"] = {(row["student_id"], row["course_id"]): row for row in load(data_dir, "enrollments")}
+        enrollments = load(data_dir, "enrollments")
+        self.records["enrollment"] = {(row["student_id"], row["course_id"]): row for row in enrollments}
         events = [(row["stamp"], 0, key, row["entity"], row) for key, row in by_id(data_dir, "record_changes").items()]
         if "transfer" in kinds:
             calls = by_id(data_dir, "service_calls").items()
             events += [(row["called_at"], 1, key, row["service"], row) for key, row in calls]
-        self.waiting = sorted((event for event in events if event[3] in kinds), key=lambda event: event[:3], reverse=True)
+        self.waiting = sorted((event for event in events if event[3] in kinds), reverse=True)
         self.trail = []
         self.advance(until)
 
@@ -42,7 +43,7 @@ class School:
             *(("courses", key, row["course_name"], None, row["seats"], sizes[key]) for key, row in courses),
         ]
 
-    def _write(self, entity: str, op: str, key: object, values: dict, may_write: bool = True, **defaults: object) -> None:
+    def _write(self, entity: str, op: str, key: object, values: dict, may_write: bool = True, **defaults) -> None:
         table = self.records[entity]
         if key is None or op not in ("I", "U", "D") or (op == "I") == (key in table) or not (may_write or op == "D"):
             return

@@ -39,8 +39,10 @@ def test_an_as_of_lookup_splits_a_key_with_many_versions_and_many_probes(spark,
     task_rows(20)
     versions = [(1, None, "first", None), *((1, turn, f"v{turn}", turn) for turn in range(10, 200, 10))]
     probes = frame(spark, "key long, turn long", [(2, 5), (None, 5), *((1, turn) for turn in range(200))])
-    found = as_of(probes, frame(spark, "key long, turn long, now string, next long", versions), ["key"], ["turn"], "now", "next")
-    expected = [(1, n, f"v{n // 10}0" if n > 9 else "first", n // 10 * 10 + 10 if n < 190 else None) for n in range(200)]
+    versions = frame(spark, "key long, turn long, now string, next long", versions)
+    found = as_of(probes, versions, ["key"], ["turn"], "now", "next")
+    tens = [(turn, turn // 10 * 10) for turn in range(200)]
+    expected = [(1, turn, f"v{ten}" if ten else "first", ten + 10 if ten < 190 else None) for turn, ten in tens]
     assert_rows(found, [(2, 5, None, None), (None, 5, None, None), *expected])
 
 
@@ -85,13 +87,15 @@ def _entangled_school(data_dir):
     def change(number):
         entity = chance.choice(["student", "student", "teacher", "course", "enrollment", "enrollment", "enrollment"])
         op = chance.choice("IUUUUUUD" if entity == "course" else "IIIUD")
-        values = {"balance": chance.randrange(40), "grade": number, "record_name": "New", "teacher_id": chance.randint(1, 3)}
+        values = {"balance": chance.randrange(40), "grade": number}
+        values |= {"record_name": "New", "teacher_id": chance.randint(1, 3)}
         keys = {"change_id": number, "entity": entity, "course_id": chance.randint(1, 6)}
         return student_change(op, chance.randint(1, 9), "Sol", chance.randrange(100)) | values | keys
 
     def call(number):
         student = chance.randint(1, 9)
-        wish = chance.choice([transfer(student, chance.randint(1, 9), chance.randrange(20)), enroll(student, chance.randint(1, 6))])
+        payment = transfer(student, chance.randint(1, 9), chance.randrange(20))
+        wish = chance.choice([payment, enroll(student, chance.randint(1, 6))])
         return wish | {"call_id": number, "called_at": at(chance.randrange(100))}
 
     deliver(data_dir, students=[{"balance": 20}] * 8, teachers=[{}] * 2, enrollments=enrolled((1, 1), (2, 1), (9, 2)))
@@ -99,16 +103,18 @@ def _entangled_school(data_dir):
     return list(map(change, range(160))), list(map(call, range(200)))
 
 
-def test_changes_and_calls_in_any_order_give_the_records_and_the_trail_of_taking_them_in_turn(spark, data_dir, output_dir):
+def test_changes_and_calls_in_any_order_leave_the_records_and_trail_of_their_turns(spark, data_dir, output_dir):
     changes, calls = _entangled_school(data_dir)
     deliver(data_dir, record_changes=changes[3:], service_calls=calls[2:])
     deliver(data_dir, record_changes=changes[:20], service_calls=calls[:2])
     school = School(data_dir)
-    assert_rows(records.stream_school_records(spark, data_dir, output_dir=output_dir, pace=FILE_BY_FILE), school.roll_call())
+    final = records.stream_school_records(spark, data_dir, output_dir=output_dir, pace=FILE_BY_FILE)
+    assert_rows(final, school.roll_call())
     store = Store(spark, output_dir)
     assert_rows(store.read("record_audit").select("stamp", "entity", "op", "balance", "seats", "grade"), school.trail)
     assert store.read("record_events").dropna(subset="verdict").count() == len(changes) + len(calls)
-    assert store.read("enrollments").select("enrollment_id").dropna().distinct().count() == len(school.records["enrollment"])
+    ids = store.read("enrollments").select("enrollment_id").dropna().distinct()
+    assert ids.count() == len(school.records["enrollment"])
 
 
 def test_a_late_delete_undoes_only_what_hung_on_the_student(spark, data_dir, monkeypatch):

@@ -29,7 +29,10 @@ DAY = 24 * 60
 
 @pytest.mark.parametrize(
     "name, newcomer",
-    [("ingest_request_logs", {"students": [{"balance": 1}]}), ("enrich_requests_as_of", {"record_changes": [student_change("I", 1, "Sol", 1)]})],
+    [
+        ("ingest_request_logs", {"students": [{"balance": 1}]}),
+        ("enrich_requests_as_of", {"record_changes": [student_change("I", 1, "Sol", 1)]}),
+    ],
 )
 def test_a_student_added_while_the_stream_runs_is_found_in_the_next_batch(spark, data_dir, output_dir, name, newcomer):
     deliver(data_dir, students=[], record_changes=[], web_requests=[{"student_id": 1}])
@@ -62,7 +65,8 @@ def test_a_replayed_batch_keeps_its_rows_although_its_user_has_appeared_since(sp
 def test_finished_sessions_leave_the_live_state_and_a_late_logout_still_counts(spark, data_dir, output_dir):
     def states_after(*events):
         names = ("session_id", "auth_event", "event_time")
-        deliver(data_dir, web_requests=[dict(zip(names, event), student_id=1, arrived_at=at(9 * DAY)) for event in events])
+        requests = [dict(zip(names, event), student_id=1, arrived_at=at(9 * DAY)) for event in events]
+        deliver(data_dir, web_requests=requests)
         run_job("stream_session_states", spark, data_dir, output_dir=output_dir)
         live = spark.read.format("statestore").load(f"{output_dir}/_streams/sessions").select("key.session_id")
         stored = Store(spark, output_dir).read("sessions").select("session_id", "session_state")
@@ -80,11 +84,12 @@ def test_finished_sessions_leave_the_live_state_and_a_late_logout_still_counts(s
     "module, name, entity",
     [(enrollments, "stream_enrollment_audit", "enrollment"), (grades, "stream_grade_summary", "evaluation")],
 )
-def test_a_batch_of_ten_rows_reads_a_small_share_of_the_tables(spark, data_dir, tmp_path, monkeypatch, module, name, entity):
+def test_ten_rows_read_a_small_share_of_the_tables(spark, data_dir, tmp_path, monkeypatch, module, name, entity):
     size, session, scans = 400_000, spark.newSession(), []
     # Pages as small against these tables as ordinary ones are against a hundred times the rows.
     session.conf.set("parquet.page.row.count.limit", "200")
-    ids = session.range(size).withColumns({f"{kind}_id": F.col("id") for kind in ("student", "course", "enrollment", "evaluation")})
+    kinds = ("student", "course", "enrollment", "evaluation")
+    ids = session.range(size).withColumns({f"{kind}_id": F.col("id") for kind in kinds})
     for table in ("students", "courses", "enrollments", "evaluations"):
         shuffled = ids.sortWithinPartitions(F.xxhash64("id")) if table == f"{entity}s" else ids
         conform(shuffled, SCHEMAS[table]).write.parquet(f"{data_dir}/{table}.parquet")
@@ -116,7 +121,8 @@ def test_any_period_is_answered_from_the_summary_alone(spark, data_dir, output_d
 
 def test_a_late_change_neither_overwrites_nor_revives_a_sale(spark, data_dir, output_dir):
     def change(number, op, sale, minute, day=20240229):
-        images = {"before_image": (20240229, Decimal(1), 1, Decimal(1)), "after_image": (day, Decimal(1), number, Decimal(1))}
+        one = Decimal(1)
+        images = {"before_image": (20240229, one, 1, one), "after_image": (day, one, number, one)}
         keys = {"sale_change_id": number, "sale_id": sale, "product_key": 1, "store_key": 1}
         return {"op": op, "changed_at": at(minute), **images, **keys}
 

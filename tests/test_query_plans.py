@@ -61,4 +61,5 @@ def test_one_user_and_a_box_around_a_point_reach_the_file_scan(spark, sample_dir
     register_places_near(spark, sample_dir)
     around = spark.sql("SELECT * FROM places_near(39.6, 0)")
     for axis in ("lat", "lon"):
-        assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\(geom.{axis}.*LessThanOrEqual\(geom.{axis}", plan_of(around))
+        bounds = rf"GreaterThanOrEqual\(geom.{axis}.*LessThanOrEqual\(geom.{axis}"
+        assert re.search(f"PushedFilters: .*{bounds}", plan_of(around))

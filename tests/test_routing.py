@@ -26,7 +26,8 @@ def with_ids(chance, links):
 
 
 def network_of(spark, edges):
-    return frame(spark, "edge long, source long, target long, cost double", edges).withColumn("locality", F.col("source"))
+    network = frame(spark, "edge long, source long, target long, cost double", edges)
+    return network.withColumn("locality", F.col("source"))
 
 
 def trip_table(spark, trips):
@@ -46,7 +47,8 @@ def plain_costs(edges, trips):
 def test_a_chain_is_unrolled_in_logarithmically_many_passes(spark, monkeypatch):
     stored = spy_on(monkeypatch, pointers, "materialize")
     links = [("long", n, n - 1, 2) for n in range(1, 1000)] + [("forked", n, n // 2, n) for n in range(1, 16)]
-    starts = frame(spark, "tree string, who string, node long", [("long", "a", 999), ("forked", "b", 5), ("forked", "c", 0)])
+    walkers = [("long", "a", 999), ("forked", "b", 5), ("forked", "c", 0)]
+    starts = frame(spark, "tree string, who string, node long", walkers)
     found = pointers.unroll(frame(spark, "tree string, node long, previous long, length long", links), starts, ["tree"])
     expected = [("a", n, 2 * (999 - n)) for n in range(1000)]
     expected += [("b", 5, 0), ("b", 2, 5), ("b", 1, 7), ("b", 0, 8), ("c", 0, 0)]
