@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 PARCELS_TYPE = "group int, parcel binary"
 _ARROW_PARCELS = pa.schema({"group": pa.int32(), "parcel": pa.binary()})
 _SHAPE_FORMAT = "<II"
-_GROUPS_PER_TASK = 32
+_GROUPS_PER_TASK = 16
 
 
 def to_planes(values: np.ndarray, width: int) -> np.ndarray:

@@ -1,10 +1,11 @@
 """Putting aside the text that provably is in no other document, so that only the rest needs its suffixes sorted.
 
-Every string of ``min_bytes`` has an *anchor*: the lowest hash among its pieces of three fifths that length. Equal
+Every string of ``min_bytes`` has an *anchor*: the lowest hash among its pieces of some shorter length. Equal
 strings have equal anchors, so a string whose anchor no other text has is in no other text. This errs in one
 direction only: a collision of anchors leaves more text to be sorted, and never hides a repeat.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,22 +23,27 @@ _BYTES_PER_PARCEL_RUN, _BYTES_PER_PASS = 4 << 20, 1 << 15
 # A stretch ends at one anchor in so many, so that near copies have most of their stretches in common.
 _ANCHORS_PER_STRETCH = 32
 _MOST_REPEATS_SENT, _RAGGED_RUNS = 16, 2
+_SPANS_TYPE = "row long, spans array<struct<first: int, count: int>>"
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shared_stretches(texts: DataFrame, total_bytes: int, min_bytes: int, group_records: int) -> DataFrame:
+def shared_stretches(texts: DataFrame, total_bytes: int, min_bytes: int, group_records: int, coarse: bool) -> DataFrame:
     """Stretches of bounded length that between them hold every string of ``min_bytes`` which two texts have.
 
     ``texts`` has a ``key`` and non-null binary ``content``. The result has the ``key``, the stretch's ``start``
     in that text, and its ``content``.
+
+    A ``coarse`` pass is meant for a whole corpus. It takes shorter pieces, which make fewer anchors, and cuts its
+    stretches so that many of them are equal.
     """
     numbered = texts.withColumn("row", F.xxhash64("key"))
-    expected_runs = 2 * total_bytes // (min_bytes - _piece_bytes(min_bytes) + 2)
+    piece_bytes = math.ceil(min_bytes * (0.6 if coarse else 0.85))
+    expected_runs = 2 * total_bytes // (min_bytes - piece_bytes + 2)
     groups = group_count(texts.sparkSession, expected_runs, group_records)
-    send = partial(_send_runs, min_bytes=min_bytes, groups=groups)
+    send = partial(_send_runs, min_bytes=min_bytes, piece_bytes=piece_bytes, groups=groups)
     by_anchor = numbered.select("row", "content").mapInArrow(send, PARCELS_TYPE)
     by_text = deliver(by_anchor, groups, partial(_shared_runs, groups=groups), PARCELS_TYPE)
-    spans = materialize(deliver(by_text, groups, _joined_runs, "row long, spans array<struct<first: int, count: int>>"))
+    spans = materialize(deliver(by_text, groups, partial(_joined_runs, cut=coarse), _SPANS_TYPE))
 
     def stretch(span: Column) -> Column:
         content = F.col("content").substr(span["first"] + 1, span["count"] + min_bytes - 1)
@@ -46,13 +52,8 @@ def shared_stretches(texts: DataFrame, total_bytes: int, min_bytes: int, group_r
     return numbered.join(spans.hint("merge"), "row").select("key", F.inline(F.transform("spans", stretch)))
 
 
-def _piece_bytes(min_bytes: int) -> int:
-    return -(-3 * min_bytes // 5)
-
-
-def _anchors(data: np.ndarray, min_bytes: int) -> np.ndarray:
+def _anchors(data: np.ndarray, min_bytes: int, width: int) -> np.ndarray:
     """The anchor of each string in ``data``, which has at least one."""
-    width = _piece_bytes(min_bytes)
     words = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
     words, lowest = mix(words << np.uint64(8 * max(8 - width, 0))), np.zeros(len(data) - width + 1, np.uint64)
     for shift in [*range(0, width - 8, 8), max(width - 8, 0)]:
@@ -64,13 +65,13 @@ def _anchors(data: np.ndarray, min_bytes: int) -> np.ndarray:
     return lowest
 
 
-def _runs(contents: pa.Array, min_bytes: int) -> tuple[np.ndarray, ...]:
+def _runs(contents: pa.Array, min_bytes: int, piece_bytes: int) -> tuple[np.ndarray, ...]:
     """For each run of consecutive strings with one anchor: that anchor, its text, its first string and their count."""
     data, offsets = np.frombuffer(b"".join(contents.to_pylist()), np.uint8), offsets_of(pc.binary_length(contents))
     begins_text, firsts, anchors = np.zeros(len(data) + 1, bool), [], []
     begins_text[offsets] = True
     for start in range(0, len(data) - min_bytes + 1, _BYTES_PER_PASS):
-        own = _anchors(data[start : start + _BYTES_PER_PASS + min_bytes - 1], min_bytes)
+        own = _anchors(data[start : start + _BYTES_PER_PASS + min_bytes - 1], min_bytes, piece_bytes)
         opens = np.flatnonzero(np.append(True, own[1:] != own[:-1]) | begins_text[start : start + len(own)])
         firsts.append(start + opens)
         anchors.append(own[opens])
@@ -89,10 +90,12 @@ def _in_several_rows(anchors: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray,
     return several[which], counts[which], examples
 
 
-def _send_runs(batches: Iterator[pa.RecordBatch], min_bytes: int, groups: int) -> Iterator[pa.RecordBatch]:
+def _send_runs(
+    batches: Iterator[pa.RecordBatch], min_bytes: int, piece_bytes: int, groups: int
+) -> Iterator[pa.RecordBatch]:
     """Runs meet by anchor. Of those that are known to be shared, or common, only one has to; the rest go anywhere."""
     for texts in (batch[rows] for batch in batches for rows in text_slices(batch["content"], _BYTES_PER_PARCEL_RUN)):
-        anchors, owners, firsts, counts = _runs(texts["content"], min_bytes)
+        anchors, owners, firsts, counts = _runs(texts["content"], min_bytes, piece_bytes)
         anchors, rows = mix(anchors), texts["row"].to_numpy().view(np.uint64)[owners]
         shared, repeats, examples = _in_several_rows(anchors, rows)
         kept = shared | (repeats > _MOST_REPEATS_SENT)
@@ -117,7 +120,7 @@ def _shared_runs(_: int, planes: np.ndarray, groups: int) -> pa.RecordBatch:
     return address(runs, from_planes(runs[:8]) % np.uint64(groups))
 
 
-def _joined_runs(_: int, planes: np.ndarray) -> pa.RecordBatch:
+def _joined_runs(_: int, planes: np.ndarray, cut: bool) -> pa.RecordBatch:
     fields = np.split(_distinct_in_order(planes), np.cumsum([8, 4, 2]))
     rows, firsts, counts, opens = (from_planes(field).view(np.int64) for field in fields)
     ends, pages = firsts + counts, firsts // _BYTES_PER_PASS
@@ -127,7 +130,7 @@ def _joined_runs(_: int, planes: np.ndarray) -> pa.RecordBatch:
     long = np.diff(borders) >= 6 * _RAGGED_RUNS
     inner = [borders[:-1][long] + _RAGGED_RUNS, borders[1:][long] - _RAGGED_RUNS]
     opens[np.concatenate([borders[:-1], *inner])] = 1
-    heads = np.flatnonzero(opens)
+    heads = np.flatnonzero(opens) if cut else borders[:-1]
     first, end = firsts[heads].astype(np.int32), np.maximum.reduceat(ends, heads).astype(np.int32)
     per_text = np.flatnonzero(np.concatenate([[True], np.diff(rows[heads]) != 0, [True]]))
     spans = to_lists(to_structs(first=first, count=end - first), per_text)

@@ -2,7 +2,7 @@
 
 In the suffix array all occurrences of a string stand side by side, so comparing neighbours shows which document
 has it first. Two exact reductions come before the sort: text that cannot repeat is put aside, and a stretch that
-many documents have byte for byte is entered once, for the first of them.
+several documents have byte for byte stands for them all. It takes part for the first of them, and the others lose it.
 """
 
 from collections.abc import Iterator
@@ -82,9 +82,8 @@ def _merged(spans: DataFrame) -> DataFrame:
 def _repeated_spans(texts: DataFrame, min_bytes: int, range_records: int) -> DataFrame:
     """The ``start`` and ``end`` of spans to remove, by ``key``. They may overlap."""
     spark, total_bytes = texts.sparkSession, texts.agg(F.sum(F.length("content"))).first()[0] or 0
-    stretches = partial(shared_stretches, texts, total_bytes, min_bytes, range_records)
-    found, distinct, blocks = materialize_parts(spark, lambda: _laid_out(stretches(), 2 * range_records))
-    suffixes = distinct.agg(F.sum(F.col("length") - min_bytes + 1)).first()[0]
+    found, distinct, blocks = materialize_parts(spark, partial(_laid_out, texts, total_bytes, min_bytes, range_records))
+    suffixes = blocks.select(F.explode("lengths")).agg(F.sum(F.col("col") - min_bytes + 1)).first()[0]
     if suffixes is None:
         return found.select("key", "start", F.col("start").alias("end"))
 
@@ -103,33 +102,39 @@ def _holder() -> Column:
     return F.coalesce(F.col("key.id").cast("long"), F.lit(_LAST_ID))
 
 
-def _laid_out(stretches: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
-    """Where each ``stretch`` occurs; each distinct one with its ``first_holder``; and the blocks that they fill."""
+def _laid_out(texts: DataFrame, total_bytes: int, min_bytes: int, range_records: int) -> Iterator[DataFrame]:
+    """Where each ``stretch`` occurs; each distinct one with its ``first_holder``; and blocks of what those share."""
 
     def packed(contents: pa.Array) -> pa.Array:
         return pa.array([pack(np.frombuffer(block, np.uint8)[None]) for block in contents.to_pylist()], pa.binary())
 
-    found = materialize(stretches.withColumn("stretch", F.unhex(F.sha2("content", 256))))
-    yield found.drop("content")
-    summary = [F.min(_holder()).alias("first_holder"), F.count("*").alias("copies")]
-    distinct = materialize(found.groupBy("stretch", "content").agg(*summary).withColumn("length", F.length("content")))
+    def shared(rows: DataFrame, size: int, coarse: bool) -> DataFrame:
+        stretches = partial(shared_stretches, rows, size, min_bytes, range_records, coarse)
+        return materialize_steps(rows.sparkSession, stretches)
+
+    found, digest = shared(texts, total_bytes, coarse=True), F.unhex(F.sha2("content", 256)).alias("stretch")
+    yield found.select("key", "start", digest)
+    distinct = found.groupBy("content").agg(F.min(_holder()).alias("first_holder"), F.count("*").alias("copies"))
+    distinct = materialize(distinct.select("*", digest, F.length("content").alias("length")))
     yield distinct.drop("content")
 
     length = distinct.agg(F.sum("length")).first()[0] or 0
-    blocks = min(group_count(stretches.sparkSession, length, block_bytes), MAX_RANGES)
-    dealt = distinct.withColumn("block", F.pmod(F.xxhash64("stretch"), blocks).cast("int"))
-    gathered = F.collect_list(F.struct("stretch", "length", "first_holder", "content")).alias("own")
-    joined = F.concat_ws("", F.col("own.content").cast("array<string>")).cast("binary")
-    columns = ["block", map_texts(packed, "binary", joined), "own.stretch", "own.length", "own.first_holder"]
-    filled = spread(dealt, "block", blocks).groupBy("block").agg(gathered).select(columns)
-    yield filled.toDF("block", "content", "stretches", "lengths", "holders")
+    parts = shared(distinct.select(F.struct("stretch", "first_holder").alias("key"), "content"), length, coarse=False)
+    length = parts.agg(F.sum(F.length("content"))).first()[0] or 0
+    blocks = min(group_count(texts.sparkSession, length, 2 * range_records), MAX_RANGES)
+    dealt = parts.withColumn("block", F.pmod(F.xxhash64("key", "start"), blocks).cast("int"))
+    gathered = F.collect_list(F.struct("key.*", "start", F.length("content").alias("length"), "content")).alias("own")
+    content = map_texts(packed, "binary", F.concat_ws("", F.col("own.content").cast("array<string>")).cast("binary"))
+    filled = spread(dealt, "block", blocks).groupBy("block").agg(gathered)
+    filled = filled.select("block", content, "own.stretch", "own.start", "own.length", "own.first_holder")
+    yield filled.toDF("block", "content", "stretches", "starts", "lengths", "holders")
 
 
 def _runs_seen_earlier(text: Text, min_bytes: int) -> DataFrame:
     """Each ``run`` of bytes of a ``stretch`` whose strings some stretch with an earlier first holder has."""
 
     def waves() -> Iterator[DataFrame]:
-        ordering = suffix_ordering(replace(text, table=text.table.drop("stretches")), min_bytes)
+        ordering = suffix_ordering(replace(text, table=text.table.drop("stretches", "starts")), min_bytes)
         return sort_in_ranges(ordering, _repeats, _REPEATS_TYPE, cargo=_holders_at)
 
     repeats = union_all(materialize_parts(text.table.sparkSession, waves))
@@ -139,7 +144,7 @@ def _runs_seen_earlier(text: Text, min_bytes: int) -> DataFrame:
     overtaken = open_cases.join(firsts, "slot").where(F.col("holder") > F.col("first")).select(repeats.columns)
     per_block = spread(repeats.where(F.col("slot") == _SETTLED).union(overtaken), "block", text.sizes.blocks)
     per_block = per_block.groupBy("block").agg(F.collect_list("offsets").alias("offsets"))
-    per_block = per_block.join(text.table.select("block", "stretches", "lengths").hint("merge"), "block")
+    per_block = per_block.join(text.table.select("block", "stretches", "starts", "lengths").hint("merge"), "block")
     return map_blocks(per_block, partial(_as_runs, min_bytes=min_bytes), "stretch binary, run array<long>")
 
 
@@ -180,6 +185,6 @@ def _as_runs(block: Block, min_bytes: int) -> pa.RecordBatch:
     opens = np.diff(offsets, prepend=-min_bytes) >= min_bytes
     starts, ends = offsets[opens], offsets[np.roll(opens, -1)] + min_bytes
     owners = np.searchsorted(borders, starts, "right") - 1
-    edges = np.column_stack([starts, ends]) - borders[owners, None]
+    edges = np.column_stack([starts, ends]) + (block["starts"] - borders[:-1])[owners, None]
     runs = to_lists(edges.ravel(), 2 * np.arange(len(edges) + 1))
     return pa.record_batch({"stretch": pa.array(block["stretches"], pa.binary()).take(owners), "run": runs})
