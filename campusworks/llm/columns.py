@@ -21,7 +21,7 @@ def row_key(id_col: str, text_col: str) -> Column:
 
 def derive(rows: DataFrame, value: Column, results: Results) -> DataFrame:
     """Compute ``value`` once per row, and add the columns that ``results`` makes of it."""
-    name = _unused_name(rows)
+    name = unused_name(rows)
     return rows.withColumn(name, value).withColumns(dict(results(F.col(name)))).drop(name)
 
 
@@ -31,16 +31,16 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, results: Results) ->
     The match is a struct of the table's columns, or null. Give a stored table: Spark then broadcasts it if
     its files are small enough, and otherwise splits the partitions of a hot key.
     """
-    own = _unused_name(rows)
+    own = unused_name(rows)
     keyed = rows.withColumn(own, key)
-    match = _unused_name(keyed)
+    match = unused_name(keyed)
     joined = keyed.join(table.select(F.col("key").alias(own), F.struct("*").alias(match)), own, "left")
     return joined.withColumns(dict(results(F.col(match)))).drop(own, match)
 
 
 def keep_one(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """One row for each value in the column ``key`` of ``keys``. Rows that share a key thin out before the shuffle."""
-    own = _unused_name(rows)
+    own = unused_name(rows)
     distinct = rows.withColumn(own, key).dropDuplicates([own])
     return distinct.join(keys.select(F.col("key").alias(own)), own, "left_semi").drop(own)
 
@@ -56,6 +56,7 @@ def lower_ascii(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_table)
 
 
-def _unused_name(rows: DataFrame) -> str:
+def unused_name(rows: DataFrame) -> str:
+    """A name for a working column."""
     taken = {name.lower() for name in rows.columns}
     return next(name for number in count() if (name := f"_work{number}") not in taken)

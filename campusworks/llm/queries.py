@@ -84,7 +84,10 @@ def _held_out() -> Column:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the probability that it is of good quality. A third of the labels are held out for testing."""
+    """Per document, the probability that it is of good quality; exactly a half counts as good.
+
+    A third of the labels are held out for testing.
+    """
     measured = materialize(add_statistics(_texts(spark, data_dir)).drop("text"))
     model = fit_quality(measured, read_corpus_table(spark, data_dir, "labels").where(~_held_out()))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
@@ -108,8 +111,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, the longest of ``URL_RULES`` that fits its URL, and the verdict. Pages without a rule are allowed."""
-    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,17 @@
 
 Each URL is expanded into the few expressions that a rule could name: a suffix of its host with a prefix
 of its path. These meet the rules in an equi-join on four bytes of their SHA-256, and the full digest then
-confirms each match. Everything runs in Spark's built-in functions.
+confirms each match. The pages are read once and only the rules are ever broadcast. Everything runs in Spark's
+built-in functions.
 """
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campusworks.llm.columns import attach, bind, lower_ascii, row_key
-from campusworks.sources.scratch import materialize, materialize_steps
+from campusworks.llm.columns import bind, lower_ascii, unused_name
+from campusworks.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -38,22 +39,29 @@ def judge_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path, and no rule. URLs of any length are
     judged, and repeated rows get the same verdict. A rule without a host or verdict is ignored, one without
-    a path fits every path, and repeated rules count once. Columns named like the results are replaced.
+    a path fits every path, and repeated rules count once. An empty table stays empty. Columns named like the
+    results are replaced.
     """
-    key, url = row_key(id_col, url_col), F.coalesce(url_col, F.lit(""))
+    url = F.coalesce(url_col, F.lit(""))
     host, path = lower_ascii(F.regexp_extract(url, _URL_PARTS, 1)), F.regexp_extract(url, _URL_PARTS, 2)
-    urls = pages.select(key.alias("key"), host.alias("host"), path.alias("path"))
-
-    def results(found: Column) -> dict[str, Column]:
-        return {"host": host, "path": path, "rule": found.rule, "verdict": F.coalesce(found.verdict, F.lit(default))}
-
-    return attach(pages, key, materialize_steps(pages.sparkSession, lambda: _winners(urls, rules)), results)
-
-
-def _winners(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The ``key``, ``rule`` and ``verdict`` of each URL that some rule fits."""
     rules = rules.where((F.col("host") != "") & F.col("verdict").isNotNull())
     rules = rules.withColumns({"host": lower_ascii(F.col("host")), "path": F.coalesce("path", F.lit(""))})
+    # The input partition keeps a mass of repeated rows from meeting in one task.
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(url), F.spark_partition_id())
+    urls = pages.select(key, F.struct("*"), host, path).toDF("key", "page", "host", "path")
+
+    candidates = _hashed(_expressions(urls, rules)).join(_index(rules), "short_hash", "left")
+    match = F.get(F.filter("listed", lambda rule: rule.digest == F.col("digest")), 0).best
+    is_page, best = F.col("page").isNotNull(), unused_name(pages)
+    confirmed = candidates.where(is_page | match.isNotNull())
+    judged = confirmed.withColumn(best, F.max(match).over(Window.partitionBy("key")))
+    verdict = F.coalesce(F.col(best).verdict, F.lit(default))
+    results = {"host": host, "path": path, "rule": F.col(best).rule, "verdict": verdict}
+    return judged.where(is_page).select("page.*", best).withColumns(results).drop(best)
+
+
+def _index(rules: DataFrame) -> DataFrame:
+    """For each ``short_hash``, the digests that are ``listed`` under it, each with its ``best`` rule."""
     precedence = F.struct(
         (F.length("host") + F.length("path")).alias("length"),
         F.length("host").alias("host_length"),
@@ -62,12 +70,7 @@ def _winners(urls: DataFrame, rules: DataFrame) -> DataFrame:
         "verdict",
     )
     index = _hashed(rules).groupBy("short_hash", "digest").agg(F.max(precedence).alias("best"))
-    index = materialize(index.groupBy("short_hash").agg(F.collect_list(F.struct("digest", "best")).alias("listed")))
-
-    candidates = _hashed(_expressions(urls, rules)).join(index, "short_hash")
-    confirmed = F.filter("listed", lambda rule: rule.digest == F.col("digest"))
-    matches = candidates.select("key", F.explode(confirmed.best).alias("best"))
-    return matches.groupBy("key").agg(F.max("best").alias("best")).select("key", "best.rule", "best.verdict")
+    return materialize(index.groupBy("short_hash").agg(F.collect_list(F.struct("digest", "best")).alias("listed")))
 
 
 def _hashed(expressions: DataFrame) -> DataFrame:
@@ -78,7 +81,8 @@ def _hashed(expressions: DataFrame) -> DataFrame:
 def _expressions(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each URL's host suffixes with its path prefixes, but only of the lengths that some rule has.
 
-    A long URL therefore has no more expressions than the rules have shapes, and still misses no rule.
+    A long URL therefore has no more expressions than the rules have shapes, and still misses no rule. The ``page``
+    travels on one more row, whose expression is its own and no rule's.
     """
     label_counts, path_lengths = rules.agg(
         F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))
@@ -91,5 +95,9 @@ def _expressions(urls: DataFrame, rules: DataFrame) -> DataFrame:
         return F.transform(up_to(label_counts, F.size(labels)), lambda n: F.array_join(F.slice(labels, -n, n), "."))
 
     prefixes = F.transform(up_to(path_lengths, F.length("path")), lambda n: F.left("path", n))
-    by_host = urls.select("key", "path", F.explode(bind(F.split("host", r"\."), suffixes)).alias("host"))
-    return by_host.select("key", "host", F.explode(prefixes).alias("path"))
+    own = F.array(F.concat(F.lit("#"), F.col("key").cast("string")))
+    hosts = F.posexplode(F.concat(own, bind(F.split("host", r"\."), suffixes))).alias("number", "host")
+    is_own = F.col("number") == 0
+    paths = F.explode(F.when(is_own, F.lit([""])).otherwise(prefixes)).alias("path")
+    by_host = urls.select("key", "page", "path", hosts)
+    return by_host.select("key", F.when(is_own, F.col("page")).alias("page"), "host", paths)

@@ -1,10 +1,14 @@
 """Judging URLs by rules. All addresses here are made up for the tests."""
 
+import random
+
 import pyarrow.parquet as pq
+import pytest
 
 from campusworks.llm.queries import URL_RULES, url_verdicts
 from campusworks.llm.statements import URL_VERDICTS_SQL
 from campusworks.llm.url_filters import judge_urls, rule_table
+from campusworks.session import setting
 from tests.llm.brute_force import digest
 from tests.llm.corpora import bag, documents, records, sql_rows
 from tests.support.compare import assert_rows
@@ -64,3 +68,22 @@ def test_either_table_may_be_empty(spark):
 def test_the_sample_pages_match_the_sql(spark, sample_dir):
     expected = sql_rows(URL_VERDICTS_SQL, pages=pq.read_table(f"{sample_dir}/pages.parquet"))
     assert_rows(url_verdicts(spark, sample_dir), expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"], ids=["few rules", "too many to broadcast"])
+def test_random_rules_match_trying_each_on_each_url(spark, broadcast_bytes):
+    chance = random.Random(1)
+
+    def address():
+        host = ".".join(chance.choices("ab", k=chance.randint(1, 4)))
+        return host, "/" + "".join(chance.choices("x/", k=chance.randrange(5)))
+
+    def winner(host, path):
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2])]
+        *_, verdict, rule = max(((len(h + p), len(h), v, h + p) for v, h, p in fitting), default=("allow", None))
+        return f"s://{host}{path}", host, path, rule, verdict
+
+    rules = [(chance.choice(["allow", "block"]), *address()) for _ in range(40)]
+    expected = [winner(*address()) for _ in range(400)]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_bytes):
+        assert judged(spark, [row[0] for row in expected], rules) == bag(expected)
