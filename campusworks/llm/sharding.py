@@ -7,12 +7,13 @@ keeps its name and its documents. The directory is a table, and everything runs
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType, VariantType
 
 from campusworks.llm.columns import attach
 from campusworks.sources.scratch import materialize
 
-# A document counts as the UTF-8 bytes of its text and this many for its id.
-ID_BYTES = 8
+# What a number, a date or a flag counts as.
+VALUE_BYTES = 8
 
 _ADDRESS_BITS = 62
 # A page of the directory looks this many bits further than an even spread of the bytes would need.
@@ -23,6 +24,8 @@ _SHARD_COLUMNS = ("shard_id", "shard_depth", "shard_bytes", "oversized")
 def assign_shards(docs: DataFrame, max_bytes: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Give each document a shard of at most ``max_bytes``.
 
+    All of a document's own columns count: texts by their UTF-8 bytes, and nested values by those of their JSON.
+
     Adds ``n_bytes``, ``shard_id`` (in binary, a 1 followed by the shard's address bits), ``shard_depth``
     (the number of those bits), ``shard_bytes`` and ``oversized``.
 
@@ -34,7 +37,7 @@ def assign_shards(docs: DataFrame, max_bytes: int, id_col: str = "doc_id", text_
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
     address = F.shiftrightunsigned(F.xxhash64(id_col, text_col), 64 - _ADDRESS_BITS)
-    docs = docs.withColumn("n_bytes", F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + ID_BYTES)
+    docs = docs.withColumn("n_bytes", sum(map(_size, docs.drop("n_bytes", *_SHARD_COLUMNS).schema)))
     pages = _directory(materialize(docs.select(address.alias("address"), "n_bytes")), max_bytes)
 
     docs = docs.withColumns({name: F.lit(None) for name in _SHARD_COLUMNS})
@@ -50,10 +53,20 @@ def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
 
     The files lie in ``folder/shard_id=...``. The folder must not exist yet.
     """
-    assigned.repartition("shard_id").write.partitionBy("shard_id").parquet(folder)
+    shards = assigned.agg(F.approx_count_distinct("shard_id")).first()[0]
+    assigned.repartition(max(shards, 1), "shard_id").write.partitionBy("shard_id").parquet(folder)
     return assigned.sparkSession.read.schema(assigned.schema).parquet(folder)
 
 
+def _size(field: StructField) -> Column:
+    value = F.col("`" + field.name.replace("`", "``") + "`")
+    if isinstance(field.dataType, ArrayType | MapType | StructType | VariantType):
+        value = F.to_json(value)
+    elif not isinstance(field.dataType, StringType | BinaryType):
+        return F.lit(VALUE_BYTES)
+    return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+
+
 def _prefix(address: Column, bits: int | Column) -> Column:
     """The first bits of an address, behind a 1 that marks how many they are."""
     marked = address.bitwiseOR(F.lit(1 << _ADDRESS_BITS))

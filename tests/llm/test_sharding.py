@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from campusworks.llm.queries import sharded_documents
-from campusworks.llm.sharding import ID_BYTES, assign_shards, write_shards
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose, records, table_rows
+from campusworks.llm.sharding import VALUE_BYTES, assign_shards, write_shards
+from tests.llm.corpora import BYSTANDERS, ODD_ROWS, bag, documents, prose, records, table_rows
 
 
 def split_until_fit(rows: list[dict], limit: int, shard_id: int = 1) -> dict[int, list[dict]]:
@@ -24,7 +24,8 @@ def test_only_buckets_that_are_too_large_split(spark):
     found = records(assigned.withColumn("address", F.xxhash64("doc_id", "text")))
 
     assert bag((row["doc_id"], row["text"]) for row in found) == bag(corpus)
-    assert all(row["n_bytes"] == len((row["text"] or "").encode()) + ID_BYTES for row in found)
+    others = VALUE_BYTES + len("mine") * len(BYSTANDERS)
+    assert all(row["n_bytes"] == len((row["text"] or "").encode()) + others for row in found)
     for shard_id, members in split_until_fit(found, 1000).items():
         size = sum(row["n_bytes"] for row in members)
         expected = (shard_id, shard_id.bit_length() - 1, size, size > 1000)
@@ -33,6 +34,12 @@ def test_only_buckets_that_are_too_large_split(spark):
     assert {row["doc_id"] for row in found if row["oversized"]} == {7000, 9009}
 
 
+def test_wide_columns_beside_the_text_count_towards_the_limit(spark):
+    wide = {"html": F.repeat(F.lit("é"), 500), "tokens": F.array_repeat(F.lit(1000), 200)}
+    assigned = assign_shards(documents(spark, [(n, "short") for n in range(300)]).withColumns(wide), 20_000)
+    assert assigned.groupBy("shard_id").count().agg(F.max("count")).first()[0] < 10
+
+
 def test_an_empty_table_has_no_shards(spark, output_dir):
     assert records(write_shards(assign_shards(documents(spark, []), 1000), output_dir)) == []
 
@@ -43,7 +50,8 @@ def test_each_shard_is_one_file_within_the_limit(spark, sample_dir, output_dir):
     for folder in Path(output_dir).glob("shard_id=*"):
         (file,) = folder.glob("*.parquet")
         shard = pq.ParquetFile(file).read().to_pylist()
-        assert sum(len(row["text"].encode()) + ID_BYTES for row in shard) <= 200_000
+        texts = "".join(row["text"] + row["lang"] + row["source"] for row in shard)
+        assert len(texts.encode()) + 2 * VALUE_BYTES * len(shard) <= 200_000
         written += [(row["doc_id"], row["text"]) for row in shard]
     assert sorted(written) == sorted(table_rows(sample_dir, "documents", "doc_id", "text"))
     assert listed.count() == len(written)
