@@ -4,7 +4,8 @@
    short run with the lowest hash as its anchor. Equal windows have the same anchor at the same place, and
    neighbouring windows share theirs, so there is one anchor in about a dozen words.
 2. Each occurrence of a repeated anchor is joined to one chosen occurrence, the pivot, and the match is
-   extended both ways. A passage that a third of the corpus shares thus makes no pairs.
+   extended both ways. A passage that a third of the corpus shares thus makes no pairs, and its
+   occurrences are salted over tasks.
 3. Two occurrences may agree with each other beyond where they part from the pivot. The few windows that
    reach past such a place are counted by fingerprint, so that no repeat is missed.
 4. Overlapping matches are merged into maximal repeats and cut out.
@@ -34,6 +35,7 @@ from campusworks.llm.arrays import (
     to_structs,
 )
 from campusworks.llm.columns import attach, derive
+from campusworks.llm.hot_keys import salted_join
 from campusworks.llm.words import SPANS_TYPE, Words
 from campusworks.sources.scratch import materialize, materialize_steps
 
@@ -55,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, text_col: str
 
     A null text stays null and has no words. A text of fewer than ``min_words`` words stays whole, and texts
     of any length are searched whole. Ids play no part: repeated rows are copies like any others, and empty
-    each other. No row is dropped. Columns named like the results are replaced.
+    each other. No row is dropped, and an empty table stays empty. Columns named like the results are replaced.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
@@ -76,14 +78,16 @@ def _repeats(texts: DataFrame, min_words: int) -> DataFrame:
     """For each text with repeats: its ``key``, and ``ranges`` of words that may overlap."""
     matches = materialize_steps(texts.sparkSession, lambda: _matches(texts, min_words))
     doubtful = matches.where(F.col("fingerprint").isNotNull())
-    confirmed = materialize(doubtful.groupBy("anchor", "fingerprint").count().where(F.col("count") > 1).drop("count"))
+    confirmed = materialize(doubtful.groupBy("anchor", "fingerprint").count().where(F.col("count") > 1))
+    window = F.struct(*_TEXT, "first")
+    confirmed = salted_join(doubtful, confirmed, ["anchor", "fingerprint"], F.col("count"), window, "left_semi")
     copied = texts.groupBy(*_TEXT).count().where(F.col("count") > 1)
 
     columns = [*_TEXT, "first", "end"]
     found = (
         matches.where(F.col("fingerprint").isNull())
         .select(columns)
-        .union(doubtful.join(confirmed, ["anchor", "fingerprint"], "left_semi").select(columns))
+        .union(confirmed.select(columns))
         .union(copied.select(*_TEXT, F.lit(0), F.lit(_WHOLE_TEXT)))
     )
     return found.groupBy(F.struct(*_TEXT).alias("key")).agg(F.collect_set(F.struct("first", "end")).alias("ranges"))
@@ -104,7 +108,7 @@ def _matches(texts: DataFrame, min_words: int) -> DataFrame:
     pivots = materialize(contexts.groupBy("anchor").agg(F.max(occurrence).alias("pivot"), F.count("*").alias("n")))
     place = [*_TEXT, "position"]
     is_pivot = F.struct(*place) == F.struct(*(F.col("pivot")[name].alias(name) for name in place))
-    pairs = contexts.join(pivots, "anchor").where(~is_pivot)
+    pairs = salted_join(contexts, pivots, ["anchor"], F.col("n"), F.struct(*place)).where(~is_pivot)
     return pairs.select("anchor", occurrence.alias("own"), "pivot", (F.col("n") > 2).alias("has_rivals")).mapInArrow(
         partial(_extend, min_words=min_words), f"{_TEXT_FIELDS}, first long, end long, anchor long, fingerprint long"
     )
