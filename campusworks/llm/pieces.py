@@ -154,7 +154,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", de
     from the text only where the model loses something; even a lossless one reads U+2581 as a space.
 
     A null text has null ids and no tokens, and an empty text has an empty list. Texts and words of any
-    length are encoded whole, and each repeated row on its own. Columns named like the results are replaced.
+    length are encoded whole, and each repeated row on its own. Ties between pieces go as in the sentencepiece library.
+    An empty table stays empty. Columns named like the results are replaced.
     """
 
     def encoded(texts: pa.Array) -> pa.Array:

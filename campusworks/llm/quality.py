@@ -125,7 +125,8 @@ def fit_quality(
 def score_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability of label 1, to each row of a result of ``add_statistics``.
 
-    Empty and null texts are scored too, and a column of that name is replaced.
+    Empty and null texts are scored too. Texts with the same statistics tie, as repeated rows do, and an empty table
+    stays empty. A column of that name is replaced.
     """
 
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

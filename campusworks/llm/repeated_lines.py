@@ -24,7 +24,8 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Null and empty texts, and texts of one line however long, stay as they are. Null ids come after all
     others, and different texts under one id are ordered by their hash. Rows that agree in id and text are
-    one document and get the same result. No row is dropped. Columns named like the results are replaced.
+    one document and get the same result. No row is dropped, and an empty table stays empty. Columns named
+    like the results are replaced.
     """
     key, text = row_key(id_col, text_col), F.col(text_col)
     texts = docs.select(key.alias("key"), text.alias("text"))

@@ -1,11 +1,14 @@
 """Grouping equal texts by sorting."""
 
+from collections import defaultdict
+
 import pyarrow.parquet as pq
 import pytest
 
 from campusworks.llm.exact_copies import drop_exact_copies, group_exact_copies
 from campusworks.llm.queries import exact_copy_groups
 from campusworks.llm.statements import EXACT_COPY_GROUPS_SQL
+from tests.llm.brute_force import digest
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, records, sql_rows
 from tests.support.compare import assert_rows
 
@@ -36,3 +39,13 @@ def test_an_unknown_choice_is_refused(spark):
 def test_the_sample_corpus_matches_the_sql(spark, sample_dir):
     expected = sql_rows(EXACT_COPY_GROUPS_SQL, documents=pq.read_table(f"{sample_dir}/documents.parquet"))
     assert_rows(exact_copy_groups(spark, sample_dir), expected)
+
+
+def test_groups_match_a_dictionary_of_the_texts(spark):
+    corpus = [(n, None if n % 50 == 0 else prose(n, n % 3, vocabulary=3).upper() + "éÉ"[n % 7 % 2]) for n in range(200)]
+    corpus += [(n + 200, text and text.lower()) for n, text in corpus]
+    groups = defaultdict(list)
+    for doc_id, text in corpus:
+        groups[(text or "").encode().lower().decode()].append(doc_id)
+    expected = [(n, ids[-1], len(ids), n == ids[-1], digest(text)) for text, ids in groups.items() for n in ids]
+    assert_rows(group_exact_copies(documents(spark, corpus), keep="largest"), expected)

@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, one after the other. The abusive texts are made up for the tests."""
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from campusworks.llm.pieces import load_piece_model
@@ -43,6 +44,18 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
     assert bag(decoded.to_pylist()) == bag(row[1] for row in kept) and all(encoded["round_trip"].to_pylist())
 
 
+def test_a_whole_run_keeps_the_smallest_id_of_a_tie_and_encodes_it(spark, data_dir):
+    corpus = [(3, prose(1, 60)), (2, prose(1, 60)), (4, prose(2, 60)), (5, None)]
+    write_tables(spark, data_dir, corpus, [], [(1, prose(2, 13))])
+    assert bag(rows(corpus_pipeline.run(spark, data_dir).select("doc_id", "round_trip"))) == [(2, True), (5, True)]
+
+
+def test_a_missing_tokenizer_stops_the_run_before_any_stage(spark, data_dir, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", data_dir)
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.run(spark, data_dir)
+
+
 def test_empty_tables_run_through(spark, data_dir):
     write_tables(spark, data_dir, [], [], [])
     result = corpus_pipeline.run(spark, data_dir)

@@ -1,6 +1,8 @@
 """The quality classifier."""
 
 import os
+import random
+import zlib
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +13,7 @@ from campusworks.llm.quality import STATISTICS, add_statistics, fit_quality, sco
 from campusworks.llm.queries import quality_scores
 from campusworks.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, documents, prose, records, table_rows
-from tests.support.compare import rows
+from tests.support.compare import assert_rows, rows
 from tests.support.data import frame
 
 LABELS = "doc_id long, quality int"
@@ -60,3 +62,28 @@ def test_held_out_labels_are_predicted_and_scores_are_calibrated(spark):
     assert len(scored) == len(table_rows(folder, "documents", "doc_id")) and len(labels) > len(truth) / 4
     assert min((predicted == labels)[labels == label].mean() for label in (0, 1)) > 0.95
     assert abs(scores.mean() - labels.mean()) < 0.01
+
+
+def test_the_curve_is_the_isotonic_fit_to_scores_of_models_that_each_left_one_example_out(spark):
+    chance = random.Random(1)
+    corpus = [(number, prose(number, 3 + 4 * number)) for number in range(30)]
+    targets = np.array([int(chance.random() < number / 30) for number in range(30)])
+    measured = materialize(add_statistics(documents(spark, corpus)))
+    model = fit_quality(measured, frame(spark, LABELS, enumerate(targets.tolist())), frequencies=8)
+
+    design, scores = model.features(measured.orderBy("doc_id").toArrow()["statistics"].combine_chunks()), []
+    for left_out in range(30):
+        others, labels = np.delete(design, left_out, axis=0), np.delete(targets, left_out)
+        scores.append(design[left_out] @ np.linalg.pinv(others.T @ others + 0.1 * np.eye(17)) @ others.T @ labels)
+    scores, labels = np.sort(scores), targets[np.argsort(scores)]
+    fitted = [max(min(labels[a : b + 1].mean() for b in range(n, 30)) for a in range(n + 1)) for n in range(30)]
+    assert np.interp(model.raw_scores, scores, fitted) == pytest.approx(model.probabilities, abs=1e-6)
+    assert np.unique(model.probabilities) == pytest.approx(np.unique(fitted))
+
+
+def test_held_out_labels_leave_no_trace_and_a_half_counts_as_good(spark, tmp_path):
+    corpus = documents(spark, [(number, prose(number, 5 + 40 * (number % 2))) for number in range(40)])
+    held_out = [number for number in range(40) if zlib.crc32(str(number).encode()) % 3 == 1]
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, LABELS, [(number, number % 2) for number in held_out]).write.parquet(f"{tmp_path}/labels.parquet")
+    assert_rows(quality_scores(spark, str(tmp_path)), [(number, number in held_out, 0.5, 1) for number in range(40)])
