@@ -1,7 +1,7 @@
 """The search forms for students, teachers and enrollments.
 
 Each form is a small class whose fields are all optional; an empty form matches every row. The jobs
-default to a sample search, and return all pages unless one is asked for.
+default to an empty form, and return all pages unless one is asked for.
 """
 
 from collections.abc import Sequence

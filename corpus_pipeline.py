@@ -4,6 +4,13 @@ Each stage takes the session, the documents that the stage before kept, and the
 may find ``labels`` and ``benchmark``. All but the last return ``DOCUMENT_COLUMNS`` and no others, so extra
 columns cannot clash. Null and empty texts pass every filter, nulls in other columns are carried along, texts
 of any length are treated whole, and an empty table stays empty. Repeated rows become one among near copies.
+
+A tie with a threshold counts as reaching it: a text that is toxic with a probability of exactly a half goes, as does
+one with exactly 5% of its words hit. Of equal chunks or texts the one with the smallest id stays, and ties between
+pieces go as in the sentencepiece library.
+
+Repeated lines go before near copies are looked for. A near copy that loses some of its chunks there can fall below
+the threshold and stay, shortened.
 """
 
 from collections.abc import Callable
@@ -65,6 +72,8 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared scratch space and read again."""
+    # A missing tokenizer should stop the run now, not after four stages.
+    load_piece_model()
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir))

@@ -68,3 +68,14 @@ def test_the_dashboard_and_its_published_cube(spark, school, output_dir):
         levels = [("both", course, teacher), ("course", course, "TOTAL"), ("teacher", "TOTAL", teacher)]
         cube += [(*level, grade, 2) for level in levels]
     assert_rows(Store(spark, output_dir).read("panel_grade_cube"), cube)
+
+
+def test_the_drift_of_a_lost_insert_and_of_a_sale_moved_to_another_day(spark, data_dir):
+    def image(day, units):
+        return day, Decimal(10 * units), units, Decimal(units)
+
+    changes = [(1, "I", None, image(1, 2)), (1, "U", image(1, 2), image(2, 2)), (2, "U", image(3, 4), image(3, 5))]
+    names = ("sale_id", "op", "before_image", "after_image")
+    deliver(data_dir, sales_changes=[dict(zip(names, change)) for change in changes])
+    expected = [(1, 0, 0, 0, 20, 2, 2), (2, 20, 2, 2, -20, -2, -2), (3, 50, 5, 5, -40, -4, -4)]
+    assert_rows(JOBS["shop_sales_drift"](spark, data_dir), expected)
