@@ -1,39 +1,36 @@
 """Routing across the regions of a piece of network that is too large for one task.
 
 Regions meet at *gates*. The overlay holds a *shortcut* for the best leg between every two gates of a region, so a
-trip searches the regions of its two ends and otherwise only hops from gate to gate, one region per pass. It also
+trip searches the regions of its two ends and otherwise only hops from gate to gate. It also
 holds each gate's distance from a few landmarks, which bounds from below how far a gate is from any destination
 (Goldberg and Harrelson, 2005). A search therefore keeps to a corridor instead of flooding the map.
 
-What crosses regions is a *label* per search and gate: its cost, and the ``previous`` gate. Those pointers are
-unrolled afterwards, and only if the steps are wanted.
+A task holds the shortcuts of a *district* of neighbouring regions, so a search takes a pass per district that it
+crosses. What goes between them is a *label* per search and gate: its cost, and the ``previous`` gate. Those pointers
+are unrolled afterwards, and only if the steps are wanted.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from campusworks.operators.district_search import cross_district
 from campusworks.operators.joins import rows_matching, union_all
 from campusworks.operators.ordering import first_per_group
 from campusworks.operators.pointers import unroll
 from campusworks.operators.region_search import LEG, REGION, measure_legs, work_by_region
-from campusworks.session import ship_with_tasks
 from campusworks.sources.schemas import DOUBLE, ID, record
 from campusworks.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
 TRIP = ["piece", "origin", "destination"]
 _SHORTCUT = record(previous=ID, cost=DOUBLE, hops=ID, last_edge=ID, rank=ID)
 OVERLAY = record(piece=ID, gate=ID, region=ID, shortcuts=ArrayType(_SHORTCUT), landmarks=ArrayType(DOUBLE))
 
-_LANDMARKS, _CROSSINGS_PER_TASK = 7, 500
+_LANDMARKS, _REGIONS_PER_DISTRICT, _CROSSINGS_PER_TASK = 7, 16, 256
 # A trip first tries the gates that could lie on a path this many times as dear as its lower bound.
 _FIRST_DETOUR = 1.3
 # Bounds are loosened by more than sums of doubles can err.
@@ -72,7 +69,7 @@ def build_overlay(edges: DataFrame, members: DataFrame) -> DataFrame:
     chosen = gates.groupBy("piece").agg(F.array(*nearest).alias("all"))
     landmarks = materialize(chosen.select("piece", F.posexplode("all").alias("aim", "origin")))
     seeds = landmarks.selectExpr("*", "origin AS gate", "0 AS cost", "0 AS hops", "NULL AS region")
-    unguided = {"limit": F.lit(np.inf), "landmarks": _no_landmarks()}
+    unguided = {"limit": F.lit(math.inf), "landmarks": _no_landmarks()}
     labels = _flood(overlay.withColumns(unguided), _as_labels(seeds), landmarks.withColumns(unguided))
     distances = F.array(*(F.min(F.when(F.col("aim") == number, F.col("cost"))) for number in range(_LANDMARKS)))
     distances = labels.groupBy("piece", "gate").agg(distances.alias("landmarks"))
@@ -86,7 +83,8 @@ def cross_regions(edges: DataFrame, members: DataFrame, overlay: DataFrame, trip
     exits = access.drop("is_gate", "is_hub").withColumnRenamed("end", "destination")
 
     def attempt(own: DataFrame, limit: str, tighten: bool) -> tuple[DataFrame, DataFrame]:
-        searches = own.groupBy(_SEARCH).agg(F.max(limit).alias("limit"), F.first("landmarks").alias("landmarks"))
+        loosened = F.max(limit) * _ROUNDING**2
+        searches = own.groupBy(_SEARCH).agg(loosened.alias("limit"), F.first("landmarks").alias("landmarks"))
         labels = _flood(overlay, _departures(searches, access, overlay), searches, exits if tighten else None)
         entered = labels.selectExpr(*_SEARCH, "gate", "cost AS cost_before", "hops AS hops_before")
         arrivals = own.select(*TRIP, "aim").join(exits, ["piece", "destination"]).join(entered, [*_SEARCH, "gate"])
@@ -154,13 +152,11 @@ def _with_bounds(trips: DataFrame, access: DataFrame, direct: DataFrame, overlay
         .join(ends.toDF("piece", "destination", "to_hub", "landmarks"), ["piece", "destination"])
         .join(direct.groupBy(TRIP).agg(F.min("cost").alias("direct")), TRIP, "left")
     )
-    upper = F.least(F.array_min(F.zip_with("home", "landmarks", lambda a, b: a + b)), "direct", F.lit(np.inf))
+    upper = F.least(F.array_min(F.zip_with("home", "landmarks", lambda a, b: a + b)), "direct", F.lit(math.inf))
     first = F.least(upper, F.coalesce("direct", _FIRST_DETOUR * _lower_bound("home", "landmarks")))
-    everywhere = {"aim": F.col("origin"), "first_limit": np.inf, "upper_bound": np.inf, "landmarks": _no_landmarks()}
-    aimed = [F.col("destination"), first, upper, F.col("landmarks")]
-    choices = zip(everywhere.items(), aimed)
-    columns = (F.when(F.col("from_hub"), far).otherwise(own).alias(name) for (name, far), own in choices)
-    return trips.select(*TRIP, F.struct(*columns).alias("bounds")).select(*TRIP, "bounds.*")
+    aimed = trips.where(~F.col("from_hub")).select(*TRIP, "destination", first, upper, "landmarks")
+    everywhere = trips.where("from_hub").select(*TRIP, "origin", F.lit(math.inf), F.lit(math.inf), _no_landmarks())
+    return union_all(own.toDF(*TRIP, "aim", "first_limit", "upper_bound", "landmarks") for own in (aimed, everywhere))
 
 
 def _as_labels(seeds: DataFrame) -> DataFrame:
@@ -175,32 +171,41 @@ def _departures(searches: DataFrame, access: DataFrame, overlay: DataFrame) -> D
     is_gate, gates = F.col("is_gate"), overlay.select(*REGION, "gate", F.col("landmarks").alias("at_gate"))
     ways_out = access.where(~is_gate | (F.col("gate") == F.col("end"))).withColumnRenamed("end", "origin")
     seeds = searches.join(ways_out.join(gates, [*REGION, "gate"]), ["piece", "origin"])
-    seeds = seeds.where(F.col("cost") + _lower_bound("at_gate", "landmarks") <= F.col("limit") * _ROUNDING**2)
+    seeds = seeds.where(F.col("cost") + _lower_bound("at_gate", "landmarks") <= F.col("limit"))
     return _as_labels(seeds.withColumn("region", F.when(~is_gate & ~F.col("is_hub"), F.col("region"))))
 
 
 def _flood(overlay: DataFrame, seeds: DataFrame, searches: DataFrame, exits: DataFrame | None = None) -> DataFrame:
     """The best label of every gate that a search reaches within its ``limit``.
 
-    Each pass takes only the labels that the one before improved into the next regions, and writes only those that
+    Each pass takes only the labels that the one before improved into the next districts, and writes only those that
     it improves itself. Given the ``exits`` to the destinations, limits fall as soon as paths are found.
     """
+
+    def district(region: str) -> Column:
+        return F.ceil(F.col(region) / _REGIONS_PER_DISTRICT)
+
     place, searches = [*_SEARCH, "gate"], materialize(searches)
+    districts = overlay.withColumns({"own_region": F.col("region"), "region": district("region")})
+    # A label from a pass has been tried in its whole district, but a first label only in its own region.
+    tried = F.when(F.col("previous").isNull(), F.col("came_through") == F.col("region"))
+    tried = tried.otherwise(district("came_through") == district("region")).eqNullSafe(True)
     found = [materialize(first_per_group(seeds, place, _BEST_FIRST))]
-    while not found[-1].isEmpty():
+    while True:
         frontier = found[-1].withColumnRenamed("region", "came_through")
+        entering = frontier.join(overlay.select(*REGION, "gate"), ["piece", "gate"]).where(~tried)
+        entries = F.collect_set(F.struct("gate", *_BEST_FIRST)).alias("entries")
+        orders = materialize(entering.groupBy(*_SEARCH, district("region").alias("region")).agg(entries))
+        if orders.isEmpty():
+            return first_per_group(union_all(found), place, _BEST_FIRST)
         searches = searches if exits is None else materialize(_tightened(searches, frontier, exits))
-        entering = frontier.join(overlay.select(*REGION, "gate"), ["piece", "gate"])
-        entering = entering.where(~F.col("came_through").eqNullSafe(F.col("region"))).groupBy(*_SEARCH, "region")
-        orders = entering.agg(F.collect_list(F.struct("gate", "cost", "hops")).alias("entries")).join(searches, _SEARCH)
-        orders = materialize(orders)
         workload = orders.groupBy(REGION).agg(F.ceil(F.count("*") / _CROSSINGS_PER_TASK).alias("shares"))
-        offers = work_by_region(overlay, orders, workload, F.struct("origin", "aim"), _cross_region, _LABEL)
-        held = rows_matching(union_all(found), frontier, _SEARCH).withColumn("is_new", F.lit(False))
+        orders, unit = orders.join(searches, _SEARCH), F.struct("origin", "aim")
+        offers = work_by_region(districts, orders, workload, unit, cross_district, _LABEL)
+        held = rows_matching(union_all(found), orders, _SEARCH).withColumn("is_new", F.lit(False))
         rivals = held.unionByName(offers.withColumn("is_new", F.lit(True)))
         best = first_per_group(rivals, place, [*_BEST_FIRST, "is_new"])
         found.append(materialize(best.where("is_new").drop("is_new")))
-    return first_per_group(union_all(found), place, _BEST_FIRST)
 
 
 def _tightened(searches: DataFrame, labels: DataFrame, exits: DataFrame) -> DataFrame:
@@ -210,40 +215,6 @@ def _tightened(searches: DataFrame, labels: DataFrame, exits: DataFrame) -> Data
     return searches.join(arrived, _SEARCH, "left").withColumn("limit", F.least("limit", "found")).drop("found")
 
 
-def _cross_region(overlay: pa.Table, orders: pa.Table) -> Iterator[dict]:
-    """For each search, the best way from the gates where it enters a region to every gate that is worth reaching."""
-    overlay = overlay.sort_by("gate")
-    gates, into = overlay["gate"].to_numpy(), pc.list_parent_indices(overlay["shortcuts"]).to_numpy()
-    previous, *values = (field.to_numpy() for field in pc.list_flatten(overlay["shortcuts"]).flatten())
-    cost, (hops, last_edge, rank) = np.full((len(gates),) * 2, np.inf), np.zeros((3, len(gates), len(gates)), np.int64)
-    for matrix, own in zip((cost, hops, last_edge, rank), values):
-        matrix[np.searchsorted(gates, previous), into] = own
-    np.fill_diagonal(cost, np.inf)
-    landmarks = pc.list_flatten(overlay["landmarks"]).to_numpy().reshape(len(gates), -1)
-
-    for order, entries in zip(orders.drop_columns("entries").to_pylist(), orders["entries"]):
-        entered, cost_before, hops_before = (field.to_numpy() for field in entries.values.flatten())
-        entered = np.searchsorted(gates, entered)
-        totals = cost_before[:, None] + cost[entered]
-        least = totals.min(axis=0)
-        ahead = np.abs(landmarks - order["landmarks"]).max(axis=1) if order["landmarks"] else 0
-        worth = (least < np.inf) & (least + ahead <= order["limit"] * _ROUNDING**2)
-        worth[entered] &= least[entered] <= cost_before
-        reached = np.flatnonzero(worth)
-        ties = (hops_before[:, None] + hops[np.ix_(entered, reached)]) << 32 | rank[np.ix_(entered, reached)]
-        best = np.where(totals[:, reached] == least[reached], ties, np.iinfo(np.int64).max).argmin(axis=0)
-        shortcut = entered[best], reached
-        yield {name: np.full(len(reached), order[name]) for name in ("origin", "aim")} | {
-            "gate": gates[reached],
-            "previous": gates[entered[best]],
-            "length": hops[shortcut],
-            "cost": least[reached],
-            "hops": hops_before[best] + hops[shortcut],
-            "last_edge": last_edge[shortcut],
-            "rank": rank[shortcut],
-        }
-
-
 def _legs(best: DataFrame, labels: DataFrame, access: DataFrame) -> DataFrame:
     """Unroll each trip's pointers from its last gate back.
 

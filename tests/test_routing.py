@@ -44,6 +44,11 @@ def plain_costs(edges, trips):
     return [(*trip, total) for trip, total in totals.items()]
 
 
+@pytest.fixture(autouse=True)
+def small_districts(monkeypatch):
+    monkeypatch.setattr(overlay, "_REGIONS_PER_DISTRICT", 2)
+
+
 def test_a_chain_is_unrolled_in_logarithmically_many_passes(spark, monkeypatch):
     stored = spy_on(monkeypatch, pointers, "materialize")
     links = [("long", n, n - 1, 2) for n in range(1, 1000)] + [("forked", n, n // 2, n) for n in range(1, 16)]
@@ -94,4 +99,4 @@ def test_a_stored_overlay_serves_a_batch_by_searching_only_its_end_regions(spark
         return {region for _, orders, *_ in calls for (region,) in rows(orders.select("region"))}
 
     assert regions(searched) == {1, 3}
-    assert 2 in regions(crossed) and 5 not in regions(crossed), "the landmarks rule out the far end of the map"
+    assert regions(crossed) == {1, 2}, "the landmarks rule out the third district"
