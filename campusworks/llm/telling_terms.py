@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +15,19 @@ from campusworks.llm.arrays import distinct_per_row, from_lists, map_texts, mix,
 from campusworks.llm.words import ALPHANUMERIC, Words, hash_bytes
 from campusworks.sources.scratch import materialize
 
-SIGHTINGS_TYPE = "array<struct<passage: long, term: long, times: long, n_words: long>>"
+SIGHTINGS_TYPE = "array<struct<passage: long, family: long, term: long, times: long, n_words: long>>"
 # A text is divided evenly into passages of at most so many words.
 PASSAGE_WORDS = 400
 
-_STEM_BYTES, _TERMS_PER_WORD = 5, 3
+_STEM_BYTES = 5
+_WORD, _PAIR, _TERMS_PER_WORD = 0, 2, 3
 # A term must be so many times as common on one side as on the other.
 _LEAST_LIFT = 8
 # The G statistic that it needs. More examples bring more terms to test, so from a few hundred to a few thousand
 # the bar rises from what chance reaches once in a hundred to once in ten thousand.
 _EVIDENCE = {300: 6.6, 3000: 15.1}
+# Spaces, quotes, dashes and other marks beyond ASCII, which would otherwise stick to their words.
+_WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 _LOW_BITS = (1 << 20) - 1
 
 
@@ -33,6 +37,9 @@ class Sightings:
 
     Per sighting, its place among the known ``terms``, how many ``times`` it occurs, and in which of the
     ``passages``. Per passage that has any, the one of the ``texts`` that it belongs to and its ``n_words``.
+
+    In a passage, a stem and its words are one family, and lie together from one of the ``family_starts`` on. Pairs
+    only repeat their words, so they count as occurring no times.
     """
 
     n_texts: int
@@ -41,15 +48,17 @@ class Sightings:
     passages: np.ndarray
     texts: np.ndarray
     n_words: np.ndarray
+    family_starts: np.ndarray
 
     @classmethod
     def of(cls, found: pa.Array | pa.ChunkedArray) -> "Sightings":
         """From a column of ``SIGHTINGS_TYPE``."""
         sightings, offsets = from_lists(found)
-        passages, terms, times, n_words = (field.to_numpy() for field in sightings.flatten())
+        passages, families, terms, times, n_words = (field.to_numpy() for field in sightings.flatten())
         texts = owners_of(np.diff(offsets))
         opens = np.diff(texts << 32 | passages, prepend=-1) > 0
-        return cls(len(found), terms, times, np.cumsum(opens) - 1, texts[opens], n_words[opens])
+        family_starts = np.flatnonzero(opens | (np.diff(families, prepend=0) != 0))
+        return cls(len(found), terms, times, np.cumsum(opens) - 1, texts[opens], n_words[opens], family_starts)
 
     def sum(self, values: np.ndarray) -> np.ndarray:
         """Per passage, the sum of its sightings' values."""
@@ -89,14 +98,17 @@ def find_terms(texts: pa.Array, known: np.ndarray) -> pa.Array:
     n_words, owners = np.diff(offsets) // _TERMS_PER_WORD, np.searchsorted(offsets, tried, "right") - 1
     lengths = -(-n_words // np.maximum(-(-n_words // PASSAGE_WORDS), 1))
     passages = (tried - offsets[owners]) // _TERMS_PER_WORD // lengths[owners]
-    (owners, passages, places), times = np.unique([owners, passages, places], axis=1, return_counts=True)
-    sightings = to_structs(passage=passages, term=places, times=times, n_words=lengths[owners])
+    has_known_stem = (tried % _TERMS_PER_WORD == _WORD) & (np.roll(tried, -1) == tried + 1)
+    fields = [owners, passages, np.where(has_known_stem, np.roll(places, -1), places), places]
+    (owners, passages, families, places), examples, times = np.unique(fields, True, return_counts=True, axis=1)
+    times[tried[examples] % _TERMS_PER_WORD == _PAIR] = 0
+    sightings = to_structs(passage=passages, family=families, term=places, times=times, n_words=lengths[owners])
     return to_lists(sightings, np.searchsorted(owners, np.arange(len(offsets))))
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each word its hash, that of its stem and that of the pair which it ends; and the offsets of the texts."""
-    words = Words(texts, ALPHANUMERIC, lower=True)
+    words = Words(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " "), ALPHANUMERIC, lower=True)
     stems = ~hash_bytes(words.data, words.starts, np.minimum(words.ends, words.starts + _STEM_BYTES))
     before = np.roll(words.hashes, 1)
     before[words.offsets[:-1][words.counts > 0]] = 1

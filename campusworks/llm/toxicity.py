@@ -5,8 +5,9 @@ before it. In training those probabilities are out-of-fold predictions, so a lat
 more than it deserves on texts that it has not seen.
 
 A passage is scored by its words, word stems and word pairs. Their weights have either sign, so the company that a
-word keeps can excuse it. A rare insult mostly appears beside common ones and would earn no weight of its own. Three
-more inputs therefore pool the terms by how reliably each marks the category: the best, their sum and their density.
+word keeps can excuse it. A rare insult mostly appears beside common ones and would earn no weight of its own. Two
+more inputs therefore pool the words by how reliably each marks the category: the best word, and the density of
+the others, which bear it out.
 """
 
 from collections.abc import Sequence
@@ -25,8 +26,8 @@ from campusworks.sources.scratch import materialize, scratch_scope
 _LASSO, _RIDGE, _STEPS = 1.0, 0.01, 300
 # A term's reliability is its share of positive examples, as if it had also been seen in so many clean ones.
 _DOUBT = 3
-# Scaled up, the pools are spared by the ridge.
-_POOL_SCALE = np.array([2.0, 2.0, 2.0])
+# Scaled up, a pool is spared by the ridge. Where either would fit the examples, several words thus count before one.
+_POOL_SCALE = np.array([1.0, 4.0])
 # With nothing to learn, the bias says clean.
 _PRIOR_BIAS = -4.0
 _LEAST_EXAMPLES_PER_KIND, _CLUSTERING_STEPS = 5, 10
@@ -199,10 +200,12 @@ def _with_bias(earlier: np.ndarray) -> np.ndarray:
 
 def _pools(seen: Sightings, reliability: np.ndarray) -> np.ndarray:
     """Per passage the inputs other than single terms, given the reliability of each sighting."""
-    strength, best = reliability**2, np.zeros(len(seen.texts))
-    np.maximum.at(best, seen.passages, strength)
-    total = seen.sum(strength * seen.times)
-    return _POOL_SCALE * np.column_stack([best, np.log1p(total), np.tanh(50 * total / seen.n_words)])
+    strength = reliability**2 * (seen.times > 0)
+    strength, times = (np.maximum.reduceat(values, seen.family_starts) for values in (strength, seen.times))
+    passages, best = seen.passages[seen.family_starts], np.zeros(len(seen.texts))
+    np.maximum.at(best, passages, strength)
+    others = np.bincount(passages, strength * times, len(best)) - best
+    return _POOL_SCALE * np.column_stack([best, np.tanh(100 * others / seen.n_words)])
 
 
 def fit_link(seen: Sightings, earlier: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> ChainLink:

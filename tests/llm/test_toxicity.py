@@ -105,6 +105,8 @@ def test_held_out_toxic_documents_go_and_clean_ones_stay(spark):
     model = fit_toxicity(docs, labels.where("doc_id % 4 > 0"))
     long = prose(1, 30_000)
     assert [chain[-1] for chain in verdicts(model, long, f"{long} you stupid, worthless idiot {long}")] == [0, 1]
+    harmless = ["Trash is collected on Monday.", "The clown made the children laugh.", f"He wrote The Idiot. {long}"]
+    assert not any(chain[-1] for chain in verdicts(model, *harmless))
     tested = score_toxicity(docs, model).join(labels.where("doc_id % 4 = 0"), "doc_id")
     toxic, rejected = np.transpose(rows(tested.select("toxic", "rejected")))
     assert rejected[toxic == 1].mean() > 0.95 and rejected[toxic == 0].mean() < 0.005
