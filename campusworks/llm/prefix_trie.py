@@ -65,7 +65,8 @@ def build_prefix_trie(
     """Build the trie of a table with one row per turn. Two turns are equal if their roles and texts are.
 
     ``conversations`` may list further integer ids; those without turns are members of the root alone. ``tokens``
-    is the size of a turn, by default the UTF-8 bytes of its text. A task holds about ``shard_turns`` turns.
+    is the size of a turn, by default the UTF-8 bytes of its text. A task holds the ids of about ``shard_turns``
+    turns, and always those of whole conversations.
 
     A null role or text counts as empty, and texts of any length are compared whole, by SHA-256. Turns go by
     ``order_col``, null first, and ties by that digest; a repeated row is another turn. Rows without a

@@ -41,7 +41,8 @@ def shared_stretches(texts: DataFrame, total_bytes: int, min_bytes: int, group_r
     expected_runs = 2 * total_bytes // (min_bytes - piece_bytes + 2)
     groups = group_count(texts.sparkSession, expected_runs, group_records)
     send = partial(_send_runs, min_bytes=min_bytes, piece_bytes=piece_bytes, groups=groups)
-    by_anchor = numbered.select("row", "content").mapInArrow(send, PARCELS_TYPE)
+    # A run's route depends on the texts around it, so a task that runs again must meet them in the same order.
+    by_anchor = numbered.select("row", "content").sortWithinPartitions("row").mapInArrow(send, PARCELS_TYPE)
     by_text = deliver(by_anchor, groups, partial(_shared_runs, groups=groups), PARCELS_TYPE)
     spans = materialize(deliver(by_text, groups, partial(_joined_runs, cut=coarse), _SPANS_TYPE))
 

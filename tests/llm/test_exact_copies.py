@@ -42,7 +42,7 @@ def test_the_sample_corpus_matches_the_sql(spark, sample_dir):
 
 
 def test_groups_match_a_dictionary_of_the_texts(spark):
-    corpus = [(n, None if n % 50 == 0 else prose(n, n % 3, vocabulary=3).upper() + "éÉ"[n % 7 % 2]) for n in range(200)]
+    corpus = [(n, prose(n, n % 3, vocabulary=3).upper() + "éÉ"[n % 7 % 2] if n % 50 else None) for n in range(200)]
     corpus += [(n + 200, text and text.lower()) for n, text in corpus]
     groups = defaultdict(list)
     for doc_id, text in corpus:
