@@ -33,10 +33,10 @@ def check(function: Check) -> Check:
 
 
 def assert_expected(name: str, result: DataFrame, data_dir: str) -> None:
-    """Assert that a job's result agrees with its check here or, failing that, with its SQL statement."""
+    """Assert that a job's result agrees with its check here and with its SQL statement, if it has both."""
     if name in CHECKS:
         CHECKS[name](result, data_dir)
-    else:
+    if name in statements() or name not in CHECKS:
         assert_matches_sql(result, statements()[name], data_dir)
 
 
