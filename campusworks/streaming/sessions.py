@@ -1,8 +1,9 @@
 """Which sessions are open: a login opens one, a logout closes it, and it expires after a day.
 
-The stream holds one small state for each session that is open, with a timer on the requests' own clock. A session
-leaves that state when it is closed or its timer runs out. Its history lies in the stored table, which a late event
-can still correct.
+The stream's state holds only the sessions that are open, with timers on the requests' own clock. A session leaves it
+when it is closed or runs out. Its history lies in the stored table, which a late event can still correct.
+
+Calling Python costs far more than a session does, so sessions are hashed into groups that share a call and a timer.
 """
 
 from collections.abc import Iterator
@@ -12,13 +13,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType
 
 from campusworks.functions.criteria import all_of
 from campusworks.functions.dates import InstantLike, as_instant, instant
 from campusworks.functions.labels import first_label
 from campusworks.operators.joins import among_keys, rows_matching
 from campusworks.plans.logs.request_log import request_time
-from campusworks.session import ship_with_tasks
+from campusworks.session import ship_with_tasks, shuffle_partitions
 from campusworks.sources.schemas import ID, TEXT, record
 from campusworks.sources.scratch import materialize
 from campusworks.sources.store import Release, Store
@@ -32,6 +34,8 @@ _KEY = ["student_id", "session_id"]
 # An expiry bears the time and the request of the login that has run out.
 _EVENTS = _LOGIN, _LOGOUT, _EXPIRY = "login", "logout", "expiry"
 _EVENT = record(student_id=ID, session_id=TEXT, micros=ID, request_id=ID, event=TEXT)
+_OPEN_LOGINS = record(**{field.name: ArrayType(field.dataType) for field in _EVENT[:-1]})
+_GROUPS_PER_PARTITION = 8
 
 
 def session_states(sessions: DataFrame, as_of: InstantLike) -> DataFrame:
@@ -96,25 +100,27 @@ def _with_expiries(requests: DataFrame) -> DataFrame:
     tick = F.least(request_time(), "arrived_at")
     clock = F.explode(F.when(is_event, F.array(tick, F.lit(None))).otherwise(F.array(tick))).alias("clock")
     timed = requests.select(*columns, clock).withWatermark("clock", "0 seconds").where(F.col("clock").isNull())
-    expiries = timed.groupBy(_KEY).applyInPandasWithState(
-        _watch_session, _EVENT, "micros long, request_id long", "append", GroupStateTimeout.EventTimeTimeout
-    )
+    group = F.pmod(F.xxhash64(*_KEY), _GROUPS_PER_PARTITION * shuffle_partitions(requests.sparkSession))
+    groups = timed.withColumn("group", group).groupBy("group")
+    expiries = groups.applyInPandasWithState(_watch, _EVENT, _OPEN_LOGINS, "append", GroupStateTimeout.EventTimeTimeout)
     return requests.where(is_event).select(columns).union(expiries)
 
 
-def _watch_session(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    latest = [(*state.get, _LOGIN)] if state.exists else []
+def _watch(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Report the logins of a group that have run out, keep those still open, and set the timer for the first."""
+    latest = pd.DataFrame(dict(zip(_OPEN_LOGINS.names, state.get), event=_LOGIN)) if state.exists else None
     for frame in () if state.hasTimedOut else frames:
-        latest.append(max(zip(frame["micros"], frame["request_id"], frame["event"])))
-    micros, request_id, event = max(latest)
-    expiry_ms = -(-micros // 1000) + SESSION_LIFETIME // timedelta(milliseconds=1)
-    if event == _LOGIN and expiry_ms > state.getCurrentWatermarkMs():
-        state.update((micros, request_id))
-        state.setTimeoutTimestamp(expiry_ms)
-        return
-    state.remove()
-    if event == _LOGIN:
-        yield pd.DataFrame([(*key, micros, request_id, _EXPIRY)], columns=_EVENT.names)
+        events = pd.concat([latest, frame[_EVENT.names]]).sort_values(["micros", "request_id"])
+        latest = events.drop_duplicates(_KEY, keep="last")
+    logins = latest[latest["event"] == _LOGIN]
+    expiry_ms = -(-logins["micros"].to_numpy() // 1000) + SESSION_LIFETIME // timedelta(milliseconds=1)
+    is_open = expiry_ms > state.getCurrentWatermarkMs()
+    if is_open.any():
+        state.update(tuple(logins[name][is_open].tolist() for name in _OPEN_LOGINS.names))
+        state.setTimeoutTimestamp(int(expiry_ms[is_open].min()))
+    else:
+        state.remove()
+    yield logins[~is_open].assign(event=_EXPIRY)
 
 
 def _latest(events: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def test_finished_sessions_leave_the_live_state_and_a_late_logout_still_counts(s
         requests = [dict(zip(names, event), student_id=1, arrived_at=at(9 * DAY)) for event in events]
         deliver(data_dir, web_requests=requests)
         run_job("stream_session_states", spark, data_dir, output_dir=output_dir)
-        live = spark.read.format("statestore").load(f"{output_dir}/_streams/sessions").select("key.session_id")
+        live = spark.read.format("statestore").load(f"{output_dir}/_streams/sessions")
+        live = live.select(F.explode("value.groupState.session_id"))
         stored = Store(spark, output_dir).read("sessions").select("session_id", "session_state")
         return dict(rows(stored)), sorted(key for (key,) in rows(live))
 
