@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from campusworks.llm.arrays import map_texts, offsets_of, to_lists
 from campusworks.llm.columns import attach, bind, row_key
@@ -22,6 +23,7 @@ from campusworks.llm.parcels import from_planes, group_count, pack, spread, to_p
 from campusworks.llm.sample_sort import MAX_RANGES, Block, Range, Sizes, Text, map_blocks, planes_of, sort_in_ranges
 from campusworks.llm.shared_stretches import shared_stretches
 from campusworks.operators.joins import union_all
+from campusworks.sources.formats import empty_table
 from campusworks.sources.scratch import materialize, materialize_parts, materialize_steps
 
 _LAST_ID = (1 << 63) - 1
@@ -29,6 +31,7 @@ _SETTLED = -1
 # A sort shuffles about the size of the corpus at a time, but less than this is not worth a wave of its own.
 _LEAST_WAVE_BYTES = 1 << 28
 _REPEATS_TYPE = "slot long, holder long, block int, offsets binary"
+_RUNS_TYPE = "stretch binary, run array<long>"
 
 
 def remove_earlier_strings(
@@ -39,12 +42,14 @@ def remove_earlier_strings(
     Texts are compared as UTF-8 bytes, as they were given; no match crosses the end of a text. Adds ``n_bytes``,
     ``n_removed``, ``removed_spans`` (maximal half-open ranges of bytes, from 0) and ``kept_bytes``, which is binary
     because a cut may fall within a character. A task sorts about ``range_records`` suffixes at a time, at some 300
-    bytes each. Ids are integers.
+    bytes each, until there are ``MAX_RANGES`` such ranges; beyond that they grow. Ids are integers.
 
     A null text counts as empty, and a text of any length is searched whole. Rows that tie on their id, repeated
     rows included, take nothing from each other, nor does a text from itself. A null id counts as the largest
     possible one. An empty table stays empty. Columns named like the results are replaced.
     """
+    if min_bytes < 1:
+        raise ValueError("min_bytes must be positive")
     key, content = row_key(id_col, text_col), F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     texts = docs.select(key.alias("key"), content.alias("content")).where(F.length("content") >= min_bytes)
     cuts = materialize_steps(docs.sparkSession, lambda: _merged(_repeated_spans(texts, min_bytes, range_records)))
@@ -83,13 +88,8 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, range_records: int) -> Dat
     """The ``start`` and ``end`` of spans to remove, by ``key``. They may overlap."""
     spark, total_bytes = texts.sparkSession, texts.agg(F.sum(F.length("content"))).first()[0] or 0
     found, distinct, blocks = materialize_parts(spark, partial(_laid_out, texts, total_bytes, min_bytes, range_records))
-    suffixes = blocks.select(F.explode("lengths")).agg(F.sum(F.col("col") - min_bytes + 1)).first()[0]
-    if suffixes is None:
-        return found.select("key", "start", F.col("start").alias("end"))
-
-    sizes = Sizes(blocks.agg(F.max("block")).first()[0] + 1, range_records, max(total_bytes, _LEAST_WAVE_BYTES))
-    text = Text(blocks, sizes, suffixes, partial(planes_of, column="content"), partial(_starts, min_bytes=min_bytes))
-    runs = _runs_seen_earlier(text, min_bytes).groupBy("stretch").agg(F.collect_list("run").alias("runs"))
+    runs = _runs_seen_earlier(blocks, min_bytes, range_records, max(total_bytes, _LEAST_WAVE_BYTES))
+    runs = runs.groupBy("stretch").agg(F.collect_list("run").alias("runs"))
     judged = materialize(distinct.join(runs, "stretch", "left"))
     placed = salted_join(found, judged, ["stretch"], F.col("copies"), F.struct("key", "start"), always_merge=True)
     whole = F.array(F.array(F.lit(0), "length"))
@@ -130,8 +130,13 @@ def _laid_out(texts: DataFrame, total_bytes: int, min_bytes: int, range_records:
     yield filled.toDF("block", "content", "stretches", "starts", "lengths", "holders")
 
 
-def _runs_seen_earlier(text: Text, min_bytes: int) -> DataFrame:
+def _runs_seen_earlier(blocks: DataFrame, min_bytes: int, range_records: int, wave_bytes: int) -> DataFrame:
     """Each ``run`` of bytes of a ``stretch`` whose strings some stretch with an earlier first holder has."""
+    suffixes = blocks.select(F.explode("lengths")).agg(F.sum(F.col("col") - min_bytes + 1)).first()[0]
+    if suffixes is None:
+        return empty_table(blocks.sparkSession, StructType.fromDDL(_RUNS_TYPE))
+    sizes = Sizes(blocks.agg(F.max("block")).first()[0] + 1, range_records, wave_bytes)
+    text = Text(blocks, sizes, suffixes, partial(planes_of, column="content"), partial(_starts, min_bytes=min_bytes))
 
     def waves() -> Iterator[DataFrame]:
         ordering = suffix_ordering(replace(text, table=text.table.drop("stretches", "starts")), min_bytes)
@@ -145,7 +150,7 @@ def _runs_seen_earlier(text: Text, min_bytes: int) -> DataFrame:
     per_block = spread(repeats.where(F.col("slot") == _SETTLED).union(overtaken), "block", text.sizes.blocks)
     per_block = per_block.groupBy("block").agg(F.collect_list("offsets").alias("offsets"))
     per_block = per_block.join(text.table.select("block", "stretches", "starts", "lengths").hint("merge"), "block")
-    return map_blocks(per_block, partial(_as_runs, min_bytes=min_bytes), "stretch binary, run array<long>")
+    return map_blocks(per_block, partial(_as_runs, min_bytes=min_bytes), _RUNS_TYPE)
 
 
 def _starts(block: Block, min_bytes: int) -> np.ndarray:

@@ -99,8 +99,12 @@ def test_a_match_needs_the_full_length_within_one_earlier_text(spark):
     assert_rows(kept, [*corpus[:3], (4, "-bcd--"), *corpus[4:]])
 
 
-@pytest.mark.parametrize("corpus", [[], [(1, None), (2, "short")], [(1, prose(1, 50)), (2, prose(2, 50))]])
-def test_tables_with_nothing_to_remove(spark, corpus):
+@pytest.mark.parametrize(
+    "corpus",
+    [[], [(1, None), (2, "short")], [(1, prose(1, 50)), (2, prose(2, 50))], [(1, prose(1, 10)), (2, prose(1, 10))]],
+    ids=["no rows", "no strings", "nothing shared", "only a copy"],
+)
+def test_tables_that_leave_no_suffix_to_sort(spark, corpus):
     assert_plain_result(spark, corpus, 50)
 
 
