@@ -1,9 +1,9 @@
 """Routing across the regions of a piece of network that is too large for one task.
 
 Regions meet at *gates*. The overlay holds a *shortcut* for the best leg between every two gates of a region, so a
-trip searches the regions of its two ends and otherwise only hops from gate to gate. It also
-holds each gate's distance from a few landmarks, which bounds from below how far a gate is from any destination
-(Goldberg and Harrelson, 2005). A search therefore keeps to a corridor instead of flooding the map.
+trip searches the regions of its two ends and otherwise only hops from gate to gate. It also holds each gate's distance
+from a few landmarks, which bounds from below how far a gate is from any destination (Goldberg and Harrelson, 2005).
+A search therefore keeps to a corridor instead of flooding the map.
 
 A task holds the shortcuts of a *district* of neighbouring regions, so a search takes a pass per district that it
 crosses. What goes between them is a *label* per search and gate: its cost, and the ``previous`` gate. Those pointers

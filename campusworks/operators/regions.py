@@ -64,7 +64,8 @@ def prepare_network(edges: DataFrame, region_edges: int | None = None) -> Routin
     edges = materialize(_with_pieces(edges, hubs))
 
     most = region_edges or task_rows(edges.sparkSession)
-    large = edges.groupBy("piece").count().where(F.col("count") > most)
+    # The few edges from one hub to others are a piece that could have no gates.
+    large = edges.groupBy("piece").count().where((F.col("count") > most) & ~F.col("piece").isin(hubs))
     if large.isEmpty():
         return RoutingNetwork(edges, _members(edges), None, hubs)
     large = materialize(large)

@@ -116,10 +116,6 @@ def apply_events(records: Mapping[str, DataFrame], events: DataFrame) -> Outcome
     return Outcome(replays, union_all(rows.select("change_id", "verdict") for rows in verdicts))
 
 
-def _replay_of(table: DataFrame, log: DataFrame, entity: Entity):
-    return lambda: replay_changes(table, log, entity.key, entity.updatable, with_found=True, patchable=entity.moved)
-
-
 def _with_verdict(changes: DataFrame, clash: str) -> DataFrame:
     op = F.col("op")
     outcomes = {APPLIED: F.col("effective"), clash: op == INSERT, "not_found": op.isin(UPDATE, DELETE)}

@@ -9,7 +9,7 @@ without its credit, its seat and its journal entry.
 An account can hold more than a student's record can show. The record then shows the most that it can.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -69,7 +69,7 @@ def open_books(books: Release, data_dir: str, terms: Terms) -> None:
     def seats(courses: DataFrame, held: Column) -> DataFrame:
         return courses.select("course_id", "price", "seats", F.coalesce(held.taken, F.lit(0)).alias("taken"), held)
 
-    def reconcile(book: str, name: str, derive) -> None:
+    def reconcile(book: str, name: str, derive: Callable[[DataFrame, Column], DataFrame]) -> None:
         records, key, held = _current_records(books, data_dir, name), id_column(name), F.col("held")
         if book not in books:
             nothing = F.struct(*(F.lit(None).alias(column) for column in ("balance", "taken", *_FLOWS)))

@@ -83,7 +83,9 @@ def _turn(place: Column) -> Column:
 
 def _apply(release: Release, batch: DataFrame) -> None:
     events, records = _new_events(release, batch), {entity: release.read(f"{entity}s") for entity in RECORDS}
-    again, restored = _affected_events(release, events) if EVENT_JOURNAL in release else None, {}
+    if events.isEmpty():
+        return
+    again, restored = _affected_events(release, events), {}
     if again is not None:
         undone = materialize(rows_matching(_since(release.read(_UNDO), again), again, ["turn"]))
         restored = {entity: _restored_rows(entity, table, undone) for entity, table in records.items()}
@@ -134,8 +136,7 @@ def _affected_events(store: Snapshot, late: DataFrame) -> DataFrame | None:
     An event is taken to read and write every record that it names, and a delete also the enrollments that went with
     it. Teacher and course changes are few, and count as all depending on each other.
     """
-    journal = _since(store.read(EVENT_JOURNAL), late)
-    if journal.isEmpty():
+    if EVENT_JOURNAL not in store or (journal := _since(store.read(EVENT_JOURNAL), late)).isEmpty():
         return None
     ids = {"student_id": "student", "other_student_id": "student", "course_id": "course"}
     named = [F.concat(F.lit(f"{kind} "), F.col(column).cast("string")) for column, kind in ids.items()]

@@ -74,8 +74,6 @@ def stream_session_states(
 
     def add_batch(release: Release, batch: DataFrame) -> None:
         batch = materialize(batch)
-        if batch.isEmpty():
-            return
         release.append("session_events", batch)
         known = rows_matching(release.read("sessions").where(among_keys(batch, "student_id")), batch, _KEY)
         release.merge("sessions", _latest(batch.union(known.select(batch.columns))), _KEY)
