@@ -23,6 +23,7 @@ from campusworks.llm.parcels import from_planes, group_count, pack, spread, to_p
 from campusworks.llm.sample_sort import MAX_RANGES, Block, Range, Sizes, Text, map_blocks, planes_of, sort_in_ranges
 from campusworks.llm.shared_stretches import shared_stretches
 from campusworks.operators.joins import union_all
+from campusworks.session import setting
 from campusworks.sources.formats import empty_table
 from campusworks.sources.scratch import materialize, materialize_parts, materialize_steps
 
@@ -30,6 +31,8 @@ _LAST_ID = (1 << 63) - 1
 _SETTLED = -1
 # A sort shuffles about the size of the corpus at a time, but less than this is not worth a wave of its own.
 _LEAST_WAVE_BYTES = 1 << 28
+# Blocks are worked on one at a time, so larger batches would only tie up memory on both sides of Arrow.
+_BATCH_BYTES = "6m"
 _REPEATS_TYPE = "slot long, holder long, block int, offsets binary"
 _RUNS_TYPE = "stretch binary, run array<long>"
 
@@ -52,7 +55,8 @@ def remove_earlier_strings(
         raise ValueError("min_bytes must be positive")
     key, content = row_key(id_col, text_col), F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     texts = docs.select(key.alias("key"), content.alias("content")).where(F.length("content") >= min_bytes)
-    cuts = materialize_steps(docs.sparkSession, lambda: _merged(_repeated_spans(texts, min_bytes, range_records)))
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
+        cuts = materialize_steps(docs.sparkSession, lambda: _merged(_repeated_spans(texts, min_bytes, range_records)))
 
     def results(cut: Column) -> dict[str, Column]:
         starts, ends = (F.coalesce(edges, F.array().cast("array<long>")) for edges in (cut.starts, cut.ends))
