@@ -13,6 +13,8 @@ CALL_JOURNALS = ("accepted_calls", "refused_calls")
 STUDENT_JOURNAL = "judged_student_changes"
 STAFFING_JOURNALS = ("teacher_audit", "course_audit", "refused_staffing_changes")
 ENROLLMENT_JOURNAL = "enrollments_journal"
+BULK_DELETE_JOURNAL = "effective_bulk_deletes"
+CHANGE_JOURNALS = (STUDENT_JOURNAL, *STAFFING_JOURNALS, ENROLLMENT_JOURNAL, BULK_DELETE_JOURNAL)
 # The stream over all the records judges events of every kind.
 EVENT_JOURNAL = "record_events"
 

@@ -1,26 +1,54 @@
-"""Deleting and renumbering parent records without leaving their children dangling."""
+"""Deleting and renumbering parent records without leaving their children dangling.
+
+The bulk deletes take each request of the change log once, and none that an ordered merge has judged in the same
+folder. An old request therefore never hits a record that was stored under its id afterwards.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusworks.functions.dates import InstantLike
 from campusworks.functions.labels import first_label
-from campusworks.operators.changelog import DELETE, UPDATE
-from campusworks.operators.joins import lookup, union_all, without_known
+from campusworks.operators.changelog import DELETE, TURN, UPDATE
+from campusworks.operators.joins import lookup, rows_matching, union_all, without_known
 from campusworks.operators.mutations import delete_keys, rekey
 from campusworks.operators.ordering import first_per_group
 from campusworks.plans.audit.stored import REGISTRAR, audit_maintenance
-from campusworks.plans.bookkeeping import note_ids
+from campusworks.plans.bookkeeping import BULK_DELETE_JOURNAL, CHANGE_JOURNALS, not_yet_judged, note_ids
 from campusworks.plans.term import TERM_CLOSE
 from campusworks.sources.schemas import id_column
 from campusworks.sources.scratch import checkpoint, materialize
-from campusworks.sources.store import Store
+from campusworks.sources.store import Release, Snapshot, Store
 from campusworks.sources.tables import current_tables, read_calls, read_table, stored_tables
 
+_TAKEN_DELETES, _TEACHER_VERDICTS = "taken_bulk_deletes", "teacher_delete_verdicts"
+_RECORD = ["entity", "record_id"]
+
+
+def _waiting_deletes(store: Snapshot, data_dir: str, *entities: str) -> DataFrame:
+    """The logged deletes of these entities that no job has taken yet, each once."""
+    entity = F.col("entity")
+    log = read_table(store.spark, data_dir, "record_changes").where(entity.isin(*entities) & (F.col("op") == DELETE))
+    record_id = F.coalesce(*(F.when(entity == name, F.col(f"{name}_id")) for name in entities))
+    deletes = log.where(record_id.isNotNull()).select(*TURN, entity, record_id.alias("record_id")).distinct()
+    return materialize(not_yet_judged(store, deletes, "change_id", _TAKEN_DELETES, *CHANGE_JOURNALS))
+
 
-def _requested_deletes(changes: DataFrame, entity: str) -> DataFrame:
-    deletes = changes.where((F.col("entity") == entity) & (F.col("op") == DELETE))
-    return deletes.select(f"{entity}_id").dropna().distinct()
+def _requested_ids(deletes: DataFrame, entity: str) -> DataFrame:
+    return deletes.where(F.col("entity") == entity).select(F.col("record_id").alias(f"{entity}_id")).distinct()
+
+
+def _note_deletes(release: Release, deletes: DataFrame, gone: Mapping[str, DataFrame]) -> None:
+    """Remember the requests as taken, and the earliest one for each record that is ``gone`` as having had its effect.
+
+    An ordered merge may still apply the others, to records that it inserts itself.
+    """
+    records = union_all(rows.select(F.lit(entity), f"{entity}_id").toDF(*_RECORD) for entity, rows in gone.items())
+    effective = first_per_group(rows_matching(deletes, records, _RECORD), _RECORD, TURN)
+    release.append(_TAKEN_DELETES, deletes.select("change_id"))
+    release.append(BULK_DELETE_JOURNAL, effective.select("change_id"))
 
 
 def cascade_deletes(
@@ -36,16 +64,17 @@ def cascade_deletes(
     Publishes the three remaining tables and an audit row for each deleted one together, and returns the
     rows that this run deleted with their cause. The stored tables start as copies of the data folder's.
     """
-    changes = read_table(spark, data_dir, "record_changes")
     with Store(spark, output_dir).release() as release:
+        deletes = _waiting_deletes(release, data_dir, "student", "course")
         students, courses, enrollments = stored_tables(release, data_dir, "students", "courses", "enrollments")
         touched = {}
         for name, table, entity in (("students", students, "student"), ("courses", courses, "course")):
-            deletion = delete_keys(table, _requested_deletes(changes, entity))
+            deletion = delete_keys(table, _requested_ids(deletes, entity))
             touched[entity] = deletion.touched.withColumn("op", F.lit(DELETE))
             release.replace(name, deletion.table)
             release.replace(f"deleted_{name}", deletion.touched.select(id_column(name)))
         gone = {name: release.read(f"deleted_{name}") for name in ("students", "courses")}
+        _note_deletes(release, deletes, {"student": gone["students"], "course": gone["courses"]})
         marked = lookup(enrollments, gone["students"], "student_id", "student_gone")
         marked = lookup(marked, gone["courses"], "course_id", "course_gone")
         student_gone, course_gone = F.col("student_gone"), F.col("course_gone")
@@ -73,22 +102,27 @@ def restrict_teacher_deletes(
 ) -> DataFrame:
     """Delete the teachers that the change log asks to, but refuse those who still have courses.
 
-    Publishes the remaining teachers with an audit row for each deleted one, and returns the verdict on each request.
+    Publishes the remaining teachers with an audit row for each deleted one. Returns the latest verdict on every
+    teacher that this job was asked to delete. A refusal stands until a new request comes.
     """
-    changes, store = read_table(spark, data_dir, "record_changes"), Store(spark, output_dir)
+    store = Store(spark, output_dir)
+    deletes = _waiting_deletes(store, data_dir, "teacher")
     teachers, courses = current_tables(store, data_dir, "teachers", "courses")
     loads = courses.groupBy("teacher_id").agg(F.count("*").alias("course_count"))
-    requests = lookup(_requested_deletes(changes, "teacher"), teachers.select("teacher_id"), "teacher_id", "known")
+    requests = lookup(_requested_ids(deletes, "teacher"), teachers.select("teacher_id"), "teacher_id", "known")
     verdict = first_label({"not_found": ~F.col("known"), "refused": F.col("course_count") > 0}, otherwise="deleted")
     judged = requests.join(loads, "teacher_id", "left").fillna({"course_count": 0})
     verdicts = checkpoint(judged.select("teacher_id", "course_count", verdict.alias("verdict")))
     deletion = delete_keys(teachers, verdicts.where(F.col("verdict") == "deleted").select("teacher_id"))
     with store.release() as release:
         release.replace("teachers", deletion.table)
+        release.create(_TEACHER_VERDICTS, verdicts.schema)
+        release.merge(_TEACHER_VERDICTS, verdicts, ["teacher_id"])
+        _note_deletes(release, deletes, {"teacher": deletion.touched})
         note_ids(release, teachers=deletion.touched)
         touched = {"teacher": deletion.touched.withColumn("op", F.lit(DELETE))}
         audit_maintenance(release, "restrict_teacher_deletes", touched, run_time, actor)
-    return verdicts
+    return store.read(_TEACHER_VERDICTS)
 
 
 def cascade_student_renumbering(

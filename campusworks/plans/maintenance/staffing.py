@@ -9,7 +9,7 @@ from campusworks.operators.constraints import column_violation
 from campusworks.operators.joins import lookup, union_all
 from campusworks.operators.mutations import delete_keys
 from campusworks.plans.audit.trails import distinct_changes
-from campusworks.plans.bookkeeping import STAFFING_JOURNALS, not_yet_judged, note_ids
+from campusworks.plans.bookkeeping import BULK_DELETE_JOURNAL, STAFFING_JOURNALS, not_yet_judged, note_ids
 from campusworks.plans.maintenance.references import vetoed_changes
 from campusworks.sources.schemas import TEXT
 from campusworks.sources.scratch import materialize
@@ -31,7 +31,8 @@ def apply_teacher_and_course_changes(spark: SparkSession, data_dir: str, *, outp
     """
     log = read_table(spark, data_dir, "record_changes").where(F.col("entity").isin("teacher", "course"))
     store, is_applied = Store(spark, output_dir), F.col("verdict") == APPLIED
-    changes = materialize(not_yet_judged(store, distinct_changes(log, *_LOGGED[1:]), "change_id", *STAFFING_JOURNALS))
+    changes = distinct_changes(log, *_LOGGED[1:])
+    changes = materialize(not_yet_judged(store, changes, "change_id", *STAFFING_JOURNALS, BULK_DELETE_JOURNAL))
     with store.release() as release:
         teachers, courses, enrollments = stored_tables(release, data_dir, "teachers", "courses", "enrollments")
         replays, judged = replay_staffing(teachers, courses, changes)

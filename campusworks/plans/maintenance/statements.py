@@ -17,7 +17,7 @@ from campusworks.operators.mutations import (
     with_serial_ids,
 )
 from campusworks.plans.audit.stored import REGISTRAR
-from campusworks.plans.bookkeeping import note_ids, noted_ids
+from campusworks.plans.bookkeeping import CALL_JOURNALS, not_yet_judged, note_ids, noted_ids
 from campusworks.plans.term import TERM_CLOSE
 from campusworks.sources.scratch import materialize
 from campusworks.sources.store import Store
@@ -25,6 +25,7 @@ from campusworks.sources.tables import current_tables, read_calls, stored_tables
 
 # The stages of the enrollment life cycle.
 _ENROLLED, _GRADED, _LEAVERS_DELETED, _NEWEST_DELETED = 1, 2, 3, 4
+_LIFECYCLE_JOURNAL = "lifecycle_calls"
 
 
 def bulk_statement_audit(
@@ -72,12 +73,16 @@ def enrollment_lifecycle(
     (1), the new enrollments are graded (2), their students are deleted with all their enrollments (3),
     and so is the remaining student with the highest id (4). Publishes the final tables and an audit row
     for everything that was inserted, updated or deleted.
+
+    Calls that this job or a settlement has served in the same folder no longer wait. A rerun that finds no new
+    call changes nothing.
     """
     store = Store(spark, output_dir)
     courses, students, enrollments = current_tables(store, data_dir, "courses", "students", "enrollments")
+    calls = not_yet_judged(store, read_calls(spark, data_dir, "enroll"), "call_id", _LIFECYCLE_JOURNAL, *CALL_JOURNALS)
+    is_rerun = _LIFECYCLE_JOURNAL in store and calls.isEmpty()
     pairs = (
-        read_calls(spark, data_dir, "enroll")
-        .select("student_id", "course_id")
+        calls.select("student_id", "course_id")
         .distinct()
         .join(enrollments, ["student_id", "course_id"], "left_anti")
         .join(students, "student_id", "left_semi")
@@ -91,7 +96,7 @@ def enrollment_lifecycle(
 
     leavers = materialize(added.select("student_id").distinct())
     left, dropped = delete_keys(students, leavers), delete_keys(graded.table, leavers)
-    is_newest = F.col("student_id") == left.table.agg(F.max("student_id")).first()[0]
+    is_newest = F.lit(False) if is_rerun else F.col("student_id") == left.table.agg(F.max("student_id")).first()[0]
     newest_left, newest_dropped = delete_where(left.table, is_newest), delete_where(dropped.table, is_newest)
 
     student_trail = audit_trail([left, newest_left], run_time, actor).drop("note_cipher", "secret_md5")
@@ -99,6 +104,7 @@ def enrollment_lifecycle(
     with store.release() as release:
         release.replace("students", newest_left.table)
         release.replace("enrollments", newest_dropped.table)
+        release.append(_LIFECYCLE_JOURNAL, calls.select("call_id"))
         release.append("lifecycle_student_audit", student_trail)
         release.append("lifecycle_enrollment_audit", enrollment_trail)
         note_ids(release, students=students, enrollments=enrolled.table)

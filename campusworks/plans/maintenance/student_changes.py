@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from campusworks.operators.changelog import INSERT, UPDATE, replay_changes
 from campusworks.operators.constraints import first_violation
 from campusworks.plans.audit.trails import distinct_changes
-from campusworks.plans.bookkeeping import STUDENT_JOURNAL, not_yet_judged, note_ids
+from campusworks.plans.bookkeeping import BULK_DELETE_JOURNAL, STUDENT_JOURNAL, not_yet_judged, note_ids
 from campusworks.plans.maintenance.checks import ENTITIES
 from campusworks.sources.schemas import ID, MONEY
 from campusworks.sources.store import Store
@@ -37,7 +37,7 @@ def apply_student_changes(spark: SparkSession, data_dir: str, *, output_dir: str
     log = read_table(spark, data_dir, "record_changes").where(F.col("entity") == "student")
     store = Store(spark, output_dir)
     changes = distinct_changes(log, "op", "stamp", "actor", "student_id", *STUDENT_VALUES)
-    changes = not_yet_judged(store, changes, "change_id", STUDENT_JOURNAL)
+    changes = not_yet_judged(store, changes, "change_id", STUDENT_JOURNAL, BULK_DELETE_JOURNAL)
     valid, invalid = screen_student_changes(changes)
     with store.release() as release:
         [students] = stored_tables(release, data_dir, "students")

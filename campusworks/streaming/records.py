@@ -14,10 +14,8 @@ from campusworks.operators.reach import reach_through_time, turns_reached
 from campusworks.plans.audit.stored import EVENT_TRAIL, audit_entries
 from campusworks.plans.bookkeeping import (
     CALL_JOURNALS,
-    ENROLLMENT_JOURNAL,
+    CHANGE_JOURNALS,
     EVENT_JOURNAL,
-    STAFFING_JOURNALS,
-    STUDENT_JOURNAL,
     not_yet_judged,
     note_ids,
     noted_ids,
@@ -113,10 +111,10 @@ def _apply(release: Release, batch: DataFrame) -> None:
 
 def _new_events(release: Release, batch: DataFrame) -> DataFrame:
     """The events not seen before, with their ``turn``. One that may enroll draws its id now and keeps it for good."""
-    is_call, change_journals = F.col("call_id").isNotNull(), (STUDENT_JOURNAL, *STAFFING_JOURNALS, ENROLLMENT_JOURNAL)
+    is_call = F.col("call_id").isNotNull()
     batch = materialize(batch.distinct().select("*", _turn(place_in_instant(F.col("change_id"), F.col("call_id")))))
     calls = not_yet_judged(release, batch.where(is_call), "call_id", *CALL_JOURNALS)
-    events = calls.union(not_yet_judged(release, batch.where(~is_call), "change_id", *change_journals))
+    events = calls.union(not_yet_judged(release, batch.where(~is_call), "change_id", *CHANGE_JOURNALS))
     enrolls = (F.col("entity") == ENROLL) | ((F.col("entity") == "enrollment") & (F.col("op") == INSERT))
     numbered = with_serial_ids(events.where(enrolls), "enrollment_id", ["turn"], noted_ids(release, "enrollments"))
     events = materialize(union_all([events.where(~enrolls), numbered]))
