@@ -3,12 +3,14 @@
 Texts are cut into chunks at places that depend on the nearby lines alone, so a block is cut alike wherever
 it stands. Chunks are first counted by hash; only those whose hash repeats are compared byte by byte.
 Everything runs in Spark's built-in functions. The tables of repeats grow with the corpus, so they meet the
-texts in sort-merge joins at every size and are never broadcast. A very common chunk is salted over tasks.
+texts in sort-merge joins and are never broadcast. Bloom filters of bounded size stand before both joins, so
+unique chunks and documents that lose nothing stay out of the shuffles. A very common chunk is salted over tasks.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campusworks.llm.bloom import BloomFilter
 from campusworks.llm.columns import attach, bind, row_key
 from campusworks.llm.hot_keys import salted_join
 from campusworks.sources.scratch import materialize, materialize_steps
@@ -42,7 +44,10 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
             "n_lines_removed": F.coalesce(found.n_lines, F.lit(0)),
         }
 
-    return attach(docs, key, removals.hint("merge"), results)
+    touched, untouched = BloomFilter.of(removals, F.xxhash64("key")).split(docs, F.xxhash64(key))
+    nothing = F.lit(0).cast("long")
+    untouched = untouched.withColumns({"n_chunks_removed": nothing, "n_lines_removed": nothing})
+    return attach(touched, key, removals.hint("merge"), results).union(untouched)
 
 
 def line_chunks(text: Column) -> Column:
@@ -91,7 +96,8 @@ def _removals(docs: DataFrame) -> DataFrame:
 
     count, place = F.col("count"), F.col("place")
     repeated = materialize(chunks.groupBy("hash").count().where(count > 1))
-    suspects = materialize(salted_join(chunks, repeated, ["hash"], count, place, "left_semi", always_merge=True))
+    likely, _ = BloomFilter.of(repeated, F.col("hash")).split(chunks, F.col("hash"))
+    suspects = materialize(salted_join(likely, repeated, ["hash"], count, place, "left_semi", always_merge=True))
     firsts = suspects.groupBy("hash", "chunk").agg(F.min(place).alias("first"), F.max("salt").alias("salt"))
     firsts = materialize(firsts.withColumn("salt", F.explode(F.sequence(F.lit(0), "salt"))))
     later = suspects.join(firsts, ["hash", "salt", "chunk"]).where(place != F.col("first"))
