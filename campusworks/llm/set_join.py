@@ -6,9 +6,11 @@
    single tokens. The size that parts them is the one with the lowest estimated cost.
 3. The lists hold cells of kindred sets rather than sets, so no pair of sets is ever a row of a shuffle. A
    set visits each cell that it found, and is compared there with all members at once. A crowded cell and
-   its visitors are cut into tiles of bounded size, which go to different tasks.
+   its visitors are cut into tiles, which go to different tasks. A tile has a bounded size, and about a task's
+   share of all the work at most.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from campusworks.llm.arrays import from_lists, owners_of, ranges, row_sums, slices
 from campusworks.llm.columns import bind
 from campusworks.operators.components import merge_roots
-from campusworks.session import task_rows
+from campusworks.session import shuffle_partitions, task_rows
 from campusworks.sources.scratch import materialize, materialize_steps
 
 # The pairs of a prefix grow with its square, so beyond this size lists are always the cheaper way.
@@ -33,6 +35,8 @@ _CROWD_SETS = 64
 # Besides its tokens a set weighs this much, which also bounds the number of sets in a tile.
 _SET_WEIGHT = 32
 _WEIGHT_PER_TASK_ROW = 4
+# Lighter tiles would cost more to hand out than to compare.
+_LEAST_TILE_WEIGHT = _CROWD_SETS * _SET_WEIGHT
 # Within a tile, tokens that this share of the members have are counted by a matrix product.
 _HEAVY_SHARE = 1 / 16
 _CELLS_AT_ONCE = 1 << 21
@@ -171,11 +175,25 @@ def _visits(placed: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
     return found.select("node", "cell", (F.col("n_shared") + _SET_WEIGHT).alias("weight")).distinct()
 
 
+def tile_grids(members: DataFrame, visits: DataFrame, max_weight: int) -> DataFrame:
+    """Into how many ``rows`` each cell's visits are dealt, and into how many ``columns`` its members.
+
+    Both tables have a ``cell`` and a ``weight`` for each set. A cell's work is the product of its two summed weights.
+    Tiles are squares that hold one shuffle partition's share of all work, with sides of at most ``max_weight``.
+    """
+    spark, totals = members.sparkSession, F.struct(F.count("*").alias("n_sets"), F.sum("weight").alias("weight"))
+    sides = {"rows": visits, "columns": members}
+    rows, columns = (sets.groupBy("cell").agg(totals.alias(side)) for side, sets in sides.items())
+    cells = materialize(rows.join(columns, "cell"))
+    work = cells.agg(F.sum(F.col("rows.weight").cast("double") * F.col("columns.weight"))).first()[0] or 0
+    weight = min(max(math.sqrt(work / shuffle_partitions(spark)), _LEAST_TILE_WEIGHT), max_weight)
+    parts = {side: F.least(F.ceil(F.col(f"{side}.weight") / weight), F.col(f"{side}.n_sets")) for side in sides}
+    return cells.withColumns(parts)
+
+
 def _tiles(placed: DataFrame, visits: DataFrame, tile_weight: int) -> DataFrame:
     """Members and visitors by ``cell``, ``row`` and ``column``. A visitor meets each member in exactly one tile."""
-    rows = visits.groupBy("cell").agg(F.ceil(F.sum("weight") / tile_weight).alias("rows"))
-    columns = placed.groupBy("cell").agg(F.ceil(F.sum(_weight()) / tile_weight).alias("columns"))
-    grids = materialize(rows.join(columns, "cell"))
+    grids = tile_grids(placed.select("cell", _weight().alias("weight")), visits, tile_weight)
 
     def dealt(sets: DataFrame, own: str, every: str) -> DataFrame:
         return sets.join(grids, "cell").select(

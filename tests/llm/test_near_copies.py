@@ -7,7 +7,7 @@ import pytest
 
 from campusworks.llm.near_copies import drop_near_copies, label_near_copies, near_copy_links
 from campusworks.llm.queries import near_copy_components
-from campusworks.llm.set_join import cheapest_boundary, similar_sets
+from campusworks.llm.set_join import cheapest_boundary, similar_sets, tile_grids
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose, records, table_rows
 from tests.support.compare import assert_rows, rows
@@ -55,6 +55,13 @@ def test_a_crowd_of_near_copies_is_spanned_without_its_pairs(spark, task_rows):
     assert len(found) < 2 * len(sets) and len(brute_force.groups(len(sets), found)[0]) == len(sets)
 
 
+def test_a_cell_with_most_of_the_work_is_cut_although_one_task_could_hold_it(spark):
+    sets = spark.createDataFrame([(1, 100)] * 3000 + [(2, 100)] * 5 + [(3, 150_000)], "cell long, weight long")
+    assert_rows(tile_grids(sets, sets, max_weight=400_000), [(1, 3, 3), (2, 1, 1), (3, 1, 1)])
+    assert_rows(tile_grids(sets, sets, max_weight=30_000), [(1, 10, 10), (2, 1, 1), (3, 1, 1)])
+    assert_rows(tile_grids(sets, sets.limit(0), max_weight=30_000), [])
+
+
 def test_sets_enumerate_pairs_only_where_their_lists_are_long(spark):
     common = [(cell, 10, list(range(10))) for cell in range(50)]
     rare = [(cell, 100, list(range(1000 * cell, 1000 * cell + 100))) for cell in range(50, 60)]
