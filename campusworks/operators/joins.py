@@ -13,6 +13,9 @@ from campusworks.session import shuffle_partitions, task_rows
 _PAIRS_PER_ROW = 10
 _BLOCKS_PER_PARTITION = 4
 _MOST_PUSHED_KEYS = 256
+# A partition of a lookup takes this many times the rows that one key may bring before it is dealt out.
+_FULL_KEYS_PER_PARTITION = 3
+_SAMPLED_ROWS_PER_FULL_KEY, _MOST_DEALT_KEYS = 100, 1000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -26,6 +29,30 @@ def lookup(df: DataFrame, table: DataFrame, key: str | Sequence[str], found: str
     return joined.withColumn(found, F.col(found).isNotNull())
 
 
+def spread_lookup(df: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Left join in tasks of a bounded size, however many rows ``df`` has and however many of them share a key.
+
+    A sample tells how many tasks are needed and which keys are too frequent for one. Their rows are dealt out by
+    ``row_id``, and each share gets a copy of the table's row. Adaptive execution would split such a key only once
+    it takes hundreds of megabytes compressed, and several times that in the task which sorts it.
+    """
+    key_rows = task_rows(df.sparkSession)
+    rate = min(1.0, _SAMPLED_ROWS_PER_FULL_KEY / key_rows)
+    sizes = df.select(key).sample(rate, seed=0).rollup(key).agg((F.count("*") / rate).alias("_rows"))
+    # The largest is the total of all keys.
+    largest = sizes.where(F.col("_rows") > key_rows).orderBy(F.desc("_rows")).take(_MOST_DEALT_KEYS + 1)
+    if not largest or largest[0]["_rows"] <= _FULL_KEYS_PER_PARTITION * key_rows:
+        return df.join(table, key, "left")
+
+    partitions = math.ceil((largest[0]["_rows"] + table.count()) / (_FULL_KEYS_PER_PARTITION * key_rows))
+    is_frequent = F.col(key).isin([value for value, _ in largest if value is not None])
+    shares = F.when(is_frequent, _BLOCKS_PER_PARTITION * partitions).otherwise(1).cast("long")
+    share = F.pmod(F.xxhash64(row_id), shares)
+    dealt = df.repartition(partitions, key, share).withColumn("_share", share)
+    copies = table.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(copies, [key, "_share"], "left").drop("_share")
+
+
 def rows_matching(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a table whose key occurs in a batch, however often it occurs there."""
     return table.join(batch.select(*key).distinct(), list(key), "left_semi")

@@ -9,6 +9,7 @@ from campusworks.functions.dates import DateLike, utc_day
 from campusworks.functions.json_members import members
 from campusworks.functions.text import full_name
 from campusworks.functions.urls import query_pairs
+from campusworks.operators.joins import spread_lookup
 from campusworks.operators.ordering import first_per_group
 from campusworks.sources.formats import read_files
 from campusworks.sources.schemas import DATE, ID, INSTANT, INTEGER, MONEY, TEXT, record
@@ -88,13 +89,10 @@ def with_user_columns(log: DataFrame, profile: Column) -> DataFrame:
 def enrich_with_users(log: DataFrame, students: DataFrame) -> DataFrame:
     """Add the name, address and balance of the student whose id is exactly the row's user.
 
-    Each anonymous row gets a join key of its own, which matches nobody, so they never meet in one task.
-    A shared account is split by adaptive execution.
+    ``log`` is a batch. The rows of a busy user, such as a shared account or the anonymous one, go to many tasks.
     """
-    is_anonymous = F.col("user_id") == ANONYMOUS_USER
-    keyed = log.withColumn("key", F.concat_ws("-", "user_id", F.when(is_anonymous, F.col("request_id"))))
-    profiles = students.select(F.col("student_id").cast("string").alias("key"), user_profile().alias("profile"))
-    return with_user_columns(keyed.join(profiles, "key", "left"), F.col("profile"))
+    profiles = students.select(F.col("student_id").cast("string").alias("user_id"), user_profile().alias("profile"))
+    return with_user_columns(spread_lookup(log, profiles, "user_id", "request_id"), F.col("profile"))
 
 
 def read_stored_log(spark: SparkSession, folder: str) -> DataFrame:

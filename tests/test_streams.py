@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from campusworks.plans.logs.traffic import slow_users
+from campusworks.session import TASK_ROWS_SETTING
 from campusworks.sources.formats import write_files
 from campusworks.sources.schemas import SCHOOL_TABLES
 from campusworks.sources.store import Store
@@ -202,3 +203,18 @@ def test_a_shared_account_and_the_anonymous_user_are_ingested_by_several_tasks(s
     per_file = log.selectExpr("user_id", "input_file_name() AS file").groupBy("user_id", "file").count()
     most = dict(per_file.groupBy("user_id").max("count").collect())
     assert log.count() == 12_000 and most["1"] <= 9000 / 4 and most["anonimo"] <= 3000 / 4
+
+
+@pytest.mark.parametrize("requests", [3000, 12_000])
+def test_the_tasks_that_write_the_log_do_not_grow_with_the_batch(spark, data_dir, output_dir, requests):
+    users = [(1, 1, None, number % 500)[number % 4] for number in range(requests)]
+    deliver(data_dir, students=[{"balance": student} for student in range(1, 400)])
+    deliver(data_dir, web_requests=[{"student_id": user} for user in users])
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(TASK_ROWS_SETTING, "200")
+    log = ingest_request_logs(session, data_dir, output_dir=output_dir)
+    balances = [Decimal(user) if user in range(1, 400) else None for user in users]
+    assert_rows(log.select("request_id", "user_balance"), enumerate(balances, 1))
+    per_file = log.selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(count for _, count in per_file.collect()) <= 1500
