@@ -18,6 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from campusworks.jobs import JOBS, Job, required_options
+from campusworks.plans.maps.roads import Network
 from campusworks.session import build_session
 from campusworks.sources.formats import FILE_FORMATS, write_files
 from campusworks.streaming.runner import Pace
@@ -49,10 +50,11 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("--result-dir", help="new folder for the job's result; without it, its first rows are shown")
     parser.add_argument("--result-format", choices=FILE_FORMATS, default="parquet")
     for parameter in inspect.signature(job).parameters.values():
+        takes_tables = any(kind in (DataFrame, Network) for kind in _alternatives(parameter.annotation))
         if parameter.annotation is Pace:
             parser.add_argument("--files-per-batch", type=int, help="largest batch, in files")
             parser.add_argument("--follow", action="store_true", help="keep running until interrupted")
-        elif parameter.kind is parameter.KEYWORD_ONLY and DataFrame not in _alternatives(parameter.annotation):
+        elif parameter.kind is parameter.KEYWORD_ONLY and not takes_tables:
             required = parameter.name in required_options(job)
             parser.add_argument(
                 "--" + parameter.name.replace("_", "-"),

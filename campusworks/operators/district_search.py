@@ -13,6 +13,7 @@ ship_with_tasks(__name__)
 # Labels compare by their first four fields, in this order.
 _COMPARED = ("cost", "hops", "last_edge", "rank")
 _WHOLE_NUMBERS = (*_COMPARED[1:], "previous", "length", "region")
+_CELLS_AT_ONCE = 1 << 20
 
 
 class _Shortcuts:
@@ -28,30 +29,38 @@ class _Shortcuts:
             matrix[cells] = own
         np.fill_diagonal(self.cost, np.inf)
 
-    def improve(self, labels: dict[str, np.ndarray], entered: np.ndarray, allowance: np.ndarray) -> np.ndarray:
-        """Offer each gate its best shortcut from those ``entered``, and return the places whose label that beats."""
-        totals = labels["cost"][self.places[entered], None] + self.cost[entered]
-        least = totals.min(axis=0)
-        reached = np.flatnonzero(least <= np.minimum(allowance, labels["cost"])[self.places])
-        hops_before, between = labels["hops"][self.places[entered]], np.ix_(entered, reached)
-        ties = (hops_before[:, None] + self.hops[between]) << 32 | self.rank[between]
-        best = np.where(totals[:, reached] == least[reached], ties, np.iinfo(np.int64).max).argmin(axis=0)
-        shortcut, places = (entered[best], reached), self.places[reached]
+    def improve(self, labels: dict[str, np.ndarray], due: np.ndarray, allowance: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Offer each gate its best shortcut from those ``due``, and return the cells whose label that beats.
+
+        All three have a row per search. The columns of ``due`` are this region's gates, the others' the district's.
+        """
+        search, entered = np.nonzero(due)
+        active, starts, own = np.unique(search, return_index=True, return_inverse=True)
+        totals = labels["cost"][search, self.places[entered], None] + self.cost[entered]
+        here = np.ix_(active, self.places)
+        most = np.minimum(np.minimum.reduceat(totals, starts), np.minimum(allowance[here], labels["cost"][here]))
+        rows, reached = np.nonzero(totals <= most[own])
+        search, entered, places = search[rows], entered[rows], self.places[reached]
         offers = {
-            "cost": least[reached],
-            "hops": hops_before[best] + self.hops[shortcut],
-            "last_edge": self.last_edge[shortcut],
-            "rank": self.rank[shortcut],
-            "previous": self.gates[entered[best]],
-            "length": self.hops[shortcut],
+            "cost": totals[rows, reached],
+            "hops": labels["hops"][search, self.places[entered]] + self.hops[entered, reached],
+            "last_edge": self.last_edge[entered, reached],
+            "rank": self.rank[entered, reached],
+            "previous": self.gates[entered],
+            "length": self.hops[entered, reached],
             "region": np.full(len(reached), self.region),
         }
-        better = np.zeros(len(reached), bool)
+        goals = search * len(self.gates) + reached
+        order = np.lexsort([offers["rank"], offers["hops"], goals])
+        best = order[np.diff(goals[order], prepend=-1) > 0]
+        better = np.zeros(len(best), bool)
         for name in reversed(_COMPARED):
-            better = np.where(offers[name] == labels[name][places], better, offers[name] < labels[name][places])
+            offered, held = offers[name][best], labels[name][search[best], places[best]]
+            better = np.where(offered == held, better, offered < held)
+        best = best[better]
         for name, values in offers.items():
-            labels[name][places[better]] = values[better]
-        return places[better]
+            labels[name][search[best], places[best]] = values[best]
+        return search[best], places[best]
 
 
 def cross_district(overlay: pa.Table, orders: pa.Table) -> Iterator[dict]:
@@ -65,22 +74,38 @@ def cross_district(overlay: pa.Table, orders: pa.Table) -> Iterator[dict]:
     numbers = pc.unique(overlay["own_region"]).to_pylist()
     regions = [_Shortcuts(number, overlay.filter(pc.field("own_region") == number), gates) for number in numbers]
 
-    for order, entries in zip(orders.drop_columns("entries").to_pylist(), orders["entries"]):
-        labels = {"cost": np.full(len(gates), np.inf)} | {name: np.zeros(len(gates), int) for name in _WHOLE_NUMBERS}
-        entered, *values = (field.to_numpy() for field in entries.values.flatten())
-        entered = np.searchsorted(gates, entered)
-        for name, own in zip(_COMPARED, values):
-            labels[name][entered] = own
-        ahead = np.abs(landmarks - np.c_[order["landmarks"]]).max(axis=0) if order["landmarks"] else 0
-        allowance = min(order["limit"], np.finfo(float).max) - ahead
-
-        untried = np.zeros((len(regions), len(gates)), bool)
-        untried[:, entered] = True
-        while untried.any():
-            for number, region in enumerate(regions):
-                if len(due := np.flatnonzero(untried[number, region.places])):
-                    untried[:, region.improve(labels, due, allowance)] = True
-                untried[number] = False
-        new = np.flatnonzero(labels["region"])
-        search = {name: np.full(len(new), order[name]) for name in ("origin", "aim")}
-        yield search | {"gate": gates[new]} | {name: values[new] for name, values in labels.items()}
+    at_once = max(_CELLS_AT_ONCE // sum(region.cost.size + len(gates) for region in regions), 1)
+    for some in orders.combine_chunks().to_batches(at_once):
+        yield _cross_together(regions, gates, some, _allowances(some, landmarks))
+
+
+def _allowances(orders: pa.RecordBatch, landmarks: np.ndarray) -> np.ndarray:
+    """The most that each search may spend on reaching each gate."""
+    guided = pc.list_value_length(orders["landmarks"]).fill_null(0).to_numpy() > 0
+    aims = orders["landmarks"].flatten().to_numpy(zero_copy_only=False).reshape(guided.sum(), len(landmarks), 1)
+    ahead = np.zeros((len(orders), landmarks.shape[1]))
+    ahead[guided] = np.abs(landmarks - aims).max(axis=1, initial=0)
+    return np.minimum(orders["limit"].to_numpy(), np.finfo(float).max)[:, None] - ahead
+
+
+def _cross_together(
+    regions: list[_Shortcuts], gates: np.ndarray, orders: pa.RecordBatch, allowance: np.ndarray
+) -> dict:
+    """The labels of several searches are one matrix of searches by gates, so that they share each step."""
+    shape = allowance.shape
+    labels = {"cost": np.full(shape, np.inf)} | {name: np.zeros(shape, int) for name in _WHOLE_NUMBERS}
+    entered, *values = (field.to_numpy() for field in orders["entries"].flatten().flatten())
+    entries = pc.list_parent_indices(orders["entries"]).to_numpy(), np.searchsorted(gates, entered)
+    for name, own in zip(_COMPARED, values):
+        labels[name][entries] = own
+
+    untried = np.zeros((len(regions), *shape), bool)
+    untried[:, *entries] = True
+    while untried.any():
+        for number, region in enumerate(regions):
+            if (due := untried[number][:, region.places]).any():
+                untried[:, *region.improve(labels, due, allowance)] = True
+            untried[number] = False
+    search, new = np.nonzero(labels["region"])
+    named = {name: orders[name].to_numpy()[search] for name in ("origin", "aim")}
+    return named | {"gate": gates[new]} | {name: values[search, new] for name, values in labels.items()}

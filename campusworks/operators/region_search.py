@@ -107,18 +107,19 @@ class _Region:
         self.degree = np.bincount(tails)
         self.arcs_end = np.cumsum(self.degree)
         self.is_gate, self.is_hub = (np.isin(self.vertices, pc.list_flatten(edges[name])) for name in ("gates", "hubs"))
+        self.has_hubs = self.is_hub.any()
 
     def arcs_from(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every arc out of these cells of the matrix: the cell that it leaves, the arc, and where it leads."""
         vertices = cells % self.size
         counts = self.degree[vertices]
-        tails = np.repeat(cells, counts)
-        arcs = np.arange(len(tails)) + np.repeat(self.arcs_end[vertices] - np.cumsum(counts), counts)
+        tails = cells.repeat(counts)
+        arcs = np.arange(len(tails)) + (self.arcs_end[vertices] - counts.cumsum()).repeat(counts)
         return tails, arcs, tails + self.stride[arcs]
 
     def passable(self, cells: np.ndarray) -> np.ndarray:
         """The cells that are not at a hub."""
-        return cells[~self.is_hub[cells % self.size]]
+        return cells[~self.is_hub[cells % self.size]] if self.has_hubs else cells
 
 
 class _Tree(NamedTuple):
@@ -141,16 +142,18 @@ class _Searches:
         while len(due):
             tails, arcs, heads = region.arcs_from(due)
             offers = cost[tails] + region.cost[arcs]
-            better = offers < cost[heads]
-            np.minimum.at(cost, heads[better], offers[better])
+            better = (offers < cost[heads]).nonzero()[0]
+            np.minimum.at(cost, heads := heads[better], offers[better])
             self.horizon = np.maximum.reduceat(cost[goals], first_goals)
 
-            waiting = np.concatenate([waiting, region.passable(heads[better])])
+            waiting = np.concatenate([waiting, region.passable(heads)])
             ticket[waiting] = places = np.arange(len(waiting))
-            waiting = waiting[(ticket[waiting] == places) & (cost[waiting] <= self.horizon[waiting // region.size])]
+            so_far = cost[waiting]
+            kept = ((ticket[waiting] == places) & (so_far <= self.horizon[waiting // region.size])).nonzero()[0]
+            waiting, so_far = waiting[kept], so_far[kept]
             # Taking the cheaper half first keeps cells from being improved again and again.
-            cheap = cost[waiting] <= (np.median(cost[waiting[::16]]) if len(waiting) > 256 else np.inf)
-            due, waiting = waiting[cheap], waiting[~cheap]
+            cheap = so_far <= (np.sort(so_far[::16])[len(kept) // 32] if len(kept) > 256 else np.inf)
+            due, waiting = waiting.compress(cheap), waiting.compress(~cheap)
         self.goals = goals[cost[goals] < np.inf]
 
     def tree(self) -> _Tree:
@@ -158,11 +161,13 @@ class _Searches:
         region, cost = self.region, self.cost
         tree = _Tree(*np.full((3, len(cost)), -1), levels=[])
         tree.hops[self.roots], level = 0, self.roots
+        earliest = np.full(len(cost), np.iinfo(np.int64).max)
         while len(level):
             tails, arcs, heads = region.arcs_from(level)
             tight = np.flatnonzero((cost[tails] + region.cost[arcs] == cost[heads]) & (tree.hops[heads] < 0))
             tight = tight[cost[heads[tight]] <= self.horizon[heads[tight] // region.size]]
-            first = tight[np.sort(np.unique(heads[tight], return_index=True)[1])]
+            np.minimum.at(earliest, reached := heads[tight], tight)
+            first = tight[earliest[reached] == tight]
             tree.levels.append(cells := heads[first])
             tree.parent[cells], tree.arc[cells], tree.hops[cells] = tails[first], arcs[first], len(tree.levels)
             level = region.passable(cells)

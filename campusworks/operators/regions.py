@@ -69,7 +69,7 @@ def prepare_network(edges: DataFrame, region_edges: int | None = None) -> Routin
     if large.isEmpty():
         return RoutingNetwork(edges, _members(edges), None, hubs)
     large = materialize(large)
-    cut = _cut(edges.join(large, "piece"), region_edges or min(most, _MOST_REGION_EDGES))
+    cut = _cut(edges.join(large, "piece"), region_edges or min(most, _MOST_REGION_EDGES), hubs)
     edges = materialize(edges.join(large, "piece", "left_anti").unionByName(cut.select(edges.columns)))
     members = materialize(_members(edges))
     return RoutingNetwork(edges, members, build_overlay(edges, members), hubs)
@@ -86,17 +86,18 @@ def _with_pieces(edges: DataFrame, hubs: list[int]) -> DataFrame:
     return placed.withColumns({"piece": F.coalesce("piece", "anchor"), **whole})
 
 
-def _cut(edges: DataFrame, region_edges: int) -> DataFrame:
+def _cut(edges: DataFrame, region_edges: int, hubs: list[int]) -> DataFrame:
     """The edges with their ``region``, their ``position`` in the piece, and their ends that are ``gates``.
 
     A hub's edges go where their other ends are, whatever their own locality, or all those ends would become gates.
     """
     plain, spokes = edges.where(F.size("hubs") == 0), edges.where(F.size("hubs") > 0)
     ends = F.explode(F.array_except(F.array("source", "target"), "hubs"))
-    nearby = plain.withColumn("anchor", ends).groupBy("anchor").agg(F.min("locality").alias("nearby"))
-    spokes = spokes.join(nearby, "anchor", "left").withColumn("locality", F.coalesce("nearby", "locality"))
-    in_order = plain.unionByName(spokes.drop("nearby"))
-    in_order = running_values(in_order, ["locality", "edge"], sums={"before": F.lit(1)}, group=["piece"])
+    if hubs:
+        nearby = plain.withColumn("anchor", ends).groupBy("anchor").agg(F.min("locality").alias("nearby"))
+        spokes = spokes.join(nearby, "anchor", "left").withColumn("locality", F.coalesce("nearby", "locality"))
+        edges = plain.unionByName(spokes.drop("nearby"))
+    in_order = running_values(edges, ["locality", "edge"], sums={"before": F.lit(1)}, group=["piece"])
     position, regions = (F.col("before") + 0.5) / F.col("count"), F.ceil(F.col("count") / region_edges)
     edges = materialize(in_order.withColumns({"region": F.floor(position * regions) + 1, "position": position}))
 

@@ -4,6 +4,8 @@ The jobs build what they need from the current ways. Given ``network_dir`` they
 instead, and given ``overlay_dir`` from a published overlay, which leaves only the trips themselves to be searched.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from campusworks.operators.paths import least_costs, path_steps
 from campusworks.operators.regions import RoutingNetwork, prepare_network
 from campusworks.plans.maps.locations import id_of_kind, read_locations
 from campusworks.plans.maps.roads import Network, read_network
+from campusworks.session import side_by_side
 from campusworks.sources.scratch import checkpoint, materialize, scratch_folder
 from campusworks.sources.store import Store, publish
 from campusworks.sources.tables import read_calls, read_table
@@ -55,11 +58,15 @@ def _trips(
     else:
         published = Store(spark, overlay_dir)
         network, vertices = RoutingNetwork.load(published), published.read("overlay_vertices")
+    return network, _snapped(located, vertices)
+
+
+def _snapped(located: DataFrame, vertices: DataFrame) -> DataFrame:
     ends = F.posexplode(F.array("origin", "target")).alias("end_no", "geom")
     probes = located.where(F.col("refusal").isNull()).select("call_id", ends)
     snapped = nearest_site(probes, vertices, "vertex").groupBy("call_id")
     origin, destination = (F.max(F.when(F.col("end_no") == end_no, F.col("vertex"))) for end_no in (0, 1))
-    return network, materialize(snapped.agg(origin.alias("origin"), destination.alias("destination")))
+    return materialize(snapped.agg(origin.alias("origin"), destination.alias("destination")))
 
 
 def _open_edges(network: Network) -> DataFrame:
@@ -80,13 +87,14 @@ def build_route_overlay(
     output_dir: str | None = None,
     network_dir: str | None = None,
     region_ways: int = REGION_WAYS,
+    roads: Network | None = None,
 ) -> DataFrame:
     """Cut the road network into regions, and publish the costs between their gates for later batches of routes.
 
     Returns the shortcuts: for every two gates of a region that it connects, the least cost within the region and
-    the number of ways. Build the overlay again when the ways change.
+    the number of ways. Build the overlay again when the ways change. ``roads`` is the network, if it is at hand.
     """
-    roads = read_network(spark, data_dir, network_dir)
+    roads = roads or read_network(spark, data_dir, network_dir)
     network = prepare_network(_open_edges(roads), region_ways)
     store = Store(spark, output_dir)
     with store.release() as release:
@@ -146,11 +154,16 @@ def way_traffic(
 ) -> DataFrame:
     """Count for each way in use the route calls that take it, and how many different trips those are.
 
-    Without ``overlay_dir``, an overlay is built first.
+    Without ``overlay_dir``, an overlay is built first, and the calls are snapped to the roads meanwhile.
     """
+    located = locate_route_calls(spark, data_dir, calls)
     if overlay_dir is None:
-        build_route_overlay(spark, data_dir, output_dir=(overlay_dir := scratch_folder(spark, "overlay")))
-    located = checkpoint(locate_route_calls(spark, data_dir, calls))
-    network, trips = _trips(spark, data_dir, located, None, overlay_dir)
+        overlay_dir = scratch_folder(spark, "overlay")
+        roads, located = side_by_side(spark, partial(read_network, spark, data_dir, None), partial(checkpoint, located))
+        build = partial(build_route_overlay, spark, data_dir, output_dir=overlay_dir, roads=roads)
+        _, trips = side_by_side(spark, build, partial(_snapped, located, roads.vertices))
+        network = RoutingNetwork.load(Store(spark, overlay_dir))
+    else:
+        network, trips = _trips(spark, data_dir, checkpoint(located), None, overlay_dir)
     taken = path_steps(network, trips).join(trips.groupBy(_ENDS).count(), _ENDS)
     return taken.groupBy(F.col("edge").alias("way_id")).agg(F.sum("count").alias("calls"), F.count("*").alias("trips"))

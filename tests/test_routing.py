@@ -6,7 +6,7 @@ from functools import cache, partial
 import pytest
 from pyspark.sql import functions as F
 
-from campusworks.operators import overlay, pointers
+from campusworks.operators import district_search, overlay, pointers
 from campusworks.operators.paths import least_costs, path_steps
 from campusworks.operators.regions import RoutingNetwork, prepare_network
 from campusworks.sources.store import Store
@@ -100,3 +100,23 @@ def test_a_stored_overlay_serves_a_batch_by_searching_only_its_end_regions(spark
 
     assert regions(searched) == {1, 3}
     assert regions(crossed) == {1, 2}, "the landmarks rule out the third district"
+
+
+def test_the_searches_that_cross_a_district_share_their_steps(spark, monkeypatch):
+    label = "cost: double, hops: long, last_edge: long, rank: long"
+    chain = frame(
+        spark,
+        f"gate long, own_region long, landmarks array<double>, shortcuts array<struct<previous: long, {label}>>",
+        [(a, n, [2.0 * a], [(b, 2.0, 3, n, 1)]) for n in range(1, 5) for a, b in ((n - 1, n), (n, n - 1))],
+    )
+    orders = frame(
+        spark,
+        f"origin long, aim long, limit double, landmarks array<double>, entries array<struct<gate: long, {label}>>",
+        [(a, 4, 100.0, [8.0] * (a % 2), [(0, float(a), 0, 0, 0)]) for a in range(100)],
+    )
+    steps = spy_on(monkeypatch, district_search._Shortcuts, "improve")
+    found = district_search.cross_district(chain.toArrow(), orders.toArrow())
+    labels = [row for some in found for row in zip(some["origin"], some["gate"], some["cost"], some["hops"])]
+    reached = [(a, n) for a in range(100) for n in range(1, 5) if a + (8 if a % 2 else 2 * n) <= 100]
+    assert sorted(labels) == [(a, n, a + 2 * n, 3 * n) for a, n in reached]
+    assert len(steps) <= 8
