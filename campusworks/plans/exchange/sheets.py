@@ -10,7 +10,7 @@ from campusworks.operators.mutations import conform, with_serial_ids
 from campusworks.plans.exchange.imports import COURSE_CELLS, STUDENT_CELLS
 from campusworks.sources.schemas import ID, INSTANT, SCHEMAS, TEXT, record
 from campusworks.sources.scratch import materialize
-from campusworks.sources.sheets import list_sheets, sheet_lines, sheet_rows
+from campusworks.sources.sheets import list_sheets, many_small_files, sheet_lines, sheet_rows
 from campusworks.sources.store import Release, Store
 from campusworks.sources.tables import available_tables, stored_tables
 
@@ -45,9 +45,11 @@ def load_sheets(
         release.create("sheet_rows", SHEET_ROW)
         release.create("sheet_files", _SHEET_FILE)
         for kind, folder in folders.items():
-            listed = list_sheets(spark, folder).withColumn("sheet_kind", F.lit(kind))
-            files = materialize(listed.join(release.read("sheet_files"), listed.columns, "left_anti"))
-            rows = materialize(sheet_rows(sheet_lines(folder, files)))
+            with many_small_files(spark):
+                listed = list_sheets(spark, folder).withColumn("sheet_kind", F.lit(kind))
+                files = materialize(listed.join(release.read("sheet_files"), listed.columns, "left_anti"))
+                lines = sheet_lines(folder, files)
+            rows = materialize(sheet_rows(lines))
             _add_sheets(kind, release, _new_uploads(release, files, rows))
     return store.read("sheet_rows")
 

@@ -5,14 +5,36 @@ its cells to a single task. Here files are read as lines, which any number of ta
 begins a row if the quotes before it are even in number, and that is a running sum.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusworks.operators.ordering import Groups, Scan
+from campusworks.session import setting
 from campusworks.sources.scratch import materialize
 
 _PLACE = ["block", "line_no"]
 _COMMA_AND_CELL = r',("(?:[^"]++|"")*+"|[^,"]*+)'
+_LISTING_TASKS_PER_CORE = 2
+# Opening a sheet takes about as long as reading this many bytes of it.
+_OPENING_BYTES = 128 * 1024
+
+
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Within a block, let each task list many folders and read many files.
+
+    Left alone, Spark starts a task for each subfolder and for every 32 files. For sheets of a few kilobytes, each in
+    the folder of its upload, starting those tasks takes far longer than their work.
+    """
+    listing_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    with (
+        setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(listing_tasks)),
+        setting(spark, "spark.sql.files.openCostInBytes", str(_OPENING_BYTES)),
+    ):
+        yield
 
 
 def list_sheets(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from campusworks.session import setting
 from campusworks.sources.store import Store
 from tests.support.compare import assert_rows
 from tests.support.data import deliver
+from tests.support.spies import rows_scanned
 
 
 @pytest.fixture
@@ -84,3 +85,13 @@ def test_files_of_one_name_and_an_overwritten_file_all_load_but_a_touched_one_do
         courses = import_courses(spark, data_dir, output_dir=data_dir)
     assert loaded.select("upload_id", "row_no").distinct().count() == 4
     assert_rows(courses.select("course_name"), zip(["Arpa", "Baile", "Canto", "Drama"]))
+
+
+def test_many_small_sheets_in_folders_of_their_own_share_tasks(spark, tmp_path, data_dir, put):
+    uploads = range(1000)
+    for upload in uploads:
+        folders = put("courses", f"upload_id={upload}/sheet.csv", f"course_name\nCanto {upload}\n")
+    with rows_scanned(spark, tmp_path / "events") as tasks:
+        loaded = load_sheets(spark, data_dir, folders=folders)
+    assert_rows(loaded.select("upload_id", "course_name"), [(upload, f"Canto {upload}") for upload in uploads])
+    assert len(tasks) < len(uploads)
