@@ -3,6 +3,7 @@
 Terms are known by 64-bit hashes. Every term of the examples is tested, and all that pass are kept.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,14 +12,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusworks.llm.arrays import distinct_per_row, from_lists, map_texts, mix, owners_of, to_lists, to_structs
+from campusworks.llm.arrays import distinct_per_row, map_texts, mix, owners_of, slices, to_bytes, to_lists
 from campusworks.llm.words import ALPHANUMERIC, Words, hash_bytes
 from campusworks.sources.scratch import materialize
 
-SIGHTINGS_TYPE = "array<struct<passage: long, family: long, term: long, times: long, n_words: long>>"
+# A text's sightings, each packed as a ``_SIGHTING``.
+SIGHTINGS_TYPE = "binary"
+# Sightings are fetched and worked on in blocks of about so many packed bytes.
+BLOCK_BYTES = 1 << 20
 # A text is divided evenly into passages of at most so many words.
 PASSAGE_WORDS = 400
 
+# Big-endian, so that the bytes sort as the numbers do.
+_SIGHTING = np.dtype([("passage", ">i4"), ("family", ">i4"), ("term", ">i4"), ("times", ">i2"), ("n_words", ">i2")])
 _STEM_BYTES = 5
 _WORD, _PAIR, _TERMS_PER_WORD = 0, 2, 3
 # A term must be so many times as common on one side as on the other.
@@ -32,17 +38,16 @@ _LOW_BITS = (1 << 20) - 1
 
 
 @dataclass(frozen=True)
-class Sightings:
-    """Known terms in ``n_texts`` texts.
+class Block:
+    """Known terms in a run of whole texts.
 
-    Per sighting, its place among the known ``terms``, how many ``times`` it occurs, and in which of the
-    ``passages``. Per passage that has any, the one of the ``texts`` that it belongs to and its ``n_words``.
+    Per sighting, its place among the known ``terms``, how many ``times`` it occurs, and in which of the block's
+    ``passages``. Per passage that has any, the one of all ``texts`` that it belongs to and its ``n_words``.
 
     In a passage, a stem and its words are one family, and lie together from one of the ``family_starts`` on. Pairs
     only repeat their words, so they count as occurring no times.
     """
 
-    n_texts: int
     terms: np.ndarray
     times: np.ndarray
     passages: np.ndarray
@@ -51,18 +56,59 @@ class Sightings:
     family_starts: np.ndarray
 
     @classmethod
-    def of(cls, found: pa.Array | pa.ChunkedArray) -> "Sightings":
-        """From a column of ``SIGHTINGS_TYPE``."""
-        sightings, offsets = from_lists(found)
-        passages, families, terms, times, n_words = (field.to_numpy() for field in sightings.flatten())
-        texts = owners_of(np.diff(offsets))
-        opens = np.diff(texts << 32 | passages, prepend=-1) > 0
-        family_starts = np.flatnonzero(opens | (np.diff(families, prepend=0) != 0))
-        return cls(len(found), terms, times, np.cumsum(opens) - 1, texts[opens], n_words[opens], family_starts)
-
-    def sum(self, values: np.ndarray) -> np.ndarray:
-        """Per passage, the sum of its sightings' values."""
-        return np.bincount(self.passages, values, len(self.texts))
+    def of(cls, packed: bytes, texts: np.ndarray) -> "Block":
+        """From packed sightings, and the number of the text that each belongs to."""
+        sightings = np.frombuffer(packed, _SIGHTING)
+        opens = np.diff(texts << 32 | sightings["passage"], prepend=-1) > 0
+        return cls(
+            terms=sightings["term"].astype(np.int32),
+            times=sightings["times"].astype(np.int16),
+            passages=np.cumsum(opens, dtype=np.int32) - 1,
+            texts=texts[opens],
+            n_words=sightings["n_words"][opens].astype(np.int16),
+            family_starts=np.flatnonzero(opens | (np.diff(sightings["family"], prepend=0) != 0)).astype(np.int32),
+        )
+
+
+@dataclass(frozen=True)
+class Sightings:
+    """Where ``n_terms`` known terms occur in ``n_texts`` texts.
+
+    Sums go through the ``blocks`` one by one, so no working array is as long as all sightings. Passages count on
+    from block to block, and ``texts`` tells which text each belongs to.
+    """
+
+    n_texts: int
+    n_terms: int
+    blocks: list[Block]
+    texts: np.ndarray
+
+    @classmethod
+    def of(cls, found: Sequence[bytes], n_terms: int) -> "Sightings":
+        """From the values of a column of ``SIGHTINGS_TYPE``."""
+        counts = np.fromiter(map(len, found), np.int64) // _SIGHTING.itemsize
+        runs = list(slices(counts, BLOCK_BYTES // _SIGHTING.itemsize)) or [slice(0, 0)]
+        blocks = [Block.of(b"".join(found[run]), run.start + owners_of(counts[run])) for run in runs]
+        return cls(len(found), n_terms, blocks, np.concatenate([block.texts for block in blocks]))
+
+    def by_passage(self, of_terms: np.ndarray) -> np.ndarray:
+        """Per passage, the sum over its sightings of their terms' values."""
+        return np.concatenate([np.bincount(block.passages, of_terms.take(block.terms)) for block in self.blocks])
+
+    def by_text(self, of_terms: np.ndarray) -> np.ndarray:
+        """Per text, the sum over its sightings of their terms' values."""
+        sums = np.zeros(self.n_texts)
+        for block in self.blocks:
+            np.add.at(sums, block.texts.take(block.passages), of_terms.take(block.terms))
+        return sums
+
+    def by_term(self, of_passages: np.ndarray) -> np.ndarray:
+        """Per term, the sum over its sightings of their passages' values."""
+        sums, rest = np.zeros(self.n_terms), np.asarray(of_passages, float)
+        for block in self.blocks:
+            np.add.at(sums, block.terms, rest.take(block.passages))
+            rest = rest[len(block.texts) :]
+        return sums
 
     def worst(self, scores: np.ndarray) -> np.ndarray:
         """Per text, the highest of its passages' scores; zero if it has no known term."""
@@ -82,7 +128,7 @@ def telling_terms(labelled: DataFrame, categories: int) -> np.ndarray:
     bar = float(np.interp(np.log1p(labelled.count()), np.log(list(_EVIDENCE)), list(_EVIDENCE.values())))
     accusing = _typical_terms(labelled, [labels[number] == 1 for number in range(categories)], bar)
     found = map_texts(lambda texts: find_terms(texts, accusing), SIGHTINGS_TYPE, F.col("text"))
-    accused = materialize(labelled.withColumn("found", found).where(F.size("found") > 0).drop("found"))
+    accused = materialize(labelled.withColumn("found", found).where(F.length("found") > 0).drop("found"))
     return np.union1d(accusing, _typical_terms(accused, [labels[categories - 1] == 0], bar))
 
 
@@ -102,8 +148,8 @@ def find_terms(texts: pa.Array, known: np.ndarray) -> pa.Array:
     fields = [owners, passages, np.where(has_known_stem, np.roll(places, -1), places), places]
     (owners, passages, families, places), examples, times = np.unique(fields, True, return_counts=True, axis=1)
     times[tried[examples] % _TERMS_PER_WORD == _PAIR] = 0
-    sightings = to_structs(passage=passages, family=families, term=places, times=times, n_words=lengths[owners])
-    return to_lists(sightings, np.searchsorted(owners, np.arange(len(offsets))))
+    sightings = np.rec.fromarrays([passages, families, places, times, lengths[owners]], _SIGHTING)
+    return to_bytes(sightings, np.searchsorted(owners, np.arange(len(offsets)))).cast(pa.binary())
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

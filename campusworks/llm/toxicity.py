@@ -15,12 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from campusworks.llm.arrays import from_lists, map_texts, to_lists
+from campusworks.llm.arrays import map_texts, to_lists
 from campusworks.llm.columns import derive
-from campusworks.llm.telling_terms import SIGHTINGS_TYPE, Sightings, find_terms, telling_terms
+from campusworks.llm.telling_terms import BLOCK_BYTES, SIGHTINGS_TYPE, Block, Sightings, find_terms, telling_terms
 from campusworks.sources.scratch import materialize, scratch_scope
 
 _LASSO, _RIDGE, _STEPS = 1.0, 0.01, 300
@@ -62,8 +62,8 @@ class ChainLink:
 
     def predict(self, seen: Sightings, earlier: np.ndarray) -> np.ndarray:
         """Each text's probability, given those of the earlier categories."""
-        pooled = _pools(seen, self.reliability[seen.terms]) @ self.pool_weights
-        scores = pooled + seen.sum(self.term_weights[seen.terms])
+        pools = np.concatenate([_pools(block, self.reliability[block.terms]) for block in seen.blocks])
+        scores = pools @ self.pool_weights + seen.by_passage(self.term_weights)
         return _logistic(_with_bias(earlier) @ self.text_weights + seen.worst(scores))
 
 
@@ -76,7 +76,8 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For some texts, one row of probabilities each."""
-        seen, chain = Sightings.of(find_terms(texts, self.terms)), np.empty((len(texts), 0))
+        seen = Sightings.of(find_terms(texts, self.terms).to_pylist(), len(self.terms))
+        chain = np.empty((len(texts), 0))
         for link in self.links.values():
             chain = np.column_stack([chain, link.predict(seen, chain)])
         return chain
@@ -111,9 +112,10 @@ def gather_examples(examples: DataFrame, categories: Sequence[str], folds: int =
         found = map_texts(lambda texts: find_terms(texts, terms), SIGHTINGS_TYPE, F.col("text"))
         # Copies of a text share a fold, or they would vouch for each other.
         table = labelled.select(F.pmod(F.xxhash64("text"), folds).alias("fold"), found.alias("found"), "labels")
-        table = table.groupBy(table.columns).count().orderBy(table.columns).toArrow()
-    labels = from_lists(table["labels"])[0].to_numpy().reshape(-1, len(categories)).T
-    return Examples(terms, Sightings.of(table["found"]), labels, table["count"].to_numpy(), table["fold"].to_numpy())
+        rows = _fetch_in_order(materialize(table.groupBy(table.columns).count()))
+    labels = np.array([row["labels"] for row in rows], float).reshape(-1, len(categories)).T
+    weights, own_folds = (np.array([row[name] for row in rows], np.int64) for name in ("count", "fold"))
+    return Examples(terms, Sightings.of([row["found"] for row in rows], len(terms)), labels, weights, own_folds)
 
 
 def fit_chain(examples: DataFrame, categories: Sequence[str], folds: int = 3) -> ToxicityModel:
@@ -155,21 +157,34 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return derive(docs, map_texts(scores, "array<double>", F.col(text_col)), results)
 
 
+def _fetch_in_order(stored: DataFrame) -> list[Row]:
+    """Fetch the examples a block at a time, and sort them so that the fit does not depend on the partitions.
+
+    Spark must not do the sorting: to choose its ranges, it would collect the sightings in its driver as a sample.
+    """
+    size = stored.agg(F.sum(F.length("found"))).first()[0] or 0
+
+    def place(row: Row) -> tuple:
+        return row["fold"], row["found"], [-np.inf if label is None else label for label in row["labels"]]
+
+    return sorted(stored.repartition(size // BLOCK_BYTES + 1).toLocalIterator(), key=place)
+
+
 def _kinds(examples: Examples, count: int) -> list[np.ndarray]:
     """Labels from a spherical k-means of the toxic examples. Each seed is the commonest term not yet covered."""
     seen, toxic = examples.seen, examples.weights * (examples.labels[0] == 1)
-    texts, uncovered, clusters = seen.texts[seen.passages], toxic > 0, []
-    while len(clusters) < count and uncovered[texts].any():
-        seed = np.bincount(seen.terms, (toxic * uncovered)[texts]).argmax()
-        members = uncovered & (np.bincount(texts, seen.terms == seed, len(toxic)) > 0)
-        inside, outside = (np.bincount(seen.terms, (toxic * side)[texts]) for side in (members, ~members))
+    uncovered, clusters = toxic > 0, []
+    while len(clusters) < count and uncovered[seen.texts].any():
+        seed = seen.by_term((toxic * uncovered)[seen.texts]).argmax()
+        members = uncovered & (seen.by_text(np.arange(seen.n_terms) == seed) > 0)
+        inside, outside = (seen.by_term((toxic * side)[seen.texts]) for side in (members, ~members))
         typical = (inside > 1) & (4 * inside * toxic[~members].sum() >= outside * toxic[members].sum())
-        uncovered = uncovered & ~members & (np.bincount(texts, 2.0 * typical[seen.terms] - 1, len(toxic)) <= 0)
+        uncovered = uncovered & ~members & (seen.by_text(2.0 * typical - 1) <= 0)
         clusters.append(members)
 
     for _ in range(_CLUSTERING_STEPS if clusters else 0):
-        centres = [np.bincount(seen.terms, (toxic * members)[texts]) for members in clusters if members.any()]
-        likeness = np.array([np.bincount(texts, (c / np.linalg.norm(c))[seen.terms], len(toxic)) for c in centres])
+        centres = [seen.by_term((toxic * members)[seen.texts]) for members in clusters if members.any()]
+        likeness = np.array([seen.by_text(centre / np.linalg.norm(centre)) for centre in centres])
         placed = (toxic > 0) & likeness.any(axis=0)
         clusters = [placed & (likeness.argmax(axis=0) == number) for number in range(len(centres))]
     large = [members for members in clusters if toxic[members].sum() >= _LEAST_EXAMPLES_PER_KIND]
@@ -198,7 +213,7 @@ def _with_bias(earlier: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(earlier)), earlier])
 
 
-def _pools(seen: Sightings, reliability: np.ndarray) -> np.ndarray:
+def _pools(seen: Block, reliability: np.ndarray) -> np.ndarray:
     """Per passage the inputs other than single terms, given the reliability of each sighting."""
     strength = reliability**2 * (seen.times > 0)
     strength, times = (np.maximum.reduceat(values, seen.family_starts) for values in (strength, seen.times))
@@ -208,31 +223,43 @@ def _pools(seen: Sightings, reliability: np.ndarray) -> np.ndarray:
     return _POOL_SCALE * np.column_stack([best, np.tanh(100 * others / seen.n_words)])
 
 
+def _holders(seen: Sightings, *counts: np.ndarray) -> np.ndarray:
+    """For each way to count the texts, how many of them have each term, in however many passages."""
+    holders = np.zeros((len(counts), seen.n_terms))
+    for block in seen.blocks:
+        texts = block.texts[block.passages]
+        _, which, spread = np.unique(texts << 32 | block.terms, return_inverse=True, return_counts=True)
+        for sums, share in zip(holders, counts):
+            np.add.at(sums, block.terms, share[texts] / spread[which])
+    return holders
+
+
 def fit_link(seen: Sightings, earlier: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> ChainLink:
     """Minimise the logistic loss with an elastic net by accelerated proximal steps, each weight at its own pace.
 
     Each example is taken ``counts`` times. Its label says nothing about which passage earned it, so each step
     learns from the passage that scores highest so far. Only single terms pay the L1 penalty.
     """
-    texts = seen.texts[seen.passages]
-    _, which, spread = np.unique(texts << 32 | seen.terms, return_inverse=True, return_counts=True)
-    positive, total = (np.bincount(seen.terms, share[texts] / spread[which]) for share in (counts * targets, counts))
+    positive, total = _holders(seen, counts * targets, counts)
+
+    def without_own_label(block: Block) -> np.ndarray:
+        return (positive[block.terms] - targets[block.texts[block.passages]]) / (total[block.terms] - 1 + _DOUBT)
+
     # An example's own label is left out of the reliability of its terms.
-    pools = _pools(seen, (positive[seen.terms] - targets[texts]) / (total[seen.terms] - 1 + _DOUBT))
+    pools = np.concatenate([_pools(block, without_own_label(block)) for block in seen.blocks])
     inputs = _with_bias(earlier)
     parts = np.cumsum([inputs.shape[1], pools.shape[1]])
 
     def margins_and_blame(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         of_text, of_pools, of_terms = np.split(weights, parts)
-        scores = pools @ of_pools + seen.sum(of_terms[seen.terms])
+        scores = pools @ of_pools + seen.by_passage(of_terms)
         worst = seen.worst(scores)
         blamed = scores == worst[seen.texts]
         return inputs @ of_text + worst, blamed / np.bincount(seen.texts, blamed)[seen.texts]
 
     def by_input(values: np.ndarray, blame: np.ndarray) -> np.ndarray:
         shares = (counts * values)[seen.texts] * blame
-        by_term = np.bincount(seen.terms, shares[seen.passages])
-        return np.concatenate([(counts * values) @ inputs, shares @ pools, by_term])
+        return np.concatenate([(counts * values) @ inputs, shares @ pools, seen.by_term(shares)])
 
     pace = 1 / (by_input(*margins_and_blame(np.ones(parts[1] + len(total)))) / 4 + _RIDGE)
     shrink = _LASSO * pace * (np.arange(len(pace)) >= parts[1])

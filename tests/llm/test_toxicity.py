@@ -1,6 +1,8 @@
 """Classifier chains for toxicity. The abusive texts are made up for the tests."""
 
 import os
+import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +14,7 @@ from campusworks.llm.toxicity import fit_chain, fit_link, fit_toxicity, gather_e
 from tests.llm.corpora import ODD_ROWS, documents, prose, records, table_rows
 from tests.support.compare import rows
 from tests.support.data import frame
+from tests.support.spies import bytes_fetched
 
 LABELS = "doc_id long, toxic int"
 
@@ -79,6 +82,34 @@ def test_every_telling_term_is_kept_however_many_there_are(spark):
     assert all(chain[-1] for chain in verdicts(model, *(" ".join(text.split()[:4]) for text in toxic[:200])))
 
 
+def test_examples_full_of_telling_terms_are_fetched_and_fitted_in_little_memory(spark, tmp_path):
+    toxic = [(" ".join(f"{k}slur" for k in random.Random(n).sample(range(300), 250)), 1) for n in range(500)]
+    labelled = frame(spark, "text string, toxic int", [*toxic, *((prose(n, 9), 0) for n in range(500))])
+    with bytes_fetched(spark, tmp_path / "events") as by_stage:
+        examples = gather_examples(labelled, ["toxic"])
+    assert max(by_stage.values()) < 2 << 20
+
+    nothing = np.empty((len(examples.weights), 0))
+    tracemalloc.start()
+    try:
+        link = fit_link(examples.seen, nothing, examples.labels[0], examples.weights)
+        assert tracemalloc.get_traced_memory()[1] < 8 << 20
+    finally:
+        tracemalloc.stop()
+    assert sum(block.times.sum() for block in examples.seen.blocks) == 2 * 250 * 500
+    assert examples.weights.sum() == 1000
+    assert (link.predict(examples.seen, nothing).round() == examples.labels[0]).all()
+
+
+def test_the_model_depends_neither_on_blocks_nor_on_partitions(two_kinds, monkeypatch):
+    partly_labelled = two_kinds.selectExpr("text", "if(crc32(text) % 9 > 0, rude, null) AS rude", "grim", "bad")
+    whole = fit_chain(partly_labelled, ["rude", "grim", "bad"])
+    for module in ("telling_terms", "toxicity"):
+        monkeypatch.setattr(f"campusworks.llm.{module}.BLOCK_BYTES", 128)
+    split = fit_chain(partly_labelled.repartition(5), ["rude", "grim", "bad"])
+    np.testing.assert_equal(*([vars(link) for link in model.links.values()] for model in (split, whole)))
+
+
 def test_odd_rows_and_labels(spark):
     corpus = [*((number, prose(number, 20) + " idiot" * (number % 4 == 0)) for number in range(200)), *ODD_ROWS]
     known = [(number, int(number % 4 == 0)) for number in range(100)]

@@ -1,6 +1,7 @@
-"""Watching what a job does on its way: the calls that it makes, and the rows that it reads."""
+"""Watching what a job does on its way: the calls that it makes, the rows that it reads, and what it fetches."""
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -23,8 +24,26 @@ def spy_on(monkeypatch, module, name: str) -> list[tuple]:
 @contextmanager
 def rows_scanned(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
     """A list that receives, from Spark's event log, how many input rows each task of the block has read."""
+    counts = []
+    with _ended_tasks(spark, folder) as tasks:
+        yield counts
+    counts += [task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks]
+
+
+@contextmanager
+def bytes_fetched(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """A counter that receives, by stage, how many bytes the tasks of the block have sent to Spark's driver."""
+    sizes = Counter()
+    with _ended_tasks(spark, folder) as tasks:
+        yield sizes
+    for task in tasks:
+        sizes[task["Stage ID"]] += task["Task Metrics"]["Result Size"]
+
+
+@contextmanager
+def _ended_tasks(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
     folder.mkdir()
-    context, jvm, counts = spark._jsc.sc(), spark._jvm, []
+    context, jvm, tasks = spark._jsc.sc(), spark._jvm, []
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
         "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
@@ -33,10 +52,10 @@ def rows_scanned(spark: SparkSession, folder: Path) -> Iterator[list[int]]:
     context.listenerBus().waitUntilEmpty()
     context.addSparkListener(listener)
     try:
-        yield counts
+        yield tasks
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(listener)
         listener.stop()
     events = map(json.loads, (folder / "events").read_text().splitlines())
-    counts += [event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event]
+    tasks += [event for event in events if "Task Metrics" in event]
